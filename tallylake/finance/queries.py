@@ -1,8 +1,11 @@
 """Ready-made worksheet queries over a data folder. Those that store tables use a scratch lakehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.finance import profitability, rates, subscriptions, workbooks
+from tallylake.operators.shaping import conform_column
+from tallylake.operators.sheets import sheet_as_table, sheet_named
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
 from tallylake.sources.tables import read_table, table_path
@@ -62,3 +65,23 @@ def workbooks_to_arr(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     cells = workbooks.load_cells(lake, _workbook_files(spark, data_dir))
     return workbooks.arr_by_product(workbooks.load_subscriptions(lake, cells))
+
+
+def workbooks_to_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From profitability workbooks, as files, to the typed fact table with each business's parent."""
+    lake = Lakehouse.scratch(spark)
+    cells = workbooks.load_cells(lake, _workbook_files(spark, data_dir))
+    return workbooks.load_profitability(lake, cells, read_table(spark, data_dir, "dim_customer"))
+
+
+def profitability_sheet_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profitability sheets as written, under one set of headers, for checking rejected rows by eye.
+
+    It keeps the account ids and comments that the load leaves out.
+    """
+    table = sheet_as_table(sheet_named(_cells(spark, data_dir), profitability.SHEET))
+    headers = {"account_id": ["Account ID"], **profitability.TEXTS, **profitability.DATES, **profitability.NUMBERS}
+    headers["comment"] = ["Comment"]
+    for name, aliases in headers.items():
+        table = conform_column(table, name, aliases, F.lit(None).cast("string"))
+    return table.select("workbook", "row_no", *headers)

@@ -15,9 +15,9 @@ from tallylake.functions.documents import is_object, key_text
 from tallylake.functions.text import translate
 from tallylake.ingest.exports import inspect_files, key_field, loadable_files, with_raw_fields
 from tallylake.operators.joins import union_drifted
-from tallylake.sources import folders
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
+from tallylake.sources.merge import unseen_rows
 
 LOADED_FILES = "bronze.loaded_files"
 SET_ASIDE = "quarantine.exports"
@@ -49,11 +49,10 @@ def append_exports(lake: Lakehouse, files: DataFrame, run_time: dt.datetime | No
     run_time = run_timestamp(run_time)
     load_id = lake.next_load_id(LOADED_FILES)
     files = loadable_files(files).withColumn("source_file", F.col("path"))
-    if load_id > 1:
-        files = files.join(lake.read(LOADED_FILES), ["source_file", "modified_at"], "left_anti")
-    drafts = lake.draft_split(_load_rows(files, run_time), F.col("destination"), _COLUMNS)
-    if load_id > 1 and not folders.children(lake.spark, drafts[LOADED_FILES].folder):
-        return
+    with unseen_rows(lake, files, LOADED_FILES, ["source_file", "modified_at"], "modified_at") as new_files:
+        if new_files is None:
+            return
+        drafts = lake.draft_split(_load_rows(new_files, run_time), F.col("destination"), _COLUMNS)
     for table, draft in drafts.items():
         lake.detach(table, PARTITIONING, [values for values in lake.partitions(table) if int(values[-1]) >= load_id])
         lake.attach(draft, dict(zip(PARTITIONING, (run_time.date(), load_id))))

@@ -11,7 +11,7 @@ from tallylake.functions.text import decode_base64, normalize_token, strip, tran
 from tallylake.operators.versions import latest_per_key
 from tallylake.session import materialized, run_together
 from tallylake.sources.lakehouse import Lakehouse
-from tallylake.sources.merge import draft_merge
+from tallylake.sources.merge import draft_merge, unseen_rows
 
 ENVELOPES = "landing.envelopes"
 REQUEST_LOG = "landing.request_log"
@@ -102,25 +102,26 @@ def store_uploads(lake: Lakehouse, requests: DataFrame, **rules) -> DataFrame:
     been seen, so a rerun after a stop neither loses nor recounts an upload. `rules` go to
     `judge_requests`.
     """
-    load_id = lake.next_load_id(REQUEST_LOG)
-    if load_id > 1:
-        requests = requests.join(lake.read(REQUEST_LOG), "request_id", "left_anti")
-    judged = judge_requests(requests, **rules).withColumns(
-        {"body": F.when(F.col("reason") == "accepted", F.col("body")), "load_id": F.lit(load_id).cast("bigint")}
-    )
-    with materialized(judged.select(*dict.fromkeys(_LOG_COLUMNS + _ENVELOPE_COLUMNS))) as judged:
-        if load_id == 1 or not judged.isEmpty():
-            changes = _changed_envelopes(lake, judged.where(F.col("reason") == "accepted"))
-            envelopes, log = run_together(
-                lake.spark,
-                lambda: draft_merge(lake, ENVELOPES, changes, ["blob_path"], ["upload_type", "area", "load_id"]),
-                lambda: lake.draft(REQUEST_LOG, judged.select(*_LOG_COLUMNS)),
-            )
-            lake.publish(envelopes)
-            lake.attach(log, {"load_id": load_id})
+    with unseen_rows(lake, requests, REQUEST_LOG, ["request_id"], "received_at") as new_requests:
+        if new_requests is not None:
+            _store(lake, judge_requests(new_requests, **rules))
     return lake.read(ENVELOPES)
 
 
+def _store(lake: Lakehouse, judged: DataFrame) -> None:
+    load_id, accepted = lake.next_load_id(REQUEST_LOG), F.col("reason") == "accepted"
+    kept = judged.withColumns({"body": F.when(accepted, F.col("body")), "load_id": F.lit(load_id).cast("bigint")})
+    with materialized(kept.select(*dict.fromkeys(_LOG_COLUMNS + _ENVELOPE_COLUMNS)), lake.spark) as requests:
+        changes = _changed_envelopes(lake, requests.where(accepted))
+        envelopes, log = run_together(
+            lake.spark,
+            lambda: draft_merge(lake, ENVELOPES, changes, ["blob_path"], ["upload_type", "area", "load_id"]),
+            lambda: lake.draft(REQUEST_LOG, requests.select(*_LOG_COLUMNS)),
+        )
+    lake.publish(envelopes)
+    lake.attach(log, {"load_id": load_id})
+
+
 def _changed_envelopes(lake: Lakehouse, accepted: DataFrame) -> DataFrame:
     """For each path uploaded to, the envelope that now stands there and its `upload_count`."""
     paths = accepted.select("blob_path")

@@ -35,7 +35,7 @@ def churn_risk(facts: DataFrame, as_of: dt.date) -> DataFrame:
     counted = examples.where(F.col("month") <= now - HORIZON_MONTHS).groupBy(*_BANDS, "label").count()
     # One imagined example of each outcome keeps the fit defined when history lacks one of them.
     prior = facts.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"), F.lit(1).alias("count"))
-    training = _with_features(counted.unionByName(prior, allowMissingColumns=True)).repartition(1)
+    training = _with_features(counted.unionByName(prior, allowMissingColumns=True))
     model = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-5).fit(training)
     return model.transform(_with_features(examples.where(F.col("month") == now))).select(
         CUSTOMER, F.col("mrr").alias("current_mrr"), F.round(vector_to_array("probability")[1], 6).alias("churn_probability")

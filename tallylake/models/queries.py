@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.dates import midnight
 from tallylake.models import churn, durations, forecast, segments
-from tallylake.payments.queries import merchants, posted
+from tallylake.payments.inputs import merchants, posted
 from tallylake.sources.tables import read_table
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.areas import LOAD_TYPES
 from tallylake.functions.dates import DAY_S, plus_seconds, run_timestamp, seconds_between, utc_midnight
+from tallylake.sources.lakehouse import Lakehouse
 
 RETENTION_PLAN = "operations.retention_plan"
 
@@ -109,3 +110,20 @@ def unloaded_at_risk(
         .select("path", "size_bytes", "delete_at", (F.col("delete_at") <= as_of).alias("overdue"), "attempts")
         .fillna(0, ["attempts"])
     )
+
+
+def superseded_files(lake: Lakehouse) -> DataFrame:
+    """The data files under a lakehouse's root that no table reads any more, for storage to expire.
+
+    The files of a job that is still writing are among them, so expire only those old enough.
+    """
+    reader = lake.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    stored = reader.load(lake.root).select(
+        "path",
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("_metadata.file_path").alias("uri"),
+    )
+    for table in lake.tables():
+        stored = stored.join(lake.read(table).select(F.col("_metadata.file_path").alias("uri")).distinct(), "uri", "left_anti")
+    return stored.drop("uri")

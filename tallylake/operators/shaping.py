@@ -66,8 +66,14 @@ def reorder_columns(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def conform_column(rows: DataFrame, name: str, aliases: Sequence[str], default: Column) -> DataFrame:
-    """Make sure that `name` exists: rename its alias, keep it, or add it with a default."""
-    found = [alias for alias in aliases if alias in rows.columns]
-    if found:
-        return rename_columns(rows, dict.fromkeys(found, name))
-    return rows if name in rows.columns else rows.withColumn(name, default)
+    """Make sure that the column `name` exists: gather it from its `aliases`, or add it with a default.
+
+    Rows from different sources may each use another of the names. One that fills several fails the job.
+    """
+    found = [header for header in (name, *aliases) if header in rows.columns]
+    if not found:
+        return rows.withColumn(name, default)
+    values = [column(header) for header in found]
+    clash = F.size(F.array_compact(F.array(*values))) > 1
+    value = F.when(clash, F.raise_error(f"A row has values under several of {found}")).otherwise(F.coalesce(*values))
+    return rename_columns(rows.withColumn(found[0], value).drop(*found[1:]), {found[0]: name})

@@ -8,31 +8,12 @@ from pyspark.sql import functions as F
 from tallylake.areas import MERCHANT_FEE, TRANSACTION
 from tallylake.functions.dates import midnight
 from tallylake.payments import analysis, estimates, gold, history, silver, warehouse
+from tallylake.payments.inputs import fees, merchants, pending, posted
 from tallylake.payments.silver import BY_MONTH
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.tables import AS_OF, read_table
 
 
-def posted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing silver transactions."""
-    return read_table(spark, data_dir, "posted_transactions")
-
-
-def pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw transactions that haven't been merged yet."""
-    return read_table(spark, data_dir, "transaction_raw")
-
-
-def merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current attributes of every merchant with master data."""
-    return silver.current_merchants(read_table(spark, data_dir, "entity_raw"))
-
-
-def fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every billed fee."""
-    return silver.current_records(read_table(spark, data_dir, "merchant_fee_raw"), MERCHANT_FEE)
-
-
 def silver_transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the pending raw transactions into a stored copy of the posted ones."""
     lake = Lakehouse.scratch(spark)
@@ -84,7 +65,7 @@ def warehouse_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.store_daily(lake, fact, dimension, AS_OF).drop(*BY_MONTH)
 
 
-def lake_with_daily_summary(spark: SparkSession, data_dir: str) -> Lakehouse:
+def _lake_with_daily_summary(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A scratch lakehouse that holds the daily summary of the posted transactions."""
     lake = Lakehouse.scratch(spark)
     warehouse.store_daily(lake, posted(spark, data_dir), merchants(spark, data_dir), AS_OF)
@@ -93,12 +74,12 @@ def lake_with_daily_summary(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 def warehouse_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored daily summary up to months."""
-    return warehouse.store_monthly(lake_with_daily_summary(spark, data_dir)).drop(*BY_MONTH)
+    return warehouse.store_monthly(_lake_with_daily_summary(spark, data_dir)).drop(*BY_MONTH)
 
 
 def payments_report_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed that reports read: the daily summary from 2024 up to the day of the run."""
-    return warehouse.store_feed(lake_with_daily_summary(spark, data_dir), warehouse.FEED_START, AS_OF.date())
+    return warehouse.store_feed(_lake_with_daily_summary(spark, data_dir), warehouse.FEED_START, AS_OF.date())
 
 
 def payments_summary_with_fees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def refresh_summaries(lake: Lakehouse, merchants: DataFrame, run_time: dt.dateti
     """The second half of a run: rebuild the months that merges, or changed merchant attributes, left stale."""
     with log.stage("summaries") as stage:
         transactions, months = lake.read(_SILVER), None
-        if lake.exists(warehouse.SUMMARY_MONTHLY):
+        if lake.partitions(warehouse.SUMMARY_MONTHLY):
             stale = _stale_months(lake) | _months_with_old_attributes(lake, merchants)
             _remember(lake, stale)
             months = [(month,) for month in sorted(stale)]

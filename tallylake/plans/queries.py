@@ -9,7 +9,7 @@ from tallylake.areas import TRANSACTION
 from tallylake.functions.dates import midnight
 from tallylake.operations.run_log import RunLog
 from tallylake.payments import silver, warehouse
-from tallylake.payments.queries import merchants, pending, posted
+from tallylake.payments.inputs import merchants, pending, posted
 from tallylake.plans import daily_load, dashboards, full_refresh, partial_refresh, reporting_model, upload_load
 from tallylake.session import materialize, run_together
 from tallylake.sources.lakehouse import Lakehouse

@@ -1,5 +1,9 @@
 """Reconciliation: every record and every merchant is accounted for between the layers."""
 
+import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from tallylake.areas import TRANSACTION
 from tallylake.functions.dates import utc_date
 from tallylake.functions.money import or_zero, total
 from tallylake.ingest.exports import inspect_files, loadable_files
+from tallylake.operators.calendar import CALENDAR_END, CALENDAR_START, date_spine, with_calendar_columns
 from tallylake.operators.joins import join_hot_keys
 from tallylake.payments.history import with_posted_flag
 from tallylake.payments.silver import latest_raw
@@ -74,3 +79,21 @@ def orphan_merchants(transactions: DataFrame, entities: DataFrame) -> DataFrame:
     spellings = known.groupBy(F.upper(F.trim("entity_id")).alias("spelling")).agg(F.min("entity_id").alias("likely_entity_id"))
     spelled = orphans.withColumn("spelling", F.upper(F.trim("merchant_id")))
     return join_hot_keys(spelled, spellings, ["spelling"]).drop("spelling")
+
+
+def calendar_coverage(
+    dates: Mapping[str, DataFrame], start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """Every day of the calendar dimension, and every other day with facts, with each table's rows on it.
+
+    `dates` holds each fact table's date column. Reports lose the rows of the days that are not
+    `in_calendar`; undated rows are such a day, too.
+    """
+    spark = next(iter(dates.values())).sparkSession
+    sources = {**dates, "in_calendar": date_spine(spark, start, end)}
+    tagged = [days.toDF("calendar_date").withColumn("source", F.lit(name)) for name, days in sources.items()]
+    days = reduce(DataFrame.union, tagged).groupBy("calendar_date").agg(
+        F.bool_or(F.col("source") == "in_calendar").alias("in_calendar"),
+        *[F.count_if(F.col("source") == name).alias(name) for name in dates],
+    )
+    return with_calendar_columns(days)

@@ -1,14 +1,15 @@
 """Checks of landed exports: their structure, and how their fields drift."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.areas import AREAS
-from tallylake.functions.dates import utc_date
+from tallylake.areas import AREAS, Area
+from tallylake.functions.dates import month_start, utc_date
 from tallylake.functions.documents import as_map, json_type
-from tallylake.functions.text import constants
+from tallylake.functions.money import parse_amount, total
+from tallylake.functions.text import constants, translate
 from tallylake.ingest.exports import file_records, inspect_files, loadable_files, with_route
 
 FILE_FINDINGS = "quality.landing_file_findings"
@@ -47,3 +48,35 @@ def schema_drift(files: DataFrame, expected: Mapping[str, Mapping[str, str]] = E
     return findings.groupBy("area", "load_date", "field_name", "drift").agg(
         F.count("*").alias("record_count"), F.count_distinct("source_file").alias("file_count")
     )
+
+
+def renamed_fields(files: DataFrame, areas: Sequence[Area] = AREAS) -> DataFrame:
+    """Per area and month, the unexpected fields that stand in for a declared one that is absent.
+
+    A stand-in has the declared name apart from case and punctuation, like `settlementAmount`. The
+    loads don't guess, so its values are missing from silver; `amount_missed` adds up those of money.
+    """
+
+    def spelling(name: str) -> str:
+        return name.replace("_", "")
+
+    declared = {f"{area.name}/{spelling(name)}": name for area in areas for name in area.json_types}
+    records = file_records(loadable_files(files, [area.name for area in areas])).withColumn("fields", as_map(F.col("record")))
+
+    def stands_for(name: Column) -> Column:
+        return translate(F.concat_ws("/", "source_area", F.regexp_replace(F.lower(name), r"[\W_]", "")), declared)
+
+    stand_ins = F.map_filter("fields", lambda name, _: ~F.map_contains_key("fields", stands_for(name)))
+    found = records.select("source_area", "source_file", "modified_at", F.explode(stand_ins).alias("found_as", "value"))
+    field_name = stands_for(F.col("found_as"))
+    is_money = field_name.isin([name for area in areas for name in area.amounts])
+    return found.groupBy(
+        F.col("source_area").alias("area"),
+        month_start(utc_date("modified_at")).alias("load_month"),
+        field_name.alias("field_name"),
+        "found_as",
+    ).agg(
+        F.count("*").alias("record_count"),
+        F.count_distinct("source_file").alias("file_count"),
+        total(F.when(is_money, parse_amount(F.col("value").try_cast("string")))).alias("amount_missed"),
+    )

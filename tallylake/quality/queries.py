@@ -30,6 +30,21 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.schema_drift(read_table(spark, data_dir, "landing_files"))
 
 
+def renamed_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that exports send under another spelling, and the money that silver misses through them."""
+    return files.renamed_fields(read_table(spark, data_dir, "landing_files"))
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting calendar with each fact table's rows per day, and the days that it lacks."""
+    dates = {
+        "transactions": read_table(spark, data_dir, "posted_transactions").select("activity_date"),
+        "subscription_rows": read_table(spark, data_dir, "subscription_facts").select("revenue_date"),
+        "commission_rows": read_table(spark, data_dir, "commission_facts").select("payment_date"),
+    }
+    return counts.calendar_coverage(dates)
+
+
 def reconcile_landed_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each landed file against the count that the loader reported."""
     return counts.landed_against_loaded(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "load_runs"))

@@ -58,6 +58,11 @@ def top_n_arr_value(spark: SparkSession, data_dir: str, n: int = measures.TOP_N)
     return measures.top_n_value(_facts(spark, data_dir), ["revenue_month"], n=n)
 
 
+def customer_against_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's row of a yearly report with the top-ten figures, which its own name doesn't narrow."""
+    return measures.top_n_value(_facts(spark, data_dir), ["revenue_year", CUSTOMER])
+
+
 def top_customers_by_arr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest customers of each month and product, ties included."""
     return measures.top_customers(_facts(spark, data_dir), _MONTH_PRODUCT)

@@ -87,9 +87,9 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that no step leaves the cluster idle."""
-    inherit_job_settings = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inherit_job_settings(step)) for step in steps]
+        # Each step gets its own copy of the job properties; threads that share one corrupt it.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names at least one file or folder."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def create(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -3,7 +3,8 @@
 Every write goes to a new folder, a draft. Only once it is complete, and has passed any checks, is
 the table or partition pointed at it. A job that stops while writing therefore leaves the earlier
 table readable, and a job may rewrite the table that it reads. Partitions switch one by one; a stop
-between two switches is repaired by running the job again. Superseded folders are never removed.
+between two switches is repaired by running the job again. Superseded files are never removed here;
+`operations.retention.superseded_files` lists them.
 
 Each table is meant to have one writer at a time.
 """
@@ -82,6 +83,17 @@ class Lakehouse:
             return []
         return [_parse_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
 
+    def tables(self) -> list[str]:
+        """The tables of the namespaces under the root."""
+        namespaces = folders.children(self.spark, self.root) if folders.exists(self.spark, self.root) else []
+        return [
+            f"{namespace}.{row.tableName}"
+            for namespace in sorted(namespaces)
+            if namespace.isidentifier() and self.spark.catalog.databaseExists(self.name(namespace))
+            for row in self.spark.sql(f"SHOW TABLES IN {self.name(namespace)}").collect()
+            if not row.isTemporary
+        ]
+
     def next_load_id(self, table: str) -> int:
         """The number of the next append to a table whose last partition column is `load_id`."""
         return max((int(values[-1]) for values in self.partitions(table)), default=0) + 1
@@ -194,18 +206,20 @@ class Lakehouse:
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_quote(folder)}"
+            f"LOCATION {_quote(folder)} TBLPROPERTIES ('tallylake.partition_by' = {_quote(','.join(partition_by))})"
         )
 
     def _drop_if_reshaped(self, draft: Draft) -> None:
-        """A whole table may come back with other columns; single partitions may not."""
+        """A whole table may come back with other columns or partitioning; single partitions may not."""
         if not self.exists(draft.table):
             return
         stored = dict(self.read(draft.table).dtypes)
-        if stored != {column.name: column.dataType.simpleString() for column in draft.schema}:
-            if draft.supersedes is not None:
-                raise ValueError(f"The new rows don't have the columns of {draft.table}: {stored}")
-            self.spark.sql(f"DROP TABLE {self.name(draft.table)}")
+        same_columns = stored == {column.name: column.dataType.simpleString() for column in draft.schema}
+        if same_columns and self.bookmark(draft.table, "partition_by") in (None, ",".join(draft.partition_by)):
+            return
+        if draft.supersedes is not None:
+            raise ValueError(f"The new rows don't have the layout of {draft.table}: {stored}")
+        self.spark.sql(f"DROP TABLE {self.name(draft.table)}")
 
     def _find_partitions(self, folder: str, partition_by: Sequence[str]) -> dict[Partition, str]:
         paths = [""]

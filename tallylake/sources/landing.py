@@ -43,10 +43,11 @@ def read_json_exports(
 ) -> DataFrame:
     """JSON files as typed columns, for exploring exports: an object is a row, an array several.
 
-    Without a `schema` it is inferred, with fractions as decimals. Missing paths are skipped.
+    Without a `schema` it is inferred, with fractions as decimals, and malformed files are skipped.
+    Paths may hold wildcards; if none matches a file, the result is empty.
     """
-    reader = spark.read.options(multiLine=not json_lines, prefersDecimal=True)
-    present = [path for path in paths if folders.exists(spark, path)]
+    reader = spark.read.options(multiLine=not json_lines, prefersDecimal=True, mode="DROPMALFORMED")
+    present = [path for path in paths if folders.matches_any(spark, path)]
     if not present:
         return spark.createDataFrame([], schema or StructType())
     return (reader.schema(schema) if schema else reader).json(present)

@@ -1,6 +1,7 @@
-"""Upserts into stored, partitioned tables."""
+"""Bringing stored tables up to date: finding what is new, and upserting it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,25 @@ from tallylake.session import materialized
 from tallylake.sources.lakehouse import Draft, Lakehouse, in_partitions
 
 
+@contextmanager
+def unseen_rows(
+    lake: Lakehouse, rows: DataFrame, log: str, keys: Sequence[str], arrival: str
+) -> Iterator[DataFrame | None]:
+    """The rows whose `keys` the partitioned table `log` doesn't hold, or None if it holds them all.
+
+    The new keys are found from the narrow columns alone. The wide rows are then read only from the
+    earliest new `arrival` time on, and are joined with the few new keys, not with the whole log.
+    """
+    if not lake.partitions(log):
+        yield rows
+        return
+    narrow = rows.select(*dict.fromkeys([*keys, arrival])).join(lake.read(log), list(keys), "left_anti")
+    with materialized(narrow, lake.spark) as new:
+        earliest = new.select(F.unix_micros(F.min(arrival))).first()[0]
+        recent = rows.where(F.col(arrival) >= F.timestamp_micros(F.lit(earliest)))
+        yield None if earliest is None else recent.join(new, list(keys), "left_semi")
+
+
 def draft_merge(
     lake: Lakehouse,
     table: str,

@@ -13,6 +13,7 @@ from tallylake.operators.versions import drop_null_keys
 from tallylake.payments import silver
 from tallylake.payments.gold import settlement_summary
 from tallylake.payments.silver import BY_MONTH
+from tallylake.session import materialized
 from tallylake.sources.lakehouse import Draft, Lakehouse
 from tallylake.streaming.runner import start
 
@@ -70,9 +71,12 @@ def drop_redeliveries(lake: Lakehouse, raw: DataFrame, checkpoint: str, every: s
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        versions = drop_null_keys(batch, ["id"]).select(*VERSION_COLUMNS).distinct()
-        if lake.exists(VERSIONS):
-            versions = join_null_safe(versions, lake.read(VERSIONS).select(*VERSION_COLUMNS), VERSION_COLUMNS, "left_anti")
-        lake.append(VERSIONS, versions, load_id=lake.next_load_id(VERSIONS))
+        load_id = lake.next_load_id(VERSIONS)
+        with materialized(drop_null_keys(batch, ["id"]).select(*VERSION_COLUMNS).distinct(), lake.spark) as versions:
+            if load_id > 1:
+                # Narrowing the history to the batch first lets Spark scan it without a shuffle.
+                seen = join_null_safe(lake.read(VERSIONS), versions, VERSION_COLUMNS, "left_semi")
+                versions = join_null_safe(versions, seen.select(*VERSION_COLUMNS), VERSION_COLUMNS, "left_anti")
+            lake.append(VERSIONS, versions, load_id=load_id)
 
     return start(raw, apply_batch, checkpoint, every)

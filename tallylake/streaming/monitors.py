@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.functions.dates import month_start, plus_seconds, run_timestamp, seconds_between, utc_date
+from tallylake.functions.dates import (
+    month_partition,
+    month_start,
+    plus_seconds,
+    run_timestamp,
+    seconds_between,
+    utc_date,
+)
 from tallylake.ingest.exports import loadable_files
 from tallylake.ingest.uploads import judge_requests
 from tallylake.operations.monitoring import daily_uploads
@@ -123,8 +130,8 @@ def match_pickups(
                 concerned = concerned.union(waiting.select(*arrivals.columns))
             latest = concerned.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
             matches = _first_runs(latest, lake.read(SUCCESSFUL_RUNS), limit_s)
-            by_year = matches.withColumn("landed_year", F.year(utc_date("modified_at")))
-            lake.publish(draft_merge(lake, PICKUPS, by_year, ["path"], ["landed_year"]))
+            by_month = matches.withColumn("year_month", month_partition(utc_date("modified_at")))
+            lake.publish(draft_merge(lake, PICKUPS, by_month, ["path"], ["year_month"]))
 
     return start(arrivals.unionByName(successes, allowMissingColumns=True), apply_batch, checkpoint, every)
 
