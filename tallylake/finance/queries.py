@@ -83,5 +83,5 @@ def profitability_sheet_review(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = {"account_id": ["Account ID"], **profitability.TEXTS, **profitability.DATES, **profitability.NUMBERS}
     headers["comment"] = ["Comment"]
     for name, aliases in headers.items():
-        table = conform_column(table, name, aliases, F.lit(None).cast("string"))
+        table = conform_column(table, name, aliases, F.lit(None).cast("string"), strict=False)
     return table.select("workbook", "row_no", *headers)

@@ -24,6 +24,6 @@ def explore_area(spark: SparkSession, landing_root: str, area: Area) -> DataFram
     for name in area.json_types:
         first, *others = name.split("_")
         twins = [first + "".join(word.title() for word in others)] if others else []
-        records = conform_column(records, name, twins, F.lit(None).cast("string"))
+        records = conform_column(records, name, twins, F.lit(None).cast("string"), strict=False)
     leading = ["load_type", *area.json_types]
     return reorder_columns(records, leading + [name for name in records.columns if name not in leading])

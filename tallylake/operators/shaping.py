@@ -65,15 +65,20 @@ def reorder_columns(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.select(*[column(next(listed) if name in order else name) for name in rows.columns])
 
 
-def conform_column(rows: DataFrame, name: str, aliases: Sequence[str], default: Column) -> DataFrame:
+def conform_column(
+    rows: DataFrame, name: str, aliases: Sequence[str], default: Column, strict: bool = True
+) -> DataFrame:
     """Make sure that the column `name` exists: gather it from its `aliases`, or add it with a default.
 
-    Rows from different sources may each use another of the names. One that fills several fails the job.
+    Rows from different sources may each use another of the names. One that fills several fails the
+    job if `strict`; otherwise the first name counts.
     """
     found = [header for header in (name, *aliases) if header in rows.columns]
     if not found:
         return rows.withColumn(name, default)
     values = [column(header) for header in found]
-    clash = F.size(F.array_compact(F.array(*values))) > 1
-    value = F.when(clash, F.raise_error(f"A row has values under several of {found}")).otherwise(F.coalesce(*values))
+    value = F.coalesce(*values)
+    if strict:
+        clash = F.size(F.array_compact(F.array(*values))) > 1
+        value = F.when(clash, F.raise_error(f"A row has values under several of {found}")).otherwise(value)
     return rename_columns(rows.withColumn(found[0], value).drop(*found[1:]), {found[0]: name})

@@ -18,8 +18,10 @@ def read_landing(spark: SparkSession, root: str, pattern: str = "*.json") -> Dat
 
     The body is `workbook` for an `.xlsx` file and the text `content` for any other. `root` is a
     folder, of which the files matching `pattern` are read; it and its subfolders may be empty or
-    missing. A root ending in `.parquet` is a snapshot of such a folder with these columns, the
-    form to prefer once there are millions of small files.
+    missing. As always, Spark passes over files of no bytes and names that start with `.` or `_`.
+
+    A root ending in `.parquet` is a snapshot of such a folder with these columns, the form to
+    prefer once there are millions of small files.
     """
     if root.endswith(".parquet"):
         return spark.read.schema(SCHEMAS["landing_files"]).parquet(root)
@@ -28,7 +30,7 @@ def read_landing(spark: SparkSession, root: str, pattern: str = "*.json") -> Dat
     return _describe(_file_reader(spark.read, pattern).load(root), folders.qualified(spark, root))
 
 
-def stream_landing(spark: SparkSession, root: str, pattern: str = "*.json", batch_bytes: str = "64g") -> DataFrame:
+def stream_landing(spark: SparkSession, root: str, pattern: str = "*.json", batch_bytes: int = 2**36) -> DataFrame:
     """The files of a landing folder as a stream, with the columns of `read_landing`.
 
     No file is too old to be read. Spark knows a file by its path, so one that is overwritten is
@@ -59,7 +61,8 @@ def _file_reader(reader, pattern: str):
 
 def _describe(files: DataFrame, root: str) -> DataFrame:
     is_workbook = F.col("path").endswith(".xlsx")
-    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"^\uFEFF", "")
+    utf8 = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"^\uFEFF", "")
+    text = F.coalesce(utf8, F.concat(F.lit("Not UTF-8; as Base64: "), F.base64("content")))
     return files.select(
         F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("path"),
         F.lit("blockBlob").alias("blob_type"),
