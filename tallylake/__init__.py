@@ -1,3 +1 @@
 """Payments and subscription revenue analytics on PySpark, from landed exports to report tables."""
-
-__version__ = "0.1.0"

@@ -82,8 +82,11 @@ def by_parent(profitability: DataFrame) -> DataFrame:
     totals = [F.sum("txn_count").alias("txn_count"), *[total(name).alias(name) for name in sums]]
     quarter = year_quarter("report_date").alias("year_quarter")
     per_business = profitability.groupBy(quarter, "parent_name", "business_key").agg(*totals)
-    groups = per_business.groupingSets([["year_quarter", "parent_name"], ["year_quarter"]], "year_quarter", "parent_name").agg(
-        (F.grouping("parent_name") == 1).alias("is_total"), F.count_distinct("business_key").alias("businesses"), *totals
+    grains = [["year_quarter", "parent_name"], ["year_quarter"]]
+    groups = per_business.groupingSets(grains, *grains[0]).agg(
+        (F.grouping("parent_name") == 1).alias("is_total"),
+        F.count_distinct("business_key").alias("businesses"),
+        *totals,
     )
     margin = guarded_ratio(F.col("net_commission"), F.col("gross_txn_volume")).alias("net_margin")
     return groups.select("year_quarter", "is_total", "parent_name", "businesses", "txn_count", *sums, margin)

@@ -91,12 +91,14 @@ WITH m AS (
 ),
 cents AS (
     SELECT m.*, CAST(m.net_commission - p.net_commission AS DECIMAL(28,2)) AS variance,
-           CAST((m.gross_txn_volume - p.gross_txn_volume) * 100 AS HUGEINT) * CAST(p.net_commission * 100 AS HUGEINT) AS top,
+           CAST((m.gross_txn_volume - p.gross_txn_volume) * 100 AS HUGEINT) * CAST(p.net_commission * 100 AS HUGEINT)
+               AS top,
            CAST(p.gross_txn_volume * 100 AS HUGEINT) AS bottom
     FROM m LEFT JOIN m p ON p.business_key = m.business_key AND p.report_month = m.report_month - INTERVAL 1 MONTH
 )
 SELECT * EXCLUDE (top, bottom),
-       CASE WHEN bottom > 0 THEN CAST(CAST(sign(top) * ((2 * abs(top) + bottom) // (2 * bottom)) AS DECIMAL(28,0)) * 0.01
+       CASE WHEN bottom > 0 THEN CAST(CAST(sign(top) * ((2 * abs(top) + bottom) // (2 * bottom)) AS DECIMAL(28,0))
+           * 0.01
                                       AS DECIMAL(28,2)) END AS volume_effect,
        CAST(variance - volume_effect AS DECIMAL(28,2)) AS rate_effect
 FROM cents
@@ -106,7 +108,8 @@ FX_RATES_LOAD = f"""
 WITH {_sheet("FXTable")},
 layouts AS (
     SELECT workbook, {rows_where("header IN ('Curr', 'Currency')")} AS currencies, count(header_date) > 0 AS wide,
-           {rows_where("header IN ('CCRate(USD)', 'RateToUSD')")} AS rate_columns, bool_or(header = 'Month') AS has_month
+           {rows_where("header IN ('CCRate(USD)', 'RateToUSD')")} AS rate_columns,
+           bool_or(header = 'Month') AS has_month
     FROM headers GROUP BY workbook
 ),
 lines AS (
@@ -129,7 +132,8 @@ WHERE rate_month >= DATE '2021-12-31' AND (rate IS NULL OR rate_to_usd IS NOT NU
 
 _SUBSCRIPTION_SHEET = f"""{_sheet("Summary Subscriptions")},
 lines AS (
-    SELECT workbook, row_no, {_under("Account")} AS account, {_under("ERP_ID")} AS erp_id, {_under("Product")} AS product
+    SELECT workbook, row_no, {_under("Account")} AS account, {_under("ERP_ID")} AS erp_id,
+           {_under("Product")} AS product
     FROM body GROUP BY workbook, row_no
 ),
 details AS (
@@ -164,7 +168,8 @@ PROFITABILITY_SHEET_REVIEW = f"""
 WITH {_sheet("Updated Variance by MID")}
 SELECT workbook, row_no, {_under("Account ID")} AS account_id, {_under("Account Name")} AS business,
        coalesce({_under("ODIN_ID")}, {_under("BusinessKey")}) AS business_key, {_under("Payment Type")} AS payment_type,
-       {_under("Month")} AS report_date, {", ".join(f"{_under(header)} AS {name}" for name, header in _NUMBERS.items())},
+       {_under("Month")} AS report_date,
+       {", ".join(f"{_under(header)} AS {name}" for name, header in _NUMBERS.items())},
        {_under("Comment")} AS comment
 FROM body WHERE header IS NOT NULL GROUP BY workbook, row_no
 """

@@ -53,7 +53,9 @@ def subscription_rows(cells: DataFrame, sheet: str = SHEET, amount: Column | Non
     )
     rejected = F.col("mrr").isNull()
     return typed.select(
-        *TABLE.columns, F.when(rejected, F.col("value")).alias("value"), F.when(rejected, "not_a_number").alias("reason")
+        *TABLE.columns,
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, "not_a_number").alias("reason"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.areas import AREAS, Area
 from tallylake.functions.dates import run_timestamp
-from tallylake.functions.documents import is_object, key_text
+from tallylake.functions.documents import is_missing, is_object, key_text
 from tallylake.functions.text import translate
 from tallylake.ingest.exports import inspect_files, key_field, loadable_files, with_raw_fields
 from tallylake.operators.joins import union_drifted
@@ -88,6 +88,16 @@ def raw_records(lake: Lakehouse) -> DataFrame:
     return union_drifted(*[lake.read(area.raw_table) for area in AREAS])
 
 
+def records_per_file(lake: Lakehouse) -> DataFrame:
+    """For each file with raw rows, how many it has, and how many of them have a key field of any type."""
+    keyed = F.col("record_key").isNotNull() | ~is_missing(key_field(F.parse_json("payload")))
+    return (
+        raw_records(lake)
+        .groupBy("source_file", "source_area", "load_type")
+        .agg(F.count("*").alias("record_count"), F.count_if(keyed).alias("keyed_count"))
+    )
+
+
 def unpack_payloads(raw: DataFrame, area: Area) -> DataFrame:
     """Raw rows with the area's declared fields as text columns, keyed by their `record_key`."""
     fields = with_raw_fields(raw.withColumn("record", F.parse_json("payload")), area)

@@ -48,6 +48,18 @@ def compact(
     return _as_frame(stored, partition_by, report)
 
 
+def compact_raw_days(lake: Lakehouse, table: str, key: str) -> DataFrame:
+    """Compact a raw table that is partitioned by `ingestion_date`, and report what each day then holds."""
+    files = compact(lake, table, ["ingestion_date"])
+    days = lake.read(table).groupBy("ingestion_date")
+    content = days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.count_if(F.col(key).isNull()).alias("null_ids"),
+    )
+    return content.join(files, "ingestion_date")
+
+
 def _take_stock(rows: DataFrame, partition_by: Sequence[str]) -> dict:
     """Per partition, its `files`, `bytes` and a fingerprint of its `content`."""
     data = sorted(set(rows.columns) - set(partition_by))

@@ -84,10 +84,11 @@ FROM ({JUDGED_REQUESTS}) WHERE reason = 'accepted'
 QUALIFY row_number() OVER (PARTITION BY blob_path ORDER BY received_at DESC, request_id DESC) = 1
 """
 
+_DECLARED = ("id", "merchant_id", "activity_date", *AMOUNTS)
+
 DRIFTED_JSON_NORMALIZE = f"""
 SELECT path AS source_file, position, id AS transaction_id, merchant_id, {TYPED_FIELDS},
-       list_sort(list_filter(json_keys(record), lambda name: name NOT IN {("id", "merchant_id", "activity_date", *AMOUNTS)}))
-           AS extra_fields
+       list_sort(list_filter(json_keys(record), lambda name: name NOT IN {_DECLARED})) AS extra_fields
 FROM (
     SELECT path, position, record, {TRANSACTION_TEXTS}
     FROM ({FILE_RECORDS_WITH_EXACT_AMOUNTS}) WHERE source_area = 'transaction'

@@ -34,11 +34,15 @@ def churn_risk(facts: DataFrame, as_of: dt.date) -> DataFrame:
     examples = materialize(_examples(facts.where(F.col("revenue_date") <= as_of)))
     counted = examples.where(F.col("month") <= now - HORIZON_MONTHS).groupBy(*_BANDS, "label").count()
     # One imagined example of each outcome keeps the fit defined when history lacks one of them.
-    prior = facts.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("label"), F.lit(1).alias("count"))
+    prior = facts.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("int").alias("label"), F.lit(1).alias("count")
+    )
     training = _with_features(counted.unionByName(prior, allowMissingColumns=True))
     model = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-5).fit(training)
     return model.transform(_with_features(examples.where(F.col("month") == now))).select(
-        CUSTOMER, F.col("mrr").alias("current_mrr"), F.round(vector_to_array("probability")[1], 6).alias("churn_probability")
+        CUSTOMER,
+        F.col("mrr").alias("current_mrr"),
+        F.round(vector_to_array("probability")[1], 6).alias("churn_probability"),
     )
 
 
@@ -48,7 +52,11 @@ def _examples(facts: DataFrame) -> DataFrame:
     months = (
         drop_null_keys(facts, [CUSTOMER])
         .groupBy(CUSTOMER, month_number("revenue_date").alias("month"))
-        .agg(or_zero(total("mrr")).alias("mrr"), F.count_if(~flagged).alias("lines"), F.max(flagged.cast("int")).alias("flag"))
+        .agg(
+            or_zero(total("mrr")).alias("mrr"),
+            F.count_if(~flagged).alias("lines"),
+            F.max(flagged.cast("int")).alias("flag"),
+        )
     )
     in_time = Window.partitionBy(CUSTOMER).orderBy("month")
     mrr = F.col("mrr")
@@ -71,5 +79,7 @@ def _tenths_below(value: Column, earlier: Column) -> Column:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    indicators = [F.col(name).eqNullSafe(band).cast("double") for name, count in _BANDS.items() for band in range(count)]
+    indicators = [
+        F.col(name).eqNullSafe(band).cast("double") for name, count in _BANDS.items() for band in range(count)
+    ]
     return examples.withColumn("features", array_to_vector(F.array(*indicators)))

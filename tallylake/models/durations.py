@@ -19,7 +19,9 @@ MIN_RUNS = 10
 
 def expected_durations(runs: DataFrame, trained_before: dt.datetime) -> DataFrame:
     """For each successful run from `trained_before` on, `expected_s` and whether it `is_slow`."""
-    usable = runs.where((F.col("status") == "succeeded") & F.col("duration_s").isNotNull() & F.col("row_count").isNotNull())
+    usable = runs.where(
+        (F.col("status") == "succeeded") & F.col("duration_s").isNotNull() & F.col("row_count").isNotNull()
+    )
     sized = usable.withColumn("size", F.greatest("row_count", F.lit(0)).cast("double"))
     training = sized.where(F.col("started_at") < trained_before)
     own_lines = _fit(training, ["area"]).where(F.col("runs") >= MIN_RUNS).select("area", "line")

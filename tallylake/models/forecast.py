@@ -19,7 +19,9 @@ LEVEL_WEEKS = 13
 _STEEPEST_TREND = 0.01
 
 
-def volume_forecast(transactions: DataFrame, merchants: DataFrame, first: dt.date, last: dt.date, days: int = 28) -> DataFrame:
+def volume_forecast(
+    transactions: DataFrame, merchants: DataFrame, first: dt.date, last: dt.date, days: int = 28
+) -> DataFrame:
     """Learn from the days `first` to `last`, and forecast the `days` after them.
 
     `actual_count` stands beside each forecast, for days that have already happened.
@@ -40,7 +42,9 @@ def volume_forecast(transactions: DataFrame, merchants: DataFrame, first: dt.dat
 
     division = Window.partitionBy("division_name")
     sets_level = age.between(0, LEVEL_WEEKS * 7 - 1)
-    level = F.try_divide(F.sum(F.when(sets_level, count)).over(division), F.sum(F.when(sets_level, shape)).over(division))
+    level = F.try_divide(
+        F.sum(F.when(sets_level, count)).over(division), F.sum(F.when(sets_level, shape)).over(division)
+    )
     fitted = history.withColumns({"level": level, "trained_on": F.sum(F.when(age >= 0, count)).over(division)})
     return fitted.where((age < 0) & (F.col("trained_on") > 0)).select(
         "division_name",

@@ -32,10 +32,13 @@ def merchant_segments(transactions: DataFrame, segments: int = 5, starts: int =
         .where(F.col("transaction_count") >= MIN_TRANSACTIONS)
     )
     axes = [F.log("transaction_count"), F.log1p("avg_ticket"), F.col("refund_share")]
-    scales = profiles.select(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]).first()
+    moments = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]
+    scales = profiles.select(*moments).first()
     if not any(varies for _, _, varies in scales):
         return profiles.withColumn("segment", F.lit(0))
-    standardized = [(axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in zip(axes, scales)]
+    standardized = [
+        (axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in zip(axes, scales)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     tries = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(starts)]
     best = min(run_together(transactions.sparkSession, *tries), key=lambda model: model.summary.trainingCost)

@@ -61,7 +61,11 @@ def monthly_load_metrics(runs: DataFrame, target_s: int = TARGET_DURATION_S) ->
     months = (
         with_percentiles(histogram, ["area", "month"], "duration_s", {"p95": 95})
         .groupBy("area", "month")
-        .agg(*[count.alias(name) for name, count in counts.items()], mean.alias("avg_duration_s"), F.max("p95").alias("p95_duration_s"))
+        .agg(
+            *[count.alias(name) for name, count in counts.items()],
+            mean.alias("avg_duration_s"),
+            F.max("p95").alias("p95_duration_s"),
+        )
         .withColumn("span", runs.select(F.struct(F.min(month).alias("first"), F.max(month).alias("last"))).scalar())
     )
     filled = fill_gaps(months, ["area"], "month", F.col("span.first"), F.col("span.last")).fillna(0, list(counts))
@@ -123,7 +127,10 @@ def volume_anomalies(raw: DataFrame) -> DataFrame:
     middle = [F.get(earlier, place) for place in ((BASELINE_WEEKS - 1) // 2, BASELINE_WEEKS // 2)]
     count, baseline = F.col("row_count"), F.col("baseline")
     verdict = (
-        F.when(baseline.isNull(), "unknown").when(count < baseline / 2, "low").when(count > baseline * 2, "high").otherwise("normal")
+        F.when(baseline.isNull(), "unknown")
+        .when(count < baseline / 2, "low")
+        .when(count > baseline * 2, "high")
+        .otherwise("normal")
     )
     return (
         fill_gaps(daily, [], "ingestion_date")

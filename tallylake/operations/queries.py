@@ -11,7 +11,9 @@ from tallylake.sources.tables import AS_OF, read_table
 
 def missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from January 2024 to June 2025 on which an area's daily upload is missing, by outage."""
-    return monitoring.missing_days(read_table(spark, data_dir, "landing_files"), dt.date(2024, 1, 1), dt.date(2025, 6, 30))
+    return monitoring.missing_days(
+        read_table(spark, data_dir, "landing_files"), dt.date(2024, 1, 1), dt.date(2025, 6, 30)
+    )
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +51,6 @@ def retention_storage_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_unloaded_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the lifecycle policy deletes within 30 days although they never loaded."""
-    return retention.unloaded_at_risk(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "load_runs"), AS_OF)
+    return retention.unloaded_at_risk(
+        read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "load_runs"), AS_OF
+    )

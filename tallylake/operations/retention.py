@@ -50,7 +50,9 @@ def policy_document(limits: Mapping[str, Mapping[str, int]] = LIMITS) -> dict:
         actions = {action: {"daysAfterModificationGreaterThan": days} for action, days in limits[prefix].items()}
         return {"filters": {"blobTypes": ["blockBlob"], "prefixMatch": [prefix]}, "actions": {"baseBlob": actions}}
 
-    return {"rules": [{"enabled": True, "name": prefix.strip("/"), "definition": definition(prefix)} for prefix in limits]}
+    return {
+        "rules": [{"enabled": True, "name": prefix.strip("/"), "definition": definition(prefix)} for prefix in limits]
+    }
 
 
 def parse_policy(policy: Policy | None = None) -> list[Rule]:
@@ -92,7 +94,11 @@ def storage_outlook(files: DataFrame, days: Sequence[dt.date], policy: Policy |
 
 
 def unloaded_at_risk(
-    files: DataFrame, runs: DataFrame, as_of: dt.datetime | None = None, within_days: int = 30, policy: Policy | None = None
+    files: DataFrame,
+    runs: DataFrame,
+    as_of: dt.datetime | None = None,
+    within_days: int = 30,
+    policy: Policy | None = None,
 ) -> DataFrame:
     """The files due for deletion within `within_days` that no run has loaded since they were written."""
     as_of = run_timestamp(as_of)
@@ -102,7 +108,8 @@ def unloaded_at_risk(
         F.col("delete_at") <= as_of + dt.timedelta(days=within_days)
     )
     tries = runs.groupBy("path").agg(
-        F.count("*").alias("attempts"), F.max(F.when(F.col("status") == "succeeded", F.col("started_at"))).alias("loaded_at")
+        F.count("*").alias("attempts"),
+        F.max(F.when(F.col("status") == "succeeded", F.col("started_at"))).alias("loaded_at"),
     )
     return (
         expiring.join(tries, "path", "left")
@@ -125,5 +132,7 @@ def superseded_files(lake: Lakehouse) -> DataFrame:
         F.col("_metadata.file_path").alias("uri"),
     )
     for table in lake.tables():
-        stored = stored.join(lake.read(table).select(F.col("_metadata.file_path").alias("uri")).distinct(), "uri", "left_anti")
+        stored = stored.join(
+            lake.read(table).select(F.col("_metadata.file_path").alias("uri")).distinct(), "uri", "left_anti"
+        )
     return stored.drop("uri")

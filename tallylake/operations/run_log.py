@@ -13,7 +13,9 @@ from tallylake.sources.lakehouse import Lakehouse
 
 RUN_LOG = "operations.run_log"
 
-_SCHEMA = "job string, stage string, started_at timestamp, status string, row_count bigint, duration_s double, note string"
+_SCHEMA = (
+    "job string, stage string, started_at timestamp, status string, row_count bigint, duration_s double, note string"
+)
 
 logger = logging.getLogger("tallylake")
 

@@ -7,7 +7,8 @@ MISSING_LOADS = f"""
 WITH days AS (
     SELECT area, load_date,
            EXISTS (SELECT 1 FROM ({ROUTED_FILES})
-                   WHERE load_type = 'daily' AND source_area = area AND {utc_day("modified_at")} = load_date) AS delivered
+                   WHERE load_type = 'daily' AND source_area = area AND {utc_day("modified_at")} = load_date)
+                       AS delivered
     FROM (SELECT unnest(['transaction', 'merchant_fee', 'entity']) AS area),
          (SELECT {days_between("DATE '2024-01-01'", "DATE '2025-06-30'")} AS load_date)
 ),
@@ -18,7 +19,8 @@ bounded AS (
                     DATE '2025-07-01') AS resumed
     FROM days
 )
-SELECT area, load_date, outage_start, CAST(resumed - outage_start AS INT) AS outage_days FROM bounded WHERE NOT delivered
+SELECT area, load_date, outage_start, CAST(resumed - outage_start AS INT) AS outage_days FROM bounded
+WHERE NOT delivered
 """
 
 
@@ -38,7 +40,8 @@ months AS (
            {rows_where("took >= 600")} AS slow_runs, avg(took) AS avg_duration_s,
            list(took) FILTER (WHERE took IS NOT NULL) AS durations
     FROM (SELECT * FROM (SELECT DISTINCT area FROM runs),
-                        (SELECT {days_between("min(load_month)", "max(load_month)", "1 MONTH")} AS load_month FROM runs))
+                        (SELECT {days_between("min(load_month)", "max(load_month)", "1 MONTH")}
+                            AS load_month FROM runs))
     LEFT JOIN runs USING (area, load_month) GROUP BY area, load_month
 )
 SELECT * EXCLUDE (durations), {_percentile("durations", 95)} AS p95_duration_s,
@@ -49,7 +52,8 @@ FROM months
 FAILED_LOAD_RECOVERY = f"""
 WITH runs AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY started_at, run_id) AS place FROM load_runs),
 failures AS (
-    SELECT path, min(place) AS first_place, max(place) AS last_place, min(started_at) AS first_failed_at, count(*) AS failures
+    SELECT path, min(place) AS first_place, max(place) AS last_place, min(started_at) AS first_failed_at,
+           count(*) AS failures
     FROM runs WHERE status = 'failed' GROUP BY path
 ),
 paths AS (
@@ -59,7 +63,8 @@ paths AS (
            {rows_where("status = 'succeeded' AND place > last_place")} = 0 AS needs_retry
     FROM failures JOIN runs USING (path) GROUP BY path, first_failed_at, failures
 )
-SELECT path, first_failed_at, attempts, failures, recovered_at, {seconds("first_failed_at", "recovered_at")} AS recovery_s,
+SELECT path, first_failed_at, attempts, failures, recovered_at,
+       {seconds("first_failed_at", "recovered_at")} AS recovery_s,
        last_status, needs_retry
 FROM paths
 """
@@ -86,13 +91,15 @@ SELECT {first_of_month("day")} AS ingestion_month, load_type, count(*) AS transa
        {_percentile("list(lag)", 99)} AS p99_lag_days, max(lag) AS max_lag_days
 FROM (
     SELECT load_type, {utc_day("ingestion_ts")} AS day, CAST(day - {typed_date("activity_date")} AS INT) AS lag
-    FROM transaction_raw WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingestion_ts, record_id) = 1
+    FROM transaction_raw WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingestion_ts, record_id) = 1
 ) WHERE lag IS NOT NULL GROUP BY ingestion_month, load_type
 """
 
 _FOLDER = "coalesce(nullif(regexp_extract(path, '^(daily|initial|corrections)/', 1), ''), 'other')"
 _KEPT_DAYS = f"""
-CASE WHEN blob_type = 'blockBlob' THEN CASE {_FOLDER} WHEN 'daily' THEN 180 WHEN 'initial' THEN 365 WHEN 'corrections' THEN 14 END END
+CASE WHEN blob_type = 'blockBlob' THEN CASE {_FOLDER} WHEN 'daily' THEN 180 WHEN 'initial' THEN 365
+    WHEN 'corrections' THEN 14 END END
 """
 _ACTION = f"""
 CASE WHEN blob_type <> 'blockBlob' THEN 'keep' WHEN age_days > {_KEPT_DAYS} THEN 'delete'
@@ -108,7 +115,8 @@ def _age(instant: str) -> str:
 RETENTION_PLAN = f"SELECT path, size_bytes, {_age(RUN_TIME)}, {_ACTION} AS action FROM landing_files"
 
 RETENTION_STORAGE_OUTLOOK = f"""
-SELECT as_of, {_FOLDER} AS folder, {_ACTION} AS action, count(*) AS file_count, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+SELECT as_of, {_FOLDER} AS folder, {_ACTION} AS action, count(*) AS file_count,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes
 FROM (
     SELECT *, {_age("as_of")}
     FROM landing_files, (SELECT {days_between("DATE '2025-07-01'", "DATE '2026-07-01'", "1 MONTH")} AS as_of)
@@ -120,5 +128,6 @@ SELECT path, size_bytes, delete_at, delete_at <= {RUN_TIME} AS overdue,
        (SELECT count(*) FROM load_runs r WHERE r.path = f.path) AS attempts
 FROM (SELECT *, modified_at + to_hours(24 * ({_KEPT_DAYS} + 1)) AS delete_at FROM landing_files) f
 WHERE delete_at <= {RUN_TIME} + INTERVAL 720 HOUR
-  AND NOT EXISTS (SELECT 1 FROM load_runs r WHERE r.path = f.path AND status = 'succeeded' AND started_at >= modified_at)
+  AND NOT EXISTS (SELECT 1 FROM load_runs r WHERE r.path = f.path AND status = 'succeeded'
+      AND started_at >= modified_at)
 """

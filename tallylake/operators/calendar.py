@@ -38,7 +38,9 @@ def fill_gaps(
     filled = spans.withColumn("_period", F.explode(F.sequence("_start", "_stop")))
     values = [name for name in rows.columns if name not in (*by, period)]
     return filled.select(
-        *by, F.col("_period").alias(period), *[F.when(own == F.col("_period"), F.col(name)).alias(name) for name in values]
+        *by,
+        F.col("_period").alias(period),
+        *[F.when(own == F.col("_period"), F.col(name)).alias(name) for name in values],
     )
 
 

@@ -36,8 +36,8 @@ def enforce_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if current[name] == data_type:
             continue
         value = column(name)
-        rounds_off = data_type in _WHOLE_NUMBERS and current[name] not in _WHOLE_NUMBERS
-        typed = (F.bround(value.try_cast("decimal(38,18)"), 0) if rounds_off else value).try_cast(data_type)
+        may_have_fraction = data_type in _WHOLE_NUMBERS and current[name] not in _WHOLE_NUMBERS
+        typed = (F.bround(value.try_cast("decimal(38,18)"), 0) if may_have_fraction else value).try_cast(data_type)
         complaint = F.concat(F.lit(f"{name} must be {data_type}, but holds "), value.cast("string"))
         casts[name] = F.when(value.isNotNull(), F.coalesce(typed, F.raise_error(complaint)))
     return rows.withColumns(casts) if casts else rows

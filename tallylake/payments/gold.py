@@ -60,7 +60,9 @@ def dim_fee_profile(transactions: DataFrame, fees: DataFrame) -> DataFrame:
     multiplies the other.
     """
     charged = transactions.select("merchant_id", *TRANSACTION.amounts, F.lit(False).alias("billed"))
-    billed = fees.select("merchant_id", "fee_amount", F.col("activity_date").alias("fee_date"), F.lit(True).alias("billed"))
+    billed = fees.select(
+        "merchant_id", "fee_amount", F.col("activity_date").alias("fee_date"), F.lit(True).alias("billed")
+    )
     costs = [or_zero(total(name)) for name in ("interchange_amount", "processor_fee", "network_fee")]
     profile = (
         drop_null_keys(charged.unionByName(billed, allowMissingColumns=True), ["merchant_id"])

@@ -104,7 +104,7 @@ def change_counts(raw: DataFrame, posted: DataFrame) -> DataFrame:
     """Per run, how many transactions its merge inserts, changes or leaves, and silver's size after it.
 
     The merges are not replayed. Each run's row is compared with the same key's row from the run
-    before, or with the posted one.
+    before, or with the posted one. The running size is summed over one row per run.
     """
     values = F.struct(*TRANSACTION.fields)
     brought = _one_per_run(raw, TRANSACTION).select("transaction_id", "ingestion_ts", values.alias("new"))

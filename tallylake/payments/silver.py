@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.areas import ENTITY, TRANSACTION, Area
 from tallylake.functions.dates import month_partition, parse_date
 from tallylake.functions.money import MONEY, parse_amount
-from tallylake.operators.versions import drop_null_keys, latest_per_key, upsert
+from tallylake.operators.versions import assert_unique_key, drop_null_keys, latest_per_key, upsert
 from tallylake.sources.lakehouse import Draft, Lakehouse
 from tallylake.sources.merge import draft_merge
 
@@ -82,9 +82,11 @@ def ensure_table(lake: Lakehouse, area: Area, extra_columns: str = "ingestion_ts
 
 
 def adopt(lake: Lakehouse, area: Area, rows: DataFrame) -> None:
-    """Start a silver table from rows that are already typed and unique, such as migrated history."""
+    """Start a silver table from rows that are already typed, such as migrated history."""
     ensure_table(lake, area)
-    lake.replace(area.silver_table, with_month(rows), BY_MONTH)
+    draft = lake.draft(area.silver_table, with_month(rows), BY_MONTH)
+    assert_unique_key(draft.rows, [area.key], area.silver_table)
+    lake.publish(draft)
 
 
 def draft_changes(lake: Lakehouse, area: Area, changes: DataFrame, version: Sequence[str] = ()) -> Draft:

@@ -51,7 +51,8 @@ FROM ({latest("merchant_fee_raw", "fee_id")})
 """
 
 SILVER_ENTITY_OVERWRITE = f"""
-SELECT entity_id, merchant_name, division_name, industry_category, ingestion_ts FROM ({latest("entity_raw", "entity_id")})
+SELECT entity_id, merchant_name, division_name, industry_category, ingestion_ts
+FROM ({latest("entity_raw", "entity_id")})
 """
 
 
@@ -114,7 +115,8 @@ WITH charged AS (
     FROM posted_transactions WHERE merchant_id IS NOT NULL GROUP BY ALL
 ),
 billed AS (
-    SELECT merchant_id, count(*) AS n, sum(fee_amount) AS fee, min(activity_date) AS first_day, max(activity_date) AS last_day
+    SELECT merchant_id, count(*) AS n, sum(fee_amount) AS fee, min(activity_date) AS first_day,
+           max(activity_date) AS last_day
     FROM ({SILVER_MERCHANT_FEE_MERGE}) WHERE merchant_id IS NOT NULL GROUP BY ALL
 ),
 profile AS (
@@ -180,7 +182,8 @@ WITH t AS (
     FROM ({with_attributes()}) GROUP BY ALL
 ),
 days AS (SELECT {days_between("DATE '2024-01-01'", "DATE '2024-12-31'")} AS activity_date)
-SELECT division_name, activity_date, CAST(sum(CASE WHEN day = activity_date THEN n ELSE 0 END) AS BIGINT) AS transaction_count,
+SELECT division_name, activity_date,
+       CAST(sum(CASE WHEN day = activity_date THEN n ELSE 0 END) AS BIGINT) AS transaction_count,
        {total_or_zero("CASE WHEN day = activity_date THEN amount END")} AS settlement_total,
        {total_or_zero("CASE WHEN day BETWEEN activity_date - 27 AND activity_date THEN amount END")} AS settlement_28d,
        {total_or_zero(f"CASE WHEN day BETWEEN {MONTH} AND activity_date THEN amount END")} AS settlement_mtd,
@@ -263,7 +266,8 @@ old AS (
 ),
 outcomes AS (
     SELECT run.ingestion_ts,
-           CASE WHEN old.transaction_id IS NULL THEN 'inserted' WHEN {_SAME_VALUES} THEN 'unchanged' ELSE 'changed' END AS outcome
+           CASE WHEN old.transaction_id IS NULL THEN 'inserted' WHEN {_SAME_VALUES} THEN 'unchanged' ELSE 'changed' END
+               AS outcome
     FROM run ASOF LEFT JOIN old ON run.transaction_id = old.transaction_id AND run.ingestion_ts > old.ingestion_ts
 ),
 first_seen AS (SELECT min(ingestion_ts) AS since FROM old GROUP BY transaction_id)
@@ -284,6 +288,7 @@ starts AS (
     WHERE p.entity_id IS NULL OR NOT ({same("k", "p", "merchant_name", "division_name", "industry_category")})
 )
 SELECT entity_id, CAST(row_number() OVER w AS INT) AS version, merchant_name, division_name, industry_category,
-       ingestion_ts AS valid_from, lead(ingestion_ts) OVER w AS valid_to, lead(ingestion_ts) OVER w IS NULL AS is_current
+       ingestion_ts AS valid_from, lead(ingestion_ts) OVER w AS valid_to,
+       lead(ingestion_ts) OVER w IS NULL AS is_current
 FROM starts WINDOW w AS (PARTITION BY entity_id ORDER BY ingestion_ts)
 """

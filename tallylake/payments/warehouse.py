@@ -67,7 +67,8 @@ def summary_daily(
     """
     count = F.count if unique_ids else F.count_distinct
     totals = fact.groupBy(*MERCHANT_DAY).agg(
-        count("transaction_id").alias("transaction_count"), *[total(amount).alias(name) for name, amount in TOTALS.items()]
+        count("transaction_id").alias("transaction_count"),
+        *[total(amount).alias(name) for name, amount in TOTALS.items()],
     )
     created_at = F.lit(run_timestamp(run_time)).alias("created_at")
     return join_dimension(totals, merchants, "merchant_id").select(*_summary_columns("activity_date"), created_at)
@@ -119,7 +120,10 @@ def report_feed(daily: DataFrame, start: dt.date = FEED_START, end: dt.date | No
         daily = daily.where(F.col("year_month").between(start.isoformat()[:7], end.isoformat()[:7]))
     typed = enforce_types(daily, FEED_TYPES).select(*FEED_TYPES)
     return refresh_window(typed, "activity_date", start, end).withColumns(
-        {"year_month": year_month("activity_date"), "merchant_display": merchant_display("merchant_name", "merchant_id")}
+        {
+            "year_month": year_month("activity_date"),
+            "merchant_display": merchant_display("merchant_name", "merchant_id"),
+        }
     )
 
 

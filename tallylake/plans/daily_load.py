@@ -97,6 +97,8 @@ def _remember(lake: Lakehouse, months: set[str]) -> None:
 
 
 def _months_with_old_attributes(lake: Lakehouse, merchants: DataFrame) -> set[str]:
-    shown = lake.read(warehouse.SUMMARY_MONTHLY).select("merchant_id", *BY_MONTH, F.struct(*ENTITY.texts).alias("shown"))
+    shown = lake.read(warehouse.SUMMARY_MONTHLY).select(
+        "merchant_id", *BY_MONTH, F.struct(*ENTITY.texts).alias("shown")
+    )
     outdated = join_dimension(shown, merchants, "merchant_id").where(F.col("shown") != F.struct(*ENTITY.texts))
     return {month for (month,) in outdated.select(*BY_MONTH).distinct().collect()}

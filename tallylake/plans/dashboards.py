@@ -38,11 +38,14 @@ def store_extracts(
         .unionByName(_subscription_figures(subscriptions, parents))
         .unionByName(_commission_figures(payments, rates, parents))
     )
-    return lake.replace(EXTRACTS, figures, ["dashboard"]).select(*figures.columns)
+    lake.publish(lake.draft(EXTRACTS, figures, ["dashboard"], rebalance=False))
+    return lake.read(EXTRACTS).select(*figures.columns)
 
 
 def _payment_figures(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
-    months = settlement_summary(transactions.withColumn("month", month_start("activity_date")), ["month", "merchant_id"])
+    months = settlement_summary(
+        transactions.withColumn("month", month_start("activity_date")), ["month", "merchant_id"]
+    )
     metrics = {
         "transaction_count": F.sum("transaction_count"),
         "active_merchants": F.count("merchant_id"),
@@ -86,9 +89,13 @@ def _figures(rows: DataFrame, splits: Mapping[str, str], metrics: Mapping[str, C
     """The `metrics` per month, in total and by each column of `splits`, which names its dashboard."""
 
     def place(dashboard: str, dimension: str, member: Column) -> Column:
-        return F.struct(F.lit(dashboard).alias("dashboard"), F.lit(dimension).alias("dimension"), member.alias("member"))
+        return F.struct(
+            F.lit(dashboard).alias("dashboard"), F.lit(dimension).alias("dimension"), member.alias("member")
+        )
 
-    places = [place("overview", "company", F.lit("all")), *[place(board, name, F.col(name)) for name, board in splits.items()]]
+    places = [
+        place("overview", "company", F.lit("all")), *[place(board, name, F.col(name)) for name, board in splits.items()]
+    ]
     keys = ["dashboard", "month", "dimension", "member"]
     return (
         rows.select("*", F.inline(F.array(*places)))

@@ -31,7 +31,9 @@ def refresh_all(
         with log.stage("bronze") as stage:
             bronze.load_landing(lake, landing_root, run_time)
             stage.row_count, landed = run_together(
-                lake.spark, bronze.raw_records(lake).count, partial(_sum, lake.read(bronze.LOADED_FILES), "record_count")
+                lake.spark,
+                bronze.raw_records(lake).count,
+                partial(_sum, lake.read(bronze.LOADED_FILES), "record_count"),
             )
             check_count("raw rows", stage.row_count, landed)
         with log.stage("silver") as stage:
@@ -62,9 +64,13 @@ def _refine(lake: Lakehouse, area: Area) -> int:
     else:
         raw = raw.where(F.col("load_id") > int(lake.bookmark(area.silver_table, _MERGED_LOAD) or 0))
         stored = silver.merge_raw(lake, area, bronze.unpack_payloads(raw, area), order)
-    raw_keys = drop_null_keys(raw, ["record_key"]).groupBy(F.col("record_key").alias(area.key)).agg(F.lit(True).alias("raw"))
+    raw_keys = (
+        drop_null_keys(raw, ["record_key"]).groupBy(F.col("record_key").alias(area.key)).agg(F.lit(True).alias("raw"))
+    )
     compared = stored.select(area.key, F.lit(True).alias("kept")).join(raw_keys, area.key, "full")
-    size, loaded, arrived = compared.select(F.count("kept"), F.count("raw"), F.count_if(F.col("raw") & F.col("kept"))).first()
+    size, loaded, arrived = compared.select(
+        F.count("kept"), F.count("raw"), F.count_if(F.col("raw") & F.col("kept"))
+    ).first()
     check_count(f"keys of the new {area.name} rows in silver", arrived, loaded)
     lake.set_bookmark(area.silver_table, _MERGED_LOAD, last_load)
     return size

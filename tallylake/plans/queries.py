@@ -33,7 +33,8 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     The second load gets no further than its merge at first, and is then run again.
     """
     lake = Lakehouse.scratch(spark)
-    transactions, raw, attributes = posted(spark, data_dir), pending(spark, data_dir), materialize(merchants(spark, data_dir))
+    transactions, raw = posted(spark, data_dir), pending(spark, data_dir)
+    attributes = materialize(merchants(spark, data_dir))
     run_together(
         spark,
         lambda: silver.adopt(lake, TRANSACTION, transactions),
@@ -85,5 +86,10 @@ def reporting_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly figures behind the overview, analysis and drill-down dashboards."""
-    revenue = [read_table(spark, data_dir, name) for name in ("subscription_facts", "commission_facts", "fx_rates", "dim_customer")]
-    return dashboards.store_extracts(Lakehouse.scratch(spark), posted(spark, data_dir), merchants(spark, data_dir), *revenue)
+    revenue = [
+        read_table(spark, data_dir, name)
+        for name in ("subscription_facts", "commission_facts", "fx_rates", "dim_customer")
+    ]
+    return dashboards.store_extracts(
+        Lakehouse.scratch(spark), posted(spark, data_dir), merchants(spark, data_dir), *revenue
+    )

@@ -46,7 +46,9 @@ def refresh_model(
     drafts = run_together(
         lake.spark,
         feed,
-        lambda: profitability.TABLE.draft(lake, profitability.with_parents(profitability.profitability_rows(cells), dim_customer)),
+        lambda: profitability.TABLE.draft(
+            lake, profitability.with_parents(profitability.profitability_rows(cells), dim_customer)
+        ),
         lambda: rates.TABLE.draft(lake, rates.rate_rows(cells)),
         lambda: subscriptions.TABLE.draft(lake, subscriptions.subscription_rows(cells)),
         lambda: [lake.draft(CALENDAR, calendar_table(lake.spark))],
@@ -57,7 +59,10 @@ def refresh_model(
 
 def describe_model(lake: Lakehouse) -> DataFrame:
     """Per stored table, its rows, its range of dates, and how many rows the calendar doesn't cover."""
-    dates = [lake.read(table).select(F.lit(job).alias("table_name"), F.col(day).alias("day")) for job, (table, day) in MODEL.items()]
+    dates = [
+        lake.read(table).select(F.lit(job).alias("table_name"), F.col(day).alias("day"))
+        for job, (table, day) in MODEL.items()
+    ]
     days = reduce(DataFrame.union, dates).groupBy("table_name", "day").count()
     covered = days.join(lake.read(CALENDAR), F.col("day") == F.col("calendar_date"), "left")
     found = covered.groupBy("table_name").agg(

@@ -68,16 +68,19 @@ WITH affected AS (
     FROM (SELECT * FROM ({merged(f"NOT {_LAST_WEEK}")}) UNION ALL SELECT * FROM ({SILVER_TRANSACTIONS_MERGE}))
     WHERE transaction_id IN (SELECT id FROM transaction_raw WHERE {_LAST_WEEK})
 )
-SELECT s.* FROM ({daily_totals(SILVER_TRANSACTIONS_MERGE)}) s JOIN affected a ON s.activity_date IS NOT DISTINCT FROM a.activity_date
+SELECT s.* FROM ({daily_totals(SILVER_TRANSACTIONS_MERGE)}) s
+JOIN affected a ON s.activity_date IS NOT DISTINCT FROM a.activity_date
 """
 
 REPORT_FEED_WINDOW_REFRESH = f"""
-SELECT merchant_id, activity_date, strftime(activity_date, '%Y-%m') AS year_month, transaction_count, settlement_total, refreshed
+SELECT merchant_id, activity_date, strftime(activity_date, '%Y-%m') AS year_month, transaction_count, settlement_total,
+       refreshed
 FROM (
     SELECT *, false AS refreshed FROM ({daily_totals("FROM posted_transactions")})
     WHERE activity_date BETWEEN DATE '2024-01-01' AND DATE '2024-11-30'
     UNION ALL
-    SELECT *, true FROM ({daily_totals(SILVER_TRANSACTIONS_MERGE)}) WHERE activity_date BETWEEN DATE '2024-12-01' AND DATE '2025-06-30'
+    SELECT *, true FROM ({daily_totals(SILVER_TRANSACTIONS_MERGE)})
+    WHERE activity_date BETWEEN DATE '2024-12-01' AND DATE '2025-06-30'
 )
 """
 

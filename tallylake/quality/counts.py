@@ -28,7 +28,9 @@ def check_count(what: str, found: int, expected: int) -> None:
 
 def landed_against_loaded(files: DataFrame, runs: DataFrame) -> DataFrame:
     """Per path, the records in the landed file against the count of its latest successful run."""
-    landed = inspect_files(loadable_files(files)).select("path", or_zero("record_count", "bigint").alias("landed_records"))
+    landed = inspect_files(loadable_files(files)).select(
+        "path", or_zero("record_count", "bigint").alias("landed_records")
+    )
     loaded = (
         runs.where(F.col("status") == "succeeded")
         .groupBy("path")
@@ -51,7 +53,9 @@ def landed_against_loaded(files: DataFrame, runs: DataFrame) -> DataFrame:
 def raw_row_fates(raw: DataFrame, posted: DataFrame) -> DataFrame:
     """Per load day and type, what becomes of the raw rows: dropped, superseded, updating or inserted."""
     load = [utc_date("ingestion_ts").alias("ingestion_date"), "load_type"]
-    arrived = raw.groupBy(*load).agg(F.count("*").alias("raw_rows"), F.count_if(F.col("id").isNull()).alias("null_key_rows"))
+    arrived = raw.groupBy(*load).agg(
+        F.count("*").alias("raw_rows"), F.count_if(F.col("id").isNull()).alias("null_key_rows")
+    )
     winners = latest_raw(raw, TRANSACTION).withColumnRenamed("id", "transaction_id")
     merged = (
         with_posted_flag(winners, posted, "known")
@@ -76,7 +80,9 @@ def orphan_merchants(transactions: DataFrame, entities: DataFrame) -> DataFrame:
     )
     known = entities.select("entity_id").distinct()
     orphans = merchants.join(known, F.col("merchant_id") == F.col("entity_id"), "left_anti")
-    spellings = known.groupBy(F.upper(F.trim("entity_id")).alias("spelling")).agg(F.min("entity_id").alias("likely_entity_id"))
+    spellings = known.groupBy(F.upper(F.trim("entity_id")).alias("spelling")).agg(
+        F.min("entity_id").alias("likely_entity_id")
+    )
     spelled = orphans.withColumn("spelling", F.upper(F.trim("merchant_id")))
     return join_hot_keys(spelled, spellings, ["spelling"]).drop("spelling")
 

@@ -61,7 +61,9 @@ def renamed_fields(files: DataFrame, areas: Sequence[Area] = AREAS) -> DataFrame
         return name.replace("_", "")
 
     declared = {f"{area.name}/{spelling(name)}": name for area in areas for name in area.json_types}
-    records = file_records(loadable_files(files, [area.name for area in areas])).withColumn("fields", as_map(F.col("record")))
+    records = file_records(loadable_files(files, [area.name for area in areas])).withColumn(
+        "fields", as_map(F.col("record"))
+    )
 
     def stands_for(name: Column) -> Column:
         return translate(F.concat_ws("/", "source_area", F.regexp_replace(F.lower(name), r"[\W_]", "")), declared)

@@ -47,14 +47,20 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_landed_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each landed file against the count that the loader reported."""
-    return counts.landed_against_loaded(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "load_runs"))
+    return counts.landed_against_loaded(
+        read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "load_runs")
+    )
 
 
 def layer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw transaction on its way to silver, per load day and type."""
-    return counts.raw_row_fates(read_table(spark, data_dir, "transaction_raw"), read_table(spark, data_dir, "posted_transactions"))
+    return counts.raw_row_fates(
+        read_table(spark, data_dir, "transaction_raw"), read_table(spark, data_dir, "posted_transactions")
+    )
 
 
 def orphan_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants without master data, and the money that reports can't attribute."""
-    return counts.orphan_merchants(read_table(spark, data_dir, "posted_transactions"), read_table(spark, data_dir, "entity_raw"))
+    return counts.orphan_merchants(
+        read_table(spark, data_dir, "posted_transactions"), read_table(spark, data_dir, "entity_raw")
+    )

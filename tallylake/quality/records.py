@@ -24,7 +24,9 @@ def raw_key_violations(raw_tables: Mapping[Area, DataFrame]) -> DataFrame:
 
     def violations(area: Area, raw: DataFrame) -> DataFrame:
         versions = raw.groupBy(F.col(area.raw_key).alias("key_value"), *area.fields).count()
-        keys = versions.groupBy("key_value").agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_versions"))
+        keys = versions.groupBy("key_value").agg(
+            F.sum("count").alias("row_count"), F.count("*").alias("distinct_versions")
+        )
         violation = F.when(F.col("key_value").isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key")
         return keys.select(F.lit(area.name).alias("area"), "key_value", violation.alias("violation"), *keys.columns[1:])
 
@@ -41,7 +43,7 @@ def failed_checks(area: Area = TRANSACTION, required: Sequence[str] = REQUIRED_F
     checks = {f"missing_{name}": F.col(name).isNull() for name in required} | {
         f"bad_{name}": F.col(name).isNotNull() & parse(F.col(name)).isNull() for name, parse in parsers.items()
     }
-    return F.array_compact(F.array(*[F.when(checks[name], name) for name in sorted(checks)]))
+    return F.array_remove(F.array(*[F.when(checks[name], name).otherwise("") for name in sorted(checks)]), "")
 
 
 def quarantine(

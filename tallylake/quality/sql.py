@@ -27,7 +27,10 @@ FROM {area.name}_raw GROUP BY {area.raw_key} HAVING {area.raw_key} IS NULL OR co
 )
 
 _FAILED_CHECKS = [
-    *[f"CASE WHEN {name} IS NULL THEN 'missing_{name}' END" for name in ("id", "merchant_id", "activity_date", "settlement_amount")],
+    *[
+        f"CASE WHEN {name} IS NULL THEN 'missing_{name}' END"
+        for name in ("id", "merchant_id", "activity_date", "settlement_amount")
+    ],
     f"CASE WHEN activity_date IS NOT NULL AND {typed_date('activity_date')} IS NULL THEN 'bad_activity_date' END",
     *[f"CASE WHEN {name} IS NOT NULL AND {typed_amount(name)} IS NULL THEN 'bad_{name}' END" for name in AMOUNTS],
 ]
@@ -65,7 +68,8 @@ WITH expected (source_area, field_name, json_kind) AS (VALUES {_EXPECTED_FIELDS}
 records AS ({FILE_RECORDS}),
 findings AS (
     SELECT source_area, modified_at, path, field_name, 'added' AS drift
-    FROM (SELECT *, unnest(json_keys(record)) AS field_name FROM records) ANTI JOIN expected USING (source_area, field_name)
+    FROM (SELECT *, unnest(json_keys(record)) AS field_name FROM records)
+    ANTI JOIN expected USING (source_area, field_name)
     UNION ALL
     SELECT source_area, modified_at, path, field_name,
            CASE WHEN found IS NULL THEN 'missing' WHEN found = 'NULL' THEN NULL
@@ -92,11 +96,13 @@ FROM ({FILE_RECORD_COUNTS}) FULL JOIN loaded USING (path)
 
 LAYER_COUNT_RECONCILIATION = f"""
 SELECT {utc_day("ingestion_ts")} AS ingestion_date, load_type, count(*) AS raw_rows,
-       {", ".join(f"{rows_where(f'fate = {fate!r}')} AS {fate}_rows" for fate in ("null_key", "superseded", "updated", "inserted"))}
+       {rows_where("fate = 'null_key'")} AS null_key_rows, {rows_where("fate = 'superseded'")} AS superseded_rows,
+       {rows_where("fate = 'updated'")} AS updated_rows, {rows_where("fate = 'inserted'")} AS inserted_rows
 FROM (
     SELECT *, CASE WHEN id IS NULL THEN 'null_key'
                    WHEN row_number() OVER (PARTITION BY id ORDER BY {LATEST_FIRST}) > 1 THEN 'superseded'
-                   WHEN id IN (SELECT transaction_id FROM posted_transactions) THEN 'updated' ELSE 'inserted' END AS fate
+                   WHEN id IN (SELECT transaction_id FROM posted_transactions) THEN 'updated' ELSE 'inserted' END
+                       AS fate
     FROM transaction_raw
 ) GROUP BY ALL
 """
@@ -119,13 +125,15 @@ SELECT f.source_area AS area, {first_of_month(utc_day("modified_at"))} AS load_m
        {total(f"CASE WHEN json_kind = 'number' THEN {typed_amount('json_extract_string(record, found_as)')} END")}
            AS amount_missed
 FROM fields f JOIN expected e
-  ON f.source_area = e.source_area AND regexp_replace(lower(found_as), '[^a-z0-9]', '', 'g') = replace(field_name, '_', '')
+  ON f.source_area = e.source_area AND regexp_replace(lower(found_as), '[^a-z0-9]', '', 'g') = replace(field_name, '_',
+  '')
 WHERE NOT list_contains(json_keys(record), field_name) GROUP BY ALL
 """
 
 CALENDAR_COVERAGE = f"""
 WITH days AS (
-    SELECT {days_between("DATE '2021-01-01'", "DATE '2026-12-31'")} AS day UNION SELECT activity_date FROM posted_transactions
+    SELECT {days_between("DATE '2021-01-01'", "DATE '2026-12-31'")} AS day UNION SELECT activity_date
+    FROM posted_transactions
     UNION SELECT revenue_date FROM subscription_facts UNION SELECT payment_date FROM commission_facts
 )
 SELECT day AS calendar_date, coalesce(year(day) BETWEEN 2021 AND 2026, false) AS in_calendar,

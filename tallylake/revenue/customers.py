@@ -17,7 +17,9 @@ def parent_by_key(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.groupBy("business_key").agg(F.min("parent_name").alias("parent_name"))
 
 
-def revenue_by_parent(subscriptions: DataFrame, payments: DataFrame, rates: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def revenue_by_parent(
+    subscriptions: DataFrame, payments: DataFrame, rates: DataFrame, dim_customer: DataFrame
+) -> DataFrame:
     """Subscription revenue and converted commission side by side, per parent company and year."""
     keys = ["business_key", "revenue_year"]
     recurring = subscriptions.groupBy(F.col("erp_id").alias(keys[0]), F.year("revenue_date").alias(keys[1])).agg(

@@ -44,7 +44,9 @@ def selected_value(name: str, default: object = None) -> Column:
     return F.when(is_single_valued(name), F.max(name)).otherwise(F.lit(default))
 
 
-def current_arr(facts: DataFrame, by: Sequence[str] = (), where: Column | None = None, subtotals: bool = False) -> DataFrame:
+def current_arr(
+    facts: DataFrame, by: Sequence[str] = (), where: Column | None = None, subtotals: bool = False
+) -> DataFrame:
     """`arr`: twelve times the group's revenue. Without a month in `by` or `where`, all months add up.
 
     With `subtotals`, every subset of `by` is reported; `grain` has a bit set for each column left out.
@@ -118,7 +120,11 @@ def top_n_value(facts: DataFrame, by: Sequence[str] = (), where: Column | None =
     figures = (
         customers.unionByName(leaders, allowMissingColumns=True)
         .groupBy(*group)
-        .agg(F.count("top_arr").alias("top_customers"), total("top_arr").alias("top_arr"), total("arr").alias("total_arr"))
+        .agg(
+            F.count("top_arr").alias("top_customers"),
+            total("top_arr").alias("top_arr"),
+            total("arr").alias("total_arr"),
+        )
         .withColumn("top_share", share(F.col("top_arr"), F.col("total_arr")))
     )
     if CUSTOMER not in by:

@@ -3,7 +3,8 @@
 from tallylake.functions.sql import days_between, first_of_month, ratio, rows_where, same, total, total_or_zero
 
 _FACTS = """(
-SELECT *, last_day(revenue_date) AS revenue_month, CAST(year(revenue_date) AS INT) AS revenue_year FROM subscription_facts
+SELECT *, last_day(revenue_date) AS revenue_month, CAST(year(revenue_date) AS INT) AS revenue_year
+FROM subscription_facts
 )"""
 _ARR = total("12 * CAST(mrr AS DECIMAL(28,2))")
 _CHURNED = "nullif(count(DISTINCT [customer_name]) FILTER (WHERE mrr > 0 AND churn_flag = 1), 0)"
@@ -96,7 +97,8 @@ named AS (
 ),
 months AS (SELECT {days_between("min(month)", "max(month)", "1 MONTH")} AS month FROM named),
 series AS (
-    SELECT customer_name, month, greatest({total_or_zero("mrr")}, 0) AS mrr, {rows_where("churn_flag = 1")} > 0 AS flagged
+    SELECT customer_name, month, greatest({total_or_zero("mrr")}, 0) AS mrr,
+           {rows_where("churn_flag = 1")} > 0 AS flagged
     FROM (SELECT * FROM (SELECT DISTINCT customer_name FROM named), months) LEFT JOIN named USING (customer_name, month)
     GROUP BY customer_name, month
 )"""
@@ -104,7 +106,8 @@ series AS (
 ARR_BRIDGE = f"""
 WITH {_SERIES},
 steps AS (
-    SELECT month, 12 * mrr AS now, 12 * coalesce(lag(mrr) OVER w, 0) AS was, {rows_where("mrr > 0")} OVER w AS paid_months
+    SELECT month, 12 * mrr AS now, 12 * coalesce(lag(mrr) OVER w, 0) AS was,
+           {rows_where("mrr > 0")} OVER w AS paid_months
     FROM series WINDOW w AS (PARTITION BY customer_name ORDER BY month)
 )
 SELECT last_day(month) AS revenue_month, {total("was")} AS opening_arr,
@@ -127,7 +130,8 @@ FROM series JOIN cohorts USING (customer_name) WHERE month >= cohort GROUP BY co
 
 NET_REVENUE_RETENTION = f"""
 WITH {_SERIES}
-SELECT last_day(now.month) AS revenue_month, count(*) AS base_customers, {rows_where("now.mrr > 0")} AS retained_customers,
+SELECT last_day(now.month) AS revenue_month, count(*) AS base_customers,
+       {rows_where("now.mrr > 0")} AS retained_customers,
        {total("base.mrr")} AS base_mrr, {total("now.mrr")} AS current_mrr,
        {ratio("sum(now.mrr)", "sum(base.mrr)")} AS net_retention,
        {ratio("sum(least(now.mrr, base.mrr))", "sum(base.mrr)")} AS gross_retention
@@ -206,20 +210,23 @@ tops AS (
     SELECT r.business_name, min(ancestor) FILTER (WHERE p.parent_name IS NULL) AS top, count(*) - 1 AS steps
     FROM reach r LEFT JOIN parents p ON p.business_name = r.ancestor GROUP BY r.business_name
 )
-SELECT business_name, parent_name, top AS ultimate_parent, CAST(CASE WHEN top IS NOT NULL THEN steps END AS INT) AS depth,
+SELECT business_name, parent_name, top AS ultimate_parent,
+       CAST(CASE WHEN top IS NOT NULL THEN steps END AS INT) AS depth,
        top IS NULL AS in_loop
 FROM parents JOIN tops USING (business_name)
 """
 
 CUSTOMER_IDENTITY_GROUPS = """
-WITH RECURSIVE accounts AS (SELECT DISTINCT customer_name, erp_id FROM subscription_facts WHERE customer_name IS NOT NULL),
+WITH RECURSIVE accounts AS (SELECT DISTINCT customer_name,
+erp_id FROM subscription_facts WHERE customer_name IS NOT NULL),
 reach AS (
     SELECT customer_name, customer_name AS other FROM accounts
     UNION
     SELECT r.customer_name, b.customer_name
     FROM reach r JOIN accounts a ON a.customer_name = r.other JOIN accounts b ON a.erp_id = b.erp_id
 ),
-billed AS (SELECT customer_name AS other, min(revenue_date) AS since FROM subscription_facts WHERE mrr > 0.5 GROUP BY ALL)
+billed AS (SELECT customer_name AS other,
+min(revenue_date) AS since FROM subscription_facts WHERE mrr > 0.5 GROUP BY ALL)
 SELECT customer_name, min(other) AS group_name, count(DISTINCT other) AS group_size, min(since) AS group_cohort_month
 FROM reach LEFT JOIN billed USING (other) GROUP BY customer_name
 """

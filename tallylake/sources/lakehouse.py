@@ -9,6 +9,7 @@ between two switches is repaired by running the job again. Superseded files are
 Each table is meant to have one writer at a time.
 """
 
+import datetime as dt
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,13 +18,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from tallylake.session import run_together, scratch_folder
 from tallylake.sources import folders
 
 Partition = tuple[str, ...]
 
+_PARTITION_TYPES = {int: LongType(), str: StringType(), dt.date: DateType()}
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -141,9 +144,15 @@ class Lakehouse:
         return drafts
 
     def publish(self, *drafts: Draft) -> None:
-        """Show drafts in their tables, creating the tables if they are missing."""
+        """Show drafts in their tables, creating the tables if they are missing.
+
+        A whole table may come back with other columns or partitioning; single partitions may not.
+        """
         for draft in drafts:
-            self._drop_if_reshaped(draft)
+            if not self._fits(draft.table, draft.schema, draft.partition_by):
+                if draft.supersedes is not None:
+                    raise ValueError(f"The new rows don't have the layout of {draft.table}.")
+                self.spark.sql(f"DROP TABLE {self.name(draft.table)}")
             if draft.partition_by:
                 self.ensure(draft.table, draft.schema, draft.partition_by)
                 self._switch_partitions(draft)
@@ -168,8 +177,10 @@ class Lakehouse:
 
         Naming the partition after the load makes a repeated append harmless.
         """
-        keys = self.spark.range(0).selectExpr(*[f"{_typed(value)} AS {key}" for key, value in partition.items()])
-        schema = StructType([*draft.schema, *keys.schema])
+        keys = [StructField(key, _PARTITION_TYPES[type(value)]) for key, value in partition.items()]
+        schema = StructType([*draft.schema, *keys])
+        if not self._fits(draft.table, schema, list(partition)):
+            raise ValueError(f"The new rows don't have the layout of {draft.table}.")
         self.ensure(draft.table, schema, list(partition))
         self._point(draft.table, list(partition), {tuple(map(str, partition.values())): draft.folder})
 
@@ -180,6 +191,7 @@ class Lakehouse:
     def detach(self, table: str, partition_by: Sequence[str], partitions: Collection[Partition]) -> None:
         """Take partitions out of a table; their files stay where they are."""
         if partitions:
+            self._own_layout(table)
             self._alter(table, "DROP IF EXISTS " + ", ".join(_spec(partition_by, values) for values in partitions))
 
     def bookmark(self, table: str, name: str) -> str | None:
@@ -200,26 +212,27 @@ class Lakehouse:
     def _create(self, table: str, schema: StructType, folder: str, partition_by: Sequence[str] = ()) -> None:
         namespace = table.split(".")[0]
         columns = StructType([StructField(column.name, column.dataType) for column in schema]).toNullable().toDDL()
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        partitioning = f"PARTITIONED BY {_layout(partition_by)}" if partition_by else ""
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.name(namespace)} LOCATION {_quote(f'{self.root}/{namespace}')}"
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_quote(folder)} TBLPROPERTIES ('tallylake.partition_by' = {_quote(','.join(partition_by))})"
+            f"LOCATION {_quote(folder)} TBLPROPERTIES ('tallylake.partition_by' = {_quote(_layout(partition_by))})"
         )
 
-    def _drop_if_reshaped(self, draft: Draft) -> None:
-        """A whole table may come back with other columns or partitioning; single partitions may not."""
-        if not self.exists(draft.table):
-            return
-        stored = dict(self.read(draft.table).dtypes)
-        same_columns = stored == {column.name: column.dataType.simpleString() for column in draft.schema}
-        if same_columns and self.bookmark(draft.table, "partition_by") in (None, ",".join(draft.partition_by)):
-            return
-        if draft.supersedes is not None:
-            raise ValueError(f"The new rows don't have the layout of {draft.table}: {stored}")
-        self.spark.sql(f"DROP TABLE {self.name(draft.table)}")
+    def _own_layout(self, table: str) -> str:
+        """The partitioning of a table made here. Others are refused, since Spark might delete their files."""
+        layout = self.bookmark(table, "partition_by")
+        if layout is None:
+            raise ValueError(f"{self.name(table)} was not created by this library; choose another prefix.")
+        return layout
+
+    def _fits(self, table: str, schema: StructType, partition_by: Sequence[str]) -> bool:
+        if not self.exists(table):
+            return True
+        columns = {column.name: column.dataType.simpleString() for column in schema}
+        return self._own_layout(table) == _layout(partition_by) and columns == dict(self.read(table).dtypes)
 
     def _find_partitions(self, folder: str, partition_by: Sequence[str]) -> dict[Partition, str]:
         paths = [""]
@@ -261,11 +274,8 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _typed(value: object) -> str:
-    """A partition value as a SQL literal of its own type."""
-    if isinstance(value, int):
-        return f"{value}L"
-    return _quote(value) if isinstance(value, str) else f"DATE {_quote(str(value))}"
+def _layout(partition_by: Sequence[str]) -> str:
+    return f"({', '.join(partition_by)})"
 
 
 def _spec(partition_by: Sequence[str], values: Partition) -> str:

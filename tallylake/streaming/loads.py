@@ -42,7 +42,9 @@ def apply_corrections(lake: Lakehouse, raw: DataFrame, checkpoint: str, every: s
     return start(raw, lambda batch, _: lake.publish(_draft_batch(lake, batch)), checkpoint, every)
 
 
-def maintain_daily_summary(lake: Lakehouse, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def maintain_daily_summary(
+    lake: Lakehouse, raw: DataFrame, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Like `apply_corrections`, and keep the daily merchant totals of that table in `LIVE_SUMMARY`.
 
     The months that a batch touches are summed anew, which takes back what a correction replaces.

@@ -64,7 +64,9 @@ def alert_on_silence(
     )
 
     def gaps(batch: DataFrame) -> DataFrame:
-        resumed = batch.withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy("area").orderBy("first_at")))
+        resumed = batch.withColumn(
+            "resumed_at", F.lead("first_at").over(Window.partitionBy("area").orderBy("first_at"))
+        )
         end = F.coalesce("resumed_at", F.lit(run_timestamp(now)))
         return resumed.where(end > plus_seconds("silent_since", limit_s)).select(
             "area", "silent_since", "resumed_at", seconds_between("silent_since", end).alias("silent_s")
@@ -103,14 +105,21 @@ def track_heavy_merchants(lake: Lakehouse, raw: DataFrame, checkpoint: str, ever
     )
 
     def heavy(batch: DataFrame) -> DataFrame:
-        merchants = batch.select("ingestion_month", F.inline("top").alias("merchant_id", "estimated_rows"), "month_rows")
+        merchants = batch.select(
+            "ingestion_month", F.inline("top").alias("merchant_id", "estimated_rows"), "month_rows"
+        )
         return merchants.where(F.col("estimated_rows") >= F.col("month_rows") * 0.0075)
 
     return maintain_table(lake, HEAVY_MERCHANTS, months, checkpoint, every, heavy)
 
 
 def match_pickups(
-    lake: Lakehouse, files: DataFrame, runs: DataFrame, checkpoint: str, every: str | None = None, limit_s: int = 2 * HOUR_S
+    lake: Lakehouse,
+    files: DataFrame,
+    runs: DataFrame,
+    checkpoint: str,
+    every: str | None = None,
+    limit_s: int = 2 * HOUR_S,
 ) -> StreamingQuery:
     """Keep in `PICKUPS` each loadable file with its first successful run within `limit_s`, if any.
 

@@ -19,7 +19,9 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `apply_batch` with each batch and its number: `every` so often, or until all input is done."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -39,6 +41,8 @@ def maintain_table(
     usual = settings.get(name)
     settings.set(name, STATE_PARTITIONS)
     try:
-        return start(aggregates, lambda batch, _: lake.publish(lake.draft(table, finish(batch))), checkpoint, every, "complete")
+        return start(
+            aggregates, lambda batch, _: lake.publish(lake.draft(table, finish(batch))), checkpoint, every, "complete"
+        )
     finally:
         settings.set(name, usual)

@@ -21,43 +21,80 @@ NEVER_NULL = {
     "sheet_cells": {"workbook", "sheet", "row_no", "col_no"},
 }
 
-DATES = ["2024-2-29", "2025-02-29", " 2024-12-31T23:59:59Z ", "2024-06-01 noon", "2024-06", "20240601", "2024-06-01x", ""]
-NUMBERS = ["1.005", "-1.005", " 2e2 ", ".5", "5.", "+7", "1e-3", "9999999999999999.99", "9999999999999999.995", "NaN", "1_0"]
+DATES = [
+    "2024-2-29", "2025-02-29", " 2024-12-31T23:59:59Z ", "2024-06-01 noon", "2024-06", "20240601", "2024-06-01x", ""
+]
+NUMBERS = [
+    "1.005", "-1.005", " 2e2 ", ".5", "5.", "+7", "1e-3", "9999999999999999.99", "9999999999999999.995", "NaN", "1_0"
+]
 
 _NEW = 10**9
 
 
 def _extra_rows():
     record = {"merchant_id": "", "activity_date": "2024-03-01", "settlement_amount": 5}
-    profit = ["Account Name", "BusinessKey", "ODIN_ID", "Month", "Txn Count", "Gross Txn Volume", "Net Commission", "Month"]
+    profit = [
+        "Account Name", "BusinessKey", "ODIN_ID", "Month", "Txn Count", "Gross Txn Volume", "Net Commission", "Month"
+    ]
     return {
         "transaction_raw": [
             *[raw_transaction(_NEW + n, f"date{n}", activity_date=text) for n, text in enumerate(DATES)],
-            *[raw_transaction(_NEW + 20 + n, f"number{n}", **dict.fromkeys(AMOUNTS, text)) for n, text in enumerate(NUMBERS)],
+            *[
+                raw_transaction(_NEW + 20 + n, f"number{n}", **dict.fromkeys(AMOUNTS, text))
+                for n, text in enumerate(NUMBERS)
+            ],
             raw_transaction(_NEW + 41, "tie", "2025-06-24", "corrections", activity_date="2019-01-01"),
             raw_transaction(_NEW + 42, "tie", "2025-06-24", "daily", activity_date="2019-02-01"),
             raw_transaction(_NEW + 43, "tie", "2025-03-01", "backfill", activity_date="2019-03-01"),
             raw_transaction(_NEW + 44, None, "2025-07-09"),
         ],
         "entity_raw": [
-            {"record_id": _NEW + n, "entity_id": key, "load_type": "daily", "source_file": "e", "ingestion_ts": at, **more}
+            {
+                "record_id": _NEW + n,
+                "entity_id": key,
+                "load_type": "daily",
+                "source_file": "e",
+                "ingestion_ts": at,
+                **more,
+            }
             for n, (key, at, more) in enumerate(
-                [("", "2024-01-01", {"division_name": ""}), ("m", "2024-01-01", {}), ("m", "2024-02-01", {}), (" M", "2024-01-01", {})]
+                [
+                    ("", "2024-01-01", {"division_name": ""}),
+                    ("m", "2024-01-01", {}),
+                    ("m", "2024-02-01", {}),
+                    (" M", "2024-01-01", {}),
+                ]
             )
         ],
         "upload_requests": [
             upload(_NEW, "2025-01-01", "same.json", [{"id": 7, **record}, 3, {"id": "7", "merchant_id": True}]),
             upload(_NEW + 1, "2025-01-01", "same.json", {"id": "8", **record}),
             upload(_NEW + 2, "2024-01-01", "same.json", {"id": "9"}),
-            upload(_NEW + 3, "2025-01-01", "other.json", [{"id": "8", "merchant_id": {"a": 1}}, {"id": False}, {"id": 8}]),
+            upload(
+                _NEW + 3, "2025-01-01", "other.json", [{"id": "8", "merchant_id": {"a": 1}}, {"id": False}, {"id": 8}]
+            ),
             upload(_NEW + 4, "2025-01-01", "../up.json", "text"),
-            *[(_NEW + 10 + n, "2025-01-01", WRITER, body) for n, body in enumerate(["{}}", "{},{}", "1,2", "1] x", " {} ", "[]"])],
+            *[
+                (_NEW + 10 + n, "2025-01-01", WRITER, body)
+                for n, body in enumerate(["{}}", "{},{}", "1,2", "1] x", " {} ", "[]"])
+            ],
             (_NEW + 20, "2025-01-01", principal({"typ": "role", "val": "DataIngest.Write"}, "stray"), "{}"),
-            (_NEW + 21, "2025-01-01", principal({"typ": "ROLE", "val": 5}, {"typ": "Role", "val": "é"}, {"typ": "role", "val": "z"}), "{}"),
+            (
+                _NEW + 21,
+                "2025-01-01",
+                principal({"typ": "ROLE", "val": 5}, {"typ": "Role", "val": "é"}, {"typ": "role", "val": "z"}),
+                "{}",
+            ),
         ],
         "landing_files": [
-            landed("daily/transaction/odd.json", [{"id": "a", **record}, None, [1], {"id": 1.5}, {"ID": "b"}, {"id": {}}]),
-            landed("corrections/transaction/odd.json", {"id": "a", **record, "gross_amount": True, "note": None}, "2024-01-01"),
+            landed(
+                "daily/transaction/odd.json", [{"id": "a", **record}, None, [1], {"id": 1.5}, {"ID": "b"}, {"id": {}}]
+            ),
+            landed(
+                "corrections/transaction/odd.json",
+                {"id": "a", **record, "gross_amount": True, "note": None},
+                "2024-01-01",
+            ),
             landed("daily/entity/.json", {"entity_id": "", "merchant_name": 12}, "2025-06-30T23:59:59.999999"),
             landed("daily/entity/blank.json", " \n\t", "2025-05-31T00:00:00.000001"),
             landed("daily/entity/twice.json", json.dumps({"entity_id": "x"}) * 2, "2025-05-31"),
@@ -92,7 +129,13 @@ def _extra_rows():
                 [None] * 8 + ["stray"],
             ),
             *sheet("headless", "Updated Variance by MID", [None], ["x"]),
-            *sheet("wide", "FXTable", ["Month", "Dec 2021", "12/31/2021", "March 2022", "2022"], ["x", "1", "2", "bad", "4"], [None, None, "0.1234565"]),
+            *sheet(
+                "wide",
+                "FXTable",
+                ["Month", "Dec 2021", "12/31/2021", "March 2022", "2022"],
+                ["x", "1", "2", "bad", "4"],
+                [None, None, "0.1234565"],
+            ),
             *sheet("long", "FXTable", ["Month", "Curr"], ["Feb 2024", None], ["TBD", "EUR"], [None, "EUR"]),
             *sheet("clash", "FXTable", ["Curr", "Curr", "Month"], ["A", "B", "2024-01-31"]),
             *sheet("sources", "FXTable", ["RateToUSD", "2024-01-31"], ["1", "2"]),
@@ -106,7 +149,13 @@ def _extra_rows():
                 [None, "B", "1"],
                 [None, "Total", "1"],
             ),
-            *sheet("bare total", "Summary Subscriptions", ["Account", "Product", "May 2024"], ["Total", None, "1"], ["Total"]),
+            *sheet(
+                "bare total",
+                "Summary Subscriptions",
+                ["Account", "Product", "May 2024"],
+                ["Total", None, "1"],
+                ["Total"],
+            ),
         ],
         "dim_customer": [
             ("k", "Self", "Self"),
@@ -116,17 +165,30 @@ def _extra_rows():
             *[(None, f"Chain{n}", f"Chain{n + 1}") for n in range(20)],
         ],
         "subscription_facts": [
-            *[(f"Link{n * 7 % 23:02}", f"E{n + side}", "P", "2024-02-29", 0.5, 2) for n in range(23) for side in (0, 1)],
+            *[
+                (f"Link{n * 7 % 23:02}", f"E{n + side}", "P", "2024-02-29", 0.5, 2)
+                for n in range(23)
+                for side in (0, 1)
+            ],
             *[(f"Tie{n}", None, "Ties", "2023-02-28", 10**6, 1) for n in range(12)],
             ("Tie0", None, "Ties", "2024-02-29", -5, None),
             (None, "only null", None, "2022-01-15", 3, 1),
             ("Silent", "", "", "2020-06-30", None, None),
         ],
-        "commission_facts": [("k", "2024-01-05", None, "ZZZ", "9999999999999999.99"), (None, "2024-02-05", "", "ZZZ", 1)],
-        "fx_rates": [("2024-01-31", "ZZZ", "123456.654321"), ("2024-02-29", "ZZZ", 1), ("2024-02-29", "ZZZ", 2), (None, None, 1)],
+        "commission_facts": [
+            ("k", "2024-01-05", None, "ZZZ", "9999999999999999.99"), (None, "2024-02-05", "", "ZZZ", 1)
+        ],
+        "fx_rates": [
+            ("2024-01-31", "ZZZ", "123456.654321"), ("2024-02-29", "ZZZ", 1), ("2024-02-29", "ZZZ", 2), (None, None, 1)
+        ],
         "posted_transactions": [
             {"transaction_id": "", "merchant_id": "", "activity_date": "2024-12-01", "ingestion_ts": "2026-01-01"},
-            {"transaction_id": "tie", "merchant_id": "m ", "activity_date": "2018-01-01", "ingestion_ts": instant("2026-01-01")},
+            {
+                "transaction_id": "tie",
+                "merchant_id": "m ",
+                "activity_date": "2018-01-01",
+                "ingestion_ts": instant("2026-01-01"),
+            },
         ],
     }
 

@@ -59,7 +59,9 @@ def raw_transaction(record_id, key, ingested="2025-01-01", load_type="daily", **
 
 def landed(path, content, modified_at="2025-01-01", **columns):
     text = content if content is None or isinstance(content, str) else json.dumps(content)
-    return {"path": path, "blob_type": "blockBlob", "modified_at": modified_at, "size_bytes": 1, "content": text, **columns}
+    return {
+        "path": path, "blob_type": "blockBlob", "modified_at": modified_at, "size_bytes": 1, "content": text, **columns
+    }
 
 
 def write_files(root, files):
@@ -98,7 +100,8 @@ def workbook(sheets, strings=(), formats=()):
 
     def links(*targets):
         listed = "".join(f'<Relationship Id="{key}" Type="{kinds}/{kind}" Target="{to}"/>' for key, kind, to in targets)
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        package = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{package}">{listed}</Relationships>'
 
     tabs = "".join(f'<sheet name="{name}" r:id="t{n}"/>' for n, name in enumerate(sheets))
     custom = "".join(f'<numFmt numFmtId="{164 + n}" formatCode="{code}"/>' for n, code in enumerate(formats))

@@ -49,7 +49,10 @@ def assert_ranks_are_close(amounts, count, answers):
 
 
 def test_ticket_percentiles_are_amounts_of_nearly_the_right_rank(spark, data):
-    statement = f"SELECT industry_category, {MONTH}, list_sort(list(gross_amount)) FROM ({with_attributes()}) WHERE gross_amount > 0 GROUP BY ALL"
+    statement = f"""
+        SELECT industry_category, {MONTH}, list_sort(list(gross_amount))
+        FROM ({with_attributes()}) WHERE gross_amount > 0 GROUP BY ALL
+    """
     groups = {(industry, month): amounts for industry, month, amounts in fetch(data, statement)}
     result = rows(payments.approx_ticket_percentiles(spark, data))
     assert len(result) == len(groups)
@@ -59,7 +62,9 @@ def test_ticket_percentiles_are_amounts_of_nearly_the_right_rank(spark, data):
 
 def test_ticket_percentiles_keep_all_digits_in_a_group_larger_than_the_sketch(spark):
     amount = (F.col("id").cast("decimal(18,0)") / 100 + 9 * 10**15).cast("decimal(18,2)").alias("gross_amount")
-    sales = spark.range(200_000).select(amount, F.lit("m").alias("merchant_id"), F.lit(day("2024-01-01")).alias("activity_date"))
+    sales = spark.range(200_000).select(
+        amount, F.lit("m").alias("merchant_id"), F.lit(day("2024-01-01")).alias("activity_date")
+    )
     ((_, _, count, *answers),) = rows(estimates.ticket_percentiles(sales, frame(spark, NO_MERCHANTS, [])))
     assert_ranks_are_close([amount for (amount,) in rows(sales, "gross_amount")], count, answers)
 
@@ -71,11 +76,18 @@ def area_under_curve(scores, outcomes):
 
 def test_churn_model_beats_the_fall_from_peak_on_the_held_out_quarter(spark, large_data):
     statement = """
-        SELECT customer_name, bool_or(month BETWEEN '2025-01-01' AND '2025-03-31' AND flagged),
-               1 - max(mrr) FILTER (WHERE month = '2024-12-31') / max(mrr) FILTER (WHERE month BETWEEN '2024-07-01' AND '2024-12-31') AS fall
-        FROM (SELECT customer_name, last_day(revenue_date) AS month, sum(mrr) AS mrr, count(*) FILTER (WHERE churn_flag = 1) > 0 AS flagged
-              FROM subscription_facts WHERE customer_name IS NOT NULL GROUP BY ALL)
-        GROUP BY customer_name HAVING max(mrr) FILTER (WHERE month = '2024-12-31') > 0 ORDER BY customer_name
+        WITH months AS (
+            SELECT customer_name, last_day(revenue_date) AS month, sum(mrr) AS mrr,
+                   count(*) FILTER (WHERE churn_flag = 1) > 0 AS flagged
+            FROM subscription_facts WHERE customer_name IS NOT NULL GROUP BY ALL
+        ),
+        customers AS (
+            SELECT customer_name, bool_or(month BETWEEN '2025-01-01' AND '2025-03-31' AND flagged) AS churned,
+                   max(mrr) FILTER (WHERE month = '2024-12-31') AS december,
+                   max(mrr) FILTER (WHERE month BETWEEN '2024-07-01' AND '2024-12-31') AS peak
+            FROM months GROUP BY ALL
+        )
+        SELECT customer_name, churned, 1 - december / peak FROM customers WHERE december > 0 ORDER BY customer_name
     """
     names, outcomes, baseline = map(np.array, zip(*fetch(large_data, statement)))
     scored = rows(models.churn_risk_model(spark, large_data), "customer_name", "churn_probability")
@@ -94,21 +106,29 @@ def test_churn_model_never_looks_ahead_and_copes_without_history(spark, odd_data
 
 
 def test_forecast_beats_repeating_the_last_week(spark, large_data):
-    counts = {(name, date): n for name, date, n in fetch(large_data, f"SELECT division_name, activity_date, count(*) FROM ({with_attributes()}) GROUP BY ALL")}
+    statement = f"SELECT division_name, activity_date, count(*) FROM ({with_attributes()}) GROUP BY ALL"
+    counts = {(name, date): count for name, date, count in fetch(large_data, statement)}
     result = rows(models.transaction_volume_forecast(spark, large_data))
     assert len(result) == 28 * len({name for name, _ in counts})
     assert all(actual == counts.get((name, date), 0) for name, date, _, actual in result)
-    repeated = sum(abs(counts.get((name, day("2024-11-24") + dt.timedelta((date.day - 1) % 7)), 0) - actual) for name, date, _, actual in result)
+    repeated = sum(
+        abs(counts.get((name, day("2024-11-24") + dt.timedelta((date.day - 1) % 7)), 0) - actual)
+        for name, date, _, actual in result
+    )
     assert sum(abs(predicted - actual) for _, _, predicted, actual in result) < repeated
 
 
 def test_forecast_uses_only_its_training_days(spark):
     def forecast_from(*dates):
         sales = table(spark, "posted_transactions", [{"activity_date": date} for date in dates])
-        return rows(forecast.volume_forecast(sales, frame(spark, NO_MERCHANTS, []), day("2024-01-01"), day("2024-01-14"), 7), "forecast_count")
+        return rows(
+            forecast.volume_forecast(sales, frame(spark, NO_MERCHANTS, []), day("2024-01-01"), day("2024-01-14"), 7),
+            "forecast_count",
+        )
 
     mondays = ["2024-01-01", "2024-01-08"]
-    assert forecast_from(*mondays) == forecast_from(*mondays, "2023-12-31", "2024-01-15", None) == [(0.0,)] * 6 + [(1.0,)]
+    one_a_week = [(0.0,)] * 6 + [(1.0,)]
+    assert forecast_from(*mondays) == forecast_from(*mondays, "2023-12-31", "2024-01-15", None) == one_a_week
     assert forecast_from("2024-01-15") == []
 
 
@@ -116,16 +136,21 @@ def test_expected_durations_beat_the_median_on_later_runs(spark, large_data):
     earlier = "status = 'succeeded' AND row_count IS NOT NULL AND started_at < TIMESTAMPTZ '2025-03-01 00:00:00+00'"
     ((median,),) = fetch(large_data, f"SELECT median(duration_s) FROM load_runs WHERE {earlier}")
     result = rows(models.load_duration_model(spark, large_data), "duration_s", "expected_s", "is_slow")
-    assert statistics.mean(abs(took - expected) for took, expected, _ in result) < 0.75 * statistics.mean(abs(took - median) for took, _, _ in result)
+    model_error = statistics.mean(abs(took - expected) for took, expected, _ in result)
+    assert model_error < 0.75 * statistics.mean(abs(took - median) for took, _, _ in result)
     assert all(slow == (took > 3 * expected) for took, expected, slow in result)
 
 
 def test_durations_resist_outliers_and_cover_unseen_areas(spark):
-    history = [(n, "old", "p", "2025-01-01", 9999 if n % 10 == 0 else 20 + 2 * size, "succeeded", size) for n, size in enumerate([10, 100, 1000] * 10)]
+    history = [
+        (n, "old", "p", "2025-01-01", 9999 if n % 10 == 0 else 20 + 2 * size, "succeeded", size)
+        for n, size in enumerate([10, 100, 1000] * 10)
+    ]
     later = [(100, "old", "p", "2025-04-01", 400, "succeeded", 50), (101, "new", "p", "2025-04-01", 9, "succeeded", -1)]
     runs = table(spark, "load_runs", history + later)
-    assert rows(durations.expected_durations(runs, instant("2025-03-01")), "expected_s", "is_slow") == [(20.0, False), (120.0, True)]
-    assert set(rows(durations.expected_durations(runs, instant("2020-01-01")), "expected_s", "is_slow")) == {(None, False)}
+    trained, untrained = (durations.expected_durations(runs, instant(date)) for date in ("2025-03-01", "2020-01-01"))
+    assert rows(trained, "expected_s", "is_slow") == [(20.0, False), (120.0, True)]
+    assert set(rows(untrained, "expected_s", "is_slow")) == {(None, False)}
 
 
 def least_spread(points, starts=40):
@@ -136,13 +161,17 @@ def least_spread(points, starts=40):
         for _ in range(40):
             distances = ((points[:, None] - centres) ** 2).sum(axis=2)
             nearest = distances.argmin(axis=1)
-            centres = np.array([points[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(5)])
+            centres = np.array(
+                [points[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(5)]
+            )
         spreads.append(distances.min(axis=1).sum())
     return min(spreads)
 
 
 def test_segments_are_nearly_as_tight_as_possible(spark, large_data):
-    result = np.array(rows(models.merchant_segments(spark, large_data), "transaction_count", "avg_ticket", "refund_share", "segment"))
+    result = np.array(
+        rows(models.merchant_segments(spark, large_data), "transaction_count", "avg_ticket", "refund_share", "segment")
+    )
     points = np.column_stack([np.log(result[:, 0]), np.log1p(result[:, 1]), result[:, 2]])
     points, segment = (points - points.mean(axis=0)) / points.std(axis=0), result[:, 3].astype(int)
     assert set(segment) == set(range(5))

@@ -16,9 +16,13 @@ from tests.support import day, input_rows, landed, money, rows, sheet, table, wo
 
 
 def test_rejected_profitability_rows_are_set_aside_once(spark, lake):
-    cells = sheet("book", profitability.SHEET, ["ODIN_ID", "Txn Count", "Month"], ["k", "2.5", None], ["k", "n/a", "TBD"])
+    cells = sheet(
+        "book", profitability.SHEET, ["ODIN_ID", "Txn Count", "Month"], ["k", "2.5", None], ["k", "n/a", "TBD"]
+    )
     customers = table(spark, "dim_customer", [("k", "K", "First"), ("k", "K", "Second")])
-    with_parents = profitability.with_parents(profitability.profitability_rows(table(spark, "sheet_cells", cells)), customers)
+    with_parents = profitability.with_parents(
+        profitability.profitability_rows(table(spark, "sheet_cells", cells)), customers
+    )
     stored = profitability.TABLE.store(lake, with_parents)
     assert rows(stored, "parent_name", "txn_count", "interchange") == [("First", 2, 0), ("Second", 2, 0)]
     assert rows(lake.read(profitability.TABLE.quarantine), "row_no", "cells.net_txn_count", "reason") == [
@@ -29,7 +33,14 @@ def test_rejected_profitability_rows_are_set_aside_once(spark, lake):
 def test_wide_and_long_rate_sheets_give_the_same_rates(spark, lake):
     cells = [
         *sheet("wide", rates.SHEET, ["Curr", "Nov 2021", "Jan 2024", "2024"], ["EUR", "1", "1.1", "9"]),
-        *sheet("long", rates.SHEET, ["Month", "Currency", "CCRate(USD)"], ["1/1/2024", "EUR", "1.1"], ["TBD"], ["May 2024", "X", "-"]),
+        *sheet(
+            "long",
+            rates.SHEET,
+            ["Month", "Currency", "CCRate(USD)"],
+            ["1/1/2024", "EUR", "1.1"],
+            ["TBD"],
+            ["May 2024", "X", "-"],
+        ),
         *sheet("clash", rates.SHEET, ["Month", "Curr", "Currency"], ["1/1/2024"]),
         *sheet("undated", rates.SHEET, ["Period"], ["1/1/2024"]),
     ]
@@ -63,12 +74,15 @@ def inline(text):
 
 
 def test_every_kind_of_cell_is_read(spark, lake):
-    cells = """<row r="2"><c r="AA2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="b"><v>0</v></c><c t="e"><v>#REF!</v></c></row>
+    cells = """<row r="2"><c r="AA2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="b"><v>0</v></c>
+        <c t="e"><v>#REF!</v></c></row>
         <row><c><f>1+1</f><v>2.50</v></c><c s="1"/><c t="str"><f>A1</f><v>a_x000A_b</v></c>
         <c t="inlineStr"><is><t/></is></c></row>"""
     strings = ["<t> a &amp; b </t>", "<r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh>"]
     book = workbook({"One &amp; two": cells, "Empty": ""}, strings)
-    files = [landed("good.xlsx", None, workbook=book), landed("cut.xlsx", None, workbook=book[:200]), landed("a.json", "{}")]
+    files = [
+        landed("good.xlsx", None, workbook=book), landed("cut.xlsx", None, workbook=book[:200]), landed("a.json", "{}")
+    ]
     stored = workbooks.load_cells(lake, table(spark, "landing_files", files))
     assert rows(stored, "sheet", "row_no", "col_no", "cell_type", "value") == [
         ("One & two", 2, 27, "text", " a & b "),
@@ -83,8 +97,15 @@ def test_every_kind_of_cell_is_read(spark, lake):
 def test_only_date_formats_make_a_number_a_month(spark, lake):
     months = '<c s="1"><v>45322</v></c><c s="2"><v>45323</v></c><c s="3"><v>45383</v></c><c><v>2024</v></c>'
     revenue = '<c><v>1.005E+1</v></c><c s="1"><v>-2.5e-1</v></c><c><v>7</v></c><c><v>7</v></c>'
-    grid = [inline("Account") + inline("Product") + months, inline("A") + inline("P") + revenue, inline("B") + inline("P") + inline("5")]
-    book = workbook({subscriptions.SHEET: "".join(f"<row>{row}</row>" for row in grid)}, formats=["mmm\\-yy", "[Red]0 &quot;days&quot;"])
+    grid = [
+        inline("Account") + inline("Product") + months,
+        inline("A") + inline("P") + revenue,
+        inline("B") + inline("P") + inline("5"),
+    ]
+    book = workbook(
+        {subscriptions.SHEET: "".join(f"<row>{row}</row>" for row in grid)},
+        formats=["mmm\\-yy", "[Red]0 &quot;days&quot;"],
+    )
     cells = workbooks.load_cells(lake, table(spark, "landing_files", [landed("book.xlsx", None, workbook=book)]))
     assert rows(workbooks.arr_by_product(workbooks.load_subscriptions(lake, cells))) == [
         (day("2024-01-31"), "P", money("120.60"), 1), (day("2024-02-29"), "P", money("-3.00"), 1)
@@ -113,11 +134,16 @@ def sample_cells(spark, small_data):
         strings = re.findall(r"<t[^>]*>(.*?)</t>", part["sharedStrings.xml"], re.S)
         targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', part["_rels/workbook.xml.rels"]))
         for name, link in re.findall(r'<sheet name="([^"]+)"[^>]*r:id="(\w+)"', part["workbook.xml"]):
-            for letters, row_no, marks, inner in re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', part[targets[link]], re.S):
+            for letters, row_no, marks, inner in re.findall(
+                r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', part[targets[link]], re.S
+            ):
                 col_no = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
                 value = re.sub(r"<[^>]+>", "", inner)
                 kind = "boolean" if 't="b"' in marks else "text" if "t=" in marks else "number"
-                value = strings[int(value)] if 't="s"' in marks else str(value == "1").lower() if kind == "boolean" else value
+                if 't="s"' in marks:
+                    value = strings[int(value)]
+                elif kind == "boolean":
+                    value = "true" if value == "1" else "false"
                 found[file["path"], name, int(row_no), col_no] = (kind, unescape(value), 's="1"' in marks)
     return found
 
@@ -156,12 +182,14 @@ def test_sample_workbooks_add_up_to_their_arr(spark, small_data, sample_cells):
     groups = defaultdict(list)
     for row in sample_rows(sample_cells, subscriptions.SHEET).values():
         named = {header[1]: cell[1] for header, cell in row}
+        is_detail = named.get("Account", "Total") != "Total" and "Product" in named
         for header, (kind, value, _) in row:
-            if named.get("Account", "Total") != "Total" and "Product" in named and cell_date(header) and kind == "number":
+            if is_detail and cell_date(header) and kind == "number":
                 groups[cell_date(header).replace(day=1), named["Product"]].append((named["Account"], cents(value)))
     expected = {key: (12 * sum(mrr for _, mrr in cells), len(dict(cells))) for key, cells in groups.items()}
     result = rows(queries.workbooks_to_arr(spark, small_data))
-    assert expected and {(month.replace(day=1), product): tuple(figures) for month, product, *figures in result} == expected
+    found = {(month.replace(day=1), product): (arr, customers) for month, product, arr, customers in result}
+    assert expected and found == expected
 
 
 def test_sample_workbooks_give_their_profitability_rows(spark, small_data, sample_cells):

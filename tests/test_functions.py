@@ -35,13 +35,19 @@ def test_amounts_round_half_away_from_zero(spark, values):
 
 
 def test_exported_dates_must_be_real_days(spark):
-    readable = dict.fromkeys(["2025-1-5", " 2025-01-05 ", "2025-01-05T23:59:59Z", "2025-01-05 09:00"], day("2025-01-05"))
-    expected = readable | dict.fromkeys(["2025-02-30", "1/5/2025", "2025", "2025-01", "0000-01-01", "12025-01-05", "", None])
+    readable = dict.fromkeys(
+        ["2025-1-5", " 2025-01-05 ", "2025-01-05T23:59:59Z", "2025-01-05 09:00"], day("2025-01-05")
+    )
+    expected = readable | dict.fromkeys(
+        ["2025-02-30", "1/5/2025", "2025", "2025-01", "0000-01-01", "12025-01-05", "", None]
+    )
     assert evaluate(spark, dates.parse_date, expected) == expected
 
 
 def test_sheet_dates_must_fill_the_whole_cell(spark):
-    readable = {"2024-01-31": "2024-01-31", "1/31/2024": "2024-01-31", "May 2024": "2024-05-01", "March 2024": "2024-03-01"}
+    readable = {
+        "2024-01-31": "2024-01-31", "1/31/2024": "2024-01-31", "May 2024": "2024-05-01", "March 2024": "2024-03-01"
+    }
     unreadable = ["2024", "2024-1-31", "31/1/2024", "Jan 2024 ", "Janu 2024", "2024-01-31 x", "TBD"]
     expected = {key: day(value) for key, value in readable.items()} | dict.fromkeys(unreadable)
     assert evaluate(spark, dates.parse_sheet_date, expected) == expected
@@ -61,14 +67,18 @@ def test_days_and_seconds_are_utc_and_rounded_down(spark):
 
 def test_ratio_is_zero_without_a_positive_denominator(spark):
     pairs = [(1, 4), (None, 4), (1, 0), (1, -4), (1, None), (None, None)]
-    ratios = frame(spark, "n int, top decimal(18,2), bottom decimal(18,2)", [(n, *pair) for n, pair in enumerate(pairs)])
+    ratios = frame(
+        spark, "n int, top decimal(18,2), bottom decimal(18,2)", [(n, *pair) for n, pair in enumerate(pairs)]
+    )
     result = ratios.select("n", amounts.guarded_ratio(F.col("top"), F.col("bottom")))
     assert [ratio for _, ratio in rows(result)] == [0.25, None, 0, 0, 0, 0]
 
 
 def test_labels_treat_missing_parts_differently(spark):
     parts = frame(spark, "name string, id string", [(None, "m9")])
-    labels = parts.select(text.merchant_display("name", "id"), text.product_id("A", F.col("name")), text.customer_key("name", "id"))
+    labels = parts.select(
+        text.merchant_display("name", "id"), text.product_id("A", F.col("name")), text.customer_key("name", "id")
+    )
     assert rows(labels) == [(" (m9)", None, "m9")]
 
 
@@ -88,7 +98,9 @@ def parsed(spark, texts):
 
 def test_a_document_is_wholly_one_json_value(spark):
     valid = {" {} ": "{}", "null": "null", '{"a":1,"a":2}': '{"a":2}', "[90000000000080.01]": "[90000000000080.01]"}
-    expected = valid | dict.fromkeys(["{}{}", "{}\n{}", "{},{}", "{}]", "1,2", "1,2] x", "[1,]", "{'a':1}", "NaN", "", None])
+    expected = valid | dict.fromkeys(
+        ["{}{}", "{}\n{}", "{},{}", "{}]", "1,2", "1,2] x", "[1,]", "{'a':1}", "NaN", "", None]
+    )
     assert parsed(spark, expected) == expected
 
 
@@ -102,7 +114,9 @@ def test_validity_agrees_with_the_standard_library(spark, texts):
             return False
         return True
 
-    assert {key: value is not None for key, value in parsed(spark, texts).items()} == {key: is_valid(key) for key in texts}
+    assert {key: value is not None for key, value in parsed(spark, texts).items()} == {
+        key: is_valid(key) for key in texts
+    }
 
 
 @pytest.mark.parametrize(

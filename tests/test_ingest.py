@@ -8,7 +8,20 @@ from tallylake.areas import ENTITY, TRANSACTION
 from tallylake.ingest import bronze, queries, uploads
 from tallylake.ingest.explore import explore_area
 from tallylake.sources.landing import read_json_exports, read_landing
-from tests.support import WRITER, Stop, by_key, input_rows, instant, landed, principal, rows, stopped_before, table, upload, write_files
+from tests.support import (
+    WRITER,
+    Stop,
+    by_key,
+    input_rows,
+    instant,
+    landed,
+    principal,
+    rows,
+    stopped_before,
+    table,
+    upload,
+    write_files,
+)
 
 
 def test_the_first_rule_that_applies_decides_the_status(spark):
@@ -118,6 +131,9 @@ def test_exploring_unites_folders_whose_fields_differ(spark, tmp_path):
         },
     )
     explored = explore_area(spark, root, ENTITY)
-    assert explored.columns == ["load_type", "entity_id", "merchant_name", "division_name", "industry_category", "since"]
+    assert explored.columns == [
+        "load_type", "entity_id", "merchant_name", "division_name", "industry_category", "since"
+    ]
     assert rows(explored) == [("daily", "M2", None, "East", None, None), ("initial", "1", None, "West", None, 2020)]
-    assert rows(read_json_exports(spark, [f"{root}/lines.json", f"{root}/none/*"], "n int", json_lines=True)) == [(1,), (2,)]
+    lines = read_json_exports(spark, [f"{root}/lines.json", f"{root}/none/*"], "n int", json_lines=True)
+    assert rows(lines) == [(1,), (2,)]

@@ -56,6 +56,14 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, lake):
         lake.replace(TABLE, frame(spark, ITEMS, [("a", 1, "x")]), ["part"], [("y",)])
 
 
+def test_a_table_made_elsewhere_is_left_alone(spark, lake):
+    spark.sql(f"CREATE SCHEMA {lake.name('test')}")
+    spark.range(1).write.saveAsTable(lake.name(TABLE))
+    with pytest.raises(ValueError, match="not created by this library"):
+        lake.replace(TABLE, frame(spark, ITEMS, []))
+    assert rows(lake.read(TABLE)) == [(0,)]
+
+
 def test_repeating_an_append_does_not_double_it(spark, lake):
     for load_id in (1, 2, 2):
         lake.append(TABLE, frame(spark, "value int", [(load_id,)]), load_id=load_id)
@@ -65,7 +73,9 @@ def test_repeating_an_append_does_not_double_it(spark, lake):
 
 def fragmented(spark, lake):
     items = spark.range(0, 600, numPartitions=6).select(
-        F.lit("copy").alias("key"), F.nullif(F.col("id") % 2, F.lit(0)).alias("value"), (F.col("id") < 500).cast("int").alias("part")
+        F.lit("copy").alias("key"),
+        F.nullif(F.col("id") % 2, F.lit(0)).alias("value"),
+        (F.col("id") < 500).cast("int").alias("part"),
     )
     lake.publish(lake.draft(TABLE, items, ["part"], rebalance=False))
     return rows(lake.read(TABLE))
@@ -81,7 +91,9 @@ def test_compaction_keeps_every_row_and_splits_by_size(spark, lake):
 
 def test_compaction_that_would_lose_rows_changes_nothing(spark, lake, monkeypatch):
     before, draft = fragmented(spark, lake), lake.draft
-    monkeypatch.setattr(lake, "draft", lambda name, items, *more, **options: draft(name, items.dropna(), *more, **options))
+    monkeypatch.setattr(
+        lake, "draft", lambda name, items, *more, **options: draft(name, items.dropna(), *more, **options)
+    )
     with pytest.raises(compaction.CompactionMismatch):
         compaction.compact(lake, TABLE, ["part"])
     assert rows(lake.read(TABLE)) == before

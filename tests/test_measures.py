@@ -77,15 +77,25 @@ def test_a_null_is_a_value_when_selecting(spark):
 )
 def test_commission_needs_exactly_one_month_end_rate(spark, quoted, expected):
     paid = [("2024-01-15", "EUR", 100), ("2024-02-15", "EUR", 100), ("2024-01-15", "USD", 50)]
-    payments = table(spark, "commission_facts", [("k", date, "Card", currency, amount) for date, currency, amount in paid])
+    payments = table(
+        spark, "commission_facts", [("k", date, "Card", currency, amount) for date, currency, amount in paid]
+    )
     assert rows(commission.converted(payments, table(spark, "fx_rates", quoted))) == [expected]
 
 
 def test_monthly_ratios_come_from_totals_not_from_daily_ratios(spark):
-    names = ("transaction_id", "activity_date", "gross_amount", "settlement_amount", "interchange_amount", "processor_fee")
-    sales = [("t1", "2024-01-01", 100, 80, 2, 2), ("t2", "2024-01-02", 150, 60, 3, None), ("t2", "2024-01-02", 150, 60, 3, None)]
+    names = (
+        "transaction_id", "activity_date", "gross_amount", "settlement_amount", "interchange_amount", "processor_fee"
+    )
+    sales = [
+        ("t1", "2024-01-01", 100, 80, 2, 2),
+        ("t2", "2024-01-02", 150, 60, 3, None),
+        ("t2", "2024-01-02", 150, 60, 3, None),
+    ]
     fact = table(spark, "posted_transactions", [dict(zip(names, sale)) for sale in sales])
-    merchants = frame(spark, "merchant_id string, merchant_name string, division_name string, industry_category string", [])
+    merchants = frame(
+        spark, "merchant_id string, merchant_name string, division_name string, industry_category string", []
+    )
     daily = warehouse.summary_daily(fact, merchants, unique_ids=False)
     assert rows(daily, "transaction_count", *warehouse.RATIOS) == [(1, 0.4, 0.05, None), (1, 0.8, 0.025, 0.95)]
     assert rows(warehouse.summary_monthly(daily), "transaction_count", *warehouse.RATIOS) == [(2, 0.5, 0.04, 0.95)]

@@ -15,7 +15,10 @@ VERSIONED = "key string, version int, value string"
 
 
 @hypothesis_settings(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from(["a", "A", "", "b"]), st.sampled_from([None, "x", "y"])), max_size=12), st.randoms())
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "A", "", "b"]), st.sampled_from([None, "x", "y"])), max_size=12),
+    st.randoms(),
+)
 def test_versioned_upserts_in_any_order_equal_one_rebuild(spark, records, chance):
     numbered = [(key, version, value) for version, (key, value) in enumerate(records)]
     expected = sorted({row[0]: row for row in numbered}.values())
@@ -42,18 +45,24 @@ def test_null_and_repeated_keys_are_violations(spark):
 
 def test_joins_differ_on_null_keys_and_repeated_matches(spark):
     facts = frame(spark, "key string", [("one",), ("two",), ("none",), (None,)])
-    lookup = frame(spark, "key string, value int", [("one", 1), ("one", 1), ("one", None), ("two", 1), ("two", 2), (None, 3)])
+    lookup = frame(
+        spark, "key string, value int", [("one", 1), ("one", 1), ("one", None), ("two", 1), ("two", 2), (None, 3)]
+    )
     assert rows(joins.join_expand(facts, lookup.distinct(), "key", ["value"])) == [
         ("none", None), ("one", 1), ("one", None), ("two", 1), ("two", 2), (None, 3)
     ]
     looked_up = joins.lookup_value(facts, lookup, ["key"], "value")
-    assert by_key(looked_up, "key", "value", "match_count") == {"one": (1, 1), "two": (None, 2), "none": (None, 0), None: (None, 0)}
+    assert by_key(looked_up, "key", "value", "match_count") == {
+        "one": (1, 1), "two": (None, 2), "none": (None, 0), None: (None, 0)
+    }
     with pytest.raises(PySparkException, match="Conflicting value for two"):
         joins.lookup_value(facts, lookup, ["key"], "value", strict=True).collect()
 
 
 def test_drifted_union_keeps_every_column_and_value(spark):
-    union = joins.union_drifted(frame(spark, "id bigint, old int", [(1, 2)]), frame(spark, "new int, id string", [(3, "T1")]))
+    union = joins.union_drifted(
+        frame(spark, "id bigint, old int", [(1, 2)]), frame(spark, "new int, id string", [(3, "T1")])
+    )
     assert rows(union, "id", "old", "new") == [("1", 2, None), ("T1", None, 3)]
 
 
@@ -61,7 +70,9 @@ def test_drifted_union_keeps_every_column_and_value(spark):
 def test_top_n_keeps_ties_whether_or_not_it_salts(spark, limit_threshold):
     scores = frame(spark, "name string, score int", list(zip("abcdef", [9, 7, 7, 7, 1, None])))
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": limit_threshold}):
-        assert by_key(ranking.top_n_with_ties(scores, [], "score", 2), "name", "rank") == {"a": 1, "b": 2, "c": 2, "d": 2}
+        assert by_key(ranking.top_n_with_ties(scores, [], "score", 2), "name", "rank") == {
+            "a": 1, "b": 2, "c": 2, "d": 2
+        }
         assert ranking.top_n_with_ties(scores, [], "score", 0).isEmpty()
 
 
@@ -130,7 +141,8 @@ def test_columns_are_renamed_reordered_and_conformed(spark):
         with pytest.raises(ValueError):
             shaping.rename_columns(table, names)
     conformed = shaping.conform_column(table, "rate", ["c", "CCRate(USD)"], F.lit(None))
-    assert rows(shaping.conform_column(conformed, "currency", ["Curr"], F.lit("USD")), "rate", "currency") == [("2", "USD")]
+    conformed = shaping.conform_column(conformed, "currency", ["Curr"], F.lit("USD"))
+    assert rows(conformed, "rate", "currency") == [("2", "USD")]
     assert rows(shaping.conform_column(table, "a", ["d"], F.lit(None), strict=False), "a") == [("1",)]
     with pytest.raises(PySparkException, match="several"):
         shaping.conform_column(table, "a", ["d"], F.lit(None)).collect()

@@ -22,13 +22,14 @@ QUERIES = ready_made_queries()
 # The queries that only declare a plan; the others store tables and return a scan of one.
 DECLARED = """
     request_roles upload_request_status drifted_json_normalize settlement_kpis daily_kpi_trend merchant_monthly_growth
-    top_merchants_by_division silver_month_start_snapshots transaction_lineage correction_restatement merge_change_counts
-    approx_ticket_percentiles profitability_by_parent profitability_variance subscription_sheet_totals_check current_arr
-    churned_customers cohort_acquisition_month last_arr last_revenue_month top_n_arr_value top_customers_by_arr
-    yoy_arr_growth subscription_measure_matrix arr_bridge cohort_retention net_revenue_retention derive_churn_events
-    commission_converted fx_rate_gaps customer_revenue_overview key_violations schema_drift_report reconcile_landed_loaded
-    layer_count_reconciliation orphan_merchants missing_loads load_metrics failed_load_recovery ingestion_volume_anomalies
-    late_arrival_profile retention_storage_outlook retention_unloaded_at_risk load_duration_model
+    top_merchants_by_division silver_month_start_snapshots transaction_lineage correction_restatement
+    merge_change_counts approx_ticket_percentiles profitability_by_parent profitability_variance
+    subscription_sheet_totals_check current_arr churned_customers cohort_acquisition_month last_arr last_revenue_month
+    top_n_arr_value top_customers_by_arr yoy_arr_growth subscription_measure_matrix arr_bridge cohort_retention
+    net_revenue_retention derive_churn_events commission_converted fx_rate_gaps customer_revenue_overview
+    key_violations schema_drift_report reconcile_landed_loaded layer_count_reconciliation orphan_merchants
+    missing_loads load_metrics failed_load_recovery ingestion_volume_anomalies late_arrival_profile
+    retention_storage_outlook retention_unloaded_at_risk load_duration_model
 """.split()
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -94,18 +95,34 @@ def numbered(spark):
 
 
 def payments_of_a_hot_currency(spark, numbered):
-    payments = numbered.selectExpr("key AS currency", "DATE '2024-01-01' AS payment_date", "CAST(id AS decimal(18,2)) AS gross_commission")
-    return commission.converted(payments, frame(spark, "rate_month date, currency string, rate_to_usd decimal(18,6)", [("2024-01-31", "hot", 1)]))
+    payments = numbered.selectExpr(
+        "key AS currency", "DATE '2024-01-01' AS payment_date", "CAST(id AS decimal(18,2)) AS gross_commission"
+    )
+    return commission.converted(
+        payments,
+        frame(spark, "rate_month date, currency string, rate_to_usd decimal(18,6)", [("2024-01-31", "hot", 1)]),
+    )
 
 
 def sales_of_a_hot_merchant(spark, numbered):
-    sales = numbered.selectExpr("key AS merchant_id", "DATE '2024-01-01' AS activity_date", "CAST(id AS decimal(18,2)) AS gross_amount")
-    return estimates.ticket_percentiles(sales, numbered.groupBy(F.col("key").alias("merchant_id")).agg(F.max("id").alias("industry_category")))
+    sales = numbered.selectExpr(
+        "key AS merchant_id", "DATE '2024-01-01' AS activity_date", "CAST(id AS decimal(18,2)) AS gross_amount"
+    )
+    return estimates.ticket_percentiles(
+        sales, numbered.groupBy(F.col("key").alias("merchant_id")).agg(F.max("id").alias("industry_category"))
+    )
 
 
 def runs_of_a_hot_path(spark, numbered):
     status = F.when(F.col("id") < 10, "failed").otherwise("succeeded").alias("status")
-    return monitoring.failure_recovery(numbered.select(F.col("id").alias("run_id"), F.col("key").alias("path"), status, F.lit(instant("2025-01-01")).alias("started_at")))
+    return monitoring.failure_recovery(
+        numbered.select(
+            F.col("id").alias("run_id"),
+            F.col("key").alias("path"),
+            status,
+            F.lit(instant("2025-01-01")).alias("started_at"),
+        )
+    )
 
 
 def cells_of(numbered, name):

@@ -34,7 +34,11 @@ from tests.support import (
 
 
 def merchants_named(spark, name):
-    return frame(spark, "merchant_id string, merchant_name string, division_name string, industry_category string", [("m", name, None, None)])
+    return frame(
+        spark,
+        "merchant_id string, merchant_name string, division_name string, industry_category string",
+        [("m", name, None, None)],
+    )
 
 
 def sale(key, date, amount):
@@ -49,7 +53,11 @@ def test_full_refresh_resumes_after_a_stop_at_any_stage(spark, lake, tmp_path):
         "daily/entity/a.json": '{"entity_id": "m", "merchant_name": "Shop"}',
     }
     root, now = write_files(tmp_path, files), instant("2025-01-01")
-    for step, name in [("set_bookmark", TRANSACTION.silver_table), ("publish", gold.DIM_MERCHANT), ("publish", warehouse.SUMMARY_MONTHLY)]:
+    for step, name in [
+        ("set_bookmark", TRANSACTION.silver_table),
+        ("publish", gold.DIM_MERCHANT),
+        ("publish", warehouse.SUMMARY_MONTHLY),
+    ]:
         with stopped_before(step, name), pytest.raises(Stop):
             full_refresh.refresh_all(lake, root, now)
     write_files(tmp_path, {"daily/transaction/b.json": json.dumps(sale("t2", "2024-02-01", 2))})
@@ -60,7 +68,9 @@ def test_full_refresh_resumes_after_a_stop_at_any_stage(spark, lake, tmp_path):
     assert lake.partitions(warehouse.SUMMARY_MONTHLY) == [("2024-02",)]
     assert rows(silver.read(lake, MERCHANT_FEE), "fee_id", "fee_amount") == [("1", 2.5)]
     log = lake.read(RUN_LOG)
-    assert rows(log.where("status = 'failed'"), "run_id", "stage") == [(1, "silver"), (2, "gold"), (3, "monthly_summary")]
+    assert rows(log.where("status = 'failed'"), "run_id", "stage") == [
+        (1, "silver"), (2, "gold"), (3, "monthly_summary")
+    ]
     assert by_key(log.where("run_id = 4"), "stage", "row_count") == {
         "bronze": 6, "silver": 4, "gold": 2, "daily_summary": 1, "monthly_summary": 1, "report_feed": 1
     }
@@ -73,7 +83,9 @@ def test_daily_load_resumes_and_refreshes_only_affected_months(spark, lake):
         [
             raw_transaction(1, "moves", "2025-01-01", activity_date="2024-01-05", settlement_amount="1"),
             raw_transaction(2, "stays", "2025-01-01", activity_date="2024-03-05", settlement_amount="2"),
-            raw_transaction(3, "moves", "2025-01-02", "corrections", activity_date="2024-02-05", settlement_amount="n/a"),
+            raw_transaction(
+                3, "moves", "2025-01-02", "corrections", activity_date="2024-02-05", settlement_amount="n/a"
+            ),
         ],
     )
     shop = merchants_named(spark, "Shop")
@@ -99,7 +111,8 @@ def test_refreshed_days_equal_a_rebuild_and_spare_other_months(spark, lake):
     with stopped_before("publish", TRANSACTION.silver_table), pytest.raises(Stop):
         partial_refresh.merge_and_refresh_days(lake, table(spark, "transaction_raw", moved))
     for expected_days in ({day("2024-01-05"), None, day("2024-02-02")}, {day("2024-02-02")}):
-        assert set(partial_refresh.merge_and_refresh_days(lake, table(spark, "transaction_raw", moved))) == expected_days
+        days = partial_refresh.merge_and_refresh_days(lake, table(spark, "transaction_raw", moved))
+        assert set(days) == expected_days
         stored = lake.read(partial_refresh.DAILY_TOTALS)
         assert rows(stored.drop("year_month")) == rows(gold.settlement_summary(silver.read(lake, TRANSACTION)))
     assert sorted(lake.partitions(partial_refresh.DAILY_TOTALS)) == [("2024-02",), ("2024-03",)]
@@ -108,11 +121,17 @@ def test_refreshed_days_equal_a_rebuild_and_spare_other_months(spark, lake):
 
 def test_a_window_refresh_keeps_the_days_before_it(spark, lake):
     def sales(amount, *dates):
-        return table(spark, "posted_transactions", [{"activity_date": date, "settlement_amount": amount} for date in dates])
+        return table(
+            spark, "posted_transactions", [{"activity_date": date, "settlement_amount": amount} for date in dates]
+        )
 
-    partial_refresh.refresh_feed_window(lake, sales(1, "2024-01-10", "2024-01-20", "2024-02-01"), day("2024-01-01"), day("2024-03-01"))
+    partial_refresh.refresh_feed_window(
+        lake, sales(1, "2024-01-10", "2024-01-20", "2024-02-01"), day("2024-01-01"), day("2024-03-01")
+    )
     for _ in range(2):
-        feed = partial_refresh.refresh_feed_window(lake, sales(2, "2024-01-10", "2024-01-20"), day("2024-01-15"), day("2024-03-01"))
+        feed = partial_refresh.refresh_feed_window(
+            lake, sales(2, "2024-01-10", "2024-01-20"), day("2024-01-15"), day("2024-03-01")
+        )
         assert rows(feed, "activity_date", "settlement_total") == [(day("2024-01-10"), 1), (day("2024-01-20"), 2)]
 
 
@@ -129,7 +148,9 @@ def test_uploads_reach_silver_once_whatever_their_order(spark, lake):
 
 
 def test_a_failed_model_refresh_leaves_the_whole_earlier_model(spark, lake):
-    cells = table(spark, "sheet_cells", sheet("b", subscriptions.SHEET, ["Account", "Product", "Jan 2020"], ["A", "P", "1"]))
+    cells = table(
+        spark, "sheet_cells", sheet("b", subscriptions.SHEET, ["Account", "Product", "Jan 2020"], ["A", "P", "1"])
+    )
     inputs = [table(spark, "posted_transactions", []), merchants_named(spark, "Shop")]
     customers = table(spark, "dim_customer", [])
     before = rows(reporting_model.refresh_model(lake, *inputs, cells, customers))
@@ -165,7 +186,9 @@ def test_quarantine_and_valid_rows_make_up_the_input(spark, lake):
 
 
 def test_retention_follows_the_enabled_rules_of_a_policy(spark):
-    ages = {"daily/30": "2024-12-02", "daily/31": "2024-12-01", "daily/181": "2024-07-04", "corrections/15": "2024-12-17"}
+    ages = {
+        "daily/30": "2024-12-02", "daily/31": "2024-12-01", "daily/181": "2024-07-04", "corrections/15": "2024-12-17"
+    }
     files = table(spark, "landing_files", [landed(path, None, modified_at) for path, modified_at in ages.items()])
     policy = retention.policy_document()
     policy["rules"][2]["enabled"] = False
@@ -183,4 +206,5 @@ def test_the_command_line_lists_runs_and_refreshes(spark, small_data, tmp_path,
     assert spark.read.parquet(str(tmp_path / "arr")).where("grain = 'total'").count() == 1
     landing = write_files(tmp_path / "landing", {"daily/transaction/a.json": json.dumps(sale("t", "2024-01-01", 5))})
     main(["refresh", "--landing", landing, "--root", str(tmp_path / "tables"), "--prefix", "cli_"])
-    assert rows(Lakehouse(spark, str(tmp_path / "tables"), "cli_").read(warehouse.REPORT_FEED), "settlement_total") == [(5.0,)]
+    feed = Lakehouse(spark, str(tmp_path / "tables"), "cli_").read(warehouse.REPORT_FEED)
+    assert rows(feed, "settlement_total") == [(5.0,)]

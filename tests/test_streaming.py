@@ -12,7 +12,18 @@ from tallylake.ingest import bronze
 from tallylake.sources.landing import stream_landing
 from tallylake.sources.tables import SCHEMAS
 from tallylake.streaming import loads, monitors
-from tests.support import WRITER, by_key, day, instant, landed, raw_transaction, rows, stopped_before, table, write_files
+from tests.support import (
+    WRITER,
+    by_key,
+    day,
+    instant,
+    landed,
+    raw_transaction,
+    rows,
+    stopped_before,
+    table,
+    write_files,
+)
 
 
 class Feed:
@@ -59,7 +70,9 @@ def test_an_older_version_that_arrives_later_never_wins(lake, tmp_path):
     feed.deliver([raw_transaction(1, "t", "2025-01-02", "corrections"), raw_transaction(2, None)])
     feed.deliver([raw_transaction(3, "t", "2025-01-02", activity_date="2024-01-01"), raw_transaction(4, "")])
     feed.replay_last_batch()
-    assert rows(lake.read(loads.LIVE.silver_table), "transaction_id", "record_id", "activity_date") == [("", 4, None), ("t", 1, None)]
+    assert rows(lake.read(loads.LIVE.silver_table), "transaction_id", "record_id", "activity_date") == [
+        ("", 4, None), ("t", 1, None)
+    ]
 
 
 def test_a_correction_leaves_nothing_in_its_old_group(lake, tmp_path):
@@ -75,7 +88,9 @@ def test_a_correction_leaves_nothing_in_its_old_group(lake, tmp_path):
 def test_only_new_versions_are_passed_on(lake, tmp_path):
     feed = Feed(lake, tmp_path, loads.drop_redeliveries, "transaction_raw")
     feed.deliver([raw_transaction(n, "t", gross_amount="5.00") for n in (1, 2)])
-    feed.deliver([raw_transaction(3, "t", "2030-01-01", gross_amount="5.00"), raw_transaction(4, "t", gross_amount="5.0")])
+    feed.deliver(
+        [raw_transaction(3, "t", "2030-01-01", gross_amount="5.00"), raw_transaction(4, "t", gross_amount="5.0")]
+    )
     feed.replay_last_batch()
     assert rows(lake.read(loads.VERSIONS), "gross_amount") == [("5.0",), ("5.00",)]
 
@@ -98,7 +113,9 @@ def test_a_late_file_withdraws_the_gap_it_falls_in(lake, tmp_path):
 
     feed = Feed(lake, tmp_path, monitors.alert_on_silence, "landing_files", now=instant("2025-01-04T06:00:00.5"))
     feed.deliver(files("2025-01-01T00:00", "2025-01-03T04:00"))
-    assert rows(lake.read(monitors.FEED_GAPS), "silent_s", "resumed_at") == [(93600, None), (187200, instant("2025-01-03T04:00"))]
+    assert rows(lake.read(monitors.FEED_GAPS), "silent_s", "resumed_at") == [
+        (93600, None), (187200, instant("2025-01-03T04:00"))
+    ]
     feed.deliver(files("2025-01-02T02:00"))
     assert rows(lake.read(monitors.FEED_GAPS), "silent_s", "resumed_at") == [(93600, None)]
 
@@ -117,20 +134,32 @@ def test_files_and_runs_match_whichever_comes_first(lake, tmp_path):
 
     a, b, c = (landed(f"daily/entity/{name}.json", None, "2025-01-01T01:00") for name in "abc")
     feed = Feed(lake, tmp_path, monitors.match_pickups, "landing_files", "load_runs")
-    feed.deliver([a, c], [run(1, "a", "2025-01-01T02:00"), run(2, "b", "2025-01-01T03:00"), run(3, "c", "2025-01-01T00:59")])
+    feed.deliver(
+        [a, c], [run(1, "a", "2025-01-01T02:00"), run(2, "b", "2025-01-01T03:00"), run(3, "c", "2025-01-01T00:59")]
+    )
     feed.deliver([b], [run(4, "a", "2025-01-01T01:00"), run(5, "c", "2025-01-01T03:00:00.000001")])
     feed.replay_last_batch()
-    assert rows(lake.read(monitors.PICKUPS), "run_id", "wait_s", "on_time") == [(2, 7200, True), (4, 0, True), (None, None, False)]
+    assert rows(lake.read(monitors.PICKUPS), "run_id", "wait_s", "on_time") == [
+        (2, 7200, True), (4, 0, True), (None, None, False)
+    ]
 
 
 def test_heavy_merchants_stand_out_among_more_than_the_sketch_holds(spark, lake, tmp_path):
     share = F.col("id") % 1000
-    merchant = F.when(share < 10, "one percent").when(share < 14, "too small").when(share < 347, "").otherwise(F.col("id").cast("string"))
-    raw = spark.range(50_000).select(merchant.alias("merchant_id"), F.lit(instant("2025-01-31T23:00")).alias("ingestion_ts"))
+    merchant = (
+        F.when(share < 10, "one percent")
+        .when(share < 14, "too small")
+        .when(share < 347, "")
+        .otherwise(F.col("id").cast("string"))
+    )
+    raw = spark.range(50_000).select(
+        merchant.alias("merchant_id"), F.lit(instant("2025-01-31T23:00")).alias("ingestion_ts")
+    )
     for _ in range(2):
         raw.write.mode("append").parquet(str(tmp_path / "raw"))
         stream = spark.readStream.schema(raw.schema).parquet(str(tmp_path / "raw"))
         monitors.track_heavy_merchants(lake, stream, str(tmp_path / "checkpoint")).awaitTermination()
-    assert set(rows(lake.read(monitors.HEAVY_MERCHANTS), "ingestion_month", "month_rows")) == {(day("2025-01-01"), 100_000)}
-    estimates = by_key(lake.read(monitors.HEAVY_MERCHANTS), "merchant_id", "estimated_rows")
+    heavy = lake.read(monitors.HEAVY_MERCHANTS)
+    assert set(rows(heavy, "ingestion_month", "month_rows")) == {(day("2025-01-01"), 100_000)}
+    estimates = by_key(heavy, "merchant_id", "estimated_rows")
     assert estimates == pytest.approx({"one percent": 1000, "": 33_300}, abs=100)
