@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--landing", required=True, help="landing folder, or a .parquet snapshot of one")
     daily = commands.add_parser("daily", help="merge new raw transactions and refresh the months that they affect")
     daily.add_argument("--cutoff", type=dt.datetime.fromisoformat, help="take only rows ingested before this UTC time")
-    uploads = commands.add_parser("uploads", help="store new uploads and merge the transactions in them")
+    uploads = commands.add_parser("uploads", help="store new uploads and merge the records in them")
     for job in (daily, uploads):
         job.add_argument("--data", required=True, help="folder of input tables")
     for job in (refresh, daily, uploads):

@@ -9,20 +9,17 @@ LOAD_TYPES = ("initial", "daily", "corrections")
 
 @dataclass(frozen=True)
 class Area:
-    """A kind of record: its key as exported and in silver, and its other fields by type."""
+    """A kind of record: its key as exported and in silver, its tables, and its other fields by type."""
 
     name: str
     raw_key: str
     key: str
+    raw_table: str
     silver_table: str
     texts: tuple[str, ...]
     dates: tuple[str, ...] = ()
     amounts: tuple[str, ...] = ()
 
-    @property
-    def raw_table(self) -> str:
-        return f"bronze.{self.name}_raw"
-
     @property
     def fields(self) -> tuple[str, ...]:
         """All fields but the key."""
@@ -35,13 +32,32 @@ class Area:
 
 
 TRANSACTION = Area(
-    "transaction", "id", "transaction_id", "silver.transactions", ("merchant_id",), ("activity_date",), AMOUNTS
+    name="transaction",
+    raw_key="id",
+    key="transaction_id",
+    raw_table="bronze.transaction_raw",
+    silver_table="silver.transactions",
+    texts=("merchant_id",),
+    dates=("activity_date",),
+    amounts=AMOUNTS,
 )
 MERCHANT_FEE = Area(
-    "merchant_fee", "fee_id", "fee_id", "silver.merchant_fee", ("merchant_id",), ("activity_date",), ("fee_amount",)
+    name="merchant_fee",
+    raw_key="fee_id",
+    key="fee_id",
+    raw_table="bronze.merchant_fee_raw",
+    silver_table="silver.merchant_fee",
+    texts=("merchant_id",),
+    dates=("activity_date",),
+    amounts=("fee_amount",),
 )
 ENTITY = Area(
-    "entity", "entity_id", "entity_id", "silver.entity", ("merchant_name", "division_name", "industry_category")
+    name="entity",
+    raw_key="entity_id",
+    key="entity_id",
+    raw_table="bronze.entity_raw",
+    silver_table="silver.entity",
+    texts=("merchant_name", "division_name", "industry_category"),
 )
 
 AREAS = (TRANSACTION, MERCHANT_FEE, ENTITY)

@@ -24,14 +24,27 @@ SET_ASIDE = "quarantine.exports"
 
 PARTITIONING = ("ingestion_date", "load_id")
 
-_SOURCE = ("source_file", "modified_at", "source_area", "load_type", "ingestion_ts")
+_SOURCE = {
+    "source_file": "string",
+    "modified_at": "timestamp",
+    "source_area": "string",
+    "load_type": "string",
+    "ingestion_ts": "timestamp",
+}
 _COLUMNS = {
-    **{area.raw_table: (*_SOURCE, "position", "record_key", "payload") for area in AREAS},
-    SET_ASIDE: (*_SOURCE, "position", "reason", "payload"),
-    LOADED_FILES: (*_SOURCE, "verdict", "record_count"),
+    **{area.raw_table: _SOURCE | {"position": "int", "record_key": "string", "payload": "string"} for area in AREAS},
+    SET_ASIDE: _SOURCE | {"position": "int", "reason": "string", "payload": "string"},
+    LOADED_FILES: _SOURCE | {"verdict": "string", "record_count": "bigint"},
 }
 
 
+def ensure_tables(lake: Lakehouse) -> None:
+    """Create the raw tables, `SET_ASIDE` and `LOADED_FILES` unless they exist."""
+    for table, columns in _COLUMNS.items():
+        declared = [f"{name} {data_type}" for name, data_type in columns.items()]
+        lake.ensure(table, ", ".join([*declared, "ingestion_date date", "load_id bigint"]), PARTITIONING)
+
+
 def load_landing(lake: Lakehouse, landing_root: str, run_time: dt.datetime | None = None) -> None:
     """Load the new files of all areas under a landing root; see `read_landing` and `append_exports`."""
     append_exports(lake, read_landing(lake.spark, landing_root), run_time)
@@ -46,6 +59,7 @@ def append_exports(lake: Lakehouse, files: DataFrame, run_time: dt.datetime | No
     One pass over the files feeds all tables. `LOADED_FILES` is published last and completes the
     load; whatever an incomplete load left in the other tables is taken out again first.
     """
+    ensure_tables(lake)
     run_time = run_timestamp(run_time)
     load_id = lake.next_load_id(LOADED_FILES)
     files = loadable_files(files).withColumn("source_file", F.col("path"))
@@ -90,7 +104,7 @@ def raw_records(lake: Lakehouse) -> DataFrame:
 
 def records_per_file(lake: Lakehouse) -> DataFrame:
     """For each file with raw rows, how many it has, and how many of them have a key field of any type."""
-    keyed = F.col("record_key").isNotNull() | ~is_missing(key_field(F.parse_json("payload")))
+    keyed = F.col("record_key").isNotNull() | ~is_missing(key_field(F.try_parse_json("payload")))
     return (
         raw_records(lake)
         .groupBy("source_file", "source_area", "load_type")
@@ -100,5 +114,5 @@ def records_per_file(lake: Lakehouse) -> DataFrame:
 
 def unpack_payloads(raw: DataFrame, area: Area) -> DataFrame:
     """Raw rows with the area's declared fields as text columns, keyed by their `record_key`."""
-    fields = with_raw_fields(raw.withColumn("record", F.parse_json("payload")), area)
+    fields = with_raw_fields(raw.withColumn("record", F.try_parse_json("payload")), area)
     return fields.withColumn(area.raw_key, F.col("record_key")).drop("record")

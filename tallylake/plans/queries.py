@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.areas import TRANSACTION
+from tallylake.areas import ENTITY, MERCHANT_FEE, TRANSACTION, Area
 from tallylake.functions.dates import midnight
 from tallylake.operations.run_log import RunLog
 from tallylake.payments import silver, warehouse
@@ -21,10 +21,24 @@ def full_refresh_files_to_report(spark: SparkSession, data_dir: str) -> DataFram
     return full_refresh.refresh_all(Lakehouse.scratch(spark), table_path(data_dir, "landing_files"), AS_OF)
 
 
+def _uploaded(spark: SparkSession, data_dir: str, area: Area) -> DataFrame:
+    stored = upload_load.load_uploads(Lakehouse.scratch(spark), read_table(spark, data_dir, "upload_requests"), [area])
+    return stored[area].select(area.key, *area.fields, "blob_path", "request_id")
+
+
 def uploads_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transactions from the envelopes of the upload log, each with the upload that it came in."""
-    stored = upload_load.load_uploads(Lakehouse.scratch(spark), read_table(spark, data_dir, "upload_requests"))
-    return stored.select(TRANSACTION.key, *TRANSACTION.fields, "blob_path", "request_id")
+    return _uploaded(spark, data_dir, TRANSACTION)
+
+
+def uploaded_fees_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed merchant fees from the envelopes of the upload log, each with the upload that it came in."""
+    return _uploaded(spark, data_dir, MERCHANT_FEE)
+
+
+def uploaded_entities_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant master data from the envelopes of the upload log, each with the upload that it came in."""
+    return _uploaded(spark, data_dir, ENTITY)
 
 
 def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:

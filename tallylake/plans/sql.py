@@ -9,6 +9,8 @@ from tallylake.functions.sql import (
     json_items,
     json_text,
     rows_where,
+    typed_amount,
+    typed_date,
 )
 from tallylake.ingest.sql import FILE_RECORDS_WITH_EXACT_AMOUNTS, UPLOAD_INTAKE
 from tallylake.payments.sql import (
@@ -44,20 +46,37 @@ FULL_REFRESH_FILES_TO_REPORT = feed(
     )
 )
 
-UPLOADS_TO_SILVER = f"""
+
+def _uploaded(area: str, key: str, texts: str, columns: str) -> str:
+    return f"""
 WITH envelopes AS (
     SELECT *, json_extract({amounts_quoted("body")}, '$.records') AS records
-    FROM ({UPLOAD_INTAKE}) WHERE area = 'transaction' AND loadable
+    FROM ({UPLOAD_INTAKE}) WHERE area = '{area}' AND loadable
 ),
 records AS (
     SELECT blob_path, request_id, received_at, unnest(items) AS record, generate_subscripts(items, 1) AS position
     FROM (SELECT *, {json_items("records")} AS items FROM envelopes)
 )
-SELECT id AS transaction_id, merchant_id, {TYPED_FIELDS}, blob_path, request_id
-FROM (SELECT *, {TRANSACTION_TEXTS} FROM records) WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, request_id DESC, position DESC) = 1
+SELECT {columns}, blob_path, request_id FROM (SELECT *, {texts} FROM records) WHERE {key} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY received_at DESC, request_id DESC, position DESC) = 1
 """
 
+
+UPLOADS_TO_SILVER = _uploaded(
+    "transaction", "id", TRANSACTION_TEXTS, f"id AS transaction_id, merchant_id, {TYPED_FIELDS}"
+)
+
+UPLOADED_FEES_TO_SILVER = _uploaded(
+    "merchant_fee",
+    "fee_id",
+    ", ".join(map(json_text, ("fee_id", "merchant_id", "activity_date", "fee_amount"))),
+    f"fee_id, merchant_id, {typed_date('activity_date')} AS activity_date, {typed_amount('fee_amount')} AS fee_amount",
+)
+
+UPLOADED_ENTITIES_TO_SILVER = _uploaded(
+    "entity", "entity_id", _ENTITY_TEXTS, "entity_id, merchant_name, division_name, industry_category"
+)
+
 DAILY_INCREMENTAL_RUN = summary(with_attributes(SILVER_TRANSACTIONS_MERGE), f"{MONTH} AS activity_month")
 
 _LAST_WEEK = "ingestion_ts >= TIMESTAMPTZ '2025-06-24 00:00:00+00'"

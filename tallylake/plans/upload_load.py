@@ -1,49 +1,66 @@
-"""From the upload log to typed transactions, for senders that put their records in the envelope."""
+"""From the upload log to silver, for senders that put their records in the envelope."""
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.areas import TRANSACTION
+from tallylake.areas import AREAS, Area
 from tallylake.functions.documents import field, with_document
 from tallylake.ingest import uploads
 from tallylake.ingest.exports import explode_records, with_raw_fields
 from tallylake.payments import silver
 from tallylake.sources.lakehouse import Lakehouse
 
-RAW = "bronze.uploaded_transaction_raw"
-UPLOADED = dataclasses.replace(TRANSACTION, silver_table="silver.uploaded_transactions")
-
 _VERSION = ("received_at", "request_id", "position")
 _MERGED_LOAD = "merged_load"
 
 
-def load_uploads(lake: Lakehouse, requests: DataFrame) -> DataFrame:
-    """Store the new uploads, append their records to `RAW`, merge those, and return the silver table.
+def uploaded(area: Area) -> Area:
+    """An area with the tables that hold its uploaded records, apart from those landed as files."""
+    return dataclasses.replace(
+        area, raw_table=f"bronze.uploaded_{area.name}_raw", silver_table=f"silver.uploaded_{area.name}"
+    )
+
 
-    Each step takes up where its own table ends, so a rerun changes nothing. A transaction's latest
-    record is that of the latest upload, and within it the last one.
+def load_uploads(lake: Lakehouse, requests: DataFrame, areas: Sequence[Area] = AREAS) -> dict[Area, DataFrame]:
+    """Store the new uploads, append their records to raw tables, and return each area's silver table.
+
+    Each step takes up where its own table ends, so a rerun changes nothing. A key's latest record
+    is that of the latest upload, and within it the last one.
     """
     envelopes = uploads.store_uploads(lake, requests)
     last_load = lake.next_load_id(uploads.REQUEST_LOG) - 1
-    appended = lake.next_load_id(RAW) - 1
-    if appended < last_load:
-        lake.append(RAW, _records(envelopes.where(F.col("load_id") > appended)), load_id=last_load)
-
-    silver.ensure_table(lake, UPLOADED, "blob_path string, received_at timestamp, request_id bigint, position int")
-    merged = int(lake.bookmark(UPLOADED.silver_table, _MERGED_LOAD) or 0)
-    if merged < last_load:
-        raw = lake.read(RAW).where(F.col("load_id") > merged)
-        fields = with_raw_fields(raw.withColumn("record", F.parse_json("payload")), UPLOADED)
-        changes = silver.current_records(fields, UPLOADED, _VERSION, keep=("blob_path", *_VERSION))
-        lake.publish(silver.draft_changes(lake, UPLOADED, changes, _VERSION))
-        lake.set_bookmark(UPLOADED.silver_table, _MERGED_LOAD, last_load)
-    return silver.read(lake, UPLOADED)
+    for area in map(uploaded, areas):
+        appended = lake.next_load_id(area.raw_table) - 1
+        if appended < last_load:
+            new = envelopes.where((F.col("load_id") > appended) & (F.col("area") == area.name) & F.col("loadable"))
+            lake.append(area.raw_table, _records(new), load_id=last_load)
+        _refine(lake, area, last_load)
+    return {area: silver.read(lake, uploaded(area)) for area in areas}
 
 
 def _records(envelopes: DataFrame) -> DataFrame:
-    loadable = envelopes.where((F.col("area") == TRANSACTION.name) & F.col("loadable"))
     source = ["blob_path", "received_at", "request_id"]
-    records = explode_records(with_document(loadable, F.col("body")), field(F.col("document"), "records"), source)
+    records = explode_records(with_document(envelopes, F.col("body")), field(F.col("document"), "records"), source)
     return records.select(*source, "position", F.to_json("record").alias("payload"))
+
+
+def _refine(lake: Lakehouse, area: Area, last_load: int) -> None:
+    """Merge the loads that silver lacks; master data, which has no months, is rebuilt whole."""
+
+    def current(raw: DataFrame) -> DataFrame:
+        fields = with_raw_fields(raw.withColumn("record", F.try_parse_json("payload")), area)
+        return silver.current_records(fields, area, _VERSION, keep=("blob_path", *_VERSION))
+
+    merged = int(lake.bookmark(area.silver_table, _MERGED_LOAD) or 0)
+    if merged == last_load:
+        return
+    raw = lake.read(area.raw_table)
+    if area.dates:
+        silver.ensure_table(lake, area, "blob_path string, received_at timestamp, request_id bigint, position int")
+        lake.publish(silver.draft_changes(lake, area, current(raw.where(F.col("load_id") > merged)), _VERSION))
+    else:
+        lake.replace(area.silver_table, current(raw))
+    lake.set_bookmark(area.silver_table, _MERGED_LOAD, last_load)

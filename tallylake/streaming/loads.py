@@ -24,12 +24,14 @@ VERSIONS = "bronze.transaction_versions"
 VERSION_COLUMNS = (TRANSACTION.raw_key, *TRANSACTION.fields)
 
 _ARRIVAL = ("ingestion_ts", "load_rank", "record_id")
+_ARRIVAL_COLUMNS = "ingestion_ts timestamp, load_rank int, record_id bigint"
 
 
 def ingest_files(
     lake: Lakehouse, files: DataFrame, checkpoint: str, every: str | None = None, run_time: dt.datetime | None = None
 ) -> StreamingQuery:
     """Append the records of arriving files to bronze, each file once; see `append_exports`."""
+    bronze.ensure_tables(lake)
     return start(files, lambda batch, _: bronze.append_exports(lake, batch, run_time), checkpoint, every)
 
 
@@ -39,6 +41,7 @@ def apply_corrections(lake: Lakehouse, raw: DataFrame, checkpoint: str, every: s
     Each stored row remembers its place in the arrival order, so an older version that comes later
     never wins.
     """
+    silver.ensure_table(lake, LIVE, _ARRIVAL_COLUMNS)
     return start(raw, lambda batch, _: lake.publish(_draft_batch(lake, batch)), checkpoint, every)
 
 
@@ -51,16 +54,19 @@ def maintain_daily_summary(
     The summary is switched before silver, so a replayed batch still finds the months that were left.
     """
 
+    def totals(transactions: DataFrame) -> DataFrame:
+        return silver.with_month(settlement_summary(transactions).drop("tcm"))
+
     def apply_batch(batch: DataFrame, _: int) -> None:
         merge = _draft_batch(lake, batch)
-        totals = silver.with_month(settlement_summary(merge.rows).drop("tcm"))
-        lake.publish(lake.draft(LIVE_SUMMARY, totals, BY_MONTH, merge.touched), merge)
+        lake.publish(lake.draft(LIVE_SUMMARY, totals(merge.rows), BY_MONTH, merge.touched), merge)
 
+    silver.ensure_table(lake, LIVE, _ARRIVAL_COLUMNS)
+    lake.ensure(LIVE_SUMMARY, totals(silver.read(lake, LIVE)).schema, BY_MONTH)
     return start(raw, apply_batch, checkpoint, every)
 
 
 def _draft_batch(lake: Lakehouse, batch: DataFrame) -> Draft:
-    silver.ensure_table(lake, LIVE, "ingestion_ts timestamp, load_rank int, record_id bigint")
     changes = silver.current_records(batch.withColumn("load_rank", silver.load_rank()), LIVE, _ARRIVAL, keep=_ARRIVAL)
     return silver.draft_changes(lake, LIVE, changes, _ARRIVAL)
 
@@ -81,4 +87,5 @@ def drop_redeliveries(lake: Lakehouse, raw: DataFrame, checkpoint: str, every: s
                 versions = join_null_safe(versions, seen.select(*VERSION_COLUMNS), VERSION_COLUMNS, "left_anti")
             lake.append(VERSIONS, versions, load_id=load_id)
 
+    lake.ensure(VERSIONS, raw.select(*VERSION_COLUMNS).schema.add("load_id", "long"), ["load_id"])
     return start(raw, apply_batch, checkpoint, every)

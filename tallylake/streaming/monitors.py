@@ -134,7 +134,7 @@ def match_pickups(
             new_runs = events.where(F.col("run_id").isNotNull()).select(*successes.columns)
             lake.append(SUCCESSFUL_RUNS, new_runs, batch_id=batch_id)
             concerned = events.where(F.col("run_id").isNull()).select(*arrivals.columns)
-            if lake.exists(PICKUPS):
+            if lake.partitions(PICKUPS):
                 waiting = lake.read(PICKUPS).join(new_runs.select("path").distinct(), "path", "left_semi")
                 concerned = concerned.union(waiting.select(*arrivals.columns))
             latest = concerned.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
@@ -142,6 +142,8 @@ def match_pickups(
             by_month = matches.withColumn("year_month", month_partition(utc_date("modified_at")))
             lake.publish(draft_merge(lake, PICKUPS, by_month, ["path"], ["year_month"]))
 
+    columns = "path string, modified_at timestamp, run_id bigint, wait_s bigint, on_time boolean, year_month string"
+    lake.ensure(PICKUPS, columns, ["year_month"])
     return start(arrivals.unionByName(successes, allowMissingColumns=True), apply_batch, checkpoint, every)
 
 

@@ -37,12 +37,15 @@ def maintain_table(
 
     The query keeps the number of state partitions that it first starts with.
     """
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        lake.publish(lake.draft(table, finish(batch)))
+
+    lake.ensure(table, finish(lake.spark.createDataFrame([], aggregates.schema)).schema)
     settings, name = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
     usual = settings.get(name)
     settings.set(name, STATE_PARTITIONS)
     try:
-        return start(
-            aggregates, lambda batch, _: lake.publish(lake.draft(table, finish(batch))), checkpoint, every, "complete"
-        )
+        return start(aggregates, apply_batch, checkpoint, every, "complete")
     finally:
         settings.set(name, usual)

@@ -11,7 +11,7 @@ from tallylake.finance import subscriptions
 from tallylake.operations import retention
 from tallylake.operations.run_log import RUN_LOG
 from tallylake.payments import gold, silver, warehouse
-from tallylake.plans import daily_load, full_refresh, partial_refresh, queries, reporting_model, upload_load
+from tallylake.plans import daily_load, dashboards, full_refresh, partial_refresh, queries, reporting_model, upload_load
 from tallylake.quality import records
 from tallylake.revenue.sql import RATED_PAYMENTS
 from tallylake.sources.lakehouse import Lakehouse
@@ -23,6 +23,7 @@ from tests.support import (
     frame,
     instant,
     landed,
+    money,
     raw_transaction,
     rows,
     sheet,
@@ -138,13 +139,17 @@ def test_a_window_refresh_keeps_the_days_before_it(spark, lake):
 def test_uploads_reach_silver_once_whatever_their_order(spark, lake):
     first = [upload(2, "2025-01-02", "b.json", [sale("t", "2024-01-01", 1), sale("t", "2024-01-01", 2)])]
     late = [*first, upload(1, "2025-01-01", "a.json", [sale("t", "2024-05-01", 9), sale("u", "2024-05-01", 3)])]
-    with stopped_before("publish", upload_load.UPLOADED.silver_table), pytest.raises(Stop):
-        upload_load.load_uploads(lake, table(spark, "upload_requests", first))
-    upload_load.load_uploads(lake, table(spark, "upload_requests", first))
+    tables = upload_load.uploaded(TRANSACTION)
+    with stopped_before("publish", tables.silver_table), pytest.raises(Stop):
+        upload_load.load_uploads(lake, table(spark, "upload_requests", first), [TRANSACTION])
+    upload_load.load_uploads(lake, table(spark, "upload_requests", first), [TRANSACTION])
     for _ in range(2):
         stored = upload_load.load_uploads(lake, table(spark, "upload_requests", late))
-        assert rows(stored, "transaction_id", "settlement_amount", "request_id") == [("t", 2, 2), ("u", 3, 1)]
-    assert lake.read(upload_load.RAW).count() == 4
+        assert rows(
+            stored[TRANSACTION], "transaction_id", "settlement_amount", "request_id"
+        ) == [("t", 2, 2), ("u", 3, 1)]
+    assert lake.read(tables.raw_table).count() == 4
+    assert stored[MERCHANT_FEE].isEmpty()
 
 
 def test_a_failed_model_refresh_leaves_the_whole_earlier_model(spark, lake):
@@ -175,6 +180,31 @@ def test_every_dashboard_split_adds_up_to_the_input(spark, odd_data):
         assert [value for name, _, value in sums if name == metric] == [whole] * splits
 
 
+def test_dashboard_counts_and_ratios_are_not_sums_of_their_splits(spark, lake):
+    names = ("merchant_id", "activity_date", "settlement_amount", "interchange_amount")
+    sales = [("m", "2024-01-01", 100, 1), ("m", "2024-01-31", 100, 1), (None, "2024-01-02", 200, 10)]
+    lines = [
+        ("A", "k", "P", "2024-01-31", 5, 1), ("A", "k", "Q", "2024-01-31", 5, 1), (None, None, "P", "2024-01-31", 0, 1)
+    ]
+    figures = dashboards.store_extracts(
+        lake,
+        table(spark, "posted_transactions", [dict(zip(names, values)) for values in sales]),
+        merchants_named(spark, "Shop"),
+        table(spark, "subscription_facts", lines),
+        table(spark, "commission_facts", [("k", "2024-01-05", "Card", code, 10) for code in ("EUR", "eur")]),
+        table(spark, "fx_rates", [("2024-01-31", "EUR", 2)]),
+        table(spark, "dim_customer", [("k", "A", "Parent"), ("k", "A", "Second parent")]),
+    )
+    revenue = {
+        "arr": 120, "paying_customers": 1, "churned_customers": 1, "commission_usd": 20, "unconverted_payments": 1
+    }
+    payments = {"transaction_count": 3, "active_merchants": 1, "settlement_total": 400, "interchange_total": 12}
+    assert by_key(
+        figures.where("dashboard = 'overview'"), "metric", "value"
+    ) == revenue | payments | {"tcm": money("0.03")}
+    assert by_key(figures.where("member = 'Parent'"), "metric", "value") == revenue
+
+
 def test_quarantine_and_valid_rows_make_up_the_input(spark, lake):
     good = raw_transaction(1, "", activity_date="2025-1-5", settlement_amount="-0")
     bad = raw_transaction(2, None, activity_date="", network_fee="$1")

@@ -50,6 +50,22 @@ class Feed:
         self.deliver()
 
 
+@pytest.mark.parametrize(
+    ("job", "inputs", "output"),
+    [
+        (loads.ingest_files, ["landing_files"], "bronze.transaction_raw"),
+        (loads.apply_corrections, ["transaction_raw"], loads.LIVE.silver_table),
+        (loads.maintain_daily_summary, ["transaction_raw"], loads.LIVE_SUMMARY),
+        (loads.drop_redeliveries, ["transaction_raw"], loads.VERSIONS),
+        (monitors.alert_on_failures, ["load_runs"], monitors.FAILURE_ALERTS),
+        (monitors.match_pickups, ["landing_files", "load_runs"], monitors.PICKUPS),
+    ],
+)
+def test_tables_can_be_read_before_anything_arrives(lake, tmp_path, job, inputs, output):
+    Feed(lake, tmp_path, job, *inputs).deliver()
+    assert lake.read(output).isEmpty()
+
+
 def test_files_in_a_folder_are_ingested_once_however_old(spark, lake, tmp_path):
     def ingest(files, modified_s=1_700_000_000):
         root = write_files(tmp_path / "landing", files)
