@@ -21,6 +21,11 @@ from tallylake.session import materialize
 
 HORIZON_MONTHS = 3
 
+# Customers add lines over the years, so old examples overstate the risk of having several. An
+# example's weight halves with each half year of age, four times at most.
+HALF_LIFE_MONTHS = 6
+_HALVINGS = 4
+
 # Each feature and its number of bands.
 _BANDS = {"fall_from_peak": 8, "fall_last_month": 8, "falling_months": 3, "open_lines": 5, "recent_flags": 4}
 
@@ -32,13 +37,13 @@ def churn_risk(facts: DataFrame, as_of: dt.date) -> DataFrame:
     """
     now = as_of.year * 12 + as_of.month - 1
     examples = materialize(_examples(facts.where(F.col("revenue_date") <= as_of)))
-    counted = examples.where(F.col("month") <= now - HORIZON_MONTHS).groupBy(*_BANDS, "label").count()
+    age = now - HORIZON_MONTHS - F.col("month")
+    weight = F.pow(2, -F.least(F.floor(age / HALF_LIFE_MONTHS), F.lit(_HALVINGS)))
+    counted = examples.where(age >= 0).groupBy(*_BANDS, "label").agg(F.sum(weight).alias("weight"))
     # One imagined example of each outcome keeps the fit defined when history lacks one of them.
-    prior = facts.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("int").alias("label"), F.lit(1).alias("count")
-    )
+    prior = facts.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("weight"))
     training = _with_features(counted.unionByName(prior, allowMissingColumns=True))
-    model = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-5).fit(training)
+    model = LogisticRegression(weightCol="weight", regParam=0.005, maxIter=30, tol=1e-5).fit(training)
     return model.transform(_with_features(examples.where(F.col("month") == now))).select(
         CUSTOMER,
         F.col("mrr").alias("current_mrr"),
