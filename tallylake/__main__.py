@@ -9,14 +9,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.payments.inputs import merchants, pending
-from tallylake.plans import daily_load, full_refresh, upload_load
+from tallylake.functions.dates import run_timestamp
+from tallylake.payments.inputs import merchants, pending, posted
+from tallylake.plans import daily_load, full_refresh, reporting_model, upload_load
 from tallylake.session import build_session
 from tallylake.sources.lakehouse import Lakehouse
+from tallylake.sources.landing import read_landing
 from tallylake.sources.tables import read_table
 
 PACKAGES = ("ingest", "payments", "finance", "revenue", "quality", "operations", "models", "plans")
 
+_DATA = "folder of input tables"
+_LANDING = "landing folder, or a .parquet snapshot of one"
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of each package's `queries` module, by name."""
@@ -36,22 +41,52 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a ready-made query over a folder of input tables")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--data", required=True, help=_DATA)
     query.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
 
     refresh = commands.add_parser("refresh", help="load new landed files and rebuild everything up to the report feed")
-    refresh.add_argument("--landing", required=True, help="landing folder, or a .parquet snapshot of one")
-    daily = commands.add_parser("daily", help="merge new raw transactions and refresh the months that they affect")
-    daily.add_argument("--cutoff", type=dt.datetime.fromisoformat, help="take only rows ingested before this UTC time")
+    refresh.add_argument("--landing", required=True, help=_LANDING)
+    daily = commands.add_parser("daily", help="merge what is new and refresh only the months that it affects")
+    source = daily.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help=_LANDING)
+    source.add_argument("--data", help=f"{_DATA}, for raw transactions that are already loaded")
+    daily.add_argument("--cutoff", type=dt.datetime.fromisoformat, help="take only what arrived before this UTC time")
     uploads = commands.add_parser("uploads", help="store new uploads and merge the records in them")
-    for job in (daily, uploads):
-        job.add_argument("--data", required=True, help="folder of input tables")
-    for job in (refresh, daily, uploads):
+    model = commands.add_parser("model", help="refresh the feed, worksheet and calendar tables that reports read")
+    for job in (uploads, model):
+        job.add_argument("--data", required=True, help=_DATA)
+    for job in (refresh, daily, uploads, model):
         job.add_argument("--root", required=True, help="folder for the stored tables")
         job.add_argument("--prefix", default="", help="put before every namespace in the catalog")
     return parser
 
 
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = ready_made_queries()[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = Lakehouse(spark, options.root, options.prefix)
+    if options.command == "refresh":
+        full_refresh.refresh_all(lake, options.landing)
+    elif options.command == "uploads":
+        upload_load.load_uploads(lake, read_table(spark, options.data, "upload_requests"))
+    elif options.command == "model":
+        sheets = [read_table(spark, options.data, name) for name in ("sheet_cells", "dim_customer")]
+        reporting_model.refresh_model(lake, posted(spark, options.data), merchants(spark, options.data), *sheets).show()
+    elif options.data:
+        daily_load.run_daily_load(lake, pending(spark, options.data), merchants(spark, options.data), options.cutoff)
+    else:
+        files = read_landing(spark, options.landing)
+        if options.cutoff:
+            files = files.where(files.modified_at < run_timestamp(options.cutoff))
+        daily_load.load_new_files(lake, files)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
@@ -60,21 +95,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallylake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(metastore=options.command != "query")
-    if options.command == "query":
-        result = ready_made_queries()[options.name](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
-        return
-    lake = Lakehouse(spark, options.root, options.prefix)
-    if options.command == "refresh":
-        full_refresh.refresh_all(lake, options.landing)
-    elif options.command == "daily":
-        daily_load.run_daily_load(lake, pending(spark, options.data), merchants(spark, options.data), options.cutoff)
+    is_query = options.command == "query"
+    spark = SparkSession.getActiveSession() or build_session(metastore=not is_query)
+    if is_query:
+        _run_query(spark, options)
     else:
-        upload_load.load_uploads(lake, read_table(spark, options.data, "upload_requests"))
+        _run_job(spark, options)
 
 
 if __name__ == "__main__":

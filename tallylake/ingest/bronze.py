@@ -112,7 +112,15 @@ def records_per_file(lake: Lakehouse) -> DataFrame:
     )
 
 
-def unpack_payloads(raw: DataFrame, area: Area) -> DataFrame:
-    """Raw rows with the area's declared fields as text columns, keyed by their `record_key`."""
-    fields = with_raw_fields(raw.withColumn("record", F.try_parse_json("payload")), area)
-    return fields.withColumn(area.raw_key, F.col("record_key")).drop("record")
+def raw_fields(lake: Lakehouse, area: Area) -> DataFrame:
+    """An area's raw rows as silver takes them: its declared fields as text, keyed by `record_key`.
+
+    `record_id` orders the records of one run by their file's time, then its path, then their position.
+    """
+    records = lake.read(area.raw_table).withColumn("record", F.try_parse_json("payload"))
+    order = F.struct("modified_at", "source_file", "position")
+    return (
+        with_raw_fields(records, area)
+        .withColumns({area.raw_key: F.col("record_key"), "record_id": order})
+        .drop("record")
+    )

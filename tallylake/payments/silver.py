@@ -20,9 +20,9 @@ def load_rank() -> Column:
     return F.when(F.col("load_type") == "corrections", 2).when(F.col("load_type") == "daily", 1).otherwise(0)
 
 
-def arrival_order(tie_break: Sequence[str] = ("record_id",)) -> list[Column]:
-    """What makes one raw row later than another: its run, its kind of load, then `tie_break`."""
-    return [F.col("ingestion_ts"), load_rank(), *map(F.col, tie_break)]
+def arrival_order() -> list[Column]:
+    """What makes one raw row later than another: its run, its kind of load, then its place in the run."""
+    return [F.col("ingestion_ts"), load_rank(), F.col("record_id")]
 
 
 def latest_raw(raw: DataFrame, area: Area, order: Sequence[Column | str] | None = None) -> DataFrame:
@@ -94,20 +94,20 @@ def draft_changes(lake: Lakehouse, area: Area, changes: DataFrame, version: Sequ
     return draft_merge(lake, area.silver_table, with_month(changes), [area.key], BY_MONTH, version)
 
 
-def merge_raw(lake: Lakehouse, area: Area, raw: DataFrame, order: Sequence[Column | str] | None = None) -> DataFrame:
+def merge_raw(lake: Lakehouse, area: Area, raw: DataFrame) -> DataFrame:
     """Upsert a load of raw transactions or fees into silver, and return the stored table.
 
     A matched key has every column overwritten, nulls included. Nothing is deleted, and merging the
     same load again changes nothing.
     """
     ensure_table(lake, area)
-    lake.publish(draft_changes(lake, area, current_records(raw, area, order)))
+    lake.publish(draft_changes(lake, area, current_records(raw, area)))
     return read(lake, area)
 
 
-def overwrite_entities(lake: Lakehouse, raw: DataFrame, order: Sequence[Column | str] | None = None) -> DataFrame:
+def overwrite_entities(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Replace the merchant master table with the latest version of each entity."""
-    return lake.replace(ENTITY.silver_table, current_records(raw, ENTITY, order))
+    return lake.replace(ENTITY.silver_table, current_records(raw, ENTITY))
 
 
 def read(lake: Lakehouse, area: Area) -> DataFrame:

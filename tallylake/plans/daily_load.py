@@ -6,17 +6,21 @@ is written before silver changes, because afterwards nothing tells which month a
 """
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.areas import ENTITY, TRANSACTION
-from tallylake.functions.dates import run_timestamp
+from tallylake.areas import ENTITY, MERCHANT_FEE, TRANSACTION
+from tallylake.functions.dates import run_timestamp, utc_date
+from tallylake.ingest import bronze
 from tallylake.operations.run_log import RunLog
 from tallylake.operators.joins import join_dimension
 from tallylake.payments import silver, warehouse
 from tallylake.payments.silver import BY_MONTH
+from tallylake.plans.full_refresh import refine
 from tallylake.quality.records import failed_checks
+from tallylake.session import run_together
 from tallylake.sources.lakehouse import Lakehouse, in_partitions
 
 FINDINGS = "quality.transaction_findings"
@@ -44,13 +48,40 @@ def run_daily_load(
     return lake.read(warehouse.SUMMARY_MONTHLY)
 
 
+def load_new_files(
+    lake: Lakehouse, files: DataFrame, run_time: dt.datetime | None = None, feed_start: dt.date = warehouse.FEED_START
+) -> DataFrame:
+    """The same job from the files of `read_landing`, for all areas and on to the report feed, which it returns.
+
+    Unlike the full refresh, it rebuilds no gold table, and only the affected months of the summaries.
+    """
+    run_time = run_timestamp(run_time)
+    with RunLog(lake, "daily_load") as log:
+        with log.stage("bronze") as stage:
+            load_id = lake.next_load_id(bronze.LOADED_FILES)
+            bronze.append_exports(lake, files, run_time)
+            stage.row_count = bronze.raw_records(lake).where(F.col("load_id") == load_id).count()
+        with log.stage("fees_and_entities") as stage:
+            steps = [partial(refine, lake, area) for area in (MERCHANT_FEE, ENTITY)]
+            stage.row_count = sum(run_together(lake.spark, *steps))
+        merge_new_rows(lake, bronze.raw_fields(lake, TRANSACTION), None, log)
+        refresh_summaries(lake, silver.as_merchants(silver.read(lake, ENTITY)), run_time, log)
+        with log.stage("report_feed") as stage:
+            feed = warehouse.store_feed(lake, feed_start, run_time.date())
+            stage.row_count = feed.count()
+    return feed
+
+
 def merge_new_rows(lake: Lakehouse, raw: DataFrame, cutoff: dt.datetime | None, log: RunLog) -> None:
     """The first half of a run. Rows that fail a check are reported in `FINDINGS`, and still merged."""
     silver.ensure_table(lake, TRANSACTION)
     with log.stage("check") as stage:
         since = lake.bookmark(_SILVER, _MERGED_BEFORE)
         if since:
-            raw = raw.where(F.col("ingestion_ts") >= F.timestamp_micros(F.lit(int(since))))
+            start = F.timestamp_micros(F.lit(int(since)))
+            raw = raw.where(F.col("ingestion_ts") >= start)
+            if "ingestion_date" in raw.columns:
+                raw = raw.where(F.col("ingestion_date") >= utc_date(start))
         if cutoff:
             raw = raw.where(F.col("ingestion_ts") < run_timestamp(cutoff))
         stage.row_count, newest = raw.select(F.count("*"), F.unix_micros(F.max("ingestion_ts"))).first()

@@ -37,7 +37,7 @@ def refresh_all(
             )
             check_count("raw rows", stage.row_count, landed)
         with log.stage("silver") as stage:
-            sizes = dict(zip(AREAS, run_together(lake.spark, *[partial(_refine, lake, area) for area in AREAS])))
+            sizes = dict(zip(AREAS, run_together(lake.spark, *[partial(refine, lake, area) for area in AREAS])))
             stage.row_count = sum(sizes.values())
         with log.stage("gold") as stage:
             merchants = silver.as_merchants(silver.read(lake, ENTITY))
@@ -54,23 +54,17 @@ def refresh_all(
     return feed
 
 
-def _refine(lake: Lakehouse, area: Area) -> int:
-    """Bring an area's silver table up to date with bronze, and return its size."""
-    raw = lake.read(area.raw_table)
-    order = silver.arrival_order(["modified_at", "source_file", "position"])
-    last_load = lake.next_load_id(bronze.LOADED_FILES) - 1
+def refine(lake: Lakehouse, area: Area) -> int:
+    """Bring an area's silver table up to date with bronze, check that no key is lost, and return its size."""
+    raw, last_load = bronze.raw_fields(lake, area), lake.next_load_id(bronze.LOADED_FILES) - 1
     if area == ENTITY:
-        stored = silver.overwrite_entities(lake, bronze.unpack_payloads(raw, area), order)
+        stored = silver.overwrite_entities(lake, raw)
     else:
         raw = raw.where(F.col("load_id") > int(lake.bookmark(area.silver_table, _MERGED_LOAD) or 0))
-        stored = silver.merge_raw(lake, area, bronze.unpack_payloads(raw, area), order)
-    raw_keys = (
-        drop_null_keys(raw, ["record_key"]).groupBy(F.col("record_key").alias(area.key)).agg(F.lit(True).alias("raw"))
-    )
-    compared = stored.select(area.key, F.lit(True).alias("kept")).join(raw_keys, area.key, "full")
-    size, loaded, arrived = compared.select(
-        F.count("kept"), F.count("raw"), F.count_if(F.col("raw") & F.col("kept"))
-    ).first()
+        stored = silver.merge_raw(lake, area, raw)
+    raw_keys = drop_null_keys(raw, [area.raw_key]).select(F.col(area.raw_key).alias("loaded")).distinct()
+    keys = stored.select(F.col(area.key).alias("kept")).join(raw_keys, F.col("kept") == F.col("loaded"), "full")
+    size, loaded, arrived = keys.select(F.count("kept"), F.count("loaded"), F.expr("count(kept, loaded)")).first()
     check_count(f"keys of the new {area.name} rows in silver", arrived, loaded)
     lake.set_bookmark(area.silver_table, _MERGED_LOAD, last_load)
     return size

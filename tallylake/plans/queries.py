@@ -13,6 +13,7 @@ from tallylake.payments.inputs import merchants, pending, posted
 from tallylake.plans import daily_load, dashboards, full_refresh, partial_refresh, reporting_model, upload_load
 from tallylake.session import materialize, run_together
 from tallylake.sources.lakehouse import Lakehouse
+from tallylake.sources.landing import read_landing
 from tallylake.sources.tables import AS_OF, read_table, table_path
 
 
@@ -63,6 +64,14 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_load.run_daily_load(lake, raw, attributes, None, AS_OF).drop("last_updated", *silver.BY_MONTH)
 
 
+def daily_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report feed after two scheduled loads of the landed files: one a week before the run, and one at it."""
+    lake, files = Lakehouse.scratch(spark), read_landing(spark, table_path(data_dir, "landing_files"))
+    week_before = AS_OF - dt.timedelta(days=7)
+    daily_load.load_new_files(lake, files.where(F.col("modified_at") < week_before), week_before)
+    return daily_load.load_new_files(lake, files, AS_OF).drop("created_at")
+
+
 def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a stored daily summary for the last week's loads, and return the days that they touch."""
     lake = Lakehouse.scratch(spark)

@@ -2,6 +2,7 @@
 
 from tallylake.finance.sql import FX_RATES_LOAD, PROFITABILITY_LOAD, SUBSCRIPTIONS_LOAD
 from tallylake.functions.sql import (
+    RUN_TIME,
     TRANSACTION_TEXTS,
     TYPED_FIELDS,
     amounts_quoted,
@@ -25,26 +26,33 @@ from tallylake.payments.sql import (
 )
 
 
-def _current_records(area: str) -> str:
+def _current_records(area: str, run: str) -> str:
     return f"""
 SELECT record FROM ({FILE_RECORDS_WITH_EXACT_AMOUNTS})
 WHERE source_area = '{area}' AND json_type(record, key_path) IN ('VARCHAR', 'BIGINT', 'UBIGINT')
 QUALIFY row_number() OVER (
     PARTITION BY json_extract_string(record, key_path)
-    ORDER BY list_position(['corrections', 'daily', 'initial'], load_type), modified_at DESC, path DESC, position DESC
+    ORDER BY {run} DESC, list_position(['corrections', 'daily', 'initial'], load_type),
+             modified_at DESC, path DESC, position DESC
 ) = 1
 """
 
 
 _ENTITY_TEXTS = ", ".join(map(json_text, ("entity_id", "merchant_name", "division_name", "industry_category")))
 
-FULL_REFRESH_FILES_TO_REPORT = feed(
-    with_attributes(
-        f"SELECT id AS transaction_id, merchant_id, {TYPED_FIELDS} "
-        f"FROM (SELECT {TRANSACTION_TEXTS} FROM ({_current_records('transaction')}))",
-        f"SELECT {_ENTITY_TEXTS} FROM ({_current_records('entity')})",
-    )
-)
+
+def _feed_from_files(run: str) -> str:
+    """The feed, where the expression `run` orders the runs that loaded the files."""
+    texts = f"SELECT {TRANSACTION_TEXTS} FROM ({_current_records('transaction', run)})"
+    transactions = f"SELECT id AS transaction_id, merchant_id, {TYPED_FIELDS} FROM ({texts})"
+    return feed(with_attributes(transactions, f"SELECT {_ENTITY_TEXTS} FROM ({_current_records('entity', run)})"))
+
+
+FULL_REFRESH_FILES_TO_REPORT = _feed_from_files(RUN_TIME)
+
+DAILY_LOAD_FROM_FILES = f"""
+SELECT * EXCLUDE (created_at) FROM ({_feed_from_files(f"modified_at >= {RUN_TIME} - INTERVAL 168 HOUR")})
+"""
 
 
 def _uploaded(area: str, key: str, texts: str, columns: str) -> str:

@@ -113,6 +113,15 @@ def test_only_date_formats_make_a_number_a_month(spark, lake):
     assert rows(lake.read(subscriptions.TABLE.quarantine), "customer_name", "value") == [("B", "5")]
 
 
+def test_rates_come_from_date_cells_and_small_numbers(spark, lake):
+    header = inline("Month") + inline("Curr") + inline("RateToUSD")
+    book = workbook(
+        {rates.SHEET: f'<row>{header}</row><row><c s="1"><v>45322</v></c>{inline("IDR")}<c><v>6.4E-5</v></c></row>'}
+    )
+    cells = workbooks.load_cells(lake, table(spark, "landing_files", [landed("book.xlsx", None, workbook=book)]))
+    assert rows(workbooks.load_rates(lake, cells)) == [("book.xlsx", 2, "IDR", day("2024-01-31"), money("0.000064"))]
+
+
 def test_no_damage_to_a_file_stops_the_unpacking():
     # The files are damaged at random for the test.
     book, chance = workbook({"Tab": f"<row>{inline('x')}<c t='s'><v>0</v></c></row>"}, ["<t>y</t>"]), random.Random(1)

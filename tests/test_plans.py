@@ -235,6 +235,10 @@ def test_the_command_line_lists_runs_and_refreshes(spark, small_data, tmp_path,
     main(["query", "current_arr", "--data", small_data, "--output", str(tmp_path / "arr")])
     assert spark.read.parquet(str(tmp_path / "arr")).where("grain = 'total'").count() == 1
     landing = write_files(tmp_path / "landing", {"daily/transaction/a.json": json.dumps(sale("t", "2024-01-01", 5))})
-    main(["refresh", "--landing", landing, "--root", str(tmp_path / "tables"), "--prefix", "cli_"])
-    feed = Lakehouse(spark, str(tmp_path / "tables"), "cli_").read(warehouse.REPORT_FEED)
-    assert rows(feed, "settlement_total") == [(5.0,)]
+    options = ["--landing", landing, "--root", str(tmp_path / "tables"), "--prefix", "cli_"]
+    lake = Lakehouse(spark, str(tmp_path / "tables"), "cli_")
+    main(["refresh", *options])
+    assert rows(lake.read(warehouse.REPORT_FEED), "year_month", "settlement_total") == [("2024-01", 5.0)]
+    write_files(tmp_path / "landing", {"corrections/transaction/a.json": json.dumps(sale("t", "2024-02-01", 7))})
+    main(["daily", *options])
+    assert rows(lake.read(warehouse.REPORT_FEED), "year_month", "settlement_total") == [("2024-02", 7.0)]
