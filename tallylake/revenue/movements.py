@@ -1,7 +1,7 @@
 """How customers' revenue moves from month to month: the ARR bridge, cohorts, retention and churn.
 
 All of it starts from one row per customer and month, so a customer's window is never longer than
-the calendar, however many contract lines it has.
+the calendar, however many subscription lines it has.
 """
 
 from pyspark.sql import Column, DataFrame, Window

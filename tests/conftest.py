@@ -15,7 +15,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,6 +17,19 @@ def statement_of(name):
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_data):
+    """The selected comparisons, started several at a time; on small tables each one mostly waits."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, odd_data), statement_of(name), odd_data)
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_equals_its_statement_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), statement_of(name), odd_data)
+def test_query_equals_its_statement_on_odd_rows(comparisons, name):
+    comparisons[name].result()
