@@ -34,7 +34,10 @@ class Stage:
 
 
 class RunLog:
-    """Logs each stage as it ends, and appends them all to `RUN_LOG` when the run ends or fails."""
+    """Logs each stage as it ends, and appends them all to `RUN_LOG` when the run ends or fails.
+
+    The run as a whole is the stage `run`, with the rows of its first stage.
+    """
 
     def __init__(self, lake: Lakehouse, job: str):
         self.lake = lake
@@ -42,10 +45,15 @@ class RunLog:
         self.stages: list[Stage] = []
 
     def __enter__(self) -> "RunLog":
+        self.started_at = run_timestamp()
         return self
 
-    def __exit__(self, *_) -> None:
-        entries = small_frame(self.lake.spark, [astuple(stage) for stage in self.stages], _SCHEMA)
+    def __exit__(self, error_type: type | None, *_) -> None:
+        status, note = ("failed", error_type.__name__) if error_type else ("succeeded", None)
+        rows = self.stages[0].row_count if self.stages else None
+        duration_s = (run_timestamp() - self.started_at).total_seconds()
+        run = Stage(self.job, "run", self.started_at, status, rows, duration_s, note)
+        entries = small_frame(self.lake.spark, [astuple(stage) for stage in (*self.stages, run)], _SCHEMA)
         self.lake.append(RUN_LOG, entries.coalesce(1), run_id=self.lake.next_load_id(RUN_LOG))
 
     @contextmanager

@@ -65,7 +65,7 @@ def lineage(raw: DataFrame, posted: DataFrame) -> DataFrame:
             F.min("ingestion_ts").alias("first_ingested_at"),
         )
     )
-    return with_posted_flag(deliveries, posted, "replaces_posted").select(
+    return with_known_flag(deliveries, posted, "replaces_posted").select(
         "transaction_id",
         *[F.col(f"latest.{name}") for name in ("record_id", "source_file", "load_type", "ingestion_ts")],
         *deliveries.columns[2:],
@@ -73,10 +73,10 @@ def lineage(raw: DataFrame, posted: DataFrame) -> DataFrame:
     )
 
 
-def with_posted_flag(rows: DataFrame, posted: DataFrame, name: str) -> DataFrame:
-    """Add whether `posted`, which has one row per transaction, holds each row's transaction."""
-    known = posted.select("transaction_id", F.lit(True).alias(name))
-    return rows.join(known, "transaction_id", "left").fillna(False, [name])
+def with_known_flag(rows: DataFrame, known: DataFrame, name: str) -> DataFrame:
+    """Add whether `known`, which has one row per transaction, holds each row's transaction."""
+    flags = known.select("transaction_id", F.lit(True).alias(name))
+    return rows.join(flags, "transaction_id", "left").fillna(False, [name])
 
 
 def restatement(raw: DataFrame, posted: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def restatement(raw: DataFrame, posted: DataFrame) -> DataFrame:
     changes = silver.current_records(raw, TRANSACTION)
     columns = ["merchant_id", month_start("activity_date").alias("activity_month"), "settlement_amount"]
     before, after = F.col("before"), F.col("after")
-    standing = with_posted_flag(posted, changes, "replaced")
+    standing = with_known_flag(posted, raw.select(F.col("id").alias("transaction_id")).distinct(), "replaced")
     rows = standing.select(*columns, F.lit(True).alias("before"), (~F.col("replaced")).alias("after")).union(
         changes.select(*columns, F.lit(False), F.lit(True))
     )

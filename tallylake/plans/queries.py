@@ -1,6 +1,7 @@
 """The multi-stage jobs, run over a data folder into a scratch lakehouse."""
 
 import datetime as dt
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def uploaded_entities_to_silver(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary after three scheduled loads on top of the posted transactions.
 
-    The second load gets no further than its merge at first, and is then run again.
+    The second load is stopped between its merge and its summaries, and then run again.
     """
     lake = Lakehouse.scratch(spark)
     transactions, raw = posted(spark, data_dir), pending(spark, data_dir)
@@ -58,8 +59,9 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.store_monthly(lake)
     march, june = midnight(dt.date(2025, 3, 1)), midnight(dt.date(2025, 6, 1))
     daily_load.run_daily_load(lake, raw, attributes, march, AS_OF)
-    with RunLog(lake, "daily_load") as log:
+    with suppress(InterruptedError), RunLog(lake, "daily_load") as log:
         daily_load.merge_new_rows(lake, raw, june, log)
+        raise InterruptedError
     daily_load.run_daily_load(lake, raw, attributes, june, AS_OF)
     return daily_load.run_daily_load(lake, raw, attributes, None, AS_OF).drop("last_updated", *silver.BY_MONTH)
 

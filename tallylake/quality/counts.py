@@ -13,7 +13,7 @@ from tallylake.functions.money import or_zero, total
 from tallylake.ingest.exports import inspect_files, loadable_files
 from tallylake.operators.calendar import CALENDAR_END, CALENDAR_START, date_spine, with_calendar_columns
 from tallylake.operators.joins import join_hot_keys
-from tallylake.payments.history import with_posted_flag
+from tallylake.payments.history import with_known_flag
 from tallylake.payments.silver import latest_raw
 
 
@@ -58,7 +58,7 @@ def raw_row_fates(raw: DataFrame, posted: DataFrame) -> DataFrame:
     )
     winners = latest_raw(raw, TRANSACTION).withColumnRenamed("id", "transaction_id")
     merged = (
-        with_posted_flag(winners, posted, "known")
+        with_known_flag(winners, posted, "known")
         .groupBy(*load)
         .agg(F.count_if("known").alias("updated_rows"), F.count_if(~F.col("known")).alias("inserted_rows"))
     )

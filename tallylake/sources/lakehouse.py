@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +44,7 @@ class Draft:
     locations: Mapping[Partition, str] = field(default_factory=dict)
     supersedes: tuple[Partition, ...] | None = None
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder)
 

@@ -1,6 +1,7 @@
 """Live monitoring of the upload endpoint, the feeds and the loader."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,13 +24,15 @@ from tallylake.sources.merge import draft_merge
 from tallylake.streaming.runner import maintain_table, start
 
 UPLOAD_COUNTS = "monitoring.upload_counts"
+FEED_PERIODS = "monitoring.feed_periods"
 FEED_GAPS = "monitoring.feed_gaps"
 FAILURE_ALERTS = "monitoring.failure_alerts"
 HEAVY_MERCHANTS = "monitoring.heavy_merchants"
 PICKUPS = "monitoring.file_pickups"
 SUCCESSFUL_RUNS = "monitoring.successful_runs"
 
-HOUR_S = 3600
+SILENCE_LIMIT_S = 26 * 3600
+PICKUP_LIMIT_S = 2 * 3600
 
 # The sketch of a month keeps at most this many merchants, and miscounts by less than 0.1% of its rows.
 _TRACKED_MERCHANTS = 3000
@@ -50,29 +53,33 @@ def alert_on_silence(
     files: DataFrame,
     checkpoint: str,
     every: str | None = None,
-    limit_s: int = 26 * HOUR_S,
+    limit_s: int = SILENCE_LIMIT_S,
     now: dt.datetime | None = None,
 ) -> StreamingQuery:
     """Keep in `FEED_GAPS` each time that an area's daily feed was silent for more than `limit_s`.
 
-    A gap that lasts until `now` has no `resumed_at`. No gap fits inside a period as long as the
-    limit, so the state is only each period's first and last upload; a late file updates its period,
-    and with that splits or withdraws a gap.
+    No gap fits inside a period as long as the limit, so the state is only each period's first and
+    last upload; a late file updates its period, and with that splits or withdraws a gap.
+
+    If every feed is silent, no batch comes. The gaps are therefore also judged at each start; beside
+    a query that keeps running, schedule `refresh_feed_gaps`.
     """
     periods = daily_uploads(files).groupBy("area", F.window("modified_at", f"{limit_s} seconds")).agg(
-        F.min("modified_at").alias("first_at"), F.max("modified_at").alias("silent_since")
+        F.min("modified_at").alias("first_at"), F.max("modified_at").alias("last_at")
     )
+    refresh = partial(refresh_feed_gaps, lake, limit_s, now)
+    return maintain_table(lake, FEED_PERIODS, periods, checkpoint, every, follow_up=refresh)
 
-    def gaps(batch: DataFrame) -> DataFrame:
-        resumed = batch.withColumn(
-            "resumed_at", F.lead("first_at").over(Window.partitionBy("area").orderBy("first_at"))
-        )
-        end = F.coalesce("resumed_at", F.lit(run_timestamp(now)))
-        return resumed.where(end > plus_seconds("silent_since", limit_s)).select(
-            "area", "silent_since", "resumed_at", seconds_between("silent_since", end).alias("silent_s")
-        )
 
-    return maintain_table(lake, FEED_GAPS, periods, checkpoint, every, gaps)
+def refresh_feed_gaps(lake: Lakehouse, limit_s: int = SILENCE_LIMIT_S, now: dt.datetime | None = None) -> DataFrame:
+    """Replace `FEED_GAPS` from the stored periods. A gap that lasts until `now` has no `resumed_at`."""
+    next_upload = F.lead("first_at").over(Window.partitionBy("area").orderBy("first_at"))
+    pauses = lake.read(FEED_PERIODS).select(
+        "area", F.col("last_at").alias("silent_since"), next_upload.alias("resumed_at")
+    )
+    end = F.coalesce("resumed_at", F.lit(run_timestamp(now)))
+    gaps = pauses.where(end > plus_seconds("silent_since", limit_s))
+    return lake.replace(FEED_GAPS, gaps.withColumn("silent_s", seconds_between("silent_since", end)))
 
 
 def alert_on_failures(
@@ -119,7 +126,7 @@ def match_pickups(
     runs: DataFrame,
     checkpoint: str,
     every: str | None = None,
-    limit_s: int = 2 * HOUR_S,
+    limit_s: int = PICKUP_LIMIT_S,
 ) -> StreamingQuery:
     """Keep in `PICKUPS` each loadable file with its first successful run within `limit_s`, if any.
 

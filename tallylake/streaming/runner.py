@@ -32,16 +32,20 @@ def maintain_table(
     checkpoint: str,
     every: str | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    follow_up: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Replace `table` after each batch with `finish` of a streaming aggregate by calendar period.
 
-    The query keeps the number of state partitions that it first starts with.
+    `follow_up` runs once at the start and again after every change of the table. The query keeps
+    the number of state partitions that it first starts with.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         lake.publish(lake.draft(table, finish(batch)))
+        follow_up()
 
     lake.ensure(table, finish(lake.spark.createDataFrame([], aggregates.schema)).schema)
+    follow_up()
     settings, name = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
     usual = settings.get(name)
     settings.set(name, STATE_PARTITIONS)

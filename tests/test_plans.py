@@ -68,10 +68,9 @@ def test_full_refresh_resumes_after_a_stop_at_any_stage(spark, lake, tmp_path):
     ]
     assert lake.partitions(warehouse.SUMMARY_MONTHLY) == [("2024-02",)]
     assert rows(silver.read(lake, MERCHANT_FEE), "fee_id", "fee_amount") == [("1", 2.5)]
-    log = lake.read(RUN_LOG)
-    assert rows(log.where("status = 'failed'"), "run_id", "stage") == [
-        (1, "silver"), (2, "gold"), (3, "monthly_summary")
-    ]
+    runs, log = lake.read(RUN_LOG).where("stage = 'run'"), lake.read(RUN_LOG).where("stage <> 'run'")
+    assert by_key(runs, "run_id", "status") == {1: "failed", 2: "failed", 3: "failed", 4: "succeeded"}
+    assert by_key(log.where("status = 'failed'"), "run_id", "stage") == {1: "silver", 2: "gold", 3: "monthly_summary"}
     assert by_key(log.where("run_id = 4"), "stage", "row_count") == {
         "bronze": 6, "silver": 4, "gold": 2, "daily_summary": 1, "monthly_summary": 1, "report_feed": 1
     }

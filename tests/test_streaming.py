@@ -136,6 +136,15 @@ def test_a_late_file_withdraws_the_gap_it_falls_in(lake, tmp_path):
     assert rows(lake.read(monitors.FEED_GAPS), "silent_s", "resumed_at") == [(93600, None)]
 
 
+def test_silence_is_noticed_although_no_batch_comes(lake, tmp_path):
+    feed = Feed(lake, tmp_path, monitors.alert_on_silence, "landing_files", now=instant("2025-01-02"))
+    feed.deliver([landed("daily/entity/a.json", None, "2025-01-01")])
+    assert lake.read(monitors.FEED_GAPS).isEmpty()
+    feed.options["now"] = instant("2025-01-03")
+    feed.deliver()
+    assert rows(lake.read(monitors.FEED_GAPS)) == [("entity", instant("2025-01-01"), None, 48 * 3600)]
+
+
 def test_late_successes_withdraw_a_failure_alert(lake, tmp_path):
     feed = Feed(lake, tmp_path, monitors.alert_on_failures, "load_runs")
     feed.deliver([(1, "entity", "p", "2025-01-02T00:00", 1, "failed", 0)])
