@@ -5,6 +5,7 @@ length defines a mask: the positions whose label has an odd product with it. Any
 orthogonal to some such vector, so two fingerprints within the radius agree under at least one mask.
 """
 
+import json
 from functools import partial, reduce
 from itertools import repeat
 
@@ -18,7 +19,7 @@ from tallylake.llm.tasks import text_function
 from tallylake.llm.words import SPACE, split_words, spread
 from tallylake.operators.graphs import connected_groups
 from tallylake.operators.joins import join_hot_keys, join_null_safe
-from tallylake.session import materialize, small_frame
+from tallylake.session import materialize
 
 _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
@@ -103,9 +104,9 @@ def close_pairs(prints: DataFrame, radius: int, max_bucket: int = 128) -> DataFr
     bucket = ["mask", "key"]
     crowded, masks, pairs = prints.select(F.lit(0).cast("long").alias("mask"), "fingerprint"), [0], []
     while masks:
-        finer = [(mask, [_signed(child) for child in covering_masks(radius, mask % 2**64)]) for mask in masks]
-        family = small_frame(prints.sparkSession, finer, "mask long, finer array<long>")
-        hashed = crowded.join(F.broadcast(family), "mask").select(F.explode("finer").alias("mask"), "fingerprint")
+        finer = {mask: [_signed(child) for child in covering_masks(radius, mask % 2**64)] for mask in masks}
+        family = F.from_json(F.lit(json.dumps(finer)), "map<string, array<long>>")[F.col("mask").cast("string")]
+        hashed = crowded.select(F.explode(family).alias("mask"), "fingerprint")
         hashed = hashed.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = hashed.groupBy(*bucket).count().where(F.col("count") > 1)
         shared = materialize(join_hot_keys(hashed, sizes, bucket, "inner"))
