@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.dates import run_timestamp
 from tallylake.payments.inputs import merchants, pending, posted
-from tallylake.plans import daily_load, full_refresh, reporting_model, upload_load
+from tallylake.plans import daily_load, full_refresh, maintenance, reporting_model, upload_load
 from tallylake.session import build_session
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
@@ -51,11 +51,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--landing", help=_LANDING)
     source.add_argument("--data", help=f"{_DATA}, for raw transactions that are already loaded")
     daily.add_argument("--cutoff", type=dt.datetime.fromisoformat, help="take only what arrived before this UTC time")
-    uploads = commands.add_parser("uploads", help="store new uploads and merge the records in them")
+    uploads = commands.add_parser("uploads", help="store new uploads and carry their records to the report feed")
     model = commands.add_parser("model", help="refresh the feed, worksheet and calendar tables that reports read")
     for job in (uploads, model):
         job.add_argument("--data", required=True, help=_DATA)
-    for job in (refresh, daily, uploads, model):
+    compact = commands.add_parser("compact", help="fold small loads and merges into few large files")
+    for job in (refresh, daily, uploads, model, compact):
         job.add_argument("--root", required=True, help="folder for the stored tables")
         job.add_argument("--prefix", default="", help="put before every namespace in the catalog")
     return parser
@@ -74,7 +75,10 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command == "refresh":
         full_refresh.refresh_all(lake, options.landing)
     elif options.command == "uploads":
-        upload_load.load_uploads(lake, read_table(spark, options.data, "upload_requests"))
+        upload_load.uploads_to_report(lake, read_table(spark, options.data, "upload_requests"))
+    elif options.command == "compact":
+        for table, folded in maintenance.compact_all(lake).items():
+            print(f"{table:40}{folded} folded")
     elif options.command == "model":
         sheets = [read_table(spark, options.data, name) for name in ("sheet_cells", "dim_customer")]
         reporting_model.refresh_model(lake, posted(spark, options.data), merchants(spark, options.data), *sheets).show()

@@ -1,49 +1,99 @@
 """JSON of unknown shape, read through Spark's variant type.
 
-A variant needs no schema, so drift can't fail a load, and it holds decimal numbers of up to 38
-digits exactly, where schema inference would turn money into floating point.
+A variant needs no schema, so drift can't fail a load. Its own numbers would lose trailing zeros, or
+go through floating point, so every number is parsed as a marked string that holds its exact text.
+The functions here read such values as numbers again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.money import whole_digits
 from tallylake.functions.text import translate
 
 # JSON types by the first letters of the SQL type that Spark reports for a variant.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-    "OBJ": "object",
-    "ARR": "array",
-}
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
+
+_MARK = "\x7f#\x7f"
+_BLANK = r"[ \t\n\r]*+"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# From the end of the last number, over punctuation, words and whole strings, to the next one that is a value.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?={_BLANK}(?:[,\]}}]|\z))'
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# A variant holds 128 MB, which no text shorter than this can fill.
+_SURELY_FITS_BYTES = 2**23
+
+
+def parse_json(text: Column) -> Column:
+    """One JSON value that is known to be sound, such as a stored payload."""
+    return F.try_parse_json(_marked(text))
+
+
+def as_json(value: Column) -> Column:
+    """A parsed value as JSON text, with every number as it was written."""
+    return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*+)"', "$1")
 
 
 def with_document(rows: DataFrame, text: Column, name: str = "document") -> DataFrame:
-    """Add the column `name`: `text` parsed, or null unless it is wholly one JSON value.
+    """Add the column `name`: `text` parsed, or null unless it is wholly one JSON value."""
+    return _with_values(rows, text, name, F.lit(False)).withColumn(name, F.get(name, 0))
+
+
+def with_elements(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `is_json`, whether `text` is wholly one JSON value, and `elements`, as `records_of` that value gives them.
+
+    The elements of an array are parsed one by one, so it may be far larger than one variant can be.
+    """
+    is_array = text.rlike(rf"^{_BLANK}\[")
+    values = F.col("elements")
+    return _with_values(rows, text, "elements", is_array).withColumns(
+        {"is_json": values.isNotNull(), "elements": F.when(is_object(F.get(values, 0)) | is_array, values)}
+    )
+
+
+def _with_values(rows: DataFrame, text: Column, name: str, unpack: Column) -> DataFrame:
+    """Add the elements of an array to `unpack`, or else the one value of the text, as an array.
 
-    Spark's parser stops after the first value, so `{}{}` would pass as `{}`. Parsing the text as
-    the first element of an array, followed by its own hash, shows whether the parser reached the
-    end. The session is set to accept a repeated field name; the last value counts.
+    Spark's parser stops after the first value, so `{}{}` would pass as `{}`. Making the text's own
+    hash the last element shows whether the parser reached the end. Sound JSON with a value too
+    large to hold fails the job, rather than pass for damaged. The session is set to accept a
+    repeated field name; the last value counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+    ending = F.concat(F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = (
+        F.when(~unpack, F.concat(F.lit("["), _marked(text), ending))
+        .when(text.rlike(rf"^{_BLANK}\[{_BLANK}\]{_BLANK}\z"), F.overlay(ending, F.lit("["), 1))
+        .otherwise(F.regexp_replace(_marked(text), F.lit(rf"\]{_BLANK}\z"), ending))
+    )
+
+    def unseal(values: Column) -> Column:
+        intact = F.try_variant_get(F.try_element_at(values, F.lit(-1)), "$", "bigint") == seal
+        too_large = values.isNull() & (F.octet_length(text) > _SURELY_FITS_BYTES) & (F.json_array_length(sealed) > 0)
+        return F.when(intact & (unpack | (F.size(values) == 2)), F.slice(values, 1, F.size(values) - 1)).when(
+            too_large, F.raise_error("A single JSON value is too large to hold; send it as several records.")
+        )
 
     # Behind a lambda and a generator, the parser isn't copied into each expression and filter that uses it.
-    return rows.withColumn(name, F.explode_outer(F.transform(F.array(sealed), unseal)))
+    parsed = F.from_json(sealed, "array<variant>", _STRICT)
+    return rows.withColumn(name, F.explode_outer(F.transform(F.array(parsed), unseal)))
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def _text(value: Column) -> Column:
+    return F.replace(value.try_cast("string"), F.lit(_MARK))
 
 
 def json_type(value: Column) -> Column:
     """`string`, `number`, `boolean`, `null`, `object` or `array`; null for an absent value."""
-    return translate(F.substring(F.schema_of_variant(value), 1, 3), _JSON_TYPES)
+    other = translate(F.substring(F.schema_of_variant(value), 1, 3), _JSON_TYPES)
+    return F.when(value.try_cast("string").startswith(_MARK), "number").otherwise(other)
 
 
 def is_object(value: Column) -> Column:
@@ -66,20 +116,26 @@ def records_of(value: Column) -> Column:
     return F.coalesce(as_array(value), F.when(is_object(value), F.array(value)))
 
 
-def field(record: Column, name: str, data_type: str = "variant") -> Column:
+def field(record: Column, name: str) -> Column:
     """A top-level field by its exact name; null if it is absent."""
-    return F.try_variant_get(record, f'$["{name}"]', data_type)
+    return F.try_variant_get(record, f'$["{name}"]', "variant")
+
+
+def field_text(record: Column, name: str) -> Column:
+    """The text of a top-level field of any type; null if it is absent or null."""
+    return _text(field(record, name))
 
 
 def scalar_text(value: Column, types: tuple[str, ...] = ("string", "number")) -> Column:
     """The text of a value of one of the JSON `types`; null for any other."""
-    return F.when(json_type(value).isin(*types), value.try_cast("string"))
+    return F.when(json_type(value).isin(*types), _text(value))
 
 
 def key_text(value: Column) -> Column:
     """A key as text: a string as it is, a whole number as its digits, anything else null."""
-    text = value.try_cast("string")
-    return F.when(text.rlike(r"^-?\d+\z") | (json_type(value) == "string"), text)
+    text, kind = _text(value), json_type(value)
+    digits = F.when(text.rlike(r"^(?:0|-?[1-9]\d*)\z"), text).otherwise(whole_digits(text))
+    return F.when(kind == "string", text).when(kind == "number", digits)
 
 
 def is_missing(value: Column) -> Column:

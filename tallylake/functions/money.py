@@ -8,8 +8,14 @@ TOTAL = "decimal(28,2)"
 RATE = "decimal(18,6)"
 CONVERTED = "decimal(38,8)"
 
-_EXPORTED_NUMBER = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,4})? *\z"
+_DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)"
+_EXPORTED_NUMBER = rf"^ *{_DECIMAL} *\z"
+_SCIENTIFIC_NUMBER = rf"^ *{_DECIMAL}[eE][+-]?\d+ *\z"
 _PLAIN_NUMBER = r"^-?\d+(?:\.\d+)?\z"
+_PARTS = r"^ *[+-]?(\d*)\.?(\d*)[eE]?([+-]?\d*)"
+
+# A few bytes of exponent must not be able to ask for gigabytes of zeros.
+_MOST_IMPLIED_ZEROS = 4096
 
 
 def parse_amount(text: Column) -> Column:
@@ -18,7 +24,26 @@ def parse_amount(text: Column) -> Column:
     Surrounding spaces and an exponent are allowed. Anything else, such as `1,000.00` or `$5`,
     and anything too large, gives null.
     """
-    return F.when(text.rlike(_EXPORTED_NUMBER), text.try_cast(MONEY))
+    digits, point = _significant(text)
+    scientific = F.when((digits == "") | (point < -2), F.lit(0).cast(MONEY)).when(point <= 16, text.try_cast(MONEY))
+    return F.when(text.rlike(_EXPORTED_NUMBER), text.try_cast(MONEY)).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+
+
+def whole_digits(number: Column) -> Column:
+    """A number such as `1.0` or `-12e3` as plain digits; null if it has a fraction or thousands of implied zeros."""
+    digits, point = _significant(number)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    whole = F.concat(sign, F.rpad(digits, point.cast("int"), "0"))
+    is_whole = point.between(F.length(digits), F.length(number) + _MOST_IMPLIED_ZEROS)
+    return F.when(digits == "", "0").when(is_whole, whole)
+
+
+def _significant(number: Column) -> tuple[Column, Column]:
+    """A number's digits without outer zeros, and how many places after the first of them its point stands."""
+    whole, fraction, exponent = (F.regexp_extract(number, _PARTS, group) for group in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    point = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return F.rtrim(digits, F.lit("0")), point
 
 
 def parse_plain_number(text: Column, data_type: str = MONEY) -> Column:

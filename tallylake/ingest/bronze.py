@@ -1,17 +1,19 @@
 """Bronze: every exported record, appended once, with all its fields and where it came from.
 
 A record is stored as JSON text, so fields that only some files have are kept, and drift never
-changes a table's schema. Each append is one partition, `ingestion_date` and `load_id`.
+changes a table's schema. Each append is one partition, `ingestion_date` and `last_load_id`, until
+compaction folds the loads of a day into the last one's. Every row keeps its own `load_id`.
 """
 
 import datetime as dt
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.areas import AREAS, Area
 from tallylake.functions.dates import run_timestamp
-from tallylake.functions.documents import is_missing, is_object, key_text
+from tallylake.functions.documents import as_json, is_missing, is_object, key_text, parse_json
 from tallylake.functions.text import translate
 from tallylake.ingest.exports import inspect_files, key_field, loadable_files, with_raw_fields
 from tallylake.operators.joins import union_drifted
@@ -22,7 +24,7 @@ from tallylake.sources.merge import unseen_rows
 LOADED_FILES = "bronze.loaded_files"
 SET_ASIDE = "quarantine.exports"
 
-PARTITIONING = ("ingestion_date", "load_id")
+PARTITIONING = ("ingestion_date", "last_load_id")
 
 _SOURCE = {
     "source_file": "string",
@@ -30,19 +32,21 @@ _SOURCE = {
     "source_area": "string",
     "load_type": "string",
     "ingestion_ts": "timestamp",
+    "load_id": "bigint",
 }
 _COLUMNS = {
     **{area.raw_table: _SOURCE | {"position": "int", "record_key": "string", "payload": "string"} for area in AREAS},
     SET_ASIDE: _SOURCE | {"position": "int", "reason": "string", "payload": "string"},
     LOADED_FILES: _SOURCE | {"verdict": "string", "record_count": "bigint"},
 }
+TABLES = tuple(_COLUMNS)
 
 
 def ensure_tables(lake: Lakehouse) -> None:
     """Create the raw tables, `SET_ASIDE` and `LOADED_FILES` unless they exist."""
     for table, columns in _COLUMNS.items():
         declared = [f"{name} {data_type}" for name, data_type in columns.items()]
-        lake.ensure(table, ", ".join([*declared, "ingestion_date date", "load_id bigint"]), PARTITIONING)
+        lake.ensure(table, ", ".join([*declared, "ingestion_date date", "last_load_id bigint"]), PARTITIONING)
 
 
 def load_landing(lake: Lakehouse, landing_root: str, run_time: dt.datetime | None = None) -> None:
@@ -66,7 +70,8 @@ def append_exports(lake: Lakehouse, files: DataFrame, run_time: dt.datetime | No
     with unseen_rows(lake, files, LOADED_FILES, ["source_file", "modified_at"], "modified_at") as new_files:
         if new_files is None:
             return
-        drafts = lake.draft_split(_load_rows(new_files, run_time), F.col("destination"), _COLUMNS)
+        rows = _load_rows(new_files.withColumn("load_id", F.lit(load_id).cast("bigint")), run_time)
+        drafts = lake.draft_split(rows, F.col("destination"), _COLUMNS)
     for table, draft in drafts.items():
         lake.detach(table, PARTITIONING, [values for values in lake.partitions(table) if int(values[-1]) >= load_id])
         lake.attach(draft, dict(zip(PARTITIONING, (run_time.date(), load_id))))
@@ -84,6 +89,7 @@ def _load_rows(files: DataFrame, run_time: dt.datetime) -> DataFrame:
         *_SOURCE, "verdict", "record_count", "unread", "readable", F.posexplode(slots).alias("slot", "record")
     )
     record, is_file_row = F.col("record"), F.col("slot") == 0
+    payload = F.when(F.col("readable"), F.coalesce(as_json(record), F.lit("null"))).otherwise(F.col("unread"))
     raw_table = translate(F.col("source_area"), {area.name: area.raw_table for area in AREAS})
     return rows.select(
         *_SOURCE,
@@ -91,20 +97,39 @@ def _load_rows(files: DataFrame, run_time: dt.datetime) -> DataFrame:
         F.when(is_file_row, F.col("record_count")).alias("record_count"),
         F.when(F.col("readable"), F.col("slot") - 1).alias("position"),
         key_text(key_field(record)).alias("record_key"),
-        F.when(~is_file_row, F.coalesce(F.to_json(record), "unread")).alias("payload"),
+        F.when(~is_file_row, payload).alias("payload"),
         F.when(~F.col("readable"), F.col("verdict")).when(~is_object(record), "not_an_object").alias("reason"),
         F.when(is_file_row, LOADED_FILES).when(is_object(record), raw_table).otherwise(SET_ASIDE).alias("destination"),
     )
 
 
+def read(lake: Lakehouse, table: str) -> DataFrame:
+    """One of the `TABLES`. While a day is being folded, the copies of loads that still have their partition are hidden."""
+    loads = sorted((day, int(load)) for day, load in lake.partitions(table))
+    before = {load: earlier for (day, earlier), (next_day, load) in pairwise(loads) if day == next_day}
+    if not before:
+        return lake.read(table)
+    return lake.read(table).where(F.col("load_id") > F.coalesce(translate(F.col("last_load_id"), before), F.lit(0)))
+
+
+def last_load(lake: Lakehouse) -> int:
+    """The number of the last complete load; 0 if there is none."""
+    return lake.next_load_id(LOADED_FILES) - 1
+
+
+def in_loads(after: int, through: int) -> Column:
+    """A filter for the loads after one and up to another, which prunes the earlier partitions."""
+    return (F.col("last_load_id") > after) & F.col("load_id").between(after + 1, through)
+
+
 def raw_records(lake: Lakehouse) -> DataFrame:
     """The rows of all raw tables."""
-    return union_drifted(*[lake.read(area.raw_table) for area in AREAS])
+    return union_drifted(*[read(lake, area.raw_table) for area in AREAS])
 
 
 def records_per_file(lake: Lakehouse) -> DataFrame:
     """For each file with raw rows, how many it has, and how many of them have a key field of any type."""
-    keyed = F.col("record_key").isNotNull() | ~is_missing(key_field(F.try_parse_json("payload")))
+    keyed = F.col("record_key").isNotNull() | ~is_missing(key_field(parse_json(F.col("payload"))))
     return (
         raw_records(lake)
         .groupBy("source_file", "source_area", "load_type")
@@ -112,15 +137,16 @@ def records_per_file(lake: Lakehouse) -> DataFrame:
     )
 
 
-def raw_fields(lake: Lakehouse, area: Area) -> DataFrame:
-    """An area's raw rows as silver takes them: its declared fields as text, keyed by `record_key`.
+def keyed_rows(lake: Lakehouse, area: Area) -> DataFrame:
+    """An area's raw rows with `record_key` under the area's own name for it, still unparsed.
 
-    `record_id` orders the records of one run by their file's time, then its path, then their position.
+    `record_id` orders the records of one load by their file's time, then its path, then their position.
     """
-    records = lake.read(area.raw_table).withColumn("record", F.try_parse_json("payload"))
     order = F.struct("modified_at", "source_file", "position")
-    return (
-        with_raw_fields(records, area)
-        .withColumns({area.raw_key: F.col("record_key"), "record_id": order})
-        .drop("record")
-    )
+    return read(lake, area.raw_table).withColumns({area.raw_key: F.col("record_key"), "record_id": order})
+
+
+def with_fields(rows: DataFrame, area: Area) -> DataFrame:
+    """Add to `keyed_rows` the area's declared fields as text."""
+    fields = with_raw_fields(rows.withColumn("record", parse_json(F.col("payload"))), area)
+    return fields.withColumn(area.raw_key, F.col("record_key")).drop("record")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import translate
+from tallylake.ingest import bronze
 from tallylake.session import small_frame
 from tallylake.sources.lakehouse import Lakehouse, in_partitions
 
@@ -18,16 +19,20 @@ class CompactionMismatch(RuntimeError):
 
 
 def compact(
-    lake: Lakehouse, table: str, partition_by: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES
+    lake: Lakehouse,
+    table: str,
+    partition_by: Sequence[str],
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Compact the partitions that have more files than their size calls for.
 
-    Returns `files_before` and `files_after` for every partition. The new files replace the old
+    Returns `files_before`, `files_after` and `rewritten` for every partition. The new files replace the old
     only after their row count and checksum have been found equal, and one partition at a time, so
     the table is complete at every moment. A large partition is written by as many tasks as it gets
-    files.
+    files. `stored` may be the table with its rows assigned to other partitions.
     """
-    stored = lake.read(table)
+    stored = lake.read(table) if stored is None else stored
     before = _take_stock(stored, partition_by)
     wanted = {values: math.ceil(row.bytes / target_file_bytes) for values, row in before.items()}
     wanted = {values: files for values, files in wanted.items() if files < before[values].files}
@@ -44,20 +49,36 @@ def compact(
             if values not in after or after[values].content != before[values].content:
                 raise CompactionMismatch(f"Partition {values} of {table} would change; the table is left as it was.")
         lake.publish(draft)
-    report = [(*values, row.files, after.get(values, row).files) for values, row in before.items()]
+    report = [(*values, row.files, after.get(values, row).files, values in after) for values, row in before.items()]
     return _as_frame(stored, partition_by, report)
 
 
+def compact_loads(lake: Lakehouse, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Fold the complete loads of each day of a bronze table into the last one's partition; report as `compact` does."""
+    through = bronze.last_load(lake)
+    loads = sorted((day, int(load)) for day, load in lake.partitions(table) if int(load) <= through)
+    last_of_day = dict(loads)
+    folded = translate(F.col("ingestion_date").cast("string"), last_of_day) if loads else F.col("last_load_id")
+    stored = bronze.read(lake, table).where(F.col("last_load_id") <= through)
+    stored = stored.withColumn("last_load_id", folded.cast("bigint"))
+    report = compact(lake, table, bronze.PARTITIONING, target_file_bytes, stored)
+    days = {str(row.ingestion_date) for row in report.where("rewritten").collect()}
+    emptied = [(day, str(load)) for day, load in loads if day in days and load != last_of_day[day]]
+    lake.detach(table, bronze.PARTITIONING, emptied)
+    return report
+
+
 def compact_raw_days(lake: Lakehouse, table: str, key: str) -> DataFrame:
-    """Compact a raw table that is partitioned by `ingestion_date`, and report what each day then holds."""
-    files = compact(lake, table, ["ingestion_date"])
+    """Compact a bronze table, or any raw table partitioned by `ingestion_date`, and report what each day then holds."""
+    in_loads = bronze.PARTITIONING[-1] in lake.read(table).columns
+    files = compact_loads(lake, table) if in_loads else compact(lake, table, ["ingestion_date"])
     days = lake.read(table).groupBy("ingestion_date")
     content = days.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("source_file").alias("source_files"),
         F.count_if(F.col(key).isNull()).alias("null_ids"),
     )
-    return content.join(files, "ingestion_date")
+    return content.join(files.select("ingestion_date", "files_before", "files_after"), "ingestion_date")
 
 
 def _take_stock(rows: DataFrame, partition_by: Sequence[str]) -> dict:
@@ -77,6 +98,7 @@ def _take_stock(rows: DataFrame, partition_by: Sequence[str]) -> dict:
 
 
 def _as_frame(stored: DataFrame, partition_by: Sequence[str], report: list[tuple]) -> DataFrame:
-    schema = ", ".join([*[f"{name} string" for name in partition_by], "files_before bigint", "files_after bigint"])
+    figures = ["files_before bigint", "files_after bigint", "rewritten boolean"]
+    schema = ", ".join([*[f"{name} string" for name in partition_by], *figures])
     typed = {name: F.col(name).cast(stored.schema[name].dataType) for name in partition_by}
     return small_frame(stored.sparkSession, report, schema).withColumns(typed)

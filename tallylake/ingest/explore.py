@@ -1,29 +1,64 @@
-"""A look at an area's exports with the schema that Spark infers, before any field is declared."""
+"""A look at an area's exports with an inferred schema, before any field is declared."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.areas import LOAD_TYPES, Area
+from tallylake.areas import Area
+from tallylake.functions.documents import as_json, as_map, is_missing, is_object, json_type, scalar_text
+from tallylake.ingest.exports import inspect_files, loadable_files
 from tallylake.operators.joins import union_drifted
 from tallylake.operators.shaping import conform_column, rename_columns, reorder_columns
-from tallylake.sources.landing import read_json_exports
+from tallylake.sources.landing import read_landing
+
+_SOURCE = ("load_type", "source_file", "problem")
 
 
 def explore_area(spark: SparkSession, landing_root: str, area: Area) -> DataFrame:
     """The records of an area's three load folders as one table, with a column for every field seen.
 
-    `load_type` and the declared fields come first. A declared field takes in its camel-case twin,
-    and is null if no file has it. Inference reads the files twice and is less strict about
-    malformed ones than the bronze load, which is why that doesn't use it.
+    `load_type`, `source_file`, `problem` and the declared fields come first. A declared field takes
+    in its camel-case twin, and is null if no file has it. Nothing vanishes: an unreadable file, and
+    an element that is no object, gives a row with only its source and its `problem`.
     """
-    loads = [
-        read_json_exports(spark, [f"{landing_root}/{load}/{area.name}/*.json"]).withColumn("_load", F.lit(load))
-        for load in LOAD_TYPES
-    ]
-    records = rename_columns(union_drifted(*loads), {"_load": "load_type"})
+    files = inspect_files(loadable_files(read_landing(spark, landing_root), [area.name]))
+    files = rename_columns(files, {"path": "source_file"})
+    elements = files.select("load_type", "source_file", F.explode("elements").alias("record"))
+    elements = elements.withColumn("problem", F.when(~is_object(F.col("record")), "not_an_object"))
+    unreadable = files.where(F.col("elements").isNull()).select(*_SOURCE[:2], F.col("verdict").alias("problem"))
+    records = union_drifted(infer_columns(elements, _SOURCE), unreadable)
     for name in area.json_types:
         first, *others = name.split("_")
         twins = [first + "".join(word.title() for word in others)] if others else []
         records = conform_column(records, name, twins, F.lit(None).cast("string"), strict=False)
-    leading = ["load_type", *area.json_types]
+    leading = [*_SOURCE, *area.json_types]
     return reorder_columns(records, leading + [name for name in records.columns if name not in leading])
+
+
+def infer_columns(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The `keep` columns, and one for each field of any `record`, in the narrowest type that holds it exactly.
+
+    That is a boolean, a decimal, or else text, which is JSON for nested values. A name that is taken
+    already, in any case, gets underscores added.
+    """
+    fields = as_map(F.col("record"))
+    values = records.select(F.explode(fields).alias("name", "value")).where(~is_missing(F.col("value")))
+    kind, text = json_type(F.col("value")), scalar_text(F.col("value"), ("number",))
+    whole, fraction = (F.length(F.regexp_extract(text, r"^-?(\d+)\.?(\d*)\z", group)) for group in (1, 2))
+    seen = values.groupBy("name").agg(
+        F.bool_and(kind == "boolean").alias("boolean"),
+        F.bool_and(F.coalesce(whole > 0, F.lit(False))).alias("decimal"),
+        F.max(whole).alias("whole"),
+        F.max(fraction).alias("fraction"),
+    )
+    columns: dict[str, Column] = {name: F.col(name) for name in keep}
+    for found in sorted(seen.collect(), key=lambda row: (not row.name.islower(), row.name)):
+        value, name = F.try_element_at(fields, F.lit(found.name)), found.name
+        column = F.coalesce(scalar_text(value), F.when(~is_missing(value), as_json(value)))
+        if found.boolean:
+            column = column.cast("boolean")
+        elif found.decimal and found.whole + found.fraction <= 38:
+            column = column.cast(f"decimal({found.whole + found.fraction},{found.fraction})")
+        while name.lower() in map(str.lower, columns):
+            name += "_"
+        columns[name] = column
+    return records.select(*(column.alias(name) for name, column in columns.items()))

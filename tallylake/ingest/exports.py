@@ -9,15 +9,16 @@ from tallylake.areas import AREA_NAMES, AREAS, LOAD_TYPES, Area
 from tallylake.functions.documents import (
     as_map,
     field,
+    field_text,
     is_missing,
     is_object,
-    records_of,
     scalar_text,
-    with_document,
+    with_elements,
 )
 from tallylake.functions.text import strip
+from tallylake.sources.landing import HIDDEN
 
-UNREADABLE = ("empty_file", "invalid_json", "not_records")
+UNREADABLE = ("hidden_name", "empty_file", "invalid_json", "not_records")
 
 
 def with_route(files: DataFrame, areas: Sequence[str] = AREA_NAMES) -> DataFrame:
@@ -47,9 +48,9 @@ def inspect_files(routed: DataFrame) -> DataFrame:
     path or is `UNREADABLE`.
     """
     in_place = F.col("source_area").isNotNull()
-    parsed = with_document(routed, F.when(in_place, F.col("content")))
+    parsed = with_elements(routed, F.when(in_place, F.col("content")))
     records = F.filter("elements", is_object)
-    counted = parsed.withColumn("elements", records_of(F.col("document"))).withColumns(
+    counted = parsed.withColumns(
         {
             "record_count": _size(records),
             "missing_key_count": _size(F.filter(records, lambda record: is_missing(key_field(record)))),
@@ -58,26 +59,26 @@ def inspect_files(routed: DataFrame) -> DataFrame:
     blank = F.coalesce(strip(F.col("content")), F.lit("")) == ""
     verdict = (
         F.when(~in_place, "bad_path")
-        .when(F.col("document").isNull(), F.when(blank, "empty_file").otherwise("invalid_json"))
+        .when(F.col("content") == HIDDEN, "hidden_name")
+        .when(~F.col("is_json"), F.when(blank, "empty_file").otherwise("invalid_json"))
         .when(F.col("elements").isNull(), "not_records")
         .when(F.array_size("elements") == 0, "no_records")
         .when(F.array_size("elements") > F.col("record_count"), "bad_elements")
         .when(F.col("missing_key_count") > 0, "missing_keys")
         .otherwise("ok")
     )
-    return counted.withColumn("verdict", verdict).drop("document")
+    return counted.withColumn("verdict", verdict).drop("is_json")
 
 
-def explode_records(rows: DataFrame, document: Column, keep: Sequence[Column | str]) -> DataFrame:
-    """One row per object in `document`, as `record`, with its zero-based `position` in the array."""
-    elements = rows.select(*keep, F.posexplode_outer(records_of(document)).alias("position", "record"))
-    return elements.where(is_object(F.col("record")))
+def explode_records(rows: DataFrame, elements: Column, keep: Sequence[Column | str]) -> DataFrame:
+    """One row per object among the `elements`, as `record`, with its zero-based `position`."""
+    return rows.select(*keep, F.posexplode_outer(elements).alias("position", "record")).where(is_object(F.col("record")))
 
 
 def file_records(routed: DataFrame) -> DataFrame:
     """The records of routed files; an unreadable file has none."""
     keep = [F.col("path").alias("source_file"), "modified_at", "load_type", "source_area"]
-    return explode_records(with_document(routed, F.col("content")), F.col("document"), keep)
+    return explode_records(with_elements(routed, F.col("content")), F.col("elements"), keep)
 
 
 def with_raw_fields(records: DataFrame, area: Area) -> DataFrame:
@@ -88,7 +89,7 @@ def with_raw_fields(records: DataFrame, area: Area) -> DataFrame:
     """
     record = F.col("record")
     names = {name: scalar_text(field(record, name)) for name in (area.raw_key, *area.texts)}
-    values = {name: field(record, name, "string") for name in (*area.dates, *area.amounts)}
+    values = {name: field_text(record, name) for name in (*area.dates, *area.amounts)}
     return records.withColumns(names | values)
 
 

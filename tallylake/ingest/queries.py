@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.areas import TRANSACTION
 from tallylake.ingest import bronze, exports, uploads
+from tallylake.ingest.initial_export import export_history
 from tallylake.payments import silver
+from tallylake.session import scratch_folder
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
 from tallylake.sources.tables import AS_OF, read_table, table_path
@@ -44,3 +46,8 @@ def drifted_json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     records = exports.with_raw_fields(exports.file_records(files), TRANSACTION)
     extra = exports.extra_fields(TRANSACTION).alias("extra_fields")
     return records.select("source_file", "position", *silver.typed_columns(TRANSACTION), extra)
+
+
+def initial_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the posted transactions as the initial load's JSON files, and return them as read back."""
+    return export_history(read_table(spark, data_dir, "posted_transactions"), scratch_folder(spark), AS_OF)

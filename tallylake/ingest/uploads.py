@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.areas import AREA_NAMES
-from tallylake.functions.documents import as_array, field, is_object, scalar_text, with_document
+from tallylake.functions.documents import as_array, field, field_text, is_object, scalar_text, with_document
 from tallylake.functions.text import decode_base64, normalize_token, strip, translate
 from tallylake.operators.versions import latest_per_key
 from tallylake.session import materialized, run_together
 from tallylake.sources.lakehouse import Lakehouse
-from tallylake.sources.merge import draft_merge, unseen_rows
+from tallylake.sources.merge import MergedTable, unseen_rows
 
 ENVELOPES = "landing.envelopes"
 REQUEST_LOG = "landing.request_log"
@@ -24,6 +24,10 @@ STATUSES = {"forbidden": 403, "invalid_json": 400, "server_error": 500, "bad_req
 
 _LOG_COLUMNS = ("request_id", "received_at", "status", "reason", "blob_path")
 _ENVELOPE_COLUMNS = ("blob_path", "upload_type", "area", "request_id", "received_at", "body", "loadable", "load_id")
+_ENVELOPE_SCHEMA = (
+    "blob_path string, upload_type string, area string, request_id bigint, received_at timestamp, body string, "
+    "loadable boolean, load_id bigint, upload_count bigint"
+)
 
 
 def with_roles(requests: DataFrame, writer_role: str = WRITER_ROLE) -> DataFrame:
@@ -66,9 +70,9 @@ def judge_requests(
     envelope, filename = F.col("_envelope"), F.col("_filename")
     cleaned = parsed.withColumns(
         {
-            "_filename": strip(field(envelope, "filename", "string")),
-            "upload_type": normalize_token(field(envelope, "upload_type", "string")),
-            "area": normalize_token(field(envelope, "table", "string")),
+            "_filename": strip(field_text(envelope, "filename")),
+            "upload_type": normalize_token(field_text(envelope, "upload_type")),
+            "area": normalize_token(field_text(envelope, "table")),
         }
     )
     routable = (filename != "") & F.col("upload_type").isin(*upload_types) & F.col("area").isin(*areas)
@@ -113,15 +117,22 @@ def _store(lake: Lakehouse, judged: DataFrame) -> None:
     kept = judged.withColumns({"body": F.when(accepted, F.col("body")), "load_id": F.lit(load_id).cast("bigint")})
     with materialized(kept.select(*dict.fromkeys(_LOG_COLUMNS + _ENVELOPE_COLUMNS)), lake.spark) as requests:
         changes = _changed_envelopes(lake, requests.where(accepted))
+        stored = envelope_table(lake)
         envelopes, log = run_together(
-            lake.spark,
-            lambda: draft_merge(lake, ENVELOPES, changes, ["blob_path"], ["upload_type", "area", "load_id"]),
-            lambda: lake.draft(REQUEST_LOG, requests.select(*_LOG_COLUMNS)),
+            lake.spark, lambda: stored.draft(changes), lambda: lake.draft(REQUEST_LOG, requests.select(*_LOG_COLUMNS))
         )
-    lake.publish(envelopes)
+    stored.publish(envelopes)
+    stored.fold()
     lake.attach(log, {"load_id": load_id})
 
 
+def envelope_table(lake: Lakehouse) -> MergedTable:
+    """The table of the envelope at each path, created if it is missing."""
+    table = MergedTable(lake, ENVELOPES, ("blob_path",), ("upload_type", "area", "load_id"))
+    table.ensure(_ENVELOPE_SCHEMA)
+    return table
+
+
 def _changed_envelopes(lake: Lakehouse, accepted: DataFrame) -> DataFrame:
     """For each path uploaded to, the envelope that now stands there and its `upload_count`."""
     paths = accepted.select("blob_path")

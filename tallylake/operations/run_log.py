@@ -5,7 +5,10 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallylake.functions.dates import run_timestamp
 from tallylake.session import small_frame
@@ -14,15 +17,19 @@ from tallylake.sources.lakehouse import Lakehouse
 RUN_LOG = "operations.run_log"
 
 _SCHEMA = (
-    "job string, stage string, started_at timestamp, status string, row_count bigint, duration_s double, note string"
+    "job string, stage string, started_at timestamp, status string, row_count bigint, duration_s double, note string, "
+    "counts map<string, bigint>, cut_off timestamp"
 )
 
+# The time within which a refresh should be done.
+TARGET_S = 600
+
 logger = logging.getLogger("tallylake")
 
 
 @dataclass
 class Stage:
-    """One entry of the log; the job fills in `row_count` and, if it has one, a `note`."""
+    """One entry of the log; the job fills in `row_count` and, if it has them, a `note` and further `counts`."""
 
     job: str
     name: str
@@ -31,30 +38,36 @@ class Stage:
     row_count: int | None = None
     duration_s: float | None = None
     note: str | None = None
+    counts: dict[str, int] = field(default_factory=dict)
 
 
 class RunLog:
     """Logs each stage as it ends, and appends them all to `RUN_LOG` when the run ends or fails.
 
-    The run as a whole is the stage `run`, with the rows of its first stage.
+    The run as a whole is the stage `run`, with the rows of its first stage. It is entered as
+    failed when it starts, so that even a killed run stays in the log.
     """
 
-    def __init__(self, lake: Lakehouse, job: str):
+    def __init__(self, lake: Lakehouse, job: str, cut_off: dt.datetime | None = None):
         self.lake = lake
         self.job = job
+        self.cut_off = cut_off and run_timestamp(cut_off)
         self.stages: list[Stage] = []
 
     def __enter__(self) -> "RunLog":
-        self.started_at = run_timestamp()
+        self.started_at, self.run_id = run_timestamp(), self.lake.next_load_id(RUN_LOG)
+        self._write(Stage(self.job, "run", self.started_at, note="did not end"))
         return self
 
     def __exit__(self, error_type: type | None, *_) -> None:
         status, note = ("failed", error_type.__name__) if error_type else ("succeeded", None)
         rows = self.stages[0].row_count if self.stages else None
         duration_s = (run_timestamp() - self.started_at).total_seconds()
-        run = Stage(self.job, "run", self.started_at, status, rows, duration_s, note)
-        entries = small_frame(self.lake.spark, [astuple(stage) for stage in (*self.stages, run)], _SCHEMA)
-        self.lake.append(RUN_LOG, entries.coalesce(1), run_id=self.lake.next_load_id(RUN_LOG))
+        self._write(*self.stages, Stage(self.job, "run", self.started_at, status, rows, duration_s, note))
+
+    def _write(self, *stages: Stage) -> None:
+        entries = small_frame(self.lake.spark, [(*astuple(stage), self.cut_off) for stage in stages], _SCHEMA)
+        self.lake.append(RUN_LOG, entries.coalesce(1), run_id=self.run_id)
 
     @contextmanager
     def stage(self, name: str) -> Iterator[Stage]:
@@ -66,3 +79,34 @@ class RunLog:
         finally:
             stage.duration_s = time.monotonic() - start
             logger.info("%s: %s %s, %s rows in %.1f s", self.job, name, stage.status, stage.row_count, stage.duration_s)
+
+
+def daily_run_report(log: DataFrame, job: str = "daily_load") -> DataFrame:
+    """One row per run of the scheduled load, from `RUN_LOG` alone: its attempts, counts and seconds.
+
+    An attempt repeats the one before it if that failed and had the same cut-off. What a run took
+    and merged is counted by the first attempt that got so far, and the tables' sizes by the last.
+    """
+    log, stage, succeeded = log.where(F.col("job") == job), F.col("stage"), F.col("status") == "succeeded"
+    in_order = Window.partitionBy("job").orderBy("run_id")
+    repeats = ~F.lag(succeeded, 1, True).over(in_order) & F.lag("cut_off").over(in_order).eqNullSafe(F.col("cut_off"))
+    attempts = log.where(stage == "run").withColumn("is_first", ~repeats)
+    attempts = attempts.select("run_id", F.count_if("is_first").over(in_order).cast("int").alias("run_no"))
+
+    def counted(name: str, choose=F.min_by) -> Column:
+        count = F.try_element_at("counts", F.lit(name))
+        return F.coalesce(choose(count, F.when(count.isNotNull(), F.col("run_id"))), F.lit(0)).alias(name)
+
+    def seconds(*stages: str) -> Column:
+        return F.coalesce(F.sum(F.when(stage.isin(*stages), F.col("duration_s"))), F.lit(0.0))
+
+    runs = log.join(attempts, "run_id").groupBy("run_no", "cut_off").agg(
+        F.max_by("status", F.when(stage == "run", F.col("run_id"))).alias("status"),
+        F.count_if(stage == "run").alias("attempts"),
+        F.count_if((stage == "run") & ~succeeded).alias("failed_attempts"),
+        *[counted(name) for name in ("raw_rows", "null_key_rows", "inserted", "updated")],
+        *[counted(name, F.max_by) for name in ("silver_rows", "daily_rows", "monthly_rows")],
+        seconds("check", "merge").alias("merge_s"),
+        seconds("summaries").alias("summary_s"),
+    )
+    return runs.withColumn("over_target", F.col("merge_s") + F.col("summary_s") >= TARGET_S)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import join_hot_keys
-from tallylake.session import materialize
+from tallylake.session import Passes
 
 
 def follow_to_root(parents: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     Each pass jumps to the ancestor's ancestor, doubling the distance covered. Some unfinished node
     of a finite chain always finishes, so when a pass finishes none, only loops are left.
     """
-    state = materialize(
+    passes = Passes()
+    state = passes.store(
         parents.select(
             "node",
             "parent",
@@ -31,7 +32,7 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     )
     unfinished, before = state.where(~F.col("finished")).count(), None
     while unfinished and unfinished != before:
-        state = materialize(_jump(state))
+        state = passes.store(_jump(state))
         unfinished, before = state.where(~F.col("finished")).count(), unfinished
     return state.select(
         "node",
@@ -62,13 +63,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
     large-star, small-star method of Kiveris et al. (2014), which never adds to the number of links
     and never pairs up the neighbours of a node.
     """
-    edges = materialize(
+    passes = Passes()
+    edges = passes.store(
         links.where(F.col("left") != F.col("right"))
         .select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("leader"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.store(_small_star(_large_star(edges)))
     return edges
 
 

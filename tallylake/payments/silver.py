@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallylake.areas import ENTITY, TRANSACTION, Area
 from tallylake.functions.dates import month_partition, parse_date
 from tallylake.functions.money import MONEY, parse_amount
-from tallylake.operators.versions import assert_unique_key, drop_null_keys, latest_per_key, upsert
-from tallylake.sources.lakehouse import Draft, Lakehouse
-from tallylake.sources.merge import draft_merge
+from tallylake.operators.versions import drop_null_keys, latest_per_key, upsert
+from tallylake.sources.lakehouse import Lakehouse
+from tallylake.sources.merge import MergedTable
 
 BY_MONTH = ("year_month",)
 
@@ -71,27 +71,27 @@ def with_month(rows: DataFrame, day: str = "activity_date") -> DataFrame:
     return rows.withColumn("year_month", month_partition(day))
 
 
-def ensure_table(lake: Lakehouse, area: Area, extra_columns: str = "ingestion_ts timestamp") -> None:
-    """Create the typed silver table of transactions or fees unless it exists."""
+def table(lake: Lakehouse, area: Area) -> MergedTable:
+    """The silver table of transactions or fees."""
+    return MergedTable(lake, area.silver_table, (area.key,), BY_MONTH)
+
+
+def ensure_table(lake: Lakehouse, area: Area, extra_columns: str = "ingestion_ts timestamp") -> MergedTable:
+    """Create the typed silver table of transactions or fees unless it exists, and return it."""
     columns = [
         *[f"{name} string" for name in (area.key, *area.texts)],
         *[f"{name} date" for name in area.dates],
         *[f"{name} {MONEY}" for name in area.amounts],
     ]
-    lake.ensure(area.silver_table, ", ".join([*columns, extra_columns, "year_month string"]), BY_MONTH)
+    stored = table(lake, area)
+    stored.ensure(", ".join([*columns, extra_columns, "year_month string"]))
+    return stored
 
 
 def adopt(lake: Lakehouse, area: Area, rows: DataFrame) -> None:
-    """Start a silver table from rows that are already typed, such as migrated history."""
-    ensure_table(lake, area)
-    draft = lake.draft(area.silver_table, with_month(rows), BY_MONTH)
-    assert_unique_key(draft.rows, [area.key], area.silver_table)
-    lake.publish(draft)
-
-
-def draft_changes(lake: Lakehouse, area: Area, changes: DataFrame, version: Sequence[str] = ()) -> Draft:
-    """Draft the upsert of typed `changes`; the draft's `touched` are the months that it affects."""
-    return draft_merge(lake, area.silver_table, with_month(changes), [area.key], BY_MONTH, version)
+    """Upsert rows that are already typed, such as the migrated history that a silver table starts from."""
+    stored = ensure_table(lake, area)
+    stored.publish(stored.draft(with_month(rows)))
 
 
 def merge_raw(lake: Lakehouse, area: Area, raw: DataFrame) -> DataFrame:
@@ -100,8 +100,7 @@ def merge_raw(lake: Lakehouse, area: Area, raw: DataFrame) -> DataFrame:
     A matched key has every column overwritten, nulls included. Nothing is deleted, and merging the
     same load again changes nothing.
     """
-    ensure_table(lake, area)
-    lake.publish(draft_changes(lake, area, current_records(raw, area)))
+    adopt(lake, area, current_records(raw, area))
     return read(lake, area)
 
 
@@ -110,6 +109,13 @@ def overwrite_entities(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     return lake.replace(ENTITY.silver_table, current_records(raw, ENTITY))
 
 
+def update_entities(lake: Lakehouse, area: Area, current: DataFrame, version: Sequence[str] = ()) -> DataFrame:
+    """Replace a master table with itself and the `current` records of a load, without rereading older loads."""
+    if lake.exists(area.silver_table):
+        current = upsert(lake.read(area.silver_table), current, [area.key], version)
+    return lake.replace(area.silver_table, current)
+
+
 def read(lake: Lakehouse, area: Area) -> DataFrame:
     """A stored silver table without its partition column."""
     return lake.read(area.silver_table).drop(*BY_MONTH)

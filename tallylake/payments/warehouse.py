@@ -13,7 +13,7 @@ from tallylake.operators.joins import join_dimension
 from tallylake.operators.shaping import enforce_types, refresh_window
 from tallylake.payments.gold import MERCHANT_DAY
 from tallylake.payments.silver import BY_MONTH, with_month
-from tallylake.sources.lakehouse import Lakehouse, Partition, in_partitions
+from tallylake.sources.lakehouse import Draft, Lakehouse, Partition, in_partitions
 
 SUMMARY_DAILY = "warehouse.summary_payments_daily"
 SUMMARY_MONTHLY = "warehouse.summary_payments_monthly"
@@ -22,6 +22,8 @@ REPORT_FEED = "reporting.payments_report_feed"
 
 FEED_START = dt.date(2024, 1, 1)
 
+_WINDOW = "window"
+
 # Each total of the summaries, and the transaction amount that it adds up.
 TOTALS = {
     "gross_amount_total": "gross_amount",
@@ -127,9 +129,36 @@ def report_feed(daily: DataFrame, start: dt.date = FEED_START, end: dt.date | No
     )
 
 
-def store_feed(lake: Lakehouse, start: dt.date = FEED_START, end: dt.date | None = None) -> DataFrame:
-    """Replace the report feed from the stored daily summary."""
-    return lake.replace(REPORT_FEED, report_feed(lake.read(SUMMARY_DAILY), start, end))
+def draft_feed(lake: Lakehouse, start: dt.date, end: dt.date, months: Collection[Partition] | None = None) -> Draft:
+    """Draft the report feed, or only `months` of it, from the stored daily summary."""
+    daily = lake.read(SUMMARY_DAILY)
+    if months is not None:
+        daily = daily.where(in_partitions(BY_MONTH, months))
+    return lake.draft(REPORT_FEED, report_feed(daily, start, end), BY_MONTH, months, rebalance=False)
+
+
+def store_feed(lake: Lakehouse, start: dt.date, end: dt.date, months: Collection[Partition] | None = None) -> DataFrame:
+    """Replace the report feed, or only `months` of it, and return it whole."""
+    lake.publish(draft_feed(lake, start, end, months))
+    note_feed_window(lake, start, end)
+    return read_feed(lake)
+
+
+def note_feed_window(lake: Lakehouse, start: dt.date, end: dt.date) -> None:
+    lake.set_bookmark(REPORT_FEED, _WINDOW, f"{start}/{end}")
+
+
+def read_feed(lake: Lakehouse) -> DataFrame:
+    return lake.read(REPORT_FEED).select(*FEED_TYPES, "year_month", "merchant_display")
+
+
+def months_at_moved_edges(lake: Lakehouse, start: dt.date, end: dt.date) -> set[str] | None:
+    """The months with days that this window has and the stored feed's lacks, or the reverse; None without a feed."""
+    stored = lake.bookmark(REPORT_FEED, _WINDOW)
+    if stored is None:
+        return None
+    moves = [sorted(edges) for edges in zip(map(dt.date.fromisoformat, stored.split("/")), (start, end))]
+    return {f"{first + dt.timedelta(days=n):%Y-%m}" for first, last in moves for n in range((last - first).days)}
 
 
 def summary_with_fees(transactions: DataFrame, fees: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """The scheduled load: merge only the new raw rows, and refresh only the months that they affect.
 
-Two bookmarks on the silver table make it resumable. `merged_before` is the ingestion time before
-which all raw rows are merged. `stale_months` lists the months whose summaries lag behind silver; it
-is written before silver changes, because afterwards nothing tells which month a correction left.
+Bookmarks on the silver table make it resumable: the last bronze load that was merged, or for a raw
+table that others fill, `merged_before`, the ingestion time before which all its rows are merged.
 """
 
 import datetime as dt
@@ -15,19 +14,17 @@ from tallylake.areas import ENTITY, MERCHANT_FEE, TRANSACTION
 from tallylake.functions.dates import run_timestamp, utc_date
 from tallylake.ingest import bronze
 from tallylake.operations.run_log import RunLog
-from tallylake.operators.joins import join_dimension
 from tallylake.payments import silver, warehouse
-from tallylake.payments.silver import BY_MONTH
+from tallylake.plans import months
 from tallylake.plans.full_refresh import refine
 from tallylake.quality.records import failed_checks
 from tallylake.session import run_together
-from tallylake.sources.lakehouse import Lakehouse, in_partitions
+from tallylake.sources.lakehouse import Lakehouse
 
 FINDINGS = "quality.transaction_findings"
 
 _SILVER = TRANSACTION.silver_table
 _MERGED_BEFORE = "merged_before"
-_STALE_MONTHS = "stale_months"
 
 
 def run_daily_load(
@@ -42,9 +39,9 @@ def run_daily_load(
     Then refresh the summaries, also for a run that stopped before it got to them, and return the
     monthly one. Raw rows must not be appended with an ingestion time that a run has already passed.
     """
-    with RunLog(lake, "daily_load") as log:
+    with RunLog(lake, "daily_load", cutoff) as log:
         merge_new_rows(lake, raw, cutoff, log)
-        refresh_summaries(lake, merchants, run_time, log)
+        months.refresh(lake, TRANSACTION, merchants, run_time, log)
     return lake.read(warehouse.SUMMARY_MONTHLY)
 
 
@@ -53,23 +50,22 @@ def load_new_files(
 ) -> DataFrame:
     """The same job from the files of `read_landing`, for all areas and on to the report feed, which it returns.
 
-    Unlike the full refresh, it rebuilds no gold table, and only the affected months of the summaries.
+    Every file that is new is merged, whatever the run time. Unlike the full refresh, it rewrites only
+    the affected months of the fact table, the summaries and the feed.
     """
     run_time = run_timestamp(run_time)
     with RunLog(lake, "daily_load") as log:
         with log.stage("bronze") as stage:
-            load_id = lake.next_load_id(bronze.LOADED_FILES)
+            before = bronze.last_load(lake)
             bronze.append_exports(lake, files, run_time)
-            stage.row_count = bronze.raw_records(lake).where(F.col("load_id") == load_id).count()
-        with log.stage("fees_and_entities") as stage:
-            steps = [partial(refine, lake, area) for area in (MERCHANT_FEE, ENTITY)]
-            stage.row_count = sum(run_together(lake.spark, *steps))
-        merge_new_rows(lake, bronze.raw_fields(lake, TRANSACTION), None, log)
-        refresh_summaries(lake, silver.as_merchants(silver.read(lake, ENTITY)), run_time, log)
-        with log.stage("report_feed") as stage:
-            feed = warehouse.store_feed(lake, feed_start, run_time.date())
-            stage.row_count = feed.count()
-    return feed
+            stage.row_count = bronze.raw_records(lake).where(bronze.in_loads(before, before + 1)).count()
+        with log.stage("merge") as stage:
+            others = [partial(refine, lake, area) for area in (MERCHANT_FEE, ENTITY)]
+            transactions = partial(refine, lake, TRANSACTION, partial(_report_findings, lake))
+            stage.counts = run_together(lake.spark, transactions, *others)[0]
+            stage.row_count = stage.counts["raw_rows"]
+        months.refresh(lake, TRANSACTION, silver.as_merchants(silver.read(lake, ENTITY)), run_time, log, feed_start)
+    return warehouse.read_feed(lake)
 
 
 def merge_new_rows(lake: Lakehouse, raw: DataFrame, cutoff: dt.datetime | None, log: RunLog) -> None:
@@ -84,52 +80,22 @@ def merge_new_rows(lake: Lakehouse, raw: DataFrame, cutoff: dt.datetime | None,
                 raw = raw.where(F.col("ingestion_date") >= utc_date(start))
         if cutoff:
             raw = raw.where(F.col("ingestion_ts") < run_timestamp(cutoff))
-        stage.row_count, newest = raw.select(F.count("*"), F.unix_micros(F.max("ingestion_ts"))).first()
+        figures = raw.select(F.count("*"), F.count_if(F.col("id").isNull()), F.unix_micros(F.max("ingestion_ts")))
+        stage.row_count, null_keys, newest = figures.first()
+        stage.counts.update(raw_rows=stage.row_count, null_key_rows=null_keys)
         if not stage.row_count:
             return
         raw = raw.where(F.col("ingestion_ts") <= F.timestamp_micros(F.lit(newest)))
-        findings = raw.select("record_id", "id", "source_file", failed_checks().alias("reasons"))
-        reported = lake.draft(FINDINGS, findings.where(F.size("reasons") > 0))
-        lake.attach(reported, {"ingested_from_us": int(since or 0)})
-        stage.note = f"{reported.rows.count()} rows fail a check"
+        stage.note = f"{_report_findings(lake, raw, int(since or 0))} rows fail a check"
     with log.stage("merge") as stage:
-        draft = silver.draft_changes(lake, TRANSACTION, silver.current_records(raw, TRANSACTION))
-        _remember(lake, _stale_months(lake) | {month for (month,) in draft.touched})
-        lake.publish(draft)
+        months.merge(lake, TRANSACTION, silver.current_records(raw, TRANSACTION), counts=stage.counts)
         lake.set_bookmark(_SILVER, _MERGED_BEFORE, newest + 1)
-        stage.row_count = draft.rows.count()
-        stage.note = f"{len(draft.touched)} months rewritten"
-
-
-def refresh_summaries(lake: Lakehouse, merchants: DataFrame, run_time: dt.datetime | None, log: RunLog) -> None:
-    """The second half of a run: rebuild the months that merges, or changed merchant attributes, left stale."""
-    with log.stage("summaries") as stage:
-        transactions, months = lake.read(_SILVER), None
-        if lake.partitions(warehouse.SUMMARY_MONTHLY):
-            stale = _stale_months(lake) | _months_with_old_attributes(lake, merchants)
-            _remember(lake, stale)
-            months = [(month,) for month in sorted(stale)]
-            transactions = transactions.where(in_partitions(BY_MONTH, months))
-        stage.row_count = 0
-        if months is None or months:
-            warehouse.store_daily(lake, transactions, merchants, run_time, months)
-            monthly = warehouse.store_monthly(lake, months)
-            stage.row_count = (monthly if months is None else monthly.where(in_partitions(BY_MONTH, months))).count()
-        _remember(lake, set())
-        stage.note = "all months" if months is None else f"{len(months)} months"
-
-
-def _stale_months(lake: Lakehouse) -> set[str]:
-    return set(filter(None, (lake.bookmark(_SILVER, _STALE_MONTHS) or "").split(",")))
-
-
-def _remember(lake: Lakehouse, months: set[str]) -> None:
-    lake.set_bookmark(_SILVER, _STALE_MONTHS, ",".join(sorted(months)))
-
-
-def _months_with_old_attributes(lake: Lakehouse, merchants: DataFrame) -> set[str]:
-    shown = lake.read(warehouse.SUMMARY_MONTHLY).select(
-        "merchant_id", *BY_MONTH, F.struct(*ENTITY.texts).alias("shown")
-    )
-    outdated = join_dimension(shown, merchants, "merchant_id").where(F.col("shown") != F.struct(*ENTITY.texts))
-    return {month for (month,) in outdated.select(*BY_MONTH).distinct().collect()}
+        stage.row_count = sum(stage.counts.values())
+
+
+def _report_findings(lake: Lakehouse, raw: DataFrame, taken_from: int) -> int:
+    """Store the rows that fail a check under the bookmark that the run started from, and count them."""
+    findings = raw.select("record_id", "id", "source_file", failed_checks().alias("reasons"))
+    reported = lake.draft(FINDINGS, findings.where(F.size("reasons") > 0))
+    lake.attach(reported, {"taken_from": taken_from})
+    return reported.rows.count()

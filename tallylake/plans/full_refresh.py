@@ -1,6 +1,7 @@
 """The whole refresh: landed JSON files, bronze, silver, gold, warehouse and the report feed."""
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from tallylake.areas import AREAS, ENTITY, TRANSACTION, Area
 from tallylake.functions.dates import run_timestamp
 from tallylake.ingest import bronze
 from tallylake.operations.run_log import RunLog
-from tallylake.operators.versions import drop_null_keys
 from tallylake.payments import gold, silver, warehouse
+from tallylake.plans import months
 from tallylake.quality.counts import check_count
 from tallylake.session import run_together
 from tallylake.sources.lakehouse import Lakehouse
@@ -30,14 +31,9 @@ def refresh_all(
     with RunLog(lake, "full_refresh") as log:
         with log.stage("bronze") as stage:
             bronze.load_landing(lake, landing_root, run_time)
-            stage.row_count, landed = run_together(
-                lake.spark,
-                bronze.raw_records(lake).count,
-                partial(_sum, lake.read(bronze.LOADED_FILES), "record_count"),
-            )
-            check_count("raw rows", stage.row_count, landed)
+            stage.row_count = bronze.raw_records(lake).count()
         with log.stage("silver") as stage:
-            sizes = dict(zip(AREAS, run_together(lake.spark, *[partial(refine, lake, area) for area in AREAS])))
+            sizes = dict(zip(AREAS, run_together(lake.spark, *[partial(_refined_size, lake, area) for area in AREAS])))
             stage.row_count = sum(sizes.values())
         with log.stage("gold") as stage:
             merchants = silver.as_merchants(silver.read(lake, ENTITY))
@@ -51,23 +47,42 @@ def refresh_all(
         with log.stage("report_feed") as stage:
             feed = warehouse.store_feed(lake, feed_start, run_time.date())
             stage.row_count = feed.count()
+        months.mark_current(lake, TRANSACTION)
     return feed
 
 
-def refine(lake: Lakehouse, area: Area) -> int:
-    """Bring an area's silver table up to date with bronze, check that no key is lost, and return its size."""
-    raw, last_load = bronze.raw_fields(lake, area), lake.next_load_id(bronze.LOADED_FILES) - 1
-    if area == ENTITY:
-        stored = silver.overwrite_entities(lake, raw)
-    else:
-        raw = raw.where(F.col("load_id") > int(lake.bookmark(area.silver_table, _MERGED_LOAD) or 0))
-        stored = silver.merge_raw(lake, area, raw)
-    raw_keys = drop_null_keys(raw, [area.raw_key]).select(F.col(area.raw_key).alias("loaded")).distinct()
-    keys = stored.select(F.col(area.key).alias("kept")).join(raw_keys, F.col("kept") == F.col("loaded"), "full")
-    size, loaded, arrived = keys.select(F.count("kept"), F.count("loaded"), F.expr("count(kept, loaded)")).first()
-    check_count(f"keys of the new {area.name} rows in silver", arrived, loaded)
-    lake.set_bookmark(area.silver_table, _MERGED_LOAD, last_load)
-    return size
+def refine(lake: Lakehouse, area: Area, review: Callable[[DataFrame, int], object] | None = None) -> dict[str, int]:
+    """Merge the bronze loads of an area that its silver table lacks, and return the counts of what they held.
+
+    Loads are known by number, so run times may repeat or go back. Their raw rows must be as many as
+    their files had records, and every key must reach silver. Only the latest record of a key is
+    parsed. `review` is shown the raw rows first, with the number of the last load before them.
+    """
+    after, through = int(lake.bookmark(area.silver_table, _MERGED_LOAD) or 0), bronze.last_load(lake)
+    if area != ENTITY:
+        silver.ensure_table(lake, area)
+    new = bronze.in_loads(after, through)
+    raw, key = bronze.keyed_rows(lake, area).where(new), F.col(area.raw_key)
+    files = bronze.read(lake, bronze.LOADED_FILES).where(new & (F.col("source_area") == area.name))
+    rows, null_keys, keys = raw.select(F.count("*"), F.count_if(key.isNull()), F.count_distinct(key)).first()
+    check_count(f"new raw {area.name} rows", rows, _sum(files, "record_count"))
+    counts = {"raw_rows": rows, "null_key_rows": null_keys}
+    if rows or not lake.exists(area.silver_table):
+        if review:
+            review(bronze.with_fields(raw, area), after)
+        latest = silver.latest_raw(raw, area, ["load_id", silver.load_rank(), "record_id"])
+        changes = bronze.with_fields(latest, area).select(*silver.typed_columns(area), "ingestion_ts")
+        if area == ENTITY:
+            silver.update_entities(lake, area, changes)
+        else:
+            months.merge(lake, area, changes, expected_keys=keys, counts=counts)
+    lake.set_bookmark(area.silver_table, _MERGED_LOAD, through)
+    return counts
+
+
+def _refined_size(lake: Lakehouse, area: Area) -> int:
+    refine(lake, area)
+    return lake.read(area.silver_table).count()
 
 
 def _sum(rows: DataFrame, name: str) -> int:

@@ -1,0 +1,113 @@
+"""Keeping the layers above silver current, month by month.
+
+The bookmark `stale_months` of a silver table lists the months whose summaries lag behind it. It is
+written before silver changes, because afterwards nothing tells which month a correction left, and
+it is cleared once every layer has caught up. A run that stops in between loses nothing.
+"""
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallylake.areas import ENTITY, Area
+from tallylake.functions.dates import run_timestamp
+from tallylake.operations.run_log import RunLog
+from tallylake.operators.joins import join_dimension
+from tallylake.payments import gold, silver, warehouse
+from tallylake.payments.silver import BY_MONTH
+from tallylake.quality.counts import check_count
+from tallylake.sources.lakehouse import Lakehouse, in_partitions
+
+_STALE_MONTHS = "stale_months"
+
+
+def merge(
+    lake: Lakehouse,
+    area: Area,
+    changes: DataFrame,
+    version: Sequence[str] = (),
+    expected_keys: int | None = None,
+    counts: dict[str, int] | None = None,
+) -> None:
+    """Upsert typed rows into silver, and mark the months that they leave and enter as stale.
+
+    Nothing is published unless there are `expected_keys` of them. `counts` gets the keys `inserted` and `updated`.
+    """
+    table = silver.table(lake, area)
+    draft = table.draft(silver.with_month(changes), version)
+    old = table.replaced_by(draft).select(*BY_MONTH, F.lit(0).alias("new"))
+    moves = old.union(draft.rows.select(*BY_MONTH, F.lit(1))).groupBy(*BY_MONTH, "new").count().collect()
+    entering, leaving = (sum(row["count"] for row in moves if row.new == new) for new in (1, 0))
+    if expected_keys is not None:
+        check_count(f"keys of the new {area.name} rows in silver", entering, expected_keys)
+    if counts is not None:
+        counts.update(inserted=entering - leaving, updated=leaving)
+    _remember(lake, area, _stale_months(lake, area) | {row.year_month for row in moves})
+    table.publish(draft)
+
+
+def refresh(
+    lake: Lakehouse,
+    area: Area,
+    merchants: DataFrame,
+    run_time: dt.datetime | None,
+    log: RunLog,
+    feed_start: dt.date | None = None,
+) -> None:
+    """Rebuild the summaries' months that merges, or changed merchant attributes, left stale.
+
+    With a `feed_start`, the gold tables and the report feed follow too, and the months that the
+    feed's window has moved over count as stale. Each layer must hold as many transactions as silver.
+    """
+    run_time = run_timestamp(run_time)
+    with log.stage("summaries") as stage:
+        stale = _stale_months(lake, area)
+        moved = warehouse.months_at_moved_edges(lake, feed_start, run_time.date()) if feed_start else set()
+        transactions, months = lake.read(area.silver_table), None
+        has_gold = not feed_start or moved is not None and lake.exists(gold.FACT_TRANSACTIONS)
+        if has_gold and lake.partitions(warehouse.SUMMARY_MONTHLY):
+            stale |= moved | _months_with_old_attributes(lake, merchants)
+            _remember(lake, area, stale)
+            months = [(month,) for month in sorted(stale)]
+            transactions = transactions.where(in_partitions(BY_MONTH, months))
+        if months is None or months:
+            if feed_start:
+                lake.publish(gold.draft_fact(lake, transactions, months))
+            warehouse.store_daily(lake, transactions, merchants, run_time, months)
+            warehouse.store_monthly(lake, months)
+        in_scope, count = F.lit(True) if months is None else in_partitions(BY_MONTH, months), F.col("transaction_count")
+        monthly = lake.read(warehouse.SUMMARY_MONTHLY)
+        figures = monthly.select(F.count_if(in_scope), F.sum(F.when(in_scope, count)), F.count("*"), F.sum(count))
+        stage.row_count, summarized, monthly_rows, silver_rows = (figure or 0 for figure in figures.first())
+        check_count("summarized transactions", summarized, transactions.count())
+        daily_rows = lake.read(warehouse.SUMMARY_DAILY).count()
+        stage.counts.update(silver_rows=silver_rows, daily_rows=daily_rows, monthly_rows=monthly_rows)
+        stage.note = "all months" if months is None else f"{len(months)} months"
+    if feed_start and (months is None or months):
+        with log.stage("report_feed") as stage:
+            check_count("fact rows", lake.read(gold.FACT_TRANSACTIONS).count(), silver_rows)
+            lake.replace(gold.DIM_MERCHANT, gold.dim_merchant(monthly, merchants))
+            stage.row_count = warehouse.store_feed(lake, feed_start, run_time.date(), months).count()
+    mark_current(lake, area)
+
+
+def mark_current(lake: Lakehouse, area: Area) -> None:
+    _remember(lake, area, set())
+
+
+def _stale_months(lake: Lakehouse, area: Area) -> set[str]:
+    return set(filter(None, (lake.bookmark(area.silver_table, _STALE_MONTHS) or "").split(",")))
+
+
+def _remember(lake: Lakehouse, area: Area, months: set[str]) -> None:
+    lake.set_bookmark(area.silver_table, _STALE_MONTHS, ",".join(sorted(months)))
+
+
+def _months_with_old_attributes(lake: Lakehouse, merchants: DataFrame) -> set[str]:
+    shown = lake.read(warehouse.SUMMARY_MONTHLY).select(
+        "merchant_id", *BY_MONTH, F.struct(*ENTITY.texts).alias("shown")
+    )
+    outdated = join_dimension(shown, merchants, "merchant_id").where(F.col("shown") != F.struct(*ENTITY.texts))
+    return {month for (month,) in outdated.select(*BY_MONTH).distinct().collect()}

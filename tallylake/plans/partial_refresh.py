@@ -12,8 +12,7 @@ from tallylake.operators.shaping import refresh_window
 from tallylake.payments import silver
 from tallylake.payments.gold import MERCHANT_DAY, settlement_summary
 from tallylake.payments.silver import BY_MONTH, with_month
-from tallylake.session import materialized
-from tallylake.sources.lakehouse import Lakehouse, in_partitions
+from tallylake.sources.lakehouse import Lakehouse, Partition, in_partitions
 
 DAILY_TOTALS = "gold.settlement_daily"
 WINDOWED_FEED = "reporting.settlement_feed"
@@ -33,13 +32,13 @@ def merge_and_refresh_days(lake: Lakehouse, raw: DataFrame) -> Days:
     summary is refreshed from the drafted merge before silver is switched, so that after a stop a
     rerun still finds the days that were left.
     """
-    with materialized(silver.current_records(raw, TRANSACTION)) as changes:
-        replaced = silver.read(lake, TRANSACTION).join(changes, TRANSACTION.key, "left_semi")
-        dates = replaced.select("activity_date").union(changes.select("activity_date")).distinct()
-        days = [day for (day,) in dates.collect()]
-        merge = silver.draft_changes(lake, TRANSACTION, changes)
-    _replace_days(lake, DAILY_TOTALS, settlement_summary(merge.rows.where(on_days(days))), days)
-    lake.publish(merge)
+    table = silver.table(lake, TRANSACTION)
+    merge = table.draft(with_month(silver.current_records(raw, TRANSACTION)))
+    dates = table.replaced_by(merge).select("activity_date").union(merge.rows.select("activity_date")).distinct()
+    days = [day for (day,) in dates.collect()]
+    merged = table.after(merge).where(in_partitions(BY_MONTH, _months_of(days)) & on_days(days))
+    _replace_days(lake, DAILY_TOTALS, settlement_summary(merged), days)
+    table.publish(merge)
     return days
 
 
@@ -61,10 +60,13 @@ def on_days(days: Days) -> Column:
     return F.when(F.col("activity_date").isNull(), None in days).otherwise(listed)
 
 
+def _months_of(days: Days) -> set[Partition]:
+    return {(UNDATED if day is None else day.isoformat()[:7],) for day in days}
+
+
 def _replace_days(lake: Lakehouse, table: str, fresh: DataFrame, days: Days) -> None:
     """Rewrite only the months that hold `days`, keeping their other days. An emptied month is removed."""
-    months = {(UNDATED if day is None else day.isoformat()[:7],) for day in days}
-    rows = with_month(fresh)
+    months, rows = _months_of(days), with_month(fresh)
     if lake.exists(table):
         rows = rows.unionByName(lake.read(table).where(in_partitions(BY_MONTH, months) & ~on_days(days)))
     lake.replace(table, rows, BY_MONTH, months)

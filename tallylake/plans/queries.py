@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.areas import ENTITY, MERCHANT_FEE, TRANSACTION, Area
 from tallylake.functions.dates import midnight
-from tallylake.operations.run_log import RunLog
+from tallylake.operations.run_log import RUN_LOG, RunLog, daily_run_report
 from tallylake.payments import silver, warehouse
 from tallylake.payments.inputs import merchants, pending, posted
 from tallylake.plans import daily_load, dashboards, full_refresh, partial_refresh, reporting_model, upload_load
@@ -43,11 +43,28 @@ def uploaded_entities_to_silver(spark: SparkSession, data_dir: str) -> DataFrame
     return _uploaded(spark, data_dir, ENTITY)
 
 
+def uploads_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report feed from the upload log, after one run a month before the last and then that one."""
+    lake, requests = Lakehouse.scratch(spark), read_table(spark, data_dir, "upload_requests")
+    june = midnight(dt.date(2025, 6, 1))
+    upload_load.uploads_to_report(lake, requests.where(F.col("received_at") < june), june)
+    return upload_load.uploads_to_report(lake, requests.where(F.col("received_at") >= june), AS_OF)
+
+
 def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary after three scheduled loads on top of the posted transactions.
 
     The second load is stopped between its merge and its summaries, and then run again.
     """
+    return _after_three_loads(spark, data_dir).read(warehouse.SUMMARY_MONTHLY).drop("last_updated", *silver.BY_MONTH)
+
+
+def job_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the run log says about the three loads of `daily_incremental_run`: attempts, counts and seconds."""
+    return daily_run_report(_after_three_loads(spark, data_dir).read(RUN_LOG))
+
+
+def _after_three_loads(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
     transactions, raw = posted(spark, data_dir), pending(spark, data_dir)
     attributes = materialize(merchants(spark, data_dir))
@@ -59,11 +76,12 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.store_monthly(lake)
     march, june = midnight(dt.date(2025, 3, 1)), midnight(dt.date(2025, 6, 1))
     daily_load.run_daily_load(lake, raw, attributes, march, AS_OF)
-    with suppress(InterruptedError), RunLog(lake, "daily_load") as log:
+    with suppress(InterruptedError), RunLog(lake, "daily_load", june) as log:
         daily_load.merge_new_rows(lake, raw, june, log)
         raise InterruptedError
     daily_load.run_daily_load(lake, raw, attributes, june, AS_OF)
-    return daily_load.run_daily_load(lake, raw, attributes, None, AS_OF).drop("last_updated", *silver.BY_MONTH)
+    daily_load.run_daily_load(lake, raw, attributes, None, AS_OF)
+    return lake
 
 
 def daily_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +127,17 @@ def reporting_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sheets_to_converted_commission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the profitability and rate worksheets to commission in US dollars, per month and parent company."""
+    sheets = [read_table(spark, data_dir, name) for name in ("sheet_cells", "dim_customer")]
+    return reporting_model.commission_by_parent(Lakehouse.scratch(spark), *sheets)
+
+
+def sheets_to_subscription_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the subscription worksheets to each customer's monthly ARR, first and last month, and the top ten."""
+    return reporting_model.subscription_measures(Lakehouse.scratch(spark), read_table(spark, data_dir, "sheet_cells"))
+
+
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly figures behind the overview, analysis and drill-down dashboards."""
     revenue = [

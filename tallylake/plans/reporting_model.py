@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tallylake.finance import profitability, rates, subscriptions
 from tallylake.functions.dates import run_timestamp
+from tallylake.functions.money import total
 from tallylake.operators.calendar import calendar_table
 from tallylake.payments import warehouse
+from tallylake.revenue import commission, measures
 from tallylake.session import run_together, small_frame
 from tallylake.sources.lakehouse import Draft, Lakehouse
 
@@ -40,8 +42,8 @@ def refresh_model(
     run_time = run_timestamp(run_time)
 
     def feed() -> list[Draft]:
-        daily = warehouse.store_daily(lake, transactions, merchants, run_time)
-        return [lake.draft(warehouse.REPORT_FEED, warehouse.report_feed(daily, end=run_time.date()))]
+        warehouse.store_daily(lake, transactions, merchants, run_time)
+        return [warehouse.draft_feed(lake, warehouse.FEED_START, run_time.date())]
 
     drafts = run_together(
         lake.spark,
@@ -54,6 +56,7 @@ def refresh_model(
         lambda: [lake.draft(CALENDAR, calendar_table(lake.spark))],
     )
     lake.publish(*[draft for job in drafts for draft in job])
+    warehouse.note_feed_window(lake, warehouse.FEED_START, run_time.date())
     return describe_model(lake)
 
 
@@ -73,3 +76,20 @@ def describe_model(lake: Lakehouse) -> DataFrame:
     )
     jobs = small_frame(lake.spark, [(job,) for job in MODEL], "table_name string")
     return jobs.join(found, "table_name", "left").fillna(0, ["row_count", "outside_calendar"])
+
+
+def commission_by_parent(lake: Lakehouse, cells: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Store the profitability and rate sheets, and convert the stored commission per month and parent company."""
+    rows = profitability.with_parents(profitability.profitability_rows(cells), dim_customer)
+    payments, quotes = run_together(
+        lake.spark, lambda: profitability.TABLE.store(lake, rows), lambda: rates.TABLE.store(lake, rates.rate_rows(cells))
+    )
+    payments = payments.withColumnRenamed("report_date", "payment_date")
+    gross = total("gross_commission").alias("gross_commission")
+    return commission.converted(payments, quotes, ["payment_month", "parent_name"], beside=[gross])
+
+
+def subscription_measures(lake: Lakehouse, cells: DataFrame, n: int = measures.TOP_N) -> DataFrame:
+    """Store the subscription sheets, and evaluate `measures.customer_months` on the stored table."""
+    stored = subscriptions.TABLE.store(lake, subscriptions.subscription_rows(cells))
+    return measures.customer_months(measures.with_periods(stored), n)

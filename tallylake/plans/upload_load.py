@@ -1,19 +1,27 @@
-"""From the upload log to silver, for senders that put their records in the envelope."""
+"""From the upload log to silver and on to the report feed, for senders that put their records in the envelope."""
 
 import dataclasses
+import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.areas import AREAS, Area
-from tallylake.functions.documents import field, with_document
+from tallylake.areas import AREAS, ENTITY, TRANSACTION, Area
+from tallylake.functions.documents import as_json, field, parse_json, records_of, with_document
 from tallylake.ingest import uploads
 from tallylake.ingest.exports import explode_records, with_raw_fields
-from tallylake.payments import silver
+from tallylake.operations.run_log import RunLog
+from tallylake.payments import silver, warehouse
+from tallylake.plans import months
+from tallylake.quality.counts import check_count
+from tallylake.session import materialized, run_together
 from tallylake.sources.lakehouse import Lakehouse
 
-_VERSION = ("received_at", "request_id", "position")
+VERSION = ("received_at", "request_id", "position")
+SOURCE_COLUMNS = "blob_path string, received_at timestamp, request_id bigint, position int"
+
 _MERGED_LOAD = "merged_load"
 
 
@@ -32,35 +40,55 @@ def load_uploads(lake: Lakehouse, requests: DataFrame, areas: Sequence[Area] = A
     """
     envelopes = uploads.store_uploads(lake, requests)
     last_load = lake.next_load_id(uploads.REQUEST_LOG) - 1
-    for area in map(uploaded, areas):
-        appended = lake.next_load_id(area.raw_table) - 1
-        if appended < last_load:
-            new = envelopes.where((F.col("load_id") > appended) & (F.col("area") == area.name) & F.col("loadable"))
-            lake.append(area.raw_table, _records(new), load_id=last_load)
-        _refine(lake, area, last_load)
+    run_together(lake.spark, *[partial(_load_area, lake, uploaded(area), envelopes, last_load) for area in areas])
     return {area: silver.read(lake, uploaded(area)) for area in areas}
 
 
-def _records(envelopes: DataFrame) -> DataFrame:
-    source = ["blob_path", "received_at", "request_id"]
-    records = explode_records(with_document(envelopes, F.col("body")), field(F.col("document"), "records"), source)
-    return records.select(*source, "position", F.to_json("record").alias("payload"))
+def uploads_to_report(
+    lake: Lakehouse,
+    requests: DataFrame,
+    run_time: dt.datetime | None = None,
+    feed_start: dt.date = warehouse.FEED_START,
+) -> DataFrame:
+    """Load all new uploads, refresh the months of gold, warehouse and feed that they affect, and return the feed.
+
+    Those layers have one source, so give uploads and landed files a lakehouse each.
+    """
+    with RunLog(lake, "uploads_to_report") as log:
+        with log.stage("merge"):
+            stored = load_uploads(lake, requests)
+        months.refresh(lake, uploaded(TRANSACTION), silver.as_merchants(stored[ENTITY]), run_time, log, feed_start)
+    return warehouse.read_feed(lake)
+
+
+def raw_records(envelopes: DataFrame) -> DataFrame:
+    """Each record of the envelopes as a `payload`, with its upload and its `position` there."""
+    source, parsed = ["blob_path", "received_at", "request_id"], with_document(envelopes, F.col("body"))
+    records = explode_records(parsed, records_of(field(F.col("document"), "records")), source)
+    return records.select(*source, "position", as_json(F.col("record")).alias("payload"))
 
 
-def _refine(lake: Lakehouse, area: Area, last_load: int) -> None:
-    """Merge the loads that silver lacks; master data, which has no months, is rebuilt whole."""
+def current_records(raw: DataFrame, area: Area) -> DataFrame:
+    """The latest of the `raw_records` of each key, typed."""
+    fields = with_raw_fields(raw.withColumn("record", parse_json(F.col("payload"))), area)
+    return silver.current_records(fields, area, VERSION, keep=("blob_path", *VERSION))
 
-    def current(raw: DataFrame) -> DataFrame:
-        fields = with_raw_fields(raw.withColumn("record", F.try_parse_json("payload")), area)
-        return silver.current_records(fields, area, _VERSION, keep=("blob_path", *_VERSION))
 
+def _load_area(lake: Lakehouse, area: Area, envelopes: DataFrame, last_load: int) -> None:
+    """Append the loads that the raw table lacks, merge those that silver lacks, and check that their keys arrived."""
+    appended = lake.next_load_id(area.raw_table) - 1
+    if appended < last_load:
+        new = envelopes.where((F.col("load_id") > appended) & (F.col("area") == area.name) & F.col("loadable"))
+        lake.append(area.raw_table, raw_records(new), load_id=last_load)
     merged = int(lake.bookmark(area.silver_table, _MERGED_LOAD) or 0)
     if merged == last_load:
         return
-    raw = lake.read(area.raw_table)
-    if area.dates:
-        silver.ensure_table(lake, area, "blob_path string, received_at timestamp, request_id bigint, position int")
-        lake.publish(silver.draft_changes(lake, area, current(raw.where(F.col("load_id") > merged)), _VERSION))
-    else:
-        lake.replace(area.silver_table, current(raw))
+    with materialized(current_records(lake.read(area.raw_table).where(F.col("load_id") > merged), area)) as changes:
+        if area.dates:
+            silver.ensure_table(lake, area, SOURCE_COLUMNS)
+            months.merge(lake, area, changes, VERSION)
+        else:
+            silver.update_entities(lake, area, changes, VERSION)
+        arrived = lake.read(area.silver_table).join(changes, area.key, "left_semi")
+        check_count(f"keys of the new {area.name} rows in silver", arrived.count(), changes.count())
     lake.set_bookmark(area.silver_table, _MERGED_LOAD, last_load)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.areas import AREAS, Area
 from tallylake.functions.dates import month_start, utc_date
-from tallylake.functions.documents import as_map, json_type
+from tallylake.functions.documents import as_map, json_type, scalar_text
 from tallylake.functions.money import parse_amount, total
 from tallylake.functions.text import constants, translate
 from tallylake.ingest.exports import file_records, inspect_files, loadable_files, with_route
@@ -80,5 +80,5 @@ def renamed_fields(files: DataFrame, areas: Sequence[Area] = AREAS) -> DataFrame
     ).agg(
         F.count("*").alias("record_count"),
         F.count_distinct("source_file").alias("file_count"),
-        total(F.when(is_money, parse_amount(F.col("value").try_cast("string")))).alias("amount_missed"),
+        total(F.when(is_money, parse_amount(scalar_text(F.col("value"))))).alias("amount_missed"),
     )

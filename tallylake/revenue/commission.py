@@ -26,15 +26,21 @@ def with_rate(rows: DataFrame, rates: DataFrame, strict: bool = False) -> DataFr
 
 
 def converted(
-    payments: DataFrame, rates: DataFrame, by: Sequence[str] = (), where: Column | None = None, strict: bool = False
+    payments: DataFrame,
+    rates: DataFrame,
+    by: Sequence[str] = (),
+    where: Column | None = None,
+    strict: bool = False,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group, the exact `commission_usd`, and how many payments have no rate or conflicting ones.
 
-    Those payments add nothing. With `strict`, a conflict fails the job.
+    Those payments add nothing. With `strict`, a conflict fails the job. `beside` are further aggregates.
     """
     payments = with_payment_month(payments)
     rated = with_rate(payments if where is None else payments.where(where), rates, strict)
     return rated.groupBy(*by).agg(
+        *beside,
         F.sum(F.col("gross_commission") * F.col("rate_to_usd")).cast(CONVERTED).alias("commission_usd"),
         F.count("*").alias("payment_rows"),
         F.count_if(F.col("match_count") == 0).alias("unconverted_rows"),

@@ -135,6 +135,23 @@ def top_n_value(facts: DataFrame, by: Sequence[str] = (), where: Column | None =
     return join_null_safe(customers, figures.hint("rebalance"), group).select(*by, *values)
 
 
+def customer_months(facts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Each customer's monthly `arr`, its first billable and last paid month, and the month's top `n` customers.
+
+    `in_top_n` says whether it is one of them, ties included, and `top_n_arr` is their total.
+    """
+    month = "revenue_month"
+    leaders = top_customers(facts, [month], n=n).groupBy(month)
+    leaders = leaders.agg(F.min("arr").alias("least_top_arr"), total("arr").alias("top_n_arr"))
+    history = facts.groupBy(CUSTOMER).agg(
+        F.min(F.when(is_billable(), F.col("revenue_date"))).alias("cohort_month"),
+        _last_revenue_month([CUSTOMER]).alias("last_revenue_month"),
+    )
+    months = join_null_safe(current_arr(facts, [month, CUSTOMER]), history, [CUSTOMER])
+    in_top_n = F.coalesce(F.col("arr") >= F.col("least_top_arr"), F.lit(False)).alias("in_top_n")
+    return join_null_safe(months, leaders.hint("rebalance"), [month]).select(*months.columns, in_top_n, "top_n_arr")
+
+
 def yoy_arr_growth(facts: DataFrame, by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
     """Per group and `revenue_month`: `arr`, the ARR of the same month a year earlier, and the growth."""
     dated = with_periods(_filtered(facts, where)).where(F.col("revenue_date").isNotNull())

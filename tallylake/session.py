@@ -65,6 +65,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
 
 
+class Passes:
+    """Stores the passes of an iteration like `materialize`, and removes each once the next is written."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, earlier = rows.sparkSession, self._latest
+        self._latest = scratch_folder(spark)
+        stored = _write_and_read(rows, self._latest, spark)
+        if earlier:
+            folders.remove(spark, earlier)
+        return stored
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, for the length of a `with` block; the copy is removed afterwards.

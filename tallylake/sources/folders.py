@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can read."""
 
+import datetime as dt
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +22,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, which may hold wildcards, names at least one file or folder."""
-    system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+def matching_files(spark: SparkSession, root: str, pattern: str) -> list[tuple[str, dt.datetime, int]]:
+    """The path, modification time and size of each file below `root` that a pattern with wildcards names."""
+    system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) + f"/{pattern}")
+    return [
+        (file.getPath().toString(), dt.datetime.fromtimestamp(file.getModificationTime() / 1000, dt.UTC), file.getLen())
+        for file in system.globStatus(location) or ()
+        if file.isFile()
+    ]
+
+
+def move_if_absent(spark: SparkSession, source: str, target: str) -> None:
+    """Give a complete file its final name, unless an earlier try already put one there."""
+    system, location = _locate(spark, target)
+    if not system.exists(location) and not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def create(spark: SparkSession, path: str) -> None:

@@ -2,9 +2,9 @@
 
 Every write goes to a new folder, a draft. Only once it is complete, and has passed any checks, is
 the table or partition pointed at it. A job that stops while writing therefore leaves the earlier
-table readable, and a job may rewrite the table that it reads. Partitions switch one by one; a stop
-between two switches is repaired by running the job again. Superseded files are never removed here;
-`operations.retention.superseded_files` lists them.
+table readable, and a job may rewrite the table that it reads. New partitions appear together, but
+replaced ones switch one by one, so tables whose rows move between partitions are `merge.MergedTable`s.
+Superseded files are never removed here; `operations.retention.superseded_files` lists them.
 
 Each table is meant to have one writer at a time.
 """
@@ -12,7 +12,7 @@ Each table is meant to have one writer at a time.
 import datetime as dt
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from urllib.parse import unquote
 
@@ -26,6 +26,7 @@ from tallylake.sources import folders
 Partition = tuple[str, ...]
 
 _PARTITION_TYPES = {int: LongType(), str: StringType(), dt.date: DateType()}
+_SUCCESSOR = "__next"
 
 
 @dataclass(frozen=True)
@@ -75,9 +76,10 @@ class Lakehouse:
         return f"{self.prefix}{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        return self.spark.catalog.tableExists(self.name(table)) or self._promote_successor(table)
 
     def read(self, table: str) -> DataFrame:
+        self.exists(table)
         return self.spark.table(self.name(table))
 
     def partitions(self, table: str) -> list[Partition]:
@@ -87,14 +89,14 @@ class Lakehouse:
         return [_parse_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
 
     def tables(self) -> list[str]:
-        """The tables of the namespaces under the root."""
+        """The tables, without the views, of the namespaces under the root."""
         namespaces = folders.children(self.spark, self.root) if folders.exists(self.spark, self.root) else []
         return [
             f"{namespace}.{row.tableName}"
             for namespace in sorted(namespaces)
             if namespace.isidentifier() and self.spark.catalog.databaseExists(self.name(namespace))
             for row in self.spark.sql(f"SHOW TABLES IN {self.name(namespace)}").collect()
-            if not row.isTemporary
+            if not row.isTemporary and not self._is_view(f"{namespace}.{row.tableName}")
         ]
 
     def next_load_id(self, table: str) -> int:
@@ -108,6 +110,9 @@ class Lakehouse:
             folders.create(self.spark, folder)
             self._create(table, StructType.fromDDL(schema) if isinstance(schema, str) else schema, folder, partition_by)
 
+    def ensure_view(self, view: str, query: str) -> None:
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(view)} AS {query}")
+
     def draft(
         self,
         table: str,
@@ -152,8 +157,8 @@ class Lakehouse:
             if not self._fits(draft.table, draft.schema, draft.partition_by):
                 if draft.supersedes is not None:
                     raise ValueError(f"The new rows don't have the layout of {draft.table}.")
-                self.spark.sql(f"DROP TABLE {self.name(draft.table)}")
-            if draft.partition_by:
+                self._succeed(draft)
+            elif draft.partition_by:
                 self.ensure(draft.table, draft.schema, draft.partition_by)
                 self._switch_partitions(draft)
             elif self.exists(draft.table):
@@ -188,6 +193,11 @@ class Lakehouse:
         """Write rows and `attach` them to a table."""
         self.attach(self.draft(table, rows), partition)
 
+    def extend(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Append rows as several partitions, which appear together; those of an earlier try are replaced."""
+        draft = self.draft(table, rows, partition_by)
+        self.publish(replace(draft, supersedes=tuple(draft.locations)))
+
     def detach(self, table: str, partition_by: Sequence[str], partitions: Collection[Partition]) -> None:
         """Take partitions out of a table; their files stay where they are."""
         if partitions:
@@ -201,7 +211,28 @@ class Lakehouse:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()).get(f"tallylake.{name}")
 
     def set_bookmark(self, table: str, name: str, value: object) -> None:
-        self._alter(table, f"SET TBLPROPERTIES ({_quote(f'tallylake.{name}')} = {_quote(str(value))})")
+        note = f"{_quote(f'tallylake.{name}')} = {_quote(str(value))}"
+        kind = "VIEW" if self._is_view(table) else "TABLE"
+        self.spark.sql(f"ALTER {kind} {self.name(table)} SET TBLPROPERTIES ({note})")
+
+    def _is_view(self, table: str) -> bool:
+        return self.spark.catalog.getTable(self.name(table)).tableType == "VIEW"
+
+    def _succeed(self, draft: Draft) -> None:
+        """Give a table another layout. The old one goes only once its successor is complete."""
+        successor = replace(draft, table=draft.table + _SUCCESSOR)
+        if self.exists(successor.table):
+            self._own_layout(successor.table)
+            self.spark.sql(f"DROP TABLE {self.name(successor.table)}")
+        self.publish(successor)
+        self.spark.sql(f"DROP TABLE {self.name(draft.table)}")
+        self._promote_successor(draft.table)
+
+    def _promote_successor(self, table: str) -> bool:
+        waiting = self.spark.catalog.tableExists(self.name(table + _SUCCESSOR))
+        if waiting:
+            self._alter(table + _SUCCESSOR, f"RENAME TO {self.name(table)}")
+        return waiting
 
     def _new_folder(self, table: str) -> str:
         return f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex}"
@@ -263,6 +294,12 @@ class Lakehouse:
         run_together(self.spark, *[partial(self._alter, table, change) for change in moved])
 
 
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
+    """The partitions that rows belong in."""
+    as_text = [F.col(name).cast("string") for name in partition_by]
+    return [tuple(row) for row in rows.select(*as_text).distinct().collect()]
+
+
 def in_partitions(partition_by: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A filter that prunes a table to the listed partitions."""
     if len(partition_by) == 1:

@@ -1,10 +1,7 @@
 """The landing zone, where exports arrive as `<load type>/<area>/<name>.json`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallylake.session import small_frame
 from tallylake.sources import folders
@@ -12,13 +9,17 @@ from tallylake.sources.tables import SCHEMAS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# What stands for the content of a file that Spark will not open.
+HIDDEN = "Not read: rename the file so that it starts with neither a dot nor an underscore."
+
 
 def read_landing(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
     """One row per landed file: `path` below the root, `modified_at`, `size_bytes`, and its body.
 
     The body is `workbook` for an `.xlsx` file and the text `content` for any other. `root` is a
     folder, of which the files matching `pattern` are read; it and its subfolders may be empty or
-    missing. As always, Spark passes over files of no bytes and names that start with `.` or `_`.
+    missing. Spark passes over files of no bytes, and won't open those whose names start with `.` or
+    `_`; the latter are listed with the content `HIDDEN`, so that loads report them.
 
     A root ending in `.parquet` is a snapshot of such a folder with these columns, the form to
     prefer once there are millions of small files.
@@ -27,32 +28,29 @@ def read_landing(spark: SparkSession, root: str, pattern: str = "*.json") -> Dat
         return spark.read.schema(SCHEMAS["landing_files"]).parquet(root)
     if not folders.exists(spark, root):
         return small_frame(spark, [], SCHEMAS["landing_files"])
-    return _describe(_file_reader(spark.read, pattern).load(root), folders.qualified(spark, root))
+    root = folders.qualified(spark, root)
+    return _describe(_file_reader(spark.read, pattern).load(root), root).union(_hidden_files(spark, root, pattern))
 
 
 def stream_landing(spark: SparkSession, root: str, pattern: str = "*.json", batch_bytes: int = 2**36) -> DataFrame:
     """The files of a landing folder as a stream, with the columns of `read_landing`.
 
     No file is too old to be read. Spark knows a file by its path, so one that is overwritten is
-    not read again; send corrections under new names, or use the batch load.
+    not read again; the batch load does reread it, and
+    `streaming.loads.load_upload_versions` streams overwrites.
     """
     reader = _file_reader(spark.readStream, pattern).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return _describe(reader.load(root), folders.qualified(spark, root))
 
 
-def read_json_exports(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None, json_lines: bool = False
-) -> DataFrame:
-    """JSON files as typed columns, for exploring exports: an object is a row, an array several.
-
-    Without a `schema` it is inferred, with fractions as decimals, and malformed files are skipped.
-    Paths may hold wildcards; if none matches a file, the result is empty.
-    """
-    reader = spark.read.options(multiLine=not json_lines, prefersDecimal=True, mode="DROPMALFORMED")
-    present = [path for path in paths if folders.matches_any(spark, path)]
-    if not present:
-        return spark.createDataFrame([], schema or StructType())
-    return (reader.schema(schema) if schema else reader).json(present)
+def _hidden_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The files in the load folders whose names keep Spark from opening them."""
+    prefix = f"{root.rstrip('/')}/"
+    found = [
+        (path.removeprefix(prefix), "blockBlob", modified_at, size, HIDDEN, None)
+        for path, modified_at, size in folders.matching_files(spark, root, f"*/*/[_.]{pattern}")
+    ]
+    return small_frame(spark, found, SCHEMAS["landing_files"])
 
 
 def _file_reader(reader, pattern: str):

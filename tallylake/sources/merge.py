@@ -2,13 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake.operators.versions import assert_unique_key, upsert
 from tallylake.session import materialized
-from tallylake.sources.lakehouse import Draft, Lakehouse, in_partitions
+from tallylake.sources.lakehouse import Draft, Lakehouse, in_partitions, partitions_of
 
 
 @contextmanager
@@ -30,28 +32,98 @@ def unseen_rows(
         yield None if earliest is None else recent.join(new, list(keys), "left_semi")
 
 
-def draft_merge(
-    lake: Lakehouse,
-    table: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    partition_by: Sequence[str],
-    version: Sequence[str] = (),
-) -> Draft:
-    """Draft the `upsert` of `changes` into a table, and check that its key stays unique.
+@dataclass(frozen=True)
+class MergedTable:
+    """A table with one row per key, whose upserts are atomic and write only the rows that they bring.
 
-    One scan of the table's key columns finds the partitions that changed rows leave. Only those,
-    and the ones that changed rows enter, are read in full and rewritten.
+    `name` is a view over two plain tables. `<name>_base` is partitioned by `partition_by`, and
+    `<name>_changes` has one partition per merge, so a single statement publishes a merge. The view
+    hides every row whose key a later merge holds. `fold` moves the changes into the base.
     """
-    if not lake.partitions(table):
-        draft = lake.draft(table, changes, partition_by)
-    else:
-        with materialized(changes, lake.spark) as changes:
-            target = lake.read(table)
-            as_text = [F.col(column).cast("string") for column in partition_by]
-            left = target.join(changes.select(*keys), list(keys), "left_semi").select(*as_text)
-            touched = [tuple(row) for row in left.union(changes.select(*as_text)).distinct().collect()]
-            merged = upsert(target.where(in_partitions(partition_by, touched)), changes, keys, version)
-            draft = lake.draft(table, merged, partition_by, touched)
-    assert_unique_key(draft.rows, keys, table)
-    return draft
+
+    lake: Lakehouse
+    name: str
+    keys: tuple[str, ...]
+    partition_by: tuple[str, ...]
+
+    @property
+    def base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def ensure(self, schema: StructType | str) -> None:
+        """Create the tables and the view unless they exist."""
+        if self.lake.exists(self.name):
+            return
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.lake.ensure(self.base, schema, self.partition_by)
+        self.lake.ensure(self.changes, StructType([*schema]).add("merge_no", "long"), ["merge_no"])
+        columns, keys = ", ".join(schema.names), ", ".join(self.keys)
+        base, changes = self.lake.name(self.base), self.lake.name(self.changes)
+        same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self.keys)
+        self.lake.ensure_view(
+            self.name,
+            f"""SELECT {columns} FROM {base} LEFT ANTI JOIN (SELECT {keys} FROM {changes}) USING ({keys})
+                UNION ALL
+                SELECT {columns} FROM {changes} AS stored
+                LEFT ANTI JOIN (SELECT {keys}, max(merge_no) AS merge_no FROM {changes} GROUP BY {keys}) AS later
+                ON {same_key} AND stored.merge_no < later.merge_no""",
+        )
+
+    def read(self) -> DataFrame:
+        return self.lake.read(self.name)
+
+    def draft(self, rows: DataFrame, version: Sequence[str] = ()) -> Draft:
+        """Draft the upsert of `rows`, and check that their key is unique and never null.
+
+        A matched row is replaced whole. If `version` columns are given, it is replaced only by a
+        later version. The first rows of an empty table become its base.
+        """
+        if not self.lake.partitions(self.changes) and not self.lake.partitions(self.base):
+            draft = self.lake.draft(self.base, rows, self.partition_by)
+        elif version:
+            with materialized(rows, self.lake.spark) as rows:
+                stored = self._matching(rows).select(*self.keys, F.struct(*version).alias("_stored"))
+                is_later = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
+                later = rows.join(stored, list(self.keys), "left").where(is_later).select(*rows.columns)
+                draft = self.lake.draft(self.changes, later)
+        else:
+            draft = self.lake.draft(self.changes, rows)
+        assert_unique_key(draft.rows, self.keys, self.name)
+        return draft
+
+    def publish(self, draft: Draft) -> None:
+        if draft.table == self.base:
+            self.lake.publish(draft)
+        else:
+            self.lake.attach(draft, {"merge_no": self.lake.next_load_id(self.changes)})
+
+    def replaced_by(self, draft: Draft) -> DataFrame:
+        """The current rows that publishing the draft will hide."""
+        return self.read().limit(0) if draft.table == self.base else self._matching(draft.rows)
+
+    def after(self, draft: Draft) -> DataFrame:
+        """The table as it will be once the draft is published."""
+        return draft.rows if draft.table == self.base else upsert(self.read(), draft.rows, self.keys)
+
+    def fold(self) -> int:
+        """Rewrite the base partitions that the changes touch, drop the changes, and return how many merges they were.
+
+        Readers see no difference at any moment: while partitions switch, the changes still hide
+        every copy of their keys in the base.
+        """
+        merges = self.lake.partitions(self.changes)
+        if merges:
+            changes = self.lake.read(self.changes)
+            left = self.lake.read(self.base).join(changes.select(*self.keys), list(self.keys), "left_semi")
+            touched = partitions_of(left.unionByName(changes.drop("merge_no")), self.partition_by)
+            rows = self.read().where(in_partitions(self.partition_by, touched))
+            self.lake.replace(self.base, rows, self.partition_by, touched)
+            self.lake.detach(self.changes, ["merge_no"], merges)
+        return len(merges)
+
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        return self.read().join(rows.select(*self.keys), list(self.keys), "left_semi")

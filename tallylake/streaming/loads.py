@@ -4,22 +4,28 @@ import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.areas import TRANSACTION
-from tallylake.ingest import bronze
+from tallylake.functions.dates import month_partition, parse_date
+from tallylake.ingest import bronze, uploads
 from tallylake.operators.joins import join_null_safe
 from tallylake.operators.versions import drop_null_keys
 from tallylake.payments import silver
-from tallylake.payments.gold import settlement_summary
+from tallylake.payments.gold import MERCHANT_DAY, settlement_summary
 from tallylake.payments.silver import BY_MONTH
+from tallylake.plans import upload_load
 from tallylake.session import materialized
-from tallylake.sources.lakehouse import Draft, Lakehouse
+from tallylake.sources.lakehouse import Draft, Lakehouse, in_partitions, partitions_of
 from tallylake.streaming.runner import start
 
 LIVE = dataclasses.replace(TRANSACTION, silver_table="silver.transactions_live")
 LIVE_SUMMARY = "gold.settlement_daily_live"
 VERSIONS = "bronze.transaction_versions"
+UPLOADED = dataclasses.replace(
+    TRANSACTION, raw_table="bronze.transaction_upload_versions", silver_table="silver.uploaded_transactions_live"
+)
 
 VERSION_COLUMNS = (TRANSACTION.raw_key, *TRANSACTION.fields)
 
@@ -41,8 +47,8 @@ def apply_corrections(lake: Lakehouse, raw: DataFrame, checkpoint: str, every: s
     Each stored row remembers its place in the arrival order, so an older version that comes later
     never wins.
     """
-    silver.ensure_table(lake, LIVE, _ARRIVAL_COLUMNS)
-    return start(raw, lambda batch, _: lake.publish(_draft_batch(lake, batch)), checkpoint, every)
+    table = silver.ensure_table(lake, LIVE, _ARRIVAL_COLUMNS)
+    return start(raw, lambda batch, _: table.publish(_draft_batch(lake, batch)), checkpoint, every)
 
 
 def maintain_daily_summary(
@@ -50,8 +56,8 @@ def maintain_daily_summary(
 ) -> StreamingQuery:
     """Like `apply_corrections`, and keep the daily merchant totals of that table in `LIVE_SUMMARY`.
 
-    The months that a batch touches are summed anew, which takes back what a correction replaces.
-    The summary is switched before silver, so a replayed batch still finds the months that were left.
+    The merchant-days that rows leave or enter are summed anew, which takes back what a correction
+    replaces. The summary is switched before silver, so a replayed batch still finds those that were left.
     """
 
     def totals(transactions: DataFrame) -> DataFrame:
@@ -59,33 +65,79 @@ def maintain_daily_summary(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         merge = _draft_batch(lake, batch)
-        lake.publish(lake.draft(LIVE_SUMMARY, totals(merge.rows), BY_MONTH, merge.touched), merge)
-
-    silver.ensure_table(lake, LIVE, _ARRIVAL_COLUMNS)
+        moved = table.replaced_by(merge).unionByName(merge.rows).select(*MERCHANT_DAY, *BY_MONTH)
+        with materialized(moved.distinct()) as days:
+            months, days = partitions_of(days, BY_MONTH), days.select(*MERCHANT_DAY)
+            touched = in_partitions(BY_MONTH, months)
+            fresh = totals(join_null_safe(table.after(merge).where(touched), days, MERCHANT_DAY, "left_semi"))
+            kept = join_null_safe(lake.read(LIVE_SUMMARY).where(touched), days, MERCHANT_DAY, "left_anti")
+            lake.replace(LIVE_SUMMARY, fresh.unionByName(kept), BY_MONTH, months)
+        table.publish(merge)
+
+    table = silver.ensure_table(lake, LIVE, _ARRIVAL_COLUMNS)
     lake.ensure(LIVE_SUMMARY, totals(silver.read(lake, LIVE)).schema, BY_MONTH)
     return start(raw, apply_batch, checkpoint, every)
 
 
 def _draft_batch(lake: Lakehouse, batch: DataFrame) -> Draft:
     changes = silver.current_records(batch.withColumn("load_rank", silver.load_rank()), LIVE, _ARRIVAL, keep=_ARRIVAL)
-    return silver.draft_changes(lake, LIVE, changes, _ARRIVAL)
+    return silver.table(lake, LIVE).draft(silver.with_month(changes), _ARRIVAL)
 
 
 def drop_redeliveries(lake: Lakehouse, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct version of a transaction, as raw text, to `VERSIONS` exactly once.
 
-    The table itself is the memory of what was seen, however long ago. Copies within a batch are
-    removed before the shuffle, so even a flood of one record never reaches a single task.
+    The table itself is the memory of what was seen, however long ago. Equal versions have the same
+    date, so a batch looks only into its own months. Copies within a batch are removed before the
+    shuffle, so even a flood of one record never reaches a single task.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         load_id = lake.next_load_id(VERSIONS)
-        with materialized(drop_null_keys(batch, ["id"]).select(*VERSION_COLUMNS).distinct(), lake.spark) as versions:
+        with materialized(dated(drop_null_keys(batch, ["id"]).select(*VERSION_COLUMNS).distinct()), lake.spark) as new:
             if load_id > 1:
                 # Narrowing the history to the batch first lets Spark scan it without a shuffle.
-                seen = join_null_safe(lake.read(VERSIONS), versions, VERSION_COLUMNS, "left_semi")
-                versions = join_null_safe(versions, seen.select(*VERSION_COLUMNS), VERSION_COLUMNS, "left_anti")
-            lake.append(VERSIONS, versions, load_id=load_id)
+                history = lake.read(VERSIONS).where(in_partitions(BY_MONTH, partitions_of(new, BY_MONTH)))
+                seen = join_null_safe(history, new.select(*VERSION_COLUMNS), VERSION_COLUMNS, "left_semi")
+                new = join_null_safe(new, seen.select(*VERSION_COLUMNS), VERSION_COLUMNS, "left_anti")
+            lake.extend(VERSIONS, new.withColumn("load_id", F.lit(load_id).cast("bigint")), partition_by)
+
+    def dated(versions: DataFrame) -> DataFrame:
+        return versions.withColumn("year_month", month_partition(parse_date(F.col("activity_date"))))
 
-    lake.ensure(VERSIONS, raw.select(*VERSION_COLUMNS).schema.add("load_id", "long"), ["load_id"])
+    partition_by = [*BY_MONTH, "load_id"]
+    lake.ensure(VERSIONS, dated(raw.select(*VERSION_COLUMNS)).schema.add("load_id", "long"), partition_by)
     return start(raw, apply_batch, checkpoint, every)
+
+
+def load_upload_versions(
+    lake: Lakehouse, requests: DataFrame, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Store arriving uploads, and merge the transactions of every version of every file into `UPLOADED`.
+
+    Uploading a file again under its name corrects its records and deletes none. The latest upload
+    wins in whatever order the requests come, and a replayed batch replaces its own raw partition.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch, lake.spark) as new:
+            uploads.store_uploads(lake, new)
+            versions = uploads.judge_requests(new).where(F.col("loadable") & (F.col("area") == UPLOADED.name))
+            raw = lake.draft(UPLOADED.raw_table, upload_load.raw_records(versions))
+        lake.attach(raw, {"batch_id": batch_id})
+        changes = silver.with_month(upload_load.current_records(raw.rows, UPLOADED))
+        table.publish(table.draft(changes, upload_load.VERSION))
+
+    table = silver.ensure_table(lake, UPLOADED, upload_load.SOURCE_COLUMNS)
+    return start(requests, apply_batch, checkpoint, every)
+
+
+def uploaded_transactions(lake: Lakehouse) -> DataFrame:
+    """The `UPLOADED` transactions, each with how many `file_versions` its file has, and whether its own is current."""
+    files = uploads.envelope_table(lake).read().select(
+        "blob_path", F.col("upload_count").alias("file_versions"), F.col("request_id").alias("current_request")
+    )
+    is_current = (F.col("request_id") == F.col("current_request")).alias("file_is_current")
+    return lake.read(UPLOADED.silver_table).join(files, "blob_path").select(
+        UPLOADED.key, *UPLOADED.fields, "blob_path", "request_id", "file_versions", is_current
+    )

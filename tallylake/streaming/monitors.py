@@ -3,7 +3,7 @@
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,8 @@ from tallylake.ingest.exports import loadable_files
 from tallylake.ingest.uploads import judge_requests
 from tallylake.operations.monitoring import daily_uploads
 from tallylake.session import materialized
-from tallylake.sources.lakehouse import Lakehouse
-from tallylake.sources.merge import draft_merge
+from tallylake.sources.lakehouse import Lakehouse, in_partitions, partitions_of
+from tallylake.sources.merge import MergedTable
 from tallylake.streaming.runner import maintain_table, start
 
 UPLOAD_COUNTS = "monitoring.upload_counts"
@@ -131,7 +131,8 @@ def match_pickups(
     """Keep in `PICKUPS` each loadable file with its first successful run within `limit_s`, if any.
 
     Either side may come first. An outer stream-stream join would need a watermark and drop late
-    rows, so both sides are stored, and each batch matches anew only the files that it concerns.
+    rows, so both sides are stored, by month. A batch matches anew only the files that it
+    concerns, and reads only the months within `limit_s` of its own rows.
     """
     arrivals = loadable_files(files).select("path", "modified_at")
     successes = runs.where(F.col("status") == "succeeded").select("path", "run_id", "started_at")
@@ -139,21 +140,33 @@ def match_pickups(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch, lake.spark) as events:
             new_runs = events.where(F.col("run_id").isNotNull()).select(*successes.columns)
-            lake.append(SUCCESSFUL_RUNS, new_runs, batch_id=batch_id)
-            concerned = events.where(F.col("run_id").isNull()).select(*arrivals.columns)
-            if lake.partitions(PICKUPS):
-                waiting = lake.read(PICKUPS).join(new_runs.select("path").distinct(), "path", "left_semi")
-                concerned = concerned.union(waiting.select(*arrivals.columns))
-            latest = concerned.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
-            matches = _first_runs(latest, lake.read(SUCCESSFUL_RUNS), limit_s)
-            by_month = matches.withColumn("year_month", month_partition(utc_date("modified_at")))
-            lake.publish(draft_merge(lake, PICKUPS, by_month, ["path"], ["year_month"]))
-
-    columns = "path string, modified_at timestamp, run_id bigint, wait_s bigint, on_time boolean, year_month string"
-    lake.ensure(PICKUPS, columns, ["year_month"])
+            numbered = in_months(new_runs, "started_at").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            lake.extend(SUCCESSFUL_RUNS, numbered, ["year_month", "batch_id"])
+            waiting = pickups.read().where(near(new_runs, "started_at", -limit_s))
+            waiting = waiting.join(new_runs.select("path").distinct(), "path", "left_semi").select(*arrivals.columns)
+            concerned = events.where(F.col("run_id").isNull()).select(*arrivals.columns).union(waiting)
+            with materialized(concerned.groupBy("path").agg(F.max("modified_at").alias("modified_at"))) as latest:
+                history = lake.read(SUCCESSFUL_RUNS).where(near(latest, "modified_at", limit_s))
+                pickups.publish(pickups.draft(in_months(_first_runs(latest, history, limit_s), "modified_at")))
+
+    def in_months(rows: DataFrame, instant: Column | str) -> DataFrame:
+        return rows.withColumn("year_month", month_partition(utc_date(instant)))
+
+    def near(rows: DataFrame, instant: str, seconds: int) -> Column:
+        """A filter for the months from each row's `instant` to so many seconds later."""
+        days = F.sequence(utc_date(instant), utc_date(plus_seconds(instant, seconds)))
+        months = rows.select(F.explode(days).alias("day")).select(month_partition("day").alias("year_month"))
+        return in_partitions(["year_month"], partitions_of(months, ["year_month"]))
+
+    pickups = pickup_table(lake)
+    pickups.ensure("path string, modified_at timestamp, run_id bigint, wait_s bigint, on_time boolean, year_month string")
     return start(arrivals.unionByName(successes, allowMissingColumns=True), apply_batch, checkpoint, every)
 
 
+def pickup_table(lake: Lakehouse) -> MergedTable:
+    return MergedTable(lake, PICKUPS, ("path",), ("year_month",))
+
+
 def _first_runs(files: DataFrame, runs: DataFrame, limit_s: int) -> DataFrame:
     """Joining on the time slot as well as the path spreads the runs of a much-retried file."""
     slot = F.floor(F.unix_seconds("modified_at") / limit_s)

@@ -79,8 +79,8 @@ def principal(*claims):
 WRITER = principal({"typ": "role", "val": "DataIngest.Write"})
 
 
-def upload(request_id, received_at, filename, records=None):
-    body = {"filename": filename, "upload_type": "daily", "table": "transaction", "records": records}
+def upload(request_id, received_at, filename, records=None, area="transaction"):
+    body = {"filename": filename, "upload_type": "daily", "table": area, "records": records}
     return request_id, received_at, WRITER, json.dumps(body)
 
 

@@ -22,7 +22,7 @@ def evaluate(spark, function, inputs):
 
 def test_amounts_are_rounded_to_cents_or_null(spark):
     readable = {"1.005": "1.01", "-1.005": "-1.01", " 125e-2 ": "1.25", "9999999999999999.994": "9999999999999999.99"}
-    unreadable = ["1,000.00", "$5.00", "n/a", "", "\t1", "1\n", "٣", "1e", "9999999999999999.995", "1e-999999999", None]
+    unreadable = ["1,000.00", "$5.00", "n/a", "", "\t1", "1\n", "٣", "1e", "9999999999999999.995", None]
     expected = {key: money(value) for key, value in readable.items()} | dict.fromkeys(unreadable)
     assert evaluate(spark, amounts.parse_amount, expected) == expected
 
@@ -93,7 +93,7 @@ def test_base64_must_be_standard_and_hold_utf8(spark):
 
 def parsed(spark, texts):
     parsed_rows = documents.with_document(frame(spark, "input string", [(value,) for value in texts]), F.col("input"))
-    return by_key(parsed_rows.withColumn("json", F.to_json("document")), "input", "json")
+    return by_key(parsed_rows.withColumn("json", documents.as_json(F.col("document"))), "input", "json")
 
 
 def test_a_document_is_wholly_one_json_value(spark):
@@ -129,4 +129,31 @@ def test_validity_agrees_with_the_standard_library(spark, texts):
 )
 def test_json_values_by_type(spark, function, expected):
     values = ['"7.0"', "7", "7.5", "true", "null", '{"a":1}', "[1]"]
-    assert evaluate(spark, lambda value: function(F.parse_json(value)), values) == dict(zip(values, expected))
+    assert evaluate(spark, lambda value: function(documents.parse_json(value)), values) == dict(zip(values, expected))
+
+
+def test_numbers_keep_their_own_text(spark):
+    numbers = ["1234567890123456.78e0", "1.50", "1e2", "1e400", "1" * 40, "-0", "0.0000001"]
+    document = '{"n":[' + ",".join(numbers) + '],"s":"1.50, \\"2e0]"}'
+    expected = {document: document} | dict.fromkeys(["{1:2}", "[01]", "[1.]"])
+    assert parsed(spark, expected) == expected
+    texts = evaluate(spark, lambda text: documents.scalar_text(documents.parse_json(text)), numbers)
+    assert texts == dict(zip(numbers, numbers))
+    keys = {"1.50": None, "1e2": "100", "1.0": "1", "-120e-1": "-12", "1" * 40: "1" * 40, "0e9": "0", "1e999999999": None}
+    assert evaluate(spark, lambda text: documents.key_text(documents.parse_json(text)), keys) == keys
+
+
+def test_an_array_is_read_element_by_element(spark):
+    expected = {" [ ] ": 0, '[{}, 3, null]\n': 3, "{}": 1, "7": None}
+    damaged = ["[{}] x", "[{}][{}]", "[{},]", "[{}", "{}\n{}", "[{}]]", "{},{}", "", None]
+    texts = frame(spark, "input string", [(text,) for text in [*expected, *damaged]])
+    found = documents.with_elements(texts, F.col("input")).withColumn("size", F.array_size("elements"))
+    assert by_key(found, "input", "size") == expected | dict.fromkeys(damaged)
+    assert by_key(found, "input", "is_json") == dict.fromkeys(expected, True) | dict.fromkeys(damaged, False)
+
+
+def test_amounts_with_extreme_exponents(spark):
+    expected = {"0e50": 0, "1e-10000": 0, "1e-999999999": 0, "-0.0e99999999999": 0, "1e99999999999": None}
+    expected |= {"0.001e18": 10**15, "1e16": None}
+    expected |= {"5e-3": Decimal("0.01"), "4.9e-3": 0, " 125E-2 ": Decimal("1.25"), "1" + "0" * 12_000 + "e-12000": 1}
+    assert evaluate(spark, amounts.parse_amount, expected) == expected

@@ -1,13 +1,18 @@
 import json
+import os
 import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.areas import ENTITY, TRANSACTION
 from tallylake.ingest import bronze, queries, uploads
+from tallylake.ingest.compaction import compact_raw_days
 from tallylake.ingest.explore import explore_area
-from tallylake.sources.landing import read_json_exports, read_landing
+from tallylake.ingest.initial_export import export_history
+from tallylake.sources import folders
+from tallylake.sources.landing import read_landing
 from tests.support import (
     WRITER,
     Stop,
@@ -127,13 +132,64 @@ def test_exploring_unites_folders_whose_fields_differ(spark, tmp_path):
         {
             "initial/entity/a.json": '[{"entity_id": 1, "divisionName": "West", "since": 2020}]',
             "daily/entity/b.json": '{"entity_id": "M2", "division_name": "East"}',
-            "lines.json": '{"n": 1}\n{"n": 2}',
+            "daily/entity/lines.json": '{"entity_id": "L1"}\n{"entity_id": "L2"}',
+            "daily/entity/stray.json": '[3, {"entity_id": "M3"}]',
+            "daily/entity/_hidden.json": '{"entity_id": "H"}',
         },
     )
     explored = explore_area(spark, root, ENTITY)
-    assert explored.columns == [
-        "load_type", "entity_id", "merchant_name", "division_name", "industry_category", "since"
-    ]
-    assert rows(explored) == [("daily", "M2", None, "East", None, None), ("initial", "1", None, "West", None, 2020)]
-    lines = read_json_exports(spark, [f"{root}/lines.json", f"{root}/none/*"], "n int", json_lines=True)
-    assert rows(lines) == [(1,), (2,)]
+    assert explored.columns[3:] == ["entity_id", "merchant_name", "division_name", "industry_category", "since"]
+    assert set(rows(explored, "source_file", "problem", "entity_id", "division_name", "since")) == {
+        ("initial/entity/a.json", None, "1", "West", 2020),
+        ("daily/entity/b.json", None, "M2", "East", None),
+        ("daily/entity/stray.json", None, "M3", None, None),
+        ("daily/entity/stray.json", "not_an_object", None, None, None),
+        ("daily/entity/lines.json", "invalid_json", None, None, None),
+        ("daily/entity/_hidden.json", "hidden_name", None, None, None),
+    }
+
+
+def test_an_export_larger_than_a_variant_loads_every_record(spark, lake, tmp_path):
+    record = json.dumps({"id": "t", "memo": "x" * 10_000})
+    bronze.load_landing(lake, write_files(tmp_path, {"initial/transaction/a.json": f"[{','.join([record] * 14_000)}]"}))
+    assert rows(lake.read(bronze.LOADED_FILES), "verdict", "record_count") == [("ok", 14_000)]
+    assert lake.read(TRANSACTION.raw_table).where(F.length("payload") > 10_000).count() == 14_000
+
+
+def test_the_loads_of_a_day_compact_to_one_file_and_loading_goes_on(spark, lake):
+    def load(key):
+        files = table(spark, "landing_files", [landed(f"daily/transaction/{key}.json", {"id": key})])
+        bronze.append_exports(lake, files, instant("2025-07-01"))
+
+    def stored(after=0):
+        return rows(bronze.read(lake, TRANSACTION.raw_table).where(bronze.in_loads(after, 9)), "record_key", "load_id")
+
+    for key in "abc":
+        load(key)
+    with stopped_before("detach", TRANSACTION.raw_table, 1), pytest.raises(Stop):
+        compact_raw_days(lake, TRANSACTION.raw_table, "record_key")
+    assert stored() == [("a", 1), ("b", 2), ("c", 3)]
+    assert rows(compact_raw_days(lake, TRANSACTION.raw_table, "record_key"), "row_count", "files_after") == [(3, 1)]
+    assert lake.partitions(TRANSACTION.raw_table) == [("2025-07-01", "3")]
+    load("d")
+    assert stored(after=2) == [("c", 3), ("d", 4)]
+
+
+def test_the_initial_export_comes_back_unchanged_also_after_a_stop(spark, tmp_path, monkeypatch):
+    odd = [{"transaction_id": "", "merchant_id": ' É"\n', "gross_amount": "-9999999999999999.99", "network_fee": 0}]
+    plain = [{"transaction_id": f"t{n}", "activity_date": "1970-01-01"} for n in range(11)]
+    posted, move = table(spark, "posted_transactions", odd + plain), folders.move_if_absent
+
+    def stopping(session, source, target):
+        move(session, source, target)
+        if target.endswith("-1.json"):
+            raise Stop(target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(folders, "move_if_absent", stopping)
+        export_history(posted, str(tmp_path), instant("2025-07-01"), 3)
+    exported = export_history(posted, str(tmp_path), instant("2025-07-01"), 3)
+    assert rows(exported, *posted.columns[:-1]) == rows(posted, *posted.columns[:-1])
+    assert os.listdir(tmp_path) == ["initial"]
+    for path, size in set(rows(exported, "source_file", "file_records")):
+        assert "20250701T000000" in path and len(json.loads((tmp_path / path).read_text())) == size <= 3

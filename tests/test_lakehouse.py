@@ -1,4 +1,5 @@
 import os
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,8 @@ from tallylake.ingest import compaction
 from tallylake.operations.retention import superseded_files
 from tallylake.operators.versions import KeyViolation
 from tallylake.sources.lakehouse import Lakehouse
-from tallylake.sources.merge import draft_merge
-from tests.support import frame, rows
+from tallylake.sources.merge import MergedTable
+from tests.support import Stop, frame, rows
 
 TABLE = "test.items"
 ITEMS = "key string, value int, part string"
@@ -32,23 +33,59 @@ def test_a_table_can_be_rebuilt_from_itself_in_another_layout(spark, tmp_path):
     assert rows(lake.replace(TABLE, lake.read(TABLE).drop("part"))) == [("c", 3)]
 
 
-def test_a_merge_rewrites_only_the_partitions_that_rows_leave_or_enter(spark, lake):
-    lake.replace(TABLE, frame(spark, ITEMS, [("a", 1, "left"), ("b", 2, "untouched")]), ["part"])
-    before = set(lake.read(TABLE).inputFiles())
-    draft = draft_merge(lake, TABLE, frame(spark, ITEMS, [("a", None, "entered")]), ["key"], ["part"])
-    assert draft.touched == [("entered",), ("left",)]
-    assert rows(lake.read(TABLE)) == [("a", 1, "left"), ("b", 2, "untouched")]
-    lake.publish(draft)
-    assert rows(lake.read(TABLE)) == [("a", None, "entered"), ("b", 2, "untouched")]
-    assert sorted(lake.partitions(TABLE)) == [("entered",), ("untouched",)]
-    assert len(before & set(lake.read(TABLE).inputFiles())) == 1
-    assert ["part=left" in path for (path,) in rows(superseded_files(lake), "path")] == [True]
+def merged_table(spark, lake, items):
+    table = MergedTable(lake, TABLE, ("key",), ("part",))
+    table.ensure(ITEMS)
+    table.publish(table.draft(frame(spark, ITEMS, items)))
+    return table
+
+
+def test_a_merge_writes_only_its_own_rows_and_folding_only_their_partitions(spark, lake):
+    table = merged_table(spark, lake, [("a", 1, "left"), ("b", 2, "untouched")])
+    before = set(lake.read(table.base).inputFiles())
+    for value in (5, None):
+        draft = table.draft(frame(spark, ITEMS, [("a", value, "entered")]))
+        table.publish(draft)
+    assert rows(draft.rows) == [("a", None, "entered")] and set(lake.read(table.base).inputFiles()) == before
+    assert rows(table.read()) == [("a", None, "entered"), ("b", 2, "untouched")]
+    assert table.fold() == 2 and not lake.partitions(table.changes)
+    assert rows(table.read()) == [("a", None, "entered"), ("b", 2, "untouched")]
+    assert sorted(lake.partitions(table.base)) == [("entered",), ("untouched",)]
+    assert len(before & set(lake.read(table.base).inputFiles())) == 1
+    assert sum("part=left" in path for (path,) in rows(superseded_files(lake), "path")) == 1
+
+
+def test_readers_see_the_old_or_the_new_table_between_any_two_catalog_statements(spark, lake, monkeypatch):
+    old, new = [("a", 1, "x"), ("b", 2, "x"), ("c", 3, "y")], [("a", 9, "y"), ("b", 2, "x"), ("c", 9, "z")]
+    table, alter, seen, lock = merged_table(spark, lake, old), lake._alter, [], threading.Lock()
+
+    def watched(name, change):
+        with lock:
+            alter(name, change)
+            seen.append(rows(table.read()))
+
+    draft = table.draft(frame(spark, ITEMS, [new[0], new[2]]))
+    assert rows(table.read()) == old
+    monkeypatch.setattr(lake, "_alter", watched)
+    table.publish(draft)
+    table.fold()
+    assert len(seen) >= 5 and all(state == new for state in seen)
+
+
+def test_a_stop_while_the_layout_changes_leaves_a_table(spark, lake, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    lake.replace(TABLE, frame(spark, ITEMS, [("a", 1, "x")]))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(lake, "_alter", stop)
+        lake.replace(TABLE, lake.read(TABLE).drop("part"))
+    assert rows(lake.read(TABLE)) == [("a", 1)]
 
 
 def test_a_merge_that_breaks_the_key_is_refused(spark, lake):
-    lake.replace(TABLE, frame(spark, ITEMS, [("a", 1, "x")]), ["part"])
     with pytest.raises(KeyViolation):
-        draft_merge(lake, TABLE, frame(spark, ITEMS, [("b", 1, "x"), ("b", 2, "y")]), ["key"], ["part"])
+        merged_table(spark, lake, [("a", 1, "x")]).draft(frame(spark, ITEMS, [("b", 1, "x"), ("b", 2, "y")]))
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, lake):
@@ -85,7 +122,7 @@ def test_compaction_keeps_every_row_and_splits_by_size(spark, lake):
     before = fragmented(spark, lake)
     file_bytes = os.path.getsize(lake.read(TABLE).inputFiles()[0].removeprefix("file:"))
     assert rows(compaction.compact(lake, TABLE, ["part"], file_bytes * 3))[1][2] <= 2
-    assert [files for _, _, files in rows(compaction.compact(lake, TABLE, ["part"]))] == [1, 1]
+    assert [files for _, _, files, _ in rows(compaction.compact(lake, TABLE, ["part"]))] == [1, 1]
     assert rows(lake.read(TABLE)) == before
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tallylake.__main__ import main
 from tallylake.areas import MERCHANT_FEE, TRANSACTION
-from tallylake.finance import subscriptions
+from tallylake.finance import profitability, rates, subscriptions
+from tallylake.ingest import bronze
 from tallylake.operations import retention
-from tallylake.operations.run_log import RUN_LOG
+from tallylake.operations.run_log import RUN_LOG, daily_run_report
 from tallylake.payments import gold, silver, warehouse
 from tallylake.plans import daily_load, dashboards, full_refresh, partial_refresh, queries, reporting_model, upload_load
 from tallylake.quality import records
+from tallylake.quality.counts import CountMismatch
 from tallylake.revenue.sql import RATED_PAYMENTS
 from tallylake.sources.lakehouse import Lakehouse
 from tests.support import (
@@ -98,17 +100,86 @@ def test_daily_load_resumes_and_refreshes_only_affected_months(spark, lake):
         ("2024-02", None, instant("2025-01-04")), ("2024-03", 2, instant("2025-01-02"))
     ]
     assert rows(lake.read(daily_load.FINDINGS), "record_id", "reasons") == [(3, ("bad_settlement_amount",))]
+    report = daily_run_report(lake.read(RUN_LOG)).drop("merge_s", "summary_s")
+    assert rows(report) == [
+        (1, instant("2025-01-02"), "succeeded", 1, 0, 2, 0, 2, 0, 2, 2, 2, False),
+        (2, None, "succeeded", 3, 2, 1, 0, 0, 1, 2, 2, 2, False),
+    ]
     renamed = daily_load.run_daily_load(lake, raw, merchants_named(spark, "Store"))
     assert rows(renamed, "merchant_name") == [("Store",), ("Store",)]
 
 
+def test_daily_files_are_merged_whatever_the_run_time_and_spare_other_feed_months(spark, lake):
+    files = [landed("daily/transaction/a.json", [sale("t", "2024-01-05", 1), sale("u", "2024-03-05", 2)])]
+    first = daily_load.load_new_files(lake, table(spark, "landing_files", files), instant("2025-01-02"))
+    march = [path for path in first.inputFiles() if "2024-03" in path]
+    files.append(landed("corrections/transaction/b.json", sale("t", "2024-02-05", 3)))
+    feed = daily_load.load_new_files(lake, table(spark, "landing_files", files), instant("2025-01-01"))
+    assert rows(feed, "year_month", "settlement_total") == [("2024-02", 3.0), ("2024-03", 2.0)]
+    assert march and set(march) < set(feed.inputFiles())
+
+    files.append(landed("daily/transaction/c.json", sale("v", "2024-02-05", 4)))
+    bronze.append_exports(lake, table(spark, "landing_files", files), instant("2025-01-01"))
+    lake.detach(TRANSACTION.raw_table, bronze.PARTITIONING, [("2025-01-01", "3")])
+    with pytest.raises(CountMismatch):
+        full_refresh.refine(lake, TRANSACTION)
+
+
+def test_uploads_reach_the_feed_with_moved_rows_and_new_names(spark, lake):
+    def named(request_id, received_at, name):
+        return upload(request_id, received_at, "m.json", [{"entity_id": "m", "merchant_name": name}], "entity")
+
+    def run(now, *requests):
+        feed = upload_load.uploads_to_report(lake, table(spark, "upload_requests", requests), instant(now))
+        return rows(feed, "merchant_name", "activity_date", "settlement_total", "created_at")
+
+    sales = [sale("moves", "2024-01-05", 1), sale("stays", "2024-02-05", 2), sale("ahead", "2024-06-05", 3)]
+    assert len(run("2024-06-01", upload(1, "2024-05-01", "a.json", sales), named(2, "2024-05-01", "Shop"))) == 2
+    second = [upload(3, "2024-06-02", "a.json", [sale("moves", "2024-03-05", 4)]), named(4, "2024-06-02", "Store")]
+    with stopped_before("publish", warehouse.REPORT_FEED), pytest.raises(Stop):
+        run("2024-07-01", *second)
+    assert run("2024-07-01", *second) == [
+        ("Store", day(date), amount, instant("2024-07-01"))
+        for date, amount in (("2024-02-05", 2.0), ("2024-03-05", 4.0), ("2024-06-05", 3.0))
+    ]
+    assert lake.read(gold.FACT_TRANSACTIONS).count() == 3
+    assert rows(lake.read(gold.DIM_MERCHANT), "merchant_name") == [("Store",)]
+
+
+def test_commission_is_converted_on_the_stored_sheets(spark, lake):
+    payments = [["k", "1/5/2024", "10"], ["k", "1/9/2024", "5"], ["other", "2/1/2024", "7"], ["k", "3/1/2024", "1"]]
+    quotes = [["2024-01-31", "1.5"], ["2024-01-31", "1.5"], ["2024-02-01", "1"], ["2024-03-31", "1"], ["2024-03-31", "2"]]
+    cells = sheet("p", profitability.SHEET, ["ODIN_ID", "Month", "Gross Commission"], *payments)
+    cells += sheet("r", rates.SHEET, ["Month", "RateToUSD"], *quotes)
+    customers = table(spark, "dim_customer", [("k", "K", "Parent")])
+    assert rows(reporting_model.commission_by_parent(lake, table(spark, "sheet_cells", cells), customers)) == [
+        (day("2024-01-31"), "Parent", 15, money("22.5"), 2, 0, 0),
+        (day("2024-02-29"), None, 7, None, 1, 1, 0),
+        (day("2024-03-31"), "Parent", 1, None, 1, 0, 1),
+    ]
+
+
+def test_subscription_measures_keep_ties_and_look_at_all_months(spark, lake):
+    lines = [["A", "P", "0.5", "3"], ["B", "P", "2", "3"], ["C", "P", "0.25", "0"]]
+    cells = sheet("b", subscriptions.SHEET, ["Account", "Product", "Jan 2024", "Feb 2024"], *lines)
+    january, february = day("2024-01-31"), day("2024-02-29")
+    assert rows(reporting_model.subscription_measures(lake, table(spark, "sheet_cells", cells), n=1)) == [
+        (january, "A", 6, february, february, False, 24),
+        (january, "B", 24, january, february, True, 24),
+        (january, "C", 3, None, january, False, 24),
+        (february, "A", 36, february, february, True, 72),
+        (february, "B", 36, january, february, True, 72),
+        (february, "C", 0, None, january, False, 72),
+    ]
+
+
 def test_refreshed_days_equal_a_rebuild_and_spare_other_months(spark, lake):
     dates = {"moves": "2024-01-05", "same month": "2024-02-01", "far": "2024-03-01", "undated": None}
     loaded = [raw_transaction(n, key, activity_date=date) for n, (key, date) in enumerate(dates.items())]
     silver.merge_raw(lake, TRANSACTION, table(spark, "transaction_raw", loaded))
     march = [path for path in partial_refresh.rebuild_daily_totals(lake).inputFiles() if "2024-03" in path]
     moved = [raw_transaction(9, key, activity_date="2024-02-02") for key in ("moves", "undated")]
-    with stopped_before("publish", TRANSACTION.silver_table), pytest.raises(Stop):
+    with stopped_before("attach", silver.table(lake, TRANSACTION).changes), pytest.raises(Stop):
         partial_refresh.merge_and_refresh_days(lake, table(spark, "transaction_raw", moved))
     for expected_days in ({day("2024-01-05"), None, day("2024-02-02")}, {day("2024-02-02")}):
         days = partial_refresh.merge_and_refresh_days(lake, table(spark, "transaction_raw", moved))
@@ -139,7 +210,7 @@ def test_uploads_reach_silver_once_whatever_their_order(spark, lake):
     first = [upload(2, "2025-01-02", "b.json", [sale("t", "2024-01-01", 1), sale("t", "2024-01-01", 2)])]
     late = [*first, upload(1, "2025-01-01", "a.json", [sale("t", "2024-05-01", 9), sale("u", "2024-05-01", 3)])]
     tables = upload_load.uploaded(TRANSACTION)
-    with stopped_before("publish", tables.silver_table), pytest.raises(Stop):
+    with stopped_before("publish", silver.table(lake, tables).base), pytest.raises(Stop):
         upload_load.load_uploads(lake, table(spark, "upload_requests", first), [TRANSACTION])
     upload_load.load_uploads(lake, table(spark, "upload_requests", first), [TRANSACTION])
     for _ in range(2):
@@ -241,3 +312,6 @@ def test_the_command_line_lists_runs_and_refreshes(spark, small_data, tmp_path,
     write_files(tmp_path / "landing", {"corrections/transaction/a.json": json.dumps(sale("t", "2024-02-01", 7))})
     main(["daily", *options])
     assert rows(lake.read(warehouse.REPORT_FEED), "year_month", "settlement_total") == [("2024-02", 7.0)]
+    main(["compact", *options[2:]])
+    assert not lake.partitions(silver.table(lake, TRANSACTION).changes)
+    assert rows(silver.read(lake, TRANSACTION), "transaction_id", "settlement_amount") == [("t", 7)]

@@ -22,6 +22,7 @@ from tests.support import (
     rows,
     stopped_before,
     table,
+    upload,
     write_files,
 )
 
@@ -111,6 +112,29 @@ def test_only_new_versions_are_passed_on(lake, tmp_path):
     assert rows(lake.read(loads.VERSIONS), "gross_amount") == [("5.0",), ("5.00",)]
 
 
+def test_a_batch_reads_only_its_own_months_of_the_versions(lake, tmp_path):
+    feed = Feed(lake, tmp_path, loads.drop_redeliveries, "transaction_raw")
+    feed.deliver([raw_transaction(1, "t", activity_date="2024-1-5"), raw_transaction(2, "u", activity_date="2024-2-5")])
+    (february,) = (path for path in lake.read(loads.VERSIONS).inputFiles() if "2024-02" in path)
+    with open(february.removeprefix("file:"), "w") as file:
+        file.write("deliberately corrupted for the test")
+    feed.deliver([raw_transaction(n, key, activity_date="2024-1-5") for n, key in ((3, "t"), (4, "v"))])
+    assert rows(lake.read(loads.VERSIONS).where("year_month = '2024-01'"), "id") == [("t",), ("v",)]
+
+
+def test_every_version_of_an_overwritten_file_is_merged_in_any_order(lake, tmp_path):
+    feed = Feed(lake, tmp_path, loads.load_upload_versions, "upload_requests")
+    feed.deliver([upload(2, "2025-01-02", "a.json", [{"id": "t", "gross_amount": 2}])])
+    older = upload(1, "2025-01-01", "a.json", [{"id": "t", "gross_amount": 1}, {"id": 1.50, "gross_amount": 1}])
+    feed.deliver([older])
+    feed.replay_last_batch()
+    found = loads.uploaded_transactions(lake)
+    assert rows(found, "transaction_id", "gross_amount", "request_id", "file_versions", "file_is_current") == [
+        ("1.5", 1, 1, 2, False), ("t", 2, 2, 2, True)
+    ]
+    assert lake.read(loads.UPLOADED.raw_table).count() == 3
+
+
 def test_late_requests_are_counted_once(spark, lake, tmp_path):
     feed = Feed(lake, tmp_path, monitors.count_uploads, "upload_requests")
     feed.deliver([(1, "2025-01-01T23:00", None, "é"), (2, "2025-06-01", WRITER, None)])
