@@ -13,23 +13,23 @@ from tallylake.operators.joins import join_hot_keys
 
 SLOW_FACTOR = 3
 
-# An area with fewer training runs than this gets the line fitted to all areas.
-MIN_RUNS = 10
 
+def expected_durations(runs: DataFrame, trained_before: dt.datetime, common_weight: float = 10) -> DataFrame:
+    """For each successful run from `trained_before` on, `expected_s` and whether it `is_slow`.
 
-def expected_durations(runs: DataFrame, trained_before: dt.datetime) -> DataFrame:
-    """For each successful run from `trained_before` on, `expected_s` and whether it `is_slow`."""
+    An area's own line is blended with that of all areas, which counts as much as `common_weight` of its runs.
+    """
     usable = runs.where(
         (F.col("status") == "succeeded") & F.col("duration_s").isNotNull() & F.col("row_count").isNotNull()
     )
     sized = usable.withColumn("size", F.greatest("row_count", F.lit(0)).cast("double"))
     training = sized.where(F.col("started_at") < trained_before)
-    own_lines = _fit(training, ["area"]).where(F.col("runs") >= MIN_RUNS).select("area", "line")
-    common_line = _fit(training, []).select("line").scalar()
-    later = join_hot_keys(sized.where(F.col("started_at") >= trained_before), own_lines, ["area"])
-    estimate = F.col("line.start_s") + F.col("line.per_row_s") * F.col("size")
+    later = join_hot_keys(sized.where(F.col("started_at") >= trained_before), _fit(training, ["area"]), ["area"])
+    own, common = (line["start_s"] + line["per_row_s"] * F.col("size") for line in (F.col("line"), F.col("common")))
+    own_share = F.try_divide("runs", F.col("runs") + common_weight)
+    estimate = common + F.coalesce(own_share * (own - common), F.lit(0.0))
     expected = F.when(estimate < 0, 0.0).otherwise(F.round(estimate, 3))
-    return later.withColumn("line", F.coalesce("line", common_line)).select(
+    return later.withColumn("common", _fit(training, []).select("line").scalar()).select(
         "run_id",
         "area",
         "row_count",

@@ -2,25 +2,26 @@
 
 A day's count is the division's level, times steady growth, times a weekday factor. Growth and
 weekday factors are learned from all divisions together, which keeps small divisions stable.
+Every training day counts, with a weight that halves at a steady rate as it ages.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.payments.analysis import division_days
 from tallylake.session import materialize
 
-GROWTH_WEEKS = 52
-LEVEL_WEEKS = 13
-
-# Faster daily growth or decline than this is taken for a one-off change, not a trend.
-_STEEPEST_TREND = 0.01
-
 
 def volume_forecast(
-    transactions: DataFrame, merchants: DataFrame, first: dt.date, last: dt.date, days: int = 28
+    transactions: DataFrame,
+    merchants: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    days: int = 28,
+    pattern_half_life_days: float = 365,
+    level_half_life_days: float = 42,
 ) -> DataFrame:
     """Learn from the days `first` to `last`, and forecast the `days` after them.
 
@@ -29,22 +30,29 @@ def volume_forecast(
     counts = division_days(transactions, merchants, first, last + dt.timedelta(days=days))
     age, count = F.col("age"), F.col("transaction_count")
     history = materialize(counts.drop("settlement_total").withColumn("age", F.datediff(F.lit(last), "activity_date")))
-    weeks = min(GROWTH_WEEKS, max(((last - first).days + 1) // 7, 1))
-    recent = history.where(age.between(0, weeks * 7 - 1))
+    training = history.where(age >= 0)
 
-    weekly = recent.groupBy(F.floor(age / 7).alias("weeks_ago")).agg(F.sum(count).alias("rows"))
-    slope = weekly.select(F.regr_slope(F.log(F.col("rows") + 0.5), "weeks_ago")).first()[0] or 0.0
-    trend = F.exp(age * max(-_STEEPEST_TREND, min(_STEEPEST_TREND, slope / 7)))
+    def weight(half_life_days: float) -> Column:
+        return F.when(age >= 0, F.pow(0.5, age / half_life_days))
 
-    weekday = F.dayofweek("activity_date")
-    factors = dict(recent.groupBy(weekday).agg(F.sum(count) / F.sum(trend)).collect())
+    daily = training.groupBy("age").agg(F.sum(count).alias("rows"))
+    weekly = daily.groupBy(F.floor(age / 7)).agg(
+        F.sum(weight(pattern_half_life_days)).alias("weight"),
+        F.avg(age).alias("x"),
+        F.log(F.avg("rows") + 0.1).alias("y"),
+    )
+    x, y = F.col("x"), F.col("y")
+    mean_x, mean_y, mean_xx, mean_xy = (F.sum(term * F.col("weight")) / F.sum("weight") for term in (x, y, x * x, x * y))
+    # The added variance draws the slope of a very short history towards no growth.
+    slope = weekly.select((mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x + 7**2)).first()[0] or 0.0
+    trend = F.exp(age * slope)
+
+    weekday, lasting, recent = F.dayofweek("activity_date"), weight(pattern_half_life_days), weight(level_half_life_days)
+    factors = dict(training.groupBy(weekday).agg(F.sum(lasting * count) / F.sum(lasting * trend)).collect())
     shape = trend * F.get(F.lit([factors.get(day, 0.0) for day in range(1, 8)]), weekday - 1)
 
     division = Window.partitionBy("division_name")
-    sets_level = age.between(0, LEVEL_WEEKS * 7 - 1)
-    level = F.try_divide(
-        F.sum(F.when(sets_level, count)).over(division), F.sum(F.when(sets_level, shape)).over(division)
-    )
+    level = F.try_divide(F.sum(recent * count).over(division), F.sum(recent * shape).over(division))
     fitted = history.withColumns({"level": level, "trained_on": F.sum(F.when(age >= 0, count)).over(division)})
     return fitted.where((age < 0) & (F.col("trained_on") > 0)).select(
         "division_name",
