@@ -63,25 +63,37 @@ def workbook_cells_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbooks_to_arr(spark: SparkSession, data_dir: str) -> DataFrame:
     """From subscription workbooks, as files, to annual recurring revenue per month and product."""
     lake = Lakehouse.scratch(spark)
-    cells = workbooks.load_cells(lake, _workbook_files(spark, data_dir))
+    cells = workbooks.load_cells(lake, _workbook_files(spark, data_dir), subscriptions.SHEET)
     return workbooks.arr_by_product(workbooks.load_subscriptions(lake, cells))
 
 
 def workbooks_to_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """From profitability workbooks, as files, to the typed fact table with each business's parent."""
     lake = Lakehouse.scratch(spark)
-    cells = workbooks.load_cells(lake, _workbook_files(spark, data_dir))
+    cells = workbooks.load_cells(lake, _workbook_files(spark, data_dir), profitability.SHEET)
     return workbooks.load_profitability(lake, cells, read_table(spark, data_dir, "dim_customer"))
 
 
+def workbooks_to_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From exchange-rate workbooks, as files, to one table of currency, month and rate."""
+    lake, saved = Lakehouse.scratch(spark), read_table(spark, data_dir, "rate_workbooks")
+    # Saved workbooks may share a path, so each goes by its id and its path until its sheet is read.
+    numbered = saved.select(F.concat_ws(":", "file_id", "path").alias("path"), "workbook")
+    landed = _workbook_files(spark, data_dir).select(F.concat(F.lit(":"), "path").alias("path"), "workbook")
+    cells = workbooks.load_cells(lake, numbered.union(landed), rates.SHEET, keep_errors=True)
+    path = F.regexp_replace("workbook", "^[^:]*:", "").alias("path")
+    return workbooks.load_rates(lake, cells).select(path, *rates.TABLE.columns[1:])
+
+
 def profitability_sheet_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profitability sheets as written, under one set of headers, for checking rejected rows by eye.
 
-    It keeps the account ids and comments that the load leaves out.
+    It keeps the account ids and comments that the load leaves out, and names any other headers used.
     """
-    table = sheet_as_table(sheet_named(_cells(spark, data_dir), profitability.SHEET))
-    headers = {"account_id": ["Account ID"], **profitability.TEXTS, **profitability.DATES, **profitability.NUMBERS}
-    headers["comment"] = ["Comment"]
-    for name, aliases in headers.items():
-        table = conform_column(table, name, aliases, F.lit(None).cast("string"), strict=False)
-    return table.select("workbook", "row_no", *headers)
+    fields = {"account_id": ["Account ID"], **profitability.TEXTS, **profitability.DATES, **profitability.NUMBERS}
+    fields["comment"] = ["Comment"]
+    columns = {header: f"{name}_{place}" for name, headers in fields.items() for place, header in enumerate(headers)}
+    table = sheet_as_table(sheet_named(_cells(spark, data_dir), profitability.SHEET), columns)
+    for name, headers in fields.items():
+        table = conform_column(table, name, [columns[header] for header in headers], F.lit(None), strict=False)
+    return table.select("workbook", "row_no", *fields, F.map_keys("other_cells").alias("other_headers"))

@@ -164,12 +164,16 @@ FROM headers h LEFT JOIN details USING (workbook, col_no) LEFT JOIN stated USING
 WHERE h.header_date IS NOT NULL GROUP BY workbook, col_no, h.header_date, stated_total
 """
 
+_REVIEWED = ("Account ID", "Account Name", "ODIN_ID", "BusinessKey", "Payment Type", "Month", "Comment")
+_REVIEWED += tuple(_NUMBERS.values())
+
 PROFITABILITY_SHEET_REVIEW = f"""
 WITH {_sheet("Updated Variance by MID")}
 SELECT workbook, row_no, {_under("Account ID")} AS account_id, {_under("Account Name")} AS business,
        coalesce({_under("ODIN_ID")}, {_under("BusinessKey")}) AS business_key, {_under("Payment Type")} AS payment_type,
        {_under("Month")} AS report_date,
        {", ".join(f"{_under(header)} AS {name}" for name, header in _NUMBERS.items())},
-       {_under("Comment")} AS comment
+       {_under("Comment")} AS comment,
+       coalesce(list_sort(list(header) FILTER (WHERE header NOT IN {_REVIEWED})), []) AS other_headers
 FROM body WHERE header IS NOT NULL GROUP BY workbook, row_no
 """

@@ -51,6 +51,7 @@ SCHEMAS = {
         "business_key string, payment_date date, payment_type string, currency string, gross_commission decimal(18,2)"
     ),
     "fx_rates": "rate_month date, currency string, rate_to_usd decimal(18,6)",
+    "rate_workbooks": "file_id bigint, path string, workbook binary",
 }
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tallylake.finance import profitability, queries, rates, subscriptions, workbooks
+from tallylake.operators.sheets import sheet_as_table
 from tallylake.sources import xlsx
 from tests.support import day, input_rows, landed, money, rows, sheet, table, workbook
 
@@ -122,6 +123,31 @@ def test_rates_come_from_date_cells_and_small_numbers(spark, lake):
     assert rows(workbooks.load_rates(lake, cells)) == [("book.xlsx", 2, "IDR", day("2024-01-31"), money("0.000064"))]
 
 
+def test_rate_headers_follow_their_format_and_error_cells_reject_their_rows(spark, lake):
+    error, rate = '<c t="e"><v>#N/A</v></c>', "<c><f>1+1</f><v>2</v></c>"
+    months = '<c s="2"><v>45322.5</v></c><c s="3"><v>45351</v></c><c><v>2024</v></c>'
+    wide = [inline("Curr") + months, inline("EUR") + rate * 3, inline("GBP") + error, error + rate]
+    long = [inline("Month") + inline("RateToUSD"), "<c><v>45351</v></c>" + rate, error + rate]
+    books = {
+        name: workbook(
+            {rates.SHEET: "".join(f"<row>{row}</row>" for row in grid), "Unread": "<row><broken"},
+            formats=["mm", "&quot;FY&quot;0"],
+        )
+        for name, grid in (("wide", wide), ("long", long))
+    }
+    files = table(spark, "landing_files", [landed(name, None, workbook=book) for name, book in books.items()])
+    assert rows(workbooks.load_rates(lake, workbooks.load_cells(lake, files, rates.SHEET, keep_errors=True))) == [
+        ("long", 2, "USD", day("2024-02-29"), 2), ("wide", 2, "EUR", day("2024-01-31"), 2)
+    ]
+    assert rows(lake.read(rates.TABLE.quarantine), "reason") == [("bad_currency",), ("bad_month",), ("bad_rate",)]
+
+
+def test_headers_that_differ_only_in_case_stay_apart(spark):
+    cells = sheet("a", "S", ["Month"], ["Jan"]) + sheet("b", "S", ["MONTH"], ["Feb"])
+    found = sheet_as_table(table(spark, "sheet_cells", cells), {"Month": "month"}).orderBy("workbook").collect()
+    assert [(row.month, row.other_cells) for row in found] == [("Jan", {}), (None, {"MONTH": "Feb"})]
+
+
 def test_no_damage_to_a_file_stops_the_unpacking():
     # The files are damaged at random for the test.
     book, chance = workbook({"Tab": f"<row>{inline('x')}<c t='s'><v>0</v></c></row>"}, ["<t>y</t>"]), random.Random(1)
