@@ -13,7 +13,7 @@ from tallylake.functions.sql import (
     typed_amount,
     typed_date,
 )
-from tallylake.ingest.sql import FILE_RECORDS_WITH_EXACT_AMOUNTS, UPLOAD_INTAKE
+from tallylake.ingest.sql import FILE_RECORDS_WITH_EXACT_AMOUNTS, JUDGED_REQUESTS, UPLOAD_INTAKE
 from tallylake.payments.sql import (
     MONTH,
     PAYMENTS_REPORT_FEED,
@@ -55,11 +55,12 @@ SELECT * EXCLUDE (created_at) FROM ({_feed_from_files(f"modified_at >= {RUN_TIME
 """
 
 
-def _uploaded(area: str, key: str, texts: str, columns: str) -> str:
+def uploaded_records(area: str, key: str, texts: str, columns: str, envelopes: str = UPLOAD_INTAKE) -> str:
+    """The latest record of each key in the loadable `envelopes` of an area."""
     return f"""
 WITH envelopes AS (
     SELECT *, json_extract({amounts_quoted("body")}, '$.records') AS records
-    FROM ({UPLOAD_INTAKE}) WHERE area = '{area}' AND loadable
+    FROM ({envelopes}) WHERE area = '{area}' AND loadable
 ),
 records AS (
     SELECT blob_path, request_id, received_at, unnest(items) AS record, generate_subscripts(items, 1) AS position
@@ -70,20 +71,64 @@ QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY received_at DESC, request
 """
 
 
-UPLOADS_TO_SILVER = _uploaded(
-    "transaction", "id", TRANSACTION_TEXTS, f"id AS transaction_id, merchant_id, {TYPED_FIELDS}"
-)
+UPLOADED_TRANSACTION = ("transaction", "id", TRANSACTION_TEXTS, f"id AS transaction_id, merchant_id, {TYPED_FIELDS}")
+
+UPLOADS_TO_SILVER = uploaded_records(*UPLOADED_TRANSACTION)
 
-UPLOADED_FEES_TO_SILVER = _uploaded(
+UPLOADED_FEES_TO_SILVER = uploaded_records(
     "merchant_fee",
     "fee_id",
     ", ".join(map(json_text, ("fee_id", "merchant_id", "activity_date", "fee_amount"))),
     f"fee_id, merchant_id, {typed_date('activity_date')} AS activity_date, {typed_amount('fee_amount')} AS fee_amount",
 )
 
-UPLOADED_ENTITIES_TO_SILVER = _uploaded(
-    "entity", "entity_id", _ENTITY_TEXTS, "entity_id, merchant_name, division_name, industry_category"
+_UPLOADED_ENTITY = ("entity", "entity_id", _ENTITY_TEXTS, "entity_id, merchant_name, division_name, industry_category")
+
+UPLOADED_ENTITIES_TO_SILVER = uploaded_records(*_UPLOADED_ENTITY)
+
+ACCEPTED_UPLOADS = f"""
+SELECT *, ends_with(filename, '.json') AND NOT contains(filename, '/') AS loadable
+FROM ({JUDGED_REQUESTS}) WHERE reason = 'accepted'
+"""
+
+_STORED_BY_EITHER_RUN = f"""
+FROM ({ACCEPTED_UPLOADS}) QUALIFY row_number() OVER (
+    PARTITION BY blob_path, received_at < TIMESTAMPTZ '2025-06-01 00:00:00+00' ORDER BY received_at DESC, request_id DESC
+) = 1
+"""
+_LOADED_BY_EITHER_RUN = [
+    uploaded_records(*area, _STORED_BY_EITHER_RUN) for area in (UPLOADED_TRANSACTION, _UPLOADED_ENTITY)
+]
+
+# Without `created_at`, which may be either run's time in a row that the second run leaves as it was.
+FEED_FROM_UPLOADS = f"SELECT * EXCLUDE (created_at) FROM ({feed(with_attributes(*_LOADED_BY_EITHER_RUN))})"
+
+SHEETS_TO_CONVERTED_COMMISSION = f"""
+WITH quotes AS (
+    SELECT rate_month, currency, count(DISTINCT rate_to_usd) AS rates, max(rate_to_usd) AS rate
+    FROM ({FX_RATES_LOAD}) GROUP BY ALL
 )
+SELECT last_day(report_date) AS payment_month, parent_name,
+       CAST(sum(gross_commission) AS DECIMAL(28,2)) AS gross_commission,
+       CAST(sum(CAST(gross_commission AS DECIMAL(28,2)) * rate) FILTER (WHERE rates = 1) AS DECIMAL(38,8)) AS commission_usd,
+       count(*) AS payment_rows, count(*) FILTER (WHERE coalesce(rates, 0) = 0) AS unconverted_rows,
+       count(*) FILTER (WHERE rates > 1) AS conflict_rows
+FROM ({PROFITABILITY_LOAD}) p LEFT JOIN quotes q ON q.rate_month = last_day(report_date) AND q.currency = p.currency
+GROUP BY ALL
+"""
+
+SHEETS_TO_SUBSCRIPTION_MEASURES = f"""
+WITH months AS (
+    SELECT revenue_date AS revenue_month, customer_name, CAST(12 * sum(mrr) AS DECIMAL(28,2)) AS arr, max(mrr) AS most
+    FROM ({SUBSCRIPTIONS_LOAD}) GROUP BY ALL
+),
+ranked AS (SELECT *, rank() OVER (PARTITION BY revenue_month ORDER BY arr DESC) <= 10 AS in_top_n FROM months)
+SELECT revenue_month, customer_name, arr,
+       min(revenue_month) FILTER (WHERE most > 0.5) OVER (PARTITION BY customer_name) AS cohort_month,
+       max(revenue_month) FILTER (WHERE most > 0) OVER (PARTITION BY customer_name) AS last_revenue_month,
+       in_top_n, CAST(sum(arr) FILTER (WHERE in_top_n) OVER (PARTITION BY revenue_month) AS DECIMAL(28,2)) AS top_n_arr
+FROM ranked
+"""
 
 DAILY_INCREMENTAL_RUN = summary(with_attributes(SILVER_TRANSACTIONS_MERGE), f"{MONTH} AS activity_month")
 

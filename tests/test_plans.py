@@ -13,12 +13,14 @@ from tallylake.operations import retention
 from tallylake.operations.run_log import RUN_LOG, daily_run_report
 from tallylake.payments import gold, silver, warehouse
 from tallylake.plans import daily_load, dashboards, full_refresh, partial_refresh, queries, reporting_model, upload_load
+from tallylake.plans.sql import FEED_FROM_UPLOADS
 from tallylake.quality import records
 from tallylake.quality.counts import CountMismatch
 from tallylake.revenue.sql import RATED_PAYMENTS
 from tallylake.sources.lakehouse import Lakehouse
 from tests.support import (
     Stop,
+    assert_matches_sql,
     by_key,
     database,
     day,
@@ -146,6 +148,10 @@ def test_uploads_reach_the_feed_with_moved_rows_and_new_names(spark, lake):
     assert rows(lake.read(gold.DIM_MERCHANT), "merchant_name") == [("Store",)]
 
 
+def test_the_feed_from_two_runs_of_uploads_equals_one_rebuild(spark, odd_data):
+    assert_matches_sql(queries.uploads_to_report(spark, odd_data).drop("created_at"), FEED_FROM_UPLOADS, odd_data)
+
+
 def test_commission_is_converted_on_the_stored_sheets(spark, lake):
     payments = [["k", "1/5/2024", "10"], ["k", "1/9/2024", "5"], ["other", "2/1/2024", "7"], ["k", "3/1/2024", "1"]]
     quotes = [["2024-01-31", "1.5"], ["2024-01-31", "1.5"], ["2024-02-01", "1"], ["2024-03-31", "1"], ["2024-03-31", "2"]]
