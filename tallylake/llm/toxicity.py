@@ -23,13 +23,13 @@ from tallylake.session import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
 
-# A term of the lexicon is in this many toxic examples at least, and in more toxic than harmless ones.
-MIN_SUPPORT = 3
+# A term of the lexicon is in so many toxic examples at least, which are this share of all that have it.
+MIN_SUPPORT, MIN_TOXIC_SHARE = 3, 0.3
 # The least log-likelihood ratio between a term's own share of toxic examples and the common one.
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 5.0
 
 _FILTER_BITS = 20
-_RIDGE = 0.05
+_RIDGE, _LASSO = 0.02, 0.5
 _STEPS = 600
 
 
@@ -52,7 +52,8 @@ def train_toxicity(
     examples = restore_texts(labelled_examples(docs, labels, "toxic", max_examples), characters)
     examples = materialize(examples.select(F.col("restored").alias("text"), "label"))
     lexicon = _lexicon(examples, max_terms)
-    found = map_slices(examples, partial(_lexicon_counts, lexicon=lexicon), "label int, terms array<int>, counts array<int>")
+    count = partial(_lexicon_counts, lexicon=lexicon)
+    found = map_slices(examples, count, "label int, terms array<int>, counts array<int>")
     weights, bias = _fit(found.toArrow(), len(lexicon))
     return ToxicityModel(characters, lexicon, weights, bias)
 
@@ -107,7 +108,8 @@ def _lexicon(examples: DataFrame, max_terms: int) -> np.ndarray:
     evidence = toxic * F.log(toxic / texts / common) + F.coalesce(
         harmless * F.log(harmless / texts / (1 - common)), F.lit(0.0)
     )
-    telling = totals.where((toxic >= MIN_SUPPORT) & (toxic > texts * max(common, 0.5)) & (evidence >= MIN_EVIDENCE))
+    leans_toxic = (toxic >= MIN_SUPPORT) & (toxic > texts * max(common, MIN_TOXIC_SHARE))
+    telling = totals.where(leans_toxic & (evidence >= MIN_EVIDENCE))
     return np.sort(telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
 
@@ -135,7 +137,10 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
-    """Projected Adam on the ridge-penalised log loss. One imagined harmless empty text anchors the bias."""
+    """Projected Adam on the log loss with an elastic net, which drops terms that merely keep insults company.
+
+    One imagined harmless empty text anchors the bias.
+    """
     labels = np.append(examples["label"].to_numpy(), 0)
     terms, counts = (examples[name].combine_chunks() for name in ("terms", "counts"))
     row, _ = spread(terms.value_lengths().to_numpy())
@@ -144,7 +149,7 @@ def _fit(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
     for step in range(1, _STEPS + 1):
         weights, bias = parameters[:-1], parameters[-1]
         errors = _logistic(bias + np.bincount(row, weights[term] * value, len(labels))) - labels
-        gradient = np.append(np.bincount(term, errors[row] * value, size) + _RIDGE * weights, errors.sum() + _RIDGE * bias)
+        gradient = np.append(np.bincount(term, errors[row] * value, size) + _LASSO, errors.sum()) + _RIDGE * parameters
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.95 * scale + 0.05 * gradient**2
         parameters -= 0.1 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         np.maximum(weights, 0, out=weights)
