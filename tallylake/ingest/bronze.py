@@ -104,7 +104,7 @@ def _load_rows(files: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 
 def read(lake: Lakehouse, table: str) -> DataFrame:
-    """One of the `TABLES`. While a day is being folded, the copies of loads that still have their partition are hidden."""
+    """One of the `TABLES`. While a day is being folded, copies of loads that still have a partition are hidden."""
     loads = sorted((day, int(load)) for day, load in lake.partitions(table))
     before = {load: earlier for (day, earlier), (next_day, load) in pairwise(loads) if day == next_day}
     if not before:

@@ -72,7 +72,8 @@ def inspect_files(routed: DataFrame) -> DataFrame:
 
 def explode_records(rows: DataFrame, elements: Column, keep: Sequence[Column | str]) -> DataFrame:
     """One row per object among the `elements`, as `record`, with its zero-based `position`."""
-    return rows.select(*keep, F.posexplode_outer(elements).alias("position", "record")).where(is_object(F.col("record")))
+    exploded = rows.select(*keep, F.posexplode_outer(elements).alias("position", "record"))
+    return exploded.where(is_object(F.col("record")))
 
 
 def file_records(routed: DataFrame) -> DataFrame:

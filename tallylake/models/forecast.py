@@ -41,13 +41,14 @@ def volume_forecast(
         F.avg(age).alias("x"),
         F.log(F.avg("rows") + 0.1).alias("y"),
     )
-    x, y = F.col("x"), F.col("y")
-    mean_x, mean_y, mean_xx, mean_xy = (F.sum(term * F.col("weight")) / F.sum("weight") for term in (x, y, x * x, x * y))
+    x, y, w = F.col("x"), F.col("y"), F.col("weight")
+    mean_x, mean_y, mean_xx, mean_xy = (F.sum(term * w) / F.sum(w) for term in (x, y, x * x, x * y))
     # The added variance draws the slope of a very short history towards no growth.
     slope = weekly.select((mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x + 7**2)).first()[0] or 0.0
     trend = F.exp(age * slope)
 
-    weekday, lasting, recent = F.dayofweek("activity_date"), weight(pattern_half_life_days), weight(level_half_life_days)
+    weekday = F.dayofweek("activity_date")
+    lasting, recent = weight(pattern_half_life_days), weight(level_half_life_days)
     factors = dict(training.groupBy(weekday).agg(F.sum(lasting * count) / F.sum(lasting * trend)).collect())
     shape = trend * F.get(F.lit([factors.get(day, 0.0) for day in range(1, 8)]), weekday - 1)
 

@@ -82,7 +82,9 @@ def commission_by_parent(lake: Lakehouse, cells: DataFrame, dim_customer: DataFr
     """Store the profitability and rate sheets, and convert the stored commission per month and parent company."""
     rows = profitability.with_parents(profitability.profitability_rows(cells), dim_customer)
     payments, quotes = run_together(
-        lake.spark, lambda: profitability.TABLE.store(lake, rows), lambda: rates.TABLE.store(lake, rates.rate_rows(cells))
+        lake.spark,
+        lambda: profitability.TABLE.store(lake, rows),
+        lambda: rates.TABLE.store(lake, rates.rate_rows(cells)),
     )
     payments = payments.withColumnRenamed("report_date", "payment_date")
     gross = total("gross_commission").alias("gross_commission")

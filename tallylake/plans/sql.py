@@ -93,7 +93,8 @@ FROM ({JUDGED_REQUESTS}) WHERE reason = 'accepted'
 
 _STORED_BY_EITHER_RUN = f"""
 FROM ({ACCEPTED_UPLOADS}) QUALIFY row_number() OVER (
-    PARTITION BY blob_path, received_at < TIMESTAMPTZ '2025-06-01 00:00:00+00' ORDER BY received_at DESC, request_id DESC
+    PARTITION BY blob_path, received_at < TIMESTAMPTZ '2025-06-01 00:00:00+00'
+    ORDER BY received_at DESC, request_id DESC
 ) = 1
 """
 _LOADED_BY_EITHER_RUN = [
@@ -110,7 +111,8 @@ WITH quotes AS (
 )
 SELECT last_day(report_date) AS payment_month, parent_name,
        CAST(sum(gross_commission) AS DECIMAL(28,2)) AS gross_commission,
-       CAST(sum(CAST(gross_commission AS DECIMAL(28,2)) * rate) FILTER (WHERE rates = 1) AS DECIMAL(38,8)) AS commission_usd,
+       CAST(sum(CAST(gross_commission AS DECIMAL(28,2)) * rate) FILTER (WHERE rates = 1) AS DECIMAL(38,8))
+           AS commission_usd,
        count(*) AS payment_rows, count(*) FILTER (WHERE coalesce(rates, 0) = 0) AS unconverted_rows,
        count(*) FILTER (WHERE rates > 1) AS conflict_rows
 FROM ({PROFITABILITY_LOAD}) p LEFT JOIN quotes q ON q.rate_month = last_day(report_date) AND q.currency = p.currency

@@ -159,7 +159,8 @@ def match_pickups(
         return in_partitions(["year_month"], partitions_of(months, ["year_month"]))
 
     pickups = pickup_table(lake)
-    pickups.ensure("path string, modified_at timestamp, run_id bigint, wait_s bigint, on_time boolean, year_month string")
+    columns = "path string, modified_at timestamp, run_id bigint, wait_s bigint, on_time boolean, year_month string"
+    pickups.ensure(columns)
     return start(arrivals.unionByName(successes, allowMissingColumns=True), apply_batch, checkpoint, every)
 
 

@@ -139,7 +139,8 @@ def test_numbers_keep_their_own_text(spark):
     assert parsed(spark, expected) == expected
     texts = evaluate(spark, lambda text: documents.scalar_text(documents.parse_json(text)), numbers)
     assert texts == dict(zip(numbers, numbers))
-    keys = {"1.50": None, "1e2": "100", "1.0": "1", "-120e-1": "-12", "1" * 40: "1" * 40, "0e9": "0", "1e999999999": None}
+    keys = {"1.50": None, "1e2": "100", "1.0": "1", "-120e-1": "-12", "1" * 40: "1" * 40}
+    keys |= {"0e9": "0", "1e999999999": None}
     assert evaluate(spark, lambda text: documents.key_text(documents.parse_json(text)), keys) == keys
 
 

@@ -154,7 +154,8 @@ def test_the_feed_from_two_runs_of_uploads_equals_one_rebuild(spark, odd_data):
 
 def test_commission_is_converted_on_the_stored_sheets(spark, lake):
     payments = [["k", "1/5/2024", "10"], ["k", "1/9/2024", "5"], ["other", "2/1/2024", "7"], ["k", "3/1/2024", "1"]]
-    quotes = [["2024-01-31", "1.5"], ["2024-01-31", "1.5"], ["2024-02-01", "1"], ["2024-03-31", "1"], ["2024-03-31", "2"]]
+    quotes = [["2024-01-31", "1.5"], ["2024-01-31", "1.5"], ["2024-02-01", "1"]]
+    quotes += [["2024-03-31", "1"], ["2024-03-31", "2"]]
     cells = sheet("p", profitability.SHEET, ["ODIN_ID", "Month", "Gross Commission"], *payments)
     cells += sheet("r", rates.SHEET, ["Month", "RateToUSD"], *quotes)
     customers = table(spark, "dim_customer", [("k", "K", "Parent")])

@@ -23,7 +23,7 @@ def billed(customer, date, mrr, flag=0, product="P"):
 
 
 def posted(key, merchant, date, settlement, **fields):
-    return {"transaction_id": key, "merchant_id": merchant, "activity_date": date, "settlement_amount": settlement, **fields}
+    return dict(transaction_id=key, merchant_id=merchant, activity_date=date, settlement_amount=settlement, **fields)
 
 
 def entity(record_id, key, ingested, name, division=None):
@@ -35,7 +35,8 @@ def revenue(spark, tmp_path_factory):
     """A pays 10, 15, nothing and 4. B is on trial, then pays 6 and stops. Nobody has a row in March."""
     facts = [billed("A", "2024-01-31", 10), billed("A", "2024-02-10", 15, 1), billed("A", "2024-04-30", 4)]
     facts += [billed("B", "2024-01-31", 0.5), billed("B", "2024-02-29", 6), billed("B", "2024-04-30", -3)]
-    return data_folder(spark, tmp_path_factory.mktemp("revenue"), subscription_facts=[*facts, billed(None, "2024-06-30", 9)])
+    facts.append(billed(None, "2024-06-30", 9))
+    return data_folder(spark, tmp_path_factory.mktemp("revenue"), subscription_facts=facts)
 
 
 def test_the_bridge_passes_through_a_month_without_rows(revenue):
@@ -81,14 +82,17 @@ def history(spark, tmp_path_factory):
         raw_transaction(5, "new", "2024-03-02", activity_date="2024-3-1", settlement_amount="n/a"),
     ]
     names = [entity(n, "m", f"2024-01-0{n}", name) for n, name in enumerate(("X", "X", None, "X"), 1)]
-    tables = {"transaction_raw": raw, "posted_transactions": [posted("old", "m", "2024-01-31", 10)], "entity_raw": names}
+    sales = [posted("old", "m", "2024-01-31", 10)]
+    tables = {"transaction_raw": raw, "posted_transactions": sales, "entity_raw": names}
     return data_folder(spark, tmp_path_factory.mktemp("history"), **tables)
 
 
 def test_a_correction_beats_a_later_daily_row_of_its_run(history):
     columns = ("transaction_id", "record_id", "delivery_count", "correction_count", "replaces_posted")
     assert rows(history("transaction_lineage"), *columns) == [("new", 5, 1, 0, False), ("old", 3, 3, 1, True)]
-    assert rows(history("merge_change_counts")) == [(instant("2024-03-01"), 0, 0, 1, 1), (instant("2024-03-02"), 1, 1, 0, 2)]
+    assert rows(history("merge_change_counts")) == [
+        (instant("2024-03-01"), 0, 0, 1, 1), (instant("2024-03-02"), 1, 1, 0, 2)
+    ]
     assert rows(history("layer_count_reconciliation")) == [
         (day("2024-03-01"), "daily", 2, 1, 1, 0, 0),
         (day("2024-03-02"), "corrections", 1, 0, 0, 1, 0),
@@ -124,16 +128,15 @@ def payments(spark, tmp_path_factory):
         posted("4", "b", "2024-02-05", 150),
         posted("5", "c", "2024-01-05", -10, interchange_amount=1),
     ]
-    fees = [(1, "f", "a", "2024-1-9", "9", "daily", "file", "2024-02-01"), (2, "f", "a", "2024-1-9", "4", "daily", "file", "2024-02-02")]
+    fees = [(n, "f", "a", "2024-1-9", amount, "daily", "file", f"2024-02-0{n}") for n, amount in ((1, "9"), (2, "4"))]
     names = [entity(1, "a", "2024-01-01", "A", "West"), entity(2, "b", "2024-01-01", "B", "West")]
     tables = {"posted_transactions": sales, "entity_raw": names, "merchant_fee_raw": fees}
     return data_folder(spark, tmp_path_factory.mktemp("payments"), **tables)
 
 
 def test_growth_needs_the_very_month_before(payments):
-    assert [row for row in rows(payments("merchant_monthly_growth"), "merchant_id", "activity_month", "mom_growth") if row[2]] == [
-        ("b", day("2024-02-01"), 2.0)
-    ]
+    grown = payments("merchant_monthly_growth").where("mom_growth IS NOT NULL")
+    assert rows(grown, "merchant_id", "activity_month", "mom_growth") == [("b", day("2024-02-01"), 2.0)]
 
 
 def test_tied_merchants_share_a_rank_and_a_null_division_is_a_group(payments):
@@ -143,7 +146,8 @@ def test_tied_merchants_share_a_rank_and_a_null_division_is_a_group(payments):
 
 
 def test_a_true_null_division_is_not_the_total(payments):
-    found = rows(payments("settlement_kpis").where("grain IN (5, 7)"), "grain", "division_name", "total_settlement", "tcm")
+    by_division = payments("settlement_kpis").where("grain IN (5, 7)")
+    found = rows(by_division, "grain", "division_name", "total_settlement", "tcm")
     assert {row[:3]: row[3] for row in found} == pytest.approx(
         {(5, "West", 400): 0.005, (5, None, -10): 0, (7, None, 390): 3 / 390}
     )
@@ -217,11 +221,15 @@ def test_sheet_reports_and_rate_gaps(spark, tmp_path):
     lines = [["A", "P", "1.005"], ["B", "P", "n/a"], ["C", None, "7"], ["Total", None, "3"]]
     cells += sheet("s", subscriptions.SHEET, ["Account", "Product", "Jan 2024"], *lines)
     commissions = [("k", "2024-01-05", "Card", currency, 5) for currency in ("EUR", "GBP", "CHF", None)]
-    quotes = [("2024-01-31", "EUR", 1), ("2024-01-31", "EUR", 2), ("2024-01-01", "GBP", 1), *[("2024-01-31", "CHF", 1)] * 2]
+    quotes = [("2024-01-31", "EUR", 1), ("2024-01-31", "EUR", 2), ("2024-01-01", "GBP", 1)]
+    quotes += [("2024-01-31", "CHF", 1)] * 2
     run = data_folder(spark, tmp_path, sheet_cells=cells, commission_facts=commissions, fx_rates=quotes)
     assert rows(run("profitability_variance"), "report_month", "variance", "volume_effect", "rate_effect") == [
         (day("2024-01-01"), None, None, None), (day("2024-02-01"), 2, 5, -3), (day("2024-04-01"), None, None, None)
     ]
-    ((total, bad_cells, difference),) = rows(run("subscription_sheet_totals_check"), "detail_total", "bad_cells", "difference")
+    checked = run("subscription_sheet_totals_check")
+    ((total, bad_cells, difference),) = rows(checked, "detail_total", "bad_cells", "difference")
     assert (str(total), bad_cells, str(difference)) == ("1.01", 1, "1.99")
-    assert set(rows(run("fx_rate_gaps"), "currency", "problem")) == {("EUR", "conflict"), ("GBP", "misdated"), (None, "missing")}
+    assert set(rows(run("fx_rate_gaps"), "currency", "problem")) == {
+        ("EUR", "conflict"), ("GBP", "misdated"), (None, "missing")
+    }
