@@ -40,6 +40,7 @@ _END = 0
 _MINIBATCH = 4096
 _STEP_DAMPING = 16.0
 _MAX_WEIGHT = 6.0
+_MAX_LOGIT = 30.0
 _RUNNING_SUM = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
@@ -195,7 +196,7 @@ class _Scorer:
                 odds = self.weights.take(rows[0], axis=0)
                 for row in rows[1:]:
                     odds += self.weights.take(row, axis=0)
-                np.exp(odds, out=odds)
+                np.exp(np.minimum(odds, _MAX_LOGIT, out=odds), out=odds)
                 odds *= self.priors.take(prior, axis=0)
                 yield part, rows, odds, outcome
 
@@ -215,15 +216,15 @@ def _descend(
         tokens, shapes, counts = _tokenize(batch["text"])
         seen += len(tokens)
         for _, rows, odds, outcome in scorer.softmaxes(scorer.slots(tokens, shapes)[0], counts):
-            cumulative = odds @ _RUNNING_SUM
-            drawn = (cumulative >= cumulative[:, -1:] * random.random((len(odds), 1), np.float32)).argmax(axis=1)
+            cumulative = _RUNNING_SUM.T @ odds.T
+            passed = cumulative[:-1] < cumulative[-1] * random.random(len(odds), np.float32)
+            drawn = passed.view(np.uint8).sum(axis=0, dtype=np.uint8)
             missed = np.flatnonzero(drawn != outcome)
-            cells = (rows[:, missed] * WIDTH + np.stack((outcome[missed], drawn[missed]))[:, None]).reshape(-1)
-            np.add.at(squares, cells, np.float32(1))
-            steps = learning_rate / np.sqrt(squares[cells])
-            steps[len(steps) // 2 :] *= -1
-            np.add.at(weights, cells, steps)
-            weights[cells] = np.clip(weights[cells], -_MAX_WEIGHT, _MAX_WEIGHT)
+            for row in rows.take(missed, axis=1) * WIDTH:
+                for cells, rate in ((row + outcome[missed], learning_rate), (row + drawn[missed], -learning_rate)):
+                    np.add.at(squares, cells, np.float32(1))
+                    np.add.at(weights, cells, rate / np.sqrt(squares.take(cells)))
+        np.clip(weights, -_MAX_WEIGHT, _MAX_WEIGHT, out=weights)
     return np.append((weights - start.value.reshape(-1)) * seen, np.float32(seen))
 
 
