@@ -71,7 +71,8 @@ def _loss_spans(segments: Column) -> Column:
         start = so_far["at"] + F.length(segment["header"])
         stop = start + F.length(segment["body"])
         with_own = F.array_append(so_far["spans"], F.struct(start.alias("start"), stop.alias("stop")))
-        return F.struct((stop + 1).alias("at"), F.when(segment["own"], with_own).otherwise(so_far["spans"]).alias("spans"))
+        spans = F.when(segment["own"], with_own).otherwise(so_far["spans"])
+        return F.struct((stop + 1).alias("at"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, stop: int>>").alias("spans"))
     return F.aggregate(segments, nothing, step)["spans"]

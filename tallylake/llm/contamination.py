@@ -27,6 +27,9 @@ TERM_WORDS = 3
 PIECE_WORDS = 64
 K1, B = 1.2, 0.75
 
+# Spaces and punctuation beyond ASCII: Latin-1, the general block, and CJK.
+_WIDE_PUNCTUATION = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3002}]"
+
 _LEAKS = "array<struct<item_id: long, bm25: double, question_overlap: double, answer_overlap: double>>"
 
 
@@ -57,7 +60,7 @@ def find_leaks(
     Null texts are empty, and neither they nor items of under three words match anything. Repeated
     items count once, and a null item id is reported as null. Document ids may be null or repeated.
     """
-    items = materialize(map_slices(_items(benchmark), _item_terms, "item_id long, question_words int, terms array<long>"))
+    items = map_slices(_items(benchmark), _item_terms, "item_id long, question_words int, terms array<long>")
     items = materialize(items.where(F.size("terms") > 0).withColumn("item", F.monotonically_increasing_id()))
     postings = materialize(_postings(items))
     shards = math.ceil((items.agg(F.sum(F.size("terms"))).first()[0] or 0) / shard_words)
@@ -90,7 +93,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _words(texts: pa.Array) -> Words:
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), "[ ¡«»¿ -⁯　-。]", " ")
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     return split_words(plain, at_punctuation=True)
 
 
@@ -177,5 +180,5 @@ def _verified(item: np.ndarray, question_words: int, nearby: np.ndarray, thresho
     shared = np.flatnonzero(np.isin(item, nearby))
     parts = np.split(covered(shared, shared + TERM_WORDS, len(item) + TERM_WORDS - 1), [question_words])
     overlaps = tuple(float(part.mean()) if len(part) else 1.0 for part in parts)
-    alone = any(len(part) >= thresholds.alone_words and share >= thresholds.alone for part, share in zip(parts, overlaps))
+    alone = any(len(part) >= thresholds.alone_words and part.mean() >= thresholds.alone for part in parts)
     return overlaps if alone or min(overlaps) >= thresholds.both else None

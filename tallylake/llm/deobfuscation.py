@@ -51,7 +51,9 @@ def _symbol(byte: int) -> int:
 _SYMBOLS = bytes(map(_symbol, range(256)))
 _LETTER, _LOOKALIKE, _SPACER = 1, 2, 4
 _KINDS = bytes(
-    _LETTER * (byte >= 128 or chr(byte).isalpha()) + _LOOKALIKE * (chr(byte) in LOOKALIKES) + _SPACER * (chr(byte) in SPACERS)
+    _LETTER * (byte >= 128 or chr(byte).isalpha())
+    + _LOOKALIKE * (chr(byte) in LOOKALIKES)
+    + _SPACER * (chr(byte) in SPACERS)
     for byte in range(256)
 )
 

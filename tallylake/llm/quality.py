@@ -127,7 +127,9 @@ def latent_vectors(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbours: int, sharpness: float) -> np.ndarray:
+def vote(
+    vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbours: int, sharpness: float
+) -> np.ndarray:
     """The weighted mean label of each vector's nearest examples, by exact cosines computed block by block."""
     votes, weights = np.zeros((2, len(vectors)))
     last_place, block = max(len(labels) - neighbours, 0), max(1, _PRODUCTS_AT_ONCE // max(len(labels), 1))

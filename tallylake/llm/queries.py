@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm import chat, contamination, language_model, mixing, quality, repeats, search, simhash
-from tallylake.llm import surrogates, toxicity
+from tallylake.llm import (
+    chat,
+    contamination,
+    language_model,
+    mixing,
+    quality,
+    repeats,
+    search,
+    simhash,
+    surrogates,
+    toxicity,
+)
 from tallylake.llm.labels import in_fold
 from tallylake.llm.tables import read_corpus_table
 

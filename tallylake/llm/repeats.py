@@ -105,7 +105,7 @@ def _minimiser_suffixes(batch: pa.RecordBatch, min_words: int, seed_words: int)
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The seeds of each block of the sorted suffixes. Those at its two edges are `open`: their match may lie outside."""
+    """The seeds of each block of sorted suffixes. Those at its edges are `open`: their match may lie outside."""
     blocks = (batch.slice(at, _BLOCK_SUFFIXES) for batch in batches for at in range(0, len(batch), _BLOCK_SUFFIXES))
     for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
         block = block.filter(run_starts(*(column.to_numpy() for column in block.columns)))

@@ -57,7 +57,8 @@ def top_k(
     offered = candidates.withColumns({"block": _each_of(blocks), "shard": _one_of(shards)})
     # An explicit number of tasks, since these are small in bytes but long in work.
     tasks = min(blocks * shards, 16 * queries.sparkSession.sparkContext.defaultParallelism)
-    asking, offered = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asking, offered))
+    pair = ["block", "shard"]
+    asking, offered = (side.repartition(tasks, *pair).groupBy(*pair) for side in (asking, offered))
     hits = asking.cogroup(offered).applyInArrow(partial(_search_shard, k=k), "query_id long, vec_id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")

@@ -44,8 +44,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     script. Without `key`, surrogates can't be traced back. Null and empty texts stay as they are,
     rows with null or repeated ids are rewritten one by one, and other columns pass through.
     """
-    rows = docs.select("text", F.struct(*docs).alias("row"))
-    personal = F.coalesce(F.col("text").rlike(f"{entities.WORD_START}(?:{entities.IDENTIFIER}|{entities.PERSON})"), F.lit(False))
+    anything = f"{entities.WORD_START}(?:{entities.IDENTIFIER}|{entities.PERSON})"
+    personal = F.coalesce(F.col("text").rlike(anything), F.lit(False))
     # Only the documents that hold personal data are stored and shuffled.
     marked = docs.where(personal).select(F.struct(*docs).alias("row"), F.monotonically_increasing_id().alias("number"))
     marked = marked.withColumn("pattern", _mention_pattern(F.col("row.text")))
@@ -66,7 +66,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rewritten = marked.join(pieces, "number").select(
         F.col("row").withField("text", text).alias("row"), F.size("pieces").alias("n_replaced")
     )
-    untouched = rows.where(~personal).select("row", F.lit(0).alias("n_replaced"))
+    untouched = docs.where(~personal).select(F.struct(*docs).alias("row"), F.lit(0).alias("n_replaced"))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "n_replaced"]
     return untouched.unionByName(rewritten).select(*kept, "n_replaced")
 
@@ -107,11 +107,13 @@ def _with_entities(mentions: DataFrame) -> DataFrame:
     """Add the `kind`, the `private` part with what comes `before` and `after` it, and its canonical `value`."""
     mention, kind, private = F.col("mention"), F.col("kind"), F.col("private")
     kinds = [(mention.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in entities.PATTERNS.items()]
-    kinds.append((mention.isin([name for names in entities.GIVEN_NAMES.values() for name in names]), F.lit("given_name")))
+    given_names = [name for names in entities.GIVEN_NAMES.values() for name in names]
+    kinds.append((mention.isin(given_names), F.lit("given_name")))
     kinds.append((mention.rlike(r"^\p{Lu}\p{Ll}+(?:[-']?\p{Lu}\p{Ll}+)?$"), F.lit("surname")))
 
     def public(patterns: dict[str, str]) -> Column:
-        return _first([(kind == name, F.regexp_extract(mention, part, 0)) for name, part in patterns.items()], F.lit(""))
+        parts = [(kind == name, F.regexp_extract(mention, part, 0)) for name, part in patterns.items()]
+        return _first(parts, F.lit(""))
 
     length = F.length(mention) - F.length("before") - F.length("after")
     value = _first(
@@ -151,7 +153,7 @@ def _characters(text: Column) -> Column:
 
 
 def _scrambled(text: Column, letters: Column | None = None) -> Column:
-    """Digits for digits, and letters of the same script and case for letters, so that they can be pronounced."""
+    """Digits for digits, and for letters some of the same case: the `letters`, or syllables in their own script."""
 
     def replace(character: Column, at: Column) -> Column:
         scripts = [
@@ -159,7 +161,9 @@ def _scrambled(text: Column, letters: Column | None = None) -> Column:
             for script, (consonants, vowels) in entities.ALPHABETS.items()
         ]
         alphabet = _first([(character.rlike(r"\p{N}"), F.lit(string.digits)), *scripts], character)
-        drawn = _pick(alphabet if letters is None else F.when(character.rlike(r"\p{L}"), letters).otherwise(alphabet), at)
+        if letters is not None:
+            alphabet = F.when(character.rlike(r"\p{L}"), letters).otherwise(alphabet)
+        drawn = _pick(alphabet, at)
         return F.when(character != F.lower(character), F.upper(drawn)).otherwise(drawn)
 
     return F.array_join(F.transform(_characters(text), replace), "")

@@ -1,18 +1,17 @@
-"""The corpus tables: one Parquet file or folder `<name>.parquet` each, under a data folder."""
+"""The corpus tables: one Parquet file or folder `<name>.parquet` each, under a data folder.
+
+- `documents`: `doc_id`, `text`, `lang`, `source`, `n_chars`
+- `labels`: `doc_id`, and `quality` and `toxic` as 0 or 1, for some documents
+- `benchmark`: `item_id`, and a `text` or a `question` and an `answer`
+- `embeddings`: `vec_id`, `embedding`
+- `conversations`: `conv_id`, `turn`, `role`, `text`
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table, with at least the columns that `SCHEMAS` lists."""
+    """A corpus table with all its columns, also further ones."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -63,7 +63,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array, at_punctuation: bool = False) -> Words:
-    """Split at white space, and perhaps at ASCII punctuation. `folded` has A-Z in lower case and only spaces between."""
+    """Split at white space, and perhaps ASCII punctuation; `folded` has those as spaces, and A-Z in lower case."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
     offsets = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1).astype(np.int64)
     raw = b"".join((b" ", memoryview(spaced.buffers()[2])[: offsets[-1]], b" " * 8))

@@ -37,7 +37,8 @@ def test_disguised_words_are_restored_and_plain_text_is_left_alone(spark, toxici
     plain = ["bada, 1999 or 3.50 kiko!", "a", "b", "c", "été à la 😀", ""]
     texts = [f"bada {disguise} kiko" for disguise in DISGUISES] + plain
     found = by_id(deobfuscation.restore_texts(documents(spark, texts, 1), toxicity_model.characters))
-    assert [found[n].restored for n in range(len(texts))] == [f"bada {word} kiko" for word in DISGUISES.values()] + plain
+    expected = [f"bada {word} kiko" for word in DISGUISES.values()] + plain
+    assert [found[n].restored for n in range(len(texts))] == expected
 
 
 def test_viterbi_finds_the_cheapest_of_all_readings(toxicity_model):

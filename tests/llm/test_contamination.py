@@ -40,7 +40,8 @@ def test_items_are_found_at_any_offset_in_any_case_and_after_edits(spark, shard_
 
 def test_a_short_question_leaks_only_with_its_answer(spark):
     short, long, answer = prose("short", 10), prose("long", 30), prose("answer", 8)
-    benchmark = small_frame(spark, [(1, short, answer), (2, long, "ba")], "item_id long, question string, answer string")
+    items = [(1, short, answer), (2, long, "ba")]
+    benchmark = small_frame(spark, items, "item_id long, question string, answer string")
     found = by_id(find_leaks(documents(spark, [short, f"Q: {short}? A: {answer}", long]), benchmark))
     assert [found[n].contaminated for n in range(3)] == [False, True, True]
     assert [tuple(found[n].leaks[0])[2:] for n in (1, 2)] == [(1.0, 1.0), (1.0, 0.0)]

@@ -14,9 +14,11 @@ def test_each_stage_acts_on_its_own_case_and_keeps_the_rest(spark, tmp_path):
     item, copied = prose("item", 30), prose("copied", 900)
     texts = [f"{prose(n, 60)} {'idiot' if n % 10 == 0 else ''}" for n in range(200)]
     # The insult, the leak and the address are made up for the test.
-    texts += [f"{prose('a', 60)} 1d10t", copied, f"{copied} ba", f"{prose('b', 60)} {item}", "write to kiko@example.org"]
+    texts += [f"{prose('a', 60)} 1d10t", copied, f"{copied} ba", f"{prose('b', 60)} {item}"]
+    texts.append("write to kiko@example.org")
     rows = [(*row, None, "ab"[number % 2], None) for number, row in enumerate([*enumerate(texts), *ODD_ROWS])]
-    corpus_table(spark, "labels", [(n, 1, int(n % 10 == 0)) for n in range(200)]).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = [(n, 1, int(n % 10 == 0)) for n in range(200)]
+    corpus_table(spark, "labels", labels).write.parquet(f"{tmp_path}/labels.parquet")
     corpus_table(spark, "benchmark", [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = corpus_table(spark, "documents", rows).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
