@@ -13,6 +13,7 @@ import pytest
 from tallylake.finance import profitability, queries, rates, subscriptions, workbooks
 from tallylake.operators.sheets import sheet_as_table
 from tallylake.sources import xlsx
+from tallylake.sources.workbooks import scan_workbooks
 from tests.support import day, input_rows, landed, money, rows, sheet, table, workbook
 
 
@@ -153,8 +154,19 @@ def test_no_damage_to_a_file_stops_the_unpacking():
     book, chance = workbook({"Tab": f"<row>{inline('x')}<c t='s'><v>0</v></c></row>"}, ["<t>y</t>"]), random.Random(1)
     damaged = [book[:place] + chance.randbytes(3) + book[place + 3 :] for place in range(0, len(book), 3)]
     batch = pa.record_batch({"path": [str(n) for n in range(len(damaged))], "workbook": damaged})
-    for unpacked in xlsx.unpack_workbooks(iter([batch])):
-        assert unpacked["value"].to_pylist() in (["x", "y"], [None])
+    whole = pa.record_batch({"path": ["whole"], "workbook": [book]})
+    intact, chunks = [chunk["xml"][0].as_py() for chunk in xlsx.unpack_workbooks(iter([whole]))], {}
+    for chunk in xlsx.unpack_workbooks(iter([batch])):
+        chunks.setdefault(chunk["path"][0].as_py(), []).append(chunk["xml"][0].as_py())
+    assert len(chunks) == len(damaged) and all(found in (intact, [None]) for found in chunks.values())
+
+
+def test_rows_and_strings_keep_their_numbers_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(xlsx, "CHUNK_BYTES", 64)
+    grid = '<row r="5"/>' + "".join(f'<row><c t="s"><v>{n}</v></c></row>' for n in range(20))
+    book = workbook({"Tab": grid}, [f'<t xml:space="preserve"> {n}_xD83D__xDE00_</t>' for n in range(20)])
+    cells = scan_workbooks(table(spark, "landing_files", [landed("book.xlsx", None, workbook=book)]))
+    assert rows(cells, "row_no", "value") == [(6 + n, f" {n}😀") for n in range(20)]
 
 
 @pytest.fixture(scope="module")
