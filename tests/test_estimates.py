@@ -74,23 +74,26 @@ def area_under_curve(scores, outcomes):
     return ((positive > negative) + (positive == negative) / 2).mean()
 
 
-def test_churn_model_beats_the_fall_from_peak_on_the_held_out_quarter(spark, large_data):
-    statement = """
+@pytest.mark.parametrize("as_of", ["2024-12-31", "2024-03-31"], ids=["quarter_used_for_tuning", "untouched_quarter"])
+def test_churn_model_beats_the_fall_from_peak(spark, large_data, as_of):
+    statement = f"""
         WITH months AS (
             SELECT customer_name, last_day(revenue_date) AS month, sum(mrr) AS mrr,
                    count(*) FILTER (WHERE churn_flag = 1) > 0 AS flagged
             FROM subscription_facts WHERE customer_name IS NOT NULL GROUP BY ALL
         ),
         customers AS (
-            SELECT customer_name, bool_or(month BETWEEN '2025-01-01' AND '2025-03-31' AND flagged) AS churned,
-                   max(mrr) FILTER (WHERE month = '2024-12-31') AS december,
-                   max(mrr) FILTER (WHERE month BETWEEN '2024-07-01' AND '2024-12-31') AS peak
+            SELECT customer_name,
+                   bool_or(flagged AND date_diff('month', DATE '{as_of}', month) BETWEEN 1 AND 3) AS churned,
+                   max(mrr) FILTER (WHERE month = '{as_of}') AS latest,
+                   max(mrr) FILTER (WHERE date_diff('month', month, DATE '{as_of}') BETWEEN 0 AND 5) AS peak
             FROM months GROUP BY ALL
         )
-        SELECT customer_name, churned, 1 - december / peak FROM customers WHERE december > 0 ORDER BY customer_name
+        SELECT customer_name, churned, 1 - latest / peak FROM customers WHERE latest > 0 ORDER BY customer_name
     """
     names, outcomes, baseline = map(np.array, zip(*fetch(large_data, statement)))
-    scored = rows(models.churn_risk_model(spark, large_data), "customer_name", "churn_probability")
+    facts = read_table(spark, large_data, "subscription_facts")
+    scored = rows(churn.churn_risk(facts, day(as_of)), "customer_name", "churn_probability")
     assert [name for name, _ in scored] == list(names)
     risk = np.array([probability for _, probability in scored])
     assert area_under_curve(risk, outcomes) > area_under_curve(baseline, outcomes)
@@ -132,6 +135,16 @@ def test_forecast_uses_only_its_training_days(spark):
     assert forecast_from("2024-01-15") == []
 
 
+def test_the_oldest_training_day_still_counts(spark):
+    def forecast_from(*dates):
+        sales = table(spark, "posted_transactions", [{"activity_date": date} for date in dates])
+        merchants = frame(spark, NO_MERCHANTS, [])
+        return rows(forecast.volume_forecast(sales, merchants, day("2023-07-01"), day("2024-11-30")))
+
+    lately = ["2024-11-23", "2024-11-30"]
+    assert forecast_from(*lately) != forecast_from(*lately, *["2023-07-01"] * 50)
+
+
 def test_expected_durations_beat_the_median_on_later_runs(spark, large_data):
     earlier = "status = 'succeeded' AND row_count IS NOT NULL AND started_at < TIMESTAMPTZ '2025-03-01 00:00:00+00'"
     ((median,),) = fetch(large_data, f"SELECT median(duration_s) FROM load_runs WHERE {earlier}")

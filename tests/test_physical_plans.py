@@ -84,7 +84,7 @@ def test_a_measure_reads_only_its_columns_and_rows(spark, small_data):
 
 def test_a_filter_does_not_make_spark_parse_a_body_again(spark, small_data):
     judged = uploads.judge_requests(read_table(spark, small_data, "upload_requests"))
-    assert plan_of(judged.where("status = 200")).count("parseJson") == 2
+    assert plan_of(judged.where("status = 200")).count("from_json(") == 2
 
 
 @pytest.fixture
