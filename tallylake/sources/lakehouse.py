@@ -16,6 +16,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -79,8 +80,12 @@ class Lakehouse:
         return self.spark.catalog.tableExists(self.name(table)) or self._promote_successor(table)
 
     def read(self, table: str) -> DataFrame:
-        self.exists(table)
-        return self.spark.table(self.name(table))
+        try:
+            return self.spark.table(self.name(table))
+        except AnalysisException:
+            if not self._promote_successor(table):
+                raise
+            return self.read(table)
 
     def partitions(self, table: str) -> list[Partition]:
         """The partition values of a table, as text; none if the table doesn't exist yet."""
