@@ -36,8 +36,8 @@ def stream_landing(spark: SparkSession, root: str, pattern: str = "*.json", batc
     """The files of a landing folder as a stream, with the columns of `read_landing`.
 
     No file is too old to be read. Spark knows a file by its path, so one that is overwritten is
-    not read again; the batch load does reread it, and
-    `streaming.loads.load_upload_versions` streams overwrites.
+    not read again; the batch load does reread it, and `streaming.loads.load_upload_versions`
+    streams overwrites from the upload log.
     """
     reader = _file_reader(spark.readStream, pattern).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return _describe(reader.load(root), folders.qualified(spark, root))

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.areas import ENTITY, TRANSACTION
-from tallylake.ingest import bronze, queries, uploads
+from tallylake.ingest import bronze, exports, queries, uploads
 from tallylake.ingest.compaction import compact_raw_days
 from tallylake.ingest.explore import explore_area
 from tallylake.ingest.initial_export import export_history
+from tallylake.payments import silver
+from tallylake.plans.upload_load import load_uploads
 from tallylake.sources import folders
-from tallylake.sources.landing import read_landing
+from tallylake.sources.landing import read_landing, stream_landing
+from tallylake.streaming.loads import ingest_files
 from tests.support import (
     WRITER,
     Stop,
@@ -149,9 +152,31 @@ def test_exploring_unites_folders_whose_fields_differ(spark, tmp_path):
     }
 
 
-def test_an_export_larger_than_a_variant_loads_every_record(spark, lake, tmp_path):
+def test_numbers_keep_their_value_through_bronze_and_uploads(spark, lake):
+    first = '{"id": 1.50, "merchant_id": 1e2, "gross_amount": 1234567890123456.78e0, "size": 1e400}'
+    records = f'[{first}, {{"id": {"7" * 40}}}]'
+    typed = [("1.50", "1e2", Decimal("1234567890123456.78")), ("7" * 40, None, None)]
+    columns = ("transaction_id", "merchant_id", "gross_amount")
+    files = table(spark, "landing_files", [landed("daily/transaction/a.json", records)])
+    bronze.append_exports(lake, files)
+    stored = by_key(lake.read(TRANSACTION.raw_table), "record_key", "payload")
+    as_text = {"parse_int": str, "parse_float": str}
+    assert [json.loads(stored[key], **as_text) for key in (None, "7" * 40)] == json.loads(records, **as_text)
+    normalized = exports.with_raw_fields(exports.file_records(exports.loadable_files(files)), TRANSACTION)
+    assert rows(normalized.select(*silver.typed_columns(TRANSACTION)), *columns) == typed
+    body = f'{{"filename": "a.json", "upload_type": "daily", "table": "transaction", "records": {records}}}'
+    uploaded = load_uploads(lake, table(spark, "upload_requests", [(1, "2025-01-01", WRITER, body)]), [TRANSACTION])
+    assert rows(uploaded[TRANSACTION], *columns) == typed
+
+
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_an_export_larger_than_a_variant_loads_every_record(spark, lake, tmp_path, streamed):
     record = json.dumps({"id": "t", "memo": "x" * 10_000})
-    bronze.load_landing(lake, write_files(tmp_path, {"initial/transaction/a.json": f"[{','.join([record] * 14_000)}]"}))
+    root = write_files(tmp_path / "landing", {"initial/transaction/a.json": f"[{','.join([record] * 14_000)}]"})
+    if streamed:
+        ingest_files(lake, stream_landing(spark, root), str(tmp_path / "checkpoint")).awaitTermination()
+    else:
+        bronze.load_landing(lake, root)
     assert rows(lake.read(bronze.LOADED_FILES), "verdict", "record_count") == [("ok", 14_000)]
     assert lake.read(TRANSACTION.raw_table).where(F.length("payload") > 10_000).count() == 14_000
 

@@ -122,6 +122,19 @@ def test_a_batch_reads_only_its_own_months_of_the_versions(lake, tmp_path):
     assert rows(lake.read(loads.VERSIONS).where("year_month = '2024-01'"), "id") == [("t",), ("v",)]
 
 
+def test_a_late_file_is_matched_from_the_runs_of_its_own_months_only(lake, tmp_path):
+    def run(run_id, name, started_at):
+        return (run_id, "entity", f"daily/entity/{name}.json", started_at, 1, "succeeded", 1)
+
+    feed = Feed(lake, tmp_path, monitors.match_pickups, "landing_files", "load_runs")
+    feed.deliver([], [run(1, "a", "2024-02-01T00:30"), run(2, "b", "2024-06-01")])
+    (june,) = (path for path in lake.read(monitors.SUCCESSFUL_RUNS).inputFiles() if "2024-06" in path)
+    with open(june.removeprefix("file:"), "w") as file:
+        file.write("deliberately corrupted for the test")
+    feed.deliver([landed("daily/entity/a.json", None, "2024-01-31T23:30")], [])
+    assert rows(lake.read(monitors.PICKUPS), "run_id", "wait_s") == [(1, 3600)]
+
+
 def test_every_version_of_an_overwritten_file_is_merged_in_any_order(lake, tmp_path):
     feed = Feed(lake, tmp_path, loads.load_upload_versions, "upload_requests")
     feed.deliver([upload(2, "2025-01-02", "a.json", [{"id": "t", "gross_amount": 2}])])
