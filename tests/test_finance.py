@@ -164,9 +164,9 @@ def test_no_damage_to_a_file_stops_the_unpacking():
 def test_rows_and_strings_keep_their_numbers_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(xlsx, "CHUNK_BYTES", 64)
     grid = '<row r="5"/>' + "".join(f'<row><c t="s"><v>{n}</v></c></row>' for n in range(20))
-    book = workbook({"Tab": grid}, [f'<t xml:space="preserve"> {n}_xD83D__xDE00_</t>' for n in range(20)])
+    book = workbook({"Tab": grid}, [f'<t xml:space="preserve"> {n}_xD83D__xDE00_ _xD83D_</t>' for n in range(20)])
     cells = scan_workbooks(table(spark, "landing_files", [landed("book.xlsx", None, workbook=book)]))
-    assert rows(cells, "row_no", "value") == [(6 + n, f" {n}😀") for n in range(20)]
+    assert rows(cells, "row_no", "value") == [(6 + n, f" {n}😀 _xD83D_") for n in range(20)]
 
 
 @pytest.fixture(scope="module")
