@@ -134,7 +134,9 @@ def scalar_text(value: Column, types: tuple[str, ...] = ("string", "number")) ->
 def key_text(value: Column) -> Column:
     """A key as text: a string as it is, a whole number as its digits, anything else null."""
     text, kind = _text(value), json_type(value)
-    digits = F.when(text.rlike(r"^(?:0|-?[1-9]\d*)\z"), text).otherwise(whole_digits(text))
+    # The lambda keeps the rare, long branch out of the generated code.
+    rewritten = F.transform(F.array(text), whole_digits)[0]
+    digits = F.when(text.rlike(r"^(?:0|-?[1-9]\d*)\z"), text).otherwise(rewritten)
     return F.when(kind == "string", text).when(kind == "number", digits)
 
 

@@ -9,8 +9,13 @@ RATE = "decimal(18,6)"
 CONVERTED = "decimal(38,8)"
 
 _DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)"
-_EXPORTED_NUMBER = rf"^ *{_DECIMAL} *\z"
-_SCIENTIFIC_NUMBER = rf"^ *{_DECIMAL}[eE][+-]?\d+ *\z"
+# Zero with any exponent, or so few whole digits before so low an exponent that nothing is left of a cent.
+_VANISHING = (
+    r"[+-]?(?:0+\.?0*|\.0+)[eE][+-]?\d+"
+    rf"|(?=[+-]?\d{{0,990}}[.eE]){_DECIMAL}[eE]-0*[1-9]\d{{3,}}"
+    rf"|(?=[+-]?\d{{0,9999990}}[.eE]){_DECIMAL}[eE]-0*[1-9]\d{{7,}}"
+)
+_EXPORTED_NUMBER = rf"^ *(?:{_DECIMAL}(?:[eE][+-]?0*\d{{1,9}})?|{_VANISHING}) *\z"
 _PLAIN_NUMBER = r"^-?\d+(?:\.\d+)?\z"
 _PARTS = r"^ *[+-]?(\d*)\.?(\d*)[eE]?([+-]?\d*)"
 
@@ -24,9 +29,9 @@ def parse_amount(text: Column) -> Column:
     Surrounding spaces and an exponent are allowed. Anything else, such as `1,000.00` or `$5`,
     and anything too large, gives null.
     """
-    digits, point = _significant(text)
-    scientific = F.when((digits == "") | (point < -2), F.lit(0).cast(MONEY)).when(point <= 16, text.try_cast(MONEY))
-    return F.when(text.rlike(_EXPORTED_NUMBER), text.try_cast(MONEY)).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+    # Spark's cast refuses a zero with a high exponent, and takes very long over a low one.
+    readable = F.regexp_replace(text, rf"^(?=[^eE]*+[eE]) *(?:{_VANISHING}) *\z", "0")
+    return F.when(text.rlike(_EXPORTED_NUMBER), readable.try_cast(MONEY))
 
 
 def whole_digits(number: Column) -> Column:
