@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallylake.llm.tasks import text_function
 from tallylake.llm.words import SPACE, split_words, spread
 from tallylake.operators.graphs import connected_groups
-from tallylake.operators.joins import join_hot_keys, join_null_safe
+from tallylake.operators.joins import join_hot_keys
 from tallylake.session import materialize
 
 _SEED = 42
@@ -42,11 +42,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: the one with the least id, null last."""
-    choice = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
-    keepers = _grouped(docs, shingle_words, radius).groupBy("leader").agg(F.min(choice).alias("choice"))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.struct(*docs).alias("row"))
-    kept = join_null_safe(rows, keepers.select("choice.doc_id", "choice.digest"), ["doc_id", "digest"], "left_semi")
-    return kept.dropDuplicates(["doc_id", "digest"]).select("row.*")
+    identity = [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id")]
+    groups = _grouped(docs, shingle_words, radius).groupBy("leader")
+    keepers = groups.agg(F.min(F.struct(*identity, "digest")).alias("keeper")).select("keeper.*")
+    rows = docs.select(*identity, F.xxhash64("text").alias("digest"), F.struct(*docs).alias("row"))
+    # Dropping repeated rows and joining go by the same keys, so the texts are shuffled once.
+    return rows.dropDuplicates(keepers.columns).join(keepers, keepers.columns, "left_semi").select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
