@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.totals import with_running_totals
 from tallylake.operators.joins import join_null_safe
+from tallylake.session import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
 # What a turn adds to its text and its speaker's name, at most.
 _MARKUP_CHARS = len(f"{START}user name=\n{END}\n")
+_TURN = ["conv_id", "turn", "speaker", "digest"]
 
 
 def rotate_perspectives(
@@ -30,14 +32,13 @@ def rotate_perspectives(
     """
     name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))
     said = turns.select("conv_id", "turn", name.alias("speaker"), _defused(F.coalesce("text", F.lit(""))).alias("text"))
-    chars = F.length("text") + F.length("speaker") + _MARKUP_CHARS
-    order = [F.asc_nulls_last("turn"), F.col("speaker"), F.xxhash64("text")]
-    placed = with_running_totals(said.distinct(), order, {"until": chars}, by=["conv_id"])
-    parts = placed.groupBy("conv_id", F.floor((F.col("until") - chars) / part_chars).alias("part")).agg(
-        F.array_sort(F.collect_list(F.struct("until", "speaker", "text"))).alias("turns")
+    said = said.withColumns(
+        {"digest": F.xxhash64("text"), "chars": F.length("text") + F.length("speaker") + _MARKUP_CHARS}
     )
-    participants = placed.where(F.col("speaker") != system).select("conv_id", F.col("speaker").alias("participant"))
-    views = join_null_safe(parts, participants.distinct(), ["conv_id"], "inner")
+    # Stored, so that Spark knows its size and broadcasts it only while it is small.
+    long_ids = materialize(said.groupBy("conv_id").agg(F.sum("chars").alias("all")).where(F.col("all") > part_chars))
+    short, long = (join_null_safe(said, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    views = _whole_views(short, system).unionByName(_split_views(long, system, part_chars))
     segments = views.withColumn("turns", F.transform("turns", lambda turn: _segment(turn, system)))
     rendered = segments.select(
         "conv_id",
@@ -51,6 +52,29 @@ def rotate_perspectives(
     return rendered.withColumn("loss_chars", loss_chars)
 
 
+def _whole_views(said: DataFrame, system: str) -> DataFrame:
+    """The `turns` of conversations that fit one part, once for each `participant`, in a single shuffle."""
+    whole = said.groupBy("conv_id").agg(_ordered_turns())
+    participant = F.explode(F.array_except("turns.speaker", F.array(F.lit(system)))).alias("participant")
+    return whole.select("conv_id", F.lit(0).cast("long").alias("part"), "turns", participant)
+
+
+def _split_views(said: DataFrame, system: str, part_chars: int) -> DataFrame:
+    """The same for conversations of any length. The parts are worked out from lengths, without moving texts."""
+    lengths = materialize(said.select(*_TURN, "chars").distinct())
+    order = [F.asc_nulls_last("turn"), F.col("speaker"), F.col("digest")]
+    placed = with_running_totals(lengths, order, {"until": F.col("chars")}, by=["conv_id"])
+    placed = materialize(placed.select(*_TURN, F.floor((F.col("until") - F.col("chars")) / part_chars).alias("part")))
+    parts = join_null_safe(said, placed, _TURN, "inner").groupBy("conv_id", "part").agg(_ordered_turns())
+    participants = lengths.where(F.col("speaker") != system).select("conv_id", F.col("speaker").alias("participant"))
+    return join_null_safe(parts, materialize(participants.distinct()), ["conv_id"], "inner")
+
+
+def _ordered_turns() -> Column:
+    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "digest", "text")
+    return F.sort_array(F.collect_set(turn)).alias("turns")
+
+
 def _defused(text: Column) -> Column:
     return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
 

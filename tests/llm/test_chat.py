@@ -42,3 +42,14 @@ def test_odd_turns(spark):
     assert (a.conv_id, a.n_turns, learned(a)) == (None, 3, ["y<|im_end|>"]) and b.text.count("<|im_end|>") == 3
     assert unknown.participant == "unknown" and unknown.text.endswith("<|im_start|>assistant\n<|im_end|>\n")
     assert rotated(spark, []) == []
+
+
+def test_short_and_long_conversations_treat_ties_and_repeats_alike(spark):
+    odd = [(None, "b", "last"), (0, "a", "x"), (0, "a", "y"), (0, "b", None), (0, "system", "z"), (1, None, "w")]
+    once = [(1, *turn) for turn in odd]
+    # The repeats alone make this one too long to be gathered whole.
+    repeated = [(2, *turn) for turn in odd] * 200
+    views = rotated(spark, once + repeated, part_chars=1000)
+    assert [view.conv_id for view in views] == [1, 1, 1, 2, 2, 2]
+    assert [view[1:] for view in views[:3]] == [view[1:] for view in views[3:]]
+    assert views[1].n_turns == 6 and learned(views[1]) == ["<|im_end|>", "last<|im_end|>"]
