@@ -7,9 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.sources.lakehouse import Lakehouse
 
-# Aggregates per calendar period stay small at any scale, and every state partition costs files in each batch.
-STATE_PARTITIONS = 4
-
 
 def start(
     stream: DataFrame,
@@ -37,7 +34,8 @@ def maintain_table(
     """Replace `table` after each batch with `finish` of a streaming aggregate by calendar period.
 
     `follow_up` runs once at the start and again after every change of the table. The query keeps
-    the number of state partitions that it first starts with.
+    as many state partitions as its session has shuffle partitions when it first starts. Each costs
+    files in every batch and this state stays small, so a session with a handful serves best.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -46,10 +44,4 @@ def maintain_table(
 
     lake.ensure(table, finish(lake.spark.createDataFrame([], aggregates.schema)).schema)
     follow_up()
-    settings, name = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(name)
-    settings.set(name, STATE_PARTITIONS)
-    try:
-        return start(aggregates, apply_batch, checkpoint, every, "complete")
-    finally:
-        settings.set(name, usual)
+    return start(aggregates, apply_batch, checkpoint, every, "complete")
