@@ -17,6 +17,7 @@ from tallylake.functions.documents import as_json, is_missing, is_object, key_te
 from tallylake.functions.text import translate
 from tallylake.ingest.exports import inspect_files, key_field, loadable_files, with_raw_fields
 from tallylake.operators.joins import union_drifted
+from tallylake.operators.shaping import on_all_cores
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
 from tallylake.sources.merge import unseen_rows
@@ -51,7 +52,7 @@ def ensure_tables(lake: Lakehouse) -> None:
 
 def load_landing(lake: Lakehouse, landing_root: str, run_time: dt.datetime | None = None) -> None:
     """Load the new files of all areas under a landing root; see `read_landing` and `append_exports`."""
-    append_exports(lake, read_landing(lake.spark, landing_root), run_time)
+    append_exports(lake, on_all_cores(read_landing(lake.spark, landing_root), "path"), run_time)
 
 
 def append_exports(lake: Lakehouse, files: DataFrame, run_time: dt.datetime | None = None) -> None:

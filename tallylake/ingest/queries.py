@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.areas import TRANSACTION
 from tallylake.ingest import bronze, exports, uploads
 from tallylake.ingest.initial_export import export_history
+from tallylake.operators.shaping import on_all_cores
 from tallylake.payments import silver
 from tallylake.session import scratch_folder
 from tallylake.sources.lakehouse import Lakehouse
@@ -25,7 +26,8 @@ def upload_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accepted uploads, and return the envelope that ends up at each path."""
-    stored = uploads.store_uploads(Lakehouse.scratch(spark), read_table(spark, data_dir, "upload_requests"))
+    requests = on_all_cores(read_table(spark, data_dir, "upload_requests"), "request_id")
+    stored = uploads.store_uploads(Lakehouse.scratch(spark), requests)
     return stored.select(
         "blob_path", "upload_type", "area", "request_id", "received_at", "body", "upload_count", "loadable"
     )

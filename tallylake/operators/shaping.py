@@ -82,3 +82,9 @@ def conform_column(
         clash = F.size(F.array_compact(F.array(*values))) > 1
         value = F.when(clash, F.raise_error(f"A row has values under several of {found}")).otherwise(value)
     return rename_columns(rows.withColumn(found[0], value).drop(*found[1:]), {found[0]: name})
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a scan out by `key` if it has fewer splits than there are cores; a larger one isn't shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)

@@ -12,6 +12,7 @@ from tallylake.areas import TRANSACTION
 from tallylake.finance import profitability, rates
 from tallylake.ingest import uploads
 from tallylake.operations import monitoring
+from tallylake.operators.shaping import on_all_cores
 from tallylake.payments import estimates, inputs, silver, warehouse
 from tallylake.revenue import commission
 from tallylake.sources.tables import read_table
@@ -64,6 +65,13 @@ def test_copies_are_dropped_before_the_shuffle(spark, small_data):
     assert plan.count("Exchange") == 1 and "PushedFilters: [IsNotNull(id)]" in plan
 
 
+def test_only_a_scan_that_would_leave_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    dealt = on_all_cores(spark.range(1000, numPartitions=1), "id")
+    assert dealt.groupBy(F.spark_partition_id()).count().count() == cores and dealt.distinct().count() == 1000
+    assert "Exchange" not in plan_of(on_all_cores(spark.range(1000, numPartitions=cores), "id"))
+
+
 def test_the_daily_summary_aggregates_before_it_joins(spark, small_data):
     plan = plan_of(warehouse.summary_daily(inputs.posted(spark, small_data), inputs.merchants(spark, small_data)))
     assert plan.index("Join") < plan.index("partial_sum") and "distinct" not in plan
