@@ -18,6 +18,8 @@ GIVEN_NAMES = {
     ("greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος".split(),
 }
 TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
+# Small words that may stand before a surname.
+PARTICLES = ("al", "bin", "da", "de", "de la", "del", "della", "di", "du", "van", "van den", "van der", "von")
 
 # Consonants and vowels of each script, by the pattern that tells it.
 ALPHABETS = {
@@ -61,7 +63,11 @@ _OTHERS = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "ema
 IDENTIFIER = rf"{PATTERNS['email']}|(?=[a-zA-Z]{{0,4}}+[\d+(:_-]|AKIA)(?:{_OTHERS})|{_ASSIGNED}"
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_SURNAME = rf"\p{{Lu}}\p{{Ll}}{{1,40}}+(?:[-']?\p{{Lu}}\p{{Ll}}{{1,40}}+)?{_ALONE}"
 _TITLE = "|".join(TITLES)
-# A person: a title, known given names or both, then a surname. The test in front spares most words the lists.
-PERSON = rf"(?=\p{{Lu}}\p{{L}}++\.? \p{{Lu}})(?:(?:{_TITLE})\.? |(?:{_GIVEN}) )(?:(?:{_GIVEN}) ){{0,3}}{_SURNAME}"
+_PARTICLE = "|".join(PARTICLES)
+NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}+(?:[-']?\p{Lu}\p{Ll}{1,40}+)?"
+_FORENAMES = rf"(?:(?:{_TITLE})\.? (?:{NAME_WORD} )?|(?:{_GIVEN}) )(?:(?:{_GIVEN}) ){{0,3}}(?:\p{{Lu}}\. ?){{0,3}}"
+_SURNAME = rf"(?:(?:{_PARTICLE}) )?(?!(?:{_TITLE}){_ALONE}){NAME_WORD}{_ALONE}"
+# A person: a title or a known given name, perhaps more given names and initials, then a surname.
+# The test in front spares most words the lists.
+PERSON = rf"(?=\p{{Lu}}\p{{L}}++\.? (?:\p{{Ll}}{{2,5}}+ ){{0,2}}\p{{Lu}}){_FORENAMES}{_SURNAME}"

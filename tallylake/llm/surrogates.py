@@ -37,7 +37,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     It finds e-mail and IP addresses, phone, card, bank account and national id numbers, secrets, and
     people with a title or a known given name. Once a document has named a person, each part of the
-    name is replaced wherever it stands alone in that document.
+    name is replaced wherever it stands alone in that document. Titles, initials and particles such
+    as "van" stay.
 
     Equal entities get equal surrogates throughout the corpus, and distinct ones distinct surrogates.
     None is an entity of the corpus, except that given names are exchanged within their gender and
@@ -93,8 +94,8 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
 def _mention_pattern(text: Column) -> Column:
     """The pattern of all identifiers, and of the parts of the names that this text gives."""
     people = F.regexp_extract_all(text, F.lit(entities.WORD_START + entities.PERSON), 0)
-    words = F.split(F.array_join(people, " "), r"\.? ")
-    parts = F.reverse(F.array_sort(F.array_except(words, F.lit(["", *entities.TITLES]))))
+    words = F.regexp_extract_all(F.array_join(people, " "), F.lit(entities.NAME_WORD), 0)
+    parts = F.reverse(F.array_sort(F.array_except(words, F.lit(list(entities.TITLES)))))
     names = F.when(F.size(parts) > 0, F.concat(F.lit("|(?:"), F.array_join(parts, "|"), F.lit(f")(?!{_SIGN})")))
     return F.concat_ws("", F.lit(f"{entities.WORD_START}(?:{entities.IDENTIFIER}"), names, F.lit(")"))
 
@@ -109,7 +110,7 @@ def _with_entities(mentions: DataFrame) -> DataFrame:
     kinds = [(mention.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in entities.PATTERNS.items()]
     given_names = [name for names in entities.GIVEN_NAMES.values() for name in names]
     kinds.append((mention.isin(given_names), F.lit("given_name")))
-    kinds.append((mention.rlike(r"^\p{Lu}\p{Ll}+(?:[-']?\p{Lu}\p{Ll}+)?$"), F.lit("surname")))
+    kinds.append((mention.rlike(f"^{entities.NAME_WORD}$"), F.lit("surname")))
 
     def public(patterns: dict[str, str]) -> Column:
         parts = [(kind == name, F.regexp_extract(mention, part, 0)) for name, part in patterns.items()]
