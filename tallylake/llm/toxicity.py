@@ -3,7 +3,8 @@
 The terms of a restored text are its words and their first four to seven bytes, which tie inflected
 forms together. Terms that turn up in toxic examples far more often than chance allows become the
 lexicon, and a logistic regression with non-negative weights scores their counts. Harmless text
-around an insult therefore can't dilute it.
+around an insult therefore can't dilute it. A group of near copies weighs as much as one example,
+so the ordinary words of a much copied text don't pass for insults.
 """
 
 from dataclasses import dataclass
@@ -12,11 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.deobfuscation import Restorer, restore_texts, train_character_model
 from tallylake.llm.labels import labelled_examples, with_prediction
+from tallylake.llm.near_copies import with_copy_weights
 from tallylake.llm.tasks import map_slices, text_function, with_fields
 from tallylake.llm.words import combine, lists, mix, run_starts, split_words, spread
 from tallylake.session import materialize
@@ -41,19 +43,19 @@ class ToxicityModel:
     bias: float
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2048
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Fit the character model on all texts, and the classifier on at most `max_examples` with a `toxic` label.
 
+    Every term with enough evidence enters the lexicon, and the fit chooses among them.
     Without toxic examples the lexicon is empty and every text scores below one half.
     """
     characters = train_character_model(docs)
     examples = restore_texts(labelled_examples(docs, labels, "toxic", max_examples), characters)
-    examples = materialize(examples.select(F.col("restored").alias("text"), "label"))
-    lexicon = _lexicon(examples, max_terms)
+    examples = examples.select(F.xxhash64("text").alias("key"), F.col("restored").alias("text"), "label")
+    examples = with_copy_weights(materialize(examples))
+    lexicon = _lexicon(examples)
     count = partial(_lexicon_counts, lexicon=lexicon)
-    found = map_slices(examples, count, "label int, terms array<int>, counts array<int>")
+    found = map_slices(examples, count, "label int, weight double, terms array<int>, counts array<int>")
     weights, bias = _fit(found.toArrow(), len(lexicon))
     return ToxicityModel(characters, lexicon, weights, bias)
 
@@ -91,18 +93,23 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _term_tallies(batch: pa.RecordBatch) -> dict:
-    """In how many of the batch's texts each term is, and in how many toxic ones."""
+    """The weight of the batch's texts that each term is in, and that of the toxic ones."""
     text, term = _terms(batch["text"])
     _, once = np.unique(combine(term.view(np.uint64), text.astype(np.uint64)), return_index=True)
     terms, kind = np.unique(term[once], return_inverse=True)
-    toxic = batch["label"].to_numpy()[text[once]] == 1
-    return {"term": terms, "texts": np.bincount(kind), "toxic": np.bincount(kind[toxic], minlength=len(terms))}
+    weight, label = (batch[name].to_numpy()[text[once]] for name in ("weight", "label"))
+    return {"term": terms, "texts": np.bincount(kind, weight), "toxic": np.bincount(kind, weight * label)}
 
 
-def _lexicon(examples: DataFrame, max_terms: int) -> np.ndarray:
-    tallies = map_slices(examples, _term_tallies, "term long, texts long, toxic long")
-    totals = tallies.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    size, toxic_size = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+def _total(weight: Column) -> Column:
+    """A sum of weights, rounded so that the shares of a whole group make exactly one."""
+    return F.round(F.coalesce(F.sum(weight), F.lit(0.0)), 6)
+
+
+def _lexicon(examples: DataFrame) -> np.ndarray:
+    tallies = map_slices(examples, _term_tallies, "term long, texts double, toxic double")
+    totals = tallies.groupBy("term").agg(*(_total(F.col(name)).alias(name) for name in ("texts", "toxic")))
+    size, toxic_size = examples.agg(_total(F.col("weight")), _total(F.col("weight") * F.col("label"))).first()
     common = (toxic_size + 0.5) / (size + 1)
     toxic, harmless, texts = F.col("toxic"), F.col("texts") - F.col("toxic"), F.col("texts")
     evidence = toxic * F.log(toxic / texts / common) + F.coalesce(
@@ -110,7 +117,7 @@ def _lexicon(examples: DataFrame, max_terms: int) -> np.ndarray:
     )
     leans_toxic = (toxic >= MIN_SUPPORT) & (toxic > texts * max(common, MIN_TOXIC_SHARE))
     telling = totals.where(leans_toxic & (evidence >= MIN_EVIDENCE))
-    return np.sort(telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _matches(texts: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,7 +136,8 @@ def _matches(texts: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _lexicon_counts(batch: pa.RecordBatch, lexicon: np.ndarray) -> dict:
     text, term, count = _matches(batch["text"], lexicon)
     sizes = np.bincount(text, minlength=len(batch))
-    return {"label": batch["label"], "terms": lists(term, sizes), "counts": lists(count, sizes)}
+    found = {"terms": lists(term, sizes), "counts": lists(count, sizes)}
+    return {"label": batch["label"], "weight": batch["weight"], **found}
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -137,18 +145,18 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
-    """Projected Adam on the log loss with an elastic net, which drops terms that merely keep insults company.
+    """Projected Adam on the weighted log loss with an elastic net, which drops terms that merely keep insults company.
 
     One imagined harmless empty text anchors the bias.
     """
-    labels = np.append(examples["label"].to_numpy(), 0)
+    labels, shares = np.append(examples["label"].to_numpy(), 0), np.append(examples["weight"].to_numpy(), 1)
     terms, counts = (examples[name].combine_chunks() for name in ("terms", "counts"))
     row, _ = spread(terms.value_lengths().to_numpy())
     term, value = terms.flatten().to_numpy(), np.log1p(counts.flatten().to_numpy())
     parameters, momentum, scale = np.zeros((3, size + 1))
     for step in range(1, _STEPS + 1):
         weights, bias = parameters[:-1], parameters[-1]
-        errors = _logistic(bias + np.bincount(row, weights[term] * value, len(labels))) - labels
+        errors = shares * (_logistic(bias + np.bincount(row, weights[term] * value, len(labels))) - labels)
         gradient = np.append(np.bincount(term, errors[row] * value, size) + _LASSO, errors.sum()) + _RIDGE * parameters
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.95 * scale + 0.05 * gradient**2
         parameters -= 0.1 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
