@@ -3,7 +3,7 @@
 A suspicious stretch of text becomes a lattice: for each character, or run of one character, the
 strings that it may stand for and what that disguise costs. Viterbi search finds the reading that is
 likeliest under a character 4-gram model of the corpus. Leaving a character as it is always remains
-an option. All other text has a lattice with a single path, and is passed on unchanged.
+an option. Numbers, and words with only punctuation around them, are passed on unchanged.
 """
 
 import itertools
@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tallylake.llm.tasks import sum_over_tasks, text_function, with_fields
-from tallylake.llm.words import Words, covered, split_words
+from tallylake.llm.words import SPACE, Words, covered, split_words
 
 # The letters that a character commonly stands for in leetspeak.
 LOOKALIKES = {
@@ -49,11 +49,12 @@ def _symbol(byte: int) -> int:
 
 
 _SYMBOLS = bytes(map(_symbol, range(256)))
-_LETTER, _LOOKALIKE, _SPACER = 1, 2, 4
+_LETTER, _LOOKALIKE, _SPACER, _NUMERAL = 1, 2, 4, 8
 _KINDS = bytes(
     _LETTER * (byte >= 128 or chr(byte).isalpha())
     + _LOOKALIKE * (chr(byte) in LOOKALIKES)
     + _SPACER * (chr(byte) in SPACERS)
+    + _NUMERAL * (chr(byte) in string.digits)
     for byte in range(256)
 )
 
@@ -109,10 +110,12 @@ class Restorer:
 
 
 def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The byte ranges of words with a lookalike beside a letter, a tripled letter, or letters set apart."""
+    """The byte ranges of words with a lookalike, a repeated letter or an inner spacer, and of letters set apart."""
     data = words.folded
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
-    letter, lookalike, spacer = ((kinds & kind).astype(bool) for kind in (_LETTER, _LOOKALIKE, _SPACER))
+    letter, lookalike, spacer, numeral = (
+        (kinds & kind).astype(bool) for kind in (_LETTER, _LOOKALIKE, _SPACER, _NUMERAL)
+    )
 
     def ahead(marks: np.ndarray, steps: int) -> np.ndarray:
         return np.roll(marks, -steps)
@@ -120,14 +123,26 @@ def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray]:
     # After a word, "!" and "*" are just punctuation.
     closing = (data == ord("!")) | (data == ord("*"))
     odd = lookalike & (ahead(letter, 1) | ahead(letter, -1) & ~closing)
-    same, same_pair = data == ahead(data, 1), (data >= 128) & (data == ahead(data, 2))
-    odd |= letter & same & ahead(same, 1)
-    odd |= (data >= 192) & same_pair & ahead(same_pair, 1) & ahead(same_pair, 2) & ahead(same_pair, 3)
+    # Without a letter beside them, lookalikes are suspicious unless they are a number with its signs, such as "$15!".
+    symbol = lookalike & ~numeral & ~closing
+    odd |= symbol & (ahead(lookalike, 1) & ~ahead(numeral, 1) | ahead(lookalike, -1) & ahead(lookalike, 1))
+    odd |= (data == ord("@")) & ahead(lookalike, 1) | closing & ahead(numeral, -1) & ahead(numeral, 1)
+    odd |= symbol & ahead(lookalike, -1) & ~ahead(numeral, -1)
+    same_pair = (data >= 128) & (data == ahead(data, 2))
+    odd |= letter & (data < 128) & (data == ahead(data, 1)) | (data >= 192) & same_pair & ahead(same_pair, 1)
 
     sign = (letter | lookalike) & ~spacer
+    # The buffer starts and ends with spaces; between those, runs of spacers start and stop in turn.
+    gaps, resumes = (np.flatnonzero(spacer[1:] != spacer[:-1]) + 1)[1:-1].reshape(-1, 2).T
+    inner = sign[gaps - 1] & sign[resumes] & (letter[gaps - 1] | letter[resumes]) & (data[gaps] != SPACE)
+    word = np.searchsorted(words.starts, gaps[inner], "right") - 1
+    odd[gaps[inner][resumes[inner] < words.ends[word]]] = True
+
     lone = np.flatnonzero(sign & ~ahead(sign, -1) & (~ahead(sign, 1) | (data >= 192) & ~ahead(sign, 2)))
     after = lone + 1 + (data[lone] >= 192)
-    linked = spacer[after[:-1]] & (after[:-1] + 1 == lone[1:]) & ~np.isin(lone[1:], words.text_starts)
+    following = np.append(resumes, 0)[np.searchsorted(gaps, after[:-1])]
+    same_text = np.diff(np.searchsorted(words.text_starts, lone, "right")) == 0
+    linked = spacer[after[:-1]] & (following == lone[1:]) & same_text
     third = np.flatnonzero(linked[:-1] & linked[1:])
 
     firsts = np.searchsorted(words.starts, np.concatenate((np.flatnonzero(odd), lone[third])), "right") - 1

@@ -41,6 +41,19 @@ def test_disguised_words_are_restored_and_plain_text_is_left_alone(spark, toxici
     assert [found[n].restored for n in range(len(texts))] == expected
 
 
+def test_doubled_letters_inner_spacers_and_words_without_letters_are_restored(spark):
+    # Made-up abuse, and deliberately corrupted spellings of it.
+    disguises = {"stuupid": "stupid", "id.iot": "idiot", "stu-pid": "stupid", "i. d. i. o. t.": "idiot.", "@$$": "ass"}
+    plain = ["stupid...idiot", "$15! +49 10-12 *** !!!", "a.", "b.", "c."]
+    characters = deobfuscation.train_character_model(
+        documents(spark, [f"{prose(n, 10)} stupid idiot {prose(-n, 10)} ass" for n in range(200)])
+    )
+    texts = [f"bada {disguise} kiko" for disguise in disguises] + plain
+    found = by_id(deobfuscation.restore_texts(documents(spark, texts, 1), characters))
+    expected = [f"bada {word} kiko" for word in disguises.values()] + plain
+    assert [found[n].restored for n in range(len(texts))] == expected
+
+
 def test_viterbi_finds_the_cheapest_of_all_readings(toxicity_model):
     costs = memoryview(toxicity_model.characters.value)
 
