@@ -6,8 +6,9 @@ have their own, and the others share one by their shape. The model is
     P(token | history) = P(class | history) * P(slot | class, history) * P(token | slot)
 
 The first two factors are softmaxes over weights that n-gram and skip features of the history select
-from one hashed table. The last is the token's smoothed share of its slot, in which one more token
-stands for all unseen ones. Tokens are told apart by 64-bit hashes.
+from one hashed table. The features hash the history's tokens themselves, however rare. The last factor
+is the token's smoothed share of its slot, in which one more token stands for all unseen ones. Tokens
+are told apart by 64-bit hashes.
 """
 
 import math
@@ -32,11 +33,13 @@ WIDTH = 32
 SLOTS = WIDTH * WIDTH
 SHAPES = 256
 SMOOTHING = 0.5
+# The least and the greatest size of the feature table, of which every task holds several copies.
+TABLE_BITS = (16, 18)
 
 # The distances back to the tokens of each feature: a bigram, a trigram and two skip features.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_END = 0
+_END, _START = 0, -1
 _MINIBATCH = 4096
 _STEP_DAMPING = 16.0
 _MAX_WEIGHT = 6.0
@@ -66,13 +69,19 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, rounds: int = 2, table_bits: int = 16, learning_rate: float = 0.15, max_frequent: int = 1 << 21
+    docs: DataFrame,
+    rounds: int = 2,
+    table_bits: int | None = None,
+    learning_rate: float = 0.15,
+    max_frequent: int = 1 << 21,
 ) -> LanguageModel:
     """Count the tokens of every `text`, and fit the weights in one pass over all of them.
 
     The pass is split into `rounds`. In each, every task takes Adagrad steps on its own texts, and
     the tasks' changes are averaged. Tokens that make up 1 / `max_frequent` of the corpus, of which
     there can be no more than `max_frequent`, are broadcast; the others are joined when scoring.
+    Unless `table_bits` is given, the table has a row for each distinct token, within `TABLE_BITS`;
+    features share rows by their hashes, and none is left out.
     A null text is empty, a repeated row counts again, and without texts the model is uniform.
     """
     context = docs.sparkSession.sparkContext
@@ -84,9 +93,13 @@ def train_language_model(
     is_frequent = F.col("count") >= total / max_frequent
     vocabulary = context.broadcast(tuple(_vocabulary(counts.where(is_frequent).toArrow(), shapes)))
 
+    if table_bits is None:
+        table_bits = int(np.clip(distinct.bit_length(), *TABLE_BITS))
     weights = np.zeros((1 << table_bits, WIDTH), np.float32)
+    # Every task sends back a whole table, so it should read about a token for each weight.
+    tasks = max(context.defaultParallelism, total // max(rounds * weights.size, 1))
     for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).coalesce(tasks)
         current = context.broadcast(weights)
         descend = partial(_descend, vocabulary=vocabulary, start=current, learning_rate=learning_rate)
         summed = sum_over_tasks(share, descend, weights.size + 1, np.float32)
@@ -180,13 +193,13 @@ class _Scorer:
         slots[own] = self.vocabulary.own_slots[place[own]]
         return slots, place
 
-    def softmaxes(self, slots: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+    def softmaxes(self, tokens: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         """For each minibatch and factor: the tokens, the table rows of their features, the odds, and the outcomes."""
         position = np.arange(len(slots)) - np.repeat(np.cumsum(counts) - counts, counts)
         features = np.repeat(np.arange(1, len(FEATURES) + 1, dtype=np.uint64)[:, None], len(slots), axis=1)
         for feature, distances in zip(features, FEATURES):
             for back in distances:
-                feature[:] = combine(feature, np.where(position >= back, np.roll(slots, back), SLOTS).astype(np.uint64))
+                feature[:] = combine(feature, np.where(position >= back, np.roll(tokens, back), _START).view(np.uint64))
         features = (features >> np.uint64(8)).view(np.int64)
         for start in range(0, len(slots), _MINIBATCH):
             part = slice(start, start + _MINIBATCH)
@@ -215,7 +228,7 @@ def _descend(
     for batch in batches:
         tokens, shapes, counts = _tokenize(batch["text"])
         seen += len(tokens)
-        for _, rows, odds, outcome in scorer.softmaxes(scorer.slots(tokens, shapes)[0], counts):
+        for _, rows, odds, outcome in scorer.softmaxes(tokens, scorer.slots(tokens, shapes)[0], counts):
             cumulative = _RUNNING_SUM.T @ odds.T
             passed = cumulative[:-1] < cumulative[-1] * random.random(len(odds), np.float32)
             drawn = passed.view(np.uint8).sum(axis=0, dtype=np.uint8)
@@ -234,7 +247,7 @@ def _score(texts: pa.Array, vocabulary: Broadcast, weights: Broadcast) -> dict:
     tokens, shapes, counts = _tokenize(texts)
     slots, place = scorer.slots(tokens, shapes)
     log_slots = -np.log10(scorer.vocabulary.mass[slots])
-    for part, _, odds, outcome in scorer.softmaxes(slots, counts):
+    for part, _, odds, outcome in scorer.softmaxes(tokens, slots, counts):
         log_slots[part] += np.log10(odds[np.arange(len(odds)), outcome] / (odds @ _RUNNING_SUM[0]))
     known, seen = place >= 0, np.zeros(len(tokens))
     seen[known] = scorer.vocabulary.counts[place[known]]

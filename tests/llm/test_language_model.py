@@ -51,11 +51,19 @@ def test_it_learns_word_order_and_its_probabilities_add_up_to_one(spark):
     scorer = language_model._Scorer(language_model.Vocabulary(*model.vocabulary.value), model.weights.value)
     continued = np.column_stack((np.full((SLOTS, 3), [5, 9, 2]), np.arange(SLOTS))).reshape(-1)
     chances = np.ones(len(continued))
-    for part, _, odds, outcome in scorer.softmaxes(continued, np.full(SLOTS, 4)):
+    for part, _, odds, outcome in scorer.softmaxes(continued, continued, np.full(SLOTS, 4)):
         chances[part] *= odds[np.arange(len(odds)), outcome] / np.maximum(odds.sum(axis=1), 1e-30)
     assert chances[3::4].sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_words_that_share_a_slot_are_told_apart_in_histories(spark):
+    # Both words begin and end alike, and more words than there are slots are commoner.
+    common = " ".join(f"w{n}" for n in range(SLOTS))
+    model = train_language_model(documents(spark, [common] * 120 + ["abxz w1", "abyz w2"] * 100))
+    found = by_id(score_texts(documents(spark, ["abxz w1", "abyz w1", "abyz w2", "abxz w2"]), model))
+    assert found[0].score > found[1].score + 0.3 and found[2].score > found[3].score + 0.3
+
+
 def test_it_beats_the_unigram_model_on_held_out_documents(spark, small_data):
     held_out = queries.language_model_scores(spark, small_data).where("held_out").collect()
     assert sum(row.score > row.base_score for row in held_out) > 0.95 * len(held_out) > 100
