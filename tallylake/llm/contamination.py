@@ -3,7 +3,8 @@
 The terms are word trigrams, without case or punctuation. Items are indexed in pieces of at most
 `PIECE_WORDS` words, and every passage of twice that length, at half-overlapping steps, is a query;
 so each copied piece lies whole in some passage. A piece's BM25 weights are divided by its score for
-itself, which lets one threshold serve short and long items.
+itself, which lets one threshold serve short and long items. A question or an answer that is long
+enough to leak alone also has pieces of its own, so the rest of its item can't outweigh it.
 """
 
 import math
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm import wand
@@ -62,7 +63,7 @@ def find_leaks(
     """
     items = map_slices(_items(benchmark), _item_terms, "item_id long, question_words int, terms array<long>")
     items = materialize(items.where(F.size("terms") > 0).withColumn("item", F.monotonically_increasing_id()))
-    postings = materialize(_postings(items))
+    postings = materialize(_postings(items, thresholds.alone_words))
     shards = math.ceil((items.agg(F.sum(F.size("terms"))).first()[0] or 0) / shard_words)
     rows = docs.select("text", F.struct(*docs).alias("row"), F.array().cast(_LEAKS).alias("leaks"))
     for shard in range(shards):
@@ -108,20 +109,38 @@ def _item_terms(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _postings(items: DataFrame) -> DataFrame:
-    """The BM25 `weight` of each `term` in each `piece` of an `item`, as a share of the piece's own score."""
+def _spans(items: DataFrame, alone_words: int) -> DataFrame:
+    """The `terms` of each whole item, as `span` 0, and of its question and answer where they can leak alone."""
+    terms, question = F.col("terms"), F.col("question_words")
+    answer = F.size(terms) + TERM_WORDS - 1 - question
+
+    def part(first: Column, words: Column) -> Column:
+        can_leak = (words >= max(alone_words, TERM_WORDS)) & (question > 0) & (answer > 0)
+        return F.when(can_leak, F.slice(terms, first + 1, words - TERM_WORDS + 1))
+
+    spans = F.array(terms, part(F.lit(0), question), part(question, answer))
+    return items.select("item", F.posexplode(spans).alias("span", "terms")).where(terms.isNotNull())
+
+
+def _postings(items: DataFrame, alone_words: int) -> DataFrame:
+    """The BM25 `weight` of each `term` in each `piece` of a `span` of an `item`, as a share of the piece's own score.
+
+    Rarity and the mean length come from the whole items alone, so that no word counts twice in them.
+    """
     pieces = F.ceil(F.size("terms") / PIECE_WORDS)
-    placed = items.select("item", F.size("terms").alias("length"), pieces.alias("pieces"), F.posexplode("terms"))
+    placed = _spans(items, alone_words).select(
+        "item", "span", F.size("terms").alias("length"), pieces.alias("pieces"), F.posexplode("terms")
+    )
     piece = F.floor(F.col("pos") * F.col("pieces") / F.col("length")).cast("int").alias("piece")
     length = (F.col("length") / F.col("pieces")).alias("length")
-    counts = placed.groupBy("item", piece, length, F.col("col").alias("term")).count()
+    counts = placed.groupBy("item", "span", piece, length, F.col("col").alias("term")).count()
     all_pieces, all_terms = items.agg(F.sum(pieces), F.sum(F.size("terms"))).first()
     all_pieces, mean_length = all_pieces or 1, (all_terms or 1) / (all_pieces or 1)
-    spread_over = counts.groupBy("term").agg(F.count("*").alias("holders"))
+    spread_over = counts.groupBy("term").agg(F.count_if(F.col("span") == 0).alias("holders"))
     rarity = F.log1p((all_pieces - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     weight = rarity * F.col("count") * (K1 + 1) / (F.col("count") + K1 * (1 - B + B * F.col("length") / mean_length))
-    share = weight / F.sum(weight).over(Window.partitionBy("item", "piece"))
-    return join_hot_keys(counts, spread_over, ["term"]).select("item", "piece", "term", share.alias("weight"))
+    share = weight / F.sum(weight).over(Window.partitionBy("item", "span", "piece"))
+    return join_hot_keys(counts, spread_over, ["term"]).select("item", "span", "piece", "term", share.alias("weight"))
 
 
 def _broadcast_index(items: DataFrame, postings: DataFrame) -> Broadcast | None:
@@ -129,9 +148,9 @@ def _broadcast_index(items: DataFrame, postings: DataFrame) -> Broadcast | None:
     table = items.toArrow().sort_by("item").combine_chunks()
     if not len(table):
         return None
-    found = postings.toArrow().sort_by([("item", "ascending"), ("piece", "ascending")])
-    item, piece, term, weight = (found[name].to_numpy() for name in found.column_names)
-    firsts = run_starts(item, piece)
+    found = postings.toArrow().sort_by([(name, "ascending") for name in ("item", "span", "piece")])
+    item, span, piece, term, weight = (found[name].to_numpy() for name in found.column_names)
+    firsts = run_starts(item, span, piece)
     index = wand.build_index(term, np.cumsum(firsts) - 1, weight)
     item_rows = np.searchsorted(table["item"].to_numpy(), item[firsts])
     return items.sparkSession.sparkContext.broadcast((tuple(index), item_rows, table))

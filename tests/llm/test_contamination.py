@@ -47,6 +47,16 @@ def test_a_short_question_leaks_only_with_its_answer(spark):
     assert [tuple(found[n].leaks[0])[2:] for n in (1, 2)] == [(1.0, 1.0), (1.0, 0.0)]
 
 
+def test_a_long_enough_part_leaks_alone_however_long_the_rest_of_its_item_is(spark):
+    question, answer, short = prose("question", 15), prose("answer", 13), prose("short", 12)
+    items = [(1, question, prose(1, 50)), (2, prose(2, 300), answer), (3, short, prose(3, 50))]
+    benchmark = small_frame(spark, items, "item_id long, question string, answer string")
+    texts = [f"{prose(4, 70)} {part} {prose(5, 70)}" for part in (question, answer, short)]
+    found = by_id(find_leaks(documents(spark, texts), benchmark))
+    leaks = [[(leak.item_id, leak.question_overlap, leak.answer_overlap) for leak in found[n].leaks] for n in range(3)]
+    assert leaks == [[(1, 1.0, 0.0)], [(2, 0.0, 1.0)], []]
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = prose("item", 20)
     benchmark = corpus_table(spark, "benchmark", [(None, item)])
