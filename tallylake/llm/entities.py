@@ -52,10 +52,10 @@ PATTERNS = {
         rf"|\+\d(?:[ .-]?\(?\d\)?){{7,14}}){_ALONE}"
     ),
     "iban": rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_ALONE}",
-    "secret": rf"(?:AKIA[A-Z0-9]{{16}}|(?:ghp_|sk-|sk_live_|xoxb-)[\w-]{{16,256}}+){_ALONE}",
+    "secret": rf"(?:AKIA[A-Z0-9]{{16}}|(?:ghp_|sk-|sk_live_|xoxb-)[\w-]{{16,}}+){_ALONE}",
 }
 # Any other secret is known by what it is assigned to.
-_ASSIGNED = r"""(?=[\w/+-]{16})(?<=(?i:token|secret|key|password)["']?\s{0,3}[:=]\s{0,3}["']?)[\w/+-]{16,256}+"""
+_ASSIGNED = r"""(?=[\w/+-]{16})(?<=(?i:token|secret|key|password)["']?\s{0,3}[:=]\s{0,3}["']?)[\w/+-]{16,}+"""
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 # Everything but an e-mail address or an assigned secret has a digit or a mark among its first five characters.

@@ -82,7 +82,8 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     waiting, draw = found.where(~is_given), 0
     while not waiting.isEmpty():
         seed = F.sha2(F.concat_ws(":", F.lit(secret), F.lit(draw), *_ENTITY), 256)
-        drawn = waiting.withColumn("seed", seed).select(*_ENTITY, _candidate(draw).alias("surrogate"))
+        drawn = waiting.withColumns({"seed": seed, "letters": _letters()})
+        drawn = drawn.select(*_ENTITY, _candidate(draw).alias("surrogate"))
         winners = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         winners = materialize(winners.join(reduce(DataFrame.union, taken), ["kind", "surrogate"], "left_anti"))
         assigned.append(winners)
@@ -178,8 +179,13 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(_characters(digits)), term), F.lit(0), lambda total, x: total + x) % 10
 
 
+def _letters() -> Column:
+    """The letters to draw from for a `value`. As a column of its own, it reads a long secret once, not per letter."""
+    return F.when(F.col("value").rlike("^[0-9a-fA-F:]+$"), entities.HEX_DIGITS[10:]).otherwise(string.ascii_lowercase)
+
+
 def _candidate(draw: int) -> Column:
-    """A surrogate in the canonical form of `value`, drawn with `seed`."""
+    """A surrogate in the canonical form of `value`, drawn with `seed` from `letters`."""
     kind, value = F.col("kind"), F.col("value")
 
     def keeping(pattern: str, longer: int = 0) -> Column:
@@ -191,7 +197,6 @@ def _candidate(draw: int) -> Column:
     body = F.concat(F.substring(value, 1, 1), _scrambled(F.substring(value, 2, F.length(value) - 2)))
     check_digit = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
     octets = [_random(F.lit(at), size) + 1 for at, size in enumerate((223, 254, 254, 254))]
-    hexadecimal = F.when(value.rlike("^[0-9a-fA-F:]+$"), entities.HEX_DIGITS[10:]).otherwise(string.ascii_lowercase)
     candidate = _first(
         [
             (kind == "surname", keeping(entities.GENDERED_ENDING, longer=draw // 2)),
@@ -199,7 +204,7 @@ def _candidate(draw: int) -> Column:
             (kind == "card", F.concat(body, check_digit)),
             (kind == "ipv4", F.concat_ws(".", *octets)),
         ],
-        _scrambled(value, hexadecimal),
+        _scrambled(value, F.col("letters")),
     )
     return F.concat(candidate, *(_pick(string.digits, F.lit(-1 - at)) for at in range(draw - _DRAWS_IN_FORMAT + 1)))
 
