@@ -14,9 +14,11 @@ from tallylake.llm import (
     simhash,
     surrogates,
     toxicity,
+    warc,
 )
 from tallylake.llm.labels import in_fold
 from tallylake.llm.tables import read_corpus_table
+from tallylake.sources.tables import AS_OF
 
 SURROGATE_KEY_SETTING = "spark.tallylake.surrogateKey"
 
@@ -87,3 +89,8 @@ def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash of word trigrams, and its group of fingerprints linked at two bits or fewer."""
     return simhash.near_duplicate_groups(_texts(spark, sf_dir), shingle_words=3, radius=2)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as it is read back from web archives, in which equal payloads are stored once."""
+    return warc.archive_pages(read_corpus_table(spark, sf_dir, "pages"), f"{AS_OF:%Y-%m-%dT%H:%M:%SZ}")
