@@ -2,7 +2,8 @@
 
 A variant needs no schema, so drift can't fail a load. Its own numbers would lose trailing zeros, or
 go through floating point, so every number is parsed as a marked string that holds its exact text.
-The functions here read such values as numbers again.
+The functions here read such values as numbers again. Where a sender's own text holds the mark's first
+character, that is escaped on the way in and restored on the way out, so no string can pass for a number.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,10 @@ from tallylake.functions.text import translate
 # JSON types by the first letters of the SQL type that Spark reports for a variant.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
 
-_MARK = "\x7f#\x7f"
+_SIGNAL = "\x7f"
+_MARK, _ESCAPED_SIGNAL = f"{_SIGNAL}#", f"{_SIGNAL}!"
+# The signal in JSON text: as it is, or as an escape sequence whose backslash isn't itself escaped.
+_WRITTEN_SIGNAL = r"\x7f|(?<!\\)(?:\\\\)*+\\u007[fF]"
 _BLANK = r"[ \t\n\r]*+"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # From the end of the last number, over punctuation, words and whole strings, to the next one that is a value.
@@ -33,7 +37,7 @@ def parse_json(text: Column) -> Column:
 
 def as_json(value: Column) -> Column:
     """A parsed value as JSON text, with every number as it was written."""
-    return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*+)"', "$1")
+    return _restored(F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*+)"', "$1"))
 
 
 def with_document(rows: DataFrame, text: Column, name: str = "document") -> DataFrame:
@@ -83,11 +87,17 @@ def _with_values(rows: DataFrame, text: Column, name: str, unpack: Column) -> Da
 
 
 def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    has_signal = text.contains(_SIGNAL) | text.contains(r"\u007")
+    escaped = F.when(has_signal, F.regexp_replace(text, _WRITTEN_SIGNAL, f"$0{_ESCAPED_SIGNAL[1]}")).otherwise(text)
+    return F.regexp_replace(escaped, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def _restored(text: Column) -> Column:
+    return F.replace(text, F.lit(_ESCAPED_SIGNAL), F.lit(_SIGNAL))
 
 
 def _text(value: Column) -> Column:
-    return F.replace(value.try_cast("string"), F.lit(_MARK))
+    return _restored(F.replace(value.try_cast("string"), F.lit(_MARK)))
 
 
 def json_type(value: Column) -> Column:
@@ -108,7 +118,7 @@ def as_array(value: Column) -> Column:
 
 def as_map(value: Column) -> Column:
     """The fields of a JSON object by name; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return F.transform_keys(F.try_variant_get(value, "$", "map<string,variant>"), lambda name, _: _restored(name))
 
 
 def records_of(value: Column) -> Column:
@@ -118,12 +128,18 @@ def records_of(value: Column) -> Column:
 
 def field(record: Column, name: str) -> Column:
     """A top-level field by its exact name; null if it is absent."""
-    return F.try_variant_get(record, f'$["{name}"]', "variant")
+    return F.try_variant_get(record, f'$["{name.replace(_SIGNAL, _ESCAPED_SIGNAL)}"]', "variant")
+
+
+def first_field(record: Column, name: str, *other_names: str) -> Column:
+    """The first of several top-level fields that is neither absent nor null."""
+    value = field(record, name)
+    return F.when(~is_missing(value), value).otherwise(first_field(record, *other_names)) if other_names else value
 
 
-def field_text(record: Column, name: str) -> Column:
-    """The text of a top-level field of any type; null if it is absent or null."""
-    return _text(field(record, name))
+def field_text(record: Column, *names: str) -> Column:
+    """The text of the `first_field` of any type; null if there is none."""
+    return _text(first_field(record, *names))
 
 
 def scalar_text(value: Column, types: tuple[str, ...] = ("string", "number")) -> Column:
