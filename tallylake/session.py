@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Step = Callable[[DataFrame], DataFrame]
+
+# Spark gives a source whose size it doesn't know more bytes than this.
+_UNKNOWN_BYTES = 2**56
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None, metastore: bool = False
@@ -96,6 +102,43 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
         folders.remove(spark, folder)
 
 
+class Tally:
+    """Figures that a write takes of its own rows, so that they cost no job and no second scan.
+
+    Apply it to the rows as the last step before one write, and read it afterwards; a figure of no
+    rows is 0. Spark counts a write's own tasks once, also if they are retried.
+    """
+
+    def __init__(self, **aggregates: Column):
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._observation = Observation()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._observation, *self._aggregates)
+
+    def __getitem__(self, name: str) -> Any:
+        return self.figures[name]
+
+    @cached_property
+    def figures(self) -> dict[str, Any]:
+        return {name: value or 0 for name, value in self._observation.get.items()}
+
+    def compute(self, rows: DataFrame) -> dict[str, Any]:
+        """The figures of rows that nothing writes, in a job of their own."""
+        return {name: value or 0 for name, value in rows.agg(*self._aggregates).first().asDict().items()}
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from, as far as the optimizer knows it. No job runs."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame, passed through Arrow so that no Python task starts."""
     columns = StructType.fromDDL(schema)
