@@ -1,9 +1,9 @@
 """Ready-made worksheet queries over a data folder. Those that store tables use a scratch lakehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.finance import profitability, rates, subscriptions, workbooks
+from tallylake.finance import profitability, rates, subscriptions, validation, workbooks
 from tallylake.operators.shaping import conform_column
 from tallylake.operators.sheets import sheet_as_table, sheet_named
 from tallylake.sources.lakehouse import Lakehouse
@@ -24,6 +24,18 @@ def _workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, table_path(data_dir, "landing_files"), "*.xlsx")
 
 
+def _all_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved and the landed workbooks. They may share a path, so each goes by `<file id>:<path>`."""
+    saved = read_table(spark, data_dir, "rate_workbooks")
+    landed = _workbook_files(spark, data_dir).where(F.col("workbook").isNotNull())
+    numbered = saved.select(F.concat_ws(":", "file_id", "path").alias("path"), "workbook")
+    return numbered.union(landed.select(F.concat(F.lit(":"), "path").alias("path"), "workbook"))
+
+
+def _own_path(name: str) -> Column:
+    return F.regexp_replace(name, "^[^:]*:", "").alias("path")
+
+
 def profitability_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profitability worksheets as a typed fact table, with each business's parent."""
     return profitability.TABLE.store(Lakehouse.scratch(spark), _profitability(spark, data_dir))
@@ -76,13 +88,16 @@ def workbooks_to_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """From exchange-rate workbooks, as files, to one table of currency, month and rate."""
-    lake, saved = Lakehouse.scratch(spark), read_table(spark, data_dir, "rate_workbooks")
-    # Saved workbooks may share a path, so each goes by its id and its path until its sheet is read.
-    numbered = saved.select(F.concat_ws(":", "file_id", "path").alias("path"), "workbook")
-    landed = _workbook_files(spark, data_dir).select(F.concat(F.lit(":"), "path").alias("path"), "workbook")
-    cells = workbooks.load_cells(lake, numbered.union(landed), rates.SHEET, keep_errors=True)
-    path = F.regexp_replace("workbook", "^[^:]*:", "").alias("path")
-    return workbooks.load_rates(lake, cells).select(path, *rates.TABLE.columns[1:])
+    lake = Lakehouse.scratch(spark)
+    cells = workbooks.load_cells(lake, _all_workbooks(spark, data_dir), rates.SHEET, keep_errors=True)
+    return workbooks.load_rates(lake, cells).select(_own_path("workbook"), *rates.TABLE.columns[1:])
+
+
+def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every finance workbook for damage, missing or clashing headers, errors and uncalculated formulas."""
+    findings = validation.validate_workbooks(Lakehouse.scratch(spark), _all_workbooks(spark, data_dir))
+    file_id = F.substring_index("path", ":", 1).try_cast("bigint").alias("file_id")
+    return findings.select(file_id, _own_path("path"), *findings.columns[1:])
 
 
 def profitability_sheet_review(spark: SparkSession, data_dir: str) -> DataFrame:
