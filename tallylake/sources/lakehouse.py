@@ -10,6 +10,7 @@ Each table is meant to have one writer at a time.
 """
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from tallylake.session import run_together, scratch_folder
+from tallylake.session import Step, run_together, scratch_folder, unchanged
 from tallylake.sources import folders
 
 Partition = tuple[str, ...]
@@ -29,6 +30,28 @@ Partition = tuple[str, ...]
 _PARTITION_TYPES = {int: LongType(), str: StringType(), dt.date: DateType()}
 _SUCCESSOR = "__next"
 
+# A bucket is one task's work in a join. Small tables get smaller ones, so as to use more cores.
+_BUCKET_BYTES, _SMALL_BUCKET_BYTES, _MOST_BUCKETS = 2**30, 2**24, 2**16
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Files split by a hash of `keys`, which lets Spark join and group by them without a shuffle."""
+
+    keys: tuple[str, ...]
+    count: int
+
+    @classmethod
+    def for_size(cls, spark: SparkSession, keys: tuple[str, ...], size: int) -> "Buckets":
+        """A power of two of buckets for a table of `size` bytes, so the number changes only when that doubles."""
+        wanted = max(size / _BUCKET_BYTES, min(size / _SMALL_BUCKET_BYTES, spark.sparkContext.defaultParallelism), 1)
+        return cls(keys, min(2 ** math.ceil(math.log2(wanted)), _MOST_BUCKETS))
+
+    @property
+    def number(self) -> Column:
+        """The bucket that Spark puts a row in."""
+        return F.pmod(F.hash(*self.keys), F.lit(self.count))
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -45,6 +68,7 @@ class Draft:
     partition_by: tuple[str, ...] = ()
     locations: Mapping[Partition, str] = field(default_factory=dict)
     supersedes: tuple[Partition, ...] | None = None
+    buckets: Buckets | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -108,15 +132,30 @@ class Lakehouse:
         """The number of the next append to a table whose last partition column is `load_id`."""
         return max((int(values[-1]) for values in self.partitions(table)), default=0) + 1
 
-    def ensure(self, table: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
+    def ensure(
+        self, table: str, schema: StructType | str, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+    ) -> None:
         """Create an empty table, and its namespace, unless it exists."""
         if not self.exists(table):
             folder = self._new_folder(table)
             folders.create(self.spark, folder)
-            self._create(table, StructType.fromDDL(schema) if isinstance(schema, str) else schema, folder, partition_by)
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._create(table, columns, folder, partition_by, buckets)
+
+    def define_view(self, view: str, query: str) -> None:
+        """Create a view, or give it another query; it keeps its bookmarks."""
+        self.spark.sql(f"{'ALTER' if self.exists(view) else 'CREATE'} VIEW {self.name(view)} AS {query}")
 
-    def ensure_view(self, view: str, query: str) -> None:
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(view)} AS {query}")
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Add the columns that a table lacks. Its files stay as they are, and read as null there."""
+        self._own_layout(table)
+        present = self.read(table).columns
+        if missing := [column for column in columns if column.name not in present]:
+            self._alter(table, f"ADD COLUMNS ({StructType(missing).toNullable().toDDL()})")
+
+    def bucket_count(self, table: str) -> int:
+        """How many buckets a table has; 0 if it isn't bucketed."""
+        return int(self.bookmark(table, "buckets") or 0)
 
     def draft(
         self,
@@ -125,19 +164,27 @@ class Lakehouse:
         partition_by: Sequence[str] = (),
         supersedes: Collection[Partition] | None = None,
         rebalance: bool = True,
+        buckets: Buckets | None = None,
+        last_step: Step = unchanged,
     ) -> Draft:
         """Write rows for a table without showing them yet.
 
-        Rebalancing gives each partition few, large files, and splits a hot one over many tasks.
+        Rebalancing gives each partition and bucket few, large files, and splits a hot one over many
+        tasks. `last_step` comes after it, in the tasks that write.
         """
         folder = self._new_folder(table)
-        balanced = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
-        balanced.write.partitionBy(*partition_by).parquet(folder)
+        if buckets:
+            rows = rows.withColumn("_bucket", buckets.number).hint("rebalance", *partition_by, "_bucket")
+            rows = last_step(rows.drop("_bucket"))
+            self._write_buckets(table, rows, folder, partition_by, buckets)
+        else:
+            rows = last_step(rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows)
+            rows.write.partitionBy(*partition_by).parquet(folder)
         locations = self._find_partitions(folder, partition_by) if partition_by else {}
         scope = None if supersedes is None else tuple(supersedes)
         if scope is not None and not locations.keys() <= set(scope):
             raise ValueError(f"Rows for {table} lie outside the partitions that they replace.")
-        return Draft(self.spark, table, folder, rows.schema, tuple(partition_by), locations, scope)
+        return Draft(self.spark, table, folder, rows.schema, tuple(partition_by), locations, scope, buckets)
 
     def draft_split(self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]) -> dict[str, Draft]:
         """Draft several tables in one pass over `rows`.
@@ -156,20 +203,20 @@ class Lakehouse:
     def publish(self, *drafts: Draft) -> None:
         """Show drafts in their tables, creating the tables if they are missing.
 
-        A whole table may come back with other columns or partitioning; single partitions may not.
+        A whole table may come back with other columns, partitioning or buckets; single partitions may not.
         """
         for draft in drafts:
-            if not self._fits(draft.table, draft.schema, draft.partition_by):
+            if not self._fits(draft.table, draft.schema, draft.partition_by, draft.buckets):
                 if draft.supersedes is not None:
                     raise ValueError(f"The new rows don't have the layout of {draft.table}.")
                 self._succeed(draft)
             elif draft.partition_by:
-                self.ensure(draft.table, draft.schema, draft.partition_by)
+                self.ensure(draft.table, draft.schema, draft.partition_by, draft.buckets)
                 self._switch_partitions(draft)
             elif self.exists(draft.table):
                 self._alter(draft.table, f"SET LOCATION {_quote(draft.folder)}")
             else:
-                self._create(draft.table, draft.schema, draft.folder)
+                self._create(draft.table, draft.schema, draft.folder, buckets=draft.buckets)
 
     def replace(
         self,
@@ -211,9 +258,7 @@ class Lakehouse:
 
     def bookmark(self, table: str, name: str) -> str | None:
         """A note of progress kept with a table, such as the last load merged into it."""
-        if not self.exists(table):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()).get(f"tallylake.{name}")
+        return self._bookmarks(table).get(name) if self.exists(table) else None
 
     def set_bookmark(self, table: str, name: str, value: object) -> None:
         note = f"{_quote(f'tallylake.{name}')} = {_quote(str(value))}"
@@ -245,30 +290,59 @@ class Lakehouse:
     def _alter(self, table: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} {change}")
 
-    def _create(self, table: str, schema: StructType, folder: str, partition_by: Sequence[str] = ()) -> None:
+    def _write_buckets(
+        self, table: str, rows: DataFrame, folder: str, partition_by: Sequence[str], buckets: Buckets
+    ) -> None:
+        """Spark writes buckets only into a table, so one is made for the moment. Dropping it keeps its files."""
+        self._ensure_namespace(table)
+        passing = self.name(f"{table}__{uuid.uuid4().hex}")
+        writer = rows.write.partitionBy(*partition_by).bucketBy(buckets.count, *buckets.keys).sortBy(*buckets.keys)
+        writer.saveAsTable(passing, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {passing}")
+
+    def _ensure_namespace(self, table: str) -> None:
         namespace = table.split(".")[0]
-        columns = StructType([StructField(column.name, column.dataType) for column in schema]).toNullable().toDDL()
-        partitioning = f"PARTITIONED BY {_layout(partition_by)}" if partition_by else ""
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.name(namespace)} LOCATION {_quote(f'{self.root}/{namespace}')}"
         )
+
+    def _create(
+        self,
+        table: str,
+        schema: StructType,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ) -> None:
+        columns = StructType([StructField(column.name, column.dataType) for column in schema]).toNullable().toDDL()
+        layout = f"PARTITIONED BY {_layout(partition_by)}" if partition_by else ""
+        notes = f"'tallylake.partition_by' = {_quote(_layout(partition_by))}"
+        if buckets:
+            layout += f" CLUSTERED BY {_layout(buckets.keys)} INTO {buckets.count} BUCKETS"
+            notes += f", 'tallylake.buckets' = '{buckets.count}'"
+        self._ensure_namespace(table)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_quote(folder)} TBLPROPERTIES ('tallylake.partition_by' = {_quote(_layout(partition_by))})"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {layout} "
+            f"LOCATION {_quote(folder)} TBLPROPERTIES ({notes})"
         )
 
-    def _own_layout(self, table: str) -> str:
-        """The partitioning of a table made here. Others are refused, since Spark might delete their files."""
-        layout = self.bookmark(table, "partition_by")
-        if layout is None:
+    def _bookmarks(self, table: str) -> dict[str, str]:
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return {key.removeprefix("tallylake."): value for key, value in properties if key.startswith("tallylake.")}
+
+    def _own_layout(self, table: str) -> tuple[str, int]:
+        """The partitioning and buckets of a table made here. Others are refused, as Spark might delete their files."""
+        notes = self._bookmarks(table)
+        if "partition_by" not in notes:
             raise ValueError(f"{self.name(table)} was not created by this library; choose another prefix.")
-        return layout
+        return notes["partition_by"], int(notes.get("buckets", 0))
 
-    def _fits(self, table: str, schema: StructType, partition_by: Sequence[str]) -> bool:
+    def _fits(self, table: str, schema: StructType, partition_by: Sequence[str], buckets: Buckets | None = None) -> bool:
         if not self.exists(table):
             return True
         columns = {column.name: column.dataType.simpleString() for column in schema}
-        return self._own_layout(table) == _layout(partition_by) and columns == dict(self.read(table).dtypes)
+        layout = (_layout(partition_by), buckets.count if buckets else 0)
+        return self._own_layout(table) == layout and columns == dict(self.read(table).dtypes)
 
     def _find_partitions(self, folder: str, partition_by: Sequence[str]) -> dict[Partition, str]:
         paths = [""]

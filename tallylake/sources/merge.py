@@ -4,13 +4,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.operators.versions import assert_unique_key, upsert
-from tallylake.session import materialized
-from tallylake.sources.lakehouse import Draft, Lakehouse, in_partitions, partitions_of
+from tallylake.operators.versions import assert_unique_key, latest_per_key, upsert
+from tallylake.session import Step, materialized, scanned_bytes, unchanged
+from tallylake.sources.lakehouse import Buckets, Draft, Lakehouse, in_partitions, partitions_of
+
+# So many merges of one size are folded into one, and changes go into a base that is this many times their size.
+TIER_SIZE = 4
+
+_FOLDED = "folded_through"
 
 
 @contextmanager
@@ -36,15 +42,17 @@ def unseen_rows(
 class MergedTable:
     """A table with one row per key, whose upserts are atomic and write only the rows that they bring.
 
-    `name` is a view over two plain tables. `<name>_base` is partitioned by `partition_by`, and
-    `<name>_changes` has one partition per merge, so a single statement publishes a merge. The view
-    hides every row whose key a later merge holds. `fold` moves the changes into the base.
+    `name` is a view over two plain tables, without their `hidden` columns. `<name>_base` is
+    partitioned by `partition_by` and bucketed by the key, so neither a merge nor a read shuffles it.
+    `<name>_changes` has a partition per merge, so a single statement publishes one. The view hides
+    every row whose key a later merge holds. Merges are folded together as they pile up.
     """
 
     lake: Lakehouse
     name: str
     keys: tuple[str, ...]
     partition_by: tuple[str, ...]
+    hidden: tuple[str, ...] = ()
 
     @property
     def base(self) -> str:
@@ -59,71 +67,174 @@ class MergedTable:
         if self.lake.exists(self.name):
             return
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.lake.ensure(self.base, schema, self.partition_by)
-        self.lake.ensure(self.changes, StructType([*schema]).add("merge_no", "long"), ["merge_no"])
-        columns, keys = ", ".join(schema.names), ", ".join(self.keys)
-        base, changes = self.lake.name(self.base), self.lake.name(self.changes)
-        same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self.keys)
-        self.lake.ensure_view(
-            self.name,
-            f"""SELECT {columns} FROM {base} LEFT ANTI JOIN (SELECT {keys} FROM {changes}) USING ({keys})
-                UNION ALL
-                SELECT {columns} FROM {changes} AS stored
-                LEFT ANTI JOIN (SELECT {keys}, max(merge_no) AS merge_no FROM {changes} GROUP BY {keys}) AS later
-                ON {same_key} AND stored.merge_no < later.merge_no""",
-        )
+        self.lake.ensure(self.base, schema, self.partition_by, Buckets(self.keys, 1))
+        changes = StructType([*schema]).add("deleted", "boolean").add("merge_no", "long")
+        self.lake.ensure(self.changes, changes, ["merge_no"])
+        self.show(schema.names)
 
-    def read(self) -> DataFrame:
-        return self.lake.read(self.name)
+    def add_columns(self, columns: StructType) -> None:
+        """Make room for further columns, null so far. No file is rewritten, and readers see them only after `show`."""
+        for table in (self.changes, self.base):
+            self.lake.add_columns(table, columns)
+
+    def show(self, columns: Sequence[str]) -> None:
+        """Let the view have these columns, in one statement."""
+        self.lake.define_view(self.name, self._query([name for name in columns if name not in self.hidden]))
 
-    def draft(self, rows: DataFrame, version: Sequence[str] = ()) -> Draft:
+    def read(self) -> DataFrame:
+        try:
+            return self.lake.read(self.name)
+        except AnalysisException:
+            # Looking for the base completes a change of its buckets that a stop cut short.
+            self.lake.exists(self.base)
+            return self.lake.read(self.name)
+
+    def state(self) -> DataFrame:
+        """The current rows with all columns, also those that the view lacks."""
+        return self.lake.spark.sql(self._query(self.lake.read(self.base).columns))
+
+    def last_merge(self) -> int:
+        """The number of the latest merge, folded or not; 0 while the table has never had a row."""
+        if merges := self._merges():
+            return merges[-1]
+        return int(self.lake.bookmark(self.changes, _FOLDED) or bool(self.lake.partitions(self.base)))
+
+    def draft(
+        self, rows: DataFrame, version: Sequence[str] = (), last_step: Step = unchanged, check_key: bool = True
+    ) -> Draft:
         """Draft the upsert of `rows`, and check that their key is unique and never null.
 
-        A matched row is replaced whole. If `version` columns are given, it is replaced only by a
-        later version. The first rows of an empty table become its base.
+        A matched row is replaced whole, or removed by a row that is marked `deleted`. If `version`
+        columns are given, it is replaced only by a later version. The first rows of a table become
+        its base. `last_step` is applied to all of `rows` in the tasks that write them. Rows that
+        were just grouped by the key need no `check_key`.
         """
-        if not self.lake.partitions(self.changes) and not self.lake.partitions(self.base):
-            draft = self.lake.draft(self.base, rows, self.partition_by)
+        if not self.last_merge():
+            draft = self.draft_whole(rows, lambda rows: _alive(last_step(rows)))
         elif version:
-            with materialized(rows, self.lake.spark) as rows:
-                stored = self._matching(rows).select(*self.keys, F.struct(*version).alias("_stored"))
+            with materialized(last_step(rows), self.lake.spark) as rows:
+                stored = self.matching(rows).select(*self.keys, F.struct(*version).alias("_stored"))
                 is_later = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
-                later = rows.join(stored, list(self.keys), "left").where(is_later).select(*rows.columns)
-                draft = self.lake.draft(self.changes, later)
+                draft = self._draft_changes(rows.join(stored, list(self.keys), "left").where(is_later).drop("_stored"))
         else:
-            draft = self.lake.draft(self.changes, rows)
-        assert_unique_key(draft.rows, self.keys, self.name)
+            draft = self._draft_changes(last_step(rows))
+        if check_key:
+            assert_unique_key(draft.rows, self.keys, self.name)
         return draft
 
+    def draft_whole(self, rows: DataFrame, last_step: Step = unchanged, size: int | None = None) -> Draft:
+        """Draft a replacement of all rows, in as many buckets as `size` bytes, or else their input, call for."""
+        buckets = Buckets.for_size(self.lake.spark, self.keys, scanned_bytes(rows) if size is None else size)
+
+        def finish(rows: DataFrame) -> DataFrame:
+            return self._padded(last_step(rows), self.base)
+
+        return self.lake.draft(self.base, rows, self.partition_by, buckets=buckets, last_step=finish)
+
     def publish(self, draft: Draft) -> None:
+        """Show a draft, and fold the merges that have piled up."""
         if draft.table == self.base:
             self.lake.publish(draft)
+            self._drop_changes()
         else:
-            self.lake.attach(draft, {"merge_no": self.lake.next_load_id(self.changes)})
+            self.lake.attach(draft, {"merge_no": self.last_merge() + 1})
+            self._fold_tiers()
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The `state` of the keys that `rows` have."""
+        return self.state().join(rows.select(*self.keys), list(self.keys), "left_semi")
 
     def replaced_by(self, draft: Draft) -> DataFrame:
-        """The current rows that publishing the draft will hide."""
-        return self.read().limit(0) if draft.table == self.base else self._matching(draft.rows)
+        """The current rows that publishing the draft of an upsert will hide."""
+        return self.state().limit(0) if draft.table == self.base else self.matching(draft.rows)
+
+    def signed_changes(self, draft: Draft) -> DataFrame:
+        """What the draft of an upsert does: the rows that go, with the `sign` -1, and those that come, with 1."""
+        leaving = self.replaced_by(draft).withColumn("sign", F.lit(-1))
+        return leaving.unionByName(_alive(draft.rows).withColumn("sign", F.lit(1)))
 
     def after(self, draft: Draft) -> DataFrame:
-        """The table as it will be once the draft is published."""
-        return draft.rows if draft.table == self.base else upsert(self.read(), draft.rows, self.keys)
+        """The `state` as it will be once the draft is published."""
+        if draft.table == self.base:
+            return draft.rows
+        return _alive(upsert(self.state().withColumn("deleted", F.lit(False)), draft.rows, self.keys))
+
+    def size(self) -> int:
+        """The bytes of the base and the changes."""
+        return self._bytes(self.base, self.partition_by[0]) + self._bytes(self.changes, "merge_no")
 
     def fold(self) -> int:
-        """Rewrite the base partitions that the changes touch, drop the changes, and return how many merges they were.
+        """Rewrite the base partitions that the changes touch, drop the changes, and return how many they were.
 
-        Readers see no difference at any moment: while partitions switch, the changes still hide
-        every copy of their keys in the base.
+        Readers see no difference: while partitions switch, the changes still hide every copy of
+        their keys in the base. A base that has outgrown its buckets is rewritten whole, in more.
         """
-        merges = self.lake.partitions(self.changes)
-        if merges:
+        merges = self._merges()
+        if not merges:
+            return 0
+        buckets, size = Buckets(self.keys, self.lake.bucket_count(self.base)), self.size()
+        if Buckets.for_size(self.lake.spark, self.keys, size).count > buckets.count:
+            self.publish(self.draft_whole(self.state(), size=size))
+        else:
             changes = self.lake.read(self.changes)
             left = self.lake.read(self.base).join(changes.select(*self.keys), list(self.keys), "left_semi")
-            touched = partitions_of(left.unionByName(changes.drop("merge_no")), self.partition_by)
-            rows = self.read().where(in_partitions(self.partition_by, touched))
-            self.lake.replace(self.base, rows, self.partition_by, touched)
-            self.lake.detach(self.changes, ["merge_no"], merges)
+            touched = partitions_of(left.unionByName(_alive(changes).drop("merge_no")), self.partition_by)
+            rows = self.state().where(in_partitions(self.partition_by, touched))
+            self.publish(self.lake.draft(self.base, rows, self.partition_by, touched, buckets=buckets))
         return len(merges)
 
-    def _matching(self, rows: DataFrame) -> DataFrame:
-        return self.read().join(rows.select(*self.keys), list(self.keys), "left_semi")
+    def _fold_tiers(self) -> None:
+        """Keep the number of merges, and how often a row is rewritten, logarithmic in the size of the changes."""
+        merges = self._merges()
+        if len(merges) < TIER_SIZE:
+            return
+        changes = self.lake.read(self.changes)
+        sizes = [scanned_bytes(changes.where(F.col("merge_no") == number)) for number in merges]
+        if TIER_SIZE * sum(sizes) >= self._bytes(self.base, self.partition_by[0]):
+            self.fold()
+        elif tier := merges[full_tier(sizes) :]:
+            rows = latest_per_key(changes.where(F.col("merge_no") >= tier[0]), self.keys, ["merge_no"])
+            # The latest merge takes the rows of all, and so hides the others before they are taken out.
+            self.lake.append(self.changes, rows.drop("merge_no"), merge_no=tier[-1])
+            self.lake.detach(self.changes, ["merge_no"], [(str(number),) for number in tier[:-1]])
+
+    def _drop_changes(self) -> None:
+        if merges := self._merges():
+            self.lake.set_bookmark(self.changes, _FOLDED, merges[-1])
+            self.lake.detach(self.changes, ["merge_no"], [(str(number),) for number in merges])
+
+    def _merges(self) -> list[int]:
+        return sorted(int(number) for (number,) in self.lake.partitions(self.changes))
+
+    def _bytes(self, table: str, partition_column: str) -> int:
+        # Spark lists a partitioned table's files, and so knows its size, only under a filter on its partitions.
+        return scanned_bytes(self.lake.read(table).where(F.col(partition_column).isNotNull()))
+
+    def _draft_changes(self, rows: DataFrame) -> Draft:
+        return self.lake.draft(self.changes, self._padded(rows, self.changes).drop("merge_no"))
+
+    def _padded(self, rows: DataFrame, table: str) -> DataFrame:
+        present = set(rows.columns)
+        missing = [column for column in self.lake.read(table).schema if column.name not in present]
+        return rows.select("*", *[F.lit(None).cast(column.dataType).alias(column.name) for column in missing])
+
+    def _query(self, names: Sequence[str]) -> str:
+        columns, keys = ", ".join(names), ", ".join(self.keys)
+        base, changes = self.lake.name(self.base), self.lake.name(self.changes)
+        same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self.keys)
+        return f"""
+            SELECT {columns} FROM {base} LEFT ANTI JOIN (SELECT {keys} FROM {changes}) USING ({keys})
+            UNION ALL
+            SELECT {columns} FROM {changes} AS stored
+            LEFT ANTI JOIN (SELECT {keys}, max(merge_no) AS merge_no FROM {changes} GROUP BY {keys}) AS later
+            ON {same_key} AND stored.merge_no < later.merge_no
+            WHERE deleted IS NOT TRUE"""
+
+
+def full_tier(sizes: Sequence[int]) -> int:
+    """Where the merges to fold start: at the oldest that would grow `TIER_SIZE` times by the later ones, if any."""
+    return next((at for at, size in enumerate(sizes[:-1]) if sum(sizes[at:]) >= TIER_SIZE * size), len(sizes))
+
+
+def _alive(rows: DataFrame) -> DataFrame:
+    return rows.where("deleted IS NOT TRUE").drop("deleted") if "deleted" in rows.columns else rows

@@ -46,7 +46,7 @@ def test_a_merge_writes_only_its_own_rows_and_folding_only_their_partitions(spar
     for value in (5, None):
         draft = table.draft(frame(spark, ITEMS, [("a", value, "entered")]))
         table.publish(draft)
-    assert rows(draft.rows) == [("a", None, "entered")] and set(lake.read(table.base).inputFiles()) == before
+    assert rows(draft.rows) == [("a", None, "entered", None)] and set(lake.read(table.base).inputFiles()) == before
     assert rows(table.read()) == [("a", None, "entered"), ("b", 2, "untouched")]
     assert table.fold() == 2 and not lake.partitions(table.changes)
     assert rows(table.read()) == [("a", None, "entered"), ("b", 2, "untouched")]
