@@ -26,7 +26,7 @@ _LOG_COLUMNS = ("request_id", "received_at", "status", "reason", "blob_path")
 _ENVELOPE_COLUMNS = ("blob_path", "upload_type", "area", "request_id", "received_at", "body", "loadable", "load_id")
 _ENVELOPE_SCHEMA = (
     "blob_path string, upload_type string, area string, request_id bigint, received_at timestamp, body string, "
-    "loadable boolean, load_id bigint, upload_count bigint"
+    "loadable boolean, load_id bigint, upload_count bigint, counted_in bigint, count_before bigint"
 )
 
 
@@ -112,14 +112,23 @@ def store_uploads(lake: Lakehouse, requests: DataFrame, **rules) -> DataFrame:
     return lake.read(ENVELOPES)
 
 
+def store_judged(lake: Lakehouse, judged: DataFrame) -> None:
+    """`store_uploads` for requests that `judge_requests` has already seen."""
+    with unseen_rows(lake, judged, REQUEST_LOG, ["request_id"], "received_at") as new_requests:
+        if new_requests is not None:
+            _store(lake, new_requests)
+
+
 def _store(lake: Lakehouse, judged: DataFrame) -> None:
     load_id, accepted = lake.next_load_id(REQUEST_LOG), F.col("reason") == "accepted"
     kept = judged.withColumns({"body": F.when(accepted, F.col("body")), "load_id": F.lit(load_id).cast("bigint")})
     with materialized(kept.select(*dict.fromkeys(_LOG_COLUMNS + _ENVELOPE_COLUMNS)), lake.spark) as requests:
-        changes = _changed_envelopes(lake, requests.where(accepted))
         stored = envelope_table(lake)
+        changes = _changed_envelopes(stored, requests.where(accepted), load_id)
         envelopes, log = run_together(
-            lake.spark, lambda: stored.draft(changes), lambda: lake.draft(REQUEST_LOG, requests.select(*_LOG_COLUMNS))
+            lake.spark,
+            lambda: stored.draft(changes, check_key=False),
+            lambda: lake.draft(REQUEST_LOG, requests.select(*_LOG_COLUMNS)),
         )
     stored.publish(envelopes)
     stored.fold()
@@ -128,19 +137,28 @@ def _store(lake: Lakehouse, judged: DataFrame) -> None:
 
 def envelope_table(lake: Lakehouse) -> MergedTable:
     """The table of the envelope at each path, created if it is missing."""
-    table = MergedTable(lake, ENVELOPES, ("blob_path",), ("upload_type", "area", "load_id"))
+    folders, hidden = ("upload_type", "area", "load_id"), ("counted_in", "count_before")
+    table = MergedTable(lake, ENVELOPES, ("blob_path",), folders, hidden)
     table.ensure(_ENVELOPE_SCHEMA)
     return table
 
 
-def _changed_envelopes(lake: Lakehouse, accepted: DataFrame) -> DataFrame:
-    """For each path uploaded to, the envelope that now stands there and its `upload_count`."""
-    paths = accepted.select("blob_path")
-    candidates, uploads = accepted.select(*_ENVELOPE_COLUMNS), paths
-    if lake.exists(ENVELOPES):
-        stored = lake.read(ENVELOPES).join(paths.distinct(), "blob_path", "left_semi")
+def _changed_envelopes(table: MergedTable, accepted: DataFrame, load_id: int) -> DataFrame:
+    """For each path uploaded to, the envelope that now stands there and its `upload_count`.
+
+    The count goes on from the stored row's. That row also keeps the count before the load that last
+    raised it, from which a second try at the same load starts again.
+    """
+    candidates = accepted.select(*_ENVELOPE_COLUMNS)
+    counted = accepted.select("blob_path", F.lit(1).alias("new"), F.lit(0).cast("bigint").alias("before"))
+    if table.last_merge():
+        stored = table.matching(accepted.select("blob_path").distinct())
+        before = F.when(F.col("counted_in") == load_id, F.col("count_before")).otherwise(F.col("upload_count"))
         candidates = candidates.unionByName(stored.select(*_ENVELOPE_COLUMNS))
-    if lake.exists(REQUEST_LOG):
-        uploads = uploads.union(lake.read(REQUEST_LOG).select("blob_path"))
-    counts = uploads.groupBy("blob_path").agg(F.count("*").alias("upload_count"))
+        counted = counted.union(stored.select("blob_path", F.lit(0), before))
+    counts = counted.groupBy("blob_path").agg(
+        (F.sum("before") + F.sum("new")).alias("upload_count"),
+        F.lit(load_id).cast("bigint").alias("counted_in"),
+        F.sum("before").alias("count_before"),
+    )
     return latest_per_key(candidates, ["blob_path"], ["received_at", "request_id"]).join(counts, "blob_path")

@@ -68,6 +68,19 @@ def test_uploads_replace_each_other_and_count_once_across_stops(spark, lake):
     assert not {"body", "principal"} & set(log.columns)
 
 
+def test_upload_counts_go_on_from_the_stored_row_also_if_a_retry_brings_more(spark, lake):
+    def store(*numbers):
+        requests = [upload(number, "2025-01-02", "a.json") for number in numbers]
+        return rows(uploads.store_uploads(lake, table(spark, "upload_requests", requests)), "request_id", "upload_count")
+
+    store(1, 2)
+    assert store(3) == [(3, 3)]
+    lake.detach(uploads.REQUEST_LOG, ["load_id"], [("1",)])
+    with stopped_before("attach", uploads.REQUEST_LOG), pytest.raises(Stop):
+        store(4)
+    assert store(3, 4, 5) == [(5, 5)]
+
+
 def test_a_landing_folder_is_loaded_once_with_bad_files_set_aside(spark, lake, tmp_path):
     # The broken files are made up for the test.
     root = write_files(
