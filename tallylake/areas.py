@@ -7,9 +7,25 @@ from tallylake.sources.tables import AMOUNTS
 LOAD_TYPES = ("initial", "daily", "corrections")
 
 
+@dataclass(frozen=True)
+class AddedField:
+    """A column for a field that exports have gained: its type, and its `path` in a record if that isn't its name.
+
+    The type is `string`, `boolean`, `array<string>`, `date` or `decimal(18,2)`.
+    """
+
+    name: str
+    data_type: str = "string"
+    path: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Area:
-    """A kind of record: its key as exported and in silver, its tables, and its other fields by type."""
+    """A kind of record: its key as exported and in silver, its tables, and its other fields by type.
+
+    `main_amount` is the one that reports reconcile. Each of the `spellings` is a field and another
+    name that stands in where it is absent or null.
+    """
 
     name: str
     raw_key: str
@@ -19,10 +35,13 @@ class Area:
     texts: tuple[str, ...]
     dates: tuple[str, ...] = ()
     amounts: tuple[str, ...] = ()
+    main_amount: str | None = None
+    added: tuple[AddedField, ...] = ()
+    spellings: tuple[tuple[str, str], ...] = ()
 
     @property
     def fields(self) -> tuple[str, ...]:
-        """All fields but the key."""
+        """All fields but the key and the added ones."""
         return (*self.texts, *self.dates, *self.amounts)
 
     @property
@@ -40,6 +59,7 @@ TRANSACTION = Area(
     texts=("merchant_id",),
     dates=("activity_date",),
     amounts=AMOUNTS,
+    main_amount="settlement_amount",
 )
 MERCHANT_FEE = Area(
     name="merchant_fee",
@@ -50,6 +70,7 @@ MERCHANT_FEE = Area(
     texts=("merchant_id",),
     dates=("activity_date",),
     amounts=("fee_amount",),
+    main_amount="fee_amount",
 )
 ENTITY = Area(
     name="entity",

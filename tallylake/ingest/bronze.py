@@ -6,6 +6,9 @@ compaction folds the loads of a day into the last one's. Every row keeps its own
 """
 
 import datetime as dt
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +16,15 @@ from pyspark.sql import functions as F
 
 from tallylake.areas import AREAS, Area
 from tallylake.functions.dates import run_timestamp
-from tallylake.functions.documents import as_json, is_missing, is_object, key_text, parse_json
+from tallylake.functions.documents import as_json, is_missing, is_object, key_text, parse_json, scalar_text
 from tallylake.functions.text import translate
-from tallylake.ingest.exports import inspect_files, key_field, loadable_files, with_raw_fields
+from tallylake.ingest.exports import inspect_files, key_field, loadable_files, with_raw_fields, with_route
 from tallylake.operators.joins import union_drifted
 from tallylake.operators.shaping import on_all_cores
+from tallylake.quality.counts import check_count
+from tallylake.session import Tally, materialized
+from tallylake.sources import json_ranges
+from tallylake.sources.json_ranges import RANGE_BYTES
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
 from tallylake.sources.merge import unseen_rows
@@ -42,6 +49,9 @@ _COLUMNS = {
 }
 TABLES = tuple(_COLUMNS)
 
+# The verdicts that the pieces of a sound file may have; the last that any has is the file's.
+_SOUND = ["ok", "missing_keys", "bad_elements"]
+
 
 def ensure_tables(lake: Lakehouse) -> None:
     """Create the raw tables, `SET_ASIDE` and `LOADED_FILES` unless they exist."""
@@ -50,54 +60,116 @@ def ensure_tables(lake: Lakehouse) -> None:
         lake.ensure(table, ", ".join([*declared, "ingestion_date date", "last_load_id bigint"]), PARTITIONING)
 
 
-def load_landing(lake: Lakehouse, landing_root: str, run_time: dt.datetime | None = None) -> None:
+def load_landing(
+    lake: Lakehouse, landing_root: str, run_time: dt.datetime | None = None, range_bytes: int = RANGE_BYTES
+) -> int:
     """Load the new files of all areas under a landing root; see `read_landing` and `append_exports`."""
-    append_exports(lake, on_all_cores(read_landing(lake.spark, landing_root), "path"), run_time)
+    files = on_all_cores(read_landing(lake.spark, landing_root, whole_up_to=range_bytes), "path")
+    return append_exports(lake, files, run_time, range_bytes)
 
 
-def append_exports(lake: Lakehouse, files: DataFrame, run_time: dt.datetime | None = None) -> None:
-    """Append the records of the files not loaded before to their areas' raw tables.
+def append_exports(
+    lake: Lakehouse,
+    files: DataFrame,
+    run_time: dt.datetime | None = None,
+    range_bytes: int = RANGE_BYTES,
+    envelopes: bool = False,
+    report_skipped: bool = False,
+) -> int:
+    """Append the records of the files not loaded before to their areas' raw tables, and return their number.
 
     A file is known by path and modification time, so one that was overwritten is loaded again.
-    Unreadable files, and array elements that are no objects, go to `SET_ASIDE` with a reason.
-
-    One pass over the files feeds all tables. `LOADED_FILES` is published last and completes the
-    load; whatever an incomplete load left in the other tables is taken out again first.
+    Unreadable files, and array elements that are no objects, go to `SET_ASIDE` with a reason; with
+    `report_skipped`, so do the names of files outside the load folders. Tasks read a file that has a
+    `location` in place of its `content`, and one above `range_bytes` in pieces. `envelopes` are stored
+    uploads, in which a number as a key counts as it is written.
+
+    One pass over the files feeds all tables, and checks that it writes as many rows as they have
+    records. `LOADED_FILES` is published last and completes the load; whatever an incomplete load
+    left in the other tables is taken out again first.
     """
     ensure_tables(lake)
     run_time = run_timestamp(run_time)
     load_id = lake.next_load_id(LOADED_FILES)
-    files = loadable_files(files).withColumn("source_file", F.col("path"))
-    with unseen_rows(lake, files, LOADED_FILES, ["source_file", "modified_at"], "modified_at") as new_files:
-        if new_files is None:
-            return
-        rows = _load_rows(new_files.withColumn("load_id", F.lit(load_id).cast("bigint")), run_time)
-        drafts = lake.draft_split(rows, F.col("destination"), _COLUMNS)
+    files = (files if report_skipped else loadable_files(files)).withColumn("source_file", F.col("path"))
+    parse = partial(_load_rows, load_id=load_id, run_time=run_time, envelopes=envelopes)
+    is_raw = ~F.col("destination").isin(LOADED_FILES, SET_ASIDE)
+    tally = Tally(written=F.count_if(is_raw), landed=F.sum("record_count"))
+    with ExitStack() as scratch:
+        new = scratch.enter_context(unseen_rows(lake, files, LOADED_FILES, ["source_file", "modified_at"], "modified_at"))
+        if new is None:
+            return 0
+        rows = _listed_rows(new, parse, range_bytes, scratch) if "location" in new.columns else parse(new)
+        drafts = lake.draft_split(tally(rows), F.col("destination"), _COLUMNS)
+    check_count("new raw rows", tally["written"], tally["landed"])
     for table, draft in drafts.items():
         lake.detach(table, PARTITIONING, [values for values in lake.partitions(table) if int(values[-1]) >= load_id])
         lake.attach(draft, dict(zip(PARTITIONING, (run_time.date(), load_id))))
-
-
-def _load_rows(files: DataFrame, run_time: dt.datetime) -> DataFrame:
+    return tally["written"]
+
+
+def _listed_rows(files: DataFrame, parse: Callable, range_bytes: int, scratch: ExitStack) -> DataFrame:
+    """The rows of files of which some or all have only a `location`. Skipped files are not opened."""
+    is_listed = F.col("location").isNotNull()
+    listed = loadable_files(files.where(is_listed)).select("path", "modified_at", "size_bytes", "location")
+    is_large, tally = F.col("size_bytes") > range_bytes, Tally(files=F.count("*"), largest=F.max("size_bytes"))
+    listed = scratch.enter_context(materialized(tally(listed)))
+    at_hand = with_route(files).where(~is_listed | F.col("source_area").isNull())
+    whole = [at_hand.select("path", "modified_at", "content" if "content" in files.columns else F.lit(None).cast("string"))]
+    if tally["files"]:
+        small = listed.where(~is_large)
+        whole.append(json_ranges.read_whole(small.repartition(json_ranges.tasks_for(small))))
+    rows = parse(reduce(DataFrame.union, whole).toDF("path", "modified_at", "content"))
+    if tally["largest"] <= range_bytes:
+        return rows
+    pieces = parse(json_ranges.read_pieces(listed.where(is_large), range_bytes), keep=("first_position", "is_whole"))
+    return rows.unionByName(_joined_pieces(scratch.enter_context(materialized(pieces))))
+
+
+def _joined_pieces(rows: DataFrame) -> DataFrame:
+    """The rows of files from those of their pieces. One unsound piece sets a file aside, without a copy of its text."""
+    is_file_row, cut = F.col("destination") == LOADED_FILES, rows.where(~F.col("is_whole"))
+    rank = F.array_position(F.lit(_SOUND), F.col("verdict")).cast("int")
+    sound = F.min(rank) > 0
+    files = cut.where(is_file_row).groupBy(*_SOURCE, "destination").agg(
+        F.when(sound, F.get(F.lit(_SOUND), F.max(rank) - 1)).otherwise("invalid_json").alias("verdict"),
+        F.when(sound, F.sum("record_count")).alias("record_count"),
+    )
+    damaged = files.where(F.col("record_count").isNull())
+    records = cut.where(~is_file_row).join(damaged, ["source_file", "modified_at"], "left_anti")
+    parts = [
+        rows.where("is_whole"),
+        files,
+        damaged.select(*_SOURCE, F.col("verdict").alias("reason"), F.lit(SET_ASIDE).alias("destination")),
+        records.withColumn("position", (F.col("position") + F.col("first_position")).cast("int")),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).drop("first_position", "is_whole")
+
+
+def _load_rows(
+    files: DataFrame, load_id: int, run_time: dt.datetime, envelopes: bool, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """For each file, a row that records its load, then one per element or one if it is unreadable."""
     readable = F.col("elements").isNotNull()
     placeholder = F.array(F.lit(None).cast("variant"))
-    inspected = inspect_files(files).withColumns(
-        {"ingestion_ts": F.lit(run_time), "unread": F.when(~readable, F.col("content")), "readable": readable}
+    load = {"source_file": F.col("path"), "load_id": F.lit(load_id).cast("bigint"), "ingestion_ts": F.lit(run_time)}
+    inspected = inspect_files(with_route(files), envelopes).withColumns(
+        load | {"unread": F.when(~readable, F.col("content")), "readable": readable}
     )
     slots = F.concat(placeholder, F.coalesce("elements", placeholder))
     rows = inspected.select(
-        *_SOURCE, "verdict", "record_count", "unread", "readable", F.posexplode(slots).alias("slot", "record")
+        *_SOURCE, *keep, "verdict", "record_count", "unread", "readable", F.posexplode(slots).alias("slot", "record")
     )
     record, is_file_row = F.col("record"), F.col("slot") == 0
     payload = F.when(F.col("readable"), F.coalesce(as_json(record), F.lit("null"))).otherwise(F.col("unread"))
     raw_table = translate(F.col("source_area"), {area.name: area.raw_table for area in AREAS})
     return rows.select(
         *_SOURCE,
+        *keep,
         F.when(is_file_row, F.col("verdict")).alias("verdict"),
         F.when(is_file_row, F.col("record_count")).alias("record_count"),
         F.when(F.col("readable"), F.col("slot") - 1).alias("position"),
-        key_text(key_field(record)).alias("record_key"),
+        (scalar_text if envelopes else key_text)(key_field(record)).alias("record_key"),
         F.when(~is_file_row, payload).alias("payload"),
         F.when(~F.col("readable"), F.col("verdict")).when(~is_object(record), "not_an_object").alias("reason"),
         F.when(is_file_row, LOADED_FILES).when(is_object(record), raw_table).otherwise(SET_ASIDE).alias("destination"),

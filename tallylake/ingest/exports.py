@@ -1,25 +1,41 @@
 """Landed JSON exports: which files are loadable, whether they are sound, and their records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.areas import AREA_NAMES, AREAS, LOAD_TYPES, Area
+from tallylake.functions.dates import parse_date
 from tallylake.functions.documents import (
+    as_array,
     as_map,
     field,
     field_text,
+    first_field,
     is_missing,
     is_object,
+    records_of,
     scalar_text,
+    with_document,
     with_elements,
 )
+from tallylake.functions.money import MONEY, parse_amount
 from tallylake.functions.text import strip
 from tallylake.sources.landing import HIDDEN
 
 UNREADABLE = ("hidden_name", "empty_file", "invalid_json", "not_records")
 
+# How a JSON value is read for each type that an added field may have; a value of another JSON type gives null.
+ADDED_TYPES: dict[str, Callable[[Column], Column]] = {
+    "string": lambda value: scalar_text(value, ("string",)),
+    "boolean": lambda value: scalar_text(value, ("boolean",)) == "true",
+    "array<string>": lambda value: F.array_compact(F.transform(as_array(value), ADDED_TYPES["string"])),
+    "date": lambda value: parse_date(scalar_text(value)),
+    MONEY: lambda value: parse_amount(scalar_text(value)),
+}
+
 
 def with_route(files: DataFrame, areas: Sequence[str] = AREA_NAMES) -> DataFrame:
     """Add `load_type` and `source_area`; both are null unless the path is `LOAD/AREA/NAME.json`."""
@@ -40,15 +56,15 @@ def key_field(record: Column) -> Column:
     return F.coalesce(*[F.when(F.col("source_area") == area.name, field(record, area.raw_key)) for area in AREAS])
 
 
-def inspect_files(routed: DataFrame) -> DataFrame:
+def inspect_files(routed: DataFrame, envelopes: bool = False) -> DataFrame:
     """Parse each routed file once, adding its `elements`, a `verdict` and two counts.
 
     A file is one JSON object or an array of them. `record_count` counts the objects and
     `missing_key_count` those without key. Both, like `elements`, are null for a file that has a bad
-    path or is `UNREADABLE`.
+    path or is `UNREADABLE`. Files that are `envelopes` hold the same under `records`, or nothing.
     """
     in_place = F.col("source_area").isNotNull()
-    parsed = with_elements(routed, F.when(in_place, F.col("content")))
+    parsed = (_with_enclosed if envelopes else with_elements)(routed, F.when(in_place, F.col("content")))
     records = F.filter("elements", is_object)
     counted = parsed.withColumns(
         {
@@ -70,6 +86,13 @@ def inspect_files(routed: DataFrame) -> DataFrame:
     return counted.withColumn("verdict", verdict).drop("is_json")
 
 
+def _with_enclosed(rows: DataFrame, text: Column) -> DataFrame:
+    envelope = F.col("_envelope")
+    enclosed = F.coalesce(records_of(field(envelope, "records")), F.array().cast("array<variant>"))
+    found = {"is_json": envelope.isNotNull(), "elements": F.when(is_object(envelope), enclosed)}
+    return with_document(rows, text, "_envelope").withColumns(found).drop("_envelope")
+
+
 def explode_records(rows: DataFrame, elements: Column, keep: Sequence[Column | str]) -> DataFrame:
     """One row per object among the `elements`, as `record`, with its zero-based `position`."""
     exploded = rows.select(*keep, F.posexplode_outer(elements).alias("position", "record"))
@@ -87,11 +110,17 @@ def with_raw_fields(records: DataFrame, area: Area) -> DataFrame:
 
     Numbers and strings both count by their text. Absent and renamed fields are null, as are keys
     and names of another type; dates and amounts of another type become null once they are typed.
+    The area's other spellings stand in for their fields, and its added fields come in their own types.
     """
+
+    def spelled(name: str) -> list[str]:
+        return [name, *(other for known, other in area.spellings if known == name)]
+
     record = F.col("record")
-    names = {name: scalar_text(field(record, name)) for name in (area.raw_key, *area.texts)}
-    values = {name: field_text(record, name) for name in (*area.dates, *area.amounts)}
-    return records.withColumns(names | values)
+    names = {name: scalar_text(first_field(record, *spelled(name))) for name in (area.raw_key, *area.texts)}
+    values = {name: field_text(record, *spelled(name)) for name in (*area.dates, *area.amounts)}
+    added = {new.name: ADDED_TYPES[new.data_type](reduce(field, new.path or [new.name], record)) for new in area.added}
+    return records.withColumns(names | values | added)
 
 
 def extra_fields(area: Area) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.session import small_frame
-from tallylake.sources import folders
+from tallylake.sources import folders, storage
 from tallylake.sources.tables import SCHEMAS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -13,7 +13,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 HIDDEN = "Not read: rename the file so that it starts with neither a dot nor an underscore."
 
 
-def read_landing(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
+def read_landing(spark: SparkSession, root: str, pattern: str = "*.json", whole_up_to: int | None = None) -> DataFrame:
     """One row per landed file: `path` below the root, `modified_at`, `size_bytes`, and its body.
 
     The body is `workbook` for an `.xlsx` file and the text `content` for any other. `root` is a
@@ -21,6 +21,9 @@ def read_landing(spark: SparkSession, root: str, pattern: str = "*.json") -> Dat
     missing. Spark passes over files of no bytes, and won't open those whose names start with `.` or
     `_`; the latter are listed with the content `HIDDEN`, so that loads report them.
 
+    Files of more than `whole_up_to` bytes are only listed, with a `location` in place of their body,
+    for the bronze load to read in ranges. That needs a file system which tasks can open themselves.
+
     A root ending in `.parquet` is a snapshot of such a folder with these columns, the form to
     prefer once there are millions of small files.
     """
@@ -29,15 +32,20 @@ def read_landing(spark: SparkSession, root: str, pattern: str = "*.json") -> Dat
     if not folders.exists(spark, root):
         return small_frame(spark, [], SCHEMAS["landing_files"])
     root = folders.qualified(spark, root)
-    return _describe(_file_reader(spark.read, pattern).load(root), root).union(_hidden_files(spark, root, pattern))
+    files, hidden = _describe(_file_reader(spark.read, pattern).load(root), root), _hidden_files(spark, root, pattern)
+    if whole_up_to is None or not storage.is_reachable(root):
+        return files.union(hidden)
+    is_large, location = F.col("size_bytes") > whole_up_to, F.concat(F.lit(f"{root.rstrip('/')}/"), "path")
+    listed = files.where(is_large).drop("content", "workbook").withColumn("location", location)
+    return files.where(~is_large).union(hidden).unionByName(listed, allowMissingColumns=True)
 
 
 def stream_landing(spark: SparkSession, root: str, pattern: str = "*.json", batch_bytes: int = 2**36) -> DataFrame:
     """The files of a landing folder as a stream, with the columns of `read_landing`.
 
     No file is too old to be read. Spark knows a file by its path, so one that is overwritten is
-    not read again; the batch load does reread it, and `streaming.loads.load_upload_versions`
-    streams overwrites from the upload log.
+    not read again, and it reads each whole. `file_versions.stream_versions` has neither limit, and
+    can take this stream's place wherever tasks can open the files themselves.
     """
     reader = _file_reader(spark.readStream, pattern).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return _describe(reader.load(root), folders.qualified(spark, root))
