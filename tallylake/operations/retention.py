@@ -71,7 +71,8 @@ def parse_policy(policy: Policy | None = None) -> list[Rule]:
     return sorted(rules, key=lambda rule: list(ACTIONS.values()).index(rule.action))
 
 
-def _with_action(files: DataFrame, as_of: Column, policy: Policy | None) -> DataFrame:
+def with_action(files: DataFrame, as_of: Column, policy: Policy | None) -> DataFrame:
+    """Add each file's `age_days` and the `action` that is due for it."""
     aged = files.withColumn("age_days", F.floor(seconds_between("modified_at", as_of) / DAY_S).cast("int"))
     due = [F.when(rule.covers() & (F.col("age_days") > rule.after_days), rule.action) for rule in parse_policy(policy)]
     return aged.withColumn("action", F.coalesce(*due, F.lit("keep")))
@@ -79,7 +80,7 @@ def _with_action(files: DataFrame, as_of: Column, policy: Policy | None) -> Data
 
 def plan(files: DataFrame, as_of: dt.datetime | None = None, policy: Policy | None = None) -> DataFrame:
     """Each file's age in whole days and its `action`: keep, cool, cold, archive or delete."""
-    return _with_action(files, F.lit(run_timestamp(as_of)), policy).select("path", "size_bytes", "age_days", "action")
+    return with_action(files, F.lit(run_timestamp(as_of)), policy).select("path", "size_bytes", "age_days", "action")
 
 
 def storage_outlook(files: DataFrame, days: Sequence[dt.date], policy: Policy | None = None) -> DataFrame:
@@ -87,7 +88,7 @@ def storage_outlook(files: DataFrame, days: Sequence[dt.date], policy: Policy |
     folder = F.coalesce(*[F.when(F.col("path").startswith(f"{name}/"), name) for name in LOAD_TYPES], F.lit("other"))
     dated = files.withColumn("folder", folder).withColumn("as_of", F.explode(F.lit(list(days))))
     return (
-        _with_action(dated, utc_midnight("as_of"), policy)
+        with_action(dated, utc_midnight("as_of"), policy)
         .groupBy("as_of", "folder", "action")
         .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
     )

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import logging
-import time
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ RUN_LOG = "operations.run_log"
 
 _SCHEMA = (
     "job string, stage string, started_at timestamp, status string, row_count bigint, duration_s double, note string, "
-    "counts map<string, bigint>, cut_off timestamp"
+    "counts map<string, bigint>, amount decimal(28,2), cut_off timestamp, label string"
 )
 
 # The time within which a refresh should be done.
@@ -26,12 +27,17 @@ TARGET_S = 600
 
 logger = logging.getLogger("tallylake")
 
+# Stages of one run, and streams of one application, log from several threads.
+_WRITING = threading.RLock()
+
 
 @dataclass
 class Stage:
-    """One entry of the log; the job fills in `row_count` and, if it has them, a `note` and further `counts`."""
+    """One entry of the log. The job fills in `row_count` and, if it has them, a `note`, `counts` and an `amount`.
+
+    It calls `save` before a step that a restart won't repeat, so that a kill can't lose the figures.
+    """
 
-    job: str
     name: str
     started_at: dt.datetime
     status: str = "failed"
@@ -39,47 +45,64 @@ class Stage:
     duration_s: float | None = None
     note: str | None = None
     counts: dict[str, int] = field(default_factory=dict)
+    amount: Decimal | None = None
+    save: Callable[[], None] = lambda: None
+
+    @property
+    def seconds(self) -> float:
+        """How long the stage took, or has taken so far."""
+        so_far = max((run_timestamp() - self.started_at).total_seconds(), 0.0)
+        return so_far if self.duration_s is None else self.duration_s
 
 
 class RunLog:
-    """Logs each stage as it ends, and appends them all to `RUN_LOG` when the run ends or fails.
+    """Keeps the stages of one run in `RUN_LOG`, under its `run_id`, with an optional `cut_off` and `label`.
 
-    The run as a whole is the stage `run`, with the rows of its first stage. It is entered as
-    failed when it starts, so that even a killed run stays in the log.
+    The run as a whole is the stage `run`, with the rows of its first stage. Like every stage it
+    stands as failed until it ends, so a killed run stays in the log with all that it had saved.
     """
 
-    def __init__(self, lake: Lakehouse, job: str, cut_off: dt.datetime | None = None):
+    def __init__(self, lake: Lakehouse, job: str, cut_off: dt.datetime | None = None, label: str | None = None):
         self.lake = lake
         self.job = job
         self.cut_off = cut_off and run_timestamp(cut_off)
+        self.label = label
+        self.run = Stage("run", run_timestamp(), note="did not end")
+        self.run_id: int | None = None
         self.stages: list[Stage] = []
 
     def __enter__(self) -> "RunLog":
-        self.started_at, self.run_id = run_timestamp(), self.lake.next_load_id(RUN_LOG)
-        self._write(Stage(self.job, "run", self.started_at, note="did not end"))
+        self.save()
         return self
 
     def __exit__(self, error_type: type | None, *_) -> None:
-        status, note = ("failed", error_type.__name__) if error_type else ("succeeded", None)
-        rows = self.stages[0].row_count if self.stages else None
-        duration_s = (run_timestamp() - self.started_at).total_seconds()
-        self._write(*self.stages, Stage(self.job, "run", self.started_at, status, rows, duration_s, note))
-
-    def _write(self, *stages: Stage) -> None:
-        entries = small_frame(self.lake.spark, [(*astuple(stage), self.cut_off) for stage in stages], _SCHEMA)
-        self.lake.append(RUN_LOG, entries.coalesce(1), run_id=self.run_id)
+        self.run.status, self.run.note = ("failed", error_type.__name__) if error_type else ("succeeded", None)
+        self.save()
+
+    def save(self) -> None:
+        """Store the run as it stands, in place of what was stored of it before."""
+        with _WRITING:
+            self.run_id = self.run_id or self.lake.next_load_id(RUN_LOG)
+            if self.stages:
+                self.run.row_count = self.stages[0].row_count
+            entries = small_frame(self.lake.spark, list(map(self._entry, [*self.stages, self.run])), _SCHEMA)
+            self.lake.append(RUN_LOG, entries.coalesce(1), run_id=self.run_id)
 
     @contextmanager
     def stage(self, name: str) -> Iterator[Stage]:
-        stage, start = Stage(self.job, name, run_timestamp()), time.monotonic()
+        stage = Stage(name, run_timestamp(), save=self.save)
         self.stages.append(stage)
         try:
             yield stage
             stage.status = "succeeded"
         finally:
-            stage.duration_s = time.monotonic() - start
+            stage.duration_s = stage.seconds
             logger.info("%s: %s %s, %s rows in %.1f s", self.job, name, stage.status, stage.row_count, stage.duration_s)
 
+    def _entry(self, stage: Stage) -> tuple:
+        outcome = (stage.status, stage.row_count, stage.seconds, stage.note, dict(stage.counts), stage.amount)
+        return (self.job, stage.name, stage.started_at, *outcome, self.cut_off, self.label)
+
 
 def daily_run_report(log: DataFrame, job: str = "daily_load") -> DataFrame:
     """One row per run of the scheduled load, from `RUN_LOG` alone: its attempts, counts and seconds.

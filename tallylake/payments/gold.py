@@ -1,6 +1,6 @@
 """Gold: the star schema that reports read, rebuilt from silver."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallylake.operators.joins import join_dimension
 from tallylake.operators.versions import drop_null_keys
 from tallylake.payments.silver import BY_MONTH, with_month
 from tallylake.session import run_together
-from tallylake.sources.lakehouse import Draft, Lakehouse, Partition
+from tallylake.sources.lakehouse import Lakehouse
 
 FACT_TRANSACTIONS = "gold.fact_transactions"
 DIM_MERCHANT = "gold.dim_merchant"
@@ -90,16 +90,11 @@ def dim_fee_profile(transactions: DataFrame, fees: DataFrame) -> DataFrame:
     ).withColumn("fee_tier", tier)
 
 
-def draft_fact(lake: Lakehouse, transactions: DataFrame, months: Collection[Partition] | None = None) -> Draft:
-    """Draft the fact table, or only `months` of it, given just their transactions. No row is shuffled."""
-    return lake.draft(FACT_TRANSACTIONS, with_month(fact_transactions(transactions)), BY_MONTH, months, rebalance=False)
-
-
 def rebuild_star(lake: Lakehouse, transactions: DataFrame, merchants: DataFrame) -> list[DataFrame]:
     """Replace the fact table and the merchant dimension, and return both as stored."""
     drafts = run_together(
         lake.spark,
-        lambda: draft_fact(lake, transactions),
+        lambda: lake.draft(FACT_TRANSACTIONS, with_month(fact_transactions(transactions)), BY_MONTH, rebalance=False),
         lambda: lake.draft(DIM_MERCHANT, dim_merchant(transactions, merchants)),
     )
     lake.publish(*drafts)

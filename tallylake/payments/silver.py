@@ -1,11 +1,13 @@
 """Silver: the current, typed version of every transaction, fee and merchant."""
 
+import dataclasses
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.areas import ENTITY, TRANSACTION, Area
+from tallylake.areas import ENTITY, TRANSACTION, AddedField, Area
 from tallylake.functions.dates import month_partition, parse_date
 from tallylake.functions.money import MONEY, parse_amount
 from tallylake.operators.versions import drop_null_keys, latest_per_key, upsert
@@ -14,6 +16,8 @@ from tallylake.sources.merge import MergedTable
 
 BY_MONTH = ("year_month",)
 
+_SCHEMA_CHANGES = "schema_changes"
+
 
 def load_rank() -> Column:
     """Within one run, a correction beats a daily record, which beats any other."""
@@ -38,6 +42,7 @@ def typed_columns(area: Area) -> list[Column]:
         *map(F.col, area.texts),
         *[parse_date(F.col(name)).alias(name) for name in area.dates],
         *[parse_amount(F.col(name)).alias(name) for name in area.amounts],
+        *[F.col(added.name) for added in area.added],
     ]
 
 
@@ -76,18 +81,39 @@ def table(lake: Lakehouse, area: Area) -> MergedTable:
     return MergedTable(lake, area.silver_table, (area.key,), BY_MONTH)
 
 
-def ensure_table(lake: Lakehouse, area: Area, extra_columns: str = "ingestion_ts timestamp") -> MergedTable:
-    """Create the typed silver table of transactions or fees unless it exists, and return it."""
+def columns_of(area: Area, extra_columns: str) -> str:
+    """The columns that an area's silver table starts with."""
     columns = [
         *[f"{name} string" for name in (area.key, *area.texts)],
         *[f"{name} date" for name in area.dates],
         *[f"{name} {MONEY}" for name in area.amounts],
     ]
+    return ", ".join([*columns, extra_columns])
+
+
+def ensure_table(lake: Lakehouse, area: Area, extra_columns: str = "ingestion_ts timestamp") -> MergedTable:
+    """Create the typed silver table of transactions or fees unless it exists, and return it."""
     stored = table(lake, area)
-    stored.ensure(", ".join([*columns, extra_columns, "year_month string"]))
+    stored.ensure(columns_of(area, f"{extra_columns}, year_month string"))
     return stored
 
 
+def note_schema(lake: Lakehouse, area: Area) -> None:
+    """Keep an area's added fields and other spellings with its silver table, for all further loads."""
+    changes = {"added": list(map(dataclasses.astuple, area.added)), "spellings": area.spellings}
+    lake.set_bookmark(area.silver_table, _SCHEMA_CHANGES, json.dumps(changes))
+
+
+def as_stored(lake: Lakehouse, area: Area) -> Area:
+    """An area with the added fields and other spellings that its silver table has been given."""
+    noted = lake.bookmark(area.silver_table, _SCHEMA_CHANGES)
+    if not noted:
+        return area
+    changes = json.loads(noted)
+    added = tuple(AddedField(name, data_type, tuple(path)) for name, data_type, path in changes["added"])
+    return dataclasses.replace(area, added=added, spellings=tuple(map(tuple, changes["spellings"])))
+
+
 def adopt(lake: Lakehouse, area: Area, rows: DataFrame) -> None:
     """Upsert rows that are already typed, such as the migrated history that a silver table starts from."""
     stored = ensure_table(lake, area)
@@ -109,13 +135,6 @@ def overwrite_entities(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     return lake.replace(ENTITY.silver_table, current_records(raw, ENTITY))
 
 
-def update_entities(lake: Lakehouse, area: Area, current: DataFrame, version: Sequence[str] = ()) -> DataFrame:
-    """Replace a master table with itself and the `current` records of a load, without rereading older loads."""
-    if lake.exists(area.silver_table):
-        current = upsert(lake.read(area.silver_table), current, [area.key], version)
-    return lake.replace(area.silver_table, current)
-
-
 def read(lake: Lakehouse, area: Area) -> DataFrame:
     """A stored silver table without its partition column."""
-    return lake.read(area.silver_table).drop(*BY_MONTH)
+    return table(lake, area).read().drop(*BY_MONTH) if area.dates else lake.read(area.silver_table)

@@ -1,7 +1,7 @@
 """The warehouse's daily and monthly payment summaries, and the report feed read from them."""
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallylake.operators.joins import join_dimension
 from tallylake.operators.shaping import enforce_types, refresh_window
 from tallylake.payments.gold import MERCHANT_DAY
 from tallylake.payments.silver import BY_MONTH, with_month
-from tallylake.sources.lakehouse import Draft, Lakehouse, Partition, in_partitions
+from tallylake.sources.lakehouse import Lakehouse
 
 SUMMARY_DAILY = "warehouse.summary_payments_daily"
 SUMMARY_MONTHLY = "warehouse.summary_payments_monthly"
@@ -22,8 +22,6 @@ REPORT_FEED = "reporting.payments_report_feed"
 
 FEED_START = dt.date(2024, 1, 1)
 
-_WINDOW = "window"
-
 # Each total of the summaries, and the transaction amount that it adds up.
 TOTALS = {
     "gross_amount_total": "gross_amount",
@@ -73,7 +71,7 @@ def summary_daily(
         *[total(amount).alias(name) for name, amount in TOTALS.items()],
     )
     created_at = F.lit(run_timestamp(run_time)).alias("created_at")
-    return join_dimension(totals, merchants, "merchant_id").select(*_summary_columns("activity_date"), created_at)
+    return join_dimension(totals, merchants, "merchant_id").select(*summary_columns("activity_date"), created_at)
 
 
 def summary_monthly(daily: DataFrame) -> DataFrame:
@@ -84,43 +82,41 @@ def summary_monthly(daily: DataFrame) -> DataFrame:
         *[total(name).alias(name) for name in TOTALS],
         F.max("created_at").alias("last_updated"),
     )
-    return totals.select(*_summary_columns("activity_month"), "last_updated")
+    return totals.select(*summary_columns("activity_month"), "last_updated")
 
 
-def _summary_columns(period: str) -> list[Column | str]:
+def summary_columns(period: str) -> list[Column | str]:
+    """The columns of a summary, from its groups' attributes, count and totals."""
     attributes = ("merchant_id", "merchant_name", period, "division_name", "industry_category")
     return [*attributes, "transaction_count", *TOTALS, *payment_ratios()]
 
 
 def store_daily(
-    lake: Lakehouse,
-    fact: DataFrame,
-    merchants: DataFrame,
-    run_time: dt.datetime | None = None,
-    months: Collection[Partition] | None = None,
+    lake: Lakehouse, fact: DataFrame, merchants: DataFrame, run_time: dt.datetime | None = None
 ) -> DataFrame:
-    """Replace the stored daily summary, or only `months` of it, given just their transactions."""
-    return lake.replace(SUMMARY_DAILY, with_month(summary_daily(fact, merchants, run_time)), BY_MONTH, months)
+    """Replace the stored daily summary."""
+    return lake.replace(SUMMARY_DAILY, with_month(summary_daily(fact, merchants, run_time)), BY_MONTH)
 
 
-def store_monthly(lake: Lakehouse, months: Collection[Partition] | None = None) -> DataFrame:
-    """Replace the stored monthly summary, or only `months` of it, from the stored daily one."""
-    daily = lake.read(SUMMARY_DAILY)
-    if months is not None:
-        daily = daily.where(in_partitions(BY_MONTH, months))
-    return lake.replace(SUMMARY_MONTHLY, with_month(summary_monthly(daily), "activity_month"), BY_MONTH, months)
+def store_monthly(lake: Lakehouse) -> DataFrame:
+    """Replace the stored monthly summary, from the stored daily one."""
+    monthly = summary_monthly(lake.read(SUMMARY_DAILY))
+    return lake.replace(SUMMARY_MONTHLY, with_month(monthly, "activity_month"), BY_MONTH)
 
 
-def report_feed(daily: DataFrame, start: dt.date = FEED_START, end: dt.date | None = None) -> DataFrame:
+def report_feed(
+    daily: DataFrame, start: dt.date = FEED_START, end: dt.date | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The daily summary as reports take it: typed, labelled and cut to the refresh window.
 
     The window runs from `start` up to but excluding `end`, by default today, so an unfinished day
-    never shows. A value that doesn't fit its type in `FEED_TYPES` fails the job.
+    never shows. A value that doesn't fit its type in `FEED_TYPES` fails the job. Of the
+    summary's other columns only those to `keep` stay.
     """
     end = end or run_timestamp().date()
     if "year_month" in daily.columns:
         daily = daily.where(F.col("year_month").between(start.isoformat()[:7], end.isoformat()[:7]))
-    typed = enforce_types(daily, FEED_TYPES).select(*FEED_TYPES)
+    typed = enforce_types(daily, FEED_TYPES).select(*FEED_TYPES, *keep)
     return refresh_window(typed, "activity_date", start, end).withColumns(
         {
             "year_month": year_month("activity_date"),
@@ -129,38 +125,16 @@ def report_feed(daily: DataFrame, start: dt.date = FEED_START, end: dt.date | No
     )
 
 
-def draft_feed(lake: Lakehouse, start: dt.date, end: dt.date, months: Collection[Partition] | None = None) -> Draft:
-    """Draft the report feed, or only `months` of it, from the stored daily summary."""
-    daily = lake.read(SUMMARY_DAILY)
-    if months is not None:
-        daily = daily.where(in_partitions(BY_MONTH, months))
-    return lake.draft(REPORT_FEED, report_feed(daily, start, end), BY_MONTH, months, rebalance=False)
-
-
-def store_feed(lake: Lakehouse, start: dt.date, end: dt.date, months: Collection[Partition] | None = None) -> DataFrame:
-    """Replace the report feed, or only `months` of it, and return it whole."""
-    lake.publish(draft_feed(lake, start, end, months))
-    note_feed_window(lake, start, end)
+def store_feed(lake: Lakehouse, start: dt.date, end: dt.date) -> DataFrame:
+    """Replace the report feed, from the stored daily summary, and return it."""
+    lake.publish(lake.draft(REPORT_FEED, report_feed(lake.read(SUMMARY_DAILY), start, end), BY_MONTH, rebalance=False))
     return read_feed(lake)
 
 
-def note_feed_window(lake: Lakehouse, start: dt.date, end: dt.date) -> None:
-    lake.set_bookmark(REPORT_FEED, _WINDOW, f"{start}/{end}")
-
-
 def read_feed(lake: Lakehouse) -> DataFrame:
     return lake.read(REPORT_FEED).select(*FEED_TYPES, "year_month", "merchant_display")
 
 
-def months_at_moved_edges(lake: Lakehouse, start: dt.date, end: dt.date) -> set[str] | None:
-    """The months with days that this window has and the stored feed's lacks, or the reverse; None without a feed."""
-    stored = lake.bookmark(REPORT_FEED, _WINDOW)
-    if stored is None:
-        return None
-    moves = [sorted(edges) for edges in zip(map(dt.date.fromisoformat, stored.split("/")), (start, end))]
-    return {f"{first + dt.timedelta(days=n):%Y-%m}" for first, last in moves for n in range((last - first).days)}
-
-
 def summary_with_fees(transactions: DataFrame, fees: DataFrame, merchants: DataFrame) -> DataFrame:
     """Per merchant and month, the fees charged on transactions beside the fees billed.
 

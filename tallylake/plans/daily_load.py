@@ -1,4 +1,4 @@
-"""The scheduled load: merge only the new raw rows, and refresh only the months that they affect.
+"""The scheduled load: merge only the new raw rows, and carry only what they change through the layers above.
 
 Bookmarks on the silver table make it resumable: the last bronze load that was merged, or for a raw
 table that others fill, `merged_before`, the ingestion time before which all its rows are merged.
@@ -15,10 +15,11 @@ from tallylake.functions.dates import run_timestamp, utc_date
 from tallylake.ingest import bronze
 from tallylake.operations.run_log import RunLog
 from tallylake.payments import silver, warehouse
-from tallylake.plans import months
-from tallylake.plans.full_refresh import refine
+from tallylake.plans import layers
+from tallylake.plans.merges import merging
+from tallylake.plans.refinement import refine
 from tallylake.quality.records import failed_checks
-from tallylake.session import run_together
+from tallylake.session import Tally, run_together
 from tallylake.sources.lakehouse import Lakehouse
 
 FINDINGS = "quality.transaction_findings"
@@ -36,12 +37,12 @@ def run_daily_load(
 ) -> DataFrame:
     """Merge the raw transactions ingested before `cutoff`, or all, that no earlier run took.
 
-    Then refresh the summaries, also for a run that stopped before it got to them, and return the
-    monthly one. Raw rows must not be appended with an ingestion time that a run has already passed.
+    Then refresh the layers above, also for a run that stopped before it got to them, and return the
+    monthly summary. Raw rows must not be appended with an ingestion time that a run has already passed.
     """
     with RunLog(lake, "daily_load", cutoff) as log:
         merge_new_rows(lake, raw, cutoff, log)
-        months.refresh(lake, TRANSACTION, merchants, run_time, log)
+        layers.refresh(lake, TRANSACTION, merchants, run_time, log)
     return lake.read(warehouse.SUMMARY_MONTHLY)
 
 
@@ -50,21 +51,18 @@ def load_new_files(
 ) -> DataFrame:
     """The same job from the files of `read_landing`, for all areas and on to the report feed, which it returns.
 
-    Every file that is new is merged, whatever the run time. Unlike the full refresh, it rewrites only
-    the affected months of the fact table, the summaries and the feed.
+    Every file that is new is merged, whatever the run time. Unlike the full refresh, it writes only
+    the changed rows of the fact table, the summaries and the feed.
     """
     run_time = run_timestamp(run_time)
     with RunLog(lake, "daily_load") as log:
         with log.stage("bronze") as stage:
-            before = bronze.last_load(lake)
-            bronze.append_exports(lake, files, run_time)
-            stage.row_count = bronze.raw_records(lake).where(bronze.in_loads(before, before + 1)).count()
+            stage.row_count = bronze.append_exports(lake, files, run_time)
         with log.stage("merge") as stage:
             others = [partial(refine, lake, area) for area in (MERCHANT_FEE, ENTITY)]
-            transactions = partial(refine, lake, TRANSACTION, partial(_report_findings, lake))
-            stage.counts = run_together(lake.spark, transactions, *others)[0]
-            stage.row_count = stage.counts["raw_rows"]
-        months.refresh(lake, TRANSACTION, silver.as_merchants(silver.read(lake, ENTITY)), run_time, log, feed_start)
+            transactions = partial(refine, lake, TRANSACTION, stage, review=partial(_report_findings, lake))
+            run_together(lake.spark, transactions, *others)
+        layers.refresh(lake, TRANSACTION, silver.as_merchants(silver.read(lake, ENTITY)), run_time, log, feed_start)
     return warehouse.read_feed(lake)
 
 
@@ -88,14 +86,17 @@ def merge_new_rows(lake: Lakehouse, raw: DataFrame, cutoff: dt.datetime | None,
         raw = raw.where(F.col("ingestion_ts") <= F.timestamp_micros(F.lit(newest)))
         stage.note = f"{_report_findings(lake, raw, int(since or 0))} rows fail a check"
     with log.stage("merge") as stage:
-        months.merge(lake, TRANSACTION, silver.current_records(raw, TRANSACTION), counts=stage.counts)
+        tally = Tally(keys=F.count("*"))
+        with merging(lake, TRANSACTION, silver.current_records(raw, TRANSACTION), last_step=tally) as measure:
+            stage.row_count, inserted = tally["keys"], measure().inserted
+            stage.counts.update(inserted=inserted, updated=tally["keys"] - inserted)
+            stage.save()
         lake.set_bookmark(_SILVER, _MERGED_BEFORE, newest + 1)
-        stage.row_count = sum(stage.counts.values())
 
 
 def _report_findings(lake: Lakehouse, raw: DataFrame, taken_from: int) -> int:
     """Store the rows that fail a check under the bookmark that the run started from, and count them."""
     findings = raw.select("record_id", "id", "source_file", failed_checks().alias("reasons"))
-    reported = lake.draft(FINDINGS, findings.where(F.size("reasons") > 0))
-    lake.attach(reported, {"taken_from": taken_from})
-    return reported.rows.count()
+    tally = Tally(rows=F.count("*"))
+    lake.append(FINDINGS, tally(findings.where(F.size("reasons") > 0)), taken_from=taken_from)
+    return tally["rows"]

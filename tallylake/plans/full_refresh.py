@@ -1,96 +1,37 @@
 """The whole refresh: landed JSON files, bronze, silver, gold, warehouse and the report feed."""
 
 import datetime as dt
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallylake.areas import AREAS, ENTITY, TRANSACTION, Area
+from tallylake.areas import AREAS, ENTITY, TRANSACTION
 from tallylake.functions.dates import run_timestamp
 from tallylake.ingest import bronze
 from tallylake.operations.run_log import RunLog
-from tallylake.payments import gold, silver, warehouse
-from tallylake.plans import months
-from tallylake.quality.counts import check_count
+from tallylake.payments import silver, warehouse
+from tallylake.plans import layers
+from tallylake.plans.refinement import refine
 from tallylake.session import run_together
 from tallylake.sources.lakehouse import Lakehouse
 
-_MERGED_LOAD = "merged_load"
-
 
 def refresh_all(
     lake: Lakehouse, landing_root: str, run_time: dt.datetime | None = None, feed_start: dt.date = warehouse.FEED_START
 ) -> DataFrame:
     """Run every stage, checking record counts between the layers, and return the report feed.
 
-    Bronze takes only new files and silver only new loads; the layers above are rebuilt.
+    Bronze takes only new files and silver only new loads; the layers above are rebuilt. Each write
+    counts its own rows, for the checks and the log, so neither reads a table again.
     """
     run_time = run_timestamp(run_time)
     with RunLog(lake, "full_refresh") as log:
         with log.stage("bronze") as stage:
-            bronze.load_landing(lake, landing_root, run_time)
-            stage.row_count = bronze.raw_records(lake).count()
+            stage.row_count = bronze.load_landing(lake, landing_root, run_time)
         with log.stage("silver") as stage:
-            sizes = dict(zip(AREAS, run_together(lake.spark, *[partial(_refined_size, lake, area) for area in AREAS])))
-            stage.row_count = sum(sizes.values())
-        with log.stage("gold") as stage:
-            merchants = silver.as_merchants(silver.read(lake, ENTITY))
-            fact, dimension = gold.rebuild_star(lake, silver.read(lake, TRANSACTION), merchants)
-            stage.row_count = fact.count()
-            check_count("fact rows", stage.row_count, sizes[TRANSACTION])
-        with log.stage("daily_summary") as stage:
-            stage.row_count = _checked(warehouse.store_daily(lake, fact, dimension, run_time), sizes[TRANSACTION])
-        with log.stage("monthly_summary") as stage:
-            stage.row_count = _checked(warehouse.store_monthly(lake), sizes[TRANSACTION])
-        with log.stage("report_feed") as stage:
-            feed = warehouse.store_feed(lake, feed_start, run_time.date())
-            stage.row_count = feed.count()
-        months.mark_current(lake, TRANSACTION)
-    return feed
-
-
-def refine(lake: Lakehouse, area: Area, review: Callable[[DataFrame, int], object] | None = None) -> dict[str, int]:
-    """Merge the bronze loads of an area that its silver table lacks, and return the counts of what they held.
-
-    Loads are known by number, so run times may repeat or go back. Their raw rows must be as many as
-    their files had records, and every key must reach silver. Only the latest record of a key is
-    parsed. `review` is shown the raw rows first, with the number of the last load before them.
-    """
-    after, through = int(lake.bookmark(area.silver_table, _MERGED_LOAD) or 0), bronze.last_load(lake)
-    if area != ENTITY:
-        silver.ensure_table(lake, area)
-    new = bronze.in_loads(after, through)
-    raw, key = bronze.keyed_rows(lake, area).where(new), F.col(area.raw_key)
-    files = bronze.read(lake, bronze.LOADED_FILES).where(new & (F.col("source_area") == area.name))
-    rows, null_keys, keys = raw.select(F.count("*"), F.count_if(key.isNull()), F.count_distinct(key)).first()
-    check_count(f"new raw {area.name} rows", rows, _sum(files, "record_count"))
-    counts = {"raw_rows": rows, "null_key_rows": null_keys}
-    if rows or not lake.exists(area.silver_table):
-        if review:
-            review(bronze.with_fields(raw, area), after)
-        latest = silver.latest_raw(raw, area, ["load_id", silver.load_rank(), "record_id"])
-        changes = bronze.with_fields(latest, area).select(*silver.typed_columns(area), "ingestion_ts")
-        if area == ENTITY:
-            silver.update_entities(lake, area, changes)
-        else:
-            months.merge(lake, area, changes, expected_keys=keys, counts=counts)
-    lake.set_bookmark(area.silver_table, _MERGED_LOAD, through)
-    return counts
-
-
-def _refined_size(lake: Lakehouse, area: Area) -> int:
-    refine(lake, area)
-    return lake.read(area.silver_table).count()
-
-
-def _sum(rows: DataFrame, name: str) -> int:
-    return rows.select(F.sum(name)).first()[0] or 0
-
-
-def _checked(summary: DataFrame, transactions: int) -> int:
-    """The rows of a summary, once it is known to cover all transactions."""
-    rows, counted = summary.select(F.count("*"), F.sum("transaction_count")).first()
-    check_count("summarized transactions", counted or 0, transactions)
-    return rows
+            *keys, _ = run_together(lake.spark, *[partial(refine, lake, area) for area in AREAS], log.save)
+            stage.row_count = sum(keys)
+        merchants = silver.as_merchants(silver.read(lake, ENTITY))
+        rebuild = partial(layers.rebuild, lake, TRANSACTION, merchants, run_time, log, feed_start)
+        run_together(lake.spark, rebuild, log.save)
+    return warehouse.read_feed(lake)

@@ -6,17 +6,38 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.areas import ENTITY, MERCHANT_FEE, TRANSACTION, Area
+from tallylake.areas import ENTITY, MERCHANT_FEE, TRANSACTION, AddedField, Area
 from tallylake.functions.dates import midnight
+from tallylake.ingest.exports import loadable_files
 from tallylake.operations.run_log import RUN_LOG, RunLog, daily_run_report
+from tallylake.operators.shaping import on_all_cores
 from tallylake.payments import silver, warehouse
 from tallylake.payments.inputs import merchants, pending, posted
-from tallylake.plans import daily_load, dashboards, full_refresh, partial_refresh, reporting_model, upload_load
-from tallylake.session import materialize, run_together
+from tallylake.plans import (
+    daily_load,
+    dashboards,
+    evolution,
+    full_refresh,
+    layers,
+    partial_refresh,
+    recovery,
+    reporting_model,
+    upload_load,
+)
+from tallylake.session import materialize
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
 from tallylake.sources.tables import AS_OF, read_table, table_path
 
+# What transaction exports have gained since silver was designed, and the field that some senders spell otherwise.
+GAINED_FIELDS = (
+    AddedField("channel"),
+    AddedField("is_test", "boolean"),
+    AddedField("terminal_id", path=("terminal", "id")),
+    AddedField("tags", "array<string>"),
+)
+OTHER_SPELLINGS = {"settlement_amount": ["settlementAmount"]}
+
 
 def full_refresh_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole refresh, from the landed JSON files to the report feed."""
@@ -64,26 +85,56 @@ def job_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_run_report(_after_three_loads(spark, data_dir).read(RUN_LOG))
 
 
+def nightly_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily and monthly summary rows that each of four nightly loads added, altered or removed.
+
+    The third load is stopped between its merge and its summaries, and then run again.
+    """
+    nights = [midnight(dt.date(2025, 6, day)) for day in (28, 29, 30)]
+    return layers.change_feed(_after_loads(spark, data_dir, nights))
+
+
 def _after_three_loads(spark: SparkSession, data_dir: str) -> Lakehouse:
-    lake = Lakehouse.scratch(spark)
-    transactions, raw = posted(spark, data_dir), pending(spark, data_dir)
+    return _after_loads(spark, data_dir, [midnight(dt.date(2025, 3, 1)), midnight(dt.date(2025, 6, 1))])
+
+
+def _after_loads(spark: SparkSession, data_dir: str, cutoffs: list[dt.datetime]) -> Lakehouse:
+    """Start from the posted transactions, load up to each cut-off, with a stop at the last, and then load the rest."""
+    lake, raw = Lakehouse.scratch(spark), pending(spark, data_dir)
     attributes = materialize(merchants(spark, data_dir))
-    run_together(
-        spark,
-        lambda: silver.adopt(lake, TRANSACTION, transactions),
-        lambda: warehouse.store_daily(lake, transactions, attributes, AS_OF),
-    )
-    warehouse.store_monthly(lake)
-    march, june = midnight(dt.date(2025, 3, 1)), midnight(dt.date(2025, 6, 1))
-    daily_load.run_daily_load(lake, raw, attributes, march, AS_OF)
-    with suppress(InterruptedError), RunLog(lake, "daily_load", june) as log:
-        daily_load.merge_new_rows(lake, raw, june, log)
-        raise InterruptedError
-    daily_load.run_daily_load(lake, raw, attributes, june, AS_OF)
-    daily_load.run_daily_load(lake, raw, attributes, None, AS_OF)
+    with RunLog(lake, "migration") as log:
+        silver.adopt(lake, TRANSACTION, posted(spark, data_dir))
+        layers.rebuild(lake, TRANSACTION, attributes, AS_OF, log)
+    for cutoff in [*cutoffs, None]:
+        if cutoff == cutoffs[-1]:
+            with suppress(InterruptedError), RunLog(lake, "daily_load", cutoff) as log:
+                daily_load.merge_new_rows(lake, raw, cutoff, log)
+                raise InterruptedError
+        daily_load.run_daily_load(lake, raw, attributes, cutoff, AS_OF)
     return lake
 
 
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver transactions that were loaded up to April 2025, widened and backfilled, and then loaded further."""
+    lake, files = Lakehouse.scratch(spark), loadable_files(_landed(spark, data_dir), [TRANSACTION.name])
+    april = midnight(dt.date(2025, 4, 1))
+    recovery.load_silver(lake, files.where(F.col("modified_at") < april), april, [TRANSACTION])
+    evolution.evolve(lake, TRANSACTION, GAINED_FIELDS, OTHER_SPELLINGS)
+    recovery.load_silver(lake, files, AS_OF, [TRANSACTION])
+    gained = [added.name for added in GAINED_FIELDS]
+    return silver.read(lake, TRANSACTION).select(TRANSACTION.key, *TRANSACTION.fields, *gained, "source_file")
+
+
+def rebuild_from_retained_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which records a rebuild from the files that the lifecycle policy leaves would recover, change or lose."""
+    current, rebuilt = Lakehouse.scratch(spark), Lakehouse.scratch(spark)
+    return recovery.rehearse_recovery(current, rebuilt, _landed(spark, data_dir), AS_OF)
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_landing(spark, table_path(data_dir, "landing_files")), "path")
+
+
 def daily_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report feed after two scheduled loads of the landed files: one a week before the run, and one at it."""
     lake, files = Lakehouse.scratch(spark), read_landing(spark, table_path(data_dir, "landing_files"))

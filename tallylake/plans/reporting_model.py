@@ -11,15 +11,18 @@ from tallylake.functions.dates import run_timestamp
 from tallylake.functions.money import total
 from tallylake.operators.calendar import calendar_table
 from tallylake.payments import warehouse
+from tallylake.payments.silver import BY_MONTH, with_month
 from tallylake.revenue import commission, measures
 from tallylake.session import run_together, small_frame
 from tallylake.sources.lakehouse import Draft, Lakehouse
 
 CALENDAR = "reporting.calendar"
+DAILY = "reporting.model_summary_daily"
+FEED = "reporting.model_payments_feed"
 
 # The job behind each table of the model, the table, and the column that links it to the calendar.
 MODEL = {
-    "payments_report_feed": (warehouse.REPORT_FEED, "activity_date"),
+    "payments_report_feed": (FEED, "activity_date"),
     "profitability_load": (profitability.TABLE.name, "report_date"),
     "fx_rates_load": (rates.TABLE.name, "rate_month"),
     "subscriptions_load": (subscriptions.TABLE.name, "revenue_date"),
@@ -42,8 +45,8 @@ def refresh_model(
     run_time = run_timestamp(run_time)
 
     def feed() -> list[Draft]:
-        warehouse.store_daily(lake, transactions, merchants, run_time)
-        return [warehouse.draft_feed(lake, warehouse.FEED_START, run_time.date())]
+        daily = lake.replace(DAILY, with_month(warehouse.summary_daily(transactions, merchants, run_time)), BY_MONTH)
+        return [lake.draft(FEED, warehouse.report_feed(daily, end=run_time.date()), BY_MONTH, rebalance=False)]
 
     drafts = run_together(
         lake.spark,
@@ -56,7 +59,6 @@ def refresh_model(
         lambda: [lake.draft(CALENDAR, calendar_table(lake.spark))],
     )
     lake.publish(*[draft for job in drafts for draft in job])
-    warehouse.note_feed_window(lake, warehouse.FEED_START, run_time.date())
     return describe_model(lake)
 
 

@@ -10,10 +10,12 @@ from tallylake.functions.sql import (
     json_items,
     json_text,
     rows_where,
+    same,
     typed_amount,
     typed_date,
 )
 from tallylake.ingest.sql import FILE_RECORDS_WITH_EXACT_AMOUNTS, JUDGED_REQUESTS, UPLOAD_INTAKE
+from tallylake.operations.sql import RETENTION_PLAN
 from tallylake.payments.sql import (
     MONTH,
     PAYMENTS_REPORT_FEED,
@@ -24,12 +26,13 @@ from tallylake.payments.sql import (
     summary,
     with_attributes,
 )
+from tallylake.payments.warehouse import TOTALS
 
 
-def _current_records(area: str, run: str) -> str:
+def _current_records(area: str, run: str = RUN_TIME, files: str = "true") -> str:
     return f"""
-SELECT record FROM ({FILE_RECORDS_WITH_EXACT_AMOUNTS})
-WHERE source_area = '{area}' AND json_type(record, key_path) IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+SELECT record, path, json_extract_string(record, key_path) AS record_key FROM ({FILE_RECORDS_WITH_EXACT_AMOUNTS})
+WHERE source_area = '{area}' AND json_type(record, key_path) IN ('VARCHAR', 'BIGINT', 'UBIGINT') AND {files}
 QUALIFY row_number() OVER (
     PARTITION BY json_extract_string(record, key_path)
     ORDER BY {run} DESC, list_position(['corrections', 'daily', 'initial'], load_type),
@@ -55,6 +58,63 @@ SELECT * EXCLUDE (created_at) FROM ({_feed_from_files(f"modified_at >= {RUN_TIME
 """
 
 
+def _string_at(path: str) -> str:
+    return f"CASE WHEN json_type(record, '{path}') = 'VARCHAR' THEN json_extract_string(record, '{path}') END"
+
+
+SILVER_SCHEMA_EVOLUTION = f"""
+WITH texts AS (
+    SELECT record, path, {TRANSACTION_TEXTS}, {json_text("settlementAmount")} FROM ({_current_records("transaction")})
+)
+SELECT id AS transaction_id, merchant_id, {TYPED_FIELDS}, {_string_at("$.channel")} AS channel,
+       CASE WHEN json_type(record, '$.is_test') = 'BOOLEAN' THEN CAST(record ->> 'is_test' AS BOOLEAN) END AS is_test,
+       {_string_at("$.terminal.id")} AS terminal_id,
+       CASE WHEN json_type(record, '$.tags') = 'ARRAY' THEN
+           [json_extract_string(tag, '$') FOR tag IN json_extract(record, '$.tags[*]') IF json_type(tag) = 'VARCHAR']
+       END AS tags,
+       path AS source_file
+FROM (
+    SELECT * REPLACE (
+        CASE WHEN coalesce(json_type(record, '$.settlement_amount'), 'NULL') = 'NULL' THEN settlementAmount
+             ELSE settlement_amount END AS settlement_amount
+    ) FROM texts
+)
+"""
+
+_FEE_TEXTS = ", ".join(map(json_text, ("fee_id", "merchant_id", "activity_date", "fee_amount")))
+_TYPED_FEE = f"{typed_date('activity_date')} AS activity_date, {typed_amount('fee_amount')} AS fee_amount"
+
+# Each area's fields as text, the same fields typed, and its main amount.
+_AREA_FIELDS = {
+    "transaction": (TRANSACTION_TEXTS, f"merchant_id, {TYPED_FIELDS}", "settlement_amount"),
+    "merchant_fee": (_FEE_TEXTS, f"merchant_id, {_TYPED_FEE}", "fee_amount"),
+    "entity": (_ENTITY_TEXTS, "merchant_name, division_name, industry_category", "CAST(NULL AS DECIMAL(18,2))"),
+}
+
+
+def _silver_from(files: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+SELECT '{area}' AS area, record_key, path, {amount} AS amount,
+       to_json(struct_pack(*COLUMNS(* EXCLUDE (record_key, path)))) AS fields
+FROM (SELECT record_key, path, {typed} FROM (SELECT *, {texts} FROM ({_current_records(area, files=files)})))
+"""
+        for area, (texts, typed, amount) in _AREA_FIELDS.items()
+    )
+
+
+REBUILD_FROM_RETAINED_FILES = f"""
+WITH actions AS ({RETENTION_PLAN})
+SELECT area, record_key,
+       CASE WHEN r.path IS NULL THEN 'lost' WHEN c.fields <> r.fields THEN 'changed' ELSE 'recovered' END AS outcome,
+       c.path AS current_file, r.path AS rebuilt_file, coalesce(action = 'archive', false) AS from_archive,
+       c.amount AS current_amount, r.amount AS rebuilt_amount
+FROM ({_silver_from("true")}) c
+LEFT JOIN ({_silver_from("path IN (SELECT path FROM actions WHERE action <> 'delete')")}) r USING (area, record_key)
+LEFT JOIN actions ON actions.path = r.path
+"""
+
+
 def uploaded_records(area: str, key: str, texts: str, columns: str, envelopes: str = UPLOAD_INTAKE) -> str:
     """The latest record of each key in the loadable `envelopes` of an area."""
     return f"""
@@ -75,16 +135,13 @@ UPLOADED_TRANSACTION = ("transaction", "id", TRANSACTION_TEXTS, f"id AS transact
 
 UPLOADS_TO_SILVER = uploaded_records(*UPLOADED_TRANSACTION)
 
-UPLOADED_FEES_TO_SILVER = uploaded_records(
-    "merchant_fee",
-    "fee_id",
-    ", ".join(map(json_text, ("fee_id", "merchant_id", "activity_date", "fee_amount"))),
-    f"fee_id, merchant_id, {typed_date('activity_date')} AS activity_date, {typed_amount('fee_amount')} AS fee_amount",
-)
+UPLOADED_FEE = ("merchant_fee", "fee_id", _FEE_TEXTS, f"fee_id, merchant_id, {_TYPED_FEE}")
+
+UPLOADED_FEES_TO_SILVER = uploaded_records(*UPLOADED_FEE)
 
-_UPLOADED_ENTITY = ("entity", "entity_id", _ENTITY_TEXTS, "entity_id, merchant_name, division_name, industry_category")
+UPLOADED_ENTITY = ("entity", "entity_id", _ENTITY_TEXTS, "entity_id, merchant_name, division_name, industry_category")
 
-UPLOADED_ENTITIES_TO_SILVER = uploaded_records(*_UPLOADED_ENTITY)
+UPLOADED_ENTITIES_TO_SILVER = uploaded_records(*UPLOADED_ENTITY)
 
 ACCEPTED_UPLOADS = f"""
 SELECT *, ends_with(filename, '.json') AND NOT contains(filename, '/') AS loadable
@@ -98,7 +155,7 @@ FROM ({ACCEPTED_UPLOADS}) QUALIFY row_number() OVER (
 ) = 1
 """
 _LOADED_BY_EITHER_RUN = [
-    uploaded_records(*area, _STORED_BY_EITHER_RUN) for area in (UPLOADED_TRANSACTION, _UPLOADED_ENTITY)
+    uploaded_records(*area, _STORED_BY_EITHER_RUN) for area in (UPLOADED_TRANSACTION, UPLOADED_ENTITY)
 ]
 
 # Without `created_at`, which may be either run's time in a row that the second run leaves as it was.
@@ -134,6 +191,27 @@ FROM ranked
 
 DAILY_INCREMENTAL_RUN = summary(with_attributes(SILVER_TRANSACTIONS_MERGE), f"{MONTH} AS activity_month")
 
+_NIGHTS = ["false", *(f"ingestion_ts < TIMESTAMPTZ '2025-06-{day} 00:00:00+00'" for day in (28, 29, 30)), "true"]
+_SUMMARIES_BY_NIGHT = " UNION ALL ".join(
+    f"SELECT {run_no} AS run_no, '{grain}' AS grain, * FROM ({summary(with_attributes(merged(taken)), period)})"
+    for run_no, taken in enumerate(_NIGHTS)
+    for grain, period in (("day", "activity_date AS period"), ("month", f"{MONTH} AS period"))
+)
+_ACROSS_A_RUN = f"earlier.run_no + 1 = later.run_no AND {same('earlier', 'later', 'grain', 'merchant_id', 'period')}"
+
+NIGHTLY_CHANGE_FEED = f"""
+WITH summaries AS MATERIALIZED ({_SUMMARIES_BY_NIGHT}),
+changes AS (
+    SELECT later.*, CASE WHEN earlier.run_no IS NULL THEN 'insert' ELSE 'update' END AS change_type
+    FROM summaries later LEFT JOIN summaries earlier ON {_ACROSS_A_RUN}
+    WHERE NOT ({same("earlier", "later", "transaction_count", *TOTALS)})
+    UNION ALL
+    SELECT * REPLACE (run_no + 1 AS run_no), 'delete' FROM summaries earlier ANTI JOIN summaries later ON {_ACROSS_A_RUN}
+)
+SELECT run_no, grain, merchant_id, period, change_type, * EXCLUDE (run_no, grain, merchant_id, period, change_type)
+FROM changes WHERE run_no BETWEEN 1 AND 4
+"""
+
 _LAST_WEEK = "ingestion_ts >= TIMESTAMPTZ '2025-06-24 00:00:00+00'"
 
 INCREMENTAL_SUMMARY_REFRESH = f"""

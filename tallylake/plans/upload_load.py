@@ -14,9 +14,10 @@ from tallylake.ingest import uploads
 from tallylake.ingest.exports import explode_records, with_raw_fields
 from tallylake.operations.run_log import RunLog
 from tallylake.payments import silver, warehouse
-from tallylake.plans import months
+from tallylake.plans import layers
+from tallylake.plans.merges import merging
 from tallylake.quality.counts import check_count
-from tallylake.session import materialized, run_together
+from tallylake.session import Tally, run_together
 from tallylake.sources.lakehouse import Lakehouse
 
 VERSION = ("received_at", "request_id", "position")
@@ -50,14 +51,14 @@ def uploads_to_report(
     run_time: dt.datetime | None = None,
     feed_start: dt.date = warehouse.FEED_START,
 ) -> DataFrame:
-    """Load all new uploads, refresh the months of gold, warehouse and feed that they affect, and return the feed.
+    """Load all new uploads, carry what they change through gold, warehouse and feed, and return the feed.
 
     Those layers have one source, so give uploads and landed files a lakehouse each.
     """
     with RunLog(lake, "uploads_to_report") as log:
         with log.stage("merge"):
             stored = load_uploads(lake, requests)
-        months.refresh(lake, uploaded(TRANSACTION), silver.as_merchants(stored[ENTITY]), run_time, log, feed_start)
+        layers.refresh(lake, uploaded(TRANSACTION), silver.as_merchants(stored[ENTITY]), run_time, log, feed_start)
     return warehouse.read_feed(lake)
 
 
@@ -70,12 +71,19 @@ def raw_records(envelopes: DataFrame) -> DataFrame:
 
 def current_records(raw: DataFrame, area: Area) -> DataFrame:
     """The latest of the `raw_records` of each key, typed."""
+    return _latest_records(raw, area).where(F.col(area.key).isNotNull()).drop("copies")
+
+
+def _latest_records(raw: DataFrame, area: Area) -> DataFrame:
+    """The same with a row for the null key too, and with the number of each key's `copies`."""
     fields = with_raw_fields(raw.withColumn("record", parse_json(F.col("payload"))), area)
-    return silver.current_records(fields, area, VERSION, keep=("blob_path", *VERSION))
+    record = F.max(F.struct(*VERSION, "blob_path", *area.fields)).alias("latest")
+    latest = fields.groupBy(area.raw_key).agg(record, F.count("*").alias("copies")).select("*", "latest.*")
+    return latest.select(*silver.typed_columns(area), "blob_path", *VERSION, "copies")
 
 
 def _load_area(lake: Lakehouse, area: Area, envelopes: DataFrame, last_load: int) -> None:
-    """Append the loads that the raw table lacks, merge those that silver lacks, and check that their keys arrived."""
+    """Append the loads that the raw table lacks, merge those that silver lacks, and account for every raw row."""
     appended = lake.next_load_id(area.raw_table) - 1
     if appended < last_load:
         new = envelopes.where((F.col("load_id") > appended) & (F.col("area") == area.name) & F.col("loadable"))
@@ -83,12 +91,14 @@ def _load_area(lake: Lakehouse, area: Area, envelopes: DataFrame, last_load: int
     merged = int(lake.bookmark(area.silver_table, _MERGED_LOAD) or 0)
     if merged == last_load:
         return
-    with materialized(current_records(lake.read(area.raw_table).where(F.col("load_id") > merged), area)) as changes:
-        if area.dates:
-            silver.ensure_table(lake, area, SOURCE_COLUMNS)
-            months.merge(lake, area, changes, VERSION)
-        else:
-            silver.update_entities(lake, area, changes, VERSION)
-        arrived = lake.read(area.silver_table).join(changes, area.key, "left_semi")
-        check_count(f"keys of the new {area.name} rows in silver", arrived.count(), changes.count())
+    if area.dates:
+        silver.ensure_table(lake, area, SOURCE_COLUMNS)
+    raw, key = lake.read(area.raw_table).where(F.col("load_id") > merged), F.col(area.key)
+    tally = Tally(rows=F.sum("copies"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return tally(rows).where(key.isNotNull()).drop("copies")
+
+    with merging(lake, area, _latest_records(raw, area), VERSION, counted):
+        check_count(f"new raw {area.name} rows behind silver's", tally["rows"], raw.count())
     lake.set_bookmark(area.silver_table, _MERGED_LOAD, last_load)

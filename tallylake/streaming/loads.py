@@ -10,14 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.areas import TRANSACTION
 from tallylake.functions.dates import month_partition, parse_date
 from tallylake.ingest import bronze, uploads
+from tallylake.operators.deltas import Totals, group_key
 from tallylake.operators.joins import join_null_safe
 from tallylake.operators.versions import drop_null_keys
 from tallylake.payments import silver
-from tallylake.payments.gold import MERCHANT_DAY, settlement_summary
+from tallylake.payments.gold import MERCHANT_DAY
 from tallylake.payments.silver import BY_MONTH
 from tallylake.plans import upload_load
 from tallylake.session import materialized
 from tallylake.sources.lakehouse import Draft, Lakehouse, in_partitions, partitions_of
+from tallylake.sources.merge import MergedTable
 from tallylake.streaming.runner import start
 
 LIVE = dataclasses.replace(TRANSACTION, silver_table="silver.transactions_live")
@@ -31,6 +33,9 @@ VERSION_COLUMNS = (TRANSACTION.raw_key, *TRANSACTION.fields)
 
 _ARRIVAL = ("ingestion_ts", "load_rank", "record_id")
 _ARRIVAL_COLUMNS = "ingestion_ts timestamp, load_rank int, record_id bigint"
+_LIVE_TOTALS = Totals(
+    "transaction_count", {"settlement_total": "settlement_amount", "interchange_total": "interchange_amount"}
+)
 
 
 def ingest_files(
@@ -56,32 +61,37 @@ def maintain_daily_summary(
 ) -> StreamingQuery:
     """Like `apply_corrections`, and keep the daily merchant totals of that table in `LIVE_SUMMARY`.
 
-    The merchant-days that rows leave or enter are summed anew, which takes back what a correction
-    replaces. The summary is switched before silver, so a replayed batch still finds those that were left.
+    Each batch takes the rows that it replaces out of their totals and adds its own, so it writes only
+    the merchant-days that change. Both tables get one merge per batch, the summary first. If that is
+    a merge ahead, a stop came in between, and the replayed batch is in its totals already.
     """
 
-    def totals(transactions: DataFrame) -> DataFrame:
-        return silver.with_month(settlement_summary(transactions).drop("tcm"))
+    def keyed(totals: DataFrame) -> DataFrame:
+        return silver.with_month(totals.withColumn("group_key", group_key(*MERCHANT_DAY)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         merge = _draft_batch(lake, batch)
-        moved = table.replaced_by(merge).unionByName(merge.rows).select(*MERCHANT_DAY, *BY_MONTH)
-        with materialized(moved.distinct()) as days:
-            months, days = partitions_of(days, BY_MONTH), days.select(*MERCHANT_DAY)
-            touched = in_partitions(BY_MONTH, months)
-            fresh = totals(join_null_safe(table.after(merge).where(touched), days, MERCHANT_DAY, "left_semi"))
-            kept = join_null_safe(lake.read(LIVE_SUMMARY).where(touched), days, MERCHANT_DAY, "left_anti")
-            lake.replace(LIVE_SUMMARY, fresh.unionByName(kept), BY_MONTH, months)
+        if summary.last_merge() == table.last_merge():
+            net = _LIVE_TOTALS.changed(_LIVE_TOTALS.of(table.signed_changes(merge), MERCHANT_DAY))
+            with materialized(keyed(net)) as net:
+                days = _LIVE_TOTALS.applied(summary.matching(net), net, MERCHANT_DAY).drop("before")
+                summary.publish(summary.draft(keyed(days), check_key=False))
         table.publish(merge)
 
-    table = silver.ensure_table(lake, LIVE, _ARRIVAL_COLUMNS)
-    lake.ensure(LIVE_SUMMARY, totals(silver.read(lake, LIVE)).schema, BY_MONTH)
+    table, summary = silver.ensure_table(lake, LIVE, _ARRIVAL_COLUMNS), live_summary(lake)
+    summary.ensure(keyed(_LIVE_TOTALS.of(table.read(), MERCHANT_DAY)).schema)
+    if summary.last_merge() < table.last_merge():
+        raise ValueError(f"{lake.name(table.name)} has merges that its summary lacks; choose another prefix.")
     return start(raw, apply_batch, checkpoint, every)
 
 
+def live_summary(lake: Lakehouse) -> MergedTable:
+    return MergedTable(lake, LIVE_SUMMARY, ("group_key",), BY_MONTH, ("group_key", *_LIVE_TOTALS.value_counts))
+
+
 def _draft_batch(lake: Lakehouse, batch: DataFrame) -> Draft:
     changes = silver.current_records(batch.withColumn("load_rank", silver.load_rank()), LIVE, _ARRIVAL, keep=_ARRIVAL)
-    return silver.table(lake, LIVE).draft(silver.with_month(changes), _ARRIVAL)
+    return silver.table(lake, LIVE).draft(silver.with_month(changes), _ARRIVAL, check_key=False)
 
 
 def drop_redeliveries(lake: Lakehouse, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -120,13 +130,13 @@ def load_upload_versions(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, lake.spark) as new:
-            uploads.store_uploads(lake, new)
-            versions = uploads.judge_requests(new).where(F.col("loadable") & (F.col("area") == UPLOADED.name))
+        with materialized(uploads.judge_requests(batch).drop("principal"), lake.spark) as judged:
+            uploads.store_judged(lake, judged)
+            versions = judged.where(F.col("loadable") & (F.col("area") == UPLOADED.name))
             raw = lake.draft(UPLOADED.raw_table, upload_load.raw_records(versions))
         lake.attach(raw, {"batch_id": batch_id})
         changes = silver.with_month(upload_load.current_records(raw.rows, UPLOADED))
-        table.publish(table.draft(changes, upload_load.VERSION))
+        table.publish(table.draft(changes, upload_load.VERSION, check_key=False))
 
     table = silver.ensure_table(lake, UPLOADED, upload_load.SOURCE_COLUMNS)
     return start(requests, apply_batch, checkpoint, every)

@@ -13,6 +13,7 @@ from tallylake.operations import retention
 from tallylake.operations.run_log import RUN_LOG, daily_run_report
 from tallylake.payments import gold, silver, warehouse
 from tallylake.plans import daily_load, dashboards, full_refresh, partial_refresh, queries, reporting_model, upload_load
+from tallylake.plans.refinement import refine
 from tallylake.plans.sql import FEED_FROM_UPLOADS
 from tallylake.quality import records
 from tallylake.quality.counts import CountMismatch
@@ -60,8 +61,8 @@ def test_full_refresh_resumes_after_a_stop_at_any_stage(spark, lake, tmp_path):
     root, now = write_files(tmp_path, files), instant("2025-01-01")
     for step, name in [
         ("set_bookmark", TRANSACTION.silver_table),
-        ("publish", gold.DIM_MERCHANT),
-        ("publish", warehouse.SUMMARY_MONTHLY),
+        ("draft", f"{gold.DIM_MERCHANT}_base"),
+        ("publish", f"{warehouse.SUMMARY_MONTHLY}_base"),
     ]:
         with stopped_before(step, name), pytest.raises(Stop):
             full_refresh.refresh_all(lake, root, now)
@@ -70,17 +71,33 @@ def test_full_refresh_resumes_after_a_stop_at_any_stage(spark, lake, tmp_path):
     assert rows(feed, "merchant_display", "activity_date", "transaction_count", "settlement_total") == [
         ("Shop (m)", day("2024-02-01"), 2, 122.0)
     ]
-    assert lake.partitions(warehouse.SUMMARY_MONTHLY) == [("2024-02",)]
+    assert lake.partitions(f"{warehouse.SUMMARY_MONTHLY}_base") == [("2024-02",)]
     assert rows(silver.read(lake, MERCHANT_FEE), "fee_id", "fee_amount") == [("1", 2.5)]
     runs, log = lake.read(RUN_LOG).where("stage = 'run'"), lake.read(RUN_LOG).where("stage <> 'run'")
     assert by_key(runs, "run_id", "status") == {1: "failed", 2: "failed", 3: "failed", 4: "succeeded"}
-    assert by_key(log.where("status = 'failed'"), "run_id", "stage") == {1: "silver", 2: "gold", 3: "monthly_summary"}
-    assert by_key(log.where("run_id = 4"), "stage", "row_count") == {
-        "bronze": 6, "silver": 4, "gold": 2, "daily_summary": 1, "monthly_summary": 1, "report_feed": 1
+    assert by_key(log.where("status = 'failed'"), "run_id", "stage") == {1: "silver", 2: "dimension", 3: "publish"}
+    written = ("bronze", "silver", "daily_summary", "monthly_summary", "dimension", "report_feed")
+    assert by_key(log.where("run_id = 4"), "stage", "row_count") == dict.fromkeys(written, 1) | {
+        "fact": 2, "publish": None
     }
 
 
-def test_daily_load_resumes_and_refreshes_only_affected_months(spark, lake):
+def test_the_checks_of_a_full_refresh_start_no_jobs_of_their_own(spark, lake, tmp_path, monkeypatch):
+    root = write_files(tmp_path, {"daily/transaction/a.json": json.dumps(sale("t", "2024-01-31", 1))})
+    frames, collect = type(spark.range(0)), type(spark.range(0)).collect
+
+    def catalog_only(result):
+        assert result.isLocal(), "Only writes may start jobs."
+        return collect(result)
+
+    with monkeypatch.context() as patch:
+        for action in ("collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(frames, action, catalog_only)
+        feed = full_refresh.refresh_all(lake, root)
+    assert rows(feed, "settlement_total") == [(1.0,)]
+
+
+def test_daily_load_resumes_and_refreshes_only_affected_groups(spark, lake):
     raw = table(
         spark,
         "transaction_raw",
@@ -94,12 +111,12 @@ def test_daily_load_resumes_and_refreshes_only_affected_months(spark, lake):
     )
     shop = merchants_named(spark, "Shop")
     daily_load.run_daily_load(lake, raw, shop, instant("2025-01-02"), instant("2025-01-02"))
-    for step, name, calls in [("set_bookmark", TRANSACTION.silver_table, 1), ("publish", warehouse.SUMMARY_MONTHLY, 0)]:
-        with stopped_before(step, name, calls), pytest.raises(Stop):
+    for step, name in [("set_bookmark", TRANSACTION.silver_table), ("attach", f"{warehouse.SUMMARY_MONTHLY}_changes")]:
+        with stopped_before(step, name), pytest.raises(Stop):
             daily_load.run_daily_load(lake, raw, shop, run_time=instant("2025-01-03"))
     monthly = daily_load.run_daily_load(lake, raw, shop, run_time=instant("2025-01-04"))
     assert rows(monthly, "year_month", "settlement_total", "last_updated") == [
-        ("2024-02", None, instant("2025-01-04")), ("2024-03", 2, instant("2025-01-02"))
+        ("2024-02", None, instant("2025-01-03")), ("2024-03", 2, instant("2025-01-02"))
     ]
     assert rows(lake.read(daily_load.FINDINGS), "record_id", "reasons") == [(3, ("bad_settlement_amount",))]
     report = daily_run_report(lake.read(RUN_LOG)).drop("merge_s", "summary_s")
@@ -124,7 +141,7 @@ def test_daily_files_are_merged_whatever_the_run_time_and_spare_other_feed_month
     bronze.append_exports(lake, table(spark, "landing_files", files), instant("2025-01-01"))
     lake.detach(TRANSACTION.raw_table, bronze.PARTITIONING, [("2025-01-01", "3")])
     with pytest.raises(CountMismatch):
-        full_refresh.refine(lake, TRANSACTION)
+        refine(lake, TRANSACTION)
 
 
 def test_uploads_reach_the_feed_with_moved_rows_and_new_names(spark, lake):
@@ -138,7 +155,7 @@ def test_uploads_reach_the_feed_with_moved_rows_and_new_names(spark, lake):
     sales = [sale("moves", "2024-01-05", 1), sale("stays", "2024-02-05", 2), sale("ahead", "2024-06-05", 3)]
     assert len(run("2024-06-01", upload(1, "2024-05-01", "a.json", sales), named(2, "2024-05-01", "Shop"))) == 2
     second = [upload(3, "2024-06-02", "a.json", [sale("moves", "2024-03-05", 4)]), named(4, "2024-06-02", "Store")]
-    with stopped_before("publish", warehouse.REPORT_FEED), pytest.raises(Stop):
+    with stopped_before("attach", f"{warehouse.REPORT_FEED}_changes"), pytest.raises(Stop):
         run("2024-07-01", *second)
     assert run("2024-07-01", *second) == [
         ("Store", day(date), amount, instant("2024-07-01"))

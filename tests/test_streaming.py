@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallylake.ingest import bronze
+from tallylake.payments import silver
 from tallylake.sources.landing import stream_landing
 from tallylake.sources.tables import SCHEMAS
 from tallylake.streaming import loads, monitors
@@ -95,8 +96,10 @@ def test_an_older_version_that_arrives_later_never_wins(lake, tmp_path):
 def test_a_correction_leaves_nothing_in_its_old_group(lake, tmp_path):
     feed = Feed(lake, tmp_path, loads.maintain_daily_summary, "transaction_raw")
     feed.deliver([raw_transaction(1, "t", activity_date="2024-01-31", settlement_amount="5")])
-    with stopped_before("publish", loads.LIVE_SUMMARY), pytest.raises(StreamingQueryException):
+    with stopped_before("attach", loads.live_summary(lake).changes), pytest.raises(StreamingQueryException):
         feed.deliver([raw_transaction(2, "t", "2025-02-01", activity_date="2024-02-01", merchant_id=None)])
+    with stopped_before("attach", silver.table(lake, loads.LIVE).changes), pytest.raises(StreamingQueryException):
+        feed.deliver()
     feed.deliver()
     feed.replay_last_batch()
     assert rows(lake.read(loads.LIVE_SUMMARY)) == [(None, day("2024-02-01"), 1, None, None, "2024-02")]
