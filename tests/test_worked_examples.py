@@ -233,3 +233,132 @@ def test_sheet_reports_and_rate_gaps(spark, tmp_path):
     assert set(rows(run("fx_rate_gaps"), "currency", "problem")) == {
         ("EUR", "conflict"), ("GBP", "misdated"), (None, "missing")
     }
+
+
+@pytest.fixture(scope="module")
+def star(spark, tmp_path_factory):
+    """Zero, negative and unknown settlement; a known merchant, its padded twin, an empty id and none."""
+    sales = [
+        posted("sale", "a", "2023-12-20", 200, interchange_amount=3, gross_amount=400, merchant_fee=11),
+        posted("no interchange", "a", "2024-01-16", 10),
+        posted("zero", " A", "2024-01-17", 0, interchange_amount=1),
+        posted("refund", "", "2024-02-01", -10, interchange_amount=-1, gross_amount=-10),
+        posted("unknown", None, None, None, interchange_amount=1),
+    ]
+    names = [entity(1, "a", "2024-01-02", "New", "West"), entity(2, "a", "2024-01-01", "Old", "East")]
+    names += [entity(3, "idle", "2024-01-01", "Idle"), entity(4, None, "2024-01-01", "Nobody")]
+    fees = [(1, "f", "a", "2024-1-9", "5.5", "daily", "file", "2024-02-01")]
+    tables = {"posted_transactions": sales, "entity_raw": names, "merchant_fee_raw": fees}
+    return data_folder(spark, tmp_path_factory.mktemp("star"), **tables)
+
+
+def test_the_cost_margin_needs_a_positive_settlement(star):
+    assert rows(star("gold_fact_transactions"), "transaction_id", "merchant_id", "settlement_amount", "tcm") == [
+        ("no interchange", "a", 10, None),
+        ("refund", "", -10, 0),
+        ("sale", "a", 200, 0.015),
+        ("unknown", None, None, 0),
+        ("zero", " A", 0, 0),
+    ]
+
+
+def test_the_dimension_has_unknown_merchants_but_no_null_or_idle_one(star):
+    assert rows(star("gold_dim_merchant")) == [("", *[None] * 3), (" A", *[None] * 3), ("a", "New", "West", None)]
+
+
+def test_orphans_are_matched_without_case_and_padding(star):
+    assert rows(star("orphan_merchants")) == [
+        ("", 1, -10, day("2024-02-01"), day("2024-02-01"), None),
+        (" A", 1, 0, day("2024-01-17"), day("2024-01-17"), "a"),
+        (None, 1, None, None, None, None),
+    ]
+
+
+def test_fee_rates_need_a_positive_volume(star):
+    columns = ("merchant_id", "merchant_fee_rate", "cost_rate", "billed_share", "fee_tier")
+    assert rows(star("gold_dim_fee_profile"), *columns) == [
+        ("", None, None, None, "unrated"), (" A", None, None, None, "unrated"), ("a", 0.0275, 0.0075, 0.5, "standard")
+    ]
+
+
+def test_the_trailing_total_reaches_into_the_year_before_and_the_yearly_one_does_not(star):
+    trend = star("daily_kpi_trend")
+    days = trend.where("division_name = 'West' AND activity_date IN ('2024-01-16', '2024-01-17', '2024-02-01')")
+    assert trend.count() == 2 * 366
+    assert [row[2:] for row in rows(days)] == [(1, 10, 210, 10, 10), (0, 0, 10, 10, 10), (0, 0, 10, 0, 10)]
+
+
+def test_undated_facts_lie_outside_the_calendar(star):
+    coverage = star("calendar_coverage")
+    assert rows(coverage.groupBy("in_calendar").sum("transactions")) == [(False, 1), (True, 4)]
+    assert coverage.count() == 2191 + 1
+
+
+def test_a_snapshot_shows_only_what_was_ingested_before_its_day(spark, tmp_path):
+    raw = [
+        raw_transaction(1, "t", "2025-01-31T23:59", activity_date="2025-1-5", settlement_amount="1"),
+        raw_transaction(2, "t", "2025-03-01", activity_date="later"),
+    ]
+    snapshots = data_folder(spark, tmp_path, transaction_raw=raw)("silver_month_start_snapshots")
+    assert [row[1:] for row in rows(snapshots)] == [(day("2025-01-01"), 1, 1)] * 2 + [(None, 1, None)] * 4
+
+
+def test_a_days_volume_is_judged_against_the_median_of_four_weeks(spark, tmp_path):
+    volumes = {"01-01": 1, "01-08": 2, "01-15": 4, "01-22": 90, "01-29": 7, "02-05": 2}
+    raw = [raw_transaction(0, None, f"2025-{date}") for date, count in volumes.items() for _ in range(count)]
+    verdicts = data_folder(spark, tmp_path, transaction_raw=raw)("ingestion_volume_anomalies")
+    assert rows(verdicts.where("ingestion_date IN ('2025-01-28', '2025-01-29', '2025-01-30', '2025-02-05')")) == [
+        (day("2025-01-28"), 0, None, "unknown"),
+        (day("2025-01-29"), 7, 3.0, "high"),
+        (day("2025-01-30"), 0, 0.0, "normal"),
+        (day("2025-02-05"), 2, 5.5, "low"),
+    ]
+
+
+def test_files_expire_a_day_after_their_limit_loaded_or_not(spark, tmp_path):
+    files = [landed("daily/a", None, "2025-01-01"), landed("daily/b", None, "2025-01-02")]
+    files += [landed("corrections/c", None, "2025-06-30"), landed("daily/d", None, blob_type="appendBlob")]
+    runs = [(1, "", "daily/b", "2025-01-01", 1, "succeeded", 1), (2, "", "corrections/c", "2025-06-30", 1, "succeeded", 1)]
+    run = data_folder(spark, tmp_path, landing_files=files, load_runs=runs)
+    assert rows(run("retention_unloaded_at_risk")) == [
+        ("daily/a", 1, instant("2025-07-01"), True, 0), ("daily/b", 1, instant("2025-07-02"), False, 1)
+    ]
+    outlook = rows(run("retention_storage_outlook").where("as_of < '2025-09-01'"))
+    assert [(as_of.month, folder, action, count) for as_of, folder, action, count, _ in outlook] == [
+        *[(7, "corrections", "keep", 1), (7, "daily", "cool", 1), (7, "daily", "delete", 1), (7, "daily", "keep", 1)],
+        *[(8, "corrections", "delete", 1), (8, "daily", "delete", 2), (8, "daily", "keep", 1)],
+    ]
+
+
+@pytest.fixture(scope="module")
+def families(spark, tmp_path_factory):
+    """A moves from account k to the account that B has; k has two parents, and one payment has no rate."""
+    facts = [("A", "k", "P", "2023-05-10", 1, 1), ("A", "both", "P", "2024-01-31", 2, 0)]
+    facts += [("B", "both", "P", "2024-02-29", 0, 1), ("A", "both", "P", "2025-03-31", 0, 0)]
+    lines = [["k", "1/5/2024", "100", "10"], ["other", "3/31/2024", "-200", "1"]]
+    tables = {
+        "subscription_facts": facts,
+        "dim_customer": [("k", "K", "Second"), ("k", "K", "First")],
+        "commission_facts": [("k", "2023-05-05", "Card", currency, 10) for currency in ("EUR", "GBP")],
+        "fx_rates": [("2023-05-31", "EUR", 2)] * 2,
+        "sheet_cells": sheet("p", profitability.SHEET, ["ODIN_ID", "Month", "Gross Txn Volume", "Net Commission"], *lines),
+    }
+    return data_folder(spark, tmp_path_factory.mktemp("families"), **tables)
+
+
+def test_a_cell_names_its_customer_only_if_it_has_one(families):
+    assert rows(families("subscription_measure_matrix")) == [
+        ("both", 2024, 24, -24, None, None, None, None),
+        ("both", 2025, 0, 0, None, "A", day("2023-05-10"), None),
+        ("k", 2023, 12, -12, 1, "A", day("2023-05-10"), day("2023-05-31")),
+    ]
+
+
+def test_two_parents_repeat_profitability_but_not_revenue(families):
+    assert rows(families("customer_revenue_overview")) == [
+        ("First", 2023, 1, 20, 1), (None, 2024, 2, 0, 0), (None, 2025, 0, 0, 0)
+    ]
+    columns = ("is_total", "parent_name", "businesses", "gross_txn_volume", "net_margin")
+    assert rows(families("profitability_by_parent"), *columns) == [
+        (False, "First", 1, 100, 0.1), (False, "Second", 1, 100, 0.1), (False, None, 1, -200, 0), (True, None, 2, 0, 0)
+    ]
