@@ -1,15 +1,17 @@
-"""Restoring disguised words, such as "1d10t", "i d i o t" and "idiooooot", as a noisy channel.
+"""Restoring disguised words, such as "1d10t", "i d i o t", "id iot" and "idiooooot", as a noisy channel.
 
 A suspicious stretch of text becomes a lattice: for each character, or run of one character, the
 strings that it may stand for and what that disguise costs. Viterbi search finds the reading that is
 likeliest under a character 4-gram model of the corpus. Leaving a character as it is always remains
-an option. Numbers, and words with only punctuation around them, are passed on unchanged.
+an option. Numbers, and words with only punctuation around them, are passed on unchanged. Every space
+between two letters is weighed, and enters a lattice if the model would rather do without it.
 """
 
 import itertools
+import re
 import string
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +35,15 @@ KEPT_LOOKALIKE_COST = 3.0
 KEPT_SPACER_COST = 2.0
 SHORTENING_COST = 1.0
 DOUBLED_COST = 4.0
+# Dropping a space between words is dear, but cheap in a text of which this share of the words is plainly broken.
+JOINING_COST, BROKEN_UP_JOINING_COST, BROKEN_UP_SHARE = 6.0, 1.0, 0.05
 
 ORDER = 4
 _BITS = 5
 _BOUNDARY, _DIGIT, _FOREIGN = 0, 27, 28
 _CONTEXT = (1 << _BITS * (ORDER - 1)) - 1
 _PRIOR_STRENGTH = 8.0
+_BETWEEN_SINGLE_LETTERS = re.compile(r"(?<![^ ])[^\w ]*[^ ][.*_-]*( +)(?=[^ ][^\w ]*(?![^ ]))")
 
 
 def _symbol(byte: int) -> int:
@@ -96,12 +101,16 @@ class Restorer:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self.read is None:
+            # Caches are made here, since one at the top of the module would travel to the task by name only.
             costs = memoryview(self.characters.value)
-            self.read = lru_cache(1 << 16)(lambda stretch: best_reading(stretch.decode(), costs).encode())
+            reading = partial(best_reading, costs=costs, choices_of=lru_cache(4096)(_choices))
+            self.read = lru_cache(1 << 16)(lambda stretch, joining: reading(stretch.decode(), joining=joining).encode())
         words = split_words(texts)
         folded = words.folded.tobytes()
-        starts, ends = _suspicious(words)
-        readings = [self.read(folded[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        broken, joining = _broken_words(words, self.characters.value)
+        starts, ends = _suspicious(words, broken)
+        stretches = map(folded.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        readings = list(map(self.read, stretches, joining[np.searchsorted(words.starts, starts)].tolist()))
         between = map(folded.__getitem__, map(slice, [0, *ends.tolist()], [*starts.tolist(), None]))
         restored = b"".join(itertools.chain.from_iterable(zip(between, [*readings, b""])))
         growth = np.cumsum(np.append(0, np.fromiter(map(len, readings), int, len(starts)) - (ends - starts)))
@@ -109,8 +118,37 @@ class Restorer:
         return pa.array(list(map(restored.__getitem__, map(slice, offsets[:-1], offsets[1:] - 1))), pa.string())
 
 
-def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The byte ranges of words with a lookalike, a repeated letter or an inner spacer, and of letters set apart."""
+def _broken_words(words: Words, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that gain more by losing the one space after them than that costs, and each word's cost of it.
+
+    A space changes the cost of itself and of the next three symbols only, so all are weighed at once.
+    """
+    symbols = np.frombuffer(words.folded.tobytes().translate(_SYMBOLS), np.uint8)
+    tail, head = np.zeros((2, len(words.ends)), np.int64)
+    for step in range(1, ORDER):
+        tail, head = tail << _BITS | symbols[words.ends - ORDER + step], head << _BITS | symbols[words.ends + step]
+    apart, together, gram = tail << _BITS * ORDER | head, tail << _BITS * (ORDER - 1) | head, len(costs) - 1
+    joined = sum(costs[together >> _BITS * back & gram] for back in range(ORDER - 1))
+    gain = sum(costs[apart >> _BITS * back & gram] for back in range(ORDER)) - joined
+    # Where the model does worse than guessing, as in a script that it hasn't seen, it has no say.
+    found = np.flatnonzero((gain > BROKEN_UP_JOINING_COST) & (joined < (ORDER - 1) * _BITS * np.log(2)))
+    letters = np.frombuffer(_KINDS, np.uint8)[words.folded[words.ends[found] + [[-1], [1], [-2], [2]]]] & _LETTER
+    text = np.searchsorted(words.bounds, found, "right") - 1
+    inner = letters[:2].all(axis=0) & (found + 1 < words.bounds[text + 1])
+    # A space between two single letters is a sign of spelling out, which leaves the true spaces as they are.
+    is_evidence = inner & letters[2:].any(axis=0) & (gain[found] > JOINING_COST)
+    plainly_broken = np.bincount(text, is_evidence, len(words.counts))
+    broken_up = plainly_broken > np.maximum(BROKEN_UP_SHARE * words.counts, 2)
+    joining = np.repeat(np.where(broken_up, BROKEN_UP_JOINING_COST, JOINING_COST), words.counts)
+    return found[inner & (gain[found] > joining[found])], joining
+
+
+def _suspicious(words: Words, broken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges to decode.
+
+    They are the words with a lookalike, a repeated letter or an inner spacer, letters set apart, and
+    each `broken` word with the next.
+    """
     data = words.folded
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     letter, lookalike, spacer, numeral = (
@@ -147,16 +185,21 @@ def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
     firsts = np.searchsorted(words.starts, np.concatenate((np.flatnonzero(odd), lone[third])), "right") - 1
     lasts = np.searchsorted(words.starts, np.concatenate((np.flatnonzero(odd), lone[third + 2])), "right") - 1
+    firsts, lasts = np.append(firsts, broken), np.append(lasts, broken + 1)
     marked, joined = covered(firsts, lasts + 1, len(words.starts)), covered(firsts, lasts, len(words.starts))
     return words.starts[marked & ~np.roll(joined, 1)], words.ends[marked & ~joined]
 
 
-@lru_cache(4096)
-def _choices(character: str, repeats: int, last: bool) -> tuple[tuple[str, bytes, float], ...]:
-    """What a run of one character may stand for: the text, its symbols and the channel's cost."""
+def _choices(character: str, repeats: int, last: bool, joining: float | None) -> tuple[tuple[str, bytes, float], ...]:
+    """What a run of one character may stand for: the text, its symbols and the channel's cost.
+
+    `joining` is the cost of dropping spaces. Among spelled-out letters it is None: they tell nothing.
+    """
     lookalikes = "" if last and character in "!*" else LOOKALIKES.get(character, "")
     choices = {character * repeats: KEPT_LOOKALIKE_COST if lookalikes else 0.0}
-    if character in SPACERS and not last:
+    if character == " ":
+        choices = {" ": 0.0, "": 0.0} if joining is None else {" " * repeats: 0.0, "": joining}
+    elif character in SPACERS and not last:
         choices = {character * repeats: KEPT_SPACER_COST, "": 0.0}
     for letter in character if character.isalpha() else lookalikes:
         for length in range(1, min(repeats, 2) + 1):
@@ -165,15 +208,24 @@ def _choices(character: str, repeats: int, last: bool) -> tuple[tuple[str, bytes
     return tuple((text, text.encode().translate(_SYMBOLS), cost) for text, cost in choices.items())
 
 
-def lattice(stretch: str) -> list[tuple[tuple[str, bytes, float], ...]]:
-    runs = [(character, len(list(run))) for character, run in itertools.groupby(stretch)]
-    return [_choices(*run, at == len(runs)) for at, run in enumerate(runs, 1)]
+def lattice(stretch: str, joining: float = JOINING_COST, choices_of: Callable = _choices) -> list[tuple]:
+    """The choices for each run. Letters that are spelled out have the narrowest gaps; wider ones part words."""
+    gaps = [gap.span(1) for gap in _BETWEEN_SINGLE_LETTERS.finditer(stretch)]
+    narrowest = min((stop - start for start, stop in gaps), default=0)
+    spelled, columns, at = {start for start, stop in gaps if stop - start == narrowest}, [], 0
+    for character, run in itertools.groupby(stretch):
+        repeats = len(list(run))
+        columns.append(choices_of(character, repeats, at + repeats == len(stretch), None if at in spelled else joining))
+        at += repeats
+    return columns
 
 
-def best_reading(stretch: str, costs: memoryview) -> str:
+def best_reading(
+    stretch: str, costs: memoryview, joining: float = JOINING_COST, choices_of: Callable = _choices
+) -> str:
     """The cheapest path through the lattice. A state is the last three symbols, and keeps its best path only."""
     states = {0: (0.0, None)}
-    for choices in [*lattice(stretch), (("", bytes([_BOUNDARY]), 0.0),)]:
+    for choices in [*lattice(stretch, joining, choices_of), (("", bytes([_BOUNDARY]), 0.0),)]:
         reached = {}
         for context, (so_far, path) in states.items():
             for text, symbols, cost in choices:

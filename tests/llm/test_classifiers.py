@@ -1,12 +1,16 @@
 import itertools
+import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallylake.llm import deobfuscation, quality, queries, toxicity
-from tallylake.llm.labels import labelled_examples
+from tallylake.llm.labels import in_fold, labelled_examples
 from tallylake.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_ROWS, by_id, corpus_table, documents, prose
 
@@ -23,6 +27,8 @@ DISGUISES = {
     "id!ooooot!": "idiot!",
     "5 t u p 1 d": "stupid",
     "tr*sh": "trash",
+    "id iot": "idiot",
+    "s.t.u.p.i.d l.o.s.e.r": "stupid loser",
 }
 
 
@@ -54,6 +60,11 @@ def test_doubled_letters_inner_spacers_and_words_without_letters_are_restored(sp
     assert [found[n].restored for n in range(len(texts))] == expected
 
 
+def test_the_decoder_reaches_a_worker_that_lacks_the_package():
+    worker = "import pickle, sys; sys.modules['tallylake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(deobfuscation.Restorer(None)), check=True)
+
+
 def test_viterbi_finds_the_cheapest_of_all_readings(toxicity_model):
     costs = memoryview(toxicity_model.characters.value)
 
@@ -96,6 +107,23 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     assert sum(not row.toxic for row in errors) <= 0.002 * sizes[0]
 
 
+def test_held_out_toxic_documents_are_still_caught_with_every_word_disguised(spark, large_data):
+    docs, labels = (read_corpus_table(spark, large_data, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(docs, labels.where(~in_fold(5, 0)))
+    held_out = docs.join(labels, "doc_id").where(in_fold(5, 0)).where("toxic = 1 OR doc_id % 8 = 0").collect()
+    disguises = {
+        "plain": lambda word: word,
+        "dotted": ".".join,
+        "spaced": lambda word: " ".join(word) + "  ",
+        "split": lambda word: f"{word[:2]} {word[2:]}".strip(),
+    }
+    texts = [re.sub(r"\w+", lambda word: hide(word[0]), row.text) for hide in disguises.values() for row in held_out]
+    found = by_id(toxicity.score_toxicity(documents(spark, texts, 8), model))
+    cases = enumerate(itertools.product(disguises, held_out))
+    flagged = Counter((name, row.toxic) for n, (name, row) in cases if found[n].predicted)
+    assert all(flagged[name, 1] >= 0.85 * flagged["plain", 1] > 0 and flagged[name, 0] <= 1 for name in disguises)
+
+
 def test_both_qualities_are_recognised_in_held_out_documents(spark, large_data):
     sizes, errors = held_out_errors(spark, large_data, queries.quality_scores, "quality")
     assert all(sum(row.quality == label for row in errors) <= 0.05 * sizes[label] for label in (0, 1))
