@@ -5,6 +5,7 @@ shard, scatters the weighted postings of each query term into a dense array of s
 each query's best by partitioning. The shards' short lists are then merged.
 """
 
+import itertools
 import math
 from functools import partial
 
@@ -19,24 +20,27 @@ from tallylake.session import materialize
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _SCORES_AT_ONCE = 1 << 17
-_NO_CANDIDATE = np.iinfo(np.int64).min
+_NO_CANDIDATE, _OVERFLOW = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 # Below this squared length, no inner product of two vectors leaves the range of a long.
-_MAX_SQUARED_LENGTH = 9.2e18
+_SAFE_SQUARED_LENGTH = 9.2e18
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Sparse integer rows `vec_id`, `terms`, `weights`, with floor(`scale` * x) for each x of an `embedding`.
+    """Sparse rows `vec_id`, `terms`, `weights`, with floor(`scale` * x) for each x of an `embedding`.
 
-    A vector takes no part if it is null, holds a null or non-finite component, or is so long that its
-    scores could overflow. A shorter vector counts as padded with zeros.
+    Weights are whole numbers of the type double, so every finite x has one. A vector takes no part
+    if it is null, or holds a null or non-finite component. A shorter one counts as padded with zeros.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    entries = F.transform(scaled, lambda x, at: F.struct(at.cast("long").alias("term"), F.floor(x).alias("weight")))
-    sparse = embeddings.where(squared_length < _MAX_SQUARED_LENGTH).select(
-        "vec_id", F.filter(entries, lambda entry: entry["weight"] != 0).alias("entries")
-    )
+
+    def entry(x: Column, at: Column) -> Column:
+        scaled = x.cast("double") * scale
+        weight = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+        return F.struct(at.cast("long").alias("term"), weight.alias("weight"))
+
+    finite = embeddings.where(F.forall("embedding", lambda x: F.abs(x) < math.inf))
+    entries = F.filter(F.transform("embedding", entry), lambda found: found["weight"] != 0)
+    sparse = finite.select("vec_id", entries.alias("entries"))
     return sparse.select("vec_id", F.col("entries.term").alias("terms"), F.col("entries.weight").alias("weights"))
 
 
@@ -45,10 +49,13 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-    Both sides have a `vec_id` and equally long integer arrays of distinct `terms` and their
+    Both sides have a `vec_id` and equally long arrays of distinct integer `terms` and their whole
     `weights`. A query never finds its own id, and ties go to the smaller id. Rows with a null id or
     array take no part, and of rows that share an id, the one with the greatest arrays stands for
-    it. Other columns are ignored.
+    it. Other columns are ignored, and no rows on either side give no rows.
+
+    Vectors may have any length and magnitude; huge ones are scored in unbounded integers. Only if
+    one of the scores to be returned doesn't lie within the range of a long does the job fail.
     """
     queries, candidates = materialize(_one_row_per_id(queries)), materialize(_one_row_per_id(candidates))
     blocks = max(1, math.ceil(queries.count() / block_rows))
@@ -62,11 +69,13 @@ def top_k(
     hits = asking.cogroup(offered).applyInArrow(partial(_search_shard, k=k), "query_id long, vec_id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    too_large = F.raise_error(F.format_string("The score of %d and %d overflows a long.", "query_id", "vec_id"))
+    score = F.when(F.abs("score") == _OVERFLOW, too_large).otherwise(F.col("score"))
+    return ranked.where(F.col("rank") <= k).withColumn("score", score)
 
 
 def _one_row_per_id(rows: DataFrame) -> DataFrame:
-    vector = F.struct(*(F.col(name).cast("array<long>").alias(name) for name in ("terms", "weights")))
+    vector = F.struct(F.col("terms").cast("array<long>").alias("terms"), "weights")
     complete = rows.dropna(subset=["vec_id", "terms", "weights"])
     chosen = complete.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
     return chosen.select("vec_id", "vector.*")
@@ -80,31 +89,42 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _inverted(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def _inverted(rows: pa.Table, dtype: type) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each term, the rows that hold it and their weights."""
     terms, weights = (pc.list_flatten(rows[name]).fill_null(0).to_numpy() for name in ("terms", "weights"))
+    weights = np.array(list(map(int, weights)), object) if dtype is object else weights.astype(dtype)
     row, _ = spread(pc.list_value_length(rows["terms"]).to_numpy())
     order = np.argsort(terms, kind="stable")
     firsts = np.flatnonzero(run_starts(terms[order]))
     return dict(zip(terms[order][firsts].tolist(), zip(*(np.split(x[order], firsts[1:]) for x in (row, weights)))))
 
 
+def _by_magnitude(rows: pa.Table) -> list[tuple[pa.Table, bool]]:
+    """The ordinary rows and the huge ones, as far as there are any, each with whether they are the latter."""
+    row, _ = spread(pc.list_value_length(rows["weights"]).to_numpy())
+    magnitudes = np.abs(pc.list_flatten(rows["weights"]).fill_null(0).to_numpy().astype(float)).clip(max=1e10)
+    is_huge = np.bincount(row, magnitudes**2, len(rows)) >= _SAFE_SQUARED_LENGTH
+    return [(rows.filter(is_huge == huge), huge) for huge in np.unique(is_huge)]
+
+
 def _search_shard(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     hits = [_HITS.empty_table()]
-    if len(candidates):
-        candidates = candidates.sort_by("vec_id")
-        ids, postings = candidates["vec_id"].to_numpy(), _inverted(candidates)
+    sides = _by_magnitude(queries), _by_magnitude(candidates.sort_by("vec_id"))
+    for (block, huge_queries), (shard, huge_candidates) in itertools.product(*sides):
+        dtype = object if huge_queries or huge_candidates else np.int64
+        ids, postings = shard["vec_id"].to_numpy(), _inverted(shard, dtype)
         tile = max(1, _SCORES_AT_ONCE // len(ids))
-        for start in range(0, len(queries), tile):
-            asking = queries.slice(start, tile)
-            hits.append(_select(_accumulate(asking, postings, len(ids)), asking["vec_id"].to_numpy(), ids, k))
+        for start in range(0, len(block), tile):
+            asking = block.slice(start, tile)
+            scores = _accumulate(asking, postings, len(ids), dtype).clip(-_OVERFLOW, _OVERFLOW)
+            hits.append(_select(scores.astype(np.int64, copy=False), asking["vec_id"].to_numpy(), ids, k))
     return pa.concat_tables(hits)
 
 
-def _accumulate(queries: pa.Table, postings: dict, size: int) -> np.ndarray:
+def _accumulate(queries: pa.Table, postings: dict, size: int, dtype: type) -> np.ndarray:
     """The scores of a few queries, one row each, against all `size` candidates."""
-    scores = np.zeros((len(queries), size), np.int64)
-    for term, (asking, wanted) in _inverted(queries).items():
+    scores = np.zeros((len(queries), size), dtype)
+    for term, (asking, wanted) in _inverted(queries, dtype).items():
         if term not in postings:
             continue
         holding, weights = postings[term]
@@ -112,7 +132,7 @@ def _accumulate(queries: pa.Table, postings: dict, size: int) -> np.ndarray:
             scores[np.ix_(asking, holding)] += np.outer(wanted, weights)
         else:
             # For a common term, adding some zeros is faster than addressing the cells.
-            column, row = np.zeros(len(queries), np.int64), np.zeros(size, np.int64)
+            column, row = np.zeros(len(queries), dtype), np.zeros(size, dtype)
             column[asking], row[holding] = wanted, weights
             scores += np.outer(column, row)
     return scores

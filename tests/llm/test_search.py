@@ -2,6 +2,7 @@ import math
 import random
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm import queries, sql
@@ -30,7 +31,7 @@ def test_equals_brute_force_over_blocks_and_shards_with_many_ties(spark):
 
 
 def test_odd_vectors(spark):
-    rows = [(0, [1.0, -0.001]), (1, None), (2, [1.0, None]), (3, [math.nan]), (4, [-math.inf]), (5, [3e38]), (6, [])]
+    rows = [(0, [1.0, -0.001]), (1, None), (2, [1.0, None]), (3, [math.nan]), (4, [-math.inf]), (6, [])]
     rows += [(7, [0.5]), (7, [0.5]), (8, [0.0, 1.0, 9.0]), (None, [1.0])]
     embeddings = corpus_table(spark, "embeddings", [(*row, None) for row in rows]).withColumn("terms", F.lit(1))
     vectors = quantize(embeddings)
@@ -39,6 +40,17 @@ def test_odd_vectors(spark):
     assert top_k(vectors, vectors.limit(0)).count() == top_k(vectors.limit(0), vectors).count() == 0
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_that_overflows_fails(spark):
+    large = 256 * 12_000_000
+    rows = {0: [1.0, 0.0], 1: [1.2e7, 0.0], 2: [0.5, 3e38], 3: [-3e38], 4: [0.25]}
+    vectors = quantize(corpus_table(spark, "embeddings", [(*row, None) for row in rows.items()]))
+    assert sorted(map(tuple, top_k(vectors.where("vec_id < 2"), vectors, k=2).collect())) == [
+        (0, 1, 1, 256 * large), (0, 2, 2, 256 * 128), (1, 1, 0, 256 * large), (1, 2, 2, 128 * large)
+    ]
+    with pytest.raises(Exception, match="0 and 3 overflows"):
+        top_k(vectors.where("vec_id = 0"), vectors, k=4).collect()
+
+
 def test_the_query_equals_its_statement(spark, large_data):
     database = duckdb.connect()
     database.read_parquet(f"{large_data}/embeddings.parquet").create_view("embeddings")
