@@ -16,29 +16,28 @@ _TURN = ["conv_id", "turn", "speaker", "digest"]
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", system: str = "system", part_chars: int = 65_536
+    turns: DataFrame, speaker: str = "role", system: str = "system", part_chars: int | None = None
 ) -> DataFrame:
     """Render each conversation once per participant, who speaks as the assistant while the others are named users.
 
     `turns` has `conv_id`, `turn`, `text` and the `speaker` column; everyone but `system` is a
     participant. The result has `conv_id`, `participant`, `part`, `n_turns`, the ChatML `text`, and
     its loss mask: `loss_spans`, the half-open character ranges of the participant's own words and
-    end markers, which cover `loss_chars` characters. A long conversation comes in parts of whole
-    turns that start within `part_chars` characters; joined in order they give the whole dialogue.
+    end markers, which cover `loss_chars` characters. A dialogue of any length comes whole, as part 0.
+    Where one may be too long for a single row, give `part_chars`: it then comes in parts of whole
+    turns that start within so many characters, made in many tasks, which join up to the whole.
 
     Turns go by `turn`, null last, then by speaker and text. Repeated rows count once. A null text is
     empty, a null speaker is "unknown", and null ids form one conversation. One with only system
-    turns gives no rows. Markers inside names or texts are defused. Other columns are ignored.
+    turns gives no rows. Markers inside names or texts are defused. Other columns are ignored, and no
+    rows give no rows.
     """
     name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))
     said = turns.select("conv_id", "turn", name.alias("speaker"), _defused(F.coalesce("text", F.lit(""))).alias("text"))
     said = said.withColumns(
         {"digest": F.xxhash64("text"), "chars": F.length("text") + F.length("speaker") + _MARKUP_CHARS}
     )
-    # Stored, so that Spark knows its size and broadcasts it only while it is small.
-    long_ids = materialize(said.groupBy("conv_id").agg(F.sum("chars").alias("all")).where(F.col("all") > part_chars))
-    short, long = (join_null_safe(said, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
-    views = _whole_views(short, system).unionByName(_split_views(long, system, part_chars))
+    views = _whole_views(said, system) if part_chars is None else _views_in_parts(said, system, part_chars)
     segments = views.withColumn("turns", F.transform("turns", lambda turn: _segment(turn, system)))
     rendered = segments.select(
         "conv_id",
@@ -52,6 +51,13 @@ def rotate_perspectives(
     return rendered.withColumn("loss_chars", loss_chars)
 
 
+def _views_in_parts(said: DataFrame, system: str, part_chars: int) -> DataFrame:
+    # Stored, so that Spark knows its size and broadcasts it only while it is small.
+    long_ids = materialize(said.groupBy("conv_id").agg(F.sum("chars").alias("all")).where(F.col("all") > part_chars))
+    short, long = (join_null_safe(said, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return _whole_views(short, system).unionByName(_split_views(long, system, part_chars))
+
+
 def _whole_views(said: DataFrame, system: str) -> DataFrame:
     """The `turns` of conversations that fit one part, once for each `participant`, in a single shuffle."""
     whole = said.groupBy("conv_id").agg(_ordered_turns())

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from tallylake.llm.chat import rotate_perspectives
@@ -26,6 +28,25 @@ def test_each_participant_is_the_assistant_once(spark):
     assert learned(bob) == ["Hi 😀<|im_end|>"] and bob.text.count("user name=ann\n") == 2
 
 
+def test_dialogues_of_any_length_equal_a_plain_rendering(spark):
+    chance, expected = random.Random(0), []
+    said = {
+        conv_id: [(chance.choice(["system", "a", "b", "c"]), "é😀 x" * chance.randint(0, 200)) for _ in range(length)]
+        for conv_id, length in enumerate([1, 2, 3, 5, 8, 400], 1)
+    }
+    for conv_id, turns in said.items():
+        for participant in sorted({speaker for speaker, _ in turns} - {"system"}):
+            text, spans = "", []
+            for speaker, words in turns:
+                role = {participant: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+                start = len(text := f"{text}<|im_start|>{role}\n")
+                text += f"{words}<|im_end|>\n"
+                spans += [(start, len(text) - 1)] * (speaker == participant)
+            expected.append((conv_id, participant, 0, len(turns), text, spans))
+    found = rotated(spark, [(conv_id, n, *turn) for conv_id, turns in said.items() for n, turn in enumerate(turns)])
+    assert [row[:6] for row in found] == expected and len(found[-1].text) > 100_000
+
+
 def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark):
     rows = [(1, n, "abc"[n % 3] if n < 290 else "a", f"turn {n} " * (n % 7)) for n in range(300)]
     whole, parts = rotated(spark, rows), rotated(spark, rows, part_chars=500)
