@@ -1,6 +1,7 @@
 """Finding benchmark items in training documents by BM25 retrieval, then checking the overlap.
 
-The terms are word trigrams, without case or punctuation. Items are indexed in pieces of at most
+The terms are word trigrams, without case or punctuation; a shorter item is one term of its own
+length, and in scripts that set no spaces each character is a word. Items are indexed in pieces of at most
 `PIECE_WORDS` words, and every passage of twice that length, at half-overlapping steps, is a query;
 so each copied piece lies whole in some passage. A piece's BM25 weights are divided by its score for
 itself, which lets one threshold serve short and long items. A question or an answer that is long
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import wand
 from tallylake.llm.tasks import map_slices, text_function
-from tallylake.llm.words import Words, covered, lists, over_windows, run_starts, split_words, spread, whole_windows
+from tallylake.llm.words import Words, covered, over_windows, run_starts, split_words, spread, whole_windows
 from tallylake.operators.joins import join_hot_keys
 from tallylake.session import materialize
 
@@ -29,7 +30,8 @@ PIECE_WORDS = 64
 K1, B = 1.2, 0.75
 
 # Spaces and punctuation beyond ASCII: Latin-1, the general block, and CJK.
-_WIDE_PUNCTUATION = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3002}]"
+_WIDE_PUNCTUATION = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3002}\x{3008}-\x{3011}！（），．：；？]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 _LEAKS = "array<struct<item_id: long, bm25: double, question_overlap: double, answer_overlap: double>>"
 
@@ -58,21 +60,26 @@ def find_leaks(
     the retrieved passage. The index is broadcast in shards of about `shard_words` words, with one
     pass over the documents for each.
 
-    Null texts are empty, and neither they nor items of under three words match anything. Repeated
-    items count once, and a null item id is reported as null. Document ids may be null or repeated.
+    Null texts are empty, and neither they nor items without words match anything. An item of one or
+    two words is found wherever it stands whole, so leave out any that are everyday phrases. Repeated
+    items count once, and a null item id is reported as null. Document ids may be null or repeated,
+    and texts of any length. No documents give no rows, and without items nothing is contaminated.
     """
-    items = map_slices(_items(benchmark), _item_terms, "item_id long, question_words int, terms array<long>")
+    items = map_slices(_items(benchmark), _item_terms, "item_id long, question_words int, width int, terms array<long>")
     items = materialize(items.where(F.size("terms") > 0).withColumn("item", F.monotonically_increasing_id()))
     postings = materialize(_postings(items, thresholds.alone_words))
-    shards = math.ceil((items.agg(F.sum(F.size("terms"))).first()[0] or 0) / shard_words)
+    shards = [
+        (F.col("width") == width) & (F.pmod(F.xxhash64("item"), F.lit(math.ceil(size / shard_words))) == shard)
+        for width, size in items.groupBy("width").agg(F.sum(F.size("terms"))).collect()
+        for shard in range(math.ceil(size / shard_words))
+    ]
     rows = docs.select("text", F.struct(*docs).alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for shard in range(shards):
-        here = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
+    for here in shards:
         index = _broadcast_index(items.where(here), postings.where(here))
         if index is not None:
             search = text_function(partial(_search, shard=index, thresholds=thresholds), f"leaks {_LEAKS}")
             rows = rows.withColumn("leaks", F.concat("leaks", search("text")["leaks"]))
-            if shard < shards - 1:
+            if here is not shards[-1]:
                 rows = materialize(rows)
                 index.destroy()
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("contaminated", "leaks")]
@@ -94,32 +101,34 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _words(texts: pa.Array) -> Words:
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), f"{_WIDE_PUNCTUATION}|({_UNSPACED})", r" \1 ")
     return split_words(plain, at_punctuation=True)
 
 
 def _item_terms(batch: pa.RecordBatch) -> dict:
     words = _words(batch["text"])
-    terms = over_windows(words.hashes(), TERM_WORDS)[whole_windows(words, TERM_WORDS)].view(np.int64)
+    widths = words.counts.clip(1, TERM_WORDS)
+    hashes = np.split(words.hashes(), words.bounds[1:-1])
     unsplit = batch["question"].is_null().to_numpy(zero_copy_only=False)
     return {
         "item_id": batch["item_id"],
         "question_words": np.where(unsplit, (words.counts + 1) // 2, _words(batch["question"]).counts),
-        "terms": lists(terms, np.maximum(words.counts - TERM_WORDS + 1, 0)),
+        "width": widths,
+        "terms": [over_windows(own, width).view(np.int64) for own, width in zip(hashes, widths)],
     }
 
 
 def _spans(items: DataFrame, alone_words: int) -> DataFrame:
     """The `terms` of each whole item, as `span` 0, and of its question and answer where they can leak alone."""
     terms, question = F.col("terms"), F.col("question_words")
-    answer = F.size(terms) + TERM_WORDS - 1 - question
+    answer = F.size(terms) + F.col("width") - 1 - question
 
     def part(first: Column, words: Column) -> Column:
         can_leak = (words >= max(alone_words, TERM_WORDS)) & (question > 0) & (answer > 0)
         return F.when(can_leak, F.slice(terms, first + 1, words - TERM_WORDS + 1))
 
     spans = F.array(terms, part(F.lit(0), question), part(question, answer))
-    return items.select("item", F.posexplode(spans).alias("span", "terms")).where(terms.isNotNull())
+    return items.select("item", "width", F.posexplode(spans).alias("span", "terms")).where(terms.isNotNull())
 
 
 def _postings(items: DataFrame, alone_words: int) -> DataFrame:
@@ -129,18 +138,19 @@ def _postings(items: DataFrame, alone_words: int) -> DataFrame:
     """
     pieces = F.ceil(F.size("terms") / PIECE_WORDS)
     placed = _spans(items, alone_words).select(
-        "item", "span", F.size("terms").alias("length"), pieces.alias("pieces"), F.posexplode("terms")
+        "item", "width", "span", F.size("terms").alias("length"), pieces.alias("pieces"), F.posexplode("terms")
     )
     piece = F.floor(F.col("pos") * F.col("pieces") / F.col("length")).cast("int").alias("piece")
     length = (F.col("length") / F.col("pieces")).alias("length")
-    counts = placed.groupBy("item", "span", piece, length, F.col("col").alias("term")).count()
+    counts = placed.groupBy("item", "width", "span", piece, length, F.col("col").alias("term")).count()
     all_pieces, all_terms = items.agg(F.sum(pieces), F.sum(F.size("terms"))).first()
     all_pieces, mean_length = all_pieces or 1, (all_terms or 1) / (all_pieces or 1)
     spread_over = counts.groupBy("term").agg(F.count_if(F.col("span") == 0).alias("holders"))
     rarity = F.log1p((all_pieces - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     weight = rarity * F.col("count") * (K1 + 1) / (F.col("count") + K1 * (1 - B + B * F.col("length") / mean_length))
     share = weight / F.sum(weight).over(Window.partitionBy("item", "span", "piece"))
-    return join_hot_keys(counts, spread_over, ["term"]).select("item", "span", "piece", "term", share.alias("weight"))
+    weighted = join_hot_keys(counts, spread_over, ["term"])
+    return weighted.select("item", "width", "span", "piece", "term", share.alias("weight"))
 
 
 def _broadcast_index(items: DataFrame, postings: DataFrame) -> Broadcast | None:
@@ -148,7 +158,7 @@ def _broadcast_index(items: DataFrame, postings: DataFrame) -> Broadcast | None:
     table = items.toArrow().sort_by("item").combine_chunks()
     if not len(table):
         return None
-    found = postings.toArrow().sort_by([(name, "ascending") for name in ("item", "span", "piece")])
+    found = postings.drop("width").toArrow().sort_by([(name, "ascending") for name in ("item", "span", "piece")])
     item, span, piece, term, weight = (found[name].to_numpy() for name in found.column_names)
     firsts = run_starts(item, span, piece)
     index = wand.build_index(term, np.cumsum(firsts) - 1, weight)
@@ -158,27 +168,27 @@ def _broadcast_index(items: DataFrame, postings: DataFrame) -> Broadcast | None:
 
 def _search(texts: pa.Array, shard: Broadcast, thresholds: Thresholds) -> dict:
     parts, item_rows, items = shard.value
-    index, words = wand.Index(*parts), _words(texts)
-    terms = over_windows(words.hashes(), TERM_WORDS).view(np.int64)
+    index, words, width = wand.Index(*parts), _words(texts), items["width"][0].as_py()
+    terms = over_windows(words.hashes(), width).view(np.int64)
     leaks = [{} for _ in range(len(texts))]
-    for text, start, query in _passages(words, terms, index, thresholds.bm25):
+    for text, start, query in _passages(words, terms, width, index, thresholds.bm25):
         for entry, score in wand.retrieve(index, query, thresholds.bm25):
             row = item_rows[entry]
             item = items["terms"][row].values.to_numpy()
             first = max(words.bounds[text], start - len(item))
-            stop = min(words.bounds[text + 1] - TERM_WORDS + 1, start + 2 * PIECE_WORDS + len(item))
-            overlaps = _verified(item, items["question_words"][row].as_py(), terms[first:stop], thresholds)
+            stop = min(words.bounds[text + 1] - width + 1, start + 2 * PIECE_WORDS + len(item))
+            overlaps = _verified(item, width, items["question_words"][row].as_py(), terms[first:stop], thresholds)
             if overlaps:
                 leaks[text][row] = max(leaks[text].get(row, ()), (min(score, 1.0), *overlaps))
     return {"leaks": [[(items["item_id"][row].as_py(), *best) for row, best in found.items()] for found in leaks]}
 
 
-def _passages(words: Words, terms: np.ndarray, index: wand.Index, threshold: float) -> list[tuple]:
+def _passages(words: Words, terms: np.ndarray, width: int, index: wand.Index, threshold: float) -> list[tuple]:
     """The text, first word and indexed terms of each passage whose terms' bounds add up to the threshold.
 
     That is WAND's first test for a pivot, made for all passages at once.
     """
-    places = whole_windows(words, TERM_WORDS)
+    places = whole_windows(words, width)
     numbers = index.terms.get_indexer(terms[places])
     places, numbers = places[numbers >= 0], numbers[numbers >= 0]
     first_word = words.bounds[np.searchsorted(words.bounds, places, "right") - 1]
@@ -194,10 +204,12 @@ def _passages(words: Words, terms: np.ndarray, index: wand.Index, threshold: flo
     return [(texts[at], starts[at], numbers[at:end]) for at, end in zip(edges[hopeful], edges[hopeful + 1])]
 
 
-def _verified(item: np.ndarray, question_words: int, nearby: np.ndarray, thresholds: Thresholds) -> tuple | None:
+def _verified(
+    item: np.ndarray, width: int, question_words: int, nearby: np.ndarray, thresholds: Thresholds
+) -> tuple | None:
     """The overlaps of the question and of the answer, if they make a leak. An empty part overlaps fully."""
     shared = np.flatnonzero(np.isin(item, nearby))
-    parts = np.split(covered(shared, shared + TERM_WORDS, len(item) + TERM_WORDS - 1), [question_words])
+    parts = np.split(covered(shared, shared + width, len(item) + width - 1), [question_words])
     overlaps = tuple(float(part.mean()) if len(part) else 1.0 for part in parts)
     alone = any(len(part) >= thresholds.alone_words and part.mean() >= thresholds.alone for part in parts)
     return overlaps if alone or min(overlaps) >= thresholds.both else None

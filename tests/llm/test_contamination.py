@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -32,7 +33,7 @@ def test_items_are_found_at_any_offset_in_any_case_and_after_edits(spark, shard_
     texts = [f"{prose(n, 13 * n)} {items[n % 4]} {prose(-n, 50)}" for n in range(24)]
     texts += [items[1].upper().replace(" ", ",\n"), " ".join(edited), f"{items[0]} {prose(1, 50_000)} {items[2]}"]
     texts += [prose("clean", 5000), " ".join(items[2].split()[:8]), " ".join(reversed(items[2].split()))]
-    benchmark = corpus_table(spark, "benchmark", [*enumerate(items), (1, items[1]), (7, None), (8, "ba be")])
+    benchmark = corpus_table(spark, "benchmark", [*enumerate(items), (1, items[1]), (7, None), (8, "?!")])
     found = by_id(find_leaks(documents(spark, texts), benchmark, shard_words=shard_words))
     leaked = [[leak.item_id for leak in found[n].leaks] for n in range(len(texts))]
     assert leaked == [[n % 4] for n in range(24)] + [[1], [2], [0, 2], [], [], []]
@@ -57,6 +58,33 @@ def test_a_long_enough_part_leaks_alone_however_long_the_rest_of_its_item_is(spa
     assert leaks == [[(1, 1.0, 0.0)], [(2, 0.0, 1.0)], []]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Zugzwang?", "Chess"), (2, None, "Antidisestablishment"), (3, "长江的源头在哪个省？", "青海省")]
+    benchmark = small_frame(spark, items, "item_id long, question string, answer string")
+    texts = ["zugzwang: chess", "ANTIDISESTABLISHMENT", "问题：长江的源头在哪个省?青海省。谢谢", "zugzwang", "chess", "长江很长"]
+    found = by_id(find_leaks(documents(spark, texts, 1), benchmark))
+    assert [[leak.item_id for leak in found[n].leaks] for n in range(len(texts))] == [[1], [2], [3], [], [], []]
+
+
+def test_edited_items_are_found_as_by_checking_every_item_against_every_text(spark):
+    def leaks(item, text):
+        trigrams = set(zip(text, text[1:], text[2:]))
+        shared = {at + n for at, run in enumerate(zip(item, item[1:], item[2:])) if run in trigrams for n in range(3)}
+        halves = range((len(item) + 1) // 2), range((len(item) + 1) // 2, len(item))
+        shares = [len(shared.intersection(half)) / len(half) for half in halves]
+        return min(shares) >= 0.6 or any(len(half) >= 13 and share >= 0.8 for half, share in zip(halves, shares))
+
+    chance, items, texts = random.Random(0), [prose(f"item{n}", 12 + n).split() for n in range(50)], []
+    for n in range(400):
+        edited = [word if chance.random() > n / 1000 else "changed" for word in items[n % 50]]
+        texts.append([*prose(n, n % 150).split(), *edited, *prose(-n, 30).split()])
+    benchmark = corpus_table(spark, "benchmark", list(enumerate(map(" ".join, items))))
+    found = find_leaks(documents(spark, list(map(" ".join, texts))), benchmark).collect()
+    expected = {(n, m) for n, text in enumerate(texts) for m, item in enumerate(items) if leaks(item, text)}
+    pairs = {(row.doc_id, leak.item_id) for row in found for leak in row.leaks}
+    assert 200 < len(expected) < 400 and pairs <= expected and len(pairs) >= 0.99 * len(expected)
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = prose("item", 20)
     benchmark = corpus_table(spark, "benchmark", [(None, item)])
