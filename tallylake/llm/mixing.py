@@ -3,7 +3,8 @@
 Each source is a queue of its documents in a shuffled order, repeated up to `max_epochs` times. A
 document finishes at the virtual time (words of its queue up to its end) / (the source's target).
 Sorting all queues by that time interleaves them so that every stretch of the result has the target
-proportions, and the mix is the start of that order that fits the budget. Documents stay whole.
+proportions, and the mix is the start of that order that fits the budget. With whole documents a source
+may miss its target by one of them. Queueing the one that straddles the target in two pieces avoids that.
 """
 
 from collections.abc import Sequence
@@ -25,6 +26,7 @@ def plan_mix(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    whole_documents: bool = False,
 ) -> DataFrame:
     """For each row: `doc_id`, `source`, its `size` in words, `source_size`, the source's `target`, and words `taken`.
 
@@ -32,14 +34,16 @@ def plan_mix(
     nothing, or a cycle of weights dealt to the sources in code point order, null last. They share
     `budget_share` of all words. A target stops at `max_epochs` times its source's size, and the
     excess is shared among the others by weight. `slots` lists the `epoch` of each use of the
-    document, and its `position`: the number of words before it in the mix.
+    document, its `position`, the number of words before it in the mix, and how many of its leading
+    `words` it takes. Unless `whole_documents` are asked for, each source's last use is cut at its target.
 
     A null source is a source, and a null or empty text has size 0 and is never taken. Rows equal in
-    id, source and text queue together and get the same result. Other columns are ignored.
+    id, source and text queue together and get the same result. Equal finish times go by id, then
+    source, nulls first. Texts may be of any length, other columns are ignored, and no rows give no rows.
     """
-    plan = _plan(docs, weights, budget_share, max_epochs, seed)
+    plan = _plan(docs, weights, budget_share, max_epochs, seed, whole_documents)
     rows = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    taken = (F.col("size") * F.size("slots")).alias("taken")
+    taken = F.aggregate("slots.words", F.lit(0).cast("long"), lambda total, words: total + words).alias("taken")
     return rows.select("doc_id", "source", "size", "source_size", "target", taken, "slots")
 
 
@@ -50,8 +54,12 @@ def mix_documents(
     max_epochs: int = 3,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix that `plan_mix` describes: each use of a row, with all its columns, its `epoch` and its `position`."""
-    uses = _plan(docs, weights, budget_share, max_epochs, seed).where(F.size("slots") > 0).select(*_DOCUMENT, "slots")
+    """The mix of whole documents that `plan_mix` describes: each use of a row, with all its columns.
+
+    `epoch` and `position` are added, in place of any columns of those names.
+    """
+    plan = _plan(docs, weights, budget_share, max_epochs, seed, whole_documents=True)
+    uses = plan.where(F.size("slots") > 0).select(*_DOCUMENT, "slots")
     rows = docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), F.struct(*docs).alias("row"))
     used = join_null_safe(rows, uses, _DOCUMENT, "inner").select("row", F.inline("slots"))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("epoch", "position")]
@@ -59,7 +67,12 @@ def mix_documents(
 
 
 def _plan(
-    docs: DataFrame, weights: DataFrame | Sequence[int], budget_share: float, max_epochs: int, seed: int
+    docs: DataFrame,
+    weights: DataFrame | Sequence[int],
+    budget_share: float,
+    max_epochs: int,
+    seed: int,
+    whole_documents: bool,
 ) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", F.xxhash64("text").alias("digest"), size.alias("size"))
@@ -71,19 +84,28 @@ def _plan(
     shuffled = [F.xxhash64(F.lit(seed), "doc_id", "digest"), F.col("doc_id"), F.col("digest")]
     queued = with_running_totals(items, shuffled, {"queued": words}, by=["source"])
     queued = materialize(join_null_safe(queued, targets, ["source"]))
-    finish = (F.col("epoch") * F.col("source_size") + F.col("queued")) / F.col("target")
-    arrivals = (
-        queued.where((F.col("target") > 0) & (F.col("size") > 0))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .select(*_DOCUMENT, "epoch", words.alias("words"), finish.alias("finish"))
-    )
     by_finish = [F.col(name) for name in ("finish", *_DOCUMENT, "epoch")]
-    served = with_running_totals(arrivals, by_finish, {"served": F.col("words")}).where(F.col("served") <= budget)
-    slot = F.struct("epoch", (F.col("served") - F.col("words")).alias("position"))
+    length = F.col("words") * F.col("copies")
+    served = with_running_totals(_arrivals(queued, max_epochs, whole_documents), by_finish, {"served": length})
+    served = served.where(F.col("served") <= budget)
+    slot = F.struct("epoch", (F.col("served") - length).alias("position"), "words")
     slots = served.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_list(slot)).alias("slots"))
     return join_null_safe(queued, slots, _DOCUMENT).withColumn("slots", F.coalesce("slots", F.array()))
 
 
+def _arrivals(queued: DataFrame, max_epochs: int, whole_documents: bool) -> DataFrame:
+    """Each use of a document, or each of its two pieces, with its `words` per copy and its `finish` time."""
+    size, copies, target = F.col("size"), F.col("copies"), F.col("target")
+    uses = queued.where(target > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    start = F.col("epoch") * F.col("source_size") + F.col("queued") - size * copies
+    head = size if whole_documents else F.least(F.greatest(F.floor((target - start) / copies), F.lit(0)), size)
+    pieces = [
+        F.struct(words.alias("words"), ((start + through * copies) / target).alias("finish"))
+        for words, through in ((head, head), (size - head, size))
+    ]
+    return uses.select(*_DOCUMENT, "epoch", "copies", F.inline(F.array(*pieces))).where(F.col("words") > 0)
+
+
 def _weighted(sources: DataFrame, weights: DataFrame | Sequence[int]) -> DataFrame:
     if isinstance(weights, DataFrame):
         given = weights.groupBy("source").agg(F.max("weight").alias("weight"))

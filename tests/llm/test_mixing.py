@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallylake.llm import queries
 from tallylake.llm.mixing import mix_documents, plan_mix
 from tallylake.llm.totals import with_running_totals
 from tallylake.session import small_frame
@@ -47,6 +48,28 @@ def test_targets_stop_at_three_epochs_and_the_mix_comes_near_them(docs):
     assert sorted(plan) == sorted(plan_mix(docs.coalesce(1)).collect())
 
 
+def test_the_mix_equals_serving_the_queues_one_document_at_a_time(docs):
+    targets = {row.source: row.target for row in plan_mix(docs, budget_share=0.8).collect()}
+    shuffled = docs.where("text IS NOT NULL").orderBy(F.xxhash64(F.lit(0), "doc_id", F.xxhash64("text"))).collect()
+    queues = {source: [row for row in shuffled if row.source == source] * 3 for source in targets}
+    served, expected = Counter(), []
+
+    def finish(source):
+        return (served[source] + len(words(queues[source][0].text))) / targets[source], queues[source][0].doc_id
+
+    while served.total() <= 8000:
+        row = queues[min(filter(queues.get, queues), key=finish)].pop(0)
+        expected.append((served.total(), row.doc_id))
+        served[row.source] += len(words(row.text))
+    mix = mix_documents(docs, budget_share=0.8).collect()
+    assert sorted((row.position, row.doc_id) for row in mix) == expected[:-1]
+
+
+def test_even_sources_of_few_long_documents_come_within_a_percent_of_their_target(spark, data_root):
+    sources = queries.source_mix(spark, f"{data_root}/sf0.001").groupBy("source", "target").sum("taken").collect()
+    assert [taken for _, _, taken in sources] == pytest.approx([target for _, target, _ in sources], rel=0.01)
+
+
 def test_every_stretch_of_the_mix_has_the_target_proportions(spark, docs):
     weights = small_frame(spark, [("B", 1), ("b", 3)], "source string, weight int")
     mix = sorted(mix_documents(docs, weights, budget_share=0.4).collect(), key=lambda row: row.position)
