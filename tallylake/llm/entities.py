@@ -5,19 +5,38 @@ import string
 # Common given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
     ("latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Isabel Jane Jennifer "
-        "Jessica Julia Laura Linda Lucia Margaret Maria Mary Olivia Patricia Sarah Sophie Susan Ursula"
+        "Alice Amanda Amelia Amy Angela Anna Barbara Betty Camille Carmen Carol Catherine Charlotte Christine "
+        "Claire Claudia Deborah Diana Donna Dorothy Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane "
+        "Jennifer Jessica Julia Karen Kimberly Laura Linda Lisa Lucia Margaret Maria Marie Mary Melissa Michelle "
+        "Monica Nancy Nicole Olivia Patricia Priya Rebecca Sandra Sarah Sharon Sophie Stephanie Susan Ursula"
     ).split(),
     ("latin", "male"): (
-        "Antonio Carlos Charles Daniel David Diego Francisco George Hans Jacques James Javier John Joseph Juan "
-        "Klaus Luis Michael Miguel Paul Peter Philippe Pierre Richard Robert Thomas William Wolfgang"
+        "Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Diego "
+        "Donald Edward Eric Francisco Gary George Hans Henry Jacob Jacques James Jason Javier Jeffrey John "
+        "Jonathan Joseph Joshua Juan Kenneth Kevin Klaus Luis Matthew Michael Miguel Mohammed Nicholas Patrick "
+        "Paul Peter Philippe Pierre Rahul Richard Robert Ronald Ryan Samuel Stephen Steven Thomas Timothy "
+        "William Wolfgang"
     ).split(),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Ιωάννα Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος".split(),
 }
-TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
+# Titles, with the gender that each shows.
+TITLES = {
+    **dict.fromkeys(("Frau", "Madame", "Miss", "Mme", "Mrs", "Ms", "Sra"), "female"),
+    **dict.fromkeys(("Herr", "Monsieur", "Mr", "Sr"), "male"),
+    **dict.fromkeys(("Dr", "Prof")),
+}
+# Phrases that a name follows.
+INTRODUCTIONS = ("full name:", "ich heiße", "je m'appelle", "me llamo", "mein name ist", "my name is", "меня зовут")
+# Names that are also everyday words.
+EVERYDAY_WORDS = (
+    "April Art Best Bill Black Brown Cook Dawn Day Faith Frank Grace Grant Gray Green Hall Hill Hope Hunt June "
+    "King Little Long Love Mark May Page Park Price Rich Rose Short Small Strong West White Will Wood Young"
+).split()
+# Words that open a sentence before a comma, and so are no surname in "Thanks, John".
+OPENERS = "also dear hello hey hi however later no now oh please so sorry thanks then today well yes yesterday".split()
 # Small words that may stand before a surname.
 PARTICLES = ("al", "bin", "da", "de", "de la", "del", "della", "di", "du", "van", "van den", "van der", "von")
 
@@ -35,39 +54,40 @@ GENDERED_ENDING = "(?:ова|ева|ина|ская|ов|ев|ин|ский|ου
 
 HEX_DIGITS = string.digits + "abcdef"
 
-_ALONE = r"(?![\p{L}\p{N}])"
+ALONE = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
+_LOCAL = r"[\p{L}\p{N}._%+-]"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
 
 # Tried in this order at the start of every word.
 PATTERNS = {
-    "email": rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,127}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
+    # Only where no address can have begun earlier is a local part of any length tried, which keeps the search linear.
+    "email": (
+        rf"(?=[\p{{L}}\p{{N}}])(?:(?<![._%+-]){_LOCAL}++|(?<=[._%+-]){_LOCAL}{{1,128}}+)"
+        rf"@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}"
+    ),
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "ipv6": rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}){_ALONE}",
-    "card": rf"(?<!\d\.)(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_ALONE}",
-    "national_id": rf"\d{{3}}-\d\d-\d{{4}}{_ALONE}",
+    "ipv6": rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}){ALONE}",
+    # Bare digits of another length than sixteen need an issuer's first digit, which times and book numbers lack.
+    "card": rf"(?<!\d\.)(?:\d{{16}}|[3-6]\d{{12,18}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){ALONE}",
+    "national_id": rf"\d{{3}}-\d\d-\d{{4}}{ALONE}",
     "phone": (
-        rf"(?:(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[.-]\d{{4}}"
-        rf"|\+\d(?:[ .-]?\(?\d\)?){{7,14}}){_ALONE}"
+        rf"(?:(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}"
+        rf"|0[1-9]\d{{1,3}}[ -]\d{{3,4}}[ -]?\d{{3,4}}|0[1-9](?:[ .]\d\d){{4}}"
+        rf"|\+\d(?:[ .-]?\(?\d\)?){{7,14}}){ALONE}"
     ),
-    "iban": rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_ALONE}",
-    "secret": rf"(?:AKIA[A-Z0-9]{{16}}|(?:ghp_|sk-|sk_live_|xoxb-)[\w-]{{16,}}+){_ALONE}",
+    "iban": rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?\d{{1,3}})?{ALONE}",
+    "secret": rf"(?:AKIA[A-Z0-9]{{16}}|(?:ghp_|sk-|sk_live_|xoxb-)[\w-]{{16,}}+){ALONE}",
 }
-# Any other secret is known by what it is assigned to.
-_ASSIGNED = r"""(?=[\w/+-]{16})(?<=(?i:token|secret|key|password)["']?\s{0,3}[:=]\s{0,3}["']?)[\w/+-]{16,}+"""
+# Any other secret is known by what stands before it. A password may be anything; a key is long or has a digit.
+_IS = r"""["']?\s{0,3}[:=]\s{0,3}["']?"""
+_PASSWORD = rf"""(?<=(?i:pass(?:word|wort|phrase|wd)|pwd){_IS})(?=[^\s"']*?[\p{{L}}\p{{N}}])[^\s"']*[^\s"'.,;>)]"""
+_RANDOM = r"(?=[\w/+-]{16}|[A-Za-z_/+-]*+\d)[\w/+-]{6,}+"
+_ASSIGNED = rf"""(?<=[:=]\s{{0,3}}["']?)(?:{_PASSWORD}|(?<=(?i:token|secret|key){_IS}){_RANDOM})"""
+_BORNE = rf"(?<=[Bb]earer ){_RANDOM}(?:\.[\w/+-]++)*+"
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 # Everything but an e-mail address or an assigned secret has a digit or a mark among its first five characters.
 _OTHERS = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
-IDENTIFIER = rf"{PATTERNS['email']}|(?=[a-zA-Z]{{0,4}}+[\d+(:_-]|AKIA)(?:{_OTHERS})|{_ASSIGNED}"
-
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_TITLE = "|".join(TITLES)
-_PARTICLE = "|".join(PARTICLES)
-NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}+(?:[-']?\p{Lu}\p{Ll}{1,40}+)?"
-_FORENAMES = rf"(?:(?:{_TITLE})\.? (?:{NAME_WORD} )?|(?:{_GIVEN}) )(?:(?:{_GIVEN}) ){{0,3}}(?:\p{{Lu}}\. ?){{0,3}}"
-_SURNAME = rf"(?:(?:{_PARTICLE}) )?(?!(?:{_TITLE}){_ALONE}){NAME_WORD}{_ALONE}"
-# A person: a title or a known given name, perhaps more given names and initials, then a surname.
-# The test in front spares most words the lists.
-PERSON = rf"(?=\p{{Lu}}\p{{L}}++\.? (?:\p{{Ll}}{{2,5}}+ ){{0,2}}\p{{Lu}}){_FORENAMES}{_SURNAME}"
+IDENTIFIER = rf"{PATTERNS['email']}|{_ASSIGNED}|{_BORNE}|(?=[a-zA-Z]{{0,4}}+[\d+(:_-]|AKIA)(?:{_OTHERS})"

@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole table, as a function of a session and a data folder."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ SURROGATE_KEY_SETTING = "spark.tallylake.surrogateKey"
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. The default is public: set a secret one before publishing a corpus."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, "tallylake")
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so anyone can trace the surrogates back.", stacklevel=2)
+    return key or "tallylake"
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:

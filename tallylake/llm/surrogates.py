@@ -6,13 +6,14 @@ real entity or belongs to another. The surrogate is then written in each mention
 """
 
 import hashlib
+import re
 import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm import entities
+from tallylake.llm import entities, people
 from tallylake.operators.joins import join_hot_keys
 from tallylake.session import materialize
 
@@ -25,47 +26,66 @@ _DRAWS_IN_FORMAT = 12
 
 # The part of a mention that says what it is rather than whose: it is kept as it stands.
 _PUBLIC_START = {
-    "phone": r"^\+(?:\d{1,3}(?=[ .(-])|\d)",
-    "iban": "^..",
+    "phone": r"^\+(?:\d{1,3}(?=[ .(-])|\d)|^0",
     "secret": "^(?:AKIA|ghp_|sk-|sk_live_|xoxb-)",
 }
 _PUBLIC_END = {"email": r"\.\p{L}+$"}
 
+_VOWELS = "aeiouyаеиоуыэюяαεηιουωάέήίόύώ"
+
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every row with its `text` rewritten, and `n_replaced`, the number of mentions replaced.
 
-    It finds e-mail and IP addresses, phone, card, bank account and national id numbers, secrets, and
-    people with a title or a known given name. Once a document has named a person, each part of the
-    name is replaced wherever it stands alone in that document. Titles, initials and particles such
-    as "van" stay.
+    It finds e-mail and IP addresses, phone, card, bank account and national id numbers, passwords and
+    other secrets, and `people`. Once a document has named a person, each part of the name is replaced
+    wherever it stands alone in that document. Titles, initials and particles such as "van" stay.
 
     Equal entities get equal surrogates throughout the corpus, and distinct ones distinct surrogates.
-    None is an entity of the corpus, except that given names are exchanged within their gender and
-    script. Without `key`, surrogates can't be traced back. Null and empty texts stay as they are,
-    rows with null or repeated ids are rewritten one by one, and other columns pass through.
+    None is an entity of the corpus, except that listed given names are exchanged within their gender
+    and script. Check digits stay valid. Without `key`, surrogates can't be traced back. Null and empty
+    texts stay as they are, and texts may be of any length. Rows with null or repeated ids are
+    rewritten one by one, other columns pass through, and no rows give no rows.
     """
-    anything = f"{entities.WORD_START}(?:{entities.IDENTIFIER}|{entities.PERSON})"
-    personal = F.coalesce(F.col("text").rlike(anything), F.lit(False))
-    # Only the documents that hold personal data are stored and shuffled.
-    marked = docs.where(personal).select(F.struct(*docs).alias("row"), F.monotonically_increasing_id().alias("number"))
-    marked = marked.withColumn("pattern", _mention_pattern(F.col("row.text")))
+
+    def holds(pattern: str) -> Column:
+        return F.coalesce(F.col("text").rlike(pattern), F.lit(False))
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize(rows.select("row", F.monotonically_increasing_id().alias("number")))
+
+    # Only the documents that may hold personal data are stored and shuffled.
+    row = F.struct(*docs).alias("row")
+    personal = holds(f"{entities.WORD_START}(?:{entities.IDENTIFIER}|{people.PERSON})")
+    marked = stored(docs.where(personal).select(row))
+    learned = materialize(people.learn_given_names(marked.select("row.text")))
+    if learned.isEmpty():
+        marked = marked.withColumn("learned", F.array().cast("array<string>"))
+    else:
+        marked = stored(marked.select("row").union(docs.where(holds(people.POSSIBLE_PERSON) & ~personal).select(row)))
+        marked = people.with_learned_names(marked, "number", F.col("row.text"), learned)
+        personal = holds(people.POSSIBLE_PERSON) | personal
+    identifiers = F.lit(f"{entities.WORD_START}(?:{entities.IDENTIFIER})")
+    pattern = F.concat_ws("|", identifiers, people.name_pattern(F.col("row.text"), F.col("learned")))
     marked = materialize(
-        marked.select(
+        marked.withColumn("pattern", pattern)
+        .select(
             "row",
             "number",
             F.regexp_extract_all("row.text", "pattern", 0).alias("mentions"),
             F.split("row.text", F.col("pattern")).alias("between"),
-        ).withColumn("row", F.col("row").withField("text", F.lit("")))
+        )
+        .withColumn("row", F.col("row").withField("text", F.lit("")))
     )
     mentions = marked.select("number", F.posexplode("mentions").alias("at", "mention"))
-    mentions = materialize(_with_entities(mentions))
-    surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key)
+    mentions = materialize(_with_entities(mentions, learned))
+    surrogates = assign_surrogates(mentions.select(*_ENTITY, "gender").distinct(), key)
     written = join_hot_keys(mentions, surrogates, _ENTITY).select("number", F.struct("at", _written()).alias("piece"))
     pieces = written.groupBy("number").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
-    text = F.array_join(F.zip_with("between", "pieces.written", lambda a, b: F.concat_ws("", a, b)), "")
-    rewritten = marked.join(pieces, "number").select(
-        F.col("row").withField("text", text).alias("row"), F.size("pieces").alias("n_replaced")
+    replacements = F.coalesce("pieces.written", F.array())
+    text = F.array_join(F.zip_with("between", replacements, lambda a, b: F.concat_ws("", a, b)), "")
+    rewritten = marked.join(pieces, "number", "left").select(
+        F.col("row").withField("text", text).alias("row"), F.size("mentions").alias("n_replaced")
     )
     untouched = docs.where(~personal).select(F.struct(*docs).alias("row"), F.lit(0).alias("n_replaced"))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "n_replaced"]
@@ -75,15 +95,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """A `surrogate` for each distinct `kind` and `value`. Of entities that draw the same one, the least keeps it."""
     secret = hashlib.sha256(key.encode()).hexdigest()
-    found = materialize(found)
+    found = materialize(found if "gender" in found.columns else found.withColumn("gender", F.lit(None).cast("string")))
     is_given = F.col("kind") == "given_name"
-    assigned = [found.where(is_given).withColumn("surrogate", _given_names(secret)[F.col("value")])]
+    assigned = [found.where(is_given).select(*_ENTITY, _given_names(secret)[F.col("value")].alias("surrogate"))]
     taken = [found.select("kind", F.col("value").alias("surrogate"))]
     waiting, draw = found.where(~is_given), 0
     while not waiting.isEmpty():
         seed = F.sha2(F.concat_ws(":", F.lit(secret), F.lit(draw), *_ENTITY), 256)
         drawn = waiting.withColumns({"seed": seed, "letters": _letters()})
         drawn = drawn.select(*_ENTITY, _candidate(draw).alias("surrogate"))
+        drawn = drawn.where((F.col("kind") != "learned_name") | ~F.col("surrogate").isin(people.LISTED))
         winners = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         winners = materialize(winners.join(reduce(DataFrame.union, taken), ["kind", "surrogate"], "left_anti"))
         assigned.append(winners)
@@ -92,26 +113,17 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     return reduce(DataFrame.unionByName, assigned)
 
 
-def _mention_pattern(text: Column) -> Column:
-    """The pattern of all identifiers, and of the parts of the names that this text gives."""
-    people = F.regexp_extract_all(text, F.lit(entities.WORD_START + entities.PERSON), 0)
-    words = F.regexp_extract_all(F.array_join(people, " "), F.lit(entities.NAME_WORD), 0)
-    parts = F.reverse(F.array_sort(F.array_except(words, F.lit(list(entities.TITLES)))))
-    names = F.when(F.size(parts) > 0, F.concat(F.lit("|(?:"), F.array_join(parts, "|"), F.lit(f")(?!{_SIGN})")))
-    return F.concat_ws("", F.lit(f"{entities.WORD_START}(?:{entities.IDENTIFIER}"), names, F.lit(")"))
-
-
 def _first(cases: list[tuple[Column, Column]], otherwise: Column) -> Column:
     return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0])).otherwise(otherwise)
 
 
-def _with_entities(mentions: DataFrame) -> DataFrame:
-    """Add the `kind`, the `private` part with what comes `before` and `after` it, and its canonical `value`."""
+def _with_entities(mentions: DataFrame, learned: DataFrame) -> DataFrame:
+    """Add `kind`, `gender`, the `private` part with what comes `before` and `after` it, and its canonical `value`."""
     mention, kind, private = F.col("mention"), F.col("kind"), F.col("private")
     kinds = [(mention.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in entities.PATTERNS.items()]
-    given_names = [name for names in entities.GIVEN_NAMES.values() for name in names]
-    kinds.append((mention.isin(given_names), F.lit("given_name")))
-    kinds.append((mention.rlike(f"^{entities.NAME_WORD}$"), F.lit("surname")))
+    kinds.append((F.initcap(mention).isin(people.LISTED), F.lit("given_name")))
+    kinds.append((F.col("name").isNotNull(), F.lit("learned_name")))
+    kinds.append((mention.rlike(f"^{people.NAME_WORD}$"), F.lit("surname")))
 
     def public(patterns: dict[str, str]) -> Column:
         parts = [(kind == name, F.regexp_extract(mention, part, 0)) for name, part in patterns.items()]
@@ -120,13 +132,15 @@ def _with_entities(mentions: DataFrame) -> DataFrame:
     length = F.length(mention) - F.length("before") - F.length("after")
     value = _first(
         [
-            (kind.isin("given_name", "ipv4", "secret"), private),
+            (kind.isin("given_name", "learned_name"), F.initcap(private)),
+            (kind.isin("ipv4", "secret"), private),
             (kind.isin("email", "ipv6", "surname"), F.lower(F.concat(private, "after"))),
         ],
         F.regexp_replace(private, _NOT_SIGN, ""),
     )
     return (
-        mentions.withColumn("kind", _first(kinds, F.lit("secret")))
+        mentions.join(learned, F.initcap(mention) == F.col("name"), "left")
+        .withColumn("kind", _first(kinds, F.lit("secret")))
         .withColumns({"before": public(_PUBLIC_START), "after": public(_PUBLIC_END)})
         .withColumn("private", F.substring(mention, F.length("before") + 1, length))
         .withColumn("value", value)
@@ -179,6 +193,37 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(_characters(digits)), term), F.lit(0), lambda total, x: total + x) % 10
 
 
+def _account_number(value: Column) -> Column:
+    """An IBAN of the same country and shape, with the check digits that leave 1 when it is divided by 97."""
+
+    def step(rest: Column, sign: Column) -> Column:
+        number = F.conv(sign, 36, 10).cast("int")
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    country, account = F.substring(value, 1, 2), _scrambled(F.substr(value, F.lit(5)), F.lit(string.ascii_lowercase))
+    rest = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), step)
+    return F.concat(country, F.format_string("%02d", 98 - rest), account)
+
+
+def _blended_name(syllables: int) -> Column:
+    """First syllables of listed names, then the ending of one, all of the script of `value` and of its `gender`."""
+
+    def blend(script: str, genders: tuple[str, ...]) -> Column:
+        names = " ".join(name.lower() for gender in genders for name in entities.GIVEN_NAMES[script, gender])
+        starts = sorted(set(re.findall(rf"\b[^ {_VOWELS}]+[{_VOWELS}]", names)))
+        endings = sorted(set(re.findall(rf"[^ ь{_VOWELS}][{_VOWELS}]+[^ {_VOWELS}]*\b", names)))
+        return F.array(*(F.split(F.lit(" ".join(pieces)), " ") for pieces in (starts, endings)))
+
+    def pick(pools: Column) -> Column:
+        chosen = [pools[0]] * syllables + [pools[1]]
+        return F.initcap(F.concat(*[pool[_random(F.lit(at), F.size(pool))] for at, pool in enumerate(chosen)]))
+
+    both, scripts = ("female", "male"), dict.fromkeys(script for script, _ in entities.GIVEN_NAMES)
+    by_gender = {s: _first([(F.col("gender") == g, blend(s, (g,))) for g in both], blend(s, both)) for s in scripts}
+    pools = _first([(F.col("value").rlike(rf"\p{{Is{s}}}"), pool) for s, pool in by_gender.items()], by_gender["latin"])
+    return F.transform(F.array(pools), pick)[0]
+
+
 def _letters() -> Column:
     """The letters to draw from for a `value`. As a column of its own, it reads a long secret once, not per letter."""
     return F.when(F.col("value").rlike("^[0-9a-fA-F:]+$"), entities.HEX_DIGITS[10:]).otherwise(string.ascii_lowercase)
@@ -200,6 +245,8 @@ def _candidate(draw: int) -> Column:
     candidate = _first(
         [
             (kind == "surname", keeping(entities.GENDERED_ENDING, longer=draw // 2)),
+            (kind == "learned_name", _blended_name(2 + draw // 2)),
+            (kind == "iban", _account_number(value)),
             (kind == "email", keeping(_PUBLIC_END["email"])),
             (kind == "card", F.concat(body, check_digit)),
             (kind == "ipv4", F.concat_ws(".", *octets)),
@@ -224,5 +271,6 @@ def _written() -> Column:
     layout = F.concat(private, "after")
     surplus = F.substring(signs, signs_in(layout) + 1, F.length(signs))
     formatted = F.concat(F.array_join(F.transform(_characters(layout), fill), ""), surplus)
-    as_drawn = kind.isin("given_name", "ipv4", "secret")
-    return F.concat("before", F.when(as_drawn, surrogate).otherwise(formatted)).alias("written")
+    in_its_case = F.when(private == F.upper(private), F.upper(surrogate)).otherwise(surrogate)
+    cases = [(kind.isin("given_name", "learned_name"), in_its_case), (kind.isin("ipv4", "secret"), surrogate)]
+    return F.concat("before", _first(cases, formatted)).alias("written")
