@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 18) -
     half-open word offsets. Case of A-Z and kind of white space don't matter for a match.
 
     A null text stays null, and a null id comes last. Rows equal in id and text are one document and
-    get the same result. Other columns are ignored.
+    get the same result. Texts may be empty or of any length, other columns are ignored, and no rows
+    give no rows.
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("seed_words must lie between 1 and min_words")

@@ -33,7 +33,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     fingerprint zero. Groups are chains of fingerprints that differ in at most `radius` bits.
 
     Rows with a null or repeated id link like any others; a group of only null ids has a null
-    `component_id`. Other columns are ignored.
+    `component_id`. Texts may be of any length, other columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, shingle_words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"

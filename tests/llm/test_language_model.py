@@ -1,13 +1,16 @@
 import math
 import random
 from collections import Counter
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm import language_model, queries
-from tallylake.llm.language_model import SLOTS, score_texts, train_language_model
+from tallylake.llm.language_model import SLOTS, WIDTH, score_texts, train_language_model
+from tallylake.llm.words import combine
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, words
 
 
@@ -56,6 +59,35 @@ def test_it_learns_word_order_and_its_probabilities_add_up_to_one(spark):
     assert chances[3::4].sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_equal_the_models_formula_worked_token_by_token(spark):
+    training = [prose(seed % 40, 60) for seed in range(200)]
+    model = train_language_model(documents(spark, training), max_frequent=2000)
+    vocabulary, weights = language_model.Vocabulary(*model.vocabulary.value), model.weights.value.astype(float)
+    counts, mass = Counter(token for text in training for token in tokens(text)), vocabulary.mass.reshape(WIDTH, WIDTH)
+
+    def softmax(features, offset, priors, outcome):
+        odds = priors * np.exp(sum(weights[((int(feature[0]) >> 8) + offset) % len(weights)] for feature in features))
+        return odds[outcome] / odds.sum()
+
+    def score(text):
+        hashes, shapes, _ = language_model._tokenize(pa.array([text]))
+        slots = language_model._Scorer(vocabulary, weights).slots(hashes, shapes)[0]
+        history, total = np.append([-1] * 3, hashes).view(np.uint64), 0.0
+        for at, (token, slot) in enumerate(zip(tokens(text), slots)):
+            features = [
+                reduce(combine, [history[3 + at - back] for back in distances], np.array([number], np.uint64))
+                for number, distances in enumerate(language_model.FEATURES, 1)
+            ]
+            group, member = divmod(int(slot), WIDTH)
+            chance = softmax(features, WIDTH, mass.sum(axis=1), group) * softmax(features, group, mass[group], member)
+            total += math.log10(chance * (counts[token] + 0.5) / mass[group, member])
+        return total
+
+    texts = [training[0], prose("new", 100), ""]
+    found = by_id(score_texts(documents(spark, texts), model))
+    assert [found[n].score for n in range(3)] == pytest.approx(list(map(score, texts)), rel=1e-5)
+
+
 def test_words_that_share_a_slot_are_told_apart_in_histories(spark):
     # Both words begin and end alike, and more words than there are slots are commoner.
     common = " ".join(f"w{n}" for n in range(SLOTS))

@@ -42,8 +42,8 @@ def pages(spark, listed=PAGES):
 
 
 def record(payload, *fields):
-    head = ["WARC/1.0", "WARC-Type: resource", "warc-record-id:\r\n <urn:x>", f"Content-Length: {len(payload)}", *fields]
-    return "\r\n".join([*head, "", ""]).encode() + payload + b"\r\n\r\n"
+    head = ["WARC/1.0", "WARC-Type: resource", "warc-record-id:\r\n <urn:x>", f"Content-Length: {len(payload)}"]
+    return "\r\n".join([*head, *fields, "", ""]).encode() + payload + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize(("least", "revisits"), [(0, {5: 2, None: 2, 4: 3}), (1, {5: 2, None: 2})])
