@@ -41,7 +41,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each use of a document, with its `epoch` and its `position` in the mix. Wordless texts go."""
+    """One row for each use of a whole document. Wordless texts go.
+
+    Its `epoch` and its `position` in the mix replace any input columns of those names.
+    """
     return mixing.mix_documents(docs)
 
 

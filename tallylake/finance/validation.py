@@ -14,7 +14,10 @@ UNREADABLE = "quarantine.unreadable_workbooks"
 # The headers that row 1 of each sheet must have. Any of a list will do, and the first is the one reported.
 REQUIRED_HEADERS = {
     subscriptions.SHEET: [*subscriptions.HEADERS.values()],
-    profitability.SHEET: [["Account ID"], *(profitability.TEXTS | profitability.NUMBERS | profitability.DATES).values()],
+    profitability.SHEET: [
+        ["Account ID"],
+        *(profitability.TEXTS | profitability.NUMBERS | profitability.DATES).values(),
+    ],
     rates.SHEET: [rates.HEADERS["month"]],
 }
 

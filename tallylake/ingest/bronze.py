@@ -49,6 +49,8 @@ _COLUMNS = {
 }
 TABLES = tuple(_COLUMNS)
 
+_FILE_VERSION = ["source_file", "modified_at"]
+
 # The verdicts that the pieces of a sound file may have; the last that any has is the file's.
 _SOUND = ["ok", "missing_keys", "bad_elements"]
 
@@ -95,8 +97,7 @@ def append_exports(
     parse = partial(_load_rows, load_id=load_id, run_time=run_time, envelopes=envelopes)
     is_raw = ~F.col("destination").isin(LOADED_FILES, SET_ASIDE)
     tally = Tally(written=F.count_if(is_raw), landed=F.sum("record_count"))
-    with ExitStack() as scratch:
-        new = scratch.enter_context(unseen_rows(lake, files, LOADED_FILES, ["source_file", "modified_at"], "modified_at"))
+    with unseen_rows(lake, files, LOADED_FILES, _FILE_VERSION, "modified_at") as new, ExitStack() as scratch:
         if new is None:
             return 0
         rows = _listed_rows(new, parse, range_bytes, scratch) if "location" in new.columns else parse(new)
@@ -115,11 +116,12 @@ def _listed_rows(files: DataFrame, parse: Callable, range_bytes: int, scratch: E
     is_large, tally = F.col("size_bytes") > range_bytes, Tally(files=F.count("*"), largest=F.max("size_bytes"))
     listed = scratch.enter_context(materialized(tally(listed)))
     at_hand = with_route(files).where(~is_listed | F.col("source_area").isNull())
-    whole = [at_hand.select("path", "modified_at", "content" if "content" in files.columns else F.lit(None).cast("string"))]
+    content = F.col("content") if "content" in files.columns else F.lit(None).cast("string")
+    whole = [at_hand.select("path", "modified_at", content.alias("content"))]
     if tally["files"]:
         small = listed.where(~is_large)
         whole.append(json_ranges.read_whole(small.repartition(json_ranges.tasks_for(small))))
-    rows = parse(reduce(DataFrame.union, whole).toDF("path", "modified_at", "content"))
+    rows = parse(reduce(DataFrame.union, whole))
     if tally["largest"] <= range_bytes:
         return rows
     pieces = parse(json_ranges.read_pieces(listed.where(is_large), range_bytes), keep=("first_position", "is_whole"))
@@ -136,7 +138,7 @@ def _joined_pieces(rows: DataFrame) -> DataFrame:
         F.when(sound, F.sum("record_count")).alias("record_count"),
     )
     damaged = files.where(F.col("record_count").isNull())
-    records = cut.where(~is_file_row).join(damaged, ["source_file", "modified_at"], "left_anti")
+    records = cut.where(~is_file_row).join(damaged, _FILE_VERSION, "left_anti")
     parts = [
         rows.where("is_whole"),
         files,

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.areas import ENTITY, Area
-from tallylake.functions.dates import month_partition, month_start, run_timestamp
+from tallylake.functions.dates import month_start, run_timestamp
 from tallylake.operations.run_log import RunLog
 from tallylake.operators.deltas import Totals, group_key
 from tallylake.operators.joins import join_dimension
@@ -41,7 +41,7 @@ _PROGRESS = "layers"
 
 @dataclass(frozen=True)
 class _Grain:
-    """A table of figures per merchant and period: the period of a day, its own names for columns, and its hidden ones."""
+    """A table of figures per merchant and period: a day's period, its own names for columns, and its hidden ones."""
 
     name: str
     table_name: str
@@ -143,8 +143,8 @@ def rebuild(
         )
         return [days, months]
 
-    fact_rows = with_month(gold.fact_transactions(transactions.read()))
-    (days, months), (_, facts) = run_together(lake.spark, summaries, partial(write, "fact", _fact(lake), fact_rows, size))
+    fact = partial(write, "fact", _fact(lake), with_month(gold.fact_transactions(transactions.read())), size)
+    (days, months), (_, facts) = run_together(lake.spark, summaries, fact)
     with log.stage("publish"):
         check_count("transactions in the daily summary", days["transactions"], facts["rows"])
         check_count("transactions in the monthly summary", months["transactions"], facts["rows"])
@@ -224,8 +224,8 @@ def _draft_changes(
         in_months=F.sum(F.when(grain == _MONTH.name, count_growth)),
     )
     with ExitStack() as scratch:
-        inputs = [netted(_net_changes(signed)), relabelled(_relabelled(lake, merchants))]
-        net, renamed = run_together(lake.spark, *[partial(scratch.enter_context, materialized(rows)) for rows in inputs])
+        copies = map(materialized, (netted(_net_changes(signed)), relabelled(_relabelled(lake, merchants))))
+        net, renamed = run_together(lake.spark, *[partial(scratch.enter_context, copy) for copy in copies])
         touched = _stored_groups(lake, net, netted["months"] or [], renamed if relabelled["merchants"] else None)
         groups = join_dimension(_TOTALS.applied(touched, net, _GROUP), merchants, "merchant_id")
         draft = lake.draft(CHANGE_LOG, growth(_as_log_entries(groups, run_time)))
@@ -322,11 +322,12 @@ def _feed_changes(lake: Lakehouse, changed_days: DataFrame, window_before: list[
 
 
 def _feed_rows(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return warehouse.report_feed(daily, start, end, [name for name in ("group_key", "deleted") if name in daily.columns])
+    kept = [name for name in ("group_key", "deleted") if name in daily.columns]
+    return warehouse.report_feed(daily, start, end, kept)
 
 
 def _with_keys(groups: DataFrame) -> DataFrame:
-    return groups.withColumns({"group_key": group_key("merchant_id", "period"), "year_month": month_partition("period")})
+    return with_month(groups.withColumn("group_key", group_key("merchant_id", "period")), "period")
 
 
 def _fact(lake: Lakehouse) -> MergedTable:

@@ -33,7 +33,7 @@ def merge_and_refresh_days(lake: Lakehouse, raw: DataFrame) -> Days:
     rerun still finds the days that were left.
     """
     table = silver.table(lake, TRANSACTION)
-    merge = table.draft(with_month(silver.current_records(raw, TRANSACTION)))
+    merge = table.draft(with_month(silver.current_records(raw, TRANSACTION)), check_key=False)
     dates = table.replaced_by(merge).select("activity_date").union(merge.rows.select("activity_date")).distinct()
     days = [day for (day,) in dates.collect()]
     merged = table.after(merge).where(in_partitions(BY_MONTH, _months_of(days)) & on_days(days))

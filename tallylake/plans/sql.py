@@ -206,7 +206,8 @@ changes AS (
     FROM summaries later LEFT JOIN summaries earlier ON {_ACROSS_A_RUN}
     WHERE NOT ({same("earlier", "later", "transaction_count", *TOTALS)})
     UNION ALL
-    SELECT * REPLACE (run_no + 1 AS run_no), 'delete' FROM summaries earlier ANTI JOIN summaries later ON {_ACROSS_A_RUN}
+    SELECT * REPLACE (run_no + 1 AS run_no), 'delete'
+    FROM summaries earlier ANTI JOIN summaries later ON {_ACROSS_A_RUN}
 )
 SELECT run_no, grain, merchant_id, period, change_type, * EXCLUDE (run_no, grain, merchant_id, period, change_type)
 FROM changes WHERE run_no BETWEEN 1 AND 4

@@ -24,9 +24,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and partitioned writes are slow per byte, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A table's months are few enough to list without a job, and no plan here uses the catalog's file statistics.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.hive.gatherFastStats": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A folder is read only after its write has returned, so it needs no file that says so.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 Step = Callable[[DataFrame], DataFrame]
 
 # Spark gives a source whose size it doesn't know more bytes than this.
@@ -155,5 +161,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.options(**NO_MARKER).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -70,7 +70,7 @@ class _Reader(DataSourceStreamReader):
         return [_Days(frozenset(day for day, checksum in end.items() if start.get(day) != checksum))]
 
     def read(self, partition: _Days) -> Iterator[pa.RecordBatch]:
-        changed = ((*version, f"{self.root}/{version[0]}") for day, version in self._versions() if day in partition.days)
+        changed = ((*file, f"{self.root}/{file[0]}") for day, file in self._versions() if day in partition.days)
         return (pa.record_batch(list(map(list, zip(*rows))), _LISTING) for rows in itertools.batched(changed, 10_000))
 
     def _versions(self) -> Iterator[tuple[str, tuple[str, int, int]]]:

@@ -158,7 +158,8 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 version, data = now.mtime_ns, file.read()
             now = system.get_file_info(name)
         if now.is_file:
-            yield pa.RecordBatch.from_pylist([row | {"modified_at": version // 1000, "content": _as_text(data)}], _PIECE)
+            row |= {"modified_at": version // 1000, "content": _as_text(data)}
+            yield pa.RecordBatch.from_pylist([row], _PIECE)
 
 
 def _as_text(data: bytes) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from tallylake.session import Step, run_together, scratch_folder, unchanged
+from tallylake.session import NO_MARKER, Step, run_together, scratch_folder, unchanged
 from tallylake.sources import folders
 
 Partition = tuple[str, ...]
@@ -179,7 +179,7 @@ class Lakehouse:
             self._write_buckets(table, rows, folder, partition_by, buckets)
         else:
             rows = last_step(rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows)
-            rows.write.partitionBy(*partition_by).parquet(folder)
+            rows.write.options(**NO_MARKER).partitionBy(*partition_by).parquet(folder)
         locations = self._find_partitions(folder, partition_by) if partition_by else {}
         scope = None if supersedes is None else tuple(supersedes)
         if scope is not None and not locations.keys() <= set(scope):
@@ -193,7 +193,7 @@ class Lakehouse:
         of each table. This spares parsing the input again for its rejected rows.
         """
         folder = self._new_folder(next(iter(columns)))
-        rows.withColumn("route", route).write.partitionBy("route").parquet(folder)
+        rows.withColumn("route", route).write.options(**NO_MARKER).partitionBy("route").parquet(folder)
         drafts = {}
         for table, names in columns.items():
             folders.create(self.spark, f"{folder}/route={table}")
@@ -236,7 +236,7 @@ class Lakehouse:
         """
         keys = [StructField(key, _PARTITION_TYPES[type(value)]) for key, value in partition.items()]
         schema = StructType([*draft.schema, *keys])
-        if not self._fits(draft.table, schema, list(partition)):
+        if not self._fits(draft.table, schema, list(partition), draft.buckets):
             raise ValueError(f"The new rows don't have the layout of {draft.table}.")
         self.ensure(draft.table, schema, list(partition))
         self._point(draft.table, list(partition), {tuple(map(str, partition.values())): draft.folder})
@@ -296,8 +296,8 @@ class Lakehouse:
         """Spark writes buckets only into a table, so one is made for the moment. Dropping it keeps its files."""
         self._ensure_namespace(table)
         passing = self.name(f"{table}__{uuid.uuid4().hex}")
-        writer = rows.write.partitionBy(*partition_by).bucketBy(buckets.count, *buckets.keys).sortBy(*buckets.keys)
-        writer.saveAsTable(passing, "parquet", path=folder)
+        writer = rows.write.options(**NO_MARKER).partitionBy(*partition_by)
+        writer.bucketBy(buckets.count, *buckets.keys).sortBy(*buckets.keys).saveAsTable(passing, "parquet", path=folder)
         self.spark.sql(f"DROP TABLE {passing}")
 
     def _ensure_namespace(self, table: str) -> None:
@@ -337,7 +337,7 @@ class Lakehouse:
             raise ValueError(f"{self.name(table)} was not created by this library; choose another prefix.")
         return notes["partition_by"], int(notes.get("buckets", 0))
 
-    def _fits(self, table: str, schema: StructType, partition_by: Sequence[str], buckets: Buckets | None = None) -> bool:
+    def _fits(self, table: str, schema: StructType, partition_by: Sequence[str], buckets: Buckets | None) -> bool:
         if not self.exists(table):
             return True
         columns = {column.name: column.dataType.simpleString() for column in schema}

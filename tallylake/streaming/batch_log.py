@@ -34,7 +34,8 @@ class BatchLogger(listener.StreamingQueryListener):
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
         batch = event.progress
         if str(batch.runId) in self._running and "addBatch" in batch.durationMs:
-            counts = {"batch_id": batch.batchId, "state_rows": sum(state.numRowsTotal for state in batch.stateOperators)}
+            state_rows = sum(state.numRowsTotal for state in batch.stateOperators)
+            counts = {"batch_id": batch.batchId, "state_rows": state_rows}
             started_at, seconds = dt.datetime.fromisoformat(batch.timestamp), batch.batchDuration / 1000
             self._log(batch.id, Stage("run", started_at, "succeeded", batch.numInputRows, seconds, counts=counts))
 

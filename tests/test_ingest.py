@@ -70,8 +70,8 @@ def test_uploads_replace_each_other_and_count_once_across_stops(spark, lake):
 
 def test_upload_counts_go_on_from_the_stored_row_also_if_a_retry_brings_more(spark, lake):
     def store(*numbers):
-        requests = [upload(number, "2025-01-02", "a.json") for number in numbers]
-        return rows(uploads.store_uploads(lake, table(spark, "upload_requests", requests)), "request_id", "upload_count")
+        requests = table(spark, "upload_requests", [upload(number, "2025-01-02", "a.json") for number in numbers])
+        return rows(uploads.store_uploads(lake, requests), "request_id", "upload_count")
 
     store(1, 2)
     assert store(3) == [(3, 3)]

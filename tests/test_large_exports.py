@@ -84,12 +84,12 @@ def test_one_file_is_read_by_many_tasks_of_which_none_holds_it(spark, tmp_path):
     assert [record for _, content, _ in pieces for record in json.loads(content)] == json.loads(text)
 
 
-@settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=HealthCheck)
 @given(st.lists(st.tuples(TRICKY, st.dictionaries(TRICKY, VALUES, max_size=3)), min_size=40, max_size=40))
 def test_any_record_comes_back_from_bronze_as_it_was_sent(spark, drawn):
     records = [fields | {"id": key} for key, fields in [*drawn, ("\x7f#1", {"note": "\x7f#\x7fabc", "\x7f!": 1.5})]]
-    texts = {escaped: json.dumps(records, ensure_ascii=False).replace("\x7f", escaped) for escaped in ("\x7f", r"\u007F")}
-    files = [landed(f"daily/transaction/{n}.json", text) for n, text in enumerate(texts.values())]
+    texts = [json.dumps(records, ensure_ascii=False).replace("\x7f", written) for written in ("\x7f", r"\u007F")]
+    files = [landed(f"daily/transaction/{n}.json", text) for n, text in enumerate(texts)]
     lake = Lakehouse.scratch(spark)
     bronze.append_exports(lake, table(spark, "landing_files", files))
     stored = rows(lake.read(TRANSACTION.raw_table), "source_file", "position", "record_key", "payload")

@@ -107,7 +107,8 @@ def test_new_names_a_moving_window_and_a_merge_from_elsewhere_reach_every_layer(
 
 
 def test_a_killed_run_keeps_its_counts_in_the_log(spark, lake):
-    raw = table(spark, "transaction_raw", [sale(n, key, "2025-01-01", None, "1") for n, key in enumerate([*"aab", None])])
+    sales = [sale(n, key, "2025-01-01", None, "1") for n, key in enumerate([*"aab", None])]
+    raw = table(spark, "transaction_raw", sales)
     # The run is entered and never left, as when its process is killed.
     daily_load.merge_new_rows(lake, raw, None, RunLog(lake, "daily_load").__enter__())
     daily_load.run_daily_load(lake, raw, merchants(spark), None, NOW)

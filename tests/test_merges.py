@@ -32,7 +32,8 @@ def shuffled_scans(plan, below_shuffle=False):
     children = [plan.children().apply(at) for at in range(plan.children().size())]
     if not children:
         return [(plan.nodeName(), below_shuffle)]
-    return [scan for child in children for scan in shuffled_scans(child, below_shuffle or "Exchange" in plan.nodeName())]
+    below_shuffle |= "Exchange" in plan.nodeName()
+    return [scan for child in children for scan in shuffled_scans(child, below_shuffle)]
 
 
 @pytest.mark.parametrize("bucket_bytes", [2**30, 2**12])

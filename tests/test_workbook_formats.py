@@ -104,7 +104,8 @@ def test_each_sheet_gets_the_first_verdict_that_applies(spark, lake):
         "notes": ("other_sheet", 0, 1, 0, ()),
         **dict.fromkeys(("null", "cut off", "broken"), ("unreadable", None, None, None, None)),
     }
-    assert rows(lake.read(validation.UNREADABLE).where("reason <> ''"), "path") == [("broken",), ("cut off",), ("null",)]
+    set_aside = lake.read(validation.UNREADABLE).where("reason <> ''")
+    assert rows(set_aside, "path") == [("broken",), ("cut off",), ("null",)]
 
 
 def test_the_sample_workbooks_counts_equal_a_plain_reading(spark, small_data):

@@ -318,7 +318,8 @@ def test_a_days_volume_is_judged_against_the_median_of_four_weeks(spark, tmp_pat
 def test_files_expire_a_day_after_their_limit_loaded_or_not(spark, tmp_path):
     files = [landed("daily/a", None, "2025-01-01"), landed("daily/b", None, "2025-01-02")]
     files += [landed("corrections/c", None, "2025-06-30"), landed("daily/d", None, blob_type="appendBlob")]
-    runs = [(1, "", "daily/b", "2025-01-01", 1, "succeeded", 1), (2, "", "corrections/c", "2025-06-30", 1, "succeeded", 1)]
+    runs = [(1, "", "daily/b", "2025-01-01", 1, "succeeded", 1)]
+    runs.append((2, "", "corrections/c", "2025-06-30", 1, "succeeded", 1))
     run = data_folder(spark, tmp_path, landing_files=files, load_runs=runs)
     assert rows(run("retention_unloaded_at_risk")) == [
         ("daily/a", 1, instant("2025-07-01"), True, 0), ("daily/b", 1, instant("2025-07-02"), False, 1)
@@ -335,13 +336,14 @@ def families(spark, tmp_path_factory):
     """A moves from account k to the account that B has; k has two parents, and one payment has no rate."""
     facts = [("A", "k", "P", "2023-05-10", 1, 1), ("A", "both", "P", "2024-01-31", 2, 0)]
     facts += [("B", "both", "P", "2024-02-29", 0, 1), ("A", "both", "P", "2025-03-31", 0, 0)]
+    headers = ["ODIN_ID", "Month", "Gross Txn Volume", "Net Commission"]
     lines = [["k", "1/5/2024", "100", "10"], ["other", "3/31/2024", "-200", "1"]]
     tables = {
         "subscription_facts": facts,
         "dim_customer": [("k", "K", "Second"), ("k", "K", "First")],
         "commission_facts": [("k", "2023-05-05", "Card", currency, 10) for currency in ("EUR", "GBP")],
         "fx_rates": [("2023-05-31", "EUR", 2)] * 2,
-        "sheet_cells": sheet("p", profitability.SHEET, ["ODIN_ID", "Month", "Gross Txn Volume", "Net Commission"], *lines),
+        "sheet_cells": sheet("p", profitability.SHEET, headers, *lines),
     }
     return data_folder(spark, tmp_path_factory.mktemp("families"), **tables)
 
