@@ -88,8 +88,9 @@ def node_pairs(vocabulary: DataFrame, block_letters: int) -> DataFrame:
     one_in = max(1, math.ceil(size / (blocks * _SAMPLES_PER_BLOCK)))
     ends = [F.left(key, F.lit(_BORDER_LETTERS)) for key in (F.reverse("word"), F.col("word"))]
     sample = vocabulary.where(F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0).select(*ends).collect()
+    # As plain tuples, since a broadcast would carry a class by its name only.
     broadcast = vocabulary.sparkSession.sparkContext.broadcast
-    backward, forward = (broadcast(_borders([row[side] for row in sample], blocks)) for side in (0, 1))
+    backward, forward = (broadcast(tuple(_borders([row[side] for row in sample], blocks))) for side in (0, 1))
     suffixes = "word string, n long, word_no long, suffixes array<long>"
     pairs = "prefix long, suffix long, cut byte, word_no long, n long"
     with_suffixes = _by_block(vocabulary, F.reverse("word"), backward, _number_suffixes, suffixes)
@@ -146,14 +147,14 @@ def _by_block(words: DataFrame, key: Column, borders: Broadcast, function: Calla
     """Apply a function to the words whose `key` lies between each two borders."""
 
     def block_of(keys: pa.Array) -> pa.Array:
-        starts = borders.value.keys
+        starts = _Borders(*borders.value).keys
         return pa.array([bisect.bisect(starts, key) - 1 for key in keys.to_pylist()], pa.int32())
 
     def run(block: pa.Table) -> pa.Table:
-        return function(block, borders.value)
+        return function(block, _Borders(*borders.value))
 
-    placed = words.withColumn("block", F.arrow_udf(block_of, "int")(key))
-    return placed.repartitionById(len(borders.value.keys), "block").groupBy("block").applyInArrow(run, schema)
+    placed, blocks = words.withColumn("block", F.arrow_udf(block_of, "int")(key)), len(_Borders(*borders.value).keys)
+    return placed.repartitionById(blocks, "block").groupBy("block").applyInArrow(run, schema)
 
 
 def _trie(keys: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
