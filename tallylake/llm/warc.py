@@ -72,6 +72,7 @@ def page_chunks(
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.sha1("payload"))),
         "WARC-Profile": F.when(is_revisit, _SAME_PAYLOAD),
         "WARC-Refers-To": F.col("original"),
+        "WARC-Truncated": F.when(is_revisit, "length"),
         "Page-ID": F.col("page_id"),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.length("http_header") + F.when(is_revisit, 0).otherwise(F.col("size").cast("long")),
