@@ -77,9 +77,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the tokens of every `text`, and fit the weights in one pass over all of them.
 
-    The pass is split into `rounds`. In each, every task takes Adagrad steps on its own texts, and
-    the tasks' changes are averaged. Tokens that make up 1 / `max_frequent` of the corpus, of which
-    there can be no more than `max_frequent`, are broadcast; the others are joined when scoring.
+    The pass is split into `rounds`. In each, every shard of texts takes Adagrad steps of its own, and
+    the shards' changes are averaged. A hash of each row's id and text fixes its round, its shard and
+    its place there, so copies are spread out, and the model is the same however the rows are partitioned.
+    Tokens that make up 1 / `max_frequent` of the corpus, of which there can be no more than
+    `max_frequent`, are broadcast; the others are joined when scoring.
     Unless `table_bits` is given, the table has a row for each distinct token, within `TABLE_BITS`;
     features share rows by their hashes, and none is left out.
     A null text is empty, a repeated row counts again, and without texts the model is uniform.
@@ -96,10 +98,13 @@ def train_language_model(
     if table_bits is None:
         table_bits = int(np.clip(distinct.bit_length(), *TABLE_BITS))
     weights = np.zeros((1 << table_bits, WIDTH), np.float32)
-    # Every task sends back a whole table, so it should read about a token for each weight.
-    tasks = max(context.defaultParallelism, total // max(rounds * weights.size, 1))
+    # Every shard sends back a whole table, so it should read about a token for each weight.
+    shards, draw = max(1, round(total / (rounds * weights.size))), F.col("draw")
+    drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).coalesce(tasks)
+        shard = F.pmod(F.shiftright(draw, 32), F.lit(shards)).cast("int")
+        share = drawn.where(F.pmod(draw, F.lit(rounds)) == number).repartitionById(shards, shard)
+        share = share.sortWithinPartitions(draw)
         current = context.broadcast(weights)
         descend = partial(_descend, vocabulary=vocabulary, start=current, learning_rate=learning_rate)
         summed = sum_over_tasks(share, descend, weights.size + 1, np.float32)
@@ -125,7 +130,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     gain = F.log10((F.col("count") + SMOOTHING) / SMOOTHING)
     found = (
         scored.select("row", F.explode("rare").alias("token"))
-        .join(model.rare.hint("shuffle_hash"), "token")
+        .join(model.rare, "token")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(gain.cast("decimal(28,14)")).cast("double").alias("rare_gain"))
     )

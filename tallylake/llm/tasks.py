@@ -65,7 +65,7 @@ def sum_over_tasks(
     """Add up the vector of `size` numbers that each task computes from its slices of `rows`.
 
     Vectors are summed block by block, first in teams of tasks, so that one vector reaches the
-    application however many tasks there are.
+    application however many tasks there are. The order is fixed, so that rounding never differs.
     """
     schema = "block int, numbers binary"
 
@@ -76,7 +76,7 @@ def sum_over_tasks(
                 yield pa.record_batch(_block(start, vector[start : start + _BLOCK]))
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(numbers.as_buffer(), dtype) for numbers in group["numbers"])
+        total = sum(np.frombuffer(numbers.as_buffer(), dtype) for numbers in group["numbers"].sort())
         return pa.table(_block(group["block"][0].as_py(), total))
 
     parts = rows.mapInArrow(emit, schema).withColumn("team", F.floor(F.spark_partition_id() / _TEAM))

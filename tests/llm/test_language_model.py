@@ -88,6 +88,12 @@ def test_scores_equal_the_models_formula_worked_token_by_token(spark):
     assert [found[n].score for n in range(3)] == pytest.approx(list(map(score, texts)), rel=1e-5)
 
 
+def test_the_model_does_not_depend_on_the_partitioning(spark):
+    texts = [prose(seed, 100) for seed in range(300)]
+    first, second = (train_language_model(documents(spark, texts, parts), table_bits=7) for parts in (1, 5))
+    assert first.weights.value.any() and np.array_equal(first.weights.value, second.weights.value)
+
+
 def test_words_that_share_a_slot_are_told_apart_in_histories(spark):
     # Both words begin and end alike, and more words than there are slots are commoner.
     common = " ".join(f"w{n}" for n in range(SLOTS))
