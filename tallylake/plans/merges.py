@@ -49,8 +49,8 @@ def merging(
     effect = Tally(
         inserted=F.sum(sign), amount=F.sum((sign * amount).cast(MONEY)), amounts=F.sum(F.when(amount.isNotNull(), sign))
     )
-    if lake.exists(_deltas(area)):
-        lake.append(_deltas(area), effect(signed), merge_no=table.last_merge() + 1)
+    if lake.exists(table.deltas):
+        lake.append(table.deltas, effect(signed), merge_no=table.last_merge() + 1)
         yield lambda: Effect(**effect.figures)
     else:
         yield lambda: Effect(**effect.compute(signed))
@@ -61,28 +61,22 @@ def follow(lake: Lakehouse, area: Area) -> int:
     """Have all further merges store their signed changes, and return the number of the last one so far."""
     table = silver.table(lake, area)
     columns = table.read().select(area.key, *area.fields).schema
-    lake.ensure(_deltas(area), columns.add("sign", "integer").add("merge_no", "long"), ["merge_no"])
+    lake.ensure(table.deltas, columns.add("sign", "integer").add("merge_no", "long"), ["merge_no"])
     return table.last_merge()
 
 
 def signed_changes(lake: Lakehouse, area: Area, after: int, through: int) -> DataFrame | None:
     """The signed changes of a range of merges, or None if some merge went past `merging` and stored none."""
-    if not set(range(after + 1, through + 1)) <= _stored(lake, area):
+    deltas = silver.table(lake, area).deltas
+    if not {(str(number),) for number in range(after + 1, through + 1)} <= set(lake.partitions(deltas)):
         return None
-    return lake.read(_deltas(area)).where(F.col("merge_no").between(after + 1, through))
+    return lake.read(deltas).where(F.col("merge_no").between(after + 1, through))
 
 
 def forget(lake: Lakehouse, area: Area, through: int) -> None:
     """Let go of the signed changes that all layers have taken in."""
-    lake.detach(_deltas(area), ["merge_no"], [(str(number),) for number in _stored(lake, area) if number <= through])
-
-
-def _deltas(area: Area) -> str:
-    return f"{area.silver_table}_deltas"
-
-
-def _stored(lake: Lakehouse, area: Area) -> set[int]:
-    return {int(number) for (number,) in lake.partitions(_deltas(area))}
+    deltas = silver.table(lake, area).deltas
+    lake.detach(deltas, ["merge_no"], [merge for merge in lake.partitions(deltas) if int(merge[0]) <= through])
 
 
 def _overwriting(

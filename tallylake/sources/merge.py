@@ -62,6 +62,11 @@ class MergedTable:
     def changes(self) -> str:
         return f"{self.name}_changes"
 
+    @property
+    def deltas(self) -> str:
+        """Where those who follow the table may keep each merge's `signed_changes`, by `merge_no`."""
+        return f"{self.name}_deltas"
+
     def ensure(self, schema: StructType | str) -> None:
         """Create the tables and the view unless they exist."""
         if self.lake.exists(self.name):
@@ -109,7 +114,10 @@ class MergedTable:
         its base. `last_step` is applied to all of `rows` in the tasks that write them. Rows that
         were just grouped by the key need no `check_key`.
         """
-        if not self.last_merge():
+        last_merge = self.last_merge()
+        # What a merge that was never published left under the next number must not pass for this one's.
+        self.lake.detach(self.deltas, ["merge_no"], {(str(last_merge + 1),)} & set(self.lake.partitions(self.deltas)))
+        if not last_merge:
             draft = self.draft_whole(rows, lambda rows: _alive(last_step(rows)))
         elif version:
             with materialized(last_step(rows), self.lake.spark) as rows:

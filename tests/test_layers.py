@@ -102,6 +102,9 @@ def test_new_names_a_moving_window_and_a_merge_from_elsewhere_reach_every_layer(
     refresh(merchants(spark, m="Store"), "2024-03-01", "2024-08-01")
     assert set(rows(layers.change_feed(lake), "change_type")) == {("relabel",)}
     refresh(merchants(spark, m="Store"), "2024-01-01", "2024-02-01")
+    abandoned = table(spark, "transaction_raw", [sale(9, "t2", "2025-01-02", None, "5")])
+    with stopped_before("attach", silver.table(lake, TRANSACTION).changes), pytest.raises(Stop):
+        daily_load.merge_new_rows(lake, abandoned, None, RunLog(lake, "test"))
     silver.merge_raw(lake, TRANSACTION, table(spark, "transaction_raw", [sale(9, "t1", "2025-01-02", None, "2")]))
     refresh(merchants(spark, m="Store"), "2024-01-01", "2024-09-01")
 
