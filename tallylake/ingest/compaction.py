@@ -1,7 +1,9 @@
 """Rewriting the many small files that appends leave behind into few large ones."""
 
+import datetime as dt
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.text import translate
 from tallylake.ingest import bronze
 from tallylake.session import small_frame
-from tallylake.sources.lakehouse import Lakehouse, in_partitions
+from tallylake.sources.lakehouse import Lakehouse, Partition, in_partitions
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -24,18 +26,20 @@ def compact(
     partition_by: Sequence[str],
     target_file_bytes: int = TARGET_FILE_BYTES,
     stored: DataFrame | None = None,
+    regrouped: Collection[Partition] = (),
 ) -> DataFrame:
     """Compact the partitions that have more files than their size calls for.
 
     Returns `files_before`, `files_after` and `rewritten` for every partition. The new files replace the old
     only after their row count and checksum have been found equal, and one partition at a time, so
     the table is complete at every moment. A large partition is written by as many tasks as it gets
-    files. `stored` may be the table with its rows assigned to other partitions.
+    files. `stored` may be the table with its rows assigned to other partitions, and the `regrouped`
+    ones, which gain rows by that, are rewritten in any case.
     """
     stored = lake.read(table) if stored is None else stored
     before = _take_stock(stored, partition_by)
     wanted = {values: math.ceil(row.bytes / target_file_bytes) for values, row in before.items()}
-    wanted = {values: files for values, files in wanted.items() if files < before[values].files}
+    wanted = {values: files for values, files in wanted.items() if files < before[values].files or values in regrouped}
     after = {}
     if wanted:
         large = {"/".join(values): files for values, files in wanted.items() if files > 1}
@@ -53,21 +57,35 @@ def compact(
     return _as_frame(stored, partition_by, report)
 
 
-def compact_loads(lake: Lakehouse, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Fold the complete loads of each day of a bronze table into the last one's partition; report as `compact` does."""
+def compact_loads(
+    lake: Lakehouse, table: str, target_file_bytes: int = TARGET_FILE_BYTES, days: Collection[str] | None = None
+) -> DataFrame:
+    """Fold the complete loads of each day of a bronze table, or of some `days`, into the last one's partition.
+
+    Reports as `compact` does.
+    """
     through = bronze.last_load(lake)
     loads = sorted((day, int(load)) for day, load in lake.partitions(table) if int(load) <= through)
-    last_of_day = dict(loads)
-    folded = translate(F.col("ingestion_date").cast("string"), last_of_day) if loads else F.col("last_load_id")
-    stored = bronze.read(lake, table).where(F.col("last_load_id") <= through)
+    last_of_day = {day: load for day, load in loads if days is None or day in days}
+    emptied = [(day, str(load)) for day, load in loads if load != last_of_day.get(day, load)]
+    date = F.col("ingestion_date").cast("string")
+    folded = translate(date, last_of_day) if last_of_day else F.col("last_load_id")
+    stored = bronze.read(lake, table).where((F.col("last_load_id") <= through) & date.isin(list(last_of_day)))
     stored = stored.withColumn("last_load_id", folded.cast("bigint"))
-    report = compact(lake, table, bronze.PARTITIONING, target_file_bytes, stored)
-    days = {str(row.ingestion_date) for row in report.where("rewritten").collect()}
-    emptied = [(day, str(load)) for day, load in loads if day in days and load != last_of_day[day]]
+    regrouped = {(day, str(last_of_day[day])) for day, _ in emptied}
+    report = compact(lake, table, bronze.PARTITIONING, target_file_bytes, stored, regrouped)
     lake.detach(table, bronze.PARTITIONING, emptied)
     return report
 
 
+def compact_past_days(lake: Lakehouse, today: dt.date) -> None:
+    """Fold the earlier days that still have several loads, in all bronze tables. No other day is read."""
+    for table in bronze.TABLES:
+        loads = Counter(day for day, _ in lake.partitions(table) if day < today.isoformat())
+        if days := [day for day, count in loads.items() if count > 1]:
+            compact_loads(lake, table, days=days)
+
+
 def compact_raw_days(lake: Lakehouse, table: str, key: str) -> DataFrame:
     """Compact a bronze table, or any raw table partitioned by `ingestion_date`, and report what each day then holds."""
     in_loads = bronze.PARTITIONING[-1] in lake.read(table).columns

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.areas import Area
-from tallylake.functions.documents import as_json, as_map, is_missing, is_object, json_type, scalar_text
-from tallylake.ingest.exports import inspect_files, loadable_files
+from tallylake.functions.documents import as_json, as_map, is_missing, json_type, parse_json, scalar_text
+from tallylake.ingest import bronze
+from tallylake.ingest.exports import loadable_files
 from tallylake.operators.joins import union_drifted
 from tallylake.operators.shaping import conform_column, rename_columns, reorder_columns
+from tallylake.sources.json_ranges import RANGE_BYTES
+from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
 
 _SOURCE = ("load_type", "source_file", "problem")
@@ -18,14 +21,14 @@ def explore_area(spark: SparkSession, landing_root: str, area: Area) -> DataFram
 
     `load_type`, `source_file`, `problem` and the declared fields come first. A declared field takes
     in its camel-case twin, and is null if no file has it. Nothing vanishes: an unreadable file, and
-    an element that is no object, gives a row with only its source and its `problem`.
+    an element that is no object, gives a row with only its source and its `problem`. The files go
+    through a bronze load into scratch tables, so each is read once, and a large one in ranges.
     """
-    files = inspect_files(loadable_files(read_landing(spark, landing_root), [area.name]))
-    files = rename_columns(files, {"path": "source_file"})
-    elements = files.select("load_type", "source_file", F.explode("elements").alias("record"))
-    elements = elements.withColumn("problem", F.when(~is_object(F.col("record")), "not_an_object"))
-    unreadable = files.where(F.col("elements").isNull()).select(*_SOURCE[:2], F.col("verdict").alias("problem"))
-    records = union_drifted(infer_columns(elements, _SOURCE), unreadable)
+    lake, files = Lakehouse.scratch(spark), read_landing(spark, landing_root, whole_up_to=RANGE_BYTES)
+    bronze.append_exports(lake, loadable_files(files, [area.name]))
+    sound = lake.read(area.raw_table).withColumn("record", parse_json(F.col("payload")))
+    set_aside = rename_columns(lake.read(bronze.SET_ASIDE), {"reason": "problem"}).select(*_SOURCE)
+    records = union_drifted(infer_columns(sound, _SOURCE[:2]), set_aside)
     for name in area.json_types:
         first, *others = name.split("_")
         twins = [first + "".join(word.title() for word in others)] if others else []
@@ -34,13 +37,23 @@ def explore_area(spark: SparkSession, landing_root: str, area: Area) -> DataFram
     return reorder_columns(records, leading + [name for name in records.columns if name not in leading])
 
 
-def infer_columns(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def infer_columns(records: DataFrame, keep: tuple[str, ...], most_columns: int = 1000) -> DataFrame:
     """The `keep` columns, and one for each field of any `record`, in the narrowest type that holds it exactly.
 
     That is a boolean, a decimal, or else text, which is JSON for nested values. A name that is taken
-    already, in any case, gets underscores added.
+    already, in any case, gets underscores added. Of more than `most_columns` fields, the rarest stay
+    together as text in the map `other_fields`.
     """
-    fields = as_map(F.col("record"))
+
+    def as_text(value: Column) -> Column:
+        return F.coalesce(scalar_text(value), F.when(~is_missing(value), as_json(value)))
+
+    def add(name: str, column: Column) -> None:
+        while name.lower() in map(str.lower, columns):
+            name += "_"
+        columns[name] = column
+
+    records, fields = records.withColumn("_fields", as_map(F.col("record"))), F.col("_fields")
     values = records.select(F.explode(fields).alias("name", "value")).where(~is_missing(F.col("value")))
     kind, text = json_type(F.col("value")), scalar_text(F.col("value"), ("number",))
     whole, fraction = (F.length(F.regexp_extract(text, r"^-?(\d+)\.?(\d*)\z", group)) for group in (1, 2))
@@ -49,16 +62,18 @@ def infer_columns(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         F.bool_and(F.coalesce(whole > 0, F.lit(False))).alias("decimal"),
         F.max(whole).alias("whole"),
         F.max(fraction).alias("fraction"),
+        F.count("*").alias("records"),
     )
+    commonest = seen.orderBy(F.desc("records"), "name").limit(most_columns + 1).collect()
     columns: dict[str, Column] = {name: F.col(name) for name in keep}
-    for found in sorted(seen.collect(), key=lambda row: (not row.name.islower(), row.name)):
-        value, name = F.try_element_at(fields, F.lit(found.name)), found.name
-        column = F.coalesce(scalar_text(value), F.when(~is_missing(value), as_json(value)))
+    for found in sorted(commonest[:most_columns], key=lambda row: (not row.name.islower(), row.name)):
+        column = as_text(F.try_element_at(fields, F.lit(found.name)))
         if found.boolean:
             column = column.cast("boolean")
         elif found.decimal and found.whole + found.fraction <= 38:
             column = column.cast(f"decimal({found.whole + found.fraction},{found.fraction})")
-        while name.lower() in map(str.lower, columns):
-            name += "_"
-        columns[name] = column
+        add(found.name, column)
+    if len(commonest) > most_columns:
+        rest = F.map_filter(fields, lambda name, _: ~name.isin([found.name for found in commonest[:most_columns]]))
+        add("other_fields", F.transform_values(rest, lambda _, value: as_text(value)))
     return records.select(*(column.alias(name) for name, column in columns.items()))

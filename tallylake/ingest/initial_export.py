@@ -14,7 +14,7 @@ from tallylake.ingest.exports import file_records, loadable_files, with_raw_fiel
 from tallylake.payments.silver import typed_columns
 from tallylake.quality.counts import check_count
 from tallylake.session import materialize, run_together
-from tallylake.sources import folders
+from tallylake.sources import folders, storage
 from tallylake.sources.landing import read_landing
 
 
@@ -28,22 +28,17 @@ def export_history(
     """Write typed rows to `initial/<area>/<run time>-<number>.json`, and return them as read back from there.
 
     Each row comes with its `source_file` and that file's number of `file_records`. Files are written
-    under a hidden folder and get their names only when complete. A row's file follows from its key,
-    so a rerun with the same rows and run time adds just the files that are missing.
+    under a hidden folder and get their names only when complete, from the tasks that wrote them. A
+    row's file follows from its key, so a rerun with the same rows and run time adds just the missing files.
     """
     spark, stamp = rows.sparkSession, f"{run_timestamp(run_time):%Y%m%dT%H%M%S}"
-    size = rows.count()
-    staging, target = f"{landing_root}/_export-{uuid.uuid4().hex}", f"{landing_root}/initial/{area.name}"
-
-    def release(folder: str) -> None:
-        (part,) = (name for name in folders.children(spark, f"{staging}/{folder}") if name.startswith("part-"))
-        folders.move_if_absent(spark, f"{staging}/{folder}/{part}", f"{target}/{stamp}-{folder.partition('=')[2]}.json")
-
+    size, root = rows.count(), folders.qualified(spark, landing_root)
+    staging, target = f"{root}/_export-{uuid.uuid4().hex}", f"{root}/initial/{area.name}"
+    texts = _files(rows, area, size, records_per_file)
+    texts = texts.select(F.format_string(f"{stamp}-%d.json", "number").alias("name"), "content")
     try:
-        _files(rows, area, size, records_per_file).write.partitionBy("number").text(staging)
         folders.create(spark, target)
-        written = [name for name in folders.children(spark, staging) if name.startswith("number=")]
-        run_together(spark, *[partial(release, folder) for folder in written])
+        (_publish_in_tasks if storage.is_reachable(root) else _publish_through_spark)(texts, staging, target)
     finally:
         folders.remove(spark, staging)
 
@@ -54,6 +49,26 @@ def export_history(
     return exported.withColumn("file_records", F.count("*").over(Window.partitionBy("source_file")))
 
 
+def _publish_in_tasks(texts: DataFrame, staging: str, target: str) -> None:
+    folders.create(texts.sparkSession, staging)
+    publish = partial(storage.publish_texts, staging=staging, target=target)
+    lines = texts.withColumn("content", F.concat("content", F.lit("\n")))
+    lines.mapInArrow(publish, "name string").write.format("noop").mode("overwrite").save()
+
+
+def _publish_through_spark(texts: DataFrame, staging: str, target: str) -> None:
+    """For a file system that only Spark can open; the application then has to rename each file."""
+    spark = texts.sparkSession
+
+    def release(folder: str) -> None:
+        (part,) = (name for name in folders.children(spark, f"{staging}/{folder}") if name.startswith("part-"))
+        folders.move_if_absent(spark, f"{staging}/{folder}/{part}", f"{target}/{folder.removeprefix('name=')}")
+
+    texts.write.partitionBy("name").text(staging)
+    written = [name for name in folders.children(spark, staging) if name.startswith("name=")]
+    run_together(spark, *[partial(release, folder) for folder in written])
+
+
 def _files(rows: DataFrame, area: Area, size: int, records_per_file: int) -> DataFrame:
     """The `number` and text of each file. Keys are hashed to buckets that seldom need a second file."""
     buckets = max(1, math.ceil(size / (0.9 * records_per_file)))

@@ -6,7 +6,10 @@ direct access, which Arrow has to local and mounted disks, HDFS, S3, Google and
 """
 
 import sys
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -32,3 +35,19 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     authority, _, below = rest.removeprefix("//").partition("/")
     system, top = fs.FileSystem.from_uri(f"{_SCHEMES[scheme]}://{authority}/")
     return system, f"{top.rstrip('/')}/{below}"
+
+
+def publish_texts(batches: Iterator[pa.RecordBatch], staging: str, target: str) -> Iterator[pa.RecordBatch]:
+    """Write each row's `content` in the folder `staging`, and move it to its `name` in `target` unless that is taken.
+
+    No reader sees half a file, and a retried task adds just the files that are missing.
+    """
+    (system, staging), (_, target) = locate(staging), locate(target)
+    for batch in batches:
+        for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            if not system.get_file_info(f"{target}/{name}").is_file:
+                unfinished = f"{staging}/{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished, compression=None) as file:
+                    file.write(content.as_buffer())
+                system.move(unfinished, f"{target}/{name}")
+        yield batch.select(["name"])

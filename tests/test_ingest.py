@@ -7,19 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.areas import ENTITY, TRANSACTION
+from tallylake.functions.documents import parse_json
 from tallylake.ingest import bronze, exports, queries, uploads
-from tallylake.ingest.compaction import compact_raw_days
-from tallylake.ingest.explore import explore_area
+from tallylake.ingest.compaction import compact_past_days, compact_raw_days
+from tallylake.ingest.explore import explore_area, infer_columns
 from tallylake.ingest.initial_export import export_history
 from tallylake.payments import silver
 from tallylake.plans.upload_load import load_uploads
-from tallylake.sources import folders
+from tallylake.sources import folders, storage
+from tallylake.sources.file_versions import stream_versions
 from tallylake.sources.landing import read_landing, stream_landing
 from tallylake.streaming.loads import ingest_files
 from tests.support import (
     WRITER,
     Stop,
     by_key,
+    day,
+    frame,
     input_rows,
     instant,
     landed,
@@ -165,6 +169,30 @@ def test_exploring_unites_folders_whose_fields_differ(spark, tmp_path):
     }
 
 
+def test_fields_beyond_the_most_columns_stay_in_a_map(spark):
+    texts = frame(spark, "n int, text string", [(1, '{"a": 1.5, "b": [1]}'), (2, '{"a": 2, "c": "x"}')])
+    found = infer_columns(texts.withColumn("record", parse_json(F.col("text"))), ("n",), most_columns=1)
+    assert found.orderBy("n").collect() == [(1, 1.5, {"b": "[1]"}), (2, 2, {"c": "x"})]
+
+
+def test_the_plain_ingestion_stream_can_reload_overwritten_files(spark, lake, tmp_path):
+    for key in ("first", "second", None):
+        root = write_files(tmp_path / "landing", {"daily/transaction/a.json": json.dumps({"id": key})} if key else {})
+        ingest_files(lake, stream_versions(spark, root), str(tmp_path / "checkpoint")).awaitTermination()
+    assert rows(bronze.raw_records(lake), "record_key", "load_id") == [("first", 1), ("second", 2)]
+
+
+def test_past_days_fold_to_one_partition_each_also_if_they_are_empty(spark, lake):
+    for n, area in enumerate(["transaction", "entity", "entity", "entity"]):
+        files = table(spark, "landing_files", [landed(f"daily/{area}/{n}.json", {})])
+        bronze.append_exports(lake, files, instant(f"2025-07-0{1 + n // 2}"))
+    before = rows(bronze.raw_records(lake).drop("last_load_id"))
+    compact_past_days(lake, day("2025-07-02"))
+    assert rows(bronze.raw_records(lake).drop("last_load_id")) == before
+    for name in bronze.TABLES:
+        assert sorted(lake.partitions(name)) == [("2025-07-01", "2"), ("2025-07-02", "3"), ("2025-07-02", "4")]
+
+
 def test_numbers_keep_their_value_through_bronze_and_uploads(spark, lake):
     first = '{"id": 1.50, "merchant_id": 1e2, "gross_amount": 1234567890123456.78e0, "size": 1e400}'
     records = f'[{first}, {{"id": {"7" * 40}}}]'
@@ -224,8 +252,10 @@ def test_the_initial_export_comes_back_unchanged_also_after_a_stop(spark, tmp_pa
             raise Stop(target)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(storage, "is_reachable", lambda _: False)
         patch.setattr(folders, "move_if_absent", stopping)
         export_history(posted, str(tmp_path), instant("2025-07-01"), 3)
+    next(tmp_path.glob("initial/transaction/*-1.json")).unlink()
     exported = export_history(posted, str(tmp_path), instant("2025-07-01"), 3)
     assert rows(exported, *posted.columns[:-1]) == rows(posted, *posted.columns[:-1])
     assert os.listdir(tmp_path) == ["initial"]
