@@ -9,13 +9,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.finance.validation import validate_workbooks
 from tallylake.functions.dates import run_timestamp
 from tallylake.payments.inputs import merchants, pending, posted
 from tallylake.plans import daily_load, full_refresh, maintenance, reporting_model, upload_load
 from tallylake.session import build_session
+from tallylake.sources.json_ranges import RANGE_BYTES
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
 from tallylake.sources.tables import read_table
+from tallylake.streaming import folder_load
 
 PACKAGES = ("ingest", "payments", "finance", "revenue", "quality", "operations", "models", "plans")
 
@@ -46,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = commands.add_parser("refresh", help="load new landed files and rebuild everything up to the report feed")
     refresh.add_argument("--landing", required=True, help=_LANDING)
-    daily = commands.add_parser("daily", help="merge what is new and refresh only the months that it affects")
+    daily = commands.add_parser("daily", help="merge what is new and carry only its changes to the report feed")
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help=_LANDING)
     source.add_argument("--data", help=f"{_DATA}, for raw transactions that are already loaded")
@@ -55,8 +58,15 @@ def _parser() -> argparse.ArgumentParser:
     model = commands.add_parser("model", help="refresh the feed, worksheet and calendar tables that reports read")
     for job in (uploads, model):
         job.add_argument("--data", required=True, help=_DATA)
+    watch = commands.add_parser("watch", help="stream new and overwritten files to silver and on to the report feed")
+    watch.add_argument("--landing", required=True, help="landing folder")
+    watch.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    watch.add_argument("--every", help='how often to look, like "5 minutes"; without it, catch up and stop')
+    watch.add_argument("--envelopes", action="store_true", help="the files are uploads, with their records inside")
+    workbooks = commands.add_parser("workbooks", help="check the finance workbooks before they are loaded")
+    workbooks.add_argument("--landing", required=True, help=_LANDING)
     compact = commands.add_parser("compact", help="fold small loads and merges into few large files")
-    for job in (refresh, daily, uploads, model, compact):
+    for job in (refresh, daily, uploads, model, watch, workbooks, compact):
         job.add_argument("--root", required=True, help="folder for the stored tables")
         job.add_argument("--prefix", default="", help="put before every namespace in the catalog")
     return parser
@@ -70,12 +80,29 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _watch(lake: Lakehouse, options: argparse.Namespace) -> None:
+    places, choices = (lake, options.landing, options.checkpoint), {"envelopes": options.envelopes, "reports": True}
+    if options.every:
+        folder_load.watch_landing(*places, options.every, **choices).awaitTermination()
+    else:
+        folder_load.catch_up(*places, **choices)
+
+
+def _workbook_files(spark: SparkSession, landing: str) -> DataFrame:
+    files = read_landing(spark, landing, "*.xlsx")
+    return files.where(files.workbook.isNotNull() | files.path.endswith(".xlsx"))
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = Lakehouse(spark, options.root, options.prefix)
     if options.command == "refresh":
         full_refresh.refresh_all(lake, options.landing)
     elif options.command == "uploads":
         upload_load.uploads_to_report(lake, read_table(spark, options.data, "upload_requests"))
+    elif options.command == "watch":
+        _watch(lake, options)
+    elif options.command == "workbooks":
+        validate_workbooks(lake, _workbook_files(spark, options.landing)).groupBy("verdict").count().show()
     elif options.command == "compact":
         for table, folded in maintenance.compact_all(lake).items():
             print(f"{table:40}{folded} folded")
@@ -85,7 +112,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.data:
         daily_load.run_daily_load(lake, pending(spark, options.data), merchants(spark, options.data), options.cutoff)
     else:
-        files = read_landing(spark, options.landing)
+        files = read_landing(spark, options.landing, whole_up_to=RANGE_BYTES)
         if options.cutoff:
             files = files.where(files.modified_at < run_timestamp(options.cutoff))
         daily_load.load_new_files(lake, files)

@@ -2,7 +2,8 @@
 
 Each takes a streaming DataFrame and a checkpoint folder, and returns the started query. By default
 it works through what has arrived and stops; pass `every="5 minutes"` to keep it running. Its tables
-exist from the start, even while nothing has arrived.
+exist from the start, even while nothing has arrived. `folder_load` takes a landing folder instead of a
+DataFrame, and `batch_log` records the batches of any stream.
 
 None uses a watermark, because a correction or a file may be months late and must still count.
 State that grows with the data lives in the stored tables. Spark's own state holds only aggregates

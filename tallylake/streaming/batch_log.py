@@ -73,7 +73,10 @@ def logged_batches(lake: Lakehouse, job: str) -> Iterator[None]:
 
 
 def stream_report(log: DataFrame) -> DataFrame:
-    """Per job of `logged_batches`: its batches, failures, rows and seconds, and whether a batch missed the target."""
+    """Per job of `logged_batches`: its batches, failures, rows and seconds, and whether a batch missed the target.
+
+    Rows are those that Spark read from the sources, so a job that scans a batch twice counts them twice.
+    """
     is_batch = F.map_contains_key("counts", "batch_id")
     jobs = log.where(F.col("stage") == "run").groupBy("job").agg(
         F.count_if(is_batch).alias("batches"),

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.areas import AREA_NAMES, AREAS, Area
+from tallylake.areas import AREA_NAMES, AREAS, ENTITY, TRANSACTION, Area
+from tallylake.functions.dates import run_timestamp
 from tallylake.functions.money import TOTAL
 from tallylake.ingest import bronze
+from tallylake.ingest.compaction import compact_past_days
 from tallylake.operations.run_log import RunLog
+from tallylake.payments import silver
+from tallylake.plans import layers
 from tallylake.plans.refinement import merged_load, rank_by_file, refine
 from tallylake.session import materialized, run_together
 from tallylake.sources.file_versions import stream_versions
@@ -30,12 +34,15 @@ def watch_landing(
     every: str = "1 minute",
     envelopes: bool = False,
     label: str | None = None,
+    reports: bool = False,
 ) -> StreamingQuery:
     """Look at a landing folder `every` so often, and load each version of each file once, into bronze and silver.
 
     Overwriting a file corrects its records and deletes none. Records rank as `rank_by_file` says, so
     the batching doesn't matter. Names that start with a dot or an underscore load like any other, and
     files outside the load folders are set aside by name. With `envelopes`, files are stored uploads.
+    With `reports`, each batch goes on to the summaries and the report feed. Once a day is over, its
+    many small bronze loads are folded into one.
 
     Every attempt at a batch is a run in the log, under `label`. Its figures are stored before the
     merge that they describe, and a restart first completes the merges that a kill left undone.
@@ -49,6 +56,9 @@ def watch_landing(
             for load_id in range(min(merged.values()) + 1, bronze.last_load(lake) + 1):
                 merge = partial(_merge_load, lake, log, load_id, _file_counts(lake, load_id))
                 run_together(lake.spark, *[partial(merge, area) for area in AREAS if merged[area] < load_id])
+            if reports:
+                layers.refresh(lake, TRANSACTION, silver.as_merchants(silver.read(lake, ENTITY)), None, log)
+            compact_past_days(lake, run_timestamp().date())
 
     with RunLog(lake, f"{JOB}_start", label=label):
         tables = [partial(bronze.ensure_tables, lake), *[partial(rank_by_file, lake, area) for area in AREAS]]
@@ -57,11 +67,9 @@ def watch_landing(
     return start(versions, apply_batch, checkpoint, every)
 
 
-def catch_up(
-    lake: Lakehouse, landing_root: str, checkpoint: str, envelopes: bool = False, label: str | None = None
-) -> None:
-    """Run `watch_landing` until it has loaded all that has landed."""
-    query = watch_landing(lake, landing_root, checkpoint, "0 seconds", envelopes, label)
+def catch_up(lake: Lakehouse, landing_root: str, checkpoint: str, **options) -> None:
+    """Run `watch_landing`, with its `options`, until it has loaded all that has landed."""
+    query = watch_landing(lake, landing_root, checkpoint, "0 seconds", **options)
     try:
         query.processAllAvailable()
     finally:
@@ -73,12 +81,13 @@ def load_report(log: DataFrame) -> DataFrame:
 
     A load counts as the first attempt that got to its merge saw it, since a later one finds its keys
     merged already. `batches` and `duration_s` include killed attempts, the latter as far as they
-    had saved it. `amount_total` sums the area's main amount, and is null while that has no value.
+    had saved it; it is the area's merges plus the bronze loads that all areas share.
+    `amount_total` sums the area's main amount, and is null while that has no value.
     """
     stage, is_merge = F.col("stage"), F.map_contains_key("counts", "inserted")
     starts = log.where(F.col("job") == f"{JOB}_start").groupBy("label").agg(F.min("run_id").alias("first_run"))
     cells = starts.withColumn("area", F.explode(F.lit(list(AREA_NAMES))))
-    batches = log.where(F.col("job") == JOB)
+    batches = log.where((F.col("job") == JOB) & stage.isin("run", "bronze", *AREA_NAMES))
     concerned = F.when(stage.isin(*AREA_NAMES), F.array(stage)).otherwise(F.lit(list(AREA_NAMES)))
     effort = batches.select(
         "label",
@@ -98,8 +107,8 @@ def load_report(log: DataFrame) -> DataFrame:
         return F.sum(name).over(Window.partitionBy("area").orderBy("first_run"))
 
     amount_total = F.when(so_far("amounts") > 0, so_far("amount")).cast(TOTAL).alias("amount_total")
-    silver = [so_far("inserted").alias("silver_rows"), amount_total]
-    return report.select("label", "area", *_FILE_COUNTS, *_ROW_COUNTS, *silver, "batches", "duration_s")
+    afterwards = [so_far("inserted").alias("silver_rows"), amount_total]
+    return report.select("label", "area", *_FILE_COUNTS, *_ROW_COUNTS, *afterwards, "batches", "duration_s")
 
 
 def _merge_load(lake: Lakehouse, log: RunLog, load_id: int, files: Mapping[str, dict], area: Area) -> None:

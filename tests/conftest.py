@@ -9,7 +9,11 @@ from tests.odd_data import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that every test also shows that days don't depend on its time zone."""
+    """A session far from UTC, so that every test also shows that days don't depend on its time zone.
+
+    Its Python workers don't look in the current folder, so like a cluster's they lack this package.
+    """
+    os.environ["PYTHONSAFEPATH"] = "1"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
