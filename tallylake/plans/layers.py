@@ -255,11 +255,11 @@ def _stored_groups(lake: Lakehouse, net: DataFrame, months: list[str], renamed:
     """The stored rows of the groups with net changes, and all those of the `renamed` merchants."""
     found = []
     for grain in _GRAINS:
-        stored = grain.from_table(grain.table(lake).state())
-        keys = net.where(F.col("grain") == grain.name).select("group_key")
-        found.append(stored.where(F.col("year_month").isin(months)).join(keys, "group_key", "left_semi"))
+        table, keys = grain.table(lake), net.where(F.col("grain") == grain.name).select("group_key")
+        found.append(grain.from_table(table.matching(keys).where(F.col("year_month").isin(months))))
         if renamed is not None:
-            found.append(stored.join(keys, "group_key", "left_anti").join(renamed, "merchant_id", "left_semi"))
+            others = table.state().join(keys, "group_key", "left_anti")
+            found.append(grain.from_table(others.join(renamed, "merchant_id", "left_semi")))
     return reduce(DataFrame.unionByName, found)
 
 

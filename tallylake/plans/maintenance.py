@@ -4,7 +4,7 @@ from tallylake.areas import MERCHANT_FEE, TRANSACTION
 from tallylake.ingest import bronze, uploads
 from tallylake.ingest.compaction import compact_loads
 from tallylake.payments import silver
-from tallylake.plans import layers
+from tallylake.plans import layers, partial_refresh
 from tallylake.plans.upload_load import uploaded
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.streaming import loads, monitors
@@ -18,7 +18,7 @@ def compact_all(lake: Lakehouse) -> dict[str, int]:
     folded = {name: compact_loads(lake, name).where("rewritten").count() for name in bronze.TABLES if lake.exists(name)}
     areas = [TRANSACTION, MERCHANT_FEE, uploaded(TRANSACTION), uploaded(MERCHANT_FEE), loads.LIVE, loads.UPLOADED]
     merged = [*(silver.table(lake, area) for area in areas), *layers.tables(lake)]
-    merged += [loads.live_summary(lake), monitors.pickup_table(lake)]
+    merged += [partial_refresh.daily_totals(lake), loads.live_summary(lake), monitors.pickup_table(lake)]
     if lake.exists(uploads.ENVELOPES):
         merged.append(uploads.envelope_table(lake))
     return folded | {table.name: table.fold() for table in merged if lake.exists(table.changes)}

@@ -1,4 +1,4 @@
-"""Refreshing part of a stored summary: the days that changes touch, or a fixed recent window."""
+"""Refreshing part of a stored summary: the merchant-days that changes touch, or a fixed recent window."""
 
 import datetime as dt
 from collections.abc import Collection
@@ -8,36 +8,53 @@ from pyspark.sql import functions as F
 
 from tallylake.areas import TRANSACTION
 from tallylake.functions.dates import UNDATED
+from tallylake.operators.deltas import group_key
+from tallylake.operators.joins import join_null_safe
 from tallylake.operators.shaping import refresh_window
 from tallylake.payments import silver
 from tallylake.payments.gold import MERCHANT_DAY, settlement_summary
 from tallylake.payments.silver import BY_MONTH, with_month
-from tallylake.sources.lakehouse import Lakehouse, Partition, in_partitions
+from tallylake.session import Tally, materialized
+from tallylake.sources.lakehouse import Lakehouse, Partition, in_partitions, partitions_of
+from tallylake.sources.merge import MergedTable
 
 DAILY_TOTALS = "gold.settlement_daily"
 WINDOWED_FEED = "reporting.settlement_feed"
 
 Days = Collection[dt.date | None]
 
+_EPOCH = dt.date(1970, 1, 1)
+
+
+def daily_totals(lake: Lakehouse) -> MergedTable:
+    return MergedTable(lake, DAILY_TOTALS, ("group_key",), BY_MONTH, ("group_key",))
+
 
 def rebuild_daily_totals(lake: Lakehouse) -> DataFrame:
     """Store the settlement summary of all silver transactions, partitioned by month."""
-    return lake.replace(DAILY_TOTALS, with_month(settlement_summary(silver.read(lake, TRANSACTION))), BY_MONTH)
+    summary, transactions = daily_totals(lake), silver.table(lake, TRANSACTION)
+    rows = _keyed(settlement_summary(transactions.read()))
+    summary.ensure(rows.schema)
+    summary.publish(summary.draft_whole(rows, size=transactions.size()))
+    return summary.read()
 
 
 def merge_and_refresh_days(lake: Lakehouse, raw: DataFrame) -> Days:
-    """Merge a load into silver, recompute the `DAILY_TOTALS` of the days it touches, and return those.
+    """Merge a load into silver, bring `DAILY_TOTALS` up to it, and return the days that it touches.
 
-    The days are those that changed transactions leave and enter; None stands for no date. The
-    summary is refreshed from the drafted merge before silver is switched, so that after a stop a
-    rerun still finds the days that were left.
+    The days are those that changed transactions leave and enter; None stands for no date. Only
+    their merchants' rows of these days are summed anew and written. The summary is refreshed from
+    the drafted merge before silver is switched, so that after a stop a rerun still finds the days
+    that were left.
     """
-    table = silver.table(lake, TRANSACTION)
+    table, day = silver.table(lake, TRANSACTION), F.col("activity_date")
     merge = table.draft(with_month(silver.current_records(raw, TRANSACTION)), check_key=False)
-    dates = table.replaced_by(merge).select("activity_date").union(merge.rows.select("activity_date")).distinct()
-    days = [day for (day,) in dates.collect()]
-    merged = table.after(merge).where(in_partitions(BY_MONTH, _months_of(days)) & on_days(days))
-    _replace_days(lake, DAILY_TOTALS, settlement_summary(merged), days)
+    tally = Tally(days=F.collect_set(F.unix_date(day)), undated=F.count_if(day.isNull()))
+    with materialized(tally(table.signed_changes(merge).select(*MERCHANT_DAY).distinct())) as touched:
+        days = [_EPOCH + dt.timedelta(number) for number in tally["days"] or ()] + [None] * bool(tally["undated"])
+        merged = table.after(merge).where(in_partitions(BY_MONTH, _months_of(days)) & on_days(days))
+        fresh = join_null_safe(touched, settlement_summary(merged), MERCHANT_DAY)
+        _upsert_totals(daily_totals(lake), fresh.withColumn("deleted", F.col("transaction_count").isNull()))
     table.publish(merge)
     return days
 
@@ -60,6 +77,19 @@ def on_days(days: Days) -> Column:
     return F.when(F.col("activity_date").isNull(), None in days).otherwise(listed)
 
 
+def _keyed(totals: DataFrame) -> DataFrame:
+    return with_month(totals.withColumn("group_key", group_key(*MERCHANT_DAY)))
+
+
+def _upsert_totals(summary: MergedTable, totals: DataFrame) -> None:
+    """Upsert and delete merchant-days, and remove the months that are left without any."""
+    tally = Tally(shrunk=F.collect_set(F.when(F.col("deleted"), F.col("year_month"))))
+    summary.publish(summary.draft(_keyed(totals), last_step=tally, check_key=False))
+    if shrunk := {(month,) for month in tally["shrunk"] or ()}:
+        filled = partitions_of(summary.read().where(in_partitions(BY_MONTH, shrunk)), BY_MONTH)
+        summary.lake.detach(summary.base, BY_MONTH, shrunk - set(filled))
+
+
 def _months_of(days: Days) -> set[Partition]:
     return {(UNDATED if day is None else day.isoformat()[:7],) for day in days}
 

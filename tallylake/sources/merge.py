@@ -16,6 +16,9 @@ from tallylake.sources.lakehouse import Buckets, Draft, Lakehouse, in_partitions
 # So many merges of one size are folded into one, and changes go into a base that is this many times their size.
 TIER_SIZE = 4
 
+# From so many buckets on, up to so many keys are looked up one by one.
+_LOOKUP_BUCKETS, _LOOKUP_KEYS = 16, 4096
+
 _FOLDED = "folded_through"
 
 
@@ -149,8 +152,16 @@ class MergedTable:
             self._fold_tiers()
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The `state` of the keys that `rows` have."""
-        return self.state().join(rows.select(*self.keys), list(self.keys), "left_semi")
+        """The `state` of the keys that `rows` have, which should be cheap to read twice.
+
+        Fewer keys than there are buckets become a filter, so that only their buckets are opened.
+        """
+        keys, buckets = rows.select(*self.keys), self.lake.bucket_count(self.base)
+        if len(self.keys) == 1 and buckets >= _LOOKUP_BUCKETS:
+            few = [key for (key,) in keys.take(min(buckets, _LOOKUP_KEYS))]
+            if len(few) < min(buckets, _LOOKUP_KEYS):
+                return self.state().where(F.col(self.keys[0]).isin(few))
+        return self.state().join(keys, list(self.keys), "left_semi")
 
     def replaced_by(self, draft: Draft) -> DataFrame:
         """The current rows that publishing the draft of an upsert will hide."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from hypothesis import given
@@ -50,6 +51,17 @@ def test_neither_a_merge_nor_a_read_shuffles_the_base(spark, lake, monkeypatch,
             assert result.count() == size
 
 
+def test_a_few_keys_are_looked_up_in_their_own_buckets_only(spark, lake, monkeypatch):
+    monkeypatch.setattr(lakehouse, "_BUCKET_BYTES", 2**10)
+    table = stored(lake, items(spark, 2000))
+    table.publish(table.draft(items(spark, 2, first=1999).withColumn("value", F.lit(1)), ["value"]))
+    found = table.matching(items(spark, 4, first=1998))
+    assert rows(found, "value") == [(0,), (1,), (1,)] and table.matching(items(spark, 16)).count() == 16
+    with settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert re.search("SelectedBucketsCount: [1-4] out of 16", plan)
+
+
 def test_a_table_that_outgrows_its_buckets_gets_more(spark, lake, monkeypatch):
     table = stored(lake, items(spark, 10))
     monkeypatch.setattr(lakehouse, "_BUCKET_BYTES", 2**16)

@@ -210,7 +210,8 @@ def test_refreshed_days_equal_a_rebuild_and_spare_other_months(spark, lake):
         assert set(days) == expected_days
         stored = lake.read(partial_refresh.DAILY_TOTALS)
         assert rows(stored.drop("year_month")) == rows(gold.settlement_summary(silver.read(lake, TRANSACTION)))
-    assert sorted(lake.partitions(partial_refresh.DAILY_TOTALS)) == [("2024-02",), ("2024-03",)]
+    assert lake.read(partial_refresh.daily_totals(lake).changes).where("activity_date = '2024-02-01'").isEmpty()
+    assert sorted(lake.partitions(partial_refresh.daily_totals(lake).base)) == [("2024-02",), ("2024-03",)]
     assert march[0] in stored.inputFiles()
 
 
