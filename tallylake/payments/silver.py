@@ -101,7 +101,8 @@ def ensure_table(lake: Lakehouse, area: Area, extra_columns: str = "ingestion_ts
 def note_schema(lake: Lakehouse, area: Area) -> None:
     """Keep an area's added fields and other spellings with its silver table, for all further loads."""
     changes = {"added": list(map(dataclasses.astuple, area.added)), "spellings": area.spellings}
-    lake.set_bookmark(area.silver_table, _SCHEMA_CHANGES, json.dumps(changes))
+    # Spark blanks out a property that holds a word such as "token" or "url", as a field's name may.
+    lake.set_bookmark(area.silver_table, _SCHEMA_CHANGES, json.dumps(changes).encode().hex())
 
 
 def as_stored(lake: Lakehouse, area: Area) -> Area:
@@ -109,7 +110,7 @@ def as_stored(lake: Lakehouse, area: Area) -> Area:
     noted = lake.bookmark(area.silver_table, _SCHEMA_CHANGES)
     if not noted:
         return area
-    changes = json.loads(noted)
+    changes = json.loads(bytes.fromhex(noted))
     added = tuple(AddedField(name, data_type, tuple(path)) for name, data_type, path in changes["added"])
     return dataclasses.replace(area, added=added, spellings=tuple(map(tuple, changes["spellings"])))
 

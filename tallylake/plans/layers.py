@@ -17,7 +17,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.areas import ENTITY, Area
+from tallylake.areas import ENTITY, TRANSACTION, Area
 from tallylake.functions.dates import month_start, run_timestamp
 from tallylake.operations.run_log import RunLog
 from tallylake.operators.deltas import Totals, group_key
@@ -112,7 +112,7 @@ def rebuild(
     The writes count them as they go.
     """
     run_time, merge_no = run_timestamp(run_time), merges.follow(lake, area)
-    transactions, drafts = silver.table(lake, area), []
+    transactions, publications = silver.table(lake, area), []
     size = transactions.size()
 
     def write(name: str, table: MergedTable, rows: DataFrame, size: int | None = None) -> tuple[Draft, Tally]:
@@ -122,7 +122,7 @@ def rebuild(
             tally = Tally(rows=F.count("*"), transactions=F.sum(count))
             draft = table.draft_whole(rows, tally, size)
             stage.row_count = tally["rows"]
-        drafts.append(partial(table.publish, draft))
+        publications.append(partial(table.publish, draft))
         return draft, tally
 
     def summarize(name: str, grain: _Grain, figures: DataFrame, size: int | None = None) -> tuple[Draft, Tally]:
@@ -149,7 +149,7 @@ def rebuild(
         check_count("transactions in the daily summary", days["transactions"], facts["rows"])
         check_count("transactions in the monthly summary", months["transactions"], facts["rows"])
         lake.set_bookmark(area.silver_table, _PROGRESS, "")
-        run_together(lake.spark, *drafts)
+        run_together(lake.spark, *publications)
     sizes = {"silver_rows": facts["rows"], "daily_rows": days["rows"], "monthly_rows": months["rows"]}
     window = [str(feed_start), str(run_time.date())]
     _finish(lake, area, _Progress(lake.next_load_id(CHANGE_LOG) - 1, run_time.isoformat(), merge_no, window, sizes))
@@ -193,14 +193,17 @@ def refresh(
         _upsert(lake, area, run)
 
 
-def change_feed(lake: Lakehouse) -> DataFrame:
+def change_feed(lake: Lakehouse, area: Area = TRANSACTION) -> DataFrame:
     """For each refresh, by `run_no`, the rows of the `day` and `month` summaries that it changed.
 
     `change_type` is `insert`, `delete`, `update` for another count or total, or `relabel` for other
     merchant attributes alone. A row shows its state after the run, or before it if it was deleted.
+    A run appears only once no restart can alter it any more.
     """
     shown = (*ENTITY.texts, *_FIGURES)
     log = lake.read(CHANGE_LOG).where((F.col("grain") != _MERCHANT.name) & F.col("change_type").isNotNull())
+    if done := _progress(lake, area):
+        log = log.where(F.col("run_no") <= done.run_no)
     last_state = {name: F.when(F.col("deleted"), F.col("before")[name]).otherwise(F.col(name)) for name in shown}
     run_no = F.col("run_no").cast("int")
     return log.withColumns(last_state).select(run_no, *_GROUP, "change_type", *shown, *warehouse.payment_ratios())

@@ -12,6 +12,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from posixpath import dirname
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +31,7 @@ _LISTING = pa.schema(
     {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64(), "location": pa.string()}
 )
 _DAY_NS = 86_400 * 10**9
+_MOST_TASKS = 64
 
 
 def stream_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -49,38 +51,54 @@ class FileVersions(DataSource):
 
 
 @dataclass
-class _Days(InputPartition):
+class _Share(InputPartition):
+    """One task's part of a batch: the files of some `days` that lie directly in some `folders`."""
+
     days: frozenset[str]
+    folders: list[str]
 
 
 class _Reader(DataSourceStreamReader):
     def __init__(self, root: str):
         self.root = root
+        self.system, self.top = storage.locate(root)
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
         checksums = Counter()
-        for day, version in self._versions():
-            checksums[day] ^= int.from_bytes(hashlib.blake2b(repr(version).encode(), digest_size=12).digest())
+        for entry in self._walk():
+            if entry.is_file:
+                digest = hashlib.blake2b(repr(self._describe(entry)).encode(), digest_size=12).digest()
+                checksums[_day(entry)] ^= int.from_bytes(digest)
         return {day: f"{checksum:x}" for day, checksum in sorted(checksums.items())}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [_Days(frozenset(day for day, checksum in end.items() if start.get(day) != checksum))]
+        days = frozenset(day for day, checksum in end.items() if start.get(day) != checksum)
+        busy = sorted({dirname(entry.path) for entry in self._walk() if entry.is_file and _day(entry) in days})
+        return [_Share(days, busy[task::_MOST_TASKS]) for task in range(min(len(busy), _MOST_TASKS) or 1)]
 
-    def read(self, partition: _Days) -> Iterator[pa.RecordBatch]:
-        changed = ((*file, f"{self.root}/{file[0]}") for day, file in self._versions() if day in partition.days)
+    def read(self, partition: _Share) -> Iterator[pa.RecordBatch]:
+        entries = itertools.chain.from_iterable(map(self._list, partition.folders))
+        changed = (self._describe(entry) for entry in entries if entry.is_file and _day(entry) in partition.days)
         return (pa.record_batch(list(map(list, zip(*rows))), _LISTING) for rows in itertools.batched(changed, 10_000))
 
-    def _versions(self) -> Iterator[tuple[str, tuple[str, int, int]]]:
-        """The day, and the path, time and size, of each file. Only one folder's list is held at a time."""
-        system, top = storage.locate(self.root)
-        waiting = [top]
+    def _walk(self) -> Iterator[fs.FileInfo]:
+        """Everything below the root. Only one folder's list is held at a time."""
+        waiting = [self.top]
         while waiting:
-            for entry in system.get_file_info(fs.FileSelector(waiting.pop(), allow_not_found=True)):
-                if entry.type == fs.FileType.Directory:
-                    waiting.append(entry.path)
-                elif entry.is_file:
-                    path = entry.path.removeprefix(top).lstrip("/")
-                    yield str(entry.mtime_ns // _DAY_NS), (path, entry.mtime_ns // 1000, entry.size)
+            entries = self._list(waiting.pop())
+            waiting += [entry.path for entry in entries if entry.type == fs.FileType.Directory]
+            yield from entries
+
+    def _list(self, folder: str) -> list[fs.FileInfo]:
+        return self.system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
+    def _describe(self, file: fs.FileInfo) -> tuple[str, int, int, str]:
+        path = file.path.removeprefix(self.top).lstrip("/")
+        return path, file.mtime_ns // 1000, file.size, f"{self.root}/{path}"
+
+
+def _day(file: fs.FileInfo) -> str:
+    return str(file.mtime_ns // _DAY_NS)

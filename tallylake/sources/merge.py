@@ -238,7 +238,7 @@ class MergedTable:
         return rows.select("*", *[F.lit(None).cast(column.dataType).alias(column.name) for column in missing])
 
     def _query(self, names: Sequence[str]) -> str:
-        columns, keys = ", ".join(names), ", ".join(self.keys)
+        columns, keys = ", ".join(f"`{name}`" for name in names), ", ".join(self.keys)
         base, changes = self.lake.name(self.base), self.lake.name(self.changes)
         same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self.keys)
         return f"""

@@ -3,6 +3,7 @@
 import pytest
 
 from tallylake.areas import TRANSACTION, AddedField
+from tallylake.functions.money import MONEY
 from tallylake.operations import retention
 from tallylake.payments import silver
 from tallylake.plans import daily_load
@@ -10,7 +11,7 @@ from tallylake.plans.evolution import evolve
 from tallylake.plans.queries import GAINED_FIELDS, OTHER_SPELLINGS
 from tallylake.plans.recovery import load_silver, rehearse_recovery
 from tallylake.sources.lakehouse import Lakehouse
-from tests.support import Stop, by_key, instant, landed, money, rows, stopped_before, table
+from tests.support import Stop, by_key, day, instant, landed, money, rows, stopped_before, table
 
 
 def test_history_is_backfilled_once_and_later_loads_use_the_new_schema(spark, lake):
@@ -48,12 +49,15 @@ def test_history_is_backfilled_once_and_later_loads_use_the_new_schema(spark, la
             evolve(lake, TRANSACTION, [clash])
 
 
-def test_amounts_found_under_another_spelling_reach_the_feed_at_the_next_load(spark, lake):
-    record = {"id": "t", "merchant_id": "m", "activity_date": "2024-01-05", "settlementAmount": 5}
+def test_changes_add_up_and_restated_amounts_reach_the_feed_at_the_next_load(spark, lake):
+    record = {"id": "t", "merchant_id": "m", "activity_date": "2024-01-05", "settlementAmount": 5, "url": "x"}
+    record |= {"from": "2024-1-4", "card token": {"limit": "1e1"}}
     files = table(spark, "landing_files", [landed("daily/transaction/a.json", record)])
     assert rows(daily_load.load_new_files(lake, files), "settlement_total") == [(None,)]
-    evolve(lake, TRANSACTION, spellings=OTHER_SPELLINGS)
+    evolve(lake, TRANSACTION, [AddedField("url")], OTHER_SPELLINGS)
+    evolve(lake, TRANSACTION, [AddedField("from", "date"), AddedField("limit", MONEY, ("card token", "limit"))])
     assert rows(daily_load.load_new_files(lake, files), "settlement_total") == [(5.0,)]
+    assert rows(silver.read(lake, TRANSACTION), "url", "from", "limit") == [("x", day("2024-01-04"), 10)]
 
 
 def test_a_rehearsal_tells_recovered_changed_and_lost_records(spark, lake):
