@@ -83,16 +83,16 @@ def test_tiers_keep_merges_and_rewriting_logarithmic(arrivals):
     assert len(sizes) <= max(levels, TIER_SIZE) and rewritten <= levels * sum(arrivals)
 
 
-def test_a_hundred_small_merges_fold_themselves_and_leave_a_large_base_alone(spark, lake):
+def test_small_upserts_and_deletions_fold_themselves_and_leave_a_large_base_alone(spark, lake):
     table, chance = stored(lake, items(spark, 20_000)), random.Random(1)
     expected, base = by_key(table.read(), "key", "value", "part"), lake.read(table.base).inputFiles()
     keys, most = [*list(expected)[:200], *map(str, range(200))], 0
-    for number in range(100):
+    for number in range(18):
         changes = [(key, number, chance.choice("012"), chance.random() < 0.2) for key in chance.sample(keys, 20)]
         table.publish(table.draft(frame(spark, f"{ITEMS}, deleted boolean", changes).coalesce(1), check_key=False))
         expected |= {key: None if deleted else (value, part) for key, value, part, deleted in changes}
         most = max(most, len(lake.partitions(table.changes)))
-    assert most <= (TIER_SIZE - 1) * math.ceil(math.log(100, TIER_SIZE)) and table.last_merge() == 101
+    assert most <= (TIER_SIZE - 1) * 2 and table.last_merge() == 19
     assert sorted(lake.read(table.base).inputFiles()) == sorted(base)
     for _ in ("in tiers", "in the base"):
         assert by_key(table.read(), "key", "value", "part") == {key: row for key, row in expected.items() if row}

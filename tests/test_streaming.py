@@ -1,6 +1,8 @@
 """The streaming jobs with late rows, restarts, stops within a batch and replayed batches."""
 
+import math
 import os
+import random
 import uuid
 
 import pyarrow.parquet as pq
@@ -8,9 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallylake.areas import TRANSACTION
 from tallylake.ingest import bronze
 from tallylake.payments import silver
 from tallylake.sources.landing import stream_landing
+from tallylake.sources.merge import TIER_SIZE
 from tallylake.sources.tables import SCHEMAS
 from tallylake.streaming import loads, monitors
 from tests.support import (
@@ -75,7 +79,7 @@ def test_files_in_a_folder_are_ingested_once_however_old(spark, lake, tmp_path):
             os.utime(f"{root}/{path}", (modified_s, modified_s))
         loads.ingest_files(lake, stream_landing(spark, root), str(tmp_path / "checkpoint")).awaitTermination()
 
-    ingest({"daily/transaction/a.json": '[{"id": "a"}, {"id": "a"}]', "daily/entity/cut.json": "[{"})
+    ingest({"daily/transaction/a.json": '[{"id": "a"}, {"id": 0, "id": "a"}]', "daily/entity/cut.json": "[{"})
     with stopped_before("attach", bronze.LOADED_FILES), pytest.raises(StreamingQueryException):
         ingest({"daily/entity/b.json": '{"entity_id": "b"}'}, modified_s=1_000_000_000)
     ingest({})
@@ -93,6 +97,23 @@ def test_an_older_version_that_arrives_later_never_wins(lake, tmp_path):
     ]
 
 
+def test_a_hundred_batches_leave_few_partitions_and_the_rows_of_a_rebuild(spark, lake, tmp_path):
+    chance = random.Random(1)
+    keys = [chance.randbytes(32).hex() for _ in range(20_000)]
+    history = [raw_transaction(n, key) for n, key in enumerate(keys)]
+    history += [raw_transaction(-n, chance.choice(keys[:900]), f"202{chance.randint(4, 6)}-06-01") for n in range(1500)]
+    raw = table(spark, "transaction_raw", history)
+    delivered = raw.toArrow()
+    for number, (start, size) in enumerate([(0, 20_000), *((20_000 + 15 * n, 15) for n in range(100))]):
+        pq.write_table(delivered.slice(start, size), tmp_path / f"{number}.parquet")
+        os.utime(tmp_path / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/*.parquet")
+    loads.apply_corrections(lake, stream, str(tmp_path / "checkpoint")).awaitTermination()
+    live, rebuilt = silver.table(lake, loads.LIVE), silver.current_records(raw, TRANSACTION, keep=["record_id"])
+    assert live.last_merge() == 101 and rows(live.read(), *rebuilt.columns) == rows(rebuilt)
+    assert 0 < len(lake.partitions(live.changes)) <= (TIER_SIZE - 1) * math.log(100, TIER_SIZE)
+
+
 def test_a_correction_leaves_nothing_in_its_old_group(lake, tmp_path):
     feed = Feed(lake, tmp_path, loads.maintain_daily_summary, "transaction_raw")
     feed.deliver([raw_transaction(1, "t", activity_date="2024-01-31", settlement_amount="5")])
