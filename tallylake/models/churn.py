@@ -9,7 +9,7 @@ the fit, so it runs on a table whose size doesn't depend on the number of custom
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,11 +44,10 @@ def churn_risk(facts: DataFrame, as_of: dt.date) -> DataFrame:
     prior = facts.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("weight"))
     training = _with_features(counted.unionByName(prior, allowMissingColumns=True))
     model = LogisticRegression(weightCol="weight", regParam=0.005, maxIter=30, tol=1e-5).fit(training)
-    return model.transform(_with_features(examples.where(F.col("month") == now))).select(
-        CUSTOMER,
-        F.col("mrr").alias("current_mrr"),
-        F.round(vector_to_array("probability")[1], 6).alias("churn_probability"),
-    )
+    # The model itself holds its session, which Spark can't send to a task once a write has been observed in it.
+    logit = sum(indicator * float(slope) for indicator, slope in zip(_indicators(), model.coefficients.toArray()))
+    probability = F.round(1 / (1 + F.exp(-logit - model.intercept)), 6).alias("churn_probability")
+    return examples.where(F.col("month") == now).select(CUSTOMER, F.col("mrr").alias("current_mrr"), probability)
 
 
 def _examples(facts: DataFrame) -> DataFrame:
@@ -83,8 +82,9 @@ def _tenths_below(value: Column, earlier: Column) -> Column:
     return F.greatest(F.ceil(share(earlier - value, earlier) * 10), F.lit(0))
 
 
+def _indicators() -> list[Column]:
+    return [F.col(name).eqNullSafe(band).cast("double") for name, count in _BANDS.items() for band in range(count)]
+
+
 def _with_features(examples: DataFrame) -> DataFrame:
-    indicators = [
-        F.col(name).eqNullSafe(band).cast("double") for name, count in _BANDS.items() for band in range(count)
-    ]
-    return examples.withColumn("features", array_to_vector(F.array(*indicators)))
+    return examples.withColumn("features", array_to_vector(F.array(*_indicators())))

@@ -14,6 +14,7 @@ from tallylake.models import queries as models
 from tallylake.payments import estimates
 from tallylake.payments import queries as payments
 from tallylake.payments.sql import MONTH, with_attributes
+from tallylake.session import Tally, materialize
 from tallylake.sources.tables import read_table
 from tests.support import database, day, frame, instant, rows, table
 
@@ -100,6 +101,12 @@ def test_churn_model_beats_the_fall_from_peak(spark, large_data, as_of):
     assert 1 / 1.5 < risk.mean() / outcomes.mean() < 1.5
 
 
+def test_the_models_work_in_a_session_that_has_tallied_a_write(spark, data_root):
+    materialize(Tally(rows=F.count("*"))(spark.range(1)))
+    for model in (models.churn_risk_model, models.merchant_segments):
+        assert rows(model(spark, f"{data_root}/sf0.001"))
+
+
 def test_churn_model_never_looks_ahead_and_copes_without_history(spark, odd_data):
     facts, as_of = read_table(spark, odd_data, "subscription_facts"), day("2024-12-31")
     altered = facts.withColumn("churn_flag", F.when(F.col("revenue_date") > as_of, 1).otherwise(F.col("churn_flag")))
