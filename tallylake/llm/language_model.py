@@ -99,7 +99,7 @@ def train_language_model(
         table_bits = int(np.clip(distinct.bit_length(), *TABLE_BITS))
     weights = np.zeros((1 << table_bits, WIDTH), np.float32)
     # Every shard sends back a whole table, so it should read about a token for each weight.
-    shards, draw = max(1, round(total / (rounds * weights.size))), F.col("draw")
+    shards, draw = max(1, math.ceil(total / (rounds * weights.size))), F.col("draw")
     drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     for number in range(rounds):
         shard = F.pmod(F.shiftright(draw, 32), F.lit(shards)).cast("int")
@@ -227,7 +227,8 @@ def _descend(
     The expected features in the gradient are estimated from one draw of the model per token, so a
     step touches two weights per feature.
     """
-    scorer = _Scorer(Vocabulary(*vocabulary.value), start.value.copy())
+    # An unpickled array has a dtype object of its own, for which `np.add.at` is ten times slower.
+    scorer = _Scorer(Vocabulary(*vocabulary.value), start.value.view(np.float32).copy())
     weights, squares = scorer.weights.reshape(-1), np.full(start.value.size, _STEP_DAMPING, np.float32)
     random, seen = np.random.default_rng(0), 0
     for batch in batches:
