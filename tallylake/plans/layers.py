@@ -295,7 +295,7 @@ def _upsert(lake: Lakehouse, area: Area, run: _Progress) -> _Progress:
         tally = Tally(rows=F.count("*"))
         draft = table.draft(rows, last_step=tally, check_key=False)
         if tally["rows"]:
-            table.publish(draft)
+            table.publish(draft, settle=True)
 
     def days_and_feed() -> None:
         write(_DAY.table(lake), rows_of(_DAY))

@@ -54,7 +54,7 @@ def merging(
         yield lambda: Effect(**effect.figures)
     else:
         yield lambda: Effect(**effect.compute(signed))
-    table.publish(draft)
+    table.publish(draft, settle=True)
 
 
 def follow(lake: Lakehouse, area: Area) -> int:

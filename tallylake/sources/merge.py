@@ -16,6 +16,9 @@ from tallylake.sources.lakehouse import Buckets, Draft, Lakehouse, in_partitions
 # So many merges of one size are folded into one, and changes go into a base that is this many times their size.
 TIER_SIZE = 4
 
+# A smaller merge is mostly the overhead of its files, so its size says little.
+_SMALL_BYTES = 2**17
+
 # From so many buckets on, up to so many keys are looked up one by one.
 _LOOKUP_BUCKETS, _LOOKUP_KEYS = 16, 4096
 
@@ -142,13 +145,20 @@ class MergedTable:
 
         return self.lake.draft(self.base, rows, self.partition_by, buckets=buckets, last_step=finish)
 
-    def publish(self, draft: Draft) -> None:
-        """Show a draft, and fold the merges that have piled up."""
+    def publish(self, draft: Draft, settle: bool = False) -> None:
+        """Show a draft, and fold the merges that have piled up.
+
+        With `settle`, a merge that rivals the base is folded at once, so that no small one has to pay for it later.
+        """
         if draft.table == self.base:
             self.lake.publish(draft)
             self._drop_changes()
+            return
+        self.lake.attach(draft, {"merge_no": self.last_merge() + 1})
+        size = scanned_bytes(draft.rows) if settle else 0
+        if size > _SMALL_BYTES and self._rivals_base(size):
+            self.fold()
         else:
-            self.lake.attach(draft, {"merge_no": self.last_merge() + 1})
             self._fold_tiers()
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -209,7 +219,7 @@ class MergedTable:
             return
         changes = self.lake.read(self.changes)
         sizes = [scanned_bytes(changes.where(F.col("merge_no") == number)) for number in merges]
-        if TIER_SIZE * sum(sizes) >= self._bytes(self.base, self.partition_by[0]):
+        if self._rivals_base(sum(sizes)):
             self.fold()
         elif tier := merges[full_tier(sizes) :]:
             rows = latest_per_key(changes.where(F.col("merge_no") >= tier[0]), self.keys, ["merge_no"])
@@ -217,6 +227,9 @@ class MergedTable:
             self.lake.append(self.changes, rows.drop("merge_no"), merge_no=tier[-1])
             self.lake.detach(self.changes, ["merge_no"], [(str(number),) for number in tier[:-1]])
 
+    def _rivals_base(self, size: int) -> bool:
+        return TIER_SIZE * size >= self._bytes(self.base, self.partition_by[0])
+
     def _drop_changes(self) -> None:
         if merges := self._merges():
             self.lake.set_bookmark(self.changes, _FOLDED, merges[-1])

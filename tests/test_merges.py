@@ -105,3 +105,5 @@ def test_changes_that_rival_the_base_are_folded_into_it(spark, lake):
         table.publish(table.draft(items(spark, 100, first=50).withColumn("value", F.lit(value)), check_key=False))
     assert not lake.partitions(table.changes)
     assert rows(table.read().groupBy("value").count()) == [(0, 50), (TIER_SIZE, 100)]
+    table.publish(table.draft(items(spark, 5000), check_key=False), settle=True)
+    assert not lake.partitions(table.changes) and table.read().count() == 5000
