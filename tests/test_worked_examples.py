@@ -364,3 +364,11 @@ def test_two_parents_repeat_profitability_but_not_revenue(families):
     assert rows(families("profitability_by_parent"), *columns) == [
         (False, "First", 1, 100, 0.1), (False, "Second", 1, 100, 0.1), (False, None, 1, -200, 0), (True, None, 2, 0, 0)
     ]
+
+
+def test_a_respelled_amount_is_missed_only_where_the_declared_one_is_absent(spark, tmp_path):
+    records = [{"settlementAmount": "1.5"}, {"settlementAmount": 2.5}, {"settlementAmount": 9, "settlement_amount": 9}]
+    run = data_folder(spark, tmp_path, landing_files=[landed("daily/transaction/a.json", records, "2025-01-31T23:00")])
+    assert rows(run("renamed_field_report")) == [
+        ("transaction", day("2025-01-01"), "settlement_amount", "settlementAmount", 2, 1, 4)
+    ]
