@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import run_timestamp
 from tallylake.session import small_frame
+from tallylake.sources.journal import Journal
 from tallylake.sources.lakehouse import Lakehouse
 
 RUN_LOG = "operations.run_log"
@@ -31,6 +32,11 @@ logger = logging.getLogger("tallylake")
 _WRITING = threading.RLock()
 
 
+def journal(lake: Lakehouse) -> Journal:
+    """`RUN_LOG`, with an entry per run."""
+    return Journal(lake, RUN_LOG, "run_id")
+
+
 @dataclass
 class Stage:
     """One entry of the log. The job fills in `row_count` and, if it has them, a `note`, `counts` and an `amount`.
@@ -82,11 +88,11 @@ class RunLog:
     def save(self) -> None:
         """Store the run as it stands, in place of what was stored of it before."""
         with _WRITING:
-            self.run_id = self.run_id or self.lake.next_load_id(RUN_LOG)
+            self.run_id = self.run_id or journal(self.lake).last_number() + 1
             if self.stages:
                 self.run.row_count = self.stages[0].row_count
             entries = small_frame(self.lake.spark, list(map(self._entry, [*self.stages, self.run])), _SCHEMA)
-            self.lake.append(RUN_LOG, entries.coalesce(1), run_id=self.run_id)
+            journal(self.lake).put(self.run_id, entries.coalesce(1))
 
     @contextmanager
     def stage(self, name: str) -> Iterator[Stage]:

@@ -28,6 +28,7 @@ from tallylake.payments.silver import BY_MONTH, with_month
 from tallylake.plans import merges
 from tallylake.quality.counts import check_count
 from tallylake.session import Tally, materialized, run_together
+from tallylake.sources.journal import Journal
 from tallylake.sources.lakehouse import Draft, Lakehouse
 from tallylake.sources.merge import MergedTable
 
@@ -98,6 +99,11 @@ def tables(lake: Lakehouse) -> list[MergedTable]:
     return [_fact(lake), *(grain.table(lake) for grain in _GRAINS), _feed(lake)]
 
 
+def change_log(lake: Lakehouse) -> Journal:
+    """`CHANGE_LOG`, with an entry per refresh."""
+    return Journal(lake, CHANGE_LOG, "run_no")
+
+
 def rebuild(
     lake: Lakehouse,
     area: Area,
@@ -152,7 +158,7 @@ def rebuild(
         run_together(lake.spark, *publications)
     sizes = {"silver_rows": facts["rows"], "daily_rows": days["rows"], "monthly_rows": months["rows"]}
     window = [str(feed_start), str(run_time.date())]
-    _finish(lake, area, _Progress(lake.next_load_id(CHANGE_LOG) - 1, run_time.isoformat(), merge_no, window, sizes))
+    _finish(lake, area, _Progress(change_log(lake).last_number(), run_time.isoformat(), merge_no, window, sizes))
     return sizes
 
 
@@ -180,28 +186,29 @@ def refresh(
             stage.counts.update(rebuild(lake, area, merchants, run_time, log, feed_start))
             stage.row_count, stage.note = stage.counts["daily_rows"] + stage.counts["monthly_rows"], "rebuilt"
             return
-        draft, growth = _draft_changes(lake, signed, merchants, run_time)
+        draft, growth = _draft_changes(lake, done.run_no + 1, signed, merchants, run_time)
         sizes = {name: size + growth[name] for name, size in done.sizes.items()}
         stage.counts.update(sizes)
         stage.row_count = growth["rows"]
         if resumed and not growth["rows"] and (merge_no, window) == (done.merge_no, done.window):
             return
-        lake.attach(draft, {"run_no": done.run_no + 1})
+        change_log(lake).publish(done.run_no + 1, draft)
         stage.save()
         run = _Progress(done.run_no + 1, run_time.isoformat(), merge_no, window, sizes, (done.merge_no, done.window))
         _note(lake, area, run)
         _upsert(lake, area, run)
 
 
-def change_feed(lake: Lakehouse, area: Area = TRANSACTION) -> DataFrame:
+def change_feed(lake: Lakehouse, area: Area = TRANSACTION, after: int = 0) -> DataFrame:
     """For each refresh, by `run_no`, the rows of the `day` and `month` summaries that it changed.
 
     `change_type` is `insert`, `delete`, `update` for another count or total, or `relabel` for other
     merchant attributes alone. A row shows its state after the run, or before it if it was deleted.
-    A run appears only once no restart can alter it any more.
+    A run appears only once no restart can alter it any more. A reader who has seen the runs up to
+    `after` gets the later ones without a scan of the others.
     """
     shown = (*ENTITY.texts, *_FIGURES)
-    log = lake.read(CHANGE_LOG).where((F.col("grain") != _MERCHANT.name) & F.col("change_type").isNotNull())
+    log = change_log(lake).read(after).where((F.col("grain") != _MERCHANT.name) & F.col("change_type").isNotNull())
     if done := _progress(lake, area):
         log = log.where(F.col("run_no") <= done.run_no)
     last_state = {name: F.when(F.col("deleted"), F.col("before")[name]).otherwise(F.col(name)) for name in shown}
@@ -210,7 +217,7 @@ def change_feed(lake: Lakehouse, area: Area = TRANSACTION) -> DataFrame:
 
 
 def _draft_changes(
-    lake: Lakehouse, signed: DataFrame, merchants: DataFrame, run_time: dt.datetime
+    lake: Lakehouse, run_no: int, signed: DataFrame, merchants: DataFrame, run_time: dt.datetime
 ) -> tuple[Draft, Tally]:
     """Draft the new state of every group that changes, at all grains, and tally by how much the tables grow."""
     grain, count, before = F.col("grain"), F.col("transaction_count"), F.col("before")
@@ -231,7 +238,7 @@ def _draft_changes(
         net, renamed = run_together(lake.spark, *[partial(scratch.enter_context, copy) for copy in copies])
         touched = _stored_groups(lake, net, netted["months"] or [], renamed if relabelled["merchants"] else None)
         groups = join_dimension(_TOTALS.applied(touched, net, _GROUP), merchants, "merchant_id")
-        draft = lake.draft(CHANGE_LOG, growth(_as_log_entries(groups, run_time)))
+        draft = change_log(lake).draft(run_no, _as_log_entries(groups, run_time), growth)
     check_count("groups that lose more transactions than they have", growth["overdrawn"], 0)
     check_count("more transactions in the daily summary", growth["silver_rows"], netted["transactions"])
     check_count("more transactions in the monthly summary", growth["in_months"], netted["transactions"])
@@ -286,7 +293,7 @@ def _as_log_entries(groups: DataFrame, run_time: dt.datetime) -> DataFrame:
 def _upsert(lake: Lakehouse, area: Area, run: _Progress) -> _Progress:
     """Upsert a logged run into every layer."""
     merged_before, window_before = run.since
-    changes = lake.read(CHANGE_LOG).where(F.col("run_no") == run.run_no)
+    changes = change_log(lake).read(run.run_no - 1, run.run_no)
 
     def rows_of(grain: _Grain) -> DataFrame:
         return grain.to_table(changes.where(F.col("grain") == grain.name))

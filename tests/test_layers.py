@@ -61,6 +61,7 @@ def test_the_log_shows_what_changed_and_a_total_that_loses_its_last_value_is_nul
         (3, day("2024-04-05"), "update", "Shop", 2, None),
     ]
     assert changes.where("grain = 'month'").count() == 4
+    assert rows(layers.change_feed(lake, after=1), "run_no", "grain") == [(3, "day"), (3, "month")]
     assert_equal_to_a_rebuild(lake, names)
 
 
@@ -81,13 +82,13 @@ def test_corrections_over_many_months_write_few_rows_in_every_layer_also_across_
     daily_load.run_daily_load(lake, raw, names, instant("2025-02-01"), NOW)
     stored = [silver.table(lake, TRANSACTION), *layers.tables(lake)]
     bases = [set(lake.read(layer.base).inputFiles()) for layer in stored]
-    for name in (stored[0].changes, layers.CHANGE_LOG, stored[-1].changes):
+    for name in (stored[0].changes, layers.change_log(lake).blocks, stored[-1].changes):
         with stopped_before("attach", name), pytest.raises(Stop):
             daily_load.run_daily_load(lake, raw, names, None, NOW)
     daily_load.run_daily_load(lake, raw, names, None, NOW)
     assert [set(lake.read(layer.base).inputFiles()) for layer in stored] == bases
     assert all(lake.read(layer.changes).count() <= 2 * (500 + 12) for layer in stored)
-    assert lake.partitions(layers.CHANGE_LOG) == [("1",)]
+    assert lake.partitions(layers.change_log(lake).blocks) == [("1", "1")]
     assert_equal_to_a_rebuild(lake, names)
 
 
