@@ -6,9 +6,11 @@ one empty chunk. Pages become such rows, archives are written from them, and rea
 """
 
 import io
+import itertools
 import string
 from collections.abc import Iterable, Iterator
 from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,7 @@ CHUNK_COLUMNS = ("record_id", "chunk_no", "is_last", "warc_header", "http_header
 _READ = pa.schema(
     {
         "file": pa.string(),
+        "offset": pa.int64(),
         "record_id": pa.string(),
         "chunk_no": pa.int64(),
         "is_last": pa.bool_(),
@@ -36,6 +39,7 @@ _READ = pa.schema(
         "problem": pa.string(),
     }
 )
+_PLACE = ("file", "offset", "record_id")
 _BATCH_BYTES = 1 << 22
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -107,11 +111,12 @@ def write_archives(chunks: DataFrame, folder: str, in_order: bool = False, level
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunks of all `.warc` and `.warc.gz` files below a folder, each with its `file`.
+    """The chunks of all `.warc` and `.warc.gz` files below a folder, each with its `file` and record's `offset`.
 
     `payload_bytes` and `payload_digest`, the SHA-1 in base 32, cover the payload up to the end of the
     chunk, so the last chunk's are the record's. If that contradicts the header, it has a `problem`.
-    A damaged file gives its chunks up to the damage, and then a row with only `file` and `problem`.
+    Damage gives a row with only `file`, `offset` and `problem`. A plain file ends there, and a gzipped
+    one goes on with the next sound member, which may be one of an archive inside the damaged payload.
 
     Tasks stream the files. On a file system that only Spark can open, a task holds the file as it
     is stored, which may then have 2 GB at most, and still unpacks it chunk by chunk.
@@ -123,6 +128,29 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     return files.mapInArrow(partial(_unpack, chunk_bytes=chunk_bytes), from_arrow_schema(_READ))
 
 
+def index_records(chunks: DataFrame) -> DataFrame:
+    """Where each complete record among the chunks of `read_chunks` is stored, and what it holds.
+
+    Store it once; `fetch_chunks` then reads any selection of its rows without the rest of the archives.
+    """
+    about = [header_field("WARC-Type").alias("record_type"), header_field("WARC-Target-URI").alias("url")]
+    measured = ["payload_bytes", "payload_digest", "problem"]
+    return chunks.where("is_last").select(*_PLACE, *about, *measured)
+
+
+def fetch_chunks(index: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_bytes: int = 1 << 24) -> DataFrame:
+    """The chunks of the records that `index` names by `file`, `offset` and `record_id`, as `read_chunks` gives them.
+
+    Tasks seek in the files themselves, and those for different ranges of `range_bytes` share a large
+    one. Repeated rows count once, and rows without file or offset are left out. A record that isn't
+    at its place, or no longer whole, ends in a row with only these three columns and a `problem`.
+    """
+    places = index.where(F.col("file").isNotNull() & (F.col("offset") >= 0)).select(*_PLACE).distinct()
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = places.repartition(tasks, "file", F.floor(F.col("offset") / range_bytes)).sortWithinPartitions(*_PLACE)
+    return spread.mapInArrow(partial(_fetch, chunk_bytes=chunk_bytes), from_arrow_schema(_READ))
+
+
 def header_field(name: str) -> Column:
     """A field of a chunk's `warc_header`; null if it is absent."""
     return F.nullif(F.regexp_extract("warc_header", rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
@@ -218,14 +246,23 @@ def _unpack(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             with io.BufferedReader(_open(path, content), 1 << 20) as file:
-                yield from _in_batches(({"file": path} | row for row in warc_stream.unpack(file, chunk_bytes)), _READ)
+                chunks = warc_stream.unpack(file, chunk_bytes, is_gzipped=path.endswith(".gz"))
+                yield from _in_batches(({"file": path} | chunk for chunk in chunks), _READ)
+
+
+def _fetch(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    for path, places in itertools.groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
+        with io.BufferedReader(_open(path, pa.NA)) as file:
+            read = partial(warc_stream.unpack_record, file, chunk_bytes)
+            chunks = (place | chunk for place in places for chunk in read(place["offset"], place["record_id"]))
+            yield from _in_batches(chunks, _READ)
 
 
-def _open(path: str, content: pa.BinaryScalar) -> pa.NativeFile:
+def _open(path: str, content: pa.Scalar) -> pa.NativeFile:
     if content.is_valid:
         return pa.BufferReader(content.as_buffer())
     system, name = storage.locate(path)
-    return system.open_input_stream(name, compression=None)
+    return system.open_input_file(name)
 
 
 def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -7,19 +7,52 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import takewhile
 
 # A header is held whole, so a file in which one never ends counts as damaged.
 MAX_HEADER_BYTES = 1 << 24
 
 _END_OF_RECORD = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
+# A gzip member starts with these bytes: its magic number, and deflate as its method.
+_MEMBER_START = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_VERSION_START = b"WARC/"
+_READ_BYTES = 1 << 14
 
 
 class DamagedArchive(ValueError):
     """The bytes of a file are no sequence of WARC records."""
 
 
+class _Members(io.RawIOBase):
+    """The unpacked bytes of a file's gzip members, and the `offset` of the member that the latest came from."""
+
+    def __init__(self, file: io.BufferedReader):
+        self.file, self.offset = file, file.tell()
+        self._member, self._packed = None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while packed := self._packed or self.file.read(_READ_BYTES):
+            if self._member is None:
+                self._packed = packed = packed.lstrip(b"\0")
+                if not packed:
+                    continue
+                self._member, self.offset = zlib.decompressobj(_GZIP_FRAMING), self.file.tell() - len(packed)
+            data, self._packed = self._member.decompress(packed, len(buffer)), self._member.unconsumed_tail
+            if self._member.eof:
+                self._member, self._packed = None, self._member.unused_data
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+        if self._member is not None:
+            raise DamagedArchive("The file ends within a gzip member.")
+        return 0
+
+
 def pack(chunks: Iterable[dict], level: int) -> Iterator[bytes]:
     """The bytes of an archive with one gzip member per record, from chunks that come record by record, in order."""
     expected = None
@@ -49,18 +82,64 @@ def cut_at_zero_bytes(packed: Iterable[bytes]) -> Iterator[bytes]:
         yield pending + gzip.compress(b"", mtime=0)[:-1]
 
 
-def unpack(file: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
-    """The chunks of a plain or gzipped archive. Damage ends it with a row that has only a `problem`."""
-    try:
-        stream = gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2)[:2] == _GZIP_MAGIC else file
-        while first_line := stream.readline(MAX_HEADER_BYTES):
-            if first_line.startswith(b"WARC/"):
-                header = first_line + _header(stream, MAX_HEADER_BYTES)
-                yield from _record(stream, header.decode(errors="replace"), chunk_bytes)
-            elif first_line.strip():
-                raise DamagedArchive("A record doesn't start with its version.")
-    except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield {"problem": str(damage)}
+def unpack(file: io.BufferedReader, chunk_bytes: int, is_gzipped: bool = False) -> Iterator[dict]:
+    """The chunks of a plain or gzipped archive from the file's position on, each with its record's `offset`.
+
+    Every stretch of damage gives a row with only a `problem` and the `offset` of the last record
+    begun. A gzipped archive then goes on at the next member that starts a record; a plain one ends,
+    since there a record can't be told from a payload that quotes one. A file counts as gzipped if it
+    starts so, or if it `is_gzipped` by its name and doesn't start with a record.
+    """
+    offset, start = file.tell(), _bytes_at(file, file.tell(), len(_VERSION_START))
+    is_gzipped = start.startswith(_MEMBER_START) or (is_gzipped and start != _VERSION_START)
+    is_reported = False
+    while offset is not None:
+        file.seek(offset)
+        stream = io.BufferedReader(_Members(file), 4 * _READ_BYTES) if is_gzipped else file
+        try:
+            while first_line := stream.readline(MAX_HEADER_BYTES):
+                if first_line.startswith(_VERSION_START):
+                    offset = stream.raw.offset if is_gzipped else file.tell() - len(first_line)
+                    header = first_line + _header(stream, MAX_HEADER_BYTES)
+                    for chunk in _record(stream, header.decode(errors="replace"), chunk_bytes):
+                        yield chunk | {"offset": offset}
+                    is_reported = False
+                elif first_line.strip():
+                    raise DamagedArchive("A record doesn't start with its version.")
+            return
+        except (DamagedArchive, zlib.error) as damage:
+            if not is_reported:
+                yield {"offset": offset, "problem": str(damage)}
+            offset, is_reported = _next_record(file, offset + 1) if is_gzipped else None, True
+
+
+def unpack_record(file: io.BufferedReader, chunk_bytes: int, offset: int, record_id: str | None) -> Iterator[dict]:
+    """The chunks of one record, or at their end a `problem`. Those before it in the same gzip member are read past."""
+    if _bytes_at(file, offset, 1):
+        file.seek(offset)
+        for chunk in takewhile(lambda chunk: chunk["offset"] == offset and "data" in chunk, unpack(file, chunk_bytes)):
+            if chunk["record_id"] == record_id:
+                yield chunk
+                if chunk["is_last"]:
+                    return
+    yield {"problem": "The record is not whole at this place."}
+
+
+def _next_record(file: io.BufferedReader, start: int) -> int | None:
+    """The offset of the first gzip member from `start` on that unpacks to the start of a record."""
+    while block := _bytes_at(file, start, _READ_BYTES + len(_MEMBER_START) - 1):
+        for found in re.finditer(_MEMBER_START, block):
+            packed = _bytes_at(file, start + found.start(), _READ_BYTES)
+            with suppress(zlib.error):
+                if zlib.decompressobj(_GZIP_FRAMING).decompress(packed, len(_VERSION_START)) == _VERSION_START:
+                    return start + found.start()
+        start += _READ_BYTES
+    return None
+
+
+def _bytes_at(file: io.BufferedReader, offset: int, size: int) -> bytes:
+    file.seek(min(offset, file.seek(0, io.SEEK_END)))
+    return file.read(size)
 
 
 def _record(stream: io.BufferedIOBase, header: str, chunk_bytes: int) -> Iterator[dict]:

@@ -9,11 +9,12 @@ import re
 import tracemalloc
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm import warc, warc_stream
-from tallylake.session import small_frame
+from tallylake.session import materialize, small_frame
 from tallylake.sources import storage
 from tests.support import rows
 
@@ -105,6 +106,49 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
     ]
 
 
+def unpacked(archive):
+    """The payloads of a gzipped archive's sound records, and the number of its problems."""
+    found = list(warc_stream.unpack(io.BufferedReader(pa.BufferReader(archive)), 1 << 20, is_gzipped=True))
+    return [row["data"] for row in found if not row["problem"]], sum(bool(row["problem"]) for row in found)
+
+
+def test_damage_at_any_byte_costs_only_its_own_record_and_is_reported():
+    payloads = [b"first", TRAP.encode(), random.Random(2).randbytes(150), b"", b"last"]
+    members = [gzip.compress(record(payload)) for payload in payloads]
+    for at, member in enumerate(members):
+        before, after, others = b"".join(members[:at]), b"".join(members[at + 1 :]), payloads[:at] + payloads[at + 1 :]
+        for place in range(len(member)):
+            # Deliberately corrupted: a byte is inverted, which does no harm in the member's time, or the rest is lost.
+            inverted = member[:place] + bytes([member[place] ^ 0xFF]) + member[place + 1 :]
+            assert unpacked(before + inverted + after) in ((others, 1), (payloads, 0 if 4 <= place < 10 else 1))
+            if place:
+                assert unpacked(before + member[:place] + after) in ((others, 1), (payloads, 1))
+
+
+def test_records_behind_a_wrong_length_or_a_long_gap_are_found():
+    sound = gzip.compress(record(b"sound"))
+    # Deliberately corrupted: the record claims more bytes than the file has, and junk stands between members.
+    greedy = gzip.compress(record(b"x").replace(b"Length: 1", b"Length: 9999"))
+    assert unpacked(greedy + sound + sound) == ([b"sound"] * 2, 1)
+    for gap in range((1 << 14) - len(sound) - 4, (1 << 14) - len(sound) + 4):
+        assert unpacked(sound + b"j" * gap + sound + bytes(gap) + sound + b"j") == ([b"sound"] * 3, 2)
+
+
+def test_indexed_records_are_fetched_as_a_scan_reads_them(spark, tmp_path):
+    records = [record(b"%d" % n * 40 * n).replace(b"urn:x", b"urn:%d" % n) for n in range(12)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    scanned, wanted = warc.read_chunks(spark, str(tmp_path), 100), F.col("record_id").rlike(":(0|4|11)>")
+    index = materialize(warc.index_records(scanned))
+    twice = index.where(wanted).withColumn("data", F.explode(F.lit([1, 2])))
+    assert index.count() == 36 and rows(warc.fetch_chunks(twice, 100, range_bytes=200)) == rows(scanned.where(wanted))
+    file = f"file:{tmp_path}/members.warc.gz"
+    stale = [(file, 0, "<urn:4>"), (file, 3, "<urn:0>"), (file, 10**9, None), (file, None, "<urn:0>"), (None, 0, None)]
+    missed = warc.fetch_chunks(small_frame(spark, stale, "file string, offset long, record_id string"))
+    assert rows(missed, "offset", "data", F.col("problem").isNotNull()) == [(at, None, True) for at in (0, 3, 10**9)]
+
+
 def test_a_huge_record_is_packed_and_unpacked_in_little_memory():
     count, data = 1024, b"x" * warc.CHUNK_BYTES
     header = f"WARC/1.1\r\nContent-Length: {count * len(data)}\r\n\r\n"
