@@ -216,6 +216,15 @@ def change_feed(lake: Lakehouse, area: Area = TRANSACTION, after: int = 0) -> Da
     return log.withColumns(last_state).select(run_no, *_GROUP, "change_type", *shown, *warehouse.payment_ratios())
 
 
+def feed_window(lake: Lakehouse, area: Area) -> tuple[dt.date, dt.date]:
+    """The feed's first day and the day after its last. Fails unless the layers show silver's latest merge."""
+    done = _progress(lake, area)
+    if not done or done.since or done.merge_no != silver.table(lake, area).last_merge():
+        raise RuntimeError(f"The layers are behind {area.silver_table}; refresh them first.")
+    start, end = map(dt.date.fromisoformat, done.window)
+    return start, end
+
+
 def _draft_changes(
     lake: Lakehouse, run_no: int, signed: DataFrame, merchants: DataFrame, run_time: dt.datetime
 ) -> tuple[Draft, Tally]:

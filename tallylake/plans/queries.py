@@ -14,6 +14,7 @@ from tallylake.operators.shaping import on_all_cores
 from tallylake.payments import silver, warehouse
 from tallylake.payments.inputs import merchants, pending, posted
 from tallylake.plans import (
+    audit,
     daily_load,
     dashboards,
     evolution,
@@ -94,6 +95,12 @@ def nightly_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.change_feed(_after_loads(spark, data_dir, nights))
 
 
+def layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month of each layer still equals a rebuild after two scheduled loads, of which one was stopped."""
+    lake = _after_loads(spark, data_dir, [midnight(dt.date(2025, 6, 24))])
+    return audit.audit_layers(lake, TRANSACTION, merchants(spark, data_dir))
+
+
 def _after_three_loads(spark: SparkSession, data_dir: str) -> Lakehouse:
     return _after_loads(spark, data_dir, [midnight(dt.date(2025, 3, 1)), midnight(dt.date(2025, 6, 1))])
 

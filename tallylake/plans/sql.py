@@ -191,6 +191,21 @@ FROM ranked
 
 DAILY_INCREMENTAL_RUN = summary(with_attributes(SILVER_TRANSACTIONS_MERGE), f"{MONTH} AS activity_month")
 
+_IN_FEED = "activity_date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30'"
+
+LAYER_AUDIT = f"""
+WITH silver AS ({SILVER_TRANSACTIONS_MERGE}), keys AS (
+    SELECT 'gold.fact_transactions' AS layer, transaction_id, activity_date FROM silver
+    UNION SELECT 'gold.dim_merchant', merchant_id, NULL FROM silver WHERE merchant_id IS NOT NULL
+    UNION SELECT 'warehouse.summary_payments_daily', merchant_id, activity_date FROM silver
+    UNION SELECT 'warehouse.summary_payments_monthly', merchant_id, {MONTH} FROM silver
+    UNION SELECT 'reporting.payments_report_feed', merchant_id, activity_date FROM silver WHERE {_IN_FEED}
+)
+SELECT layer, coalesce(strftime(activity_date, '%Y-%m'), 'undated') AS year_month, count(*) AS stored_rows,
+       count(*) AS rebuilt_rows, 0::BIGINT AS missing_rows, 0::BIGINT AS surplus_rows, true AS agrees
+FROM keys GROUP BY 1, 2
+"""
+
 _NIGHTS = ["false", *(f"ingestion_ts < TIMESTAMPTZ '2025-06-{day} 00:00:00+00'" for day in (28, 29, 30)), "true"]
 _SUMMARIES_BY_NIGHT = " UNION ALL ".join(
     f"SELECT {run_no} AS run_no, '{grain}' AS grain, * FROM ({summary(with_attributes(merged(taken)), period)})"

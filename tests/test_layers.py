@@ -9,6 +9,7 @@ from tallylake.areas import TRANSACTION
 from tallylake.operations.run_log import RUN_LOG, RunLog, daily_run_report
 from tallylake.payments import gold, silver, warehouse
 from tallylake.plans import daily_load, layers
+from tallylake.plans.audit import audit_layers
 from tallylake.quality.counts import CountMismatch
 from tallylake.session import materialize, run_together
 from tests.support import Stop, day, frame, instant, raw_transaction, rows, stopped_before, table
@@ -110,6 +111,33 @@ def test_new_names_a_moving_window_and_a_merge_from_elsewhere_reach_every_layer(
     refresh(merchants(spark, m="Store"), "2024-01-01", "2024-09-01")
 
 
+def test_the_audit_finds_lost_altered_and_stale_rows_in_their_months(spark, lake):
+    sales = [sale(n, f"t{n}", "2025-01-01", f"2024-{n % 3 + 1}-15", "1", "mn"[n % 2]) for n in range(6)]
+    silver.merge_raw(lake, TRANSACTION, table(spark, "transaction_raw", sales))
+    names = merchants(spark, m="Shop")
+    layers.rebuild(lake, TRANSACTION, names, NOW, RunLog(lake, "test"))
+    fact, daily, _, dimension, _ = layers.tables(lake)
+    # Deliberate tampering; the second moves a value to another column and keeps every count.
+    moved = {"settlement_total": F.col("gross_amount_total"), "gross_amount_total": F.col("settlement_total")}
+    tampered = {
+        fact: fact.state().where("transaction_id = 't0'").withColumn("deleted", F.lit(True)),
+        daily: daily.state().where("year_month = '2024-02' AND merchant_id = 'm'").withColumns(moved),
+        dimension: dimension.state().withColumn("merchant_name", F.lit("Shop")),
+    }
+    for layer, wrong in tampered.items():
+        layer.publish(layer.draft(wrong, check_key=False))
+    report = audit_layers(lake, TRANSACTION, names)
+    assert report.count() == 13 and rows(report.where("NOT agrees").drop("agrees")) == [
+        (gold.DIM_MERCHANT, "undated", 2, 2, 1, 1),
+        (gold.FACT_TRANSACTIONS, "2024-01", 1, 2, 1, 0),
+        (warehouse.SUMMARY_DAILY, "2024-02", 2, 2, 1, 1),
+    ]
+    assert rows(audit_layers(lake, TRANSACTION, names, ["2024-03"])) == rows(report.where("year_month = '2024-03'"))
+    silver.merge_raw(lake, TRANSACTION, table(spark, "transaction_raw", [sale(9, "t1", "2025-01-02", None, "2")]))
+    with pytest.raises(RuntimeError, match="behind"):
+        audit_layers(lake, TRANSACTION, names)
+
+
 def test_a_killed_run_keeps_its_counts_in_the_log(spark, lake):
     sales = [sale(n, key, "2025-01-01", None, "1") for n, key in enumerate([*"aab", None])]
     raw = table(spark, "transaction_raw", sales)
