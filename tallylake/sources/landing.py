@@ -52,11 +52,13 @@ def stream_landing(spark: SparkSession, root: str, pattern: str = "*.json", batc
 
 
 def _hidden_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The files in the load folders whose names keep Spark from opening them."""
+    """The files in the load folders whose names keep Spark from opening them, a bare ending like `.json` among them."""
     prefix = f"{root.rstrip('/')}/"
+    bare_ending = [pattern[1:]] if pattern.startswith("*.") else []
     found = [
         (path.removeprefix(prefix), "blockBlob", modified_at, size, HIDDEN, None)
-        for path, modified_at, size in folders.matching_files(spark, root, f"*/*/[_.]{pattern}")
+        for names in (f"[_.]{pattern}", *bare_ending)
+        for path, modified_at, size in folders.matching_files(spark, root, f"*/*/{names}")
     ]
     return small_frame(spark, found, SCHEMAS["landing_files"])
 
