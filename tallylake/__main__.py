@@ -13,6 +13,7 @@ from tallylake.finance.validation import validate_workbooks
 from tallylake.functions.dates import run_timestamp
 from tallylake.payments.inputs import merchants, pending, posted
 from tallylake.plans import daily_load, full_refresh, maintenance, reporting_model, upload_load
+from tallylake.quality.files import validate_landing
 from tallylake.session import build_session
 from tallylake.sources.json_ranges import RANGE_BYTES
 from tallylake.sources.lakehouse import Lakehouse
@@ -64,9 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help='how often to look, like "5 minutes"; without it, catch up and stop')
     watch.add_argument("--envelopes", action="store_true", help="the files are uploads, with their records inside")
     workbooks = commands.add_parser("workbooks", help="check the finance workbooks before they are loaded")
-    workbooks.add_argument("--landing", required=True, help=_LANDING)
+    exports = commands.add_parser("exports", help="check the structure and fields of exports before they are loaded")
+    for job in (workbooks, exports):
+        job.add_argument("--landing", required=True, help=_LANDING)
     compact = commands.add_parser("compact", help="fold small loads and merges into few large files")
-    for job in (refresh, daily, uploads, model, watch, workbooks, compact):
+    for job in (refresh, daily, uploads, model, watch, workbooks, exports, compact):
         job.add_argument("--root", required=True, help="folder for the stored tables")
         job.add_argument("--prefix", default="", help="put before every namespace in the catalog")
     return parser
@@ -103,6 +106,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         _watch(lake, options)
     elif options.command == "workbooks":
         validate_workbooks(lake, _workbook_files(spark, options.landing)).groupBy("verdict").count().show()
+    elif options.command == "exports":
+        validate_landing(lake, options.landing).groupBy("verdict").count().show()
     elif options.command == "compact":
         for table, folded in maintenance.compact_all(lake).items():
             print(f"{table:40}{folded} folded")

@@ -19,6 +19,7 @@ from tallylake.functions.dates import run_timestamp
 from tallylake.functions.documents import as_json, is_missing, is_object, key_text, parse_json, scalar_text
 from tallylake.functions.text import translate
 from tallylake.ingest.exports import inspect_files, key_field, loadable_files, with_raw_fields, with_route
+from tallylake.ingest.pieces import joined_verdict
 from tallylake.operators.joins import union_drifted
 from tallylake.operators.shaping import on_all_cores
 from tallylake.quality.counts import check_count
@@ -51,9 +52,6 @@ TABLES = tuple(_COLUMNS)
 
 _FILE_VERSION = ["source_file", "modified_at"]
 
-# The verdicts that the pieces of a sound file may have; the last that any has is the file's.
-_SOUND = ["ok", "missing_keys", "bad_elements"]
-
 
 def ensure_tables(lake: Lakehouse) -> None:
     """Create the raw tables, `SET_ASIDE` and `LOADED_FILES` unless they exist."""
@@ -131,12 +129,7 @@ def _listed_rows(files: DataFrame, parse: Callable, range_bytes: int, scratch: E
 def _joined_pieces(rows: DataFrame) -> DataFrame:
     """The rows of files from those of their pieces. One unsound piece sets a file aside, without a copy of its text."""
     is_file_row, cut = F.col("destination") == LOADED_FILES, rows.where(~F.col("is_whole"))
-    rank = F.array_position(F.lit(_SOUND), F.col("verdict")).cast("int")
-    sound = F.min(rank) > 0
-    files = cut.where(is_file_row).groupBy(*_SOURCE, "destination").agg(
-        F.when(sound, F.get(F.lit(_SOUND), F.max(rank) - 1)).otherwise("invalid_json").alias("verdict"),
-        F.when(sound, F.sum("record_count")).alias("record_count"),
-    )
+    files = cut.where(is_file_row).groupBy(*_SOURCE, "destination").agg(*joined_verdict("record_count"))
     damaged = files.where(F.col("record_count").isNull())
     records = cut.where(~is_file_row).join(damaged, _FILE_VERSION, "left_anti")
     parts = [

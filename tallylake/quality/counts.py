@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallylake.areas import TRANSACTION
 from tallylake.functions.dates import utc_date
 from tallylake.functions.money import or_zero, total
-from tallylake.ingest.exports import inspect_files, loadable_files
+from tallylake.ingest.exports import loadable_files
+from tallylake.ingest.pieces import judge_files
 from tallylake.operators.calendar import CALENDAR_END, CALENDAR_START, date_spine, with_calendar_columns
 from tallylake.operators.joins import join_hot_keys
 from tallylake.payments.history import with_known_flag
@@ -28,7 +29,7 @@ def check_count(what: str, found: int, expected: int) -> None:
 
 def landed_against_loaded(files: DataFrame, runs: DataFrame) -> DataFrame:
     """Per path, the records in the landed file against the count of its latest successful run."""
-    landed = inspect_files(loadable_files(files)).select(
+    landed = judge_files(loadable_files(files)).select(
         "path", or_zero("record_count", "bigint").alias("landed_records")
     )
     loaded = (

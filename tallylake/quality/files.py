@@ -1,29 +1,54 @@
-"""Checks of landed exports: their structure, and how their fields drift."""
+"""Checks of landed exports: their structure, and how their fields drift.
+
+Files that `read_landing` has only listed are read in ranges of `range_bytes`, with the same results.
+"""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.areas import AREAS, Area
 from tallylake.functions.dates import month_start, utc_date
-from tallylake.functions.documents import as_map, json_type, scalar_text
+from tallylake.functions.documents import json_type, scalar_text
 from tallylake.functions.money import parse_amount, total
 from tallylake.functions.text import constants, translate
-from tallylake.ingest.exports import file_records, inspect_files, loadable_files, with_route
+from tallylake.ingest.exports import loadable_files, with_route
+from tallylake.ingest.pieces import count_fields, judge_files
+from tallylake.session import run_together
+from tallylake.sources.json_ranges import RANGE_BYTES
+from tallylake.sources.lakehouse import Lakehouse
+from tallylake.sources.landing import read_landing
 
 FILE_FINDINGS = "quality.landing_file_findings"
+SCHEMA_DRIFT = "quality.schema_drift"
+RENAMED_FIELDS = "quality.renamed_fields"
 
 EXPECTED_SCHEMAS = {area.name: area.json_types for area in AREAS}
 
 
-def file_verdicts(files: DataFrame) -> DataFrame:
+def validate_landing(lake: Lakehouse, landing_root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Check the exports under a landing root without loading them, and return the verdicts.
+
+    `FILE_FINDINGS`, `SCHEMA_DRIFT` and `RENAMED_FIELDS` are replaced once all three are written.
+    """
+    files = read_landing(lake.spark, landing_root, whole_up_to=range_bytes)
+    checks = {FILE_FINDINGS: file_verdicts, SCHEMA_DRIFT: schema_drift, RENAMED_FIELDS: renamed_fields}
+    writes = [partial(lake.draft, table, check(files, range_bytes=range_bytes)) for table, check in checks.items()]
+    lake.publish(*run_together(lake.spark, *writes))
+    return lake.read(FILE_FINDINGS)
+
+
+def file_verdicts(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The verdict and record counts of every landed file that is no workbook; see `inspect_files`."""
     exports = with_route(files.where(F.col("workbook").isNull()))
-    return inspect_files(exports).select("path", "verdict", "record_count", "missing_key_count")
+    return judge_files(exports, range_bytes).select("path", "verdict", "record_count", "missing_key_count")
 
 
-def schema_drift(files: DataFrame, expected: Mapping[str, Mapping[str, str]] = EXPECTED_SCHEMAS) -> DataFrame:
+def schema_drift(
+    files: DataFrame, expected: Mapping[str, Mapping[str, str]] = EXPECTED_SCHEMAS, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """Per area and day of delivery, the fields that were `added`, `missing` or `retyped`.
 
     `expected` holds each area's fields and their JSON types. A null value has no wrong type.
@@ -37,20 +62,15 @@ def schema_drift(files: DataFrame, expected: Mapping[str, Mapping[str, str]] = E
         )
 
     declared = F.coalesce(*[F.when(F.col("source_area") == area, constants(types)) for area, types in expected.items()])
-    found = F.transform_values(as_map(F.col("record")), lambda _, value: json_type(value))
+    found = F.transform_values("fields", lambda _, value: json_type(value))
     drifts = F.map_filter(F.map_zip_with(declared, found, drift), lambda _, kind: kind.isNotNull())
-    findings = file_records(loadable_files(files, list(expected))).select(
-        F.col("source_area").alias("area"),
-        utc_date("modified_at").alias("load_date"),
-        "source_file",
-        F.explode(drifts).alias("field_name", "drift"),
-    )
-    return findings.groupBy("area", "load_date", "field_name", "drift").agg(
-        F.count("*").alias("record_count"), F.count_distinct("source_file").alias("file_count")
-    )
+    finding = [F.col("name").alias("field_name"), F.col("value").alias("drift")]
+    per_file = count_fields(loadable_files(files, list(expected)), drifts, finding, range_bytes=range_bytes)
+    delivery = [F.col("source_area").alias("area"), utc_date("modified_at").alias("load_date")]
+    return per_file.groupBy(*delivery, "field_name", "drift").agg(*_records_and_files())
 
 
-def renamed_fields(files: DataFrame, areas: Sequence[Area] = AREAS) -> DataFrame:
+def renamed_fields(files: DataFrame, areas: Sequence[Area] = AREAS, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Per area and month, the unexpected fields that stand in for a declared one that is absent.
 
     A stand-in has the declared name apart from case and punctuation, like `settlementAmount`. The
@@ -61,24 +81,22 @@ def renamed_fields(files: DataFrame, areas: Sequence[Area] = AREAS) -> DataFrame
         return name.replace("_", "")
 
     declared = {f"{area.name}/{spelling(name)}": name for area in areas for name in area.json_types}
-    records = file_records(loadable_files(files, [area.name for area in areas])).withColumn(
-        "fields", as_map(F.col("record"))
-    )
 
     def stands_for(name: Column) -> Column:
         return translate(F.concat_ws("/", "source_area", F.regexp_replace(F.lower(name), r"[\W_]", "")), declared)
 
     stand_ins = F.map_filter("fields", lambda name, _: ~F.map_contains_key("fields", stands_for(name)))
-    found = records.select("source_area", "source_file", "modified_at", F.explode(stand_ins).alias("found_as", "value"))
-    field_name = stands_for(F.col("found_as"))
+    field_name = stands_for(F.col("name"))
     is_money = field_name.isin([name for area in areas for name in area.amounts])
-    return found.groupBy(
-        F.col("source_area").alias("area"),
-        month_start(utc_date("modified_at")).alias("load_month"),
-        field_name.alias("field_name"),
-        "found_as",
-    ).agg(
-        F.count("*").alias("record_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        total(F.when(is_money, parse_amount(scalar_text(F.col("value"))))).alias("amount_missed"),
+    finding = [field_name.alias("field_name"), F.col("name").alias("found_as")]
+    missed = total(F.when(is_money, parse_amount(scalar_text(F.col("value"))))).alias("amount_missed")
+    exports = loadable_files(files, [area.name for area in areas])
+    per_file = count_fields(exports, stand_ins, finding, [missed], range_bytes)
+    delivery = [F.col("source_area").alias("area"), month_start(utc_date("modified_at")).alias("load_month")]
+    return per_file.groupBy(*delivery, "field_name", "found_as").agg(
+        *_records_and_files(), total(F.col("amount_missed")).alias("amount_missed")
     )
+
+
+def _records_and_files() -> list[Column]:
+    return [F.sum("record_count").alias("record_count"), F.count("*").alias("file_count")]

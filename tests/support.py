@@ -162,7 +162,7 @@ def assert_matches_sql(result, statement, data_dir):
     expected = database(data_dir).sql(statement).to_arrow_table()
     assert result.columns == expected.column_names
     found, wanted = Counter(_tuples(result.toArrow())), Counter(_tuples(expected))
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    assert found == wanted, f"Surplus: {list(found - wanted)[:3]}; missing: {list(wanted - found)[:3]}"
 
 
 def input_rows(spark, data_dir, name):

@@ -3,16 +3,19 @@
 import json
 import random
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallylake.__main__ import main
 from tallylake.areas import TRANSACTION
 from tallylake.ingest import bronze
+from tallylake.quality import files as checks
 from tallylake.sources import json_ranges
 from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.landing import read_landing
-from tests.support import landed, rows, table, write_files
+from tests.support import landed, money, rows, table, write_files
 
 TRICKY = st.lists(st.sampled_from([*'"\\,[]{}é😀1#!\x7f', "\x7f#", "\x7f#\x7f", "\\u007f"]), max_size=6).map("".join)
 VALUES = st.recursive(
@@ -38,7 +41,8 @@ def test_summed_up_ranges_find_the_commas_between_elements(elements, size):
         quotes, depth = quotes + own_quotes, depth + rise
 
 
-def test_files_load_alike_in_ranges_and_whole(spark, tmp_path):
+@pytest.fixture
+def root(tmp_path):
     chance = random.Random(1)
 
     def record(n):
@@ -60,7 +64,10 @@ def test_files_load_alike_in_ranges_and_whole(spark, tmp_path):
         "bad middle": f"[{one},{{nonsense}},{one}]",
         "not text": sound.encode().replace("é".encode(), b"\xff", 1),
     }
-    root = write_files(tmp_path, {f"daily/transaction/{name}.json": text for name, text in texts.items()})
+    return write_files(tmp_path, {f"daily/transaction/{name}.json": text for name, text in texts.items()})
+
+
+def test_files_load_alike_in_ranges_and_whole(spark, root):
     whole, ranged = Lakehouse.scratch(spark), Lakehouse.scratch(spark)
     assert bronze.load_landing(whole, root) == bronze.load_landing(ranged, root, range_bytes=17) == 49
     columns = {
@@ -74,6 +81,30 @@ def test_files_load_alike_in_ranges_and_whole(spark, tmp_path):
     assert bronze.load_landing(ranged, root, range_bytes=17) == 0
 
 
+def test_files_are_checked_alike_in_ranges_and_whole(spark, tmp_path, root):
+    renamed = json.dumps([{"id": str(n), "settlementAmount": "1.25"} for n in range(20)])
+    # The copy that is deliberately cut off must add nothing, although its first pieces are sound.
+    texts = {"renamed": renamed, "renamed and cut": renamed[:-9], "blank": " " * 40, "none": f"[{' ' * 40}]"}
+    write_files(tmp_path, {f"daily/transaction/{name}.json": text for name, text in texts.items()})
+    write_files(tmp_path, {"elsewhere/a.json": renamed, "daily/entity/small.json": "{}"})
+    whole, ranged = Lakehouse.scratch(spark), Lakehouse.scratch(spark)
+    main(["exports", "--landing", root, "--root", whole.root, "--prefix", whole.prefix])
+    verdicts = checks.validate_landing(ranged, root, range_bytes=17)
+    for name in (checks.FILE_FINDINGS, checks.SCHEMA_DRIFT, checks.RENAMED_FIELDS):
+        assert rows(ranged.read(name)) == rows(whole.read(name)) != []
+    single = dict.fromkeys(("bad_elements", "no_records", "empty_file", "bad_path"), 1)
+    assert dict(rows(verdicts.groupBy("verdict").count())) == {"ok": 4, "missing_keys": 2, "invalid_json": 8, **single}
+    assert rows(ranged.read(checks.RENAMED_FIELDS).drop("load_month")) == [
+        ("transaction", "settlement_amount", "settlementAmount", 20, 1, money("25.00"))
+    ]
+
+
+def test_every_export_that_spark_will_not_open_is_reported(spark, tmp_path):
+    hidden = [f"daily/entity/{name}" for name in (".a.json", ".json", "_a.json")]
+    listed = read_landing(spark, write_files(tmp_path, dict.fromkeys([*hidden, "daily/entity/.a.tmp"], "{}")))
+    assert rows(checks.file_verdicts(listed), "path", "verdict") == [(path, "hidden_name") for path in hidden]
+
+
 def test_one_file_is_read_by_many_tasks_of_which_none_holds_it(spark, tmp_path):
     text = json.dumps([{"id": n, "memo": "x" * 100} for n in range(10_000)])
     listed = read_landing(spark, write_files(tmp_path, {"initial/transaction/a.json": text}), whole_up_to=20_000)
