@@ -2,13 +2,15 @@
 
 Both sides are reduced to a count and a sum of row hashes per month, so a sound lakehouse is compared
 without a join and without shuffling the fact table. Only months that differ are compared row by row.
+Stored rows are hashed as they are scanned, so finding their current versions moves keys and hashes alone.
 """
 
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake.areas import Area
 from tallylake.payments import gold, silver, warehouse
@@ -33,8 +35,9 @@ def audit_layers(lake: Lakehouse, area: Area, merchants: DataFrame, months: Coll
     """
     start, end = layers.feed_window(lake, area)
     in_scope = F.lit(True) if months is None else F.col("year_month").isin(list(months))
-    transactions = silver.table(lake, area).read().where(in_scope)
-    with materialized(warehouse.summary_daily(transactions, merchants)) as daily:
+    transactions = silver.table(lake, area).state().where(in_scope)
+    with materialized(warehouse.summary_daily(transactions, merchants).drop(*warehouse.RATIOS)) as totals:
+        daily = totals.select("*", *warehouse.payment_ratios())
         rebuilt = {
             gold.FACT_TRANSACTIONS: with_month(gold.fact_transactions(transactions)),
             warehouse.SUMMARY_DAILY: with_month(daily),
@@ -43,16 +46,21 @@ def audit_layers(lake: Lakehouse, area: Area, merchants: DataFrame, months: Coll
         }
         if months is None:
             rebuilt[gold.DIM_MERCHANT] = gold.dim_merchant(daily, merchants).withColumn("year_month", F.lit("undated"))
-        stored = {table.name: table.state().where(in_scope) for table in layers.tables(lake)}
-        sides = [_signed_hashes(name, stored[name], rows.drop(*_WRITE_TIMES)) for name, rows in rebuilt.items()]
+        tables, sides = {table.name: table for table in layers.tables(lake)}, []
+        for name, rows in rebuilt.items():
+            hashed = partial(_with_hash, compared=rows.drop(*_WRITE_TIMES).schema)
+            sides.append(_signed_hashes(name, tables[name].state(hashed).where(in_scope), hashed(rows)))
         return materialize(_compared(reduce(DataFrame.union, sides)))
 
 
+def _with_hash(rows: DataFrame, compared: StructType) -> DataFrame:
+    values = [F.col(column.name).cast(column.dataType) for column in compared]
+    return rows.withColumn("row_hash", F.xxhash64(*values, *[value.isNull() for value in values]))
+
+
 def _signed_hashes(layer: str, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """A `row_hash` of each stored row with the `sign` 1, and of each rebuilt one with -1."""
-    values = [F.col(column.name).cast(column.dataType) for column in rebuilt.schema]
-    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
-    columns = [F.lit(layer).alias("layer"), "year_month", row_hash.alias("row_hash")]
+    """The `row_hash` of each stored row with the `sign` 1, and of each rebuilt one with -1."""
+    columns = [F.lit(layer).alias("layer"), "year_month", "row_hash"]
     return stored.select(*columns, F.lit(1).alias("sign")).union(rebuilt.select(*columns, F.lit(-1)))
 
 

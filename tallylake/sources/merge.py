@@ -13,7 +13,7 @@ from tallylake.operators.versions import assert_unique_key, latest_per_key, upse
 from tallylake.session import Step, materialized, scanned_bytes, unchanged
 from tallylake.sources.lakehouse import Buckets, Draft, Lakehouse, in_partitions, partitions_of
 
-# So many merges of one size are folded into one, and changes go into a base that is this many times their size.
+# So many merges of one size are folded into one.
 TIER_SIZE = 4
 
 # A smaller merge is mostly the overhead of its files, so its size says little.
@@ -22,6 +22,9 @@ _SMALL_BYTES = 2**17
 # From so many buckets on, up to so many keys are looked up one by one.
 _LOOKUP_BUCKETS, _LOOKUP_KEYS = 16, 4096
 
+# Up to so many keys a bucket are held in a hash table, which spares sorting the base. A hash table can't spill.
+_HASHED_KEYS = 2**19
+
 _FOLDED = "folded_through"
 
 
@@ -100,9 +103,12 @@ class MergedTable:
             self.lake.exists(self.base)
             return self.lake.read(self.name)
 
-    def state(self) -> DataFrame:
-        """The current rows with all columns, also those that the view lacks."""
-        return self.lake.spark.sql(self._query(self.lake.read(self.base).columns))
+    def state(self, first_step: Step = unchanged) -> DataFrame:
+        """The current rows with all columns, also those that the view lacks.
+
+        `first_step` may add columns to the rows as they are scanned, so that the joins needn't carry their sources.
+        """
+        return self._current(first_step(self.lake.read(self.base)), first_step(self.lake.read(self.changes)))
 
     def last_merge(self) -> int:
         """The number of the latest merge, folded or not; 0 while the table has never had a row."""
@@ -136,14 +142,19 @@ class MergedTable:
             assert_unique_key(draft.rows, self.keys, self.name)
         return draft
 
-    def draft_whole(self, rows: DataFrame, last_step: Step = unchanged, size: int | None = None) -> Draft:
-        """Draft a replacement of all rows, in as many buckets as `size` bytes, or else their input, call for."""
+    def draft_whole(
+        self, rows: DataFrame, last_step: Step = unchanged, size: int | None = None, rebalance: bool = True
+    ) -> Draft:
+        """Draft a replacement of all rows, in as many buckets as `size` bytes, or else their input, call for.
+
+        Rows scanned from a base with the same key and partitions need no `rebalance`.
+        """
         buckets = Buckets.for_size(self.lake.spark, self.keys, scanned_bytes(rows) if size is None else size)
 
         def finish(rows: DataFrame) -> DataFrame:
             return self._padded(last_step(rows), self.base)
 
-        return self.lake.draft(self.base, rows, self.partition_by, buckets=buckets, last_step=finish)
+        return self.lake.draft(self.base, rows, self.partition_by, None, rebalance, buckets, finish)
 
     def publish(self, draft: Draft, settle: bool = False) -> None:
         """Show a draft, and fold the merges that have piled up.
@@ -164,14 +175,21 @@ class MergedTable:
     def matching(self, rows: DataFrame) -> DataFrame:
         """The `state` of the keys that `rows` have, which should be cheap to read twice.
 
+        The keys are picked from the base and the changes first, so only their own versions are compared.
         Fewer keys than there are buckets become a filter, so that only their buckets are opened.
         """
         keys, buckets = rows.select(*self.keys), self.lake.bucket_count(self.base)
-        if len(self.keys) == 1 and buckets >= _LOOKUP_BUCKETS:
-            few = [key for (key,) in keys.take(min(buckets, _LOOKUP_KEYS))]
-            if len(few) < min(buckets, _LOOKUP_KEYS):
-                return self.state().where(F.col(self.keys[0]).isin(few))
-        return self.state().join(keys, list(self.keys), "left_semi")
+        base, changes, for_base = self.lake.read(self.base), self.lake.read(self.changes), keys
+        if buckets > 1:
+            count = keys.count()
+            if len(self.keys) == 1 and buckets >= _LOOKUP_BUCKETS and count < min(buckets, _LOOKUP_KEYS):
+                return self.state().where(F.col(self.keys[0]).isin([key for (key,) in keys.collect()]))
+            if count <= buckets * _HASHED_KEYS:
+                for_base = keys.hint("shuffle_hash")
+        stored = base.join(for_base, list(self.keys), "left_semi").select(*base.columns)
+        # Unless the changes come in the base's buckets, Spark may shuffle the base's rows to suit them.
+        changed = changes.join(keys, list(self.keys), "left_semi").repartition(buckets, *self.keys)
+        return self._current(stored, changed)
 
     def replaced_by(self, draft: Draft) -> DataFrame:
         """The current rows that publishing the draft of an upsert will hide."""
@@ -188,6 +206,10 @@ class MergedTable:
             return draft.rows
         return _alive(upsert(self.state().withColumn("deleted", F.lit(False)), draft.rows, self.keys))
 
+    def is_folded(self) -> bool:
+        """Whether the base alone holds the current rows."""
+        return not self._merges()
+
     def size(self) -> int:
         """The bytes of the base and the changes."""
         return self._bytes(self.base, self.partition_by[0]) + self._bytes(self.changes, "merge_no")
@@ -228,7 +250,8 @@ class MergedTable:
             self.lake.detach(self.changes, ["merge_no"], [(str(number),) for number in tier[:-1]])
 
     def _rivals_base(self, size: int) -> bool:
-        return TIER_SIZE * size >= self._bytes(self.base, self.partition_by[0])
+        """A fold rewrites the base, so it waits for as many bytes of changes, and then writes at most twice these."""
+        return size >= self._bytes(self.base, self.partition_by[0])
 
     def _drop_changes(self) -> None:
         if merges := self._merges():
@@ -250,6 +273,15 @@ class MergedTable:
         missing = [column for column in self.lake.read(table).schema if column.name not in present]
         return rows.select("*", *[F.lit(None).cast(column.dataType).alias(column.name) for column in missing])
 
+    def _current(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """What the view makes of rows of the two tables. The oldest merge, mostly the largest, hides no other's."""
+        keys, merge_no = list(self.keys), F.col("merge_no")
+        later = changes.where(merge_no > min(self._merges(), default=0)).groupBy(*keys).agg(F.max(merge_no))
+        later = later.toDF(*[f"_later_{key}" for key in keys], "_later")
+        is_hidden = [merge_no < F.col("_later"), *[F.col(key) == F.col(f"_later_{key}") for key in keys]]
+        kept, latest = base.join(changes.select(*keys), keys, "left_anti"), changes.join(later, is_hidden, "left_anti")
+        return kept.select(*base.columns).union(_alive(latest).select(*base.columns))
+
     def _query(self, names: Sequence[str]) -> str:
         columns, keys = ", ".join(f"`{name}`" for name in names), ", ".join(self.keys)
         base, changes = self.lake.name(self.base), self.lake.name(self.changes)
