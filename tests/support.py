@@ -5,12 +5,15 @@ import datetime as dt
 import io
 import json
 import os
+import uuid
 import zipfile
 from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
+from unittest import mock
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tallylake.session import small_frame
@@ -202,3 +205,35 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def written_plans():
+    """The physical plan, as text, of each write within the block, by the folder or table that it goes to."""
+    plans = {}
+
+    def noting(write):
+        def noted(writer, target, *others, **options):
+            plans[target] = writer._df._jdf.queryExecution().executedPlan().toString()
+            return write(writer, target, *others, **options)
+
+        return noted
+
+    writes = {name: noting(getattr(DataFrameWriter, name)) for name in ("parquet", "saveAsTable")}
+    with mock.patch.multiple(DataFrameWriter, **writes):
+        yield plans
+
+
+@contextmanager
+def stage_sizes(spark):
+    """A list that, after the block, holds the number of tasks of each of its stages."""
+    context, tag, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds]
+    sizes += [found.numTasks for found in map(tracker.getStageInfo, stages) if found]
