@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import total
+from tallylake.functions.money import TOTAL, total
 
 
 @dataclass(frozen=True)
@@ -36,21 +36,36 @@ class Totals:
         figures = [F.sum(sign), *map(total, terms), *values]
         return rows.groupBy(*by).agg(*[figure.alias(name) for name, figure in zip(self._names, figures)])
 
-    def regrouped(self, figures: DataFrame, by: Sequence[Column | str], *beside: Column) -> DataFrame:
+    def regrouped(self, figures: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         """Figures, or net changes, or both, added up by coarser or equal groups."""
         added = [(total if name in self.sums else F.sum)(name).alias(name) for name in self._names]
-        return figures.groupBy(*by).agg(*added, *beside)
+        return figures.groupBy(*by).agg(*added)
 
     def changed(self, net: DataFrame) -> DataFrame:
         """The net changes that don't cancel out."""
         return net.where(reduce(or_, [F.col(name) != 0 for name in self._names]))
 
     def applied(self, stored: DataFrame, net: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The new figures of the groups in either, with the stored row as `before`; an emptied one is `deleted`."""
-        earlier = stored.select(*by, *self._names, F.struct(*stored.columns).alias("before"))
-        stacked = earlier.unionByName(net.select(*by, *self._names), allowMissingColumns=True)
+        """The new figures of the groups in either, with the stored row as `before`; an emptied one is `deleted`.
+
+        Both hold at most one row per group. They are shuffled by the first of `by` alone, so that a join on
+        it needs no further shuffle; none of its values should have very many groups.
+        """
+        before = F.col("before")
+        stored_first = Window.partitionBy(*by).orderBy(before.isNull())
+
+        def figure(name: str) -> Column:
+            both = F.coalesce(before[name] + F.col(name), before[name], F.col(name))
+            return both.cast(TOTAL if name in self.sums else "bigint").alias(name)
+
+        earlier = stored.select(*by, F.struct(*stored.columns).alias("before"))
+        stacked = earlier.unionByName(net.select(*by, *self._names), allowMissingColumns=True).repartition(by[0])
+        neighbours = {
+            "before": F.coalesce(before, F.lag(before).over(stored_first)),
+            "_is_last": F.lead(self.count).over(stored_first).isNull(),
+        }
+        added = stacked.withColumns(neighbours).where("_is_last").select(*by, *map(figure, self._names), before)
         known = {name: F.when(F.col(values) > 0, F.col(name)) for name, values in zip(self.sums, self.value_counts)}
-        added = self.regrouped(stacked, by, F.max("before").alias("before"))
         return added.withColumns(known | {"deleted": F.col(self.count) == 0})
 
     @property

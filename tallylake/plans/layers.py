@@ -27,7 +27,7 @@ from tallylake.payments import gold, silver, warehouse
 from tallylake.payments.silver import BY_MONTH, with_month
 from tallylake.plans import merges
 from tallylake.quality.counts import check_count
-from tallylake.session import Tally, materialized, run_together
+from tallylake.session import Step, Tally, materialized, run_together, unchanged
 from tallylake.sources.journal import Journal
 from tallylake.sources.lakehouse import Draft, Lakehouse
 from tallylake.sources.merge import MergedTable
@@ -57,7 +57,7 @@ class _Grain:
     def to_table(self, groups: DataFrame) -> DataFrame:
         columns = [*warehouse.summary_columns("period"), "changed_at", *_TOTALS.value_counts, "group_key", *BY_MONTH]
         deleted = ["deleted"] if "deleted" in groups.columns else []
-        return _with_keys(groups).select(*columns, *deleted).withColumnsRenamed(dict(self.names))
+        return groups.select(*columns, *deleted).withColumnsRenamed(dict(self.names))
 
     def from_table(self, rows: DataFrame) -> DataFrame:
         common_names = {own: name for name, own in self.names.items()}
@@ -115,41 +115,49 @@ def rebuild(
     """Replace all layers from an area's silver transactions, and return the sizes of silver and the summaries.
 
     Nothing is published unless the fact table and both summaries hold the same number of transactions.
-    The writes count them as they go.
+    The writes count them as they go. The fact table has the key and months of silver, and the feed
+    those of the daily summary, so they are written from these files without a shuffle.
     """
     run_time, merge_no = run_timestamp(run_time), merges.follow(lake, area)
     transactions, publications = silver.table(lake, area), []
     size = transactions.size()
 
-    def write(name: str, table: MergedTable, rows: DataFrame, size: int | None = None) -> tuple[Draft, Tally]:
+    def write(name: str, table: MergedTable, rows: DataFrame, shape: Step = unchanged, **layout) -> tuple[Draft, Tally]:
         count = F.col("transaction_count") if "transaction_count" in rows.columns else F.lit(1)
         with log.stage(name) as stage:
-            table.ensure(rows.schema)
+            table.ensure(shape(rows).schema)
             tally = Tally(rows=F.count("*"), transactions=F.sum(count))
-            draft = table.draft_whole(rows, tally, size)
+            draft = table.draft_whole(rows, lambda placed: tally(shape(placed)), **layout)
             stage.row_count = tally["rows"]
         publications.append(partial(table.publish, draft))
         return draft, tally
 
     def summarize(name: str, grain: _Grain, figures: DataFrame, size: int | None = None) -> tuple[Draft, Tally]:
-        return write(name, grain.table(lake), grain.to_table(figures.withColumn("changed_at", F.lit(run_time))), size)
+        def shape(groups: DataFrame) -> DataFrame:
+            return grain.to_table(groups.withColumn("changed_at", F.lit(run_time)))
 
-    def roll_up(name: str, grain: _Grain, daily: DataFrame) -> Tally:
-        by = ["merchant_id", *ENTITY.texts, grain.period_of("activity_date").alias("period")]
-        return summarize(name, grain, _TOTALS.regrouped(daily, by))[1]
+        return write(name, grain.table(lake), _with_keys(figures), shape, size=size)
+
+    def roll_up(name: str, grain: _Grain, finer: DataFrame) -> tuple[Draft, Tally]:
+        by = ["merchant_id", *ENTITY.texts, grain.period_of("period").alias("period")]
+        return summarize(name, grain, _TOTALS.regrouped(finer, by))
+
+    def coarser(daily: DataFrame) -> Tally:
+        monthly, months = roll_up("monthly_summary", _MONTH, _DAY.from_table(daily))
+        roll_up("dimension", _MERCHANT, monthly.rows.where(F.col("merchant_id").isNotNull()))
+        return months
 
     def summaries() -> list[Tally]:
-        figures = _TOTALS.of(transactions.read(), ["merchant_id", F.col("activity_date").alias("period")])
+        figures = _TOTALS.of(transactions.state(), ["merchant_id", F.col("activity_date").alias("period")])
         daily, days = summarize("daily_summary", _DAY, join_dimension(figures, merchants, "merchant_id"), size)
-        months, *_ = run_together(
-            lake.spark,
-            partial(roll_up, "monthly_summary", _MONTH, daily.rows),
-            partial(roll_up, "dimension", _MERCHANT, daily.rows.where(F.col("merchant_id").isNotNull())),
-            partial(write, "report_feed", _feed(lake), _feed_rows(daily.rows, feed_start, run_time.date())),
+        feed = _feed_rows(daily.rows, feed_start, run_time.date())
+        months, _ = run_together(
+            lake.spark, partial(coarser, daily.rows), partial(write, "report_feed", _feed(lake), feed, rebalance=False)
         )
         return [days, months]
 
-    fact = partial(write, "fact", _fact(lake), with_month(gold.fact_transactions(transactions.read())), size)
+    fact_rows = with_month(gold.fact_transactions(transactions.state()))
+    fact = partial(write, "fact", _fact(lake), fact_rows, size=size, rebalance=not transactions.is_folded())
     (days, months), (_, facts) = run_together(lake.spark, summaries, fact)
     with log.stage("publish"):
         check_count("transactions in the daily summary", days["transactions"], facts["rows"])
@@ -246,7 +254,8 @@ def _draft_changes(
         copies = map(materialized, (netted(_net_changes(signed)), relabelled(_relabelled(lake, merchants))))
         net, renamed = run_together(lake.spark, *[partial(scratch.enter_context, copy) for copy in copies])
         touched = _stored_groups(lake, net, netted["months"] or [], renamed if relabelled["merchants"] else None)
-        groups = join_dimension(_TOTALS.applied(touched, net, _GROUP), merchants, "merchant_id")
+        groups = _TOTALS.applied(touched, net, ("merchant_id", "grain", "period"))
+        groups = join_dimension(groups, merchants, "merchant_id")
         draft = change_log(lake).draft(run_no, _as_log_entries(groups, run_time), growth)
     check_count("groups that lose more transactions than they have", growth["overdrawn"], 0)
     check_count("more transactions in the daily summary", growth["silver_rows"], netted["transactions"])
@@ -255,12 +264,13 @@ def _draft_changes(
 
 
 def _net_changes(signed: DataFrame) -> DataFrame:
-    """Netted by day first, so that even the largest merchant sends on one row a day."""
+    """Netted by day first, so that even the largest merchant sends on one row a day. Days are shuffled once."""
     by_day = _TOTALS.of(signed, gold.MERCHANT_DAY)
-    periods = [F.struct(F.lit(g.name).alias("grain"), g.period_of("activity_date").alias("period")) for g in _GRAINS]
-    spread = by_day.select("*", F.inline(F.array(*periods)))
+    day, *longer = [(F.lit(g.name).alias("grain"), g.period_of("activity_date").alias("period")) for g in _GRAINS]
+    spread = by_day.select("*", F.inline(F.array(*[F.struct(*period) for period in longer])))
     in_tables = (F.col("grain") != _MERCHANT.name) | F.col("merchant_id").isNotNull()
-    return _with_keys(_TOTALS.changed(_TOTALS.regrouped(spread.where(in_tables), _GROUP)))
+    coarser = _TOTALS.regrouped(spread.where(in_tables), _GROUP)
+    return _with_keys(_TOTALS.changed(coarser.unionByName(by_day.select("*", *day).drop("activity_date"))))
 
 
 def _relabelled(lake: Lakehouse, merchants: DataFrame) -> DataFrame:
@@ -279,7 +289,7 @@ def _stored_groups(lake: Lakehouse, net: DataFrame, months: list[str], renamed:
         if renamed is not None:
             others = table.state().join(keys, "group_key", "left_anti")
             found.append(grain.from_table(others.join(renamed, "merchant_id", "left_semi")))
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, found).select(*_GROUP, *ENTITY.texts, *_FIGURES, *_TOTALS.value_counts)
 
 
 def _as_log_entries(groups: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -305,7 +315,7 @@ def _upsert(lake: Lakehouse, area: Area, run: _Progress) -> _Progress:
     changes = change_log(lake).read(run.run_no - 1, run.run_no)
 
     def rows_of(grain: _Grain) -> DataFrame:
-        return grain.to_table(changes.where(F.col("grain") == grain.name))
+        return grain.to_table(_with_keys(changes.where(F.col("grain") == grain.name)))
 
     def write(table: MergedTable, rows: DataFrame) -> None:
         tally = Tally(rows=F.count("*"))
@@ -318,7 +328,9 @@ def _upsert(lake: Lakehouse, area: Area, run: _Progress) -> _Progress:
         write(_feed(lake), _feed_changes(lake, rows_of(_DAY), window_before, run))
 
     entering = merges.signed_changes(lake, area, merged_before, run.merge_no).where(F.col("sign") > 0)
-    facts = with_month(gold.fact_transactions(latest_per_key(entering, [area.key], ["merge_no"])))
+    if run.merge_no > merged_before + 1:
+        entering = latest_per_key(entering, [area.key], ["merge_no"])
+    facts = with_month(gold.fact_transactions(entering))
     coarser = [partial(write, grain.table(lake), rows_of(grain)) for grain in (_MONTH, _MERCHANT)]
     run_together(lake.spark, days_and_feed, partial(write, _fact(lake), facts), *coarser)
     return _finish(lake, area, replace(run, since=None))
