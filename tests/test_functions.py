@@ -1,6 +1,8 @@
 import base64
 import datetime as dt
+import itertools
 import json
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -34,6 +36,14 @@ def test_amounts_round_half_away_from_zero(spark, values):
     assert evaluate(spark, amounts.parse_amount, expected) == expected
 
 
+def test_plain_amounts_need_no_pattern_and_are_read_as_strictly(spark, monkeypatch):
+    monkeypatch.setattr(amounts, "_EXPORTED_NUMBER", "matches no amount")
+    texts = ["".join(letters) for length in range(6) for letters in itertools.product("05.-", repeat=length)]
+    numbers = [text for text in texts if re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", text)]
+    expected = dict.fromkeys(texts) | {text: Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) for text in numbers}
+    assert evaluate(spark, amounts.parse_amount, texts) == expected
+
+
 def test_exported_dates_must_be_real_days(spark):
     readable = dict.fromkeys(
         ["2025-1-5", " 2025-01-05 ", "2025-01-05T23:59:59Z", "2025-01-05 09:00"], day("2025-01-05")
