@@ -46,3 +46,12 @@ def test_a_load_in_ranges_takes_few_tasks(spark, lake, root):
     with stage_sizes(spark) as sizes:
         assert bronze.load_landing(lake, root, range_bytes=30) == 2 * FILES
     assert_few_tasks(spark, sizes)
+
+
+def test_a_load_of_whole_files_takes_few_tasks_and_opens_no_file_that_it_has_loaded(spark, lake, root, tmp_path):
+    with stage_sizes(spark) as sizes:
+        assert bronze.load_landing(lake, root) == 2 * FILES
+    assert_few_tasks(spark, sizes)
+    listed = read_landing(spark, write_files(tmp_path, {"daily/entity/new.json": "{}"}), whole_up_to=100)
+    os.remove(f"{root}/daily/entity/0.json")
+    assert bronze.append_exports(lake, listed) == 1
