@@ -5,7 +5,9 @@ import os
 
 import pytest
 
+from tallylake.areas import ENTITY
 from tallylake.ingest import bronze
+from tallylake.ingest.explore import explore_area
 from tallylake.sources.landing import read_landing
 from tallylake.sources.listing import list_files
 from tests.support import rows, stage_sizes, write_files
@@ -55,3 +57,9 @@ def test_a_load_of_whole_files_takes_few_tasks_and_opens_no_file_that_it_has_loa
     listed = read_landing(spark, write_files(tmp_path, {"daily/entity/new.json": "{}"}), whole_up_to=100)
     os.remove(f"{root}/daily/entity/0.json")
     assert bronze.append_exports(lake, listed) == 1
+
+
+def test_exploring_takes_few_tasks(spark, root):
+    with stage_sizes(spark) as sizes:
+        assert explore_area(spark, root, ENTITY).select("entity_id").distinct().count() == 2 * FILES
+    assert_few_tasks(spark, sizes)
