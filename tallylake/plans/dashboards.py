@@ -5,7 +5,9 @@ holds company totals, the analysis splits them by division, industry, product an
 the drill-down goes to single merchants and parent companies. A null member is "not known".
 """
 
+import math
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,16 @@ from tallylake.payments.gold import settlement_summary
 from tallylake.revenue import commission
 from tallylake.revenue.customers import parent_by_key
 from tallylake.revenue.measures import CUSTOMER
+from tallylake.session import scanned_bytes
 from tallylake.sources.lakehouse import Lakehouse
 
 EXTRACTS = "reporting.dashboard_extracts"
 
+_KEYS = ["dashboard", "month", "dimension", "member"]
+
+# A writing task sorts its rows, one per metric, which take far more room than the stored facts that they come from.
+_FACT_BYTES_PER_TASK = 2**23
+
 
 def store_extracts(
     lake: Lakehouse,
@@ -34,9 +42,9 @@ def store_extracts(
     """Replace the extract, partitioned by dashboard. Each fact table is read and aggregated once."""
     parents = parent_by_key(dim_customer)
     figures = (
-        _payment_figures(transactions, merchants)
-        .unionByName(_subscription_figures(subscriptions, parents))
-        .unionByName(_commission_figures(payments, rates, parents))
+        _by_metric(_payment_figures(transactions, merchants), transactions)
+        .unionByName(_by_metric(_subscription_figures(subscriptions, parents), subscriptions))
+        .unionByName(_by_metric(_commission_figures(payments, rates, parents), payments))
     )
     lake.publish(lake.draft(EXTRACTS, figures, ["dashboard"], rebalance=False))
     return lake.read(EXTRACTS).select(*figures.columns)
@@ -58,6 +66,15 @@ def _payment_figures(transactions: DataFrame, merchants: DataFrame) -> DataFrame
 
 
 def _subscription_figures(subscriptions: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each split is grouped by customer and then counted. Distinct counts would hold every line many times over."""
+
+    def figures(rows: DataFrame, dashboard: str, dimension: str, member: Column) -> DataFrame:
+        customers = rows.groupBy("month", member.alias("member"), CUSTOMER).agg(
+            total("mrr").alias("mrr"), F.bool_or("paying").alias("paying"), F.bool_or("churned").alias("churned")
+        )
+        counted = customers.groupBy("month", "member").agg(*_as_values(metrics))
+        return counted.withColumns({"dashboard": F.lit(dashboard), "dimension": F.lit(dimension)})
+
     paying = F.col("mrr") > 0
     lines = subscriptions.groupBy(
         month_start("revenue_date").alias("month"), F.col("erp_id").alias("business_key"), CUSTOMER, "product"
@@ -68,11 +85,15 @@ def _subscription_figures(subscriptions: DataFrame, parents: DataFrame) -> DataF
     )
     metrics = {
         "arr": annualized(total("mrr")),
-        "paying_customers": F.count_distinct(F.when(F.col("paying"), F.struct(CUSTOMER))),
-        "churned_customers": F.count_distinct(F.when(F.col("churned"), F.struct(CUSTOMER))),
+        "paying_customers": F.count_if("paying"),
+        "churned_customers": F.count_if("churned"),
     }
-    splits = {"product": "analysis", "parent_name": "drilldown"}
-    return _figures(join_hot_keys(lines, parents, ["business_key"]), splits, metrics)
+    splits = [
+        figures(lines, "overview", "company", F.lit("all")),
+        figures(lines, "analysis", "product", F.col("product")),
+        figures(join_hot_keys(lines, parents, ["business_key"]), "drilldown", "parent_name", F.col("parent_name")),
+    ]
+    return reduce(DataFrame.unionByName, splits)
 
 
 def _commission_figures(payments: DataFrame, rates: DataFrame, parents: DataFrame) -> DataFrame:
@@ -96,10 +117,15 @@ def _figures(rows: DataFrame, splits: Mapping[str, str], metrics: Mapping[str, C
     places = [
         place("overview", "company", F.lit("all")), *[place(board, name, F.col(name)) for name, board in splits.items()]
     ]
-    keys = ["dashboard", "month", "dimension", "member"]
-    return (
-        rows.select("*", F.inline(F.array(*places)))
-        .groupBy(*keys)
-        .agg(*[metric.cast(CONVERTED).alias(name) for name, metric in metrics.items()])
-        .unpivot(keys, list(metrics), "metric", "value")
-    )
+    return rows.select("*", F.inline(F.array(*places))).groupBy(*_KEYS).agg(*_as_values(metrics))
+
+
+def _as_values(metrics: Mapping[str, Column]) -> list[Column]:
+    return [metric.cast(CONVERTED).alias(name) for name, metric in metrics.items()]
+
+
+def _by_metric(figures: DataFrame, facts: DataFrame) -> DataFrame:
+    """A row per `metric` of the figures, in as many tasks as the size of their facts calls for."""
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(scanned_bytes(facts) / _FACT_BYTES_PER_TASK))
+    return figures.repartition(tasks, "member", "month").unpivot(_KEYS, None, "metric", "value")
