@@ -8,6 +8,7 @@ import pytest
 from tallylake.areas import ENTITY
 from tallylake.ingest import bronze
 from tallylake.ingest.explore import explore_area
+from tallylake.quality.files import file_verdicts
 from tallylake.sources.landing import read_landing
 from tallylake.sources.listing import list_files
 from tests.support import rows, stage_sizes, write_files
@@ -63,3 +64,10 @@ def test_exploring_takes_few_tasks(spark, root):
     with stage_sizes(spark) as sizes:
         assert explore_area(spark, root, ENTITY).select("entity_id").distinct().count() == 2 * FILES
     assert_few_tasks(spark, sizes)
+
+
+def test_validating_takes_few_tasks(spark, root):
+    with stage_sizes(spark) as sizes:
+        verdicts = file_verdicts(read_landing(spark, root, whole_up_to=44), 44)
+        assert rows(verdicts, "verdict", "record_count") == [("ok", 2)] * FILES
+    assert_few_tasks(spark, sizes)
