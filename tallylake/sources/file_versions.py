@@ -12,7 +12,6 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from posixpath import dirname
 
 import pyarrow as pa
 from pyarrow import fs
@@ -62,21 +61,29 @@ class _Reader(DataSourceStreamReader):
     def __init__(self, root: str):
         self.root = root
         self.system, self.top = storage.locate(root)
+        self.offset: dict | None = None
+        self.days_by_folder: dict[str, set[str]] = {}
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        checksums = Counter()
-        for entry in self._walk():
-            if entry.is_file:
-                digest = hashlib.blake2b(repr(self._describe(entry)).encode(), digest_size=12).digest()
-                checksums[_day(entry)] ^= int.from_bytes(digest)
-        return {day: f"{checksum:x}" for day, checksum in sorted(checksums.items())}
+        checksums, self.days_by_folder = Counter(), {}
+        for folder, files in self._walk():
+            days = self.days_by_folder[folder] = set()
+            for file in files:
+                digest = hashlib.blake2b(repr(self._describe(file)).encode(), digest_size=12).digest()
+                days.add(day := _day(file))
+                checksums[day] ^= int.from_bytes(digest)
+        self.offset = {day: f"{checksum:x}" for day, checksum in sorted(checksums.items())}
+        return self.offset
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        """The look that gave `end` also tells which folders to list. Only a batch replayed after a stop needs another."""
+        if end != self.offset:
+            self.latestOffset()
         days = frozenset(day for day, checksum in end.items() if start.get(day) != checksum)
-        busy = sorted({dirname(entry.path) for entry in self._walk() if entry.is_file and _day(entry) in days})
+        busy = sorted(folder for folder, held in self.days_by_folder.items() if held & days)
         return [_Share(days, busy[task::_MOST_TASKS]) for task in range(min(len(busy), _MOST_TASKS) or 1)]
 
     def read(self, partition: _Share) -> Iterator[pa.RecordBatch]:
@@ -84,13 +91,13 @@ class _Reader(DataSourceStreamReader):
         changed = (self._describe(entry) for entry in entries if entry.is_file and _day(entry) in partition.days)
         return (pa.record_batch(list(map(list, zip(*rows))), _LISTING) for rows in itertools.batched(changed, 10_000))
 
-    def _walk(self) -> Iterator[fs.FileInfo]:
-        """Everything below the root. Only one folder's list is held at a time."""
+    def _walk(self) -> Iterator[tuple[str, list[fs.FileInfo]]]:
+        """The root and each folder below it, with its files. Only one folder's list is held at a time."""
         waiting = [self.top]
         while waiting:
-            entries = self._list(waiting.pop())
-            waiting += [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-            yield from entries
+            entries = self._list(folder := waiting.pop())
+            waiting += [entry.path for entry in entries if not entry.is_file and entry.type == fs.FileType.Directory]
+            yield folder, [entry for entry in entries if entry.is_file]
 
     def _list(self, folder: str) -> list[fs.FileInfo]:
         return self.system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
