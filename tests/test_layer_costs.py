@@ -1,7 +1,10 @@
-"""What rebuilding and refreshing the layers shuffles."""
+"""What rebuilding and refreshing the layers shuffles and writes."""
+
+import pyarrow.parquet as pq
 
 from tallylake.plans import daily_load
-from tests.support import instant, settings, table, written_plans
+from tallylake.sources.merge import MergedTable
+from tests.support import instant, rows, settings, table, written_plans
 from tests.test_layers import NOW, assert_equal_to_a_rebuild, merchants, sale
 
 
@@ -21,3 +24,22 @@ def test_fact_and_feed_are_not_shuffled_and_changed_groups_only_once(spark, lake
     assert "SortAggregate" not in plan_of("summary_changes")
     assert "Exchange" not in plan_of("summary_changes").split("Window")[0]
     assert_equal_to_a_rebuild(lake, names)
+
+
+def test_labels_get_a_dictionary_but_amounts_and_ratios_do_not(spark, lake):
+    def sales(first):
+        figures = ("cast(id % 7 AS decimal(18,2)) AS amount", "id % 7 / 8 AS ratio")
+        numbers = spark.range(first, first + 1000, 1, 1)
+        return numbers.selectExpr("string(id) AS key", "'Shop' AS name", *figures, "'1' AS part")
+
+    def with_dictionary(name):
+        (path,) = lake.read(name).inputFiles()
+        group = pq.read_metadata(path.removeprefix("file://")).row_group(0)
+        return [chunk.path_in_schema for chunk in map(group.column, range(4)) if chunk.has_dictionary_page]
+
+    stored = MergedTable(lake, "silver.sales", ("key",), ("part",))
+    stored.ensure(sales(0).schema)
+    for first in (0, 500):
+        stored.publish(stored.draft(sales(first), check_key=False))
+    assert with_dictionary(stored.base) == with_dictionary(stored.changes) == ["name"]
+    assert rows(stored.read()) == rows(sales(0).union(sales(500)).distinct())
