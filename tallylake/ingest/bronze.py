@@ -128,15 +128,15 @@ def _listed_rows(files: DataFrame, parse: Callable, range_bytes: int, scratch: E
 
 def _joined_pieces(rows: DataFrame) -> DataFrame:
     """The rows of files from those of their pieces. One unsound piece sets a file aside, without a copy of its text."""
-    is_file_row, cut = F.col("destination") == LOADED_FILES, rows.where(~F.col("is_whole"))
-    files = cut.where(is_file_row).groupBy(*_SOURCE, "destination").agg(*joined_verdict("record_count"))
+    is_piece_row = (F.col("destination") == LOADED_FILES) & ~F.col("is_whole")
+    files = rows.where(is_piece_row).groupBy(*_SOURCE, "destination").agg(*joined_verdict("record_count"))
     damaged = files.where(F.col("record_count").isNull())
-    records = cut.where(~is_file_row).join(damaged, _FILE_VERSION, "left_anti")
+    # A file in one piece starts at position 0 and is never among the damaged, so its rows share this scan.
+    kept = rows.where(~is_piece_row).join(damaged, _FILE_VERSION, "left_anti")
     parts = [
-        rows.where("is_whole"),
+        kept.withColumn("position", (F.col("position") + F.col("first_position")).cast("int")),
         files,
         damaged.select(*_SOURCE, F.col("verdict").alias("reason"), F.lit(SET_ASIDE).alias("destination")),
-        records.withColumn("position", (F.col("position") + F.col("first_position")).cast("int")),
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).drop("first_position", "is_whole")
 
